@@ -1,0 +1,56 @@
+"""Using a stream's own output tables as its memory.
+
+Tables grow by one part per batch. Lookups are limited to the range of ids or times that the batch
+touches, so that Parquet statistics skip the parts that have nothing to do with it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.sources.catalog import Commit
+
+
+def within_range(stored: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The stored rows whose ``column`` lies between the least and greatest of ``values``."""
+    (name,) = values.columns
+    # As text, times come back exactly as they are, whatever the local time zone.
+    bounds = values.selectExpr(f"string(min({name}))", f"string(max({name}))").first()
+    low, high = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
+    return stored.where(F.col(column).between(low, high))
+
+
+def unseen(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not stored yet. Nulls are equal, but not in the key's first column.
+
+    That column should grow with time, because it selects the stored parts to read.
+    """
+    if stored is None:
+        return rows
+    nearby = within_range(stored, key[0], rows.select(key[0]))
+    seen = nearby.select(F.struct(*key).alias("seen")).distinct()
+    return rows.join(seen, F.struct(*key) == F.col("seen"), "left_anti")
+
+
+def with_earlier(added: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows that this batch adds to a table, and those that were there before."""
+    return added if stored is None else added.unionByName(stored)
+
+
+def upsert(commit: Commit, table: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    """Log new values for a keyed table. The ``replaced`` keys are gone unless ``rows`` has them."""
+    changes = rows.withColumn("_present", F.lit(True))
+    if replaced is not None:
+        removals = replaced.withColumn("_present", F.lit(False))
+        changes = changes.unionByName(removals, allowMissingColumns=True)
+    commit.append(table, changes.withColumn("_version", F.lit(commit.version)))
+
+
+def current(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a keyed table as its :func:`upsert` log leaves them."""
+    columns = log.drop("_present", "_version").columns
+    values = [column for column in columns if column not in key]
+    last = F.max_by(F.struct("_present", *values), F.struct("_version", "_present"))
+    latest = log.groupBy(*key).agg(last.alias("last")).where("last._present")
+    return latest.select(*key, "last.*").select(*columns)
