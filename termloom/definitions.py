@@ -12,6 +12,10 @@ _FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """A self-contained query for the statement of that name."""
     parts: dict[str, str] = {}

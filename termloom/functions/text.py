@@ -14,8 +14,7 @@ WHITE_SPACE = (
 
 def strip(text: Column | str) -> Column:
     """Remove white space of any kind from both ends."""
-    space = f"[{WHITE_SPACE}]"
-    return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def empty_to_null(text: Column | str) -> Column:

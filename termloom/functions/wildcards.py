@@ -1,4 +1,4 @@
-"""Search terms with wildcards, as regular expressions and as literal pieces to look up."""
+"""Search terms with wildcards, as regular expressions and as literal runs to look up."""
 
 from enum import StrEnum
 
@@ -27,11 +27,10 @@ _TOKENS = {
 }
 
 
-def literal_pieces(term: Column, syntax: Syntax, width: int) -> Column:
-    """Pieces of up to ``width`` characters, free of spaces, that every match must contain."""
+def literal_runs(term: Column, syntax: Syntax) -> Column:
+    """The stretches between a term's wildcards and spaces, which every match must contain."""
     wildcard, _ = _TOKENS[syntax]
-    literals = F.regexp_replace(term, wildcard, " ")
-    return F.array_distinct(F.regexp_extract_all(literals, F.lit(f"[^ ]{{1,{width}}}"), 0))
+    return F.split(term, f"{wildcard}| ")
 
 
 def term_pattern(term: Column, syntax: Syntax) -> Column:

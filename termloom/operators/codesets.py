@@ -1,7 +1,7 @@
 """Building code sets from a table of requests.
 
-A hierarchical build follows *paths*: from a root down to a descendant, and from there back along
-a 'Maps to' edge to a code, the *child*. A direct or lab test build takes its concepts as they are.
+A hierarchical build keeps the first path to each child: by the place of its root in the request,
+then by distance. A direct or lab test build takes its concepts as they are.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies, has_entries
-from termloom.functions.scope import is_buildable
 from termloom.functions.text import empty_to_null, is_filled
-from termloom.operators import drugs
+from termloom.operators import drugs, paths, skew
+from termloom.operators.paths import CHILD_COLUMNS, DESCENDANT, ROOT
 from termloom.operators.requests import (
     BUILD_TYPES,
     COMBO_FILTERS,
@@ -21,32 +21,13 @@ from termloom.operators.requests import (
     hierarchical_requests,
     list_entries,
 )
-from termloom.operators.skew import number_rows, salted_join, top_rows
-from termloom.sources.scratch import stage
-from termloom.vocabulary import MAPS_TO, Vocabulary
-
-CHILD_COLUMNS = (
-    "child_vocabulary_id",
-    "child_code",
-    "child_name",
-    "child_concept_id",
-    "concept_class_id",
-)
+from termloom.sources.scratch import is_small, materialize, stage
+from termloom.vocabulary import Vocabulary
+
 DRUG_COLUMNS = ("combinationyesno", "dose_form", "dfg_name")
 DETAIL_COLUMNS = (*DRUG_COLUMNS, "concept_attribute", "value")
-CODE_SET_COLUMNS = ("set_id", "position", "root_concept_name", *CHILD_COLUMNS, *DETAIL_COLUMNS)
-
-
-def as_children(concepts: DataFrame) -> DataFrame:
-    """Concepts under the column names of a code set, with their ``domain_id``."""
-    return concepts.selectExpr(
-        "vocabulary_id AS child_vocabulary_id",
-        "concept_code AS child_code",
-        "concept_name AS child_name",
-        "concept_id AS child_concept_id",
-        "concept_class_id",
-        "domain_id",
-    )
+MEMBER_COLUMNS = ("root_concept_name", *CHILD_COLUMNS, *DETAIL_COLUMNS)
+CODE_SET_COLUMNS = ("set_id", "position", *MEMBER_COLUMNS)
 
 
 def code_order() -> list[Column | str]:
@@ -54,58 +35,38 @@ def code_order() -> list[Column | str]:
     return [F.lower("child_vocabulary_id"), F.lower("child_code"), "child_concept_id"]
 
 
-def root_descendants(root_ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The name, domain and descendants of each distinct known ``root_concept_id``."""
-    roots = vocabulary.concept.selectExpr(
-        "concept_id AS root_concept_id", "concept_name AS root_concept_name", "domain_id"
-    ).join(root_ids.select("root_concept_id").distinct(), "root_concept_id")
-    closure = vocabulary.closure(ancestor="root_concept_id", descendant="descendant_concept_id")
-    return closure.join(stage(roots), "root_concept_id")
-
-
-def mapping_paths(root_ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every path from a ``root_concept_id`` to a buildable child of the root's domain.
+def described_codes(vocabulary: Vocabulary) -> DataFrame:
+    """All that a hierarchical build needs to know about the codes, whatever the request.
 
-    A root is expanded once, however many rows of ``root_ids`` name it.
+    A descendant's attributes and dose forms are reduced to the first of each here, before they
+    can multiply its paths.
     """
-    children = as_children(vocabulary.concept.where(is_buildable(vocabulary.policy)))
-    edges = vocabulary.edges(MAPS_TO, "child_concept_id", "descendant_concept_id")
-    return root_descendants(root_ids, vocabulary).join(
-        edges.join(children, "child_concept_id"), ["descendant_concept_id", "domain_id"]
+    first_forms = (
+        drugs.dose_forms(vocabulary)
+        .groupBy("concept_id")
+        .agg(F.expr("min(dose_form) AS dose_form"), F.expr("min_by(dfg_name, dose_form) AS dfg_name"))
     )
-
-
-def expand_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Pair each row of ``roots`` with the distinct children of its ``root_concept_id``."""
-    children = mapping_paths(roots, vocabulary).select(
-        "root_concept_id", "root_concept_name", *CHILD_COLUMNS
+    nulls_last = "struct(concept_attribute IS NULL, concept_attribute, value IS NULL, value)"
+    first_attributes = (
+        vocabulary.attribute.groupBy("concept_id")
+        .agg(F.expr(f"min({nulls_last}) AS first"))
+        .select("concept_id", "first.concept_attribute", "first.value")
     )
-    return salted_join(roots, stage(children.distinct()), ["root_concept_id"])
+    return paths.flagged_codes(vocabulary, first_forms, first_attributes)
 
 
 def hierarchical_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One unnumbered row per hierarchical set and child, from the child's first path.
-
-    Paths count in the order of their root in the request, then by distance. A descendant's
-    attributes and dose forms are reduced to the first of each before they can multiply its paths.
-    """
-    roots = _requested_roots(requests)
-    paths = _flagged_paths(roots, vocabulary)
-    for details in (_first_dose_forms(vocabulary), _first_attributes(vocabulary)):
-        paths = paths.join(stage(details), "descendant_concept_id", "left")
-    order = ["place", "steps", "descendant_concept_id"]
-    first = top_rows(_wanted_paths(roots, paths), ["set_id", "child_concept_id"], order, 1)
-    return first.select(
-        "set_id", "place", "steps", "root_concept_name", *CHILD_COLUMNS, *DETAIL_COLUMNS
-    )
+    """The rows of the hierarchical code sets, without positions."""
+    found = paths.follow(_requested_roots(requests), described_codes(vocabulary), vocabulary)
+    return _first_paths(found).select("set_id", *MEMBER_COLUMNS)
 
 
 def direct_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One unnumbered row per direct or lab test set and known concept in its list."""
+    """The rows of the direct and lab test code sets, without positions."""
     chosen = requests.where(build_type() != HIERARCHICAL).selectExpr(
         "set_id", "explode(array_distinct(concept_ids)) AS child_concept_id"
     )
-    return chosen.join(as_children(vocabulary.concept), "child_concept_id").selectExpr(
+    return chosen.join(paths.as_children(vocabulary.concept), "child_concept_id").selectExpr(
         "set_id",
         "child_name AS root_concept_name",
         *CHILD_COLUMNS,
@@ -114,27 +75,50 @@ def direct_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def all_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows of all code sets without positions, for work that does not depend on order."""
-    expanded = hierarchical_members(requests, vocabulary).drop("place", "steps")
-    return expanded.unionByName(direct_members(requests, vocabulary))
+    """The rows of all code sets, for work that does not depend on their order."""
+    return hierarchical_members(requests, vocabulary).union(direct_members(requests, vocabulary))
 
 
-def build_hierarchical(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The hierarchical code sets, ordered by root, vocabulary descending and distance."""
+def build_hierarchical(
+    requests: DataFrame, vocabulary: Vocabulary, codes: DataFrame | None = None
+) -> DataFrame:
+    """The hierarchical code sets, ordered by root, vocabulary descending and distance.
+
+    Sets are sized beforehand. An ordinary one is deduplicated and numbered after a single shuffle,
+    and one too large for a task is spread over many. Pass stored :func:`described_codes` to build
+    repeatedly from the same vocabulary.
+    """
+    roots, large = _requested_roots(requests), None
+    if codes is None:
+        codes = described_codes(vocabulary)
+    if not (is_small(roots) and is_small(codes)):
+        roots, large = skew.split_hot_groups(roots, paths.path_bounds(roots, "set_id", vocabulary))
+    if large is not None:
+        codes = materialize(codes)
+
     order = ["place", F.lower("child_vocabulary_id").desc(), "steps", "child_concept_id"]
-    members = hierarchical_members(requests, vocabulary)
-    return number_rows(members, ["set_id"], order).select(*CODE_SET_COLUMNS)
+    members = _first_paths(paths.follow(roots, codes, vocabulary).repartition("set_id"))
+    code_sets = members.withColumn("position", skew.row_number_in(["set_id"], order))
+    if large is not None:
+        members = _first_paths(paths.follow(large, codes, vocabulary))
+        code_sets = code_sets.unionByName(skew.number_in_slices(members, ["set_id"], order))
+    return code_sets.select(*CODE_SET_COLUMNS)
 
 
 def build_direct(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The direct and lab test code sets, ordered by vocabulary and code."""
     members = direct_members(requests, vocabulary)
-    return number_rows(members, ["set_id"], code_order()).select(*CODE_SET_COLUMNS)
+    sizes = requests.selectExpr("set_id", "size(concept_ids) AS rows")
+    numbered = skew.number_rows(members, ["set_id"], code_order(), sizes=sizes)
+    return numbered.select(*CODE_SET_COLUMNS)
 
 
-def build_all(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def build_all(
+    requests: DataFrame, vocabulary: Vocabulary, codes: DataFrame | None = None
+) -> DataFrame:
     """Every request's code set, each built by its own type."""
-    return build_hierarchical(requests, vocabulary).unionByName(build_direct(requests, vocabulary))
+    expanded = build_hierarchical(requests, vocabulary, codes)
+    return expanded.union(build_direct(requests, vocabulary))
 
 
 def build_one(
@@ -179,42 +163,24 @@ def build_outcomes(requests: DataFrame, code_sets: DataFrame) -> DataFrame:
 
 def expanded_paths(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every path and dose form of each requested root and combination filter, repeats included."""
-    roots = stage(_requested_roots(requests).select("root_concept_id", "combo").distinct())
-    forms = drugs.dose_forms(vocabulary).withColumnRenamed("concept_id", "descendant_concept_id")
-    paths = _flagged_paths(roots, vocabulary).join(forms, "descendant_concept_id", "left")
-    return _wanted_paths(roots, paths).select(
-        "root_concept_id",
-        "combo",
-        "descendant_concept_id",
-        "root_concept_name",
-        *CHILD_COLUMNS,
-        *DRUG_COLUMNS,
+    roots = _requested_roots(requests).select(ROOT, "combo").distinct()
+    forms = drugs.dose_forms(vocabulary).withColumnRenamed("concept_id", DESCENDANT)
+    codes = paths.flagged_codes(vocabulary).join(forms, DESCENDANT, "left")
+    return paths.follow(roots, codes, vocabulary).select(
+        ROOT, "combo", DESCENDANT, "root_concept_name", *CHILD_COLUMNS, *DRUG_COLUMNS
     )
 
 
 def all_attributes(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The values of every attribute that a child gets over any of its paths."""
-    roots = _requested_roots(requests)
-    attributes = (
-        vocabulary.attribute.where(is_filled("concept_attribute"))
-        .select(
-            F.col("concept_id").alias("descendant_concept_id"),
-            "concept_attribute",
-            empty_to_null("value").alias("value"),
-        )
-        .distinct()
-    )
-    paths = _flagged_paths(roots, vocabulary).join(stage(attributes), "descendant_concept_id")
-    values = paths.select(
-        "root_concept_id",
-        "domain_id",
-        "combinationyesno",
-        "child_concept_id",
+    attributes = vocabulary.attribute.where(is_filled("concept_attribute")).select(
+        F.col("concept_id").alias(DESCENDANT),
         "concept_attribute",
-        "value",
+        empty_to_null("value").alias("value"),
     )
+    codes = paths.flagged_codes(vocabulary).join(attributes.distinct(), DESCENDANT)
     return (
-        _wanted_paths(roots, values)
+        paths.follow(_requested_roots(requests), codes, vocabulary)
         .groupBy("set_id", "child_concept_id", "concept_attribute")
         .agg(F.sort_array(F.collect_set("value")).alias("attribute_values"))
     )
@@ -225,42 +191,10 @@ def _requested_roots(requests: DataFrame) -> DataFrame:
     lists = hierarchical_requests(requests).withColumn(
         "concept_ids", F.array_distinct("concept_ids")
     )
-    return list_entries(lists, "set_id", "combo").withColumnRenamed("concept_id", "root_concept_id")
-
-
-def _flagged_paths(root_ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    counts = drugs.ingredient_counts(vocabulary).withColumnRenamed(
-        "concept_id", "descendant_concept_id"
-    )
-    return (
-        mapping_paths(root_ids, vocabulary)
-        .join(stage(counts), "descendant_concept_id", "left")
-        .withColumn("combinationyesno", drugs.combination_flag())
-        .drop("ingredient_count")
-    )
-
-
-def _wanted_paths(roots: DataFrame, paths: DataFrame) -> DataFrame:
-    """Hand each root's paths to the rows that name it, as far as their ``combo`` allows."""
-    handed_out = salted_join(roots, stage(paths), ["root_concept_id"])
-    return handed_out.where("domain_id != 'Drug' OR combo = 'ALL' OR combo = combinationyesno")
-
-
-def _first_dose_forms(vocabulary: Vocabulary) -> DataFrame:
-    return (
-        drugs.dose_forms(vocabulary)
-        .groupBy(F.col("concept_id").alias("descendant_concept_id"))
-        .agg(
-            F.min("dose_form").alias("dose_form"),
-            F.min_by("dfg_name", "dose_form").alias("dfg_name"),
-        )
-    )
+    return list_entries(lists, "set_id", "combo").withColumnRenamed("concept_id", ROOT)
 
 
-def _first_attributes(vocabulary: Vocabulary) -> DataFrame:
-    nulls_last = "struct(concept_attribute IS NULL, concept_attribute, value IS NULL, value)"
-    return (
-        vocabulary.attribute.groupBy(F.col("concept_id").alias("descendant_concept_id"))
-        .agg(F.expr(f"min({nulls_last}) AS first"))
-        .select("descendant_concept_id", "first.concept_attribute", "first.value")
-    )
+def _first_paths(found: DataFrame) -> DataFrame:
+    order = ["place", "steps", DESCENDANT]
+    first = skew.top_rows(found, ["set_id", "child_concept_id"], order, limit=1)
+    return first.select("set_id", "place", "steps", *MEMBER_COLUMNS)

@@ -2,7 +2,7 @@
 
 A literal piece of a term has no space, so it must lie inside one word of any text that matches.
 Pieces are looked up in the dictionary of distinct words by an equi-join, and each term is then
-tested only against the concepts that hold its rarest piece. No match is missed.
+tested in full against just the concepts that hold its rarest piece. No match is missed.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import search_text
-from termloom.functions.wildcards import Syntax, contains_term, literal_pieces, term_pattern
-from termloom.operators.skew import salted_join, use_all_cores
-from termloom.sources.scratch import stage
+from termloom.functions.wildcards import Syntax, contains_term, literal_runs, term_pattern
+from termloom.operators.skew import group_sizes, salted_join, use_all_cores
+from termloom.sources.scratch import materialize, stage
 
-# Longer words of a term are looked up as several pieces.
-_PIECE_WIDTH = 12
+# The dictionary is indexed at these widths, and a term is cut at the widest one that it fills.
+# A term that fills none, such as "" or "__", matches most concepts and is tested against all.
+_PIECE_WIDTHS = "array(2, 4, 6, 8, 11)"
 
 
 def match_term(concepts: DataFrame, term: str, syntax: Syntax = Syntax.FULL) -> DataFrame:
@@ -34,62 +35,72 @@ def match_terms(
     ``terms`` has a lower-cased ``term``. Both sides must agree in the ``scope`` columns, and the
     result has the columns of both.
     """
-    words = _words(concepts, scope)
-    pieces = stage(_pieces(terms, syntax))
-    holders = stage(_words_holding(pieces, words, scope))
-    probes = (
-        _rarest_pieces(pieces, holders, terms.columns, scope)
-        .withColumn("_pattern", term_pattern(F.col("term"), syntax))
-        .join(holders, [*scope, "_piece"])
+    word_key = [*scope, "_word"]
+    texts = concepts.withColumn("_text", F.lower(search_text()))
+    probes = materialize(_probes(terms, _words(texts, scope), scope, syntax))
+    candidates = salted_join(
+        probes.drop("rows"),
+        _words(use_all_cores(texts, "concept_id"), scope),
+        word_key,
+        right_sizes=probes.select(*word_key, "rows").distinct(),
     )
-    candidates = salted_join(stage(probes), words, [*scope, "_word"])
-
     # A text may hold the piece in several words. Only the first of them counts.
     first_holder = F.expr(
         "_piece = '' OR instr(_text, _piece) >= instr(' ' || _text || ' ', ' ' || _word || ' ')"
     )
-    texts = concepts.drop(*scope).withColumn("_text", F.lower(search_text()))
     return (
-        candidates.join(texts, "concept_id")
+        candidates.join(texts.drop(*scope), "concept_id")
         .where(first_holder & contains_term(F.col("_text"), F.col("term"), F.col("_pattern")))
-        .drop("_piece", "_word", "_concepts", "_pattern", "_text")
+        .drop("_piece", "_word", "_pattern", "_text")
     )
 
 
-def _words(concepts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The distinct words of each concept, and the empty word for terms without any literal."""
-    words = F.array_union(F.split(F.lower(search_text()), " "), F.array(F.lit("")))
-    return use_all_cores(concepts, "concept_id").select(
-        *scope, "concept_id", F.explode(words).alias("_word")
-    )
+def _words(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The distinct words of each concept, among them the empty word that holds the empty piece."""
+    words = "explode(array_distinct(split(_text || ' ', ' '))) AS _word"
+    return texts.selectExpr(*scope, "concept_id", words)
 
 
-def _pieces(terms: DataFrame, syntax: Syntax) -> DataFrame:
-    pieces = F.explode_outer(literal_pieces(F.col("term"), syntax, _PIECE_WIDTH))
-    return terms.distinct().withColumn("_piece", pieces).fillna("", ["_piece"])
+def _probes(terms: DataFrame, words: DataFrame, scope: Sequence[str], syntax: Syntax) -> DataFrame:
+    """Each term with the words that hold its rarest piece, and the ``rows`` of those words."""
+    piece_key = [*scope, "_piece"]
+    pieces = stage(_pieces(terms, syntax))
+    dictionary = group_sizes(use_all_cores(words, "_word"), [*scope, "_word"])
+    widths = f"explode(if(_word = '', array(0), {_PIECE_WIDTHS})) AS _width"
+    holders = stage(
+        _cut(dictionary.selectExpr("*", widths), "_word")
+        .join(pieces, piece_key, "left_semi")
+        .select(*piece_key, "_word", "rows")
+        # Both uses below share this shuffle, so the dictionary is cut only once.
+        .repartition(*piece_key, "_word")
+        .distinct()
+    )
+    frequencies = holders.groupBy(*piece_key).agg(F.sum("rows").alias("_frequency"))
+    # A piece that occurs nowhere is the rarest of all, and rightly leaves its term no words.
+    return (
+        pieces.join(stage(frequencies), piece_key, "left")
+        .groupBy(*terms.columns)
+        .agg(F.expr("min(struct(coalesce(_frequency, 0), _piece))._piece AS _piece"))
+        .withColumn("_pattern", term_pattern(F.col("term"), syntax))
+        .join(holders, piece_key)
+    )
 
 
-def _words_holding(pieces: DataFrame, words: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """For each piece, the dictionary words that contain it and how many concepts have them."""
-    dictionary = words.groupBy(*scope, "_word").agg(F.count("*").alias("_concepts"))
-    longest = f"greatest(least({_PIECE_WIDTH}, length(_word) - _start + 1), 1)"
-    return (
-        use_all_cores(dictionary, "_word")
-        .selectExpr("*", "explode(sequence(1, greatest(length(_word), 1))) AS _start")
-        .selectExpr("*", f"explode(sequence(1, {longest})) AS _width")
-        .selectExpr(*scope, "substring(_word, _start, _width) AS _piece", "_word", "_concepts")
-        .join(pieces, [*scope, "_piece"], "left_semi")
-        .distinct()
+def _pieces(terms: DataFrame, syntax: Syntax) -> DataFrame:
+    widths = f"filter({_PIECE_WIDTHS}, width -> exists(_runs, run -> length(run) >= width))"
+    runs = (
+        terms.distinct()
+        .withColumn("_runs", literal_runs(F.col("term"), syntax))
+        .selectExpr("*", f"coalesce(array_max({widths}), 0) AS _width")
+        .selectExpr("*", "explode(array_distinct(_runs)) AS _run")
     )
+    return _cut(runs, "_run").select(*terms.columns, "_piece")
 
 
-def _rarest_pieces(
-    pieces: DataFrame, holders: DataFrame, term_columns: Sequence[str], scope: Sequence[str]
-) -> DataFrame:
-    """Each term with its rarest piece. A piece that occurs nowhere wins and ends the search."""
-    frequencies = holders.groupBy(*scope, "_piece").agg(F.sum("_concepts").alias("_frequency"))
+def _cut(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once for every ``_piece`` of ``text`` that is ``_width`` characters wide."""
     return (
-        pieces.join(stage(frequencies), [*scope, "_piece"], "left")
-        .groupBy(*term_columns)
-        .agg(F.expr("min(struct(coalesce(_frequency, 0), _piece))._piece AS _piece"))
+        rows.where(f"length({text}) >= _width")
+        .selectExpr("*", f"explode(sequence(1, length({text}) - _width + 1)) AS _start")
+        .selectExpr("*", f"substring({text}, _start, _width) AS _piece")
     )

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_valid
 from termloom.functions.text import strip
-from termloom.operators import members
-from termloom.operators.codesets import expand_roots
+from termloom.operators import members, paths
 from termloom.operators.skew import number_rows, row_number_in, top_rows
 from termloom.sources.scratch import materialize, stage
 from termloom.vocabulary import Vocabulary
@@ -39,7 +38,7 @@ def rebuild(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .selectExpr("id", "concept_id AS root_concept_id")
         .distinct()
     )
-    rebuilt = expand_roots(roots, vocabulary).selectExpr(
+    rebuilt = paths.follow(roots, paths.mapped_codes(vocabulary), vocabulary).selectExpr(
         "id", "child_concept_id AS concept_id", "true AS rebuilt"
     )
     stored = members.member_concepts(saved.join(roots, "id", "left_semi"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies
 from termloom.functions.scope import has_drug_class
-from termloom.operators.codesets import root_descendants
+from termloom.operators.paths import descendants
 from termloom.operators.requests import hierarchical_requests, list_entries
 from termloom.operators.skew import row_number_in
 from termloom.sources.scratch import stage
@@ -113,7 +113,7 @@ def vocabulary_summary(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     order = [F.desc("code_count"), "vocabulary_id"]
     return (
-        root_descendants(ids.selectExpr("concept_id AS root_concept_id"), vocabulary)
+        descendants(ids.selectExpr("concept_id AS root_concept_id"), vocabulary)
         .join(codes, ["descendant_concept_id", "domain_id"])
         .groupBy("root_concept_id", "vocabulary_id")
         .agg(F.sum("count").alias("code_count"))

@@ -23,24 +23,39 @@ _MAX_HOT_KEYS = 1000
 _MAX_PUSHED_LIMIT = 1000
 
 _TEXTS_PER_RUN = 10_000
-_BYTES_PER_CORE = 32 * 1024 * 1024
-
-Order = Sequence[Column | str]
 
+# Spark does not cut a scan into splits smaller than this.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
-def rows_per_task(df: DataFrame) -> int:
-    """The number of rows above which a key is split over several tasks."""
-    return int(df.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+Order = Sequence[Column | str]
 
 
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread an input with fewer splits than there are cores ahead of costly work per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or input_bytes(df) >= cores * _BYTES_PER_CORE:
+    if df.isStreaming or input_bytes(df) >= cores * _MIN_SPLIT_BYTES:
         return df
     return df.repartition(cores, *keys)
 
 
+def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of ``rows`` of every key."""
+    return df.groupBy(*keys).agg(F.count("*").alias("rows"))
+
+
+def split_hot_groups(df: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups and of groups too large for one task, if there are any.
+
+    ``sizes`` has the key columns and each group's ``rows``, for which an upper bound will do.
+    """
+    hot = _hot_keys(sizes)
+    if hot is None:
+        return df, None
+    keys = sizes.drop("rows").columns
+    ordinary, large = (df.join(hot, keys, how) for how in ("left_anti", "left_semi"))
+    return ordinary.select(*df.columns), large.select(*df.columns)
+
+
 def row_number_in(keys: Sequence[str], order: Order) -> Column:
     """A plain window position, for groups that are known to be small."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -54,60 +69,101 @@ def top_rows(
         numbered = number_rows(df, keys, order, name)
     else:
         numbered = df.withColumn(name, row_number_in(keys, order))
-    return numbered.where(F.col(name) <= limit)
+    return numbered.where(f"{name} <= {limit}")
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Order, name: str = "position"
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str = "position",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the rows of every group from 1, without sending a hot group to a single task."""
-    keys = list(keys)
+    """Number the rows of every group from 1, without sending a hot group to a single task.
+
+    ``df`` is written out to count its groups, unless their ``sizes`` are known more cheaply.
+    """
     position = row_number_in(keys, order)
     if is_small(df):
         return df.withColumn(name, position)
-    df = materialize(df)
-    hot = _hot_keys(_sizes(df, keys, "_rows"))
-    if hot is None:
-        return df.withColumn(name, position)
-    ordinary = df.join(hot, keys, "left_anti").withColumn(name, position)
-    split = _number_in_slices(df.join(hot, keys, "left_semi"), keys, order, name)
-    return ordinary.unionByName(split).select(*df.columns, name)
+    if sizes is None:
+        df = materialize(df)
+        sizes = group_sizes(df, keys)
+    ordinary, large = split_hot_groups(df, sizes)
+    numbered = ordinary.withColumn(name, position)
+    if large is None:
+        return numbered
+    return numbered.unionByName(number_in_slices(large, keys, order, name))
+
+
+def number_in_slices(
+    df: DataFrame, keys: Sequence[str], order: Order, name: str = "position"
+) -> DataFrame:
+    """Number hot groups: sort them across many tasks, count in each and add the earlier tasks."""
+    # Range bounds are sampled, so the slices are fixed on disk before they are read twice.
+    sliced = materialize(
+        df.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    running = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    shifts = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.count("*").alias("rows"), F.max("_serial").alias("_last_serial"))
+        .select(*keys, "_slice", (running - F.col("_last_serial")).alias("_shift"))
+    )
+    # Groups are contiguous, so there are fewer shifts than slices and hot keys together.
+    return sliced.join(F.broadcast(shifts), [*keys, "_slice"]).select(
+        *df.columns, F.expr("int(_serial + _shift)").alias(name)
+    )
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    right_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that spreads the keys with the most output over many tasks.
 
     For each such key the longer side is cut into slices and the shorter side is copied to every
-    slice. Both sides are read twice, so stage the ones that are costly to compute.
+    slice. Both sides are counted first, so stage the ones that are costly to compute, or pass the
+    right one's :func:`group_sizes`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a {how} join")
     keys = list(keys)
     if is_small(left) and is_small(right):
         return left.join(right, keys, how)
-    sizes = _sizes(left, keys, "_left").join(_sizes(right, keys, "_right"), keys, how)
-    hot = _hot_keys(sizes.withColumn("_rows", F.expr("double(_left) * coalesce(_right, 1)")))
+    if right_sizes is None:
+        right_sizes = group_sizes(right, keys)
+    hot = _hot_keys(
+        group_sizes(left, keys)
+        .withColumnRenamed("rows", "_left")
+        .join(right_sizes.withColumnRenamed("rows", "_right"), keys, how)
+        .withColumn("rows", F.expr("double(_left) * coalesce(_right, 1)"))
+    )
     if hot is None:
         return left.join(right, keys, how)
 
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Several slices per partition even out the hash collisions between slices.
-    slices = F.least(F.ceil(F.col("_rows") / rows_per_task(left)), F.lit(4 * partitions))
-    # A left row is copied only if the right side is longer and so fills every slice. The hash
-    # may still leave one empty, so an outer join never copies its preserved side.
+    # Several slices per task even out the hash collisions between slices.
+    slices = 4 * F.least(F.ceil(F.col("rows") / _rows_per_task(left)), F.lit(partitions))
+    # A copied row would come out unmatched from each empty slice, so an outer side is always cut.
     cut_left = F.lit(True) if how == "left" else F.col("_left") >= F.col("_right")
     plan = hot.select(*keys, slices.alias("_slices"), cut_left.alias("_cut_left"))
 
     def salted(side: DataFrame, is_cut: Column) -> DataFrame:
+        # The salt depends on a row's content alone, so a retried task sends it to the same slice.
         own_slice = F.array(F.pmod(F.xxhash64(*side.columns), "_slices"))
         every_slice = F.expr("sequence(0L, coalesce(_slices, 1) - 1)")
         salt = F.explode(F.when(is_cut, own_slice).otherwise(every_slice))
         return side.join(plan, keys, "left").select(*side.columns, salt.alias("_salt"))
 
     left, right = salted(left, F.col("_cut_left")), salted(right, ~F.col("_cut_left"))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    # A broadcast would leave each key's work in the few tasks that happen to scan its rows.
+    return left.hint("merge").join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_in_order(text: Column | str, order: Column | str, separator: str) -> Column:
@@ -137,34 +193,14 @@ def concat_by_position(
     )
 
 
-def _sizes(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count("*").alias(name))
+def _rows_per_task(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
 def _hot_keys(sizes: DataFrame) -> DataFrame | None:
-    """The largest keys whose ``_rows`` are too many for one task, ready to broadcast."""
-    oversized = sizes.where(F.col("_rows") > rows_per_task(sizes))
-    hot = oversized.orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS).toArrow()
+    """The largest keys whose ``rows`` are too many for one task, ready to broadcast."""
+    oversized = sizes.where(F.col("rows") > _rows_per_task(sizes))
+    hot = oversized.orderBy(F.desc("rows")).limit(_MAX_HOT_KEYS).toArrow()
     if not hot.num_rows:
         return None
     return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema))
-
-
-def _number_in_slices(df: DataFrame, keys: list[str], order: Order, name: str) -> DataFrame:
-    """Sort hot groups across many tasks, count within each and add the rows of earlier tasks."""
-    # Range bounds are sampled, so the slices are fixed on disk before they are read twice.
-    sliced = materialize(
-        df.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    running = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
-    shifts = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
-        .select(*keys, "_slice", (running - F.col("_last_serial")).alias("_shift"))
-    )
-    # Groups are contiguous, so there are fewer shifts than slices and hot keys together.
-    return sliced.join(F.broadcast(shifts), [*keys, "_slice"]).select(
-        *df.columns, F.expr("int(_serial + _shift)").alias(name)
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators import codesets, labs, search
+from termloom.operators import codesets, labs, paths, search
 from termloom.operators.skew import number_rows
 from termloom.sources.scratch import stage
 from termloom.vocabulary import Vocabulary
@@ -17,7 +17,7 @@ def hierarchical_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFr
         *search.QUESTION, "std_concept_id AS root_concept_id", "search_result AS root_term"
     )
     picked = search.per_search(searches, roots).select("search_id", "root_concept_id", "root_term")
-    return codesets.expand_roots(stage(picked), vocabulary).select(
+    return paths.expand_roots(stage(picked), vocabulary).select(
         *picked.columns, "root_concept_name", *_CODE_COLUMNS
     )
 
@@ -45,6 +45,6 @@ def labtest_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _build_picked(picked: DataFrame, key: str, note: str, vocabulary: Vocabulary) -> DataFrame:
-    members = picked.join(codesets.as_children(vocabulary.concept), "child_concept_id")
+    members = picked.join(paths.as_children(vocabulary.concept), "child_concept_id")
     numbered = number_rows(members, [key], codesets.code_order())
     return numbered.select(key, "position", *_CODE_COLUMNS, "concept_class_id", note)

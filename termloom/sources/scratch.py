@@ -55,9 +55,9 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def input_bytes(df: DataFrame) -> int:
-    """The total size of the tables that ``df`` scans. A source of unknown size counts as huge."""
+    """The size of the largest table that ``df`` scans. A source of unknown size counts as huge."""
     scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
+    return max(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
 
 
 def is_small(df: DataFrame) -> bool:

@@ -17,10 +17,12 @@ def stream_build_requests(
     """Build each arriving request into ``code_sets``, or keep it in ``rejected_requests``."""
     tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
     vocabulary = tables.vocabulary()
+    codes = stage(codesets.described_codes(vocabulary))
 
     def build(batch: DataFrame, commit: Commit) -> None:
-        requests = stage(unseen(batch, output.get("code_sets"), ["set_id"]))
-        commit.append("code_sets", codesets.build_all(requests, vocabulary))
+        fresh = unseen(batch.distinct(), output.get("received_requests"), ["set_id"])
+        requests = commit.append("received_requests", fresh)
+        commit.append("code_sets", codesets.build_all(requests, vocabulary, codes))
         commit.append("rejected_requests", rejected_requests(requests))
 
     run_stream("build_requests", tables, "build_requests", output, build, pace)
