@@ -40,27 +40,37 @@ def suggest_mappings(vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
 
     Sources and targets meet on the subsets of their key words. Among the targets that share a
     given subset, the lightest ones score best against every source, so only ``limit`` of them can
-    win and the work stays linear however many names look alike.
+    win and the work stays linear however many names look alike. A source that shares no word with
+    any target gets the one that its domain maps to most often, with a score of 0.
     """
     mappings = stage(known_mappings(vocabulary))
     training = mappings.where("NOT held_out")
-    sources, targets = _words(_sources(vocabulary)), _words(_standard(vocabulary))
-    weights = materialize(_word_weights(sources, targets, training))
+    wanted = _sources(vocabulary).join(training, "concept_id", "left_anti")
+    targets = _words(_standard(vocabulary))
+    weights = materialize(_word_weights(_words(_sources(vocabulary)), targets, training))
 
     offers = _word_subsets(targets, weights).selectExpr(
         "subset", "concept_id AS suggested_concept_id", "total AS target_total"
     )
     lightest = top_rows(offers, ["subset"], ["target_total", "suggested_concept_id"], limit)
     scores = (
-        _word_subsets(sources.join(training, "concept_id", "left_anti"), weights)
+        _word_subsets(_words(wanted), weights)
         .join(stage(lightest), "subset")
         .groupBy("concept_id", "suggested_concept_id")
         .agg(F.expr("max(shared / (total + target_total - shared)) AS score"))
     )
-    best = top_rows(scores, ["concept_id"], [F.desc("score"), "suggested_concept_id"], limit, "rank")
-    held_out = mappings.select("concept_id", "held_out").distinct()
-    return best.join(held_out, "concept_id", "left").selectExpr(
-        "concept_id", "rank", "suggested_concept_id", "score", "held_out IS NOT NULL AS held_out"
+    order = [F.desc("score"), "suggested_concept_id"]
+    return (
+        wanted.join(stage(_usual_targets(vocabulary, training)), "domain_id")
+        .join(top_rows(scores, ["concept_id"], order, limit, "rank"), "concept_id", "left")
+        .join(mappings.select("concept_id", "held_out").distinct(), "concept_id", "left")
+        .selectExpr(
+            "concept_id",
+            "coalesce(rank, 1) AS rank",
+            "coalesce(suggested_concept_id, usual_target) AS suggested_concept_id",
+            "coalesce(score, 0D) AS score",
+            "coalesce(held_out, false) AS held_out",
+        )
     )
 
 
@@ -85,6 +95,16 @@ def _sources(vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.concept.where(F.isnull("standard_concept") & is_valid())
 
 
+def _usual_targets(vocabulary: Vocabulary, training: DataFrame) -> DataFrame:
+    uses = training.groupBy(F.col("target_id").alias("concept_id")).count()
+    return (
+        _standard(vocabulary)
+        .join(uses, "concept_id", "left")
+        .groupBy("domain_id")
+        .agg(F.expr("max_by(concept_id, struct(count, concept_id)) AS usual_target"))
+    )
+
+
 def _words(concepts: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("concept_name"), F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0)
     return use_all_cores(concepts, "concept_id").select(

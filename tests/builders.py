@@ -118,6 +118,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def lists_by(df: DataFrame, key: str, column: str, order: str = "position") -> dict:
     """Per key, the values of one column in order."""
     lists = {}

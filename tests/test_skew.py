@@ -1,5 +1,7 @@
 """Hot keys give the same rows as the plain operators, and really are spread over tasks."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tests.builders import rows_of
 def skewed(splitting_spark):
     """Key 0 holds half of the rows, and a few rows have no key."""
     return splitting_spark.range(30_000).selectExpr(
-        "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 99 THEN id % 2001 END AS key",
+        "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 99 THEN 1 + id % 2001 END AS key",
         "if(id % 11 = 0, NULL, string(hash(id) % 50)) AS label",
         "id",
     )
@@ -19,9 +21,8 @@ def skewed(splitting_spark):
 
 def largest_share(df):
     """The share of key 0's rows that its busiest task returns."""
-    placed = df.withColumn("task", F.spark_partition_id()).where("key = 0")
-    counts = [count for _, count in placed.groupBy("task").count().collect()]
-    return max(counts) / sum(counts)
+    placed = df.withColumn("task", F.spark_partition_id()).where("key = 0").collect()
+    return max(Counter(row.task for row in placed).values()) / len(placed)
 
 
 def test_numbering_equals_a_window(skewed):
