@@ -30,6 +30,11 @@ def contains_ignoring_case(text: Column | str, part: Column | str) -> Column:
     return F.contains(F.lower(text), F.lower(part))
 
 
+def letter_runs(text: Column | str) -> Column:
+    """The distinct maximal runs of letters, in any script."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+
+
 def search_text() -> Column:
     """What a search looks at: a concept's id, code and name, joined by spaces."""
     return F.expr("concat_ws(' ', string(concept_id), concept_code, concept_name)")

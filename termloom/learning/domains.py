@@ -7,7 +7,7 @@ new words be placed. The model is a table of counts and grows with the vocabular
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.text import strip
+from termloom.functions.text import letter_runs, strip
 from termloom.operators.search import MIN_TERM_LENGTH
 from termloom.sources.scratch import stage
 
@@ -19,8 +19,8 @@ _PRIOR = ""
 
 def search_terms(search_log: DataFrame) -> DataFrame:
     """The concept searches with a long enough ``term``, trimmed and lower-cased."""
-    searches = search_log.where("kind = 'concept'").withColumn("term", F.lower(strip("search_term")))
-    return searches.where(F.length("term") >= MIN_TERM_LENGTH)
+    searches = search_log.withColumn("term", F.lower(strip("search_term")))
+    return searches.where(f"kind = 'concept' AND length(term) >= {MIN_TERM_LENGTH}")
 
 
 def learn_votes(concept: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def learn_votes(concept: DataFrame) -> DataFrame:
     share, top_share = F.col("n") / total, F.max("n").over(domains) / total
     strength = F.when(F.col("feature") == _PRIOR, 1e3).otherwise(1e6 * F.length("feature"))
     # Whole numbers add up to the same total in any order.
-    return counts.select("feature", "domain_id", F.ceil(strength * share * top_share**2).alias("vote"))
+    vote = F.ceil(strength * share * top_share**2)
+    return counts.select("feature", "domain_id", vote.alias("vote"))
 
 
 def predict_domains(terms: DataFrame, votes: DataFrame) -> DataFrame:
@@ -71,8 +72,7 @@ def accuracy(predictions: DataFrame, searches: DataFrame, concept: DataFrame) ->
 
 
 def _words(text: Column) -> Column:
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-    return F.array_union(words, F.array(F.lit(_PRIOR)))
+    return F.array_append(letter_runs(text), _PRIOR)
 
 
 def _features(words: DataFrame) -> DataFrame:

@@ -131,7 +131,10 @@ def _word_subsets(words: DataFrame, weights: DataFrame) -> DataFrame:
     return (
         words.join(weights, _WORD)
         .groupBy("concept_id", "domain_id")
-        .agg(F.expr(f"slice({by_weight}, 1, {_KEY_WORDS}) AS words"), F.sum("weight").alias("total"))
+        .agg(
+            F.expr(f"slice({by_weight}, 1, {_KEY_WORDS}) AS words"),
+            F.sum("weight").alias("total"),
+        )
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS mask")
         .where(f"(mask & {2**_LEADING_WORDS - 1}) != 0")
         .selectExpr("*", "filter(words, (word, i) -> bit_get(mask, i) = 1) AS chosen")

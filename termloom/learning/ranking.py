@@ -6,12 +6,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.times import time_slot
 from termloom.operators.requests import list_entries
 from termloom.operators.skew import row_number_in
 from termloom.sources.scratch import materialize, stage
 
 # A result counts as picked if it enters the search's cart within this time.
-_PICK_MINUTES = 30
+_PICK_DELAY = "INTERVAL 30 MINUTES"
 
 # A fifth of the carts is kept out of training, to measure the ranking on.
 _HELD_OUT = "coalesce(pmod(xxhash64(cart_id), 5) = 0 AND cart_id IS NOT NULL, false)"
@@ -115,13 +116,9 @@ def _flag_picks(results: DataFrame, adds: DataFrame, item: list[str]) -> DataFra
     With slots as long as the allowed delay, that is so if the last add in the search's own slot
     is not too early or the first add in the next slot is not too late.
     """
-
-    def slot(time: str) -> str:
-        return f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', {time}) DIV {_PICK_MINUTES}"
-
     nearby = (
         adds.selectExpr(*item, "acted_at", "explode(array(0, 1)) AS ahead")
-        .groupBy(*item, F.expr(f"{slot('acted_at')} - ahead AS slot"))
+        .groupBy(*item, (time_slot("acted_at", _PICK_DELAY) - F.col("ahead")).alias("slot"))
         .agg(
             F.expr("max(if(ahead = 0, acted_at, NULL)) AS last_in_slot"),
             F.expr("min(if(ahead = 1, acted_at, NULL)) AS first_in_next"),
@@ -129,9 +126,9 @@ def _flag_picks(results: DataFrame, adds: DataFrame, item: list[str]) -> DataFra
     )
     picked = f"""coalesce(
         last_in_slot >= searched_at
-        OR first_in_next <= searched_at + INTERVAL {_PICK_MINUTES} MINUTES, false)"""
+        OR first_in_next <= searched_at + {_PICK_DELAY}, false)"""
     return (
-        results.withColumn("slot", F.expr(slot("searched_at")))
+        results.withColumn("slot", time_slot("searched_at", _PICK_DELAY))
         .join(stage(nearby), [*item, "slot"], "left")
         .withColumn("picked", F.expr(picked))
     )

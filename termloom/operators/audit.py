@@ -53,7 +53,8 @@ def schema_problems(table: str, actual: StructType) -> list[str]:
 
 def count_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and check, also where nothing is wrong."""
-    checks = {("user_profiles", "duplicate_email"): _repeats(tables["user_profiles"], "lower(email)")}
+    checks = {}
+    checks["user_profiles", "duplicate_email"] = _repeats(tables["user_profiles"], "lower(email)")
     for table, key in UNIQUE_KEYS.items():
         checks[table, "duplicate_key"] = _repeats(tables[table], *key)
     for table, column in REQUIRED_COLUMNS.items():

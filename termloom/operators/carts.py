@@ -17,8 +17,38 @@ ITEM_COLUMNS = (
     "domain_id",
 )
 
-# The result column that each workflow puts into the cart.
-_WORKFLOW_IDS = {"direct": "searched_concept_id", "hierarchical": "std_concept_id"}
+# Per kind of result: what fills each of the item columns. A search hit goes into the cart as
+# itself in the direct workflow, and as its standard concept in the hierarchical one.
+_LAB_ITEM = ("search_result", "vocabulary_id", "searched_concept_class_id", "search_result")
+_ITEM_SOURCES = {
+    "direct": (
+        "searched_concept_id",
+        "search_result",
+        "searched_vocabulary",
+        "searched_concept_class_id",
+        "search_result",
+        "domain_id",
+    ),
+    "hierarchical": (
+        "std_concept_id",
+        "standard_name",
+        "standard_vocabulary",
+        "concept_class_id",
+        "search_result",
+        "domain_id",
+    ),
+    "relative": (*ITEM_COLUMNS[:-1], "anchor_domain"),
+    "lab_test": ("std_concept_id", *_LAB_ITEM, "'Measurement'"),
+    "panel": ("panel_concept_id", *_LAB_ITEM, "'Measurement'"),
+}
+SEARCH_WORKFLOWS = ("direct", "hierarchical")
+
+
+def to_cart_items(results: DataFrame, kind: str, *keep: str) -> DataFrame:
+    """Search hits, hierarchy relatives, lab tests or panels in the shape of cart items."""
+    if kind not in _ITEM_SOURCES:
+        raise ValueError(f"the kind of result must be one of {', '.join(_ITEM_SOURCES)}")
+    return results.selectExpr(*keep, *_ITEM_SOURCES[kind]).toDF(*keep, *ITEM_COLUMNS)
 
 
 def cart_edits(actions: DataFrame) -> DataFrame:
@@ -39,7 +69,9 @@ def remaining_items(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     item = ["cart_id", "concept_id"]
     edits = edits.withColumn("moment", F.struct("acted_at", "action_id"))
     clears = (
-        edits.where("action = 'cart_clear'").groupBy("cart_id").agg(F.max("moment").alias("cleared"))
+        edits.where("action = 'cart_clear'")
+        .groupBy("cart_id")
+        .agg(F.max("moment").alias("cleared"))
     )
     removals = (
         list_entries(edits.where("action = 'cart_remove'"), "cart_id", "moment")
@@ -74,17 +106,18 @@ def cart_membership(searches: DataFrame, results: DataFrame, items: DataFrame) -
     ``searches`` has one row per ``search_id`` with its ``cart_id``, which ``results`` carries too.
     """
     held = stage(items.select("cart_id", "hierarchy_concept_id").distinct())
-    for workflow, column in _WORKFLOW_IDS.items():
+    for workflow in SEARCH_WORKFLOWS:
+        column = _ITEM_SOURCES[workflow][0]
         flags = held.selectExpr("cart_id", f"hierarchy_concept_id AS {column}", f"1 AS {workflow}")
         results = results.join(flags, ["cart_id", column], "left")
     counts = results.groupBy("search_id").agg(
         F.count("*").alias("results"),
-        *(F.count(workflow).alias(workflow) for workflow in _WORKFLOW_IDS),
+        *(F.count(workflow).alias(workflow) for workflow in SEARCH_WORKFLOWS),
     )
     return (
         searches.join(counts, "search_id", "left")
-        .fillna(0, ["results", *_WORKFLOW_IDS])
-        .unpivot(["search_id", "cart_id", "results"], list(_WORKFLOW_IDS), "workflow", "in_cart")
+        .fillna(0, ["results", *SEARCH_WORKFLOWS])
+        .unpivot(["search_id", "cart_id", "results"], list(SEARCH_WORKFLOWS), "workflow", "in_cart")
         .selectExpr(
             "search_id",
             "workflow",

@@ -18,10 +18,11 @@ from termloom.operators.requests import (
     COMBO_FILTERS,
     HIERARCHICAL,
     build_type,
+    chosen_ids,
     hierarchical_requests,
     list_entries,
 )
-from termloom.sources.scratch import is_small, materialize, stage
+from termloom.sources.scratch import is_small, materialize
 from termloom.vocabulary import Vocabulary
 
 DRUG_COLUMNS = ("combinationyesno", "dose_form", "dfg_name")
@@ -44,7 +45,8 @@ def described_codes(vocabulary: Vocabulary) -> DataFrame:
     first_forms = (
         drugs.dose_forms(vocabulary)
         .groupBy("concept_id")
-        .agg(F.expr("min(dose_form) AS dose_form"), F.expr("min_by(dfg_name, dose_form) AS dfg_name"))
+        .agg(F.min("dose_form"), F.min_by("dfg_name", "dose_form"))
+        .toDF("concept_id", "dose_form", "dfg_name")
     )
     nulls_last = "struct(concept_attribute IS NULL, concept_attribute, value IS NULL, value)"
     first_attributes = (
@@ -79,18 +81,13 @@ def all_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return hierarchical_members(requests, vocabulary).union(direct_members(requests, vocabulary))
 
 
-def build_hierarchical(
-    requests: DataFrame, vocabulary: Vocabulary, codes: DataFrame | None = None
-) -> DataFrame:
+def build_hierarchical(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The hierarchical code sets, ordered by root, vocabulary descending and distance.
 
     Sets are sized beforehand. An ordinary one is deduplicated and numbered after a single shuffle,
-    and one too large for a task is spread over many. Pass stored :func:`described_codes` to build
-    repeatedly from the same vocabulary.
+    and one too large for a task is spread over many.
     """
-    roots, large = _requested_roots(requests), None
-    if codes is None:
-        codes = described_codes(vocabulary)
+    roots, large, codes = _requested_roots(requests), None, described_codes(vocabulary)
     if not (is_small(roots) and is_small(codes)):
         roots, large = skew.split_hot_groups(roots, paths.path_bounds(roots, "set_id", vocabulary))
     if large is not None:
@@ -113,12 +110,9 @@ def build_direct(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return numbered.select(*CODE_SET_COLUMNS)
 
 
-def build_all(
-    requests: DataFrame, vocabulary: Vocabulary, codes: DataFrame | None = None
-) -> DataFrame:
+def build_all(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every request's code set, each built by its own type."""
-    expanded = build_hierarchical(requests, vocabulary, codes)
-    return expanded.union(build_direct(requests, vocabulary))
+    return build_hierarchical(requests, vocabulary).union(build_direct(requests, vocabulary))
 
 
 def build_one(
@@ -137,8 +131,10 @@ def build_one(
         F.lit(kind).alias("build_type"),
         F.lit(combo).alias("combo_filter"),
     )
-    build = build_hierarchical if kind == HIERARCHICAL else build_direct
-    return build(request, vocabulary).drop("set_id")
+    if kind != HIERARCHICAL:
+        return build_direct(request, vocabulary).drop("set_id")
+    nearby = paths.vocabulary_below(chosen_ids(request), vocabulary)
+    return build_hierarchical(request, nearby).drop("set_id")
 
 
 def build_outcomes(requests: DataFrame, code_sets: DataFrame) -> DataFrame:

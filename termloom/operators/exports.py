@@ -52,7 +52,8 @@ def sql_clauses(code_sets: DataFrame, codes_per_clause: int = 1000) -> DataFrame
     For sets too large for one value, and for databases that limit the length of an IN list.
     """
     keys = ["set_id", "child_vocabulary_id"]
-    codes = number_rows(code_sets.select(*keys, "position", "child_code"), keys, ["position"], "row")
+    codes = code_sets.select(*keys, "position", "child_code")
+    codes = number_rows(codes, keys, ["position"], "row")
     part = F.expr(f"int((row - 1) DIV {codes_per_clause}) + 1 AS part")
     listed = join_in_order(sql_literal("child_code"), "row", ",")
     clause = F.format_string(SQL_CLAUSE, sql_literal("child_vocabulary_id"), listed)

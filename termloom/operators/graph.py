@@ -49,9 +49,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     runs into a cycle. In each pass, a walk jumps as far as the node it stands on has come.
     """
     onward = links.selectExpr("source AS target", "false AS ended")
-    walks = materialize(
-        links.join(onward, "target", "left").selectExpr(*_PAIR, "1L AS hops", "ended IS NULL AS ended")
-    )
+    first_hops = links.join(onward, "target", "left")
+    walks = materialize(first_hops.selectExpr(*_PAIR, "1L AS hops", "ended IS NULL AS ended"))
     reach = 1
     # The rest of a longer walk is a walk too, so one would have ended at exactly this reach.
     while not walks.where(F.col("ended") & (F.col("hops") == reach)).isEmpty():

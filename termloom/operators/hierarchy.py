@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_listed
-from termloom.operators.skew import number_rows
+from termloom.operators.skew import group_sizes, number_rows
 from termloom.policy import Policy
 from termloom.sources.scratch import stage
 from termloom.vocabulary import Vocabulary
@@ -22,20 +22,28 @@ HIERARCHY_COLUMNS = (
 )
 
 
-def relatives(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The relatives of each distinct ``concept_id`` that its domain's policy shows, unordered.
+def find_anchors(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The name, domain and vocabulary of each known, non-zero ``concept_id``."""
+    known = vocabulary.concept.where("concept_id != 0").join(ids, "concept_id", "left_semi")
+    return stage(_as_anchors(known))
+
+
+def relatives(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The relatives of each anchor that its domain's policy shows, unordered.
 
     ``steps_away`` is positive for ancestors, zero for the anchor and negative for descendants.
     """
     policy = vocabulary.policy
     shown = is_listed(policy, domain="anchor_domain") & _drug_rule(policy, policy.atc_classes)
-    return _all_relatives(ids, vocabulary).where(shown).select("anchor_id", *HIERARCHY_COLUMNS)
+    found = _all_relatives(anchors, vocabulary).where(shown)
+    return found.select("anchor_id", "anchor_domain", *HIERARCHY_COLUMNS)
 
 
-def explore_hierarchy(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def explore_hierarchy(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`relatives`, numbered from the farthest ancestor down."""
     order = [F.desc("steps_away"), "hierarchy_concept_id"]
-    numbered = number_rows(relatives(ids, vocabulary), ["anchor_id"], order)
+    sizes = group_sizes(_links(anchors, vocabulary), ["anchor_id"])
+    numbered = number_rows(relatives(anchors, vocabulary), ["anchor_id"], order, sizes=sizes)
     return numbered.select("anchor_id", "position", *HIERARCHY_COLUMNS)
 
 
@@ -43,13 +51,15 @@ def explore_one(vocabulary: Vocabulary, concept_id: int) -> DataFrame:
     """The hierarchy of a single concept. Raises ``LookupError`` if there is no such concept."""
     if not concept_id:
         raise ValueError("a hierarchy needs a non-zero concept id")
-    anchor = vocabulary.concept.where(F.col("concept_id") == concept_id).select("concept_id")
+    anchor = stage(_as_anchors(vocabulary.concept.where(F.col("concept_id") == concept_id)))
     if anchor.isEmpty():
         raise LookupError(f"concept {concept_id} not found")
+    # Spark carries this condition across the join into the scans of the closure.
+    anchor = anchor.where(F.col("anchor_id") == concept_id)
     return explore_hierarchy(anchor, vocabulary).drop("anchor_id")
 
 
-def hierarchy_variants(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def hierarchy_variants(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The hierarchy under three earlier policies, to reproduce results that were made with them.
 
     ``v1`` shows only the two lowest ATC levels, and shows descendants if the anchor's own
@@ -71,7 +81,7 @@ def hierarchy_variants(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.when(v2_up | v2_down, "v2_distinct"),
     )
     variant = F.explode(F.array_compact(variants)).alias("variant")
-    rows = _all_relatives(ids, vocabulary).select(variant, "anchor_id", *HIERARCHY_COLUMNS)
+    rows = _all_relatives(anchors, vocabulary).select(variant, "anchor_id", *HIERARCHY_COLUMNS)
     return rows.drop("concept_code")
 
 
@@ -94,27 +104,32 @@ def hierarchy_facets(hierarchy: DataFrame) -> DataFrame:
     return per_class.agg(*counts, F.count("*").alias("n"))
 
 
-def _all_relatives(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct anchor, relative and distance, with the directions it was found in."""
-    anchors = stage(
-        vocabulary.concept.where("concept_id != 0")
-        .join(ids, "concept_id", "left_semi")
-        .selectExpr(
-            "concept_id AS anchor_id",
-            "concept_name AS root_term",
-            "domain_id AS anchor_domain",
-            "vocabulary_id AS anchor_vocabulary",
-        )
+def _as_anchors(concepts: DataFrame) -> DataFrame:
+    return concepts.selectExpr(
+        "concept_id AS anchor_id",
+        "concept_name AS root_term",
+        "domain_id AS anchor_domain",
+        "vocabulary_id AS anchor_vocabulary",
     )
+
+
+def _links(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each anchor with the rows of the closure that lead ``up`` or down from it."""
     pair = ("anchor_id", "hierarchy_concept_id")
     ancestors = vocabulary.closure(ancestor="hierarchy_concept_id", descendant="anchor_id")
     descendants = vocabulary.closure(ancestor="anchor_id", descendant="hierarchy_concept_id")
-    links = ancestors.selectExpr(*pair, "steps AS steps_away", "true AS up").unionByName(
-        descendants.selectExpr(*pair, "-steps AS steps_away", "false AS up")
+    return (
+        ancestors.selectExpr(*pair, "steps AS steps_away", "true AS up")
+        .union(descendants.selectExpr(*pair, "-steps", "false"))
+        .join(anchors, "anchor_id")
     )
+
+
+def _all_relatives(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each distinct anchor, relative and distance, with the directions it was found in."""
     concepts = vocabulary.concept.withColumnRenamed("concept_id", "hierarchy_concept_id")
     return (
-        links.join(anchors, "anchor_id")
+        _links(anchors, vocabulary)
         .groupBy(*anchors.columns, "hierarchy_concept_id", "steps_away")
         .agg(F.expr("bool_or(up) AS upward"), F.expr("bool_or(NOT up) AS downward"))
         .join(concepts, "hierarchy_concept_id")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies, too_long
 from termloom.functions.text import empty_to_null, is_filled, strip
+from termloom.functions.times import time_slot
 from termloom.operators.accounts import flag_known_users
 from termloom.operators.skew import top_rows
 from termloom.sources.scratch import stage
 
 DEFAULT_RECENT_LIMIT = 10
 MAX_RECENT_LIMIT = 100
-SESSION_GAP_MINUTES = 30
-SESSION_GAP = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+SESSION_GAP = "INTERVAL 30 MINUTES"
 
 
 def check_searches(search_log: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -64,8 +64,7 @@ def search_sessions(searches: DataFrame) -> DataFrame:
     Searches are first reduced to time slots as long as the gap, within which no session can end.
     The window per user thus grows with the calendar and not with the number of searches.
     """
-    minutes = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', searched_at)"
-    slotted = searches.withColumn("slot", F.expr(f"{minutes} DIV {SESSION_GAP_MINUTES}"))
+    slotted = searches.withColumn("slot", time_slot("searched_at", SESSION_GAP))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = F.col("first") <= F.lag("last").over(in_order) + F.expr(SESSION_GAP)
     starts = (

@@ -55,6 +55,12 @@ def match_terms(
     )
 
 
+def terms_within_words(terms: DataFrame, words: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``terms`` whose ``term`` occurs literally in a ``word`` of its scope."""
+    probes = _probes(terms, words.withColumnRenamed("word", "_word"), scope, Syntax.LITERAL)
+    return probes.where("contains(_word, term)").select(*terms.columns).distinct()
+
+
 def _words(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The distinct words of each concept, among them the empty word that holds the empty piece."""
     words = "explode(array_distinct(split(_text || ' ', ' '))) AS _word"
@@ -69,7 +75,7 @@ def _probes(terms: DataFrame, words: DataFrame, scope: Sequence[str], syntax: Sy
     widths = f"explode(if(_word = '', array(0), {_PIECE_WIDTHS})) AS _width"
     holders = stage(
         _cut(dictionary.selectExpr("*", widths), "_word")
-        .join(pieces, piece_key, "left_semi")
+        .join(stage(pieces.select(*piece_key).distinct()), piece_key, "left_semi")
         .select(*piece_key, "_word", "rows")
         # Both uses below share this shuffle, so the dictionary is cut only once.
         .repartition(*piece_key, "_word")

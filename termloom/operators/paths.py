@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from termloom.functions.scope import is_buildable
 from termloom.operators import drugs
 from termloom.operators.skew import group_sizes, salted_join
-from termloom.sources.scratch import stage
-from termloom.vocabulary import MAPS_TO, Vocabulary
+from termloom.sources.scratch import is_small, stage
+from termloom.vocabulary import HAS_DOSE_FORM, MAPS_TO, Vocabulary
 
 CHILD_COLUMNS = (
     "child_vocabulary_id",
@@ -89,9 +89,39 @@ def path_bounds(roots: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame
     edges = vocabulary.edges(MAPS_TO, "child_concept_id", DESCENDANT)
     per_root = (
         vocabulary.closure(ancestor=ROOT, descendant=DESCENDANT)
-        .join(roots, ROOT, "left_semi")
+        .join(stage(roots.select(ROOT).distinct()), ROOT, "left_semi")
         .join(group_sizes(edges, [DESCENDANT]), DESCENDANT)
         .groupBy(ROOT)
         .agg(F.sum("rows").alias("rows"))
     )
     return roots.join(stage(per_root), ROOT).groupBy(key).agg(F.sum("rows").alias("rows"))
+
+
+def vocabulary_below(ids: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
+    """The part of a large vocabulary that builds from a few ``concept_id`` values can touch.
+
+    Cutting it out takes one filtered scan per table, whereas a build would shuffle them whole.
+    """
+    closure, edges = vocabulary.ancestor, vocabulary.relationship
+    if all(map(is_small, (vocabulary.concept, closure, edges))):
+        return vocabulary
+
+    def having(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
+        return table.join(values.toDF(column), column, "left_semi")
+
+    ids = stage(ids)
+    reached = stage(having(closure, "ancestor_concept_id", ids).select(DESCENDANT).distinct())
+    closure = stage(having(closure, DESCENDANT, reached))
+    kind = F.col("relationship_id")
+    mappings = having(edges.where(kind == MAPS_TO), "concept_id_2", reached)
+    forms = having(edges.where(kind == HAS_DOSE_FORM), "concept_id_1", reached)
+    edges = stage(mappings.unionByName(forms))
+    ends = edges.selectExpr("explode(array(concept_id_1, concept_id_2))")
+    named = stage(ids.union(ends).union(closure.select("ancestor_concept_id")).distinct())
+    tables = {
+        "concept": stage(having(vocabulary.concept, "concept_id", named)),
+        "concept_ancestor": closure,
+        "concept_relationship": edges,
+        "concept_attribute": stage(having(vocabulary.attribute, "concept_id", reached)),
+    }
+    return Vocabulary(tables, vocabulary.policy)

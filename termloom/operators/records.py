@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from termloom.operators.mapping import standard_concepts_by_code
 from termloom.operators.members import member_concepts
-from termloom.operators.skew import salted_join, use_all_cores
-from termloom.sources.scratch import is_small, materialize, stage
+from termloom.operators.skew import look_up
+from termloom.sources.scratch import materialize, stage
 from termloom.vocabulary import Vocabulary
 
 CODE = ["vocabulary_id", "code"]
@@ -36,14 +36,14 @@ def saved_set_codes(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def tag_records(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Each record once for every set that has exactly its vocabulary and code."""
-    return _look_up(records, codes, "inner").select("set_id", *records.columns)
+    return look_up(records, codes, CODE).select("set_id", *records.columns)
 
 
 def standardize_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each record once per standard concept of its code, or once with nulls if it has none."""
     standard = materialize(standard_concepts_by_code(vocabulary))
     added = standard.drop(*CODE).columns
-    return _look_up(records, standard, "left").select(*records.columns, *added)
+    return look_up(records, standard, CODE, "left").select(*records.columns, *added)
 
 
 def unmapped_codes(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -119,7 +119,7 @@ def cohorts(records: DataFrame, codes: DataFrame) -> DataFrame:
         .count()
     )
     return (
-        _look_up(stage(days), codes, "inner")
+        look_up(stage(days), codes, CODE)
         .groupBy("id", "person_id")
         .agg(
             F.sum("count").alias("records"),
@@ -136,7 +136,7 @@ def coverage(records: DataFrame, codes: DataFrame, set_ids: DataFrame) -> DataFr
     Persons are counted exactly, as bits in blocks of 64 ids, so that a common code reaches each of
     its sets as one row per block instead of one per person.
     """
-    blocks = (
+    blocks = materialize(
         records.join(stage(codes.select(*CODE).distinct()), CODE, "left_semi")
         .groupBy(*CODE, F.expr("shiftright(person_id, 6) AS block"))
         .agg(
@@ -144,9 +144,8 @@ def coverage(records: DataFrame, codes: DataFrame, set_ids: DataFrame) -> DataFr
             F.expr("bit_or(shiftleft(1L, int(person_id & 63))) AS persons"),
         )
     )
-    blocks = materialize(blocks)
     volumes = (
-        _look_up(blocks, codes, "inner")
+        look_up(blocks, codes, CODE)
         .groupBy("id", "block")
         .agg(F.sum("records").alias("records"), F.bit_or("persons").alias("persons"))
         .groupBy("id")
@@ -160,14 +159,6 @@ def coverage(records: DataFrame, codes: DataFrame, set_ids: DataFrame) -> DataFr
     return set_ids.join(usage, "id", "left").join(volumes, "id", "left").fillna(0)
 
 
-def _look_up(rows: DataFrame, by_code: DataFrame, how: str) -> DataFrame:
-    """Join to a stored table of codes: by broadcast if it is small, else with hot codes salted."""
-    rows = use_all_cores(rows)
-    if rows.isStreaming or is_small(by_code):
-        return rows.join(by_code, CODE, how)
-    return salted_join(rows, by_code, CODE, how)
-
-
 def _concept_codes(vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.concept.selectExpr("concept_id", "vocabulary_id", "concept_code AS code")
 

@@ -16,8 +16,8 @@ def recover_roots(saved: DataFrame) -> DataFrame:
 
     A root that is no member of its own set, such as an ingredient, cannot be recovered.
     """
-    named_like_root = members.omop_members(saved).where("concept_id IS NOT NULL AND name = root_term")
-    first = top_rows(named_like_root, ["id", "concept_id", "root_term"], ["position"], 1, "copy")
+    first = top_rows(_root_members(saved), ["id", "concept_id", "root_term"], ["position"], 1, "n")
+    # A set's members come out of one stored value, so they are known to fit into one task.
     return first.withColumn("position", row_number_in(["id"], ["position"])).selectExpr(
         "id",
         "position",
@@ -33,16 +33,13 @@ def recover_roots(saved: DataFrame) -> DataFrame:
 def rebuild(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Expand each set's recovered roots again, and tell kept, added and dropped members apart."""
     roots = materialize(
-        members.omop_members(saved)
-        .where("concept_id IS NOT NULL AND name = root_term")
-        .selectExpr("id", "concept_id AS root_concept_id")
-        .distinct()
+        _root_members(saved).selectExpr("id", "concept_id AS root_concept_id").distinct()
     )
     rebuilt = paths.follow(roots, paths.mapped_codes(vocabulary), vocabulary).selectExpr(
         "id", "child_concept_id AS concept_id", "true AS rebuilt"
     )
     stored = members.member_concepts(saved.join(roots, "id", "left_semi"))
-    change = "CASE WHEN every(rebuilt) THEN 'added' WHEN any(rebuilt) THEN 'kept' ELSE 'dropped' END"
+    change = "if(every(rebuilt), 'added', if(any(rebuilt), 'kept', 'dropped'))"
     return (
         rebuilt.unionByName(stored.withColumn("rebuilt", F.lit(False)))
         .groupBy("id", "concept_id")
@@ -109,3 +106,7 @@ def update_impact(saved: DataFrame, concept: DataFrame, update: DataFrame) -> Da
     )
     affected = members.member_concepts(saved, "user_id").join(stage(changes), "concept_id")
     return affected.selectExpr("id", "lower(user_id) AS user_id", *changes.columns)
+
+
+def _root_members(saved: DataFrame) -> DataFrame:
+    return members.omop_members(saved).where("concept_id IS NOT NULL AND name = root_term")

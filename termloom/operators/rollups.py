@@ -40,8 +40,9 @@ def load_rollups(files: DataFrame) -> DataFrame:
         common = "ARRAY<STRUCT<raw_value: STRING, label: STRING, flags: ARRAY<STRING>>>"
         return F.when(F.col("axis") == axis, parsed.cast(common))
 
+    numbered = F.posexplode(F.coalesce(*map(entries, ROLLUPS)))
     return (
-        files.select("axis", F.posexplode(F.coalesce(*map(entries, ROLLUPS))).alias("place", "entry"))
+        files.select("axis", numbered.alias("place", "entry"))
         .where("entry.raw_value IS NOT NULL")
         .groupBy("axis", "entry.raw_value")
         .agg(F.max_by("entry", "place").alias("last"))

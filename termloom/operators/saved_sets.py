@@ -8,7 +8,7 @@ from termloom.functions.text import is_filled
 from termloom.operators.accounts import flag_known_users
 from termloom.operators.members import saved_set_members
 from termloom.operators.requests import list_entries
-from termloom.operators.skew import concat_by_position, number_rows, salted_join
+from termloom.operators.skew import concat_by_position, group_sizes, number_rows, salted_join
 from termloom.sources.scratch import stage
 from termloom.vocabulary import Vocabulary
 
@@ -74,8 +74,9 @@ def refused_saves(checked: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def newest_first(sets: DataFrame) -> DataFrame:
     """Number each user's sets from the newest, with undated ones last."""
+    sets = sets.withColumn("user_id", F.lower("user_id"))
     order = [F.desc_nulls_last("created_at"), F.desc("id")]
-    return number_rows(sets.withColumn("user_id", F.lower("user_id")), ["user_id"], order)
+    return number_rows(sets, ["user_id"], order, sizes=group_sizes(sets, ["user_id"]))
 
 
 def list_saved_sets(saved: DataFrame) -> DataFrame:

@@ -163,9 +163,10 @@ def _checked_searches(search_log: DataFrame) -> DataFrame:
 def _rank(hits: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
     """Exact ids and codes first, then mapped concepts, then names about as long as the term."""
     exact_id = parse_integer(F.col("term")).eqNullSafe(F.col("searched_concept_id"))
-    scored = map_to_standard(hits, vocabulary, *QUESTION).select(
+    scored = map_to_standard(hits, vocabulary, *QUESTION, "domain_id").select(
         *QUESTION,
         *SEARCH_COLUMNS,
+        "domain_id",
         "tier",
         exact_id.alias("exact_id"),
         F.expr("term = lower(searched_code) AS exact_code"),

@@ -22,6 +22,12 @@ _MAX_HOT_KEYS = 1000
 # Spark trims each map task's rows before the shuffle for limits up to this one.
 _MAX_PUSHED_LIMIT = 1000
 
+# Slices reach their tasks by hash, so it takes many of them to load all tasks alike.
+_SLICES_PER_TASK = 16
+
+# A table is broadcast only up to this many tasks' worth of rows.
+_MAX_BROADCAST_TASKS = 5
+
 _TEXTS_PER_RUN = 10_000
 
 # Spark does not cut a scan into splits smaller than this.
@@ -148,8 +154,8 @@ def salted_join(
         return left.join(right, keys, how)
 
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Several slices per task even out the hash collisions between slices.
-    slices = 4 * F.least(F.ceil(F.col("rows") / _rows_per_task(left)), F.lit(partitions))
+    tasks = F.least(F.ceil(F.col("rows") / _rows_per_task(left)), F.lit(partitions))
+    slices = F.least(_SLICES_PER_TASK * tasks, F.greatest("_left", "_right"))
     # A copied row would come out unmatched from each empty slice, so an outer side is always cut.
     cut_left = F.lit(True) if how == "left" else F.col("_left") >= F.col("_right")
     plan = hot.select(*keys, slices.alias("_slices"), cut_left.alias("_cut_left"))
@@ -166,6 +172,21 @@ def salted_join(
     return left.hint("merge").join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join very many rows, or a stream, to a stored table.
+
+    If the table is small in both bytes and rows, it is broadcast and the rows are never shuffled.
+    Beyond that, hot keys are salted.
+    """
+    if is_small(table) and table.count() <= _MAX_BROADCAST_TASKS * _rows_per_task(table):
+        return use_all_cores(rows).join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(table, list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
 def join_in_order(text: Column | str, order: Column | str, separator: str) -> Column:
     """Aggregate: a small group's texts, without nulls, joined in the given order."""
     pairs = F.collect_list(F.named_struct(F.lit("order"), order, F.lit("text"), text))

@@ -1,16 +1,23 @@
 """Corrections for one-word searches that find nothing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.wildcards import Syntax
-from termloom.operators.matching import match_terms
+from termloom.functions.text import letter_runs
+from termloom.operators.matching import terms_within_words
 from termloom.operators.search import searchable
-from termloom.operators.skew import top_rows
-from termloom.sources.scratch import stage
+from termloom.operators.skew import top_rows, use_all_cores
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 _MIN_LETTERS = 5
+_ASKED = ["domain", "term"]
+
+# What each edit makes of a text at place i, with ? for any letter.
+_REPLACE = "if(i <= length({0}), overlay({0} PLACING '?' FROM i FOR 1), NULL)"
+_INSERT = "overlay({0} PLACING '?' FROM i FOR 0)"
+_DELETE = "overlay({0} PLACING '' FROM i FOR 1)"
+_KEEP = "if(i = 1, {0}, NULL)"
 
 
 def suggest_spellings(searches: DataFrame, vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
@@ -19,35 +26,34 @@ def suggest_spellings(searches: DataFrame, vocabulary: Vocabulary, limit: int =
     Terms and words meet on keys with one character masked or left out. Only a handful of strings
     can share such a key, so the join has no hot keys and yields no pair that is further apart.
     """
-    concepts = searchable(vocabulary)
+    dictionary = materialize(_dictionary(searchable(vocabulary)))
     one_word = F.col("term").rlike(rf"\A\p{{L}}{{{_MIN_LETTERS},}}\z")
-    terms = searches.where(one_word).select("domain", "term").distinct()
-    names = F.regexp_extract_all(F.lower("concept_name"), F.lit(r"\p{L}+"), 0)
-    words = (
-        concepts.select("domain", F.explode(F.array_distinct(names)).alias("suggestion"))
-        .groupBy("domain", "suggestion")
-        .agg(F.count("*").alias("concepts"))
-    )
+    terms = searches.where(one_word).select(*_ASKED).distinct()
+    unanswered = terms.join(terms_within_words(terms, dictionary, ["domain"]), _ASKED, "left_anti")
+
+    term_keys = _keys(unanswered, "term", _REPLACE, _INSERT, _DELETE)
+    word_keys = _keys(dictionary.where("concepts > 0"), "word", _REPLACE, _KEEP)
+    near = term_keys.hint("shuffle_hash").join(word_keys, ["domain", "key"]).drop("key").distinct()
+    ranked = top_rows(near, _ASKED, [F.desc("concepts"), "word"], limit)
+    return ranked.selectExpr("term", "domain", "position AS rank", "word AS suggestion", "concepts")
 
-    term, word = F.col("term"), F.col("suggestion")
-    replaced, inserted, deleted = _edits(term, 1, "?"), _edits(term, 0, "?"), _edits(term, 1, "")
-    term_keys = F.array_distinct(F.concat(replaced, inserted, deleted))
-    word_keys = F.array_append(_edits(word, 1, "?"), word)
-    near = stage(
-        terms.withColumn("key", F.explode(term_keys))
-        .join(words.withColumn("key", F.explode(word_keys)), ["domain", "key"])
-        .where(term != word)
-        .drop("key")
-        .distinct()
-    )
 
-    found = match_terms(near.select("domain", "term"), concepts, ["domain"], Syntax.LITERAL)
-    wanted = near.join(found.select("domain", "term").distinct(), ["domain", "term"], "left_anti")
-    ranked = top_rows(wanted, ["domain", "term"], [F.desc("concepts"), word], limit, "rank")
-    return ranked.select("term", "domain", "rank", "suggestion", "concepts")
+def _dictionary(concepts: DataFrame) -> DataFrame:
+    """The runs of letters in each domain's names and codes, and how many names have each."""
 
+    def words(column: str, counts: int) -> DataFrame:
+        word = F.explode(letter_runs(F.lower(column))).alias("word")
+        return concepts.select("domain", word, F.lit(counts).alias("concepts"))
 
-def _edits(text: Column, removed: int, filler: str) -> Column:
-    """``text`` with ``removed`` characters replaced by ``filler``, at each possible place."""
-    places = F.sequence(F.lit(1), F.length(text) + 1 - removed)
-    return F.transform(places, lambda place: F.overlay(text, F.lit(filler), place, removed))
+    both = words("concept_name", counts=1).union(words("concept_code", counts=0))
+    return both.groupBy("domain", "word").agg(F.sum("concepts").alias("concepts"))
+
+
+def _keys(rows: DataFrame, text: str, *edits: str) -> DataFrame:
+    """Each row with every ``key`` that one of the edits, at any place ``i``, makes of its text."""
+    edited = ", ".join(edit.format(text) for edit in edits)
+    return (
+        use_all_cores(rows, text)
+        .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS i")
+        .selectExpr(*rows.columns, f"explode(array({edited})) AS key")
+    )

@@ -48,7 +48,7 @@ def nested_panel_members(vocabulary: Vocabulary) -> DataFrame:
 def resolve_replacements(vocabulary: Vocabulary) -> DataFrame:
     """The valid concept that each retired one leads to, taking the smallest id at every fork."""
     retired = vocabulary.concept.where(~is_valid()).selectExpr("concept_id AS source")
-    targets = vocabulary.concept.select(F.col("concept_id").alias("target"), is_valid().alias("valid"))
+    targets = vocabulary.concept.select("concept_id", is_valid()).toDF("target", "valid")
     links = (
         vocabulary.edges(REPLACED_BY, "source", "target", valid_only=True)
         .join(targets, "target", "left_semi")

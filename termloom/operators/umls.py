@@ -13,7 +13,7 @@ from termloom.operators.saved_sets import header_rules
 from termloom.operators.skew import join_in_order, row_number_in
 
 # The sources to keep when a search selected none.
-DEFAULT_SOURCES = ("ICD10CM", "SNOMEDCT_US", "ICD9CM", "RXNORM", "NDC", "ATC", "CPT", "HCPCS", "LNC")
+DEFAULT_SOURCES = "ICD10CM SNOMEDCT_US ICD9CM RXNORM NDC ATC CPT HCPCS LNC".split()
 
 RESPONSE_SCHEMA = """STRUCT<result: STRUCT<results: ARRAY<STRUCT<
     ui: STRING, name: STRING, uri: STRING, rootSource: STRING, semanticTypes: ARRAY<STRING>>>>>"""
@@ -32,7 +32,7 @@ def umls_searches(search_log: DataFrame) -> DataFrame:
 def normalize_results(searches: DataFrame) -> DataFrame:
     """One row per result from a wanted source, sorted by source and code."""
     results = parse_json("response", RESPONSE_SCHEMA)["result"]["results"]
-    wanted = F.coalesce("selected", F.lit(list(DEFAULT_SOURCES))).alias("wanted")
+    wanted = F.coalesce("selected", F.lit(DEFAULT_SOURCES)).alias("wanted")
     order = [F.lower("result.rootSource"), F.lower("result.ui"), "place"]
     return (
         searches.select("search_id", wanted, F.posexplode(results).alias("place", "result"))

@@ -13,6 +13,8 @@ from termloom.sources.scratch import stage
 
 # The tables that hold a user's data, with the column that identifies a row.
 _USER_TABLES = {"user_profiles": "user_id", "saved_code_sets": "id", "search_log": "search_id"}
+# Tables with user data that other jobs may have added to the folder.
+_DERIVED_USER_TABLES = ("search_history", "user_preferences", "root_lists", "umls_code_sets")
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,11 +66,14 @@ def cascade_delete_users(
 ) -> DataFrame:
     """Delete the users who asked for it with their sets and searches, and list what remains.
 
-    All three tables change in one commit, so no user is ever half deleted.
+    All tables change in one commit, so no user is ever half deleted.
     """
     tables = Catalog(spark, data_dir)
     deleted = accounts.deleted_users(tables["user_actions"], tables["user_profiles"])
     with Catalog.for_output(spark, output_dir).commit() as commit:
+        for name in _DERIVED_USER_TABLES:
+            if name in tables:
+                commit.replace(name, accounts.without_users(tables[name], deleted))
         remaining = [
             commit.replace(name, accounts.without_users(tables[name], deleted)).selectExpr(
                 f"'{name}' AS table_name", f"string({key}) AS row_key", "lower(user_id) AS user_id"

@@ -20,7 +20,7 @@ def explore_hierarchy(
     """
     tables = Catalog(spark, data_dir)
     ids, vocabulary = requests.chosen_ids(tables["build_requests"]), tables.vocabulary()
-    found = hierarchy.explore_hierarchy(ids, vocabulary)
+    found = hierarchy.explore_hierarchy(hierarchy.find_anchors(ids, vocabulary), vocabulary)
     if output_dir is None:
         return found
     with Catalog(spark, output_dir).commit() as commit:
@@ -44,15 +44,13 @@ def refine_hierarchy(
 def hierarchy_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each requested concept's parents and children per concept class."""
     tables = Catalog(spark, data_dir)
-    ids = requests.chosen_ids(tables["build_requests"])
-    return hierarchy.hierarchy_facets(hierarchy.relatives(ids, tables.vocabulary()))
+    return hierarchy.hierarchy_facets(hierarchy.relatives(_anchors(tables), tables.vocabulary()))
 
 
 def explore_hierarchy_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every requested concept's hierarchy under the three earlier policies."""
     tables = Catalog(spark, data_dir)
-    ids = requests.chosen_ids(tables["build_requests"])
-    return hierarchy.hierarchy_variants(ids, tables.vocabulary())
+    return hierarchy.hierarchy_variants(_anchors(tables), tables.vocabulary())
 
 
 def vocabulary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +76,8 @@ def recommend_build_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend a hierarchical or direct build for each request from its concepts' domains."""
     tables = Catalog(spark, data_dir)
     return roots.recommend_build_type(tables["build_requests"], tables.vocabulary())
+
+
+def _anchors(tables: Catalog) -> DataFrame:
+    ids = requests.chosen_ids(tables["build_requests"])
+    return hierarchy.find_anchors(ids, tables.vocabulary())

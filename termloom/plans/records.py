@@ -11,9 +11,9 @@ def apply_code_sets(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Catalog(spark, data_dir)
     requests = tables["build_requests"]
     members = refine.refine_code_sets(codesets.all_members(requests, tables.vocabulary()), requests)
-    rows = tables["coded_records"].select(*records.RECORD_COLUMNS)
-    selected = records.tag_records(rows, records.set_codes(members))
-    return Catalog.for_output(spark, output_dir).publish("selected_records", selected)
+    selected = records.tag_records(_told_apart(tables), records.set_codes(members))
+    output = Catalog.for_output(spark, output_dir)
+    return output.publish("selected_records", selected.drop("row_index"))
 
 
 def standardize_records(
@@ -21,9 +21,9 @@ def standardize_records(
 ) -> DataFrame:
     """Translate the source codes of all records to standard concepts, losing no record."""
     tables = Catalog(spark, data_dir)
-    rows = tables["coded_records"].select(*records.RECORD_COLUMNS)
-    translated = records.standardize_records(rows, tables.vocabulary())
-    return Catalog.for_output(spark, output_dir).publish("standardized_records", translated)
+    translated = records.standardize_records(_told_apart(tables), tables.vocabulary())
+    output = Catalog.for_output(spark, output_dir)
+    return output.publish("standardized_records", translated.drop("row_index"))
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,8 @@ def code_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = tables["saved_code_sets"].where("source_type = 'OMOP'")
     codes = records.saved_set_codes(saved, tables.vocabulary())
     return records.coverage(tables["coded_records"], codes, saved.select("id"))
+
+
+def _told_apart(tables: Catalog) -> DataFrame:
+    """The records with their ``row_index`` in their file, so that even copies get own salts."""
+    return tables["coded_records"].select(*records.RECORD_COLUMNS, "_metadata.row_index")

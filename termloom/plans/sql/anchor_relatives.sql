@@ -12,7 +12,8 @@ SELECT anchor_id, steps_away, r.concept_name, r.concept_id AS hierarchy_concept_
        a.domain_id = 'Drug' AS drug_anchor, a.listed AS anchor_listed,
        d.domain_id IS NOT NULL AS listed,
        r.vocabulary_id = 'ATC' AND r.atc_class AS atc,
-       r.vocabulary_id = 'RxNorm' AND r.concept_class_id IN ('Clinical Drug', 'Ingredient') AS rxnorm
+       r.vocabulary_id = 'RxNorm' AND r.concept_class_id IN ('Clinical Drug', 'Ingredient')
+           AS rxnorm
 FROM links
 JOIN scoped_concepts a ON a.concept_id = anchor_id
 JOIN scoped_concepts r ON r.concept_id = relative_id

@@ -3,7 +3,8 @@ SELECT * REPLACE (
     is_approved OR newly_approved AS is_approved
 )
 FROM (
-    SELECT *, NOT is_approved AND (email ILIKE '%@example.org' OR email ILIKE 'batch.desk@example.net')
-        AS newly_approved
+    SELECT *,
+           NOT is_approved AND (email ILIKE '%@example.org' OR email ILIKE 'batch.desk@example.net')
+               AS newly_approved
     FROM user_profiles
 )

@@ -4,7 +4,8 @@ WITH added AS (
     FROM (
         FROM refine_search
         UNION ALL
-        FROM search_concepts SEMI JOIN (FROM logged_searches WHERE filters IS NULL) USING (search_id)
+        FROM search_concepts
+        SEMI JOIN (FROM logged_searches WHERE filters IS NULL) USING (search_id)
     )
     JOIN logged_searches USING (search_id)
     WHERE cart_id IS NOT NULL

@@ -10,7 +10,9 @@ sections AS (
     WHERE vocabulary IS NOT NULL AND entry IS NOT NULL
     GROUP BY id, vocabulary
 ),
-bodies AS (SELECT id, string_agg(section, '' ORDER BY first_position) AS body FROM sections GROUP BY id)
+bodies AS (
+    SELECT id, string_agg(section, '' ORDER BY first_position) AS body FROM sections GROUP BY id
+)
 SELECT id, regexp_replace(code_set_name, '[^A-Za-z0-9]', '_', 'g') || '.txt' AS file_name,
        concat('Code Set: ', code_set_name, e'\n',
               'Description: ' || nullif(description, '') || e'\n',

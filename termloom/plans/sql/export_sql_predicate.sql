@@ -3,7 +3,8 @@ WITH clauses AS (
     SELECT set_id, min(position) AS first_position,
            printf('VOCABULARY_ID = ''%s'' AND CODE IN (''%s'')',
                   replace(child_vocabulary_id, '''', ''''''),
-                  string_agg(replace(child_code, '''', ''''''), ''',''' ORDER BY position)) AS clause
+                  string_agg(replace(child_code, '''', ''''''), ''',''' ORDER BY position)
+                  ) AS clause
     FROM refine_code_sets
     GROUP BY set_id, child_vocabulary_id
 )

@@ -22,7 +22,8 @@ states(cart_id, turn, items, acted_at) AS (
     UNION ALL
     SELECT s.cart_id, s.turn,
            CASE action
-               WHEN 'cart_add' THEN items || list_filter(ids, lambda id: NOT list_contains(items, id))
+               WHEN 'cart_add'
+               THEN items || list_filter(ids, lambda id: NOT list_contains(items, id))
                WHEN 'cart_remove' THEN list_filter(items, lambda id: NOT list_contains(ids, id))
                ELSE []
            END,

@@ -9,7 +9,8 @@ WITH loads(table_name, file, rows_loaded) AS (
 ),
 counted AS (
     SELECT *,
-           (SELECT count(*) FROM release_lines WHERE file_name = file AND line_no <> 1) AS lines_read,
+           (SELECT count(*) FROM release_lines WHERE file_name = file AND line_no <> 1)
+               AS lines_read,
            (SELECT count(*) FROM well_formed_release_lines WHERE file_name = file) AS well_formed
     FROM loads
 )

@@ -5,4 +5,5 @@ SELECT *, 'inserted' FROM load_concept ANTI JOIN concept USING (concept_id)
 UNION ALL
 SELECT *, 'same' FROM (FROM load_concept INTERSECT FROM concept)
 UNION ALL
-SELECT *, 'updated' FROM (FROM load_concept EXCEPT FROM concept) SEMI JOIN concept USING (concept_id)
+SELECT *, 'updated'
+FROM (FROM load_concept EXCEPT FROM concept) SEMI JOIN concept USING (concept_id)

@@ -5,7 +5,7 @@ WITH keyed AS (
                regexp_extract_all(strip_accents(lower(search_result)), '(?s)[0-9]+|.'),
                lambda piece: CASE
                    WHEN piece[1] BETWEEN '0' AND '9'
-                   THEN {'sign': '0', 'size': length(ltrim(piece, '0')), 'digits': ltrim(piece, '0')}
+                   THEN {'sign': '0', 'size': len(ltrim(piece, '0')), 'digits': ltrim(piece, '0')}
                    ELSE {'sign': piece, 'size': 0, 'digits': ''}
                END
            ) AS pieces

@@ -3,7 +3,8 @@ SELECT search_id, std_concept_id, search_result, vocabulary_id, scale_label, sys
        time_bucket, panel_count,
        row_number() OVER (
            PARTITION BY search_id
-           ORDER BY list_position(['LOINC', 'CPT4', 'HCPCS', 'SNOMED'], vocabulary_id), std_concept_id
+           ORDER BY list_position(['LOINC', 'CPT4', 'HCPCS', 'SNOMED'], vocabulary_id),
+                    std_concept_id
        )::INTEGER AS position,
        row_number() OVER (
            PARTITION BY search_id ORDER BY panel_count DESC, vocabulary_id, std_concept_id

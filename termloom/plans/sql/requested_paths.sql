@@ -10,7 +10,8 @@ WITH reached AS MATERIALIZED (
     WHERE hierarchical
 )
 SELECT reached.*, vocabulary_id AS child_vocabulary_id, concept_code AS child_code,
-       concept_name AS child_name, concept_id AS child_concept_id, concept_class_id, combinationyesno
+       concept_name AS child_name, concept_id AS child_concept_id, concept_class_id,
+       combinationyesno
 FROM reached
 JOIN scoped_concepts child ON concept_id = source_id AND child.domain_id = reached.domain_id
 LEFT JOIN combination_flags

@@ -11,7 +11,8 @@ examined AS (
            (SELECT min(other.concept_id)
             FROM entries other JOIN concept_ancestor ON ancestor_concept_id = other.concept_id
             WHERE other.set_id = e.set_id AND other.domain_id = e.domain_id
-              AND other.concept_id <> e.concept_id AND descendant_concept_id = e.concept_id) AS above
+              AND other.concept_id <> e.concept_id
+              AND descendant_concept_id = e.concept_id) AS above
     FROM entries e
 )
 SELECT set_id, place::INTEGER AS position, concept_id, domain_id,

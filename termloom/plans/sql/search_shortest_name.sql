@@ -13,7 +13,8 @@ hits AS MATERIALIZED (
 SELECT search_id, version,
        row_number() OVER (
            PARTITION BY search_id, version
-           ORDER BY length(search_result), concept_id, if(tier = 0, m.std_concept_id, NULL) NULLS LAST
+           ORDER BY length(search_result), concept_id,
+                    if(tier = 0, m.std_concept_id, NULL) NULLS LAST
        )::INTEGER AS position,
        if(tier = 0, standard_name, NULL) AS standard_name,
        if(tier = 0, std_concept_id, NULL) AS std_concept_id,

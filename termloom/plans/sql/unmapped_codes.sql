@@ -9,7 +9,8 @@ WITH unmapped AS (
 SELECT vocabulary_id, code, if(known, 'no_standard', 'unknown_code') AS reason, records, persons,
        if(known, NULL, (
            SELECT min(concept_id) FROM concept c
-           WHERE translate(lower(c.vocabulary_id), ' .', '') = translate(lower(u.vocabulary_id), ' .', '')
+           WHERE translate(lower(c.vocabulary_id), ' .', '')
+                   = translate(lower(u.vocabulary_id), ' .', '')
              AND translate(lower(c.concept_code), ' .', '') = translate(lower(u.code), ' .', '')
        )) AS likely_concept_id
 FROM unmapped u

@@ -12,6 +12,18 @@ def replay_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.replay_carts(carts.cart_edits(tables["user_actions"]), tables.vocabulary())
 
 
+def search_cart_items(
+    spark: SparkSession, data_dir: str, workflow: str = "hierarchical"
+) -> DataFrame:
+    """List the cart items that adding all of a search's filtered results would give."""
+    if workflow not in carts.SEARCH_WORKFLOWS:
+        raise ValueError(f"the workflow must be one of {', '.join(carts.SEARCH_WORKFLOWS)}")
+    tables = Catalog(spark, data_dir)
+    searches = search.concept_searches(tables["search_log"], "filters")
+    results = search.refine_results(search.search_concepts(searches, tables.vocabulary()))
+    return carts.to_cart_items(results, workflow, "search_id", "position")
+
+
 def cart_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each search how many of its results are in the user's cart."""
     tables = Catalog(spark, data_dir)

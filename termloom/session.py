@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution renders the plan after every stage, whether or not anyone looks at it.
+    "spark.sql.ui.explainMode": "simple",
+    # One build generates more classes than the default cache holds, so that every further request
+    # or micro-batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -21,6 +21,10 @@ from termloom.sources.scratch import shared_folder
 from termloom.sources.text_files import write_text_files
 from termloom.vocabulary import Vocabulary
 
+# So many appended parts are merged into one, and so many of those again, and so on. A table that a
+# stream appends to for years keeps few parts, and a row is rewritten only a few times.
+_PARTS_PER_MERGE = 16
+
 
 class Catalog:
     """The tables of one folder, as of its latest version or the one asked for."""
@@ -29,7 +33,7 @@ class Catalog:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.version = self._latest_version() if version is None else version
-        self._manifest = {"parts": {}, "schemas": {}, "marks": {}}
+        self._manifest = {"parts": {}, "schemas": {}, "appends": {}, "marks": {}}
         if self.version:
             self._manifest = json.loads(self._manifest_file(self.version).read_text())
         self._opened: dict[str, DataFrame] = {}
@@ -70,6 +74,15 @@ class Catalog:
             raise KeyError(f"no table {name!r} in {self.folder.path}")
         return [(self.folder / part).path for part in parts]
 
+    def superseded_paths(self) -> list[str]:
+        """What earlier versions and stopped jobs left behind, for the folder's owner to clear."""
+        paths = []
+        for name, parts in self._manifest["parts"].items():
+            stored = [f"{name}.parquet", *(f"{name}/{one}" for one in (self.folder / name).names())]
+            unused = (self.folder / part for part in stored if part not in parts)
+            paths += [location.path for location in unused if location.exists()]
+        return paths
+
     def mark(self, name: str) -> str | int | None:
         """The progress note that a job committed under this name, to resume from."""
         return self._manifest["marks"].get(name)
@@ -129,11 +142,19 @@ class Commit:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table. Returns the written rows."""
+        self._manifest["appends"].pop(name, None)
         return self._write(name, df, kept=[])
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add ``df`` to the table without rewriting it. Returns the added rows."""
-        return self._write(name, df, self._manifest["parts"].get(name) or self._catalog.parts(name))
+        """Add ``df`` to the table as a new part. Returns the added rows."""
+        parts, appends = self._manifest["parts"], self._manifest["appends"]
+        added = self._write(name, df, kept=parts.get(name) or self._catalog.parts(name))
+        count = appends[name] = appends.get(name, 0) + 1
+        while count % _PARTS_PER_MERGE == 0:
+            older, newest = parts[name][:-_PARTS_PER_MERGE], parts[name][-_PARTS_PER_MERGE:]
+            self._write(name, self._read(newest, df.schema), kept=older)
+            count //= _PARTS_PER_MERGE
+        return added
 
     def replace_files(self, name: str, files: DataFrame) -> None:
         """Make the rows of ``files`` (``path``, ``text``) the whole export of that name."""
@@ -155,4 +176,8 @@ class Commit:
         df.write.parquet(folder.path)
         self._manifest["parts"][name] = [*kept, part]
         self._manifest["schemas"][name] = df.schema.jsonValue()
-        return self._catalog.spark.read.schema(df.schema).parquet(folder.path)
+        return self._read([part], df.schema)
+
+    def _read(self, parts: list[str], schema: StructType) -> DataFrame:
+        paths = ((self._catalog.folder / part).path for part in parts)
+        return self._catalog.spark.read.schema(schema).parquet(*paths)

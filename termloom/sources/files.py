@@ -27,11 +27,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def signature(self) -> str:
-        """Path, size and modification time, which together change when a file is replaced."""
+    def names(self) -> list[str]:
+        """The names of this folder's entries, or none if it does not exist."""
         file_system, path = self._resolve()
-        status = file_system.getFileStatus(path)
-        return f"{self.path}:{status.getLen()}:{status.getModificationTime()}"
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self) -> str:
         file_system, path = self._resolve()

@@ -1,13 +1,11 @@
 """Delivered files as tables: the lines of vocabulary releases and the lab lookup files."""
 
-import hashlib
-from urllib.parse import unquote
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.sources.catalog import Catalog
-from termloom.sources.files import Location
 from termloom.sources.scratch import materialize, stage
 
 # The file that delivers each vocabulary table.
@@ -16,37 +14,36 @@ RELEASE_FILES = {
     "concept_ancestor": "CONCEPT_ANCESTOR.csv",
     "concept_relationship": "CONCEPT_RELATIONSHIP.csv",
 }
+_RELEASE_FILE_OPTIONS = {
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "{" + ",".join(RELEASE_FILES.values()) + "}",
+}
 
 
 class Release:
     """A folder with a ``release_lines`` table, or else with the delimited files at any depth."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._lines = Catalog(spark, folder).get("release_lines")
-        self._source = self._lines
-        if self._source is None:
-            self._source = spark.read.text(
-                folder,
-                lineSep="\n",
-                recursiveFileLookup=True,
-                pathGlobFilter="{" + ",".join(RELEASE_FILES.values()) + "}",
-            )
-            if not self._source.inputFiles():
-                raise FileNotFoundError(f"no vocabulary files in {folder}")
-
-    def fingerprint(self) -> str:
+        tables = Catalog(spark, folder)
+        self._table = tables.get("release_lines")
+        self._spark, self._paths, self._options = spark, [folder], _RELEASE_FILE_OPTIONS
+        if self._table is not None:
+            self._paths, self._options = tables.paths("release_lines"), {}
+
+    def fingerprint(self) -> int:
         """A digest that changes when a delivered file is added or replaced."""
-        spark = self._source.sparkSession
-        digest = hashlib.sha256()
-        for file in sorted(self._source.inputFiles()):
-            digest.update(Location(spark, unquote(file)).signature().encode())
-        return digest.hexdigest()
+        files = self._spark.read.load(self._paths, format="binaryFile", **self._options)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
+    @cached_property
     def lines(self) -> DataFrame:
         """All lines in the shape of ``release_lines``."""
-        if self._lines is None:
-            self._lines = _number_lines(self._source)
-        return self._lines
+        if self._table is not None:
+            return self._table
+        text = self._spark.read.text(self._paths, lineSep="\n", **self._options)
+        if not text.inputFiles():
+            raise FileNotFoundError(f"no vocabulary files in {self._paths[0]}")
+        return _number_lines(text)
 
 
 def _number_lines(text: DataFrame) -> DataFrame:

@@ -20,14 +20,15 @@ def stream_profile_upserts(
     tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
     if "starting_profiles" not in output:
         with output.commit() as start:
-            state.upsert(start, "profiles", start.replace("starting_profiles", tables["user_profiles"]))
+            copied = start.replace("starting_profiles", tables["user_profiles"])
+            state.upsert(start, "profiles", copied)
     starting = output["starting_profiles"]
 
     def merge(batch: DataFrame, commit: Commit) -> None:
         stored = output.get("profile_changes")
         fresh = state.unseen(accounts.profile_changes(batch), stored, ["action_id"])
         added = commit.append("profile_changes", fresh)
-        changes = state.with_earlier(added, stored).where("reason IS NULL")
+        changes = (added if stored is None else added.union(stored)).where("reason IS NULL")
 
         users = materialize(_sharing("address", changes, added).select("user_id").distinct())
         rival_claims = _sharing("address", changes, _sharing("user_id", changes, users))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators import codesets, records, refine
-from termloom.operators.requests import rejected_requests
+from termloom.operators import codesets, paths, records, refine
+from termloom.operators.requests import chosen_ids, rejected_requests
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.scratch import stage
 from termloom.streaming.runner import Pace, run_stream
@@ -17,12 +17,12 @@ def stream_build_requests(
     """Build each arriving request into ``code_sets``, or keep it in ``rejected_requests``."""
     tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
     vocabulary = tables.vocabulary()
-    codes = stage(codesets.described_codes(vocabulary))
 
     def build(batch: DataFrame, commit: Commit) -> None:
         fresh = unseen(batch.distinct(), output.get("received_requests"), ["set_id"])
         requests = commit.append("received_requests", fresh)
-        commit.append("code_sets", codesets.build_all(requests, vocabulary, codes))
+        nearby = paths.vocabulary_below(chosen_ids(requests), vocabulary)
+        commit.append("code_sets", codesets.build_all(requests, nearby))
         commit.append("rejected_requests", rejected_requests(requests))
 
     run_stream("build_requests", tables, "build_requests", output, build, pace)

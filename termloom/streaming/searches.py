@@ -60,12 +60,11 @@ def stream_search_sessions(
         stored = output.get("timed_searches")
         fresh = state.unseen(history.timed_searches(batch), stored, ["search_id"])
         searches = commit.append("timed_searches", fresh)
-        replaced = None
+        reopened = None
         if stored is not None:
             reopened = materialize(_sessions_within_reach(output["sessions"], searches))
-            searches = searches.unionByName(_searches_of(reopened, stored))
-            replaced = reopened.select(*_SESSION_KEY)
-        state.upsert(commit, "sessions", history.search_sessions(searches), replaced)
+            searches = searches.union(_overlapping(stored, "searched_at", "searched_at", reopened))
+        state.upsert(commit, "sessions", history.search_sessions(searches), replaced=reopened)
 
     run_stream("search_sessions", tables, "search_log", output, regroup, pace)
     return state.current(output["sessions"], _SESSION_KEY)
@@ -76,23 +75,24 @@ def _daily_sums(counts: DataFrame) -> DataFrame:
 
 
 def _sessions_within_reach(session_log: DataFrame, searches: DataFrame) -> DataFrame:
-    reach = searches.groupBy("user_id").agg(
-        F.expr(f"min(searched_at) - {history.SESSION_GAP} AS earliest"),
-        F.expr(f"max(searched_at) + {history.SESSION_GAP} AS latest"),
+    """Sessions only ever grow, so if any entry of one is within reach, its last entry is too."""
+    reach = searches.selectExpr(
+        "user_id",
+        f"searched_at - {history.SESSION_GAP} AS started_at",
+        f"searched_at + {history.SESSION_GAP} AS ended_at",
     )
-    sessions = state.current(session_log.join(stage(reach), "user_id"), _SESSION_KEY)
-    return sessions.where("ended_at >= earliest AND started_at <= latest")
+    return state.current(_overlapping(session_log, "started_at", "ended_at", reach), _SESSION_KEY)
 
 
-def _searches_of(sessions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored searches of sessions that, per user, follow each other directly."""
-    spans = sessions.groupBy("user_id").agg(
-        F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest")
+def _overlapping(stored: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:
+    """The stored rows that overlap the span from their user's first to last period."""
+    earliest, latest = state.extent(periods, "started_at", "ended_at")
+    spans = periods.groupBy("user_id").agg(
+        F.min("started_at").alias("span_start"), F.max("ended_at").alias("span_end")
     )
-    ends = sessions.selectExpr("explode(array(started_at, ended_at)) AS moment")
     return (
-        state.within_range(stored, "searched_at", ends)
+        stored.where((F.col(end) >= earliest) & (F.col(start) <= latest))
         .join(stage(spans), "user_id")
-        .where("searched_at BETWEEN earliest AND latest")
+        .where(f"{end} >= span_start AND {start} <= span_end")
         .select(*stored.columns)
     )

@@ -6,19 +6,18 @@ touches, so that Parquet statistics skip the parts that have nothing to do with
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.sources.catalog import Commit
 
 
-def within_range(stored: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """The stored rows whose ``column`` lies between the least and greatest of ``values``."""
-    (name,) = values.columns
+def extent(rows: DataFrame, low: str, high: str | None = None) -> tuple[Column, Column]:
+    """The least ``low`` and the greatest ``high`` (or ``low``), as literals that reach a scan."""
     # As text, times come back exactly as they are, whatever the local time zone.
-    bounds = values.selectExpr(f"string(min({name}))", f"string(max({name}))").first()
-    low, high = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
-    return stored.where(F.col(column).between(low, high))
+    least, greatest = rows.selectExpr(f"string(min({low}))", f"string(max({high or low}))").first()
+    kind = rows.schema[low].dataType
+    return F.lit(least).cast(kind), F.lit(greatest).cast(kind)
 
 
 def unseen(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
@@ -28,16 +27,11 @@ def unseen(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> Dat
     """
     if stored is None:
         return rows
-    nearby = within_range(stored, key[0], rows.select(key[0]))
+    nearby = stored.where(F.col(key[0]).between(*extent(rows, key[0])))
     seen = nearby.select(F.struct(*key).alias("seen")).distinct()
     return rows.join(seen, F.struct(*key) == F.col("seen"), "left_anti")
 
 
-def with_earlier(added: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The rows that this batch adds to a table, and those that were there before."""
-    return added if stored is None else added.unionByName(stored)
-
-
 def upsert(commit: Commit, table: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
     """Log new values for a keyed table. The ``replaced`` keys are gone unless ``rows`` has them."""
     changes = rows.withColumn("_present", F.lit(True))

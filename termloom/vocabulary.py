@@ -28,6 +28,10 @@ class Vocabulary:
     def concept(self) -> DataFrame:
         return self.tables["concept"]
 
+    @property
+    def ancestor(self) -> DataFrame:
+        return self.tables["concept_ancestor"]
+
     @property
     def relationship(self) -> DataFrame:
         return self.tables["concept_relationship"]
@@ -42,7 +46,7 @@ class Vocabulary:
 
     def closure(self, ancestor: str, descendant: str) -> DataFrame:
         """Ancestor and descendant ids under the given names, and the fewest ``steps`` between."""
-        return self.tables["concept_ancestor"].selectExpr(
+        return self.ancestor.selectExpr(
             f"ancestor_concept_id AS {ancestor}",
             f"descendant_concept_id AS {descendant}",
             "min_levels_of_separation AS steps",

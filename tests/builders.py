@@ -76,7 +76,8 @@ def action(action_id, kind, user="ann", minute=None, **others):
 
 
 def profile(user, email=None, **others):
-    return {"user_id": user, "email": email or f"{user}@example.com", "is_approved": False, **others}
+    email = email or f"{user}@example.com"
+    return {"user_id": user, "email": email, "is_approved": False, **others}
 
 
 def saved_set(set_id, members, user="ann", name="set", source_type="OMOP", **others):

@@ -38,7 +38,9 @@ def test_preferences_change_only_the_supplied_fields(spark, tables):
     texts = ['{"theme":"dark"}', '{"theme":null}', "[]", '{"theme":"light","default_domain":"Dr']
     folder = tables(
         user_profiles=[profile("ann", preferences='{"default_domain":"Drug"}'), profile("bob")],
-        user_actions=[action(n, "save_preferences", "Ann", preferences=t) for n, t in enumerate(texts)],
+        user_actions=[
+            action(n, "save_preferences", "Ann", preferences=text) for n, text in enumerate(texts)
+        ],
     )
     assert rows_of(accounts.upsert_preferences(spark, folder)) == [
         ("ann", "Drug", "dark", at(3)),
@@ -70,12 +72,14 @@ def test_deleting_a_user_takes_their_sets_and_searches_along(spark, tables):
         search_log=[search(1, "gout"), *[search(2, "gout", user="cy")] * 2],
         user_actions=[action(1, "delete_user", "Ann"), action(2, "delete_user", "bob")],
     )
+    accounts.append_search_history(spark, folder, folder)
     assert rows_of(accounts.cascade_delete_users(spark, folder, folder)) == [
         ("saved_code_sets", "2", "bob"),
         ("search_log", "2", "cy"),
         ("user_profiles", "cy", "cy"),
     ]
-    assert Catalog(spark, folder).version == 1
+    stored = Catalog(spark, folder)
+    assert stored.version == 2 and rows_of(stored["search_history"], "user_id") == [("cy",)]
 
 
 def test_history_takes_each_valid_search_once(spark, tables, tmp_path):

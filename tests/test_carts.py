@@ -1,7 +1,20 @@
 import random
 
-from termloom.plans import workflows
-from tests.builders import action, concept, edge, lists_by, rows_of, search, source_code
+from termloom import Catalog
+from termloom.operators import hierarchy
+from termloom.operators.carts import to_cart_items
+from termloom.plans import labs, workflows
+from tests.builders import (
+    above,
+    action,
+    concept,
+    edge,
+    lists_by,
+    request,
+    rows_of,
+    search,
+    source_code,
+)
 
 
 def test_replay_equals_applying_the_edits_one_by_one(splitting_spark, tables):
@@ -45,3 +58,34 @@ def test_membership_differs_by_workflow_and_covers_refused_searches(spark, table
         (2, "direct", 7, 0, 0, False, False),
         (2, "hierarchical", 7, 0, 0, False, False),
     ]
+
+
+def test_every_kind_of_result_becomes_a_cart_item(spark, tables):
+    folder = tables(
+        concept=[
+            concept(1, "Zinc", "Measurement", "LOINC", "Lab Test"),
+            concept(2, "Metals", "Measurement", "LOINC", "Panel"),
+            source_code(3, "Zn assay", "HCPCS", domain="Measurement", kind="Modifier"),
+        ],
+        concept_ancestor=[above(2, 1)],
+        concept_relationship=[edge(3, 1), edge(2, 1, "Contained in panel")],
+        search_log=[search(1, "zn", "measurement")],
+        build_requests=[request(1, [1], build_type="labtest")],
+    )
+    vocabulary = Catalog(spark, folder).vocabulary()
+    anchors = hierarchy.find_anchors(spark.sql("SELECT 2L AS concept_id"), vocabulary)
+
+    def zinc(root_term):
+        return (1, "Zinc", "LOINC", "Lab Test", root_term, "Measurement")
+
+    assert rows_of(workflows.search_cart_items(spark, folder)) == [(1, 1, *zinc("Zn assay"))]
+    assert rows_of(workflows.search_cart_items(spark, folder, "direct")) == [
+        (1, 1, 3, "Zn assay", "HCPCS", "Modifier", "Zn assay", "Measurement")
+    ]
+    relatives = hierarchy.relatives(anchors, vocabulary)
+    assert rows_of(to_cart_items(relatives, "relative")) == [zinc("Metals")]
+    assert rows_of(to_cart_items(labs.find_lab_tests(spark, folder), "lab_test")) == [zinc("Zinc")]
+    assert rows_of(to_cart_items(labs.search_lab_panels(spark, folder), "panel")) == [
+        zinc("Zinc"),
+        (2, "Metals", "LOINC", "Panel", "Metals", "Measurement"),
+    ]

@@ -22,11 +22,15 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
         assert "second" not in reader and reader.mark("job") is None
 
 
-def test_every_version_stays_readable(spark, tmp_path):
+def test_appends_are_merged_and_every_version_stays_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.catalog._PARTS_PER_MERGE", 2)
     for number in range(6):
         with Catalog(spark, tmp_path).commit() as commit:
             commit.append("numbers", spark.range(number, number + 1))
-    assert Catalog(spark, tmp_path).version == 6
+    latest = Catalog(spark, tmp_path)
+    assert rows_of(latest["numbers"]) == [(number,) for number in range(6)]
+    assert latest.version == 6 and len(latest.parts("numbers")) == 2
+    assert len(set(latest.superseded_paths()) - set(latest.paths("numbers"))) == 8
     assert rows_of(Catalog(spark, tmp_path, version=2)["numbers"]) == [(0,), (1,)]
 
 

@@ -50,7 +50,8 @@ VOCABULARY = {
     ],
     "concept_ancestor": [
         *(above(one, one, 0) for one in (1, 2, 3, 10, 11, 12, 13, 14, 15, 30)),
-        *(above(*pair) for pair in [(1, 2), (2, 3), (10, 11), (11, 13), (11, 14), (12, 14), (13, 15)]),
+        *(above(*pair) for pair in [(1, 2), (2, 3)]),
+        *(above(*pair) for pair in [(10, 11), (11, 13), (11, 14), (12, 14), (13, 15)]),
         *(above(*pair, 2) for pair in [(1, 3), (10, 13), (10, 14), (11, 15)]),
         above(10, 15, 3),
     ],
@@ -98,7 +99,10 @@ def test_a_code_gets_the_first_attribute_of_its_nearest_descendant(spark, reques
         (5, "tier", "a"),
     ]
     every = codesets.code_set_all_attributes(spark, folder).where("child_concept_id = 4")
-    assert rows_of(every, *columns, "attribute_values") == [(4, "tier", ["a", "b"]), (4, "zone", [])]
+    assert rows_of(every, *columns, "attribute_values") == [
+        (4, "tier", ["a", "b"]),
+        (4, "zone", []),
+    ]
 
 
 def test_combination_filters_count_ingredients_outside_the_root(spark, requested):
@@ -134,7 +138,8 @@ def test_a_bad_single_request_raises(spark, requested, arguments):
 def test_a_policy_file_opens_another_domain(spark, requested):
     folder = requested()
     assert codesets.build_code_set(spark, folder, [30]).isEmpty()
-    Path(folder, "policy.json").write_text(json.dumps({"domain_vocabularies": {"Device": ["SNOMED"]}}))
+    policy = {"domain_vocabularies": {"Device": ["SNOMED"]}}
+    Path(folder, "policy.json").write_text(json.dumps(policy))
     assert rows_of(codesets.build_code_set(spark, folder, [30]), "child_concept_id") == [(30,)]
 
 

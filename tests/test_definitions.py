@@ -23,7 +23,8 @@ def run(request, spark, splitting_spark, data_root):
     if request.param == "split":
         odd = data_root / "odd"
         session, folder = splitting_spark, odd if odd.exists() else data_root / "sf0.001"
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    tests = (item for item in request.session.items if item.parent is request.node)
+    selected = (test.callspec.params for test in tests)
     names = [params["name"] for params in selected if params["run"] == request.param]
 
     def compute(name):

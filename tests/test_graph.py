@@ -75,8 +75,9 @@ def test_components_when_no_task_sees_more_than_a_few_edges(spark, written):
 def test_replacement_chains_end_fork_and_loop(spark, tables):
     links = [(n, n + 1) for n in range(100, 133)] + [(133, 1)]
     links += [(1, 2), (2, 3), (3, 2), (4, 4), (5, 6), (5, 133), (7, 0), (7, 133)]
+    retired = [concept(n, retired="U") for n in [*range(1, 8), *range(100, 133)]]
     folder = tables(
-        concept=[concept(133), *(concept(n, retired="U") for n in [*range(1, 8), *range(100, 133)])],
+        concept=[concept(133), *retired],
         concept_relationship=[
             *(edge(*link, "Concept replaced by") for link in links),
             edge(6, 133, "Concept replaced by", retired="D"),

@@ -85,7 +85,7 @@ def test_lines_are_numbered_across_splits_and_folders(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     for folder in ("first one", "second"):
         deliver(tmp_path / folder, CONCEPT=[f"{folder} {n}" for n in range(2, 101)])
-    lines = rows_of(Release(session, str(tmp_path)).lines(), "line_id", "line_no", "line")
+    lines = rows_of(Release(session, str(tmp_path)).lines, "line_id", "line_no", "line")
     assert [line_id for line_id, _, _ in lines] == list(range(1, 201))
     assert all(line == "header\r" if n == 1 else line.endswith(f" {n}\r") for _, n, line in lines)
     assert lines[-1][2] == "second 100\r"
@@ -122,8 +122,9 @@ def test_an_import_resumes_after_the_last_finished_table(spark, tmp_path, monkey
 
 
 def test_an_update_is_merged_once_and_leaves_the_previous_version(spark, tables, tmp_path):
+    reasons = {1: None, 2: None, 3: "", 5: None}
     folder = tables(
-        concept=[concept(n, "name", code="007", retired="" if n == 3 else None) for n in (1, 2, 3, 5)],
+        concept=[concept(n, "name", code="007", retired=reason) for n, reason in reasons.items()],
         concept_ancestor=[above(1, 2), above(1, 3)],
         saved_code_sets=[saved_set(9, [2, 3, 5, 5], user="ANN")],
     )
@@ -169,7 +170,8 @@ def test_the_audit_finds_planted_faults(spark, tables):
 
 def test_the_audit_names_missing_tables_and_wrong_types(spark, tmp_path):
     spark.sql("SELECT 'one' AS concept_id").write.parquet(str(tmp_path / "concept.parquet"))
-    with pytest.raises(ValueError, match="concept_id should be bigint but is string.*log is missing"):
+    problems = "concept_id should be bigint but is string.*search_log is missing"
+    with pytest.raises(ValueError, match=problems):
         audit_tables(spark, str(tmp_path))
 
 

@@ -74,12 +74,17 @@ def test_the_empty_term_lists_all_tests_and_terms_may_be_one_letter(spark, searc
         "é": [3],
         "1 c1 z": [1],
     }
-    assert rows_of(labs.find_lab_tests(spark, folder, " Zinc")) == rows_of(found.where("term = 'zinc'"))
+    single = labs.find_lab_tests(spark, folder, " Zinc")
+    assert rows_of(single) == rows_of(found.where("term = 'zinc'"))
 
 
 @pytest.mark.parametrize(
     ("column", "descending", "expected"),
-    [("search_result", False, [3, 2, 1]), ("system", True, [2, 1, 3]), ("panel_count", True, [1, 3, 2])],
+    [
+        ("search_result", False, [3, 2, 1]),
+        ("system", True, [2, 1, 3]),
+        ("panel_count", True, [1, 3, 2]),
+    ],
 )
 def test_sorting_by_a_column(spark, searched, column, descending, expected):
     ordered = labs.sort_lab_results(spark, searched(""), column, descending)

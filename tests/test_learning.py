@@ -1,7 +1,6 @@
 """The models, measured on data that they have not seen."""
 
 import math
-import random
 
 from termloom import Catalog
 from termloom.plans import learning
@@ -27,12 +26,12 @@ def test_mapping_suggestions_find_held_out_targets(spark, splitting_spark, data_
     suggested = ranked_lists(rows, 3)
 
     database = connect(folder)
-    standard = dict(
-        database.execute("SELECT concept_id, domain_id FROM concept WHERE standard_concept = 'S'").fetchall()
-    )
+    domains = "SELECT concept_id, domain_id FROM concept WHERE standard_concept = 'S'"
+    standard = dict(database.execute(domains).fetchall())
     sources = database.execute(
         """SELECT concept_id, domain_id, list(concept_id_2) FROM concept c
-           LEFT JOIN concept_relationship ON concept_id_1 = concept_id AND relationship_id = 'Maps to'
+           LEFT JOIN concept_relationship
+               ON concept_id_1 = concept_id AND relationship_id = 'Maps to'
            WHERE standard_concept IS NULL AND coalesce(c.invalid_reason, '') = '' GROUP BY ALL"""
     ).fetchall()
     hits = []
@@ -49,7 +48,8 @@ def test_mapping_suggestions_find_held_out_targets(spark, splitting_spark, data_
 
 
 def test_a_held_out_mapping_has_no_influence(spark, tables):
-    concepts = [concept(1, "gout"), concept(2, "acne"), source_code(10, "GOUT nos"), source_code(11, "?")]
+    concepts = [concept(1, "gout"), concept(2, "acne")]
+    concepts += [source_code(10, "GOUT nos"), source_code(11, "?")]
 
     def suggestions(target):
         folder = tables(concept=concepts, concept_relationship=[edge(10, target)])
@@ -95,7 +95,7 @@ def test_hidden_members_are_proposed(spark, splitting_spark, data_root, tmp_path
             hidden[set_id] = max(members)
             members.remove(hidden[set_id])
     shown = set().union(*visible.values())
-    assert all(set(items) <= shown and visible[key].isdisjoint(items) for key, items in proposed.items())
+    assert all(set(items) <= shown - visible[key] for key, items in proposed.items())
     hits = [member in proposed.get(key, []) for key, member in hidden.items() if member in shown]
     assert sum(hits) / len(hits) > 0.5
     report = Catalog(spark, tmp_path)["member_proposals_quality"]
@@ -127,6 +127,7 @@ def test_the_ranking_learns_a_preference_that_the_fixed_order_lacks(spark, table
 
 
 def test_without_picks_the_fixed_order_stays(spark, tables):
-    folder = tables(concept=[concept(1, "gout"), concept(2, "gouty")], search_log=[search(1, "gout")])
+    concepts = [concept(1, "gout"), concept(2, "gouty")]
+    folder = tables(concept=concepts, search_log=[search(1, "gout")])
     ranking = learning.learn_search_ranking(spark, folder)
     assert rows_of(ranking, "position", "learned_position") == [(1, 1), (2, 2)]

@@ -56,8 +56,10 @@ def test_a_saved_set_can_be_opened_and_rebuilt_and_is_saved_once(spark, tables):
 
     assert saved_sets.save_code_sets(spark, folder, folder).isEmpty()
     assert lists_by(saved_sets.list_code_sets(spark, folder), "user_id", "id") == {"ann": [1, 5]}
-    assert lists_by(saved_sets.code_set_detail(spark, folder), "status", "concept_id") == {"ok": [1, 2]}
-    assert rows_of(saved_sets.recover_roots(spark, folder), "id", "hierarchy_concept_id") == [(1, 1)]
+    opened = saved_sets.code_set_detail(spark, folder)
+    assert lists_by(opened, "status", "concept_id") == {"ok": [1, 2]}
+    roots = saved_sets.recover_roots(spark, folder)
+    assert rows_of(roots, "id", "hierarchy_concept_id") == [(1, 1)]
     rebuilt = saved_sets.rebuild_saved_sets(spark, folder)
     assert rows_of(rebuilt, "concept_id", "change") == [(1, "kept"), (2, "kept")]
 
@@ -65,7 +67,7 @@ def test_a_saved_set_can_be_opened_and_rebuilt_and_is_saved_once(spark, tables):
 def test_only_a_complete_json_array_has_members(spark, tables):
     member = '{"hierarchy_concept_id":7}'
     # Corrupted on purpose, made up for the test.
-    broken = ["", member, f"[{member},", f"[{member}", f"[{member}] x", f"[{member}],[]", "[{'a':1}]"]
+    broken = ["", member, "[{'a':1}]", *(f"[{member}{end}" for end in (",", "", "] x", "],[]"))]
     sets = [saved_set(number, text) for number, text in enumerate(broken)]
     sets += [saved_set(20, f' [1,null,{{}},{member},{{"hierarchy_concept_id":"x"}}] ')]
     sets += [saved_set(21, [7], source_type=None), saved_set(22, [7], source_type="UMLS")]

@@ -42,7 +42,7 @@ def test_matching_finds_exactly_what_trying_every_pair_finds(spark, tables, synt
     letters = "aaabbbcé😀  -.^]\\*[%_&"
     names = ["".join(rng.choices(letters, k=rng.randint(1, 30))) for _ in range(150)]
     concepts = [concept(number, name) for number, name in enumerate(names)]
-    wildcards = ["%", "_", "[a-c]", "[^a]", "[c-a]", "[^c-a]", "[]", "[^]", "[", "[&&a]", "[\\-]", "[a-]"]
+    wildcards = r"% _ [a-c] [^a] [c-a] [^c-a] [] [^] [ [&&a] [\-] [a-]".split()
     terms = {"", " ", *wildcards}
     for _ in range(500):
         number, start = rng.randrange(len(names)), rng.randint(0, 20)
@@ -157,7 +157,7 @@ def test_a_bad_single_search_raises(spark, tables, term, domain):
 def test_filters_keep_positions_and_ignore_one_character_texts(spark, tables):
     filters = [{"vocabularies": ["ICD10CM"]}, {"text": "K"}, {"text": "KN"}, {"text": "g_ut"}, None]
     folder = tables(
-        concept=[concept(1, "gout"), source_code(2, "gout of knee"), source_code(3, "gout of ankle")],
+        concept=[concept(1, "gout"), source_code(2, "gout, knee"), source_code(3, "gout, ankle")],
         search_log=[search(number, "gout", filters=one) for number, one in enumerate(filters)],
     )
     assert lists_by(jobs.refine_search(spark, folder), "search_id", "position") == {
@@ -169,7 +169,8 @@ def test_filters_keep_positions_and_ignore_one_character_texts(spark, tables):
 
 def test_natural_order_compares_numbers_of_any_length_and_keeps_ties(spark, tables):
     tied = ["B2", "b002"]
-    ordered = ["a!", "á1", "a3", "a:", *tied, "b2.9", "b2.10", "b10", "b" + "9" * 30, "b1" + "0" * 30]
+    huge = ["b" + "9" * 30, "b1" + "0" * 30]
+    ordered = ["a!", "á1", "a3", "a:", *tied, "b2.9", "b2.10", "b10", *huge]
     concepts = [concept(number, name, code="zz") for number, name in enumerate(ordered)]
     found = jobs.natural_sort_results(spark, tables(concept=concepts, search_log=[search(1, "zz")]))
     assert lists_by(found, "search_id", "search_result", "ascending_position") == {1: ordered}
