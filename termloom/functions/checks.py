@@ -17,7 +17,7 @@ def first_that_applies(rules: Mapping[str, Column], otherwise: str | None = None
 
 def too_long(column: str) -> Column:
     """The column's value exceeds its declared length."""
-    return F.length(column) > MAX_LENGTHS[column]
+    return F.expr(f"length({column}) > {MAX_LENGTHS[column]}")
 
 
 def has_entries(values: Column | str) -> Column:

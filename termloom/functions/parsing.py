@@ -11,12 +11,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def split_fields(line: Column) -> Column:
     """Split at pipes outside quotes. Every double quote switches quoting on or off and is dropped.
 
-    Fields are trimmed, and empty ones become null.
+    The fields still need :func:`clean_field`.
     """
     pipe_and_field = F.lit(r'\|((?:[^|"]++|"[^"]*+"?)*+)')
-    fields = F.regexp_extract_all(F.concat(F.lit("|"), line), pipe_and_field, 1)
-    trimmed = F.transform(fields, lambda field: strip(F.replace(field, F.lit('"'))))
-    return F.transform(trimmed, empty_to_null)
+    quoted = F.regexp_extract_all(F.concat(F.lit("|"), line), pipe_and_field, 1)
+    unquoted = F.transform(quoted, lambda field: F.replace(field, F.lit('"')))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, r"\|"))
 
 
 def split_csv_fields(line: Column, width: int) -> Column:
@@ -29,7 +29,12 @@ def split_csv_fields(line: Column, width: int) -> Column:
         "ignoreTrailingWhiteSpace": "true",
     }
     row = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), options)
-    return F.transform(F.array(*(strip(row[name]) for name in names)), empty_to_null)
+    return F.array(*(row[name] for name in names))
+
+
+def clean_field(field: Column) -> Column:
+    """Trimmed, and null if nothing is left."""
+    return empty_to_null(strip(field))
 
 
 def parse_integer(text: Column, sql_type: str = "bigint") -> Column:

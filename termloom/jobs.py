@@ -20,3 +20,13 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
                 if leading == ["spark", "data_dir"] and not name.startswith("_"):
                     jobs[name] = function
     return jobs
+
+
+def whole_table_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that need no argument besides the session and the folder."""
+
+    def has_defaults(job: Callable[..., DataFrame]) -> bool:
+        options = list(inspect.signature(job).parameters.values())[2:]
+        return all(option.default is not option.empty for option in options)
+
+    return {name: job for name, job in all_jobs().items() if has_defaults(job)}

@@ -84,7 +84,8 @@ def rerank(labelled: DataFrame) -> DataFrame:
         scored = examples.withColumn("score", 1 / F.col("position"))
     else:
         model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
-        chance = vector_to_array(F.col("probability"))[1]
+        # The last digits depend on the order in which tasks finished during training.
+        chance = F.bround(vector_to_array(F.col("probability"))[1], 6)
         scored = model.transform(examples).withColumn("score", chance)
     return scored.select(
         "search_id",

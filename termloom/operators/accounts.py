@@ -22,7 +22,7 @@ def flag_known_users(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return (
         rows.withColumn("user_id", F.lower("user_id"))
         .join(stage(known), "user_id", "left")
-        .fillna(False, ["known_user"])
+        .selectExpr(*rows.columns, "known_user IS NOT NULL AS known_user")
     )
 
 

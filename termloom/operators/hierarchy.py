@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_listed
-from termloom.operators.skew import group_sizes, number_rows
+from termloom.operators.skew import group_sizes, look_up, number_rows
 from termloom.policy import Policy
 from termloom.sources.scratch import stage
 from termloom.vocabulary import Vocabulary
@@ -42,7 +42,7 @@ def relatives(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def explore_hierarchy(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`relatives`, numbered from the farthest ancestor down."""
     order = [F.desc("steps_away"), "hierarchy_concept_id"]
-    sizes = group_sizes(_links(anchors, vocabulary), ["anchor_id"])
+    sizes = group_sizes(_links(vocabulary), ["anchor_id"]).join(anchors, "anchor_id", "left_semi")
     numbered = number_rows(relatives(anchors, vocabulary), ["anchor_id"], order, sizes=sizes)
     return numbered.select("anchor_id", "position", *HIERARCHY_COLUMNS)
 
@@ -113,23 +113,20 @@ def _as_anchors(concepts: DataFrame) -> DataFrame:
     )
 
 
-def _links(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each anchor with the rows of the closure that lead ``up`` or down from it."""
+def _links(vocabulary: Vocabulary) -> DataFrame:
+    """Every row of the closure twice: leading ``up`` from one end and down from the other."""
     pair = ("anchor_id", "hierarchy_concept_id")
     ancestors = vocabulary.closure(ancestor="hierarchy_concept_id", descendant="anchor_id")
     descendants = vocabulary.closure(ancestor="anchor_id", descendant="hierarchy_concept_id")
-    return (
-        ancestors.selectExpr(*pair, "steps AS steps_away", "true AS up")
-        .union(descendants.selectExpr(*pair, "-steps", "false"))
-        .join(anchors, "anchor_id")
-    )
+    upward = ancestors.selectExpr(*pair, "steps AS steps_away", "true AS up")
+    return upward.union(descendants.selectExpr(*pair, "-steps", "false"))
 
 
 def _all_relatives(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct anchor, relative and distance, with the directions it was found in."""
     concepts = vocabulary.concept.withColumnRenamed("concept_id", "hierarchy_concept_id")
     return (
-        _links(anchors, vocabulary)
+        look_up(_links(vocabulary), anchors, ["anchor_id"])
         .groupBy(*anchors.columns, "hierarchy_concept_id", "steps_away")
         .agg(F.expr("bool_or(up) AS upward"), F.expr("bool_or(NOT up) AS downward"))
         .join(concepts, "hierarchy_concept_id")

@@ -15,19 +15,29 @@ MAX_RECENT_LIMIT = 100
 SESSION_GAP = "INTERVAL 30 MINUTES"
 
 
-def check_searches(search_log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each logged concept search once, with a ``reason`` if the history cannot take it."""
+def check_fields(search_log: DataFrame) -> DataFrame:
+    """Each logged concept search once, with a ``reason`` if the history cannot hold its fields."""
     searches = search_log.where("kind = 'concept'").selectExpr(
-        "search_id AS id", "user_id", "search_term", "domain_type", "result_count", "searched_at"
+        "search_id AS id",
+        "lower(user_id) AS user_id",
+        "search_term",
+        "domain_type",
+        "result_count",
+        "searched_at",
     )
     rules = {
         "missing_term": ~is_filled("search_term"),
         "term_too_long": too_long("search_term"),
         "domain_too_long": too_long("domain_type"),
-        "unknown_user": ~F.col("known_user"),
     }
-    flagged = flag_known_users(searches.distinct(), profiles)
-    return flagged.select(*searches.columns, first_that_applies(rules).alias("reason"))
+    return searches.distinct().withColumn("reason", first_that_applies(rules))
+
+
+def check_searches(search_log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """:func:`check_fields`, also refusing the searches of users without a profile."""
+    reason = F.expr("coalesce(reason, if(known_user, NULL, 'unknown_user'))")
+    flagged = flag_known_users(check_fields(search_log), profiles)
+    return flagged.withColumn("reason", reason).drop("known_user")
 
 
 def history_rows(checked: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """From the raw lines of vocabulary files to typed tables, and from there into stored tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from termloom.functions import parsing
-from termloom.functions.checks import first_that_applies
+from termloom.functions.checks import first_that_applies, too_long
 from termloom.operators.skew import use_all_cores
 from termloom.schemas import MAX_LENGTHS, TABLE_SCHEMAS, VOCABULARY_KEYS
 from termloom.sources.release import RELEASE_FILES
@@ -25,7 +27,7 @@ _STORAGE_ORDER = {
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every line's fields and their number."""
-    fields = parsing.split_fields(F.col("line")).alias("fields")
+    fields = F.transform(parsing.split_fields(F.col("line")), parsing.clean_field).alias("fields")
     split = use_all_cores(lines, "line_id").select("line_id", fields)
     return split.withColumn("field_count", F.size("fields"))
 
@@ -43,28 +45,20 @@ def check_lines(lines: DataFrame, table: str, quoting: str = "toggle") -> DataFr
     if quoting not in QUOTING_RULES:
         raise ValueError(f"quoting must be one of {', '.join(QUOTING_RULES)}")
     columns = StructType.fromDDL(TABLE_SCHEMAS[table]).fields
-    line, fields = F.col("line"), F.col("fields")
-    split = (
-        parsing.split_csv_fields(line, len(columns))
-        if quoting == "csv"
-        else parsing.split_fields(line)
-    )
-    texts = {column: F.get(fields, place) for place, column in enumerate(columns)}
-    rules = {}
-    for column, text in texts.items():
-        name = column.name
-        if name not in _OPTIONAL_COLUMNS:
-            rules[f"{name} is missing"] = text.isNull()
-        if name in MAX_LENGTHS:
-            rules[f"{name} is too long"] = F.length(text) > MAX_LENGTHS[name]
-        else:
-            rules[f"{name} is malformed"] = F.isnull(f"row.{name}")
-    row = F.struct(*(_typed(text, column).alias(column.name) for column, text in texts.items()))
+    if quoting == "csv":
+        fields = parsing.split_csv_fields(F.col("line"), len(columns))
+    else:
+        fields = parsing.split_fields(F.col("line"))
+    texts = {
+        column.name: parsing.clean_field(F.get("fields", place))
+        for place, column in enumerate(columns)
+    }
     return (
         use_all_cores(data_lines(lines, table), "line_id")
-        .withColumn("fields", split)
-        .withColumn("row", row)
-        .select(*_LINE_COLUMNS, "row", first_that_applies(rules).alias("reason"))
+        .withColumn("fields", fields)
+        .withColumns(texts)
+        .withColumn("row", F.struct(*map(_typed, columns)))
+        .select(*_LINE_COLUMNS, "row", first_that_applies(_field_rules(texts)).alias("reason"))
     )
 
 
@@ -124,9 +118,23 @@ def merge_concepts(stored: DataFrame, update: DataFrame) -> DataFrame:
     )
 
 
-def _typed(text: Column, column: StructField) -> Column:
+def _typed(column: StructField) -> Column:
+    text = F.col(column.name)
     if isinstance(column.dataType, StringType):
         return text
     if isinstance(column.dataType, DateType):
-        return parsing.parse_date(text)
-    return parsing.parse_integer(text, column.dataType.simpleString())
+        return parsing.parse_date(text).alias(column.name)
+    return parsing.parse_integer(text, column.dataType.simpleString()).alias(column.name)
+
+
+def _field_rules(names: Iterable[str]) -> dict[str, Column]:
+    """What can be wrong with each field, given its text and its typed value in ``row``."""
+    rules = {}
+    for name in names:
+        if name not in _OPTIONAL_COLUMNS:
+            rules[f"{name} is missing"] = F.isnull(name)
+        if name in MAX_LENGTHS:
+            rules[f"{name} is too long"] = too_long(name)
+        else:
+            rules[f"{name} is malformed"] = F.isnull(f"row.{name}")
+    return rules

@@ -71,14 +71,12 @@ def _probes(terms: DataFrame, words: DataFrame, scope: Sequence[str], syntax: Sy
     """Each term with the words that hold its rarest piece, and the ``rows`` of those words."""
     piece_key = [*scope, "_piece"]
     pieces = stage(_pieces(terms, syntax))
-    dictionary = group_sizes(use_all_cores(words, "_word"), [*scope, "_word"])
+    dictionary = use_all_cores(group_sizes(words, [*scope, "_word"]))
     widths = f"explode(if(_word = '', array(0), {_PIECE_WIDTHS})) AS _width"
     holders = stage(
         _cut(dictionary.selectExpr("*", widths), "_word")
         .join(stage(pieces.select(*piece_key).distinct()), piece_key, "left_semi")
         .select(*piece_key, "_word", "rows")
-        # Both uses below share this shuffle, so the dictionary is cut only once.
-        .repartition(*piece_key, "_word")
         .distinct()
     )
     frequencies = holders.groupBy(*piece_key).agg(F.sum("rows").alias("_frequency"))

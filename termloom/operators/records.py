@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.mapping import standard_concepts_by_code
 from termloom.operators.members import member_concepts
-from termloom.operators.skew import look_up
+from termloom.operators.skew import fits_broadcast, look_up, use_all_cores
 from termloom.sources.scratch import materialize, stage
 from termloom.vocabulary import Vocabulary
 
@@ -36,28 +36,29 @@ def saved_set_codes(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def tag_records(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Each record once for every set that has exactly its vocabulary and code."""
-    return look_up(records, codes, CODE).select("set_id", *records.columns)
+    return look_up(use_all_cores(records), codes, CODE).select("set_id", *records.columns)
 
 
 def standardize_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each record once per standard concept of its code, or once with nulls if it has none."""
     standard = materialize(standard_concepts_by_code(vocabulary))
-    added = standard.drop(*CODE).columns
-    return look_up(records, standard, CODE, "left").select(*records.columns, *added)
+    translated = look_up(use_all_cores(records), standard, CODE, "left")
+    return translated.select(*records.columns, *standard.drop(*CODE).columns)
 
 
 def unmapped_codes(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The recorded codes without a standard concept, and what an unknown one probably means."""
+    """The recorded codes without a standard concept, and what an unknown one probably means.
+
+    The codes are found first, so that only their records are shuffled to count distinct persons.
+    """
 
     def loose(column: str) -> Column:
         return F.translate(F.lower(column), " .", "").alias(f"loose_{column}")
 
     known = _concept_codes(vocabulary)
     repairs = known.groupBy(*map(loose, CODE)).agg(F.min("concept_id").alias("repair"))
-    return (
-        records.dropna(subset=CODE)
-        .groupBy(*CODE)
-        .agg(F.count("*").alias("records"), F.count_distinct("person_id").alias("persons"))
+    unmapped = materialize(
+        _records_per_code(records)
         .join(standard_concepts_by_code(vocabulary), CODE, "left_anti")
         .join(known.select(*CODE, F.lit(True).alias("known")).distinct(), CODE, "left")
         .select("*", *map(loose, CODE))
@@ -66,10 +67,15 @@ def unmapped_codes(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             *CODE,
             "if(known, 'no_standard', 'unknown_code') AS reason",
             "records",
-            "persons",
             "if(known, NULL, repair) AS likely_concept_id",
         )
     )
+    return (
+        look_up(records.select(*CODE, "person_id", "record_id"), unmapped, CODE)
+        .groupBy(*unmapped.columns)
+        .agg(F.count_distinct("person_id").alias("persons"))
+        .select(*CODE, "reason", "records", "persons", "likely_concept_id")
+    )
 
 
 def frequent_codes(records: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -113,8 +119,7 @@ def approx_persons_per_concept(records: DataFrame, vocabulary: Vocabulary) -> Da
 def cohorts(records: DataFrame, codes: DataFrame) -> DataFrame:
     """The persons that each set of :func:`saved_set_codes` selects, with counts and dates."""
     days = (
-        records.where("person_id IS NOT NULL")
-        .join(stage(codes.select(*CODE).distinct()), CODE, "left_semi")
+        _having_codes(records.where("person_id IS NOT NULL"), codes)
         .groupBy(*CODE, "person_id", "service_date")
         .count()
     )
@@ -137,7 +142,7 @@ def coverage(records: DataFrame, codes: DataFrame, set_ids: DataFrame) -> DataFr
     its sets as one row per block instead of one per person.
     """
     blocks = materialize(
-        records.join(stage(codes.select(*CODE).distinct()), CODE, "left_semi")
+        _having_codes(records, codes)
         .groupBy(*CODE, F.expr("shiftright(person_id, 6) AS block"))
         .agg(
             F.count("*").alias("records"),
@@ -163,6 +168,14 @@ def _concept_codes(vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.concept.selectExpr("concept_id", "vocabulary_id", "concept_code AS code")
 
 
+def _having_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """Drop the records with other codes early, if that takes no shuffle of its own."""
+    wanted = stage(codes.select(*CODE).distinct())
+    if not fits_broadcast(wanted):
+        return records
+    return records.join(F.broadcast(wanted), CODE, "left_semi")
+
+
 def _records_per_code(records: DataFrame) -> DataFrame:
     return records.dropna(subset=CODE).groupBy(*CODE).agg(F.count("*").alias("records"))
 

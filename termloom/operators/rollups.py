@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.checks import among_chosen, equals_chosen
-from termloom.functions.parsing import parse_json
+from termloom.functions.parsing import parse_json_records
 from termloom.functions.text import contains_ignoring_case, is_filled
 from termloom.operators import labs
 from termloom.operators.skew import number_rows, salted_join
@@ -30,14 +30,15 @@ ROLLUPS = {
 }
 FILTER_AXES = ("scale", "system", "time")
 
+_ENTRY = "raw_value: STRING, {label}: STRING, flags: ARRAY<STRING>"
+
 
 def load_rollups(files: DataFrame) -> DataFrame:
     """The entries of the JSON lookup files. Of several for one raw value, the last one wins."""
 
-    def entries(axis: str):
-        schema = f"raw_value: STRING, {ROLLUPS[axis].file_field}: STRING, flags: ARRAY<STRING>"
-        parsed = parse_json("content", f"ARRAY<STRUCT<{schema}>>")
-        common = "ARRAY<STRUCT<raw_value: STRING, label: STRING, flags: ARRAY<STRING>>>"
+    def entries(axis: str) -> Column:
+        parsed = parse_json_records("content", _ENTRY.format(label=ROLLUPS[axis].file_field))
+        common = f"ARRAY<STRUCT<{_ENTRY.format(label='label')}>>"
         return F.when(F.col("axis") == axis, parsed.cast(common))
 
     numbered = F.posexplode(F.coalesce(*map(entries, ROLLUPS)))

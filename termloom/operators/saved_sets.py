@@ -36,27 +36,29 @@ def check_save_requests(requests: DataFrame, saved: DataFrame, profiles: DataFra
 def to_saved_sets(code_sets: DataFrame, requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each code set as one row of the saved sets table, with its members as JSON.
 
-    All members get the domain of the first known concept in the request.
+    All members get the domain of the first known concept in the request. Until the set is one
+    value, a line feed, which JSON text never contains, stands in for that last field.
     """
     domains = (
         list_entries(requests, "set_id")
         .join(vocabulary.concept, "concept_id")
         .groupBy("set_id")
         .agg(F.min_by("domain_id", "place").alias("domain_id"))
+        .selectExpr("set_id", "',' || substring(to_json(struct(domain_id)), 2) AS ending")
     )
     member = F.expr(
-        """to_json(struct(
+        """trim(TRAILING '}' FROM to_json(struct(
             child_concept_id AS hierarchy_concept_id, child_name AS concept_name,
             child_vocabulary_id AS vocabulary_id, concept_class_id,
-            root_concept_name AS root_term, domain_id))"""
+            root_concept_name AS root_term)))"""
     )
-    members = concat_by_position(code_sets.join(stage(domains), "set_id"), ["set_id"], member, ",")
+    members = concat_by_position(code_sets, ["set_id"], member, "\n,").join(domains, "set_id")
     return requests.join(members, "set_id").selectExpr(
         "set_id AS id",
         "lower(user_id) AS user_id",
         "code_set_name",
         "coalesce(nullif(description, ''), 'Saved on ' || date(requested_at)) AS description",
-        "'[' || text || ']' AS concepts",
+        r"'[' || replace(text, '\n', ending) || ending || ']' AS concepts",
         "int(items) AS total_concepts",
         "'OMOP' AS source_type",
         "string(NULL) AS source_metadata",

@@ -172,18 +172,22 @@ def salted_join(
     return left.hint("merge").join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small in rows as well as in compressed bytes."""
+    return is_small(table) and table.count() <= _MAX_BROADCAST_TASKS * _rows_per_task(table)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join very many rows, or a stream, to a stored table.
 
-    If the table is small in both bytes and rows, it is broadcast and the rows are never shuffled.
-    Beyond that, hot keys are salted.
+    The table is broadcast if it fits, and the rows are never shuffled. If not, hot keys are salted.
     """
-    if is_small(table) and table.count() <= _MAX_BROADCAST_TASKS * _rows_per_task(table):
-        return use_all_cores(rows).join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
+    if rows.isStreaming or (is_small(rows) and is_small(table)):
         return rows.join(table, list(keys), how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 

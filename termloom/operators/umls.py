@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies, has_entries
-from termloom.functions.parsing import parse_json
+from termloom.functions.parsing import parse_json, parse_json_records
 from termloom.functions.text import strip
 from termloom.operators.accounts import flag_known_users
 from termloom.operators.saved_sets import header_rules
@@ -15,8 +15,9 @@ from termloom.operators.skew import join_in_order, row_number_in
 # The sources to keep when a search selected none.
 DEFAULT_SOURCES = "ICD10CM SNOMEDCT_US ICD9CM RXNORM NDC ATC CPT HCPCS LNC".split()
 
-RESPONSE_SCHEMA = """STRUCT<result: STRUCT<results: ARRAY<STRUCT<
-    ui: STRING, name: STRING, uri: STRING, rootSource: STRING, semanticTypes: ARRAY<STRING>>>>>"""
+# The list of results is first taken as text, so that one odd element does not spoil the others.
+RESPONSE = "STRUCT<result: STRUCT<results: STRING>>"
+RESULT = "ui: STRING, name: STRING, uri: STRING, rootSource: STRING, semanticTypes: ARRAY<STRING>"
 
 
 def umls_searches(search_log: DataFrame) -> DataFrame:
@@ -31,11 +32,12 @@ def umls_searches(search_log: DataFrame) -> DataFrame:
 
 def normalize_results(searches: DataFrame) -> DataFrame:
     """One row per result from a wanted source, sorted by source and code."""
-    results = parse_json("response", RESPONSE_SCHEMA)["result"]["results"]
+    results = F.posexplode(parse_json_records("results", RESULT)).alias("place", "result")
     wanted = F.coalesce("selected", F.lit(DEFAULT_SOURCES)).alias("wanted")
     order = [F.lower("result.rootSource"), F.lower("result.ui"), "place"]
     return (
-        searches.select("search_id", wanted, F.posexplode(results).alias("place", "result"))
+        searches.withColumn("results", parse_json("response", RESPONSE)["result"]["results"])
+        .select("search_id", wanted, results)
         .where("result.ui IS NOT NULL AND array_contains(wanted, result.rootSource)")
         .withColumn("position", row_number_in(["search_id"], order))
         .selectExpr(

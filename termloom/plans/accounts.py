@@ -101,5 +101,8 @@ def append_search_history(
 def recent_searches(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Give every user's most recent searches: ten, or any number from 1 to 100."""
     tables = Catalog(spark, data_dir)
-    checked = history.check_searches(tables["search_log"], tables["user_profiles"])
-    return history.recent_searches(history.history_rows(checked), limit)
+    rows = history.history_rows(history.check_fields(tables["search_log"]))
+    # Users are checked after the cut, when even the busiest one has few rows left.
+    recent = history.recent_searches(rows, limit)
+    flagged = accounts.flag_known_users(recent, tables["user_profiles"])
+    return flagged.where("known_user").drop("known_user")

@@ -28,10 +28,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session that takes every input for large and a few dozen rows for a hot key."""
+    """A session that takes every input for large and a dozen rows for a hot key."""
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES, "0")
-    session.conf.set(ROWS_PER_TASK, "40")
+    session.conf.set(ROWS_PER_TASK, "12")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
     return session
 

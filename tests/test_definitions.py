@@ -1,4 +1,4 @@
-"""Every job with an exact result against its SQL definition, on the generated tables."""
+"""Every job with an exact result against its SQL definition."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,28 +7,29 @@ import pytest
 from termloom.definitions import has_definition
 from termloom.jobs import all_jobs
 from termloom.plans.vocabulary import run_parameterized_sql
+from tests.odd_tables import OddTables
 from tests.oracle import assert_as_defined
 
 JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 JOBS["mapping_profile"] = run_parameterized_sql
 
 
-@pytest.fixture(scope="module", params=["ordinary", "split"])
-def run(request, spark, splitting_spark, data_root):
+@pytest.fixture(scope="module", params=["typical", "odd"])
+def run(request, spark, splitting_spark, data_root, tmp_path_factory):
     """Starts the selected jobs side by side, since each spends most of its time planning.
 
-    The second run has nulls and repeats where those tables exist, and splits every larger group.
+    On the odd tables, the jobs also take the paths for large inputs and hot keys.
     """
-    session, folder = spark, data_root / "sf0.01"
-    if request.param == "split":
-        odd = data_root / "odd"
-        session, folder = splitting_spark, odd if odd.exists() else data_root / "sf0.001"
+    if request.param == "typical":
+        session, folder = spark, str(data_root / "sf0.01")
+    else:
+        session, folder = splitting_spark, OddTables(1).write(tmp_path_factory.mktemp("odd"))
     tests = (item for item in request.session.items if item.parent is request.node)
     selected = (test.callspec.params for test in tests)
     names = [params["name"] for params in selected if params["run"] == request.param]
 
     def compute(name):
-        return JOBS[name](session, str(folder)).toArrow()
+        return JOBS[name](session, folder).toArrow()
 
     pool = ThreadPoolExecutor(5)
     yield folder, {name: pool.submit(compute, name) for name in names}

@@ -9,7 +9,6 @@ from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from termloom import Catalog
-from termloom.functions.parsing import split_fields
 from termloom.operators import loading
 from termloom.plans import ingest
 from termloom.plans.vocabulary import audit_tables, run_parameterized_sql
@@ -44,9 +43,9 @@ def split_by_hand(line):
 @example(['1|"x|y"|', '2|3" pin|z', "", '"a"' * 20_000])
 @given(st.lists(st.text('a|" \t\r\\é ', max_size=14), min_size=40, max_size=80))
 def test_splitting_equals_reading_character_by_character(spark, lines):
-    df = spark.range(1).select(F.explode(F.lit(lines)).alias("line"))
-    split = df.select("line", split_fields(F.col("line"))).collect()
-    assert all(fields == split_by_hand(line) for line, fields in split)
+    numbered = spark.range(1).select(F.posexplode(F.lit(lines)).alias("line_id", "line"))
+    split = [fields for _, fields, _ in rows_of(loading.split_lines(numbered))]
+    assert split == [split_by_hand(line) for line in lines]
 
 
 def test_malformed_lines_are_kept_with_their_reason(spark, tmp_path):

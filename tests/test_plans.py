@@ -1,11 +1,34 @@
 """What the physical plans must and must not contain."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import DataFrameWriter
+
+from termloom.jobs import whole_table_jobs
 from termloom.plans import accounts, codesets, saved_sets, search
 from tests.builders import plan_of
 
 
+def test_all_jobs_run_on_empty_tables_without_pairing_all_rows(spark, tables, monkeypatch):
+    folder, plans, write = tables(), [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def run(job):
+        result = job(spark, folder)
+        plans.append(plan_of(result))
+        return job.__name__, len(result.collect())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    with ThreadPoolExecutor(5) as pool:
+        counts = {name: rows for name, rows in pool.map(run, whole_table_jobs().values()) if rows}
+    assert counts == {"import_vocabulary": 3, "audit_tables": 18}
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
 def test_filters_and_columns_reach_the_scans(spark, data_root):
     folder = str(data_root / "sf0.001")
     plan = plan_of(search.find_concepts(spark, folder, "itis", "condition"))

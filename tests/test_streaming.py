@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order, the batches and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from termloom import Catalog
 from termloom.jobs import all_jobs
+from termloom.operators.records import tag_records
 from termloom.schemas import TABLE_SCHEMAS
 from termloom.sources.files import Location
 from termloom.streaming.accounts import stream_profile_upserts
 from termloom.streaming.runner import Pace
 from termloom.streaming.searches import stream_search_history, stream_search_sessions
-from tests.builders import action, arrow_schema, at, profile, rows_of, search
+from tests.builders import action, arrow_schema, at, profile, record, rows_of, search
 from tests.oracle import assert_as_defined
 
 SOURCES = {
@@ -41,7 +44,10 @@ class Feed:
     def deliver(self, rows: pa.Table | list[dict]) -> None:
         if isinstance(rows, list):
             rows = pa.Table.from_pylist(rows, arrow_schema(self._table))
-        pq.write_table(rows, self._inbox / f"{len(list(self._inbox.iterdir()))}.parquet")
+        name = f"{len(list(self._inbox.iterdir()))}.parquet"
+        # Spark ignores the hidden file, so a running stream never sees half of it.
+        pq.write_table(rows, self._inbox / f".{name}")
+        (self._inbox / f".{name}").rename(self._inbox / name)
 
 
 @pytest.mark.parametrize("name", SOURCES)
@@ -99,3 +105,28 @@ def test_a_late_claim_takes_an_address_back(spark, tables, tmp_path):
         feed.deliver([action(action_id, "save_profile", user, email="desk@example.com")])
         profiles = stream_profile_upserts(spark, feed.data, feed.output)
         assert rows_of(profiles, "user_id") == [(user,)]
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tables, tmp_path):
+    feed = Feed(tmp_path, tables(), "search_log")
+    pace = Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_search_sessions, spark, feed.data, feed.output, pace)
+        try:
+            for number in (1, 2):
+                feed.deliver([search(number, "gout", searched_at=at(number))])
+                while Catalog(spark, feed.output).version < number and not running.done():
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [("ann", at(1), at(2), 2, 1)]
+
+
+def test_tagging_needs_no_state_and_takes_any_stream(spark, tables, tmp_path):
+    arriving = Catalog(spark, tables(coded_records=[record(1, 1, "A"), record(2, 1, "B")]))
+    codes = spark.sql("SELECT 7 AS set_id, 'ICD10CM' AS vocabulary_id, 'A' AS code")
+    tagged = tag_records(arriving.stream("coded_records"), codes).writeStream
+    tagged = tagged.option("checkpointLocation", str(tmp_path / "progress"))
+    tagged.trigger(availableNow=True).start(str(tmp_path / "rows")).awaitTermination()
+    assert rows_of(spark.read.parquet(str(tmp_path / "rows")), "set_id", "record_id") == [(7, 1)]
