@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             else:
                 result.show(rows, truncate=60)
     except (ValueError, LookupError, FileNotFoundError) as refusal:
-        log.error("%s: %s", job.__name__, *refusal.args[:1])
+        log.error("%s: %s", job.__name__, refusal)
         return 1
     except Exception:
         log.exception("%s failed", job.__name__)
@@ -82,9 +82,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     default = parameter.default
     if parameter.annotation is datetime:
         default = datetime.now(UTC).replace(tzinfo=None)
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        required=default is parameter.empty,
-        default=default,
-        **_OPTION_TYPES.get(parameter.annotation, {}),
-    )
+    if default is parameter.empty:
+        details = {"required": True}
+    else:
+        details = {"default": default, "help": None if default is None else "default: %(default)s"}
+    details |= _OPTION_TYPES.get(parameter.annotation, {})
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", **details)

@@ -71,6 +71,7 @@ def follow(roots: DataFrame, codes: DataFrame, vocabulary: Vocabulary) -> DataFr
 
     If the rows have a ``combo`` filter, paths to drugs must carry the flag that it asks for.
     """
+    # Both sides are shuffled afresh, so adaptive execution can split a descendant that is hot.
     paths = descendants(roots, vocabulary).join(codes, [DESCENDANT, "domain_id"])
     if "combo" in roots.columns:
         return paths.where("domain_id != 'Drug' OR combo = 'ALL' OR combo = combinationyesno")

@@ -83,6 +83,14 @@ def refine_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.refine_lab_searches(searches, tables.vocabulary(), lookup)
 
 
+def lab_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each lab search's results by vocabulary and by concept class."""
+    tables = Catalog(spark, data_dir)
+    tests = labs.matching_tests(labs.lab_searches(tables["search_log"]), tables.vocabulary())
+    facets = {"vocabulary": "vocabulary_id", "concept_class": "concept_class_id"}
+    return results.facet_counts(tests, ["term"], facets)
+
+
 def rollup_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each lab search's results per scale, system and time label."""
     tables = Catalog(spark, data_dir)

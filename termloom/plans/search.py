@@ -64,13 +64,15 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.per_search(searches, counts).drop(*search.QUESTION)
 
 
-def natural_sort_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-sort each search's results by name, ignoring case and accents, numbers by value."""
+def natural_sort_results(
+    spark: SparkSession, data_dir: str, column: str = "search_result"
+) -> DataFrame:
+    """Re-sort each search's results by a column, ignoring case and accents, numbers by value."""
     tables = Catalog(spark, data_dir)
     searches = search.concept_searches(tables["search_log"])
     answers = search.answer_questions(searches, tables.vocabulary())
-    names = answers.select(*search.QUESTION, "position", "search_result")
-    ordered = results.natural_sort(names, search.QUESTION, "search_result")
+    values = answers.select(*search.QUESTION, "position", column)
+    ordered = results.natural_sort(values, search.QUESTION, column)
     return search.per_search(searches, ordered).drop(*search.QUESTION)
 
 

@@ -4,28 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that are fixed once a session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Most lookups feed an aggregate or a window, and Spark would rather keep their partitioning
-    # than split a skewed partition unless it is told otherwise.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Adaptive execution renders the plan after every stage, whether or not anyone looks at it.
-    "spark.sql.ui.explainMode": "simple",
     # One build generates more classes than the default cache holds, so that every further request
     # or micro-batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Settings that apply unless the caller or the cluster has its own.
+DEFAULT_SETTINGS = {
+    # Most lookups feed an aggregate or a window, and Spark would rather keep their partitioning
+    # than split a skewed partition unless it is told otherwise.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Adaptive execution renders the plan after every stage, whether or not anyone looks at it.
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName("termloom").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).appName("termloom").getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

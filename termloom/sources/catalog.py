@@ -7,7 +7,8 @@ earlier versions stay readable. A folder takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 
@@ -16,11 +17,14 @@ from pyspark.sql.types import StructType
 
 from termloom.policy import Policy
 from termloom.schemas import TABLE_SCHEMAS
+from termloom.sources import changelog
 from termloom.sources.files import Location, OwnFolder
 from termloom.sources.scratch import shared_folder
 from termloom.sources.text_files import write_text_files
 from termloom.vocabulary import Vocabulary
 
+log = logging.getLogger(__name__)
+
 # So many appended parts are merged into one, and so many of those again, and so on. A table that a
 # stream appends to for years keeps few parts, and a row is rewritten only a few times.
 _PARTS_PER_MERGE = 16
@@ -33,7 +37,7 @@ class Catalog:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.version = self._latest_version() if version is None else version
-        self._manifest = {"parts": {}, "schemas": {}, "appends": {}, "marks": {}}
+        self._manifest = {"parts": {}, "schemas": {}, "keys": {}, "appends": {}, "marks": {}}
         if self.version:
             self._manifest = json.loads(self._manifest_file(self.version).read_text())
         self._opened: dict[str, DataFrame] = {}
@@ -41,12 +45,20 @@ class Catalog:
     @classmethod
     def for_output(cls, spark: SparkSession, folder: str | None) -> "Catalog":
         """The catalog in ``folder``, or a new one in the shared checkpoint folder."""
-        return cls(spark, folder or OwnFolder(shared_folder(spark), "output").path)
+        if not folder:
+            folder = OwnFolder(shared_folder(spark), "output").path
+            log.info("no output folder given, storing tables in %s", folder)
+        return cls(spark, folder)
 
     def __contains__(self, name: str) -> bool:
         return name in self._opened or bool(self.parts(name))
 
     def __getitem__(self, name: str) -> DataFrame:
+        stored, key = self.stored_rows(name), self._manifest["keys"].get(name)
+        return changelog.current_rows(stored, key) if key else stored
+
+    def stored_rows(self, name: str) -> DataFrame:
+        """The rows in a table's files. For an upserted table, these are its changes."""
         if name not in self._opened:
             paths = self.paths(name)
             reader = self.spark.read
@@ -138,11 +150,12 @@ class Commit:
     def __init__(self, catalog: Catalog, manifest: dict):
         self._catalog = catalog
         self._manifest = manifest
-        self.version = catalog.version + 1
+        self._version = catalog.version + 1
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table. Returns the written rows."""
         self._manifest["appends"].pop(name, None)
+        self._manifest["keys"].pop(name, None)
         return self._write(name, df, kept=[])
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -151,11 +164,17 @@ class Commit:
         added = self._write(name, df, kept=parts.get(name) or self._catalog.parts(name))
         count = appends[name] = appends.get(name, 0) + 1
         while count % _PARTS_PER_MERGE == 0:
-            older, newest = parts[name][:-_PARTS_PER_MERGE], parts[name][-_PARTS_PER_MERGE:]
-            self._write(name, self._read(newest, df.schema), kept=older)
+            self._merge_newest_parts(name, df.schema)
             count //= _PARTS_PER_MERGE
         return added
 
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+    ) -> None:
+        """Set ``rows`` by their key. The keys in ``removed`` go unless ``rows`` has them."""
+        self._manifest["keys"][name] = list(key)
+        self.append(name, changelog.as_changes(rows, removed, self._version))
+
     def replace_files(self, name: str, files: DataFrame) -> None:
         """Make the rows of ``files`` (``path``, ``text``) the whole export of that name."""
         folder, part = self._new_part(name)
@@ -166,9 +185,15 @@ class Commit:
         """Note a job's progress along with its tables."""
         self._manifest["marks"][name] = value
 
+    def _merge_newest_parts(self, name: str, schema: StructType) -> None:
+        parts, key = self._manifest["parts"][name], self._manifest["keys"].get(name)
+        rows = self._read(parts[-_PARTS_PER_MERGE:], schema)
+        merged = changelog.last_changes(rows, key) if key else rows
+        self._write(name, merged, kept=parts[:-_PARTS_PER_MERGE])
+
     def _new_part(self, name: str) -> tuple[Location, str]:
         root = self._catalog.folder
-        folder = OwnFolder(root / name, f"{self.version:08d}")
+        folder = OwnFolder(root / name, f"{self._version:08d}")
         return folder, folder.path.removeprefix(f"{root.path}/")
 
     def _write(self, name: str, df: DataFrame, kept: list[str]) -> DataFrame:

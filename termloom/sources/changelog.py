@@ -1,0 +1,26 @@
+"""Keyed tables stored as a log of changes, so that changing a few rows writes only those."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def as_changes(rows: DataFrame, removed: DataFrame | None, version: int) -> DataFrame:
+    """Log entries that set ``rows``, and remove those keys of ``removed`` that ``rows`` lacks."""
+    changes = rows.withColumn("_present", F.lit(True))
+    if removed is not None:
+        removals = removed.withColumn("_present", F.lit(False))
+        changes = changes.unionByName(removals, allowMissingColumns=True)
+    return changes.withColumn("_version", F.lit(version))
+
+
+def last_changes(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's last entry, which is all of the log that still matters."""
+    last = F.max_by(F.struct(*log.drop(*key).columns), F.struct("_version", "_present"))
+    return log.groupBy(*key).agg(last.alias("last")).select(*key, "last.*").select(*log.columns)
+
+
+def current_rows(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table as the log leaves it."""
+    return last_changes(log, key).where("_present").drop("_present", "_version")

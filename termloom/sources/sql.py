@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 
 from termloom.vocabulary import Vocabulary
 
-_TABLES = ("concept", "concept_ancestor", "concept_relationship", "concept_attribute")
-
 
 def query_vocabulary(
     vocabulary: Vocabulary, sql: str, parameters: Mapping[str, object] | None = None
@@ -17,7 +15,12 @@ def query_vocabulary(
     The tables are visible to this query alone, so views of the session are left untouched.
     Statements that are not queries do not parse.
     """
-    tables = {name: vocabulary.tables[name] for name in _TABLES if name in vocabulary.tables}
+    tables = {
+        "concept": vocabulary.concept,
+        "concept_ancestor": vocabulary.ancestor,
+        "concept_relationship": vocabulary.relationship,
+        "concept_attribute": vocabulary.attribute,
+    }
     scope = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     return vocabulary.concept.sparkSession.sql(

@@ -21,7 +21,7 @@ def stream_profile_upserts(
     if "starting_profiles" not in output:
         with output.commit() as start:
             copied = start.replace("starting_profiles", tables["user_profiles"])
-            state.upsert(start, "profiles", copied)
+            start.upsert("profiles", copied, ["user_id"])
     starting = output["starting_profiles"]
 
     def merge(batch: DataFrame, commit: Commit) -> None:
@@ -36,10 +36,10 @@ def stream_profile_upserts(
         settled = accounts.upsert_profiles(
             _sharing("user_id", starting, users), _sharing("user_id", checked, users)
         )
-        state.upsert(commit, "profiles", settled, replaced=users)
+        commit.upsert("profiles", settled, ["user_id"], removed=users)
 
     run_stream("profile_upserts", tables, "user_actions", output, merge, pace)
-    return state.current(output["profiles"], ["user_id"])
+    return output["profiles"]
 
 
 def _sharing(column: str, rows: DataFrame, others: DataFrame) -> DataFrame:

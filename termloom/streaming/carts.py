@@ -14,7 +14,7 @@ from termloom.vocabulary import Vocabulary
 def stream_cart_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every cart's content up to date from edits that may arrive late or twice.
+    """Keep the table of ``carts`` up to date from edits that may arrive late or twice.
 
     A late edit can change what all later ones did, so the edits are kept in ``cart_edits``, and
     the carts that a batch touches are worked out again from theirs.
@@ -30,13 +30,14 @@ def stream_cart_state(
             touched = stage(edits.select("cart_id").distinct())
             nearby = stored.where(F.col("cart_id").between(*state.extent(edits, "cart_id")))
             edits = edits.unionByName(nearby.join(touched, "cart_id", "left_semi"))
-        state.upsert(commit, "carts", _contents(edits, vocabulary))
+        commit.upsert("carts", _contents(edits, vocabulary), ["cart_id"])
 
     run_stream("cart_state", tables, "user_actions", output, apply_edits, pace)
-    return state.current(output["carts"], ["cart_id"])
+    return output["carts"]
 
 
 def _contents(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row per cart. Only the items that the row lists are gathered, never the cart's edits."""
     in_order = F.sort_array(F.collect_list(F.struct("moment", "place", "hierarchy_concept_id")))
     lists = (
         carts.remaining_items(edits, vocabulary)

@@ -1,14 +1,15 @@
 """Building code sets as requests arrive, and applying them as records arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termloom.operators import codesets, paths, records, refine
 from termloom.operators.requests import chosen_ids, rejected_requests
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.scratch import stage
 from termloom.streaming.runner import Pace, run_stream
-from termloom.streaming.state import unseen
+from termloom.streaming.state import running_totals, unseen
+
+_MONTH_KEY = ["set_id", "month"]
 
 
 def stream_build_requests(
@@ -34,8 +35,7 @@ def stream_apply_code_sets(
 ) -> DataFrame:
     """Tag arriving records with the refined code sets, and count them per set and month.
 
-    Each distinct record goes to ``tagged_records`` once per set. Every batch adds its own counts
-    to ``monthly_counts``, and the result is their sum.
+    Each distinct record goes to ``tagged_records`` once per set, and into ``monthly_counts``.
     """
     tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
     requests = tables["build_requests"]
@@ -46,9 +46,11 @@ def stream_apply_code_sets(
         whole_row = ["received_at", *records.RECORD_COLUMNS]
         fresh = stage(unseen(batch.distinct(), output.get("tagged_records"), whole_row))
         tagged = commit.append("tagged_records", records.tag_records(fresh, codes))
-        month = F.trunc("service_date", "month").alias("month")
-        counts = tagged.where("service_date IS NOT NULL").groupBy("set_id", month).count()
-        commit.append("monthly_counts", counts)
+        counts = tagged.where("service_date IS NOT NULL").selectExpr(
+            "set_id", "trunc(service_date, 'month') AS month", "1 AS records"
+        )
+        totals = running_totals(counts, output.get("monthly_counts"), _MONTH_KEY)
+        commit.upsert("monthly_counts", totals, _MONTH_KEY)
 
     run_stream("apply_code_sets", tables, "coded_records", output, tag, pace)
-    return output["monthly_counts"].groupBy("set_id", "month").agg(F.sum("count").alias("records"))
+    return output["monthly_counts"]

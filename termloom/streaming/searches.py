@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from termloom.operators import history
 from termloom.sources.catalog import Catalog, Commit
+from termloom.sources.changelog import current_rows
 from termloom.sources.scratch import materialize, stage
 from termloom.streaming import state
 from termloom.streaming.runner import Pace, run_stream
 
 _SESSION_KEY = ["user_id", "started_at"]
-_USAGE_COUNTS = ("searches", "users", "zero_results")
+_USAGE_KEY = ["day", "domain"]
 
 
 def stream_search_history(
@@ -18,8 +19,7 @@ def stream_search_history(
 ) -> DataFrame:
     """Record arriving searches in ``search_history``, and count usage per day and domain.
 
-    ``daily_users`` remembers who has been counted, so the counts that each batch adds to
-    ``daily_usage`` can simply be summed.
+    ``daily_users`` remembers who has been counted, so each batch only adds to ``daily_usage``.
     """
     tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
 
@@ -33,23 +33,26 @@ def stream_search_history(
             "coalesce(lower(nullif(domain_type, '')), 'none') AS domain",
             "user_id",
             "1 AS searches",
+            "0 AS users",
             "if(result_count = 0, 1, 0) AS zero_results",
         )
-        visits = searches.select("day", "domain", "user_id").distinct()
+        visits = searches.select(*_USAGE_KEY, "user_id").distinct()
         first_visits = commit.append(
             "daily_users", state.unseen(visits, output.get("daily_users"), visits.columns)
         )
-        events = searches.unionByName(first_visits.withColumn("users", F.lit(1)), True).fillna(0)
-        commit.append("daily_usage", _daily_sums(events))
+        new_users = first_visits.selectExpr("*", "0 AS searches", "1 AS users", "0 AS zero_results")
+        counts = searches.union(new_users).drop("user_id")
+        totals = state.running_totals(counts, output.get("daily_usage"), _USAGE_KEY)
+        commit.upsert("daily_usage", totals, _USAGE_KEY)
 
     run_stream("search_history", tables, "search_log", output, record, pace)
-    return _daily_sums(output["daily_usage"])
+    return output["daily_usage"]
 
 
 def stream_search_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Group each user's arriving searches into working sessions.
+    """Group each user's arriving searches into working ``sessions``.
 
     A late search can extend a session or join two. Each batch reopens the stored sessions within
     reach of its searches and replaces them, leaving all others alone.
@@ -62,16 +65,12 @@ def stream_search_sessions(
         searches = commit.append("timed_searches", fresh)
         reopened = None
         if stored is not None:
-            reopened = materialize(_sessions_within_reach(output["sessions"], searches))
+            reopened = materialize(_sessions_within_reach(output.stored_rows("sessions"), searches))
             searches = searches.union(_overlapping(stored, "searched_at", "searched_at", reopened))
-        state.upsert(commit, "sessions", history.search_sessions(searches), replaced=reopened)
+        commit.upsert("sessions", history.search_sessions(searches), _SESSION_KEY, removed=reopened)
 
     run_stream("search_sessions", tables, "search_log", output, regroup, pace)
-    return state.current(output["sessions"], _SESSION_KEY)
-
-
-def _daily_sums(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("day", "domain").agg(*(F.sum(name).alias(name) for name in _USAGE_COUNTS))
+    return output["sessions"]
 
 
 def _sessions_within_reach(session_log: DataFrame, searches: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def _sessions_within_reach(session_log: DataFrame, searches: DataFrame) -> DataF
         f"searched_at - {history.SESSION_GAP} AS started_at",
         f"searched_at + {history.SESSION_GAP} AS ended_at",
     )
-    return state.current(_overlapping(session_log, "started_at", "ended_at", reach), _SESSION_KEY)
+    return current_rows(_overlapping(session_log, "started_at", "ended_at", reach), _SESSION_KEY)
 
 
 def _overlapping(stored: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.sources.catalog import Commit
+from termloom.sources.scratch import materialize
 
 
 def extent(rows: DataFrame, low: str, high: str | None = None) -> tuple[Column, Column]:
@@ -32,19 +32,12 @@ def unseen(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> Dat
     return rows.join(seen, F.struct(*key) == F.col("seen"), "left_anti")
 
 
-def upsert(commit: Commit, table: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
-    """Log new values for a keyed table. The ``replaced`` keys are gone unless ``rows`` has them."""
-    changes = rows.withColumn("_present", F.lit(True))
-    if replaced is not None:
-        removals = replaced.withColumn("_present", F.lit(False))
-        changes = changes.unionByName(removals, allowMissingColumns=True)
-    commit.append(table, changes.withColumn("_version", F.lit(commit.version)))
-
-
-def current(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a keyed table as its :func:`upsert` log leaves them."""
-    columns = log.drop("_present", "_version").columns
-    values = [column for column in columns if column not in key]
-    last = F.max_by(F.struct("_present", *values), F.struct("_version", "_present"))
-    latest = log.groupBy(*key).agg(last.alias("last")).where("last._present")
-    return latest.select(*key, "last.*").select(*columns)
+def running_totals(counts: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """The new totals of the keys in ``counts``: its other columns plus the stored totals."""
+    sums = [F.sum(column).alias(column) for column in counts.drop(*key).columns]
+    totals = counts.groupBy(*key).agg(*sums)
+    if stored is None:
+        return totals
+    totals = materialize(totals)
+    earlier = stored.join(totals, list(key), "left_semi")
+    return totals.unionByName(earlier).groupBy(*key).agg(*sums)

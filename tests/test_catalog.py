@@ -34,6 +34,18 @@ def test_appends_are_merged_and_every_version_stays_readable(spark, tmp_path, mo
     assert rows_of(Catalog(spark, tmp_path, version=2)["numbers"]) == [(0,), (1,)]
 
 
+def test_a_removed_key_stays_removed_when_newer_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.catalog._PARTS_PER_MERGE", 3)
+    catalog, expected = Catalog(spark, tmp_path), {}
+    for step, (kept, removed) in enumerate([(1, 9), (2, 9), (3, 3), (4, 1), (2, 9), (5, 4)]):
+        with catalog.commit() as commit:
+            rows = spark.sql(f"SELECT {kept} AS id, {step} AS step")
+            commit.upsert("steps", rows, ["id"], removed=spark.sql(f"SELECT {removed} AS id"))
+        expected.pop(removed, None)
+        expected[kept] = step
+        assert dict(rows_of(catalog["steps"])) == expected
+
+
 def test_a_writer_that_missed_a_commit_fails(spark, tmp_path):
     one, other = Catalog(spark, tmp_path), Catalog(spark, tmp_path)
     one.publish("numbers", spark.range(1))

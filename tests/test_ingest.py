@@ -1,6 +1,7 @@
 """Parsing, loading and auditing. The faulty lines are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from termloom import Catalog
 from termloom.operators import loading
 from termloom.plans import ingest
+from termloom.plans.codesets import build_code_set
 from termloom.plans.vocabulary import audit_tables, run_parameterized_sql
 from termloom.sources.release import Release
 from tests.builders import above, concept, edge, profile, rows_of, saved_set, search
@@ -174,6 +176,15 @@ def test_the_audit_names_missing_tables_and_wrong_types(spark, tmp_path):
         audit_tables(spark, str(tmp_path))
 
 
+def test_the_attribute_table_is_optional(spark, tables):
+    folder = tables(
+        concept=[concept(1)], concept_ancestor=[above(1, 1, 0)], concept_relationship=[edge(1, 1)]
+    )
+    Path(folder, "concept_attribute.parquet").unlink()
+    assert rows_of(run_parameterized_sql(spark, folder)) == [("Condition", "SNOMED", 1, 1, 0, 0)]
+    assert rows_of(build_code_set(spark, folder, [1]), "child_code", "value") == [("c1", None)]
+
+
 def test_sql_parameters_are_bound_and_only_queries_run(spark, tables):
     name = "x' OR '{1}'='{1}"
     folder = tables(concept=[concept(1, name), concept(2), concept(3, name)])

@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrameWriter
 
 from termloom.jobs import whole_table_jobs
-from termloom.plans import accounts, codesets, saved_sets, search
-from tests.builders import plan_of
+from termloom.plans import accounts, codesets, hierarchy, saved_sets, search
+from tests.builders import concept, plan_of
 
 
 def test_all_jobs_run_on_empty_tables_without_pairing_all_rows(spark, tables, monkeypatch):
@@ -37,6 +37,11 @@ def test_filters_and_columns_reach_the_scans(spark, data_root):
     assert not re.search(r"\bconcepts\b", plan_of(saved_sets.list_code_sets(spark, folder)))
 
 
+def test_a_single_hierarchy_reads_only_its_rows_of_the_closure(splitting_spark, tables):
+    plan = plan_of(hierarchy.concept_hierarchy(splitting_spark, tables(concept=[concept(7)]), 7))
+    assert "EqualTo(ancestor_concept_id,7)" in plan and "EqualTo(descendant_concept_id,7)" in plan
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, data_root):
     folder = str(data_root / "sf0.001")
     assert "1000, Partial" in plan_of(search.search_concepts(spark, folder))

@@ -178,6 +178,12 @@ def test_natural_order_compares_numbers_of_any_length_and_keeps_ties(spark, tabl
     assert lists_by(found, "search_id", "search_result", "descending_position") == {1: descending}
 
 
+def test_natural_order_of_a_numeric_column(spark, tables):
+    folder = tables(concept=[concept(10), concept(9, "name nine")], search_log=[search(1, "name")])
+    found = jobs.natural_sort_results(spark, folder, "std_concept_id")
+    assert rows_of(found, "ascending_position", "std_concept_id") == [(1, 9), (2, 10)]
+
+
 def test_shortest_name_versions_differ_in_the_domain_test(spark, tables):
     folder = tables(
         concept=[

@@ -51,7 +51,8 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_shuffled_and_repeated_deliveries_with_a_restart(spark, data_root, tmp_path, name):
+def test_shuffled_and_repeated_deliveries(spark, data_root, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("termloom.sources.catalog._PARTS_PER_MERGE", 2)
     folder, job = data_root / "sf0.01", all_jobs()[name]
     rows = pq.read_table(folder / f"{SOURCES[name]}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
