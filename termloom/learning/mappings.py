@@ -46,7 +46,7 @@ def suggest_mappings(vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
     mappings = stage(known_mappings(vocabulary))
     training = mappings.where("NOT held_out")
     wanted = _sources(vocabulary).join(training, "concept_id", "left_anti")
-    targets = _words(_standard(vocabulary))
+    targets = stage(_words(_standard(vocabulary)))
     weights = materialize(_word_weights(_words(_sources(vocabulary)), targets, training))
 
     offers = _word_subsets(targets, weights).selectExpr(

@@ -54,7 +54,7 @@ def recommend_members(sets: DataFrame, limit: int = 5) -> DataFrame:
     consulted = placed.selectExpr(
         "id", "bucket", f"explode(sequence(1, size(visible) + {limit})) AS position"
     )
-    own = sets.selectExpr("id", "explode(visible) AS concept_id")
+    own = stage(sets.selectExpr("id", "explode(visible) AS concept_id"))
     scores = (
         consulted.join(stage(advice), ["bucket", "position"])
         .groupBy("id", "concept_id")

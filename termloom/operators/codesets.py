@@ -6,7 +6,7 @@ then by distance. A direct or lab test build takes its concepts as they are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies, has_entries
@@ -30,10 +30,14 @@ DETAIL_COLUMNS = (*DRUG_COLUMNS, "concept_attribute", "value")
 MEMBER_COLUMNS = ("root_concept_name", *CHILD_COLUMNS, *DETAIL_COLUMNS)
 CODE_SET_COLUMNS = ("set_id", "position", *MEMBER_COLUMNS)
 
+_VOCABULARY_KEY = "lower(child_vocabulary_id) AS vocabulary_key"
 
-def code_order() -> list[Column | str]:
-    """The order of a code set that was not expanded."""
-    return [F.lower("child_vocabulary_id"), F.lower("child_code"), "child_concept_id"]
+
+def number_by_code(members: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
+    """Number the members of sets that were not expanded: by vocabulary and code, ignoring case."""
+    keyed = members.selectExpr("*", _VOCABULARY_KEY, "lower(child_code) AS code_key")
+    order = ["vocabulary_key", "code_key", "child_concept_id"]
+    return skew.number_rows(keyed, [key], order, sizes=sizes)
 
 
 def described_codes(vocabulary: Vocabulary) -> DataFrame:
@@ -93,7 +97,7 @@ def build_hierarchical(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame
     if large is not None:
         codes = materialize(codes)
 
-    order = ["place", F.lower("child_vocabulary_id").desc(), "steps", "child_concept_id"]
+    order = ["place", F.desc("vocabulary_key"), "steps", "child_concept_id"]
     members = _first_paths(paths.follow(roots, codes, vocabulary).repartition("set_id"))
     code_sets = members.withColumn("position", skew.row_number_in(["set_id"], order))
     if large is not None:
@@ -106,8 +110,7 @@ def build_direct(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The direct and lab test code sets, ordered by vocabulary and code."""
     members = direct_members(requests, vocabulary)
     sizes = requests.selectExpr("set_id", "size(concept_ids) AS rows")
-    numbered = skew.number_rows(members, ["set_id"], code_order(), sizes=sizes)
-    return numbered.select(*CODE_SET_COLUMNS)
+    return number_by_code(members, "set_id", sizes).select(*CODE_SET_COLUMNS)
 
 
 def build_all(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -193,4 +196,4 @@ def _requested_roots(requests: DataFrame) -> DataFrame:
 def _first_paths(found: DataFrame) -> DataFrame:
     order = ["place", "steps", DESCENDANT]
     first = skew.top_rows(found, ["set_id", "child_concept_id"], order, limit=1)
-    return first.select("set_id", "place", "steps", *MEMBER_COLUMNS)
+    return first.selectExpr("set_id", "place", _VOCABULARY_KEY, "steps", *MEMBER_COLUMNS)

@@ -30,7 +30,7 @@ def set_codes(code_sets: DataFrame) -> DataFrame:
 
 def saved_set_codes(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The distinct codes that the members of each saved set have in the vocabulary."""
-    members = member_concepts(saved).join(_concept_codes(vocabulary), "concept_id")
+    members = stage(member_concepts(saved)).join(_concept_codes(vocabulary), "concept_id")
     return materialize(members.select("id", *CODE).distinct())
 
 

@@ -25,8 +25,8 @@ _MAX_PUSHED_LIMIT = 1000
 # Slices reach their tasks by hash, so it takes many of them to load all tasks alike.
 _SLICES_PER_TASK = 16
 
-# A table is broadcast only up to this many tasks' worth of rows.
-_MAX_BROADCAST_TASKS = 5
+# A join's hash table, broadcast or not, may hold up to this many tasks' worth of rows.
+_MAX_HASHED_TASKS = 5
 
 _TEXTS_PER_RUN = 10_000
 
@@ -130,12 +130,13 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     right_sizes: DataFrame | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """An inner or left equi-join that spreads the keys with the most output over many tasks.
 
     For each such key the longer side is cut into slices and the shorter side is copied to every
     slice. Both sides are counted first, so stage the ones that are costly to compute, or pass the
-    right one's :func:`group_sizes`.
+    right one's :func:`group_sizes`. ``strategy`` is the join hint for the salted right side.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a {how} join")
@@ -153,8 +154,7 @@ def salted_join(
     if hot is None:
         return left.join(right, keys, how)
 
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = F.least(F.ceil(F.col("rows") / _rows_per_task(left)), F.lit(partitions))
+    tasks = F.least(F.ceil(F.col("rows") / _rows_per_task(left)), F.lit(_shuffle_partitions(left)))
     slices = F.least(_SLICES_PER_TASK * tasks, F.greatest("_left", "_right"))
     # A copied row would come out unmatched from each empty slice, so an outer side is always cut.
     cut_left = F.lit(True) if how == "left" else F.col("_left") >= F.col("_right")
@@ -169,12 +169,12 @@ def salted_join(
 
     left, right = salted(left, F.col("_cut_left")), salted(right, ~F.col("_cut_left"))
     # A broadcast would leave each key's work in the few tasks that happen to scan its rows.
-    return left.hint("merge").join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small in rows as well as in compressed bytes."""
-    return is_small(table) and table.count() <= _MAX_BROADCAST_TASKS * _rows_per_task(table)
+    return is_small(table) and _fits_memory(table, table.count())
 
 
 def look_up(
@@ -188,7 +188,9 @@ def look_up(
         return rows.join(table, list(keys), how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    # If each task can hold its share of the table, the rows need not be sorted.
+    hashed = _fits_memory(table, table.count() / _shuffle_partitions(table))
+    return salted_join(rows, table, keys, how, strategy="shuffle_hash" if hashed else "merge")
 
 
 def join_in_order(text: Column | str, order: Column | str, separator: str) -> Column:
@@ -222,6 +224,14 @@ def _rows_per_task(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fits_memory(df: DataFrame, rows: float) -> bool:
+    return rows <= _MAX_HASHED_TASKS * _rows_per_task(df)
+
+
 def _hot_keys(sizes: DataFrame) -> DataFrame | None:
     """The largest keys whose ``rows`` are too many for one task, ready to broadcast."""
     oversized = sizes.where(F.col("rows") > _rows_per_task(sizes))

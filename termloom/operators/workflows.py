@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators import codesets, labs, paths, search
-from termloom.operators.skew import number_rows
 from termloom.sources.scratch import stage
 from termloom.vocabulary import Vocabulary
 
@@ -46,5 +45,5 @@ def labtest_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _build_picked(picked: DataFrame, key: str, note: str, vocabulary: Vocabulary) -> DataFrame:
     members = picked.join(paths.as_children(vocabulary.concept), "child_concept_id")
-    numbered = number_rows(members, [key], codesets.code_order())
+    numbered = codesets.number_by_code(members, key)
     return numbered.select(key, "position", *_CODE_COLUMNS, "concept_class_id", note)

@@ -69,8 +69,8 @@ def is_small(df: DataFrame) -> bool:
 def stage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` unless it is small enough to compute again.
 
-    Use it for results that are read twice, and for aggregated lookups. Spark broadcasts a staged
-    lookup if its measured size allows, and otherwise can split the skewed partitions of the join,
-    which it does not do while one side comes straight out of an aggregate.
+    Use it for results that are read twice, and for join sides that come out of an aggregate or a
+    large explode. Spark then broadcasts by the measured size instead of a poor estimate, and can
+    split the skewed partitions of the join, which it does not do directly behind an aggregate.
     """
     return df if is_small(df) else materialize(df)
