@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators import codesets, labs, paths, search
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize, stage
 from termloom.vocabulary import Vocabulary
 
 _CODE_COLUMNS = ("child_concept_id", "child_vocabulary_id", "child_code", "child_name")
@@ -16,7 +16,7 @@ def hierarchical_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFr
         *search.QUESTION, "std_concept_id AS root_concept_id", "search_result AS root_term"
     )
     picked = search.per_search(searches, roots).select("search_id", "root_concept_id", "root_term")
-    return paths.expand_roots(stage(picked), vocabulary).select(
+    return paths.expand_roots(materialize(picked), vocabulary).select(
         *picked.columns, "root_concept_name", *_CODE_COLUMNS
     )
 

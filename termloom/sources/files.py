@@ -63,3 +63,8 @@ class OwnFolder(Location):
     def remove(self) -> None:
         file_system, path = self._resolve()
         file_system.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)

@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Lineage is cut by writing Parquet and reading it back. Unlike cached blocks, these tables survive
-the loss of executors, and Spark knows their true size when it picks a join strategy.
+the loss of executors, and Spark knows their true size when it picks a join strategy. They are
+removed when the application ends, or earlier by a :func:`scratch_scope`.
 """
 
 import tempfile
@@ -17,6 +18,7 @@ SMALL_INPUT_BYTES = "spark.termloom.smallInputBytes"
 _DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -49,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once and continue from the written result, in another session if given."""
     spark = spark or df.sparkSession
-    table = OwnFolder(_scope.get() or shared_folder(spark), "table")
+    table = OwnFolder(_scope.get() or _application_folder(spark), "table")
     df.write.parquet(table.path)
     return spark.read.schema(df.schema).parquet(table.path)
 
@@ -74,3 +76,12 @@ def stage(df: DataFrame) -> DataFrame:
     split the skewed partitions of the join, which it does not do directly behind an aggregate.
     """
     return df if is_small(df) else materialize(df)
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = OwnFolder(shared_folder(spark), "scratch")
+        folder.remove_on_exit()
+        _application_folders[application] = folder
+    return _application_folders[application]
