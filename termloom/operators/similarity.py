@@ -1,24 +1,35 @@
-"""Finding, for each saved code set, a nearly identical one by another user."""
+"""Finding, for each saved code set, a nearly identical one by another user.
+
+With members in order of rarity, two similar sets must share one of their first few (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008), so sets meet on those members.
+Small bitmaps of the members then rule out most pairs inside the join, before any is shuffled
+(Sandes et al., "Bitmap Filter", 2020). Neither filter ever rejects a similar pair.
+"""
 
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.members import concept_id_lists
 from termloom.operators.skew import row_number_in, salted_join
 from termloom.sources.scratch import materialize, stage
 
-_BANDS = 6
-_HASHES_PER_BAND = 5
+# About so many of the sets with a given member are offered first, and so many times more in each
+# further wave.
+_FIRST_WAVE = 64
+_WAVE_GROWTH = 16
+
+_BITMAP_WORDS = range(4)
 
 
 def similar_sets(saved: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One partner for every set that has any whose Jaccard similarity reaches ``threshold``.
 
-    One partner is enough, so crowds of copies and near copies are never paired up: a first pass
-    compares each set with two delegates of each of its MinHash buckets. Only the sets that found
-    no partner there go through an exact prefix-filtered join, so that none is missed.
+    One partner is enough, so a crowd of near copies is never paired up. Candidates are offered in
+    growing waves, and a set stops looking once it has a partner. The last wave offers all that are
+    left, so none is missed. Exact copies take part as one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
@@ -29,76 +40,72 @@ def similar_sets(saved: DataFrame, threshold: float = 0.8) -> DataFrame:
         .selectExpr("*", "bigint(size(members)) AS size", "sha2(string(members), 256) AS content")
     ).where("size > 0")
     firsts = stage(copies.groupBy("content", "owner").agg(F.min("id").alias("id")))
-    sets = copies.join(firsts, "id", "left_semi")
+    prefixes = materialize(_prefixes(copies.join(_offered(firsts), "id"), ratio))
+
+    seekers, found = prefixes.drop("wave"), []
+    offers = prefixes.toDF("member", *(f"similar_{column}" for column in prefixes.columns[1:]))
+    for wave in range(1 + (prefixes.agg(F.max("wave")).first()[0] or 0)):
+        pairs = salted_join(seekers, offers.where(F.col("similar_wave") == wave), ["member"])
+        found.append(materialize(_best_partners(pairs, copies, ratio)))
+        seekers = seekers.join(found[-1], "id", "left_anti")
 
-    quick = materialize(_best_partners(_delegate_pairs(sets), copies, ratio))
-    remaining = sets.join(quick, "id", "left_anti")
-    thorough = _best_partners(_prefix_pairs(remaining, sets, ratio), copies, ratio)
-    partners = firsts.join(quick.unionByName(thorough), "id").drop("id")
+    partners = firsts.join(reduce(DataFrame.union, found), "id").drop("id")
     return copies.join(stage(partners), ["content", "owner"]).select(
         "id", "similar_id", "shared", "jaccard"
     )
 
 
-def _delegates(sets: DataFrame, group: str) -> DataFrame:
-    """A set of each group's first and last owner. If it has two owners, one differs from anyone."""
-    ends = F.array_distinct(F.array(*(end(F.struct("owner", "id")) for end in (F.min, F.max))))
-    return (
-        sets.groupBy(group)
-        .agg(ends.alias("ends"))
-        .selectExpr(group, "inline(ends) AS (similar_owner, similar_id)")
+def _offered(firsts: DataFrame) -> DataFrame:
+    """Of equal sets, offer those of two owners only. One of the two differs from any seeker's."""
+    ends = firsts.groupBy("content").agg(F.array(F.min("owner"), F.max("owner")).alias("ends"))
+    return firsts.join(stage(ends), "content").selectExpr(
+        "id", "array_contains(ends, owner) AS offered"
     )
 
 
-def _delegate_pairs(sets: DataFrame) -> DataFrame:
-    def band(number: int) -> str:
-        seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
-        minima = (f"array_min(transform(members, id -> xxhash64({seed}, id)))" for seed in seeds)
-        return f"xxhash64({', '.join(minima)})"
+def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each set's rarest members, how many are left from each on, and the wave that offers it."""
+    members = sets.selectExpr("id", "owner", "size", "offered", "explode(members) AS member")
+    place_in_queue = "(pmod(xxhash64(id), 1e9) + 1) / 1e9 * count"
+    wave = f"greatest(0, ceil(log({_WAVE_GROWTH}, {place_in_queue} / {_FIRST_WAVE})))"
+    # A set's members come out of one stored value, so they are known to fit into one task.
+    rest = F.col("size") - row_number_in(["id"], ["count", "member"]) + 1
+    return (
+        members.join(materialize(members.groupBy("member").count()), "member")
+        .select("*", rest.alias("rest"), *map(_bitmap_word, _BITMAP_WORDS))
+        .where(f"rest * {ratio.denominator} >= size * {ratio.numerator}")
+        .withColumn("wave", F.expr(f"if(offered, {wave}, NULL)"))
+        .drop("offered", "count")
+    )
 
-    keys = ", ".join(["xxhash64(content)", *map(band, range(_BANDS))])
-    buckets = stage(sets.selectExpr("id", "owner", f"explode(array({keys})) AS bucket"))
-    pairs = buckets.join(stage(_delegates(buckets, "bucket")), "bucket")
-    return pairs.where("owner != similar_owner")
 
+def _bitmap_word(word: int) -> Column:
+    """Each member flips one bit, so two sets differ in no more bits than members."""
+    bit = f"pmod(hash(member), {64 * len(_BITMAP_WORDS)})"
+    flip = f"if({bit} DIV 64 = {word}, shiftleft(1L, {bit} % 64), 0)"
+    return F.expr(f"bit_xor({flip}) OVER (PARTITION BY id) AS bits_{word}")
 
-def _prefix_pairs(probes: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pairs that share one of their rarest members early enough to be similar.
 
-    With members in order of rarity, the first one that two sets share bounds their overlap by what
-    follows it in either set (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008).
-    """
-    least, whole = ratio.numerator, ratio.denominator
-    members = sets.selectExpr("id", "owner", "size", "explode(members) AS member")
-    frequencies = stage(members.groupBy("member").count())
-    prefixes = materialize(
-        members.join(frequencies, "member")
-        .withColumn("rest", F.col("size") - row_number_in(["id"], ["count", "member"]) + 1)
-        .where(f"rest * {whole} >= size * {least}")
-        .drop("count")
-    )
-    others = prefixes.withColumnsRenamed(
-        {column: f"similar_{column}" for column in ("id", "owner", "size", "rest")}
-    ).join(_delegates(sets, "content"), "similar_id", "left_semi")
-    return salted_join(prefixes.join(probes, "id", "left_semi"), others, ["member"]).where(
-        f"""owner != similar_owner
-        AND least(rest, similar_rest) * {least + whole} >= (size + similar_size) * {least}"""
-    )
+def _best_partners(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Measure the pairs that can still overlap enough, and keep each set's most similar one."""
 
+    def is_enough(overlap: str) -> str:
+        least, whole = ratio.numerator, ratio.denominator
+        return f"{overlap} * {least + whole} >= both_sizes * {least}"
 
-def _best_partners(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Measure the candidate pairs exactly and keep each set's most similar qualifying one."""
-    others = sets.selectExpr("id AS similar_id", "members AS similar_members")
+    differences = " + ".join(f"bit_count(bits_{n} ^ similar_bits_{n})" for n in _BITMAP_WORDS)
+    most_shared = f"least(rest, similar_rest, (both_sizes - ({differences})) DIV 2)"
+    jaccard = "shared / (both_sizes - shared) AS jaccard"
     return (
-        pairs.select("id", "similar_id")
+        pairs.withColumn("both_sizes", F.expr("size + similar_size"))
+        .where(f"{is_enough(most_shared)} AND owner != similar_owner")
+        .select("id", "similar_id", "both_sizes")
         .distinct()
         .join(sets.select("id", "members"), "id")
-        .join(others, "similar_id")
+        .join(sets.selectExpr("id AS similar_id", "members AS similar_members"), "similar_id")
         .withColumn("shared", F.expr("bigint(size(array_intersect(members, similar_members)))"))
-        .withColumn("either", F.expr("size(members) + size(similar_members) - shared"))
-        .where(f"shared * {ratio.denominator} >= either * {ratio.numerator}")
+        .where(is_enough("shared"))
         .groupBy("id")
-        .agg(F.expr("max(struct(shared / either AS jaccard, similar_id, shared)) AS best"))
+        .agg(F.expr(f"max(struct({jaccard}, similar_id, shared)) AS best"))
         .select("id", "best.*")
     )

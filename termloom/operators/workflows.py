@@ -23,9 +23,14 @@ def hierarchical_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFr
 
 def direct_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Put all filtered hits of each search into its cart, and build exactly those concepts."""
-    results = search.refine_results(search.search_concepts(searches, vocabulary))
-    picked = results.groupBy("cart_id", F.col("searched_concept_id").alias("child_concept_id")).agg(
-        F.min("search_id").alias("first_search_id")
+    # A search that repeats an earlier one of its cart adds nothing.
+    firsts = searches.groupBy("cart_id", *search.QUESTION, "filters").agg(
+        F.min("search_id").alias("search_id")
+    )
+    picked = (
+        search.refine_results(search.search_concepts(stage(firsts), vocabulary))
+        .groupBy("cart_id", F.col("searched_concept_id").alias("child_concept_id"))
+        .agg(F.min("search_id").alias("first_search_id"))
     )
     return _build_picked(picked, "cart_id", "first_search_id", vocabulary)
 

@@ -148,7 +148,8 @@ def test_versions_skip_unreadable_sets_and_start_with_undated_ones(spark, tables
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_every_set_with_a_similar_one_gets_a_true_partner(splitting_spark, tables, threshold):
+def test_similar_sets_equal_comparing_all_pairs(splitting_spark, tables, monkeypatch, threshold):
+    monkeypatch.setattr("termloom.operators.similarity._FIRST_WAVE", 2)
     rng = random.Random(11)
     families = [rng.sample(range(300), rng.randint(1, 40)) for _ in range(25)]
     members = {n: {one for one in rng.choice(families) if rng.random() < 0.85} for n in range(200)}
