@@ -25,10 +25,9 @@ def has_entries(values: Column | str) -> Column:
     return F.coalesce(F.size(values) > 0, F.lit(False))
 
 
-def among_chosen(value: Column | str, chosen: Column | str) -> Column:
-    """The value is in the list. A null or empty list allows everything."""
-    value = F.col(value) if isinstance(value, str) else value
-    return ~has_entries(chosen) | F.array_contains(chosen, value)
+def among_chosen(value: str, chosen: str) -> Column:
+    """The value is in the chosen list. A null or empty list allows everything."""
+    return ~has_entries(chosen) | F.array_contains(chosen, F.col(value))
 
 
 def equals_chosen(value: str, chosen: str) -> Column:

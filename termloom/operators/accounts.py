@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies, too_long
@@ -94,7 +94,7 @@ def upsert_preferences(profiles: DataFrame, actions: DataFrame) -> DataFrame:
     )
     schema = f"STRUCT<{', '.join(f'{field}: STRING' for field in _PREFERENCE_FIELDS)}>"
 
-    def last_supplied(field: str):
+    def last_supplied(field: str) -> Column:
         # A stored value has no time, which sorts before the time of any change.
         value = F.col(f"supplied.{field}")
         dated = F.when(value.isNotNull(), F.struct("acted_at", "action_id", value.alias("value")))

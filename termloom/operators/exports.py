@@ -51,6 +51,8 @@ def sql_clauses(code_sets: DataFrame, codes_per_clause: int = 1000) -> DataFrame
 
     For sets too large for one value, and for databases that limit the length of an IN list.
     """
+    if codes_per_clause < 1:
+        raise ValueError("a clause needs room for at least one code")
     keys = ["set_id", "child_vocabulary_id"]
     codes = code_sets.select(*keys, "position", "child_code")
     codes = number_rows(codes, keys, ["position"], "row")

@@ -8,9 +8,9 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from termloom.functions import parsing
 from termloom.functions.checks import first_that_applies, too_long
-from termloom.operators.skew import use_all_cores
+from termloom.operators.skew import look_up, use_all_cores
 from termloom.schemas import MAX_LENGTHS, TABLE_SCHEMAS, VOCABULARY_KEYS
-from termloom.sources.release import RELEASE_FILES
+from termloom.sources.scratch import stage
 
 QUOTING_RULES = ("toggle", "csv")
 
@@ -32,13 +32,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return split.withColumn("field_count", F.size("fields"))
 
 
-def data_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The lines of one table's files, without their headers."""
-    return lines.where((F.col("file_name") == RELEASE_FILES[table]) & (F.col("line_no") != 1))
-
-
 def check_lines(lines: DataFrame, table: str, quoting: str = "toggle") -> DataFrame:
-    """A table's lines, each with its typed ``row`` and the ``reason`` if it is malformed.
+    """A table's lines after the headers, with their typed ``row`` and a ``reason`` if malformed.
 
     Fields bind by position. With ``quoting='csv'``, quotes inside a field are kept.
     """
@@ -54,7 +49,7 @@ def check_lines(lines: DataFrame, table: str, quoting: str = "toggle") -> DataFr
         for place, column in enumerate(columns)
     }
     return (
-        use_all_cores(data_lines(lines, table), "line_id")
+        use_all_cores(lines.where("line_no != 1"), "line_id")
         .withColumn("fields", fields)
         .withColumns(texts)
         .withColumn("row", F.struct(*map(_typed, columns)))
@@ -63,20 +58,30 @@ def check_lines(lines: DataFrame, table: str, quoting: str = "toggle") -> DataFr
 
 
 def latest_lines(checked: DataFrame, table: str) -> DataFrame:
-    """The ``line_id`` and ``row`` of the last well-formed line for each key."""
+    """Per key: how many ``lines`` are well-formed, and the last one's id and ``row``."""
     return (
         checked.where("reason IS NULL")
         .groupBy(*(f"row.{column}" for column in VOCABULARY_KEYS[table]))
-        .agg(F.max("line_id").alias("line_id"), F.max_by("row", "line_id").alias("row"))
-        .select("line_id", "row")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("line_id").alias("last_line_id"),
+            F.max_by("row", "line_id").alias("row"),
+        )
+        .select("lines", "last_line_id", "row")
     )
 
 
-def rejected_lines(checked: DataFrame, latest: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame, latest: DataFrame, table: str) -> DataFrame:
     """The lines that gave no row, because they are malformed or a later line has their key."""
-    return checked.join(latest, "line_id", "left_anti").select(
-        *_LINE_COLUMNS, F.expr("coalesce(reason, 'superseded') AS reason")
+    key = VOCABULARY_KEYS[table]
+    key_fields = [f"row.{column}" for column in key]
+    contested = stage(latest.where("lines > 1").select(*key_fields, "last_line_id"))
+    superseded = (
+        look_up(checked.where("reason IS NULL").select(*_LINE_COLUMNS, *key_fields), contested, key)
+        .where("line_id < last_line_id")
+        .selectExpr(*_LINE_COLUMNS, "'superseded' AS reason")
     )
+    return checked.where("reason IS NOT NULL").select(*superseded.columns).union(superseded)
 
 
 def load_report(table: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:

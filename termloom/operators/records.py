@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.mapping import standard_concepts_by_code
 from termloom.operators.members import member_concepts
-from termloom.operators.skew import fits_broadcast, look_up, use_all_cores
+from termloom.operators.skew import fits_broadcast, look_up
 from termloom.sources.scratch import materialize, stage
 from termloom.vocabulary import Vocabulary
 
@@ -36,13 +36,13 @@ def saved_set_codes(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def tag_records(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Each record once for every set that has exactly its vocabulary and code."""
-    return look_up(use_all_cores(records), codes, CODE).select("set_id", *records.columns)
+    return look_up(records, codes, CODE).select("set_id", *records.columns)
 
 
 def standardize_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each record once per standard concept of its code, or once with nulls if it has none."""
     standard = materialize(standard_concepts_by_code(vocabulary))
-    translated = look_up(use_all_cores(records), standard, CODE, "left")
+    translated = look_up(records, standard, CODE, "left")
     return translated.select(*records.columns, *standard.drop(*CODE).columns)
 
 

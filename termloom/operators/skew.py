@@ -30,16 +30,16 @@ _MAX_HASHED_TASKS = 5
 
 _TEXTS_PER_RUN = 10_000
 
-# Spark does not cut a scan into splits smaller than this.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# A table with less than this per core may have too few splits or row groups to occupy them all.
+_BYTES_PER_CORE = 16 * 1024 * 1024
 
 Order = Sequence[Column | str]
 
 
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread an input with fewer splits than there are cores ahead of costly work per row."""
+    """Spread a modest input over all cores ahead of costly work per row. ``keys`` are unique."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or input_bytes(df) >= cores * _MIN_SPLIT_BYTES:
+    if input_bytes(df) >= cores * _BYTES_PER_CORE:
         return df
     return df.repartition(cores, *keys)
 

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 def parse_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw pipe-delimited lines of a release into fields, as the loaders do."""
-    return loading.split_lines(Release(spark, data_dir).lines)
+    return loading.split_lines(Release(spark, data_dir).lines())
 
 
 def load_concept(
@@ -66,9 +66,7 @@ def merge_vocabulary_update(
     """
     stored, release = Catalog(spark, data_dir), Release(spark, update_dir or data_dir)
     with Catalog.for_output(spark, output_dir).commit() as commit:
-        updates = {
-            table: _validate(release, table, quoting, commit)[0] for table in RELEASE_FILES
-        }
+        updates = {table: _validate(release, table, quoting, commit)[0] for table in RELEASE_FILES}
         changes = commit.replace(
             "concept_changes", loading.merge_concepts(stored["concept"], updates.pop("concept"))
         )
@@ -83,7 +81,7 @@ def update_impact_on_saved_sets(
 ) -> DataFrame:
     """List the members of saved sets that a release would retire, rename or move."""
     tables, release = Catalog(spark, data_dir), Release(spark, update_dir or data_dir)
-    checked = loading.check_lines(release.lines, "concept", quoting)
+    checked = loading.check_lines(release.lines("concept"), "concept", quoting)
     latest = loading.latest_lines(materialize(checked.drop("line")), "concept")
     return revisions.update_impact(
         tables["saved_code_sets"], tables["concept"], latest.select("row.*")
@@ -94,9 +92,9 @@ def _validate(
     release: Release, table: str, quoting: str, commit: Commit
 ) -> tuple[DataFrame, DataFrame]:
     """Parse a table's lines once and store the rejected ones. Returns the rows and the rejects."""
-    checked = materialize(loading.check_lines(release.lines, table, quoting))
+    checked = materialize(loading.check_lines(release.lines(table), table, quoting))
     latest = stage(loading.latest_lines(checked, table))
-    rejected = commit.replace(f"{table}_rejects", loading.rejected_lines(checked, latest))
+    rejected = commit.replace(f"{table}_rejects", loading.rejected_lines(checked, latest, table))
     return latest.select("row.*"), rejected
 
 

@@ -1,8 +1,6 @@
 """Delivered files as tables: the lines of vocabulary releases and the lab lookup files."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.sources.catalog import Catalog
@@ -14,36 +12,38 @@ RELEASE_FILES = {
     "concept_ancestor": "CONCEPT_ANCESTOR.csv",
     "concept_relationship": "CONCEPT_RELATIONSHIP.csv",
 }
-_RELEASE_FILE_OPTIONS = {
-    "recursiveFileLookup": True,
-    "pathGlobFilter": "{" + ",".join(RELEASE_FILES.values()) + "}",
-}
 
 
 class Release:
     """A folder with a ``release_lines`` table, or else with the delimited files at any depth."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        tables = Catalog(spark, folder)
-        self._table = tables.get("release_lines")
-        self._spark, self._paths, self._options = spark, [folder], _RELEASE_FILE_OPTIONS
-        if self._table is not None:
-            self._paths, self._options = tables.paths("release_lines"), {}
+        self._spark, self._folder = spark, str(folder)
+        self._tables = Catalog(spark, folder)
+        self._is_table = "release_lines" in self._tables
+        if not self._is_table and not self._files("text", *RELEASE_FILES).inputFiles():
+            raise FileNotFoundError(f"no vocabulary files in {folder}")
 
     def fingerprint(self) -> int:
         """A digest that changes when a delivered file is added or replaced."""
-        files = self._spark.read.load(self._paths, format="binaryFile", **self._options)
+        if self._is_table:
+            files = self._spark.read.load(self._tables.paths("release_lines"), "binaryFile")
+        else:
+            files = self._files("binaryFile", *RELEASE_FILES)
         return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """All lines in the shape of ``release_lines``."""
-        if self._table is not None:
-            return self._table
-        text = self._spark.read.text(self._paths, lineSep="\n", **self._options)
-        if not text.inputFiles():
-            raise FileNotFoundError(f"no vocabulary files in {self._paths[0]}")
-        return _number_lines(text)
+    def lines(self, table: str | None = None) -> DataFrame:
+        """The lines of one table's files, or all, in the shape of ``release_lines``."""
+        if not self._is_table:
+            return _number_lines(self._files("text", *([table] if table else RELEASE_FILES)))
+        lines = self._tables["release_lines"]
+        return lines.where(F.col("file_name") == RELEASE_FILES[table]) if table else lines
+
+    def _files(self, source: str, *tables: str) -> DataFrame:
+        names = "{" + ",".join(RELEASE_FILES[table] for table in tables) + "}"
+        return self._spark.read.load(
+            self._folder, source, pathGlobFilter=names, recursiveFileLookup=True, lineSep="\n"
+        )
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         )
     )
 
-    def shift(scope: str):
+    def shift(scope: str) -> Column:
         running = F.sum("size").over(Window.partitionBy(scope).orderBy("path", "split"))
         return running - F.col("size") - F.col("first_serial") + 1
 

@@ -17,6 +17,9 @@ from termloom.sources.files import Location, OwnFolder
 SMALL_INPUT_BYTES = "spark.termloom.smallInputBytes"
 _DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
+# Small row groups let many tasks share the reading of what one task wrote.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, OwnFolder] = {}
 
@@ -52,7 +55,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once and continue from the written result, in another session if given."""
     spark = spark or df.sparkSession
     table = OwnFolder(_scope.get() or _application_folder(spark), "table")
-    df.write.parquet(table.path)
+    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(table.path)
     return spark.read.schema(df.schema).parquet(table.path)
 
 
