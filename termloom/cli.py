@@ -64,7 +64,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=description.replace("``", ""),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -70,6 +70,7 @@ def unmapped_codes(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             "if(known, NULL, repair) AS likely_concept_id",
         )
     )
+    # The record id is there to vary the salt of one person's many records.
     return (
         look_up(records.select(*CODE, "person_id", "record_id"), unmapped, CODE)
         .groupBy(*unmapped.columns)
