@@ -144,28 +144,34 @@ def salted_join(
     if is_small(left) and is_small(right):
         return left.join(right, keys, how)
     if right_sizes is None:
-        right_sizes = group_sizes(right, keys)
+        right_sizes = right.selectExpr(*keys, "1 AS rows")
+    # A key without a partner, null included, still has to be shuffled, and so counts as well.
     hot = _hot_keys(
-        group_sizes(left, keys)
-        .withColumnRenamed("rows", "_left")
-        .join(right_sizes.withColumnRenamed("rows", "_right"), keys, how)
-        .withColumn("rows", F.expr("double(_left) * coalesce(_right, 1)"))
+        left.selectExpr(*keys, "1 AS _left", "0 AS _right")
+        .union(right_sizes.selectExpr(*keys, "0", "rows"))
+        .groupBy(*keys)
+        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+        .withColumn("rows", F.expr("double(greatest(_left, 1)) * greatest(_right, 1)"))
     )
     if hot is None:
         return left.join(right, keys, how)
 
-    tasks = F.least(F.ceil(F.col("rows") / _rows_per_task(left)), F.lit(_shuffle_partitions(left)))
-    slices = F.least(_SLICES_PER_TASK * tasks, F.greatest("_left", "_right"))
     # A copied row would come out unmatched from each empty slice, so an outer side is always cut.
-    cut_left = F.lit(True) if how == "left" else F.col("_left") >= F.col("_right")
-    plan = hot.select(*keys, slices.alias("_slices"), cut_left.alias("_cut_left"))
+    cut_left = "_left > 0" if how == "left" else "_left >= _right"
+    tasks = f"least(ceil(rows / {_rows_per_task(left)}), {_shuffle_partitions(left)})"
+    plan = hot.selectExpr(
+        *(f"{key} AS _hot_{key}" for key in keys),
+        f"{cut_left} AS _cut_left",
+        f"least({_SLICES_PER_TASK} * {tasks}, if({cut_left}, _left, _right)) AS _slices",
+    )
+    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
 
     def salted(side: DataFrame, is_cut: Column) -> DataFrame:
         # The salt depends on a row's content alone, so a retried task sends it to the same slice.
         own_slice = F.array(F.pmod(F.xxhash64(*side.columns), "_slices"))
         every_slice = F.expr("sequence(0L, coalesce(_slices, 1) - 1)")
         salt = F.explode(F.when(is_cut, own_slice).otherwise(every_slice))
-        return side.join(plan, keys, "left").select(*side.columns, salt.alias("_salt"))
+        return side.join(plan, is_hot, "left").select(*side.columns, salt.alias("_salt"))
 
     left, right = salted(left, F.col("_cut_left")), salted(right, ~F.col("_cut_left"))
     # A broadcast would leave each key's work in the few tasks that happen to scan its rows.

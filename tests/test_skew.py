@@ -19,9 +19,9 @@ def skewed(splitting_spark):
     )
 
 
-def largest_share(df):
-    """The share of key 0's rows that its busiest task returns."""
-    placed = df.withColumn("task", F.spark_partition_id()).where("key = 0").collect()
+def largest_share(df, hot="key = 0"):
+    """The share of the hot key's rows that its busiest task returns."""
+    placed = df.withColumn("task", F.spark_partition_id()).where(hot).collect()
     return max(Counter(row.task for row in placed).values()) / len(placed)
 
 
@@ -49,6 +49,15 @@ def test_a_salted_join_equals_a_plain_one(splitting_spark, skewed, how, hot_side
         assert largest_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_hot_key_without_a_partner_is_spread_too(splitting_spark, skewed, hot_key):
+    left = skewed.withColumn("key", F.expr(f"if(key = 0, {hot_key}, key)"))
+    right = splitting_spark.range(3000).selectExpr("nullif(id DIV 30, 0) AS key", "id AS other")
+    joined = skew.salted_join(left, right, ["key"], "left")
+    assert rows_of(joined) == rows_of(left.join(right, "key", "left"))
+    assert largest_share(joined, f"key <=> {hot_key}") < 0.4
+
+
 def test_concatenation_keeps_the_order_across_runs(splitting_spark):
     rows = splitting_spark.range(25_000).repartition(5).selectExpr("1 AS key", "id * 3 AS position")
     joined = skew.concat_by_position(rows, ["key"], F.col("position").cast("string"), ",")
