@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import letter_runs, strip
 from termloom.operators.search import MIN_TERM_LENGTH
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 
 _FRAGMENT_WIDTHS = (4, 6)
 
@@ -46,7 +46,7 @@ def predict_domains(terms: DataFrame, votes: DataFrame) -> DataFrame:
     words = terms.select("term").distinct().withColumn("word", F.explode(_words(F.col("term"))))
     return (
         _features(words)
-        .join(stage(votes), "feature")
+        .join(materialize(votes), "feature")
         .groupBy("term", "domain_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("term")
@@ -64,7 +64,7 @@ def accuracy(predictions: DataFrame, searches: DataFrame, concept: DataFrame) ->
         searches.where(~F.col("term").rlike("[0-9]"))
         .select("search_id", "term", "domain_type")
         .distinct()
-        .join(stage(domains), "domain_type", "left_semi")
+        .join(materialize(domains), "domain_type", "left_semi")
         .join(predictions, "term")
         .selectExpr("predicted_domain = domain_type AS hit")
         .selectExpr("count(*) AS searches", "count_if(hit) AS hits", "avg(int(hit)) AS accuracy")

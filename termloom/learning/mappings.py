@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_valid
 from termloom.operators.skew import top_rows, use_all_cores
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import MAPS_TO, Vocabulary
 
 # Every tenth mapped source is kept out of training, to measure the suggestions on.
@@ -43,10 +43,10 @@ def suggest_mappings(vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
     win and the work stays linear however many names look alike. A source that shares no word with
     any target gets the one that its domain maps to most often, with a score of 0.
     """
-    mappings = stage(known_mappings(vocabulary))
+    mappings = materialize(known_mappings(vocabulary))
     training = mappings.where("NOT held_out")
     wanted = _sources(vocabulary).join(training, "concept_id", "left_anti")
-    targets = stage(_words(_standard(vocabulary)))
+    targets = materialize(_words(_standard(vocabulary)))
     weights = materialize(_word_weights(_words(_sources(vocabulary)), targets, training))
 
     offers = _word_subsets(targets, weights).selectExpr(
@@ -55,13 +55,13 @@ def suggest_mappings(vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
     lightest = top_rows(offers, ["subset"], ["target_total", "suggested_concept_id"], limit)
     scores = (
         _word_subsets(_words(wanted), weights)
-        .join(stage(lightest), "subset")
+        .join(materialize(lightest), "subset")
         .groupBy("concept_id", "suggested_concept_id")
         .agg(F.expr("max(shared / (total + target_total - shared)) AS score"))
     )
     order = [F.desc("score"), "suggested_concept_id"]
     return (
-        wanted.join(stage(_usual_targets(vocabulary, training)), "domain_id")
+        wanted.join(materialize(_usual_targets(vocabulary, training)), "domain_id")
         .join(top_rows(scores, ["concept_id"], order, limit, "rank"), "concept_id", "left")
         .join(mappings.select("concept_id", "held_out").distinct(), "concept_id", "left")
         .selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.members import concept_id_lists
 from termloom.operators.skew import number_rows, top_rows
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 
 # Every fifth set that is large enough hides one member, to measure the proposals on.
 _HELD_OUT = "size(concept_ids) >= 5 AND id % 5 = 0"
@@ -46,7 +46,7 @@ def recommend_members(sets: DataFrame, limit: int = 5) -> DataFrame:
     )
     crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     # Whole numbers add up to the same total in any order.
-    advice = ranking.join(stage(crowds), "bucket").selectExpr(
+    advice = ranking.join(materialize(crowds), "bucket").selectExpr(
         "bucket", "position", "concept_id", "count * 1000000 DIV crowd AS vote"
     )
 
@@ -54,9 +54,9 @@ def recommend_members(sets: DataFrame, limit: int = 5) -> DataFrame:
     consulted = placed.selectExpr(
         "id", "bucket", f"explode(sequence(1, size(visible) + {limit})) AS position"
     )
-    own = stage(sets.selectExpr("id", "explode(visible) AS concept_id"))
+    own = materialize(sets.selectExpr("id", "explode(visible) AS concept_id"))
     scores = (
-        consulted.join(stage(advice), ["bucket", "position"])
+        consulted.join(materialize(advice), ["bucket", "position"])
         .groupBy("id", "concept_id")
         .agg((F.sum("vote") / (1e6 * len(_HASHES_PER_BUCKET))).alias("score"))
         .join(own, ["id", "concept_id"], "left_anti")
@@ -72,7 +72,7 @@ def hit_rate(proposals: DataFrame, sets: DataFrame) -> DataFrame:
     shown = sets.selectExpr("explode(visible) AS concept_id").distinct()
     return (
         sets.selectExpr("id", "hidden AS concept_id")
-        .join(stage(shown), "concept_id", "left_semi")
+        .join(materialize(shown), "concept_id", "left_semi")
         .join(proposals, ["id", "concept_id"], "left")
         .selectExpr("rank IS NOT NULL AS hit")
         .selectExpr("count(*) AS held_out", "count_if(hit) AS hits", "avg(int(hit)) AS hit_rate")

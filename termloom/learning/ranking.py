@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termloom.functions.times import time_slot
 from termloom.operators.requests import list_entries
 from termloom.operators.skew import row_number_in
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 
 # A result counts as picked if it enters the search's cart within this time.
 _PICK_DELAY = "INTERVAL 30 MINUTES"
@@ -38,10 +38,10 @@ def label_results(results: DataFrame, edits: DataFrame) -> DataFrame:
     only training carts other than the search's own, so that no label leaks into a feature.
     """
     adds = list_entries(edits.where("action = 'cart_add'"), "cart_id", "acted_at")
-    adds = stage(adds.withColumnRenamed("concept_id", "searched_concept_id"))
+    adds = materialize(adds.withColumnRenamed("concept_id", "searched_concept_id"))
     item = ["cart_id", "searched_concept_id"]
-    training_items = stage(adds.where(f"NOT {_HELD_OUT}").select(*item).distinct())
-    popularity = stage(training_items.groupBy("searched_concept_id").count())
+    training_items = materialize(adds.where(f"NOT {_HELD_OUT}").select(*item).distinct())
+    popularity = materialize(training_items.groupBy("searched_concept_id").count())
     described = (
         _flag_picks(results, adds, item)
         .join(popularity, "searched_concept_id", "left")
@@ -130,6 +130,6 @@ def _flag_picks(results: DataFrame, adds: DataFrame, item: list[str]) -> DataFra
         OR first_in_next <= searched_at + {_PICK_DELAY}, false)"""
     return (
         results.withColumn("slot", time_slot("searched_at", _PICK_DELAY))
-        .join(stage(nearby), [*item, "slot"], "left")
+        .join(materialize(nearby), [*item, "slot"], "left")
         .withColumn("picked", F.expr(picked))
     )

@@ -10,7 +10,7 @@ from termloom.functions.checks import first_that_applies, too_long
 from termloom.functions.parsing import parse_json
 from termloom.functions.scope import any_of
 from termloom.functions.text import is_filled
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 
 _PROFILE_FIELDS = ("email", "display_name", "preferences")
 _PREFERENCE_FIELDS = ("default_domain", "theme")
@@ -21,7 +21,7 @@ def flag_known_users(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     known = profiles.selectExpr("lower(user_id) AS user_id", "true AS known_user").distinct()
     return (
         rows.withColumn("user_id", F.lower("user_id"))
-        .join(stage(known), "user_id", "left")
+        .join(materialize(known), "user_id", "left")
         .selectExpr(*rows.columns, "known_user IS NOT NULL AS known_user")
     )
 
@@ -60,7 +60,7 @@ def check_addresses(changes: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(F.min_by("user_id", "action_id").alias("user_id"))
         .join(holders, "address", "left_anti")
     )
-    owners = stage(holders.unionByName(claimants).withColumn("owns", F.lit(True)))
+    owners = materialize(holders.unionByName(claimants).withColumn("owns", F.lit(True)))
     reason = F.expr("coalesce(reason, if(owns, NULL, 'address_taken'))")
     checked = changes.join(owners, ["address", "user_id"], "left").withColumn("reason", reason)
     return checked.select(*changes.columns)
@@ -136,7 +136,7 @@ def deleted_users(actions: DataFrame, profiles: DataFrame) -> DataFrame:
     """The users who have a profile and asked for its deletion, as ``deleted_user``."""
     asked = actions.where("action = 'delete_user'").selectExpr("lower(user_id) AS deleted_user")
     known = profiles.selectExpr("lower(user_id) AS deleted_user")
-    return stage(asked.distinct().join(known, "deleted_user", "left_semi"))
+    return materialize(asked.distinct().join(known, "deleted_user", "left_semi"))
 
 
 def without_users(table: DataFrame, deleted: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from termloom.functions.checks import too_long
 from termloom.functions.scope import any_of
 from termloom.schemas import TABLE_SCHEMAS, VOCABULARY_KEYS
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 
 UNIQUE_KEYS = {
     **VOCABULARY_KEYS,
@@ -83,7 +83,7 @@ def _repeats(table: DataFrame, *key: str) -> DataFrame:
 def _orphans(table: DataFrame, pointers: tuple[str, ...], parent_keys: DataFrame) -> DataFrame:
     """Distinct values are checked first, so the rows meet only the few that point nowhere."""
     values = table.selectExpr(f"explode(array({', '.join(pointers)})) AS key").distinct()
-    dangling = stage(values.join(parent_keys, "key", "left_anti"))
+    dangling = materialize(values.join(parent_keys, "key", "left_anti"))
     flags = [f"dangling_{number}" for number in range(len(pointers))]
     for pointer, flag in zip(pointers, flags):
         table = table.join(dangling.toDF(flag), F.expr(f"{pointer} = {flag}"), "left")

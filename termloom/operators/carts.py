@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.requests import list_entries
 from termloom.operators.skew import number_rows
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 ITEM_COLUMNS = (
@@ -80,8 +80,8 @@ def remaining_items(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     adds = list_entries(edits.where("action = 'cart_add'"), "cart_id", "moment")
     effective = (
-        adds.join(stage(clears), "cart_id", "left")
-        .join(stage(removals), item, "left")
+        adds.join(materialize(clears), "cart_id", "left")
+        .join(materialize(removals), item, "left")
         .where("coalesce(moment > greatest(cleared, removed), true)")
         .groupBy(*item)
         .agg(F.min("moment").alias("moment"))
@@ -105,7 +105,7 @@ def cart_membership(searches: DataFrame, results: DataFrame, items: DataFrame) -
 
     ``searches`` has one row per ``search_id`` with its ``cart_id``, which ``results`` carries too.
     """
-    held = stage(items.select("cart_id", "hierarchy_concept_id").distinct())
+    held = materialize(items.select("cart_id", "hierarchy_concept_id").distinct())
     for workflow in SEARCH_WORKFLOWS:
         column = _ITEM_SOURCES[workflow][0]
         flags = held.selectExpr("cart_id", f"hierarchy_concept_id AS {column}", f"1 AS {workflow}")

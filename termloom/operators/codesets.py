@@ -22,7 +22,7 @@ from termloom.operators.requests import (
     hierarchical_requests,
     list_entries,
 )
-from termloom.sources.scratch import is_small, materialize
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 DRUG_COLUMNS = ("combinationyesno", "dose_form", "dfg_name")
@@ -91,9 +91,8 @@ def build_hierarchical(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame
     Sets are sized beforehand. An ordinary one is deduplicated and numbered after a single shuffle,
     and one too large for a task is spread over many.
     """
-    roots, large, codes = _requested_roots(requests), None, described_codes(vocabulary)
-    if not (is_small(roots) and is_small(codes)):
-        roots, large = skew.split_hot_groups(roots, paths.path_bounds(roots, "set_id", vocabulary))
+    roots, codes = _requested_roots(requests), described_codes(vocabulary)
+    roots, large = skew.split_hot_groups(roots, paths.path_bounds(roots, "set_id", vocabulary))
     if large is not None:
         codes = materialize(codes)
 

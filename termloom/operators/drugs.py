@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies
 from termloom.policy import Policy
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import HAS_DOSE_FORM, MAPS_TO, Vocabulary
 
 
@@ -30,7 +30,7 @@ def dose_forms(vocabulary: Vocabulary) -> DataFrame:
         .join(edges.select("dose_form_id").distinct(), "dose_form_id")
         .withColumn("dfg_name", dose_form_group(F.col("dose_form"), vocabulary.policy))
     )
-    labelled = edges.join(stage(forms), "dose_form_id", "left")
+    labelled = edges.join(materialize(forms), "dose_form_id", "left")
     return labelled.select("concept_id", "dose_form_id", "dose_form", "dfg_name")
 
 
@@ -64,7 +64,7 @@ def combination_flags(vocabulary: Vocabulary) -> DataFrame:
     return (
         vocabulary.edges(MAPS_TO, "source_concept_id", "target_concept_id")
         .join(sources, "source_concept_id")
-        .join(stage(counts), "target_concept_id", "left")
+        .join(materialize(counts), "target_concept_id", "left")
         .select(
             "source_concept_id",
             "target_concept_id",

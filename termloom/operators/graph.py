@@ -4,6 +4,7 @@ Each needs a number of passes that is logarithmic in the longest path, and ends
 pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.skew import salted_join
-from termloom.sources.scratch import materialize, stage
+from termloom.operators.skew import look_up, rows_per_task, salted_join
+from termloom.sources.scratch import materialize
 
 _PAIR = ["source", "target"]
 
@@ -75,10 +76,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Analysis", 2020).
     """
     edges = materialize(edges.where("source != target").select(*_PAIR))
-    levels = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(levels)))
+    levels = [nodes.withColumn("label", F.col("node"))]
+    while tasks := math.ceil(edges.count() / rows_per_task(edges)):
+        leaders = materialize(_leaders(edges, tasks, seed=len(levels)))
         levels.append(leaders)
+        if tasks == 1:
+            break
         edges = materialize(
             edges.join(leaders.toDF("source", "one"), "source")
             .join(leaders.toDF("target", "other"), "target")
@@ -87,38 +90,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    def relabel(lower: DataFrame, upper: DataFrame) -> DataFrame:
-        joined = lower.join(stage(upper).toDF("label", "leader"), "label", "left")
-        return joined.withColumn("label", F.coalesce("leader", "label")).select(*lower.columns)
-
-    levels.insert(0, nodes.withColumn("label", F.col("node")))
     labels = levels.pop()
     while levels:
-        labels = relabel(levels.pop(), labels)
+        lower = levels.pop()
+        joined = look_up(lower, labels.toDF("label", "leader"), ["label"], "left")
+        labels = joined.withColumn("label", F.coalesce("leader", "label")).select(*lower.columns)
+        if levels:
+            labels = materialize(labels)
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-ranked node that any one batch of edges connects it to.
+def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """For each node, the lowest-ranked node that any one task's share of the edges connects it to.
 
     Ranks are a hash of the id, so that a chain of ascending ids shrinks like any other.
     """
     multiplier = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | np.uint64(1)
 
-    def merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.concatenate([column.to_numpy() for column in batch.columns])
-            hashed = (ends.view(np.uint64) * multiplier).view(np.int64)
-            ranks, first, index = np.unique(hashed, return_index=True, return_inverse=True)
-            one, other = np.split(index, 2)
-            leader = np.arange(len(ranks))
-            while (one != other).any():
-                np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
-                one, other = leader[one], leader[other]
-            nodes = ends[first]
-            yield pa.record_batch({"node": nodes, "label": nodes[leader], "rank": ranks[leader]})
-
-    proposals = edges.mapInArrow(merge_within_batches, "node BIGINT, label BIGINT, rank BIGINT")
+    def merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (share := list(batches)):
+            return
+        ends = np.concatenate([end.to_numpy() for end in pa.concat_batches(share).columns])
+        hashed = (ends.view(np.uint64) * multiplier).view(np.int64)
+        ranks, first, index = np.unique(hashed, return_index=True, return_inverse=True)
+        one, other = np.split(index, 2)
+        leader = np.arange(len(ranks))
+        while (one != other).any():
+            np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            one, other = leader[one], leader[other]
+        nodes = ends[first]
+        yield pa.record_batch({"node": nodes, "label": nodes[leader], "rank": ranks[leader]})
+
+    shares = edges.repartition(tasks)
+    proposals = shares.mapInArrow(merge_share, "node BIGINT, label BIGINT, rank BIGINT")
     return proposals.groupBy("node").agg(F.min_by("label", "rank").alias("label"))

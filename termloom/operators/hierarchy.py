@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termloom.functions.scope import is_listed
 from termloom.operators.skew import group_sizes, look_up, number_rows
 from termloom.policy import Policy
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 HIERARCHY_COLUMNS = (
@@ -25,7 +25,7 @@ HIERARCHY_COLUMNS = (
 def find_anchors(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The name, domain and vocabulary of each known, non-zero ``concept_id``."""
     known = vocabulary.concept.where("concept_id != 0").join(ids, "concept_id", "left_semi")
-    return stage(_as_anchors(known))
+    return materialize(_as_anchors(known))
 
 
 def relatives(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -51,7 +51,7 @@ def explore_one(vocabulary: Vocabulary, concept_id: int) -> DataFrame:
     """The hierarchy of a single concept. Raises ``LookupError`` if there is no such concept."""
     if not concept_id:
         raise ValueError("a hierarchy needs a non-zero concept id")
-    anchor = stage(_as_anchors(vocabulary.concept.where(F.col("concept_id") == concept_id)))
+    anchor = materialize(_as_anchors(vocabulary.concept.where(F.col("concept_id") == concept_id)))
     if anchor.isEmpty():
         raise LookupError(f"concept {concept_id} not found")
     # Spark carries this condition across the join into the scans of the closure.

@@ -8,7 +8,7 @@ from termloom.functions.text import empty_to_null, is_filled, strip
 from termloom.functions.times import time_slot
 from termloom.operators.accounts import flag_known_users
 from termloom.operators.skew import top_rows
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 
 DEFAULT_RECENT_LIMIT = 10
 MAX_RECENT_LIMIT = 100
@@ -84,7 +84,7 @@ def search_sessions(searches: DataFrame) -> DataFrame:
         .select("user_id", "slot", F.max("opening").over(in_order).alias("started_at"))
     )
     return (
-        slotted.join(stage(starts), ["user_id", "slot"])
+        slotted.join(materialize(starts), ["user_id", "slot"])
         .groupBy("user_id", "started_at")
         .agg(
             F.max("searched_at").alias("ended_at"),

@@ -12,7 +12,7 @@ from termloom.functions.wildcards import Syntax
 from termloom.operators.matching import match_term, match_terms
 from termloom.operators.requests import list_entries
 from termloom.operators.skew import number_rows, salted_join
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 # The edge type that leads from a test to the value of each attribute.
@@ -57,7 +57,7 @@ def describe_tests(
         .join(edges.select("concept_id_2").distinct(), "concept_id_2")
     )
     attributes = (
-        edges.join(stage(names), "concept_id_2", "left")
+        edges.join(materialize(names), "concept_id_2", "left")
         .groupBy(F.col("concept_id_1").alias("concept_id"))
         .agg(*(_joined_values(axis, repeat_values).alias(axis) for axis in AXES))
     )
@@ -107,14 +107,14 @@ def search_lab_panels(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A request none of whose tests is in a panel gives no rows.
     """
     concepts = vocabulary.concept.selectExpr("concept_id AS panel_concept_id", *_DESCRIPTION)
-    tests = stage(
+    tests = materialize(
         list_entries(requests, "set_id")
         .selectExpr("set_id", "concept_id AS std_concept_id", "concept_id AS panel_concept_id")
         .join(concepts, "panel_concept_id")
     )
     containing = panel_edges(vocabulary, "std_concept_id").join(concepts, "panel_concept_id")
     panels = salted_join(
-        tests.select("set_id", "std_concept_id"), stage(containing), ["std_concept_id"]
+        tests.select("set_id", "std_concept_id"), materialize(containing), ["std_concept_id"]
     )
     shown_tests = tests.join(panels.select("set_id").distinct(), "set_id")
     rows = shown_tests.withColumn("lab_test_type", F.lit("Lab Test")).unionByName(

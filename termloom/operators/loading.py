@@ -10,7 +10,7 @@ from termloom.functions import parsing
 from termloom.functions.checks import first_that_applies, too_long
 from termloom.operators.skew import look_up, use_all_cores
 from termloom.schemas import MAX_LENGTHS, TABLE_SCHEMAS, VOCABULARY_KEYS
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 
 QUOTING_RULES = ("toggle", "csv")
 
@@ -75,7 +75,7 @@ def rejected_lines(checked: DataFrame, latest: DataFrame, table: str) -> DataFra
     """The lines that gave no row, because they are malformed or a later line has their key."""
     key = VOCABULARY_KEYS[table]
     key_fields = [f"row.{column}" for column in key]
-    contested = stage(latest.where("lines > 1").select(*key_fields, "last_line_id"))
+    contested = materialize(latest.where("lines > 1").select(*key_fields, "last_line_id"))
     superseded = (
         look_up(checked.where("reason IS NULL").select(*_LINE_COLUMNS, *key_fields), contested, key)
         .where("line_id < last_line_id")

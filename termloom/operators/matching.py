@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termloom.functions.text import search_text
 from termloom.functions.wildcards import Syntax, contains_term, literal_runs, term_pattern
 from termloom.operators.skew import group_sizes, salted_join, use_all_cores
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 
 # The dictionary is indexed at these widths, and a term is cut at the widest one that it fills.
 # A term that fills none, such as "" or "__", matches most concepts and is tested against all.
@@ -70,19 +70,19 @@ def _words(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _probes(terms: DataFrame, words: DataFrame, scope: Sequence[str], syntax: Syntax) -> DataFrame:
     """Each term with the words that hold its rarest piece, and the ``rows`` of those words."""
     piece_key = [*scope, "_piece"]
-    pieces = stage(_pieces(terms, syntax))
+    pieces = materialize(_pieces(terms, syntax))
     dictionary = use_all_cores(group_sizes(words, [*scope, "_word"]))
     widths = f"explode(if(_word = '', array(0), {_PIECE_WIDTHS})) AS _width"
-    holders = stage(
+    holders = materialize(
         _cut(dictionary.selectExpr("*", widths), "_word")
-        .join(stage(pieces.select(*piece_key).distinct()), piece_key, "left_semi")
+        .join(materialize(pieces.select(*piece_key).distinct()), piece_key, "left_semi")
         .select(*piece_key, "_word", "rows")
         .distinct()
     )
     frequencies = holders.groupBy(*piece_key).agg(F.sum("rows").alias("_frequency"))
     # A piece that occurs nowhere is the rarest of all, and rightly leaves its term no words.
     return (
-        pieces.join(stage(frequencies), piece_key, "left")
+        pieces.join(materialize(frequencies), piece_key, "left")
         .groupBy(*terms.columns)
         .agg(F.expr("min(struct(coalesce(_frequency, 0), _piece))._piece AS _piece"))
         .withColumn("_pattern", term_pattern(F.col("term"), syntax))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.scope import is_buildable
 from termloom.operators import drugs
 from termloom.operators.skew import group_sizes, salted_join
-from termloom.sources.scratch import is_small, stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import HAS_DOSE_FORM, MAPS_TO, Vocabulary
 
 CHILD_COLUMNS = (
@@ -50,9 +50,10 @@ def flagged_codes(vocabulary: Vocabulary, *details: DataFrame) -> DataFrame:
     described = drugs.ingredient_counts(vocabulary)
     for table in details:
         described = described.join(table, "concept_id", "full")
+    described = materialize(described.withColumnRenamed("concept_id", DESCENDANT))
     return (
         mapped_codes(vocabulary)
-        .join(stage(described).withColumnRenamed("concept_id", DESCENDANT), DESCENDANT, "left")
+        .join(described, DESCENDANT, "left")
         .withColumn("combinationyesno", drugs.combination_flag())
     )
 
@@ -63,7 +64,7 @@ def descendants(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         f"concept_id AS {ROOT}", "concept_name AS root_concept_name", "domain_id"
     )
     closure = vocabulary.closure(ancestor=ROOT, descendant=DESCENDANT)
-    return salted_join(stage(roots.join(known, ROOT)), closure, [ROOT])
+    return salted_join(materialize(roots.join(known, ROOT)), closure, [ROOT])
 
 
 def follow(roots: DataFrame, codes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -82,7 +83,7 @@ def expand_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row of ``roots`` with the distinct children of its root, which is expanded only once."""
     paths = follow(roots.select(ROOT).distinct(), mapped_codes(vocabulary), vocabulary)
     children = paths.select(ROOT, "root_concept_name", *CHILD_COLUMNS).distinct()
-    return salted_join(roots, stage(children), [ROOT])
+    return salted_join(roots, materialize(children), [ROOT])
 
 
 def path_bounds(roots: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
@@ -90,12 +91,12 @@ def path_bounds(roots: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame
     edges = vocabulary.edges(MAPS_TO, "child_concept_id", DESCENDANT)
     per_root = (
         vocabulary.closure(ancestor=ROOT, descendant=DESCENDANT)
-        .join(stage(roots.select(ROOT).distinct()), ROOT, "left_semi")
+        .join(materialize(roots.select(ROOT).distinct()), ROOT, "left_semi")
         .join(group_sizes(edges, [DESCENDANT]), DESCENDANT)
         .groupBy(ROOT)
         .agg(F.sum("rows").alias("rows"))
     )
-    return roots.join(stage(per_root), ROOT).groupBy(key).agg(F.sum("rows").alias("rows"))
+    return roots.join(materialize(per_root), ROOT).groupBy(key).agg(F.sum("rows").alias("rows"))
 
 
 def vocabulary_below(ids: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
@@ -104,25 +105,23 @@ def vocabulary_below(ids: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
     Cutting it out takes one filtered scan per table, whereas a build would shuffle them whole.
     """
     closure, edges = vocabulary.ancestor, vocabulary.relationship
-    if all(map(is_small, (vocabulary.concept, closure, edges))):
-        return vocabulary
 
     def having(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
         return table.join(values.toDF(column), column, "left_semi")
 
-    ids = stage(ids)
-    reached = stage(having(closure, "ancestor_concept_id", ids).select(DESCENDANT).distinct())
-    closure = stage(having(closure, DESCENDANT, reached))
+    ids = materialize(ids)
+    reached = materialize(having(closure, "ancestor_concept_id", ids).select(DESCENDANT).distinct())
+    closure = materialize(having(closure, DESCENDANT, reached))
     kind = F.col("relationship_id")
     mappings = having(edges.where(kind == MAPS_TO), "concept_id_2", reached)
     forms = having(edges.where(kind == HAS_DOSE_FORM), "concept_id_1", reached)
-    edges = stage(mappings.unionByName(forms))
+    edges = materialize(mappings.unionByName(forms))
     ends = edges.selectExpr("explode(array(concept_id_1, concept_id_2))")
-    named = stage(ids.union(ends).union(closure.select("ancestor_concept_id")).distinct())
+    named = materialize(ids.union(ends).union(closure.select("ancestor_concept_id")).distinct())
     tables = {
-        "concept": stage(having(vocabulary.concept, "concept_id", named)),
+        "concept": materialize(having(vocabulary.concept, "concept_id", named)),
         "concept_ancestor": closure,
         "concept_relationship": edges,
-        "concept_attribute": stage(having(vocabulary.attribute, "concept_id", reached)),
+        "concept_attribute": materialize(having(vocabulary.attribute, "concept_id", reached)),
     }
     return Vocabulary(tables, vocabulary.policy)

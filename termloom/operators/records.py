@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.operators.mapping import standard_concepts_by_code
 from termloom.operators.members import member_concepts
 from termloom.operators.skew import fits_broadcast, look_up
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 CODE = ["vocabulary_id", "code"]
@@ -30,7 +30,7 @@ def set_codes(code_sets: DataFrame) -> DataFrame:
 
 def saved_set_codes(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The distinct codes that the members of each saved set have in the vocabulary."""
-    members = stage(member_concepts(saved)).join(_concept_codes(vocabulary), "concept_id")
+    members = materialize(member_concepts(saved)).join(_concept_codes(vocabulary), "concept_id")
     return materialize(members.select("id", *CODE).distinct())
 
 
@@ -84,9 +84,9 @@ def frequent_codes(records: DataFrame, min_share: float = 0.002) -> DataFrame:
 
     There are few codes compared to records, so exact counts cost no more than a sketch would.
     """
-    counts = stage(_records_per_code(records))
+    counts = materialize(_records_per_code(records))
     totals = counts.groupBy("vocabulary_id").agg(F.sum("records").alias("vocabulary_records"))
-    shares = counts.join(stage(totals), "vocabulary_id")
+    shares = counts.join(materialize(totals), "vocabulary_id")
     return shares.where(F.col("records") / F.col("vocabulary_records") >= min_share)
 
 
@@ -125,7 +125,7 @@ def cohorts(records: DataFrame, codes: DataFrame) -> DataFrame:
         .count()
     )
     return (
-        look_up(stage(days), codes, CODE)
+        look_up(materialize(days), codes, CODE)
         .groupBy("id", "person_id")
         .agg(
             F.sum("count").alias("records"),
@@ -157,8 +157,9 @@ def coverage(records: DataFrame, codes: DataFrame, set_ids: DataFrame) -> DataFr
         .groupBy("id")
         .agg(F.sum("records").alias("records"), F.sum(F.bit_count("persons")).alias("persons"))
     )
+    used = materialize(blocks.select(*CODE, F.lit(1).alias("used")).distinct())
     usage = (
-        codes.join(stage(blocks.select(*CODE, F.lit(1).alias("used")).distinct()), CODE, "left")
+        codes.join(used, CODE, "left")
         .groupBy("id")
         .agg(F.count("*").alias("codes"), F.count("used").alias("used_codes"))
     )
@@ -171,7 +172,7 @@ def _concept_codes(vocabulary: Vocabulary) -> DataFrame:
 
 def _having_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Drop the records with other codes early, if that takes no shuffle of its own."""
-    wanted = stage(codes.select(*CODE).distinct())
+    wanted = materialize(codes.select(*CODE).distinct())
     if not fits_broadcast(wanted):
         return records
     return records.join(F.broadcast(wanted), CODE, "left_semi")

@@ -7,7 +7,7 @@ from termloom.functions.scope import is_valid
 from termloom.functions.text import strip
 from termloom.operators import members, paths
 from termloom.operators.skew import number_rows, row_number_in, top_rows
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 
@@ -66,7 +66,8 @@ def compare_versions(saved: DataFrame) -> DataFrame:
     omop = keyed("OMOP", "hierarchy_concept_id: BIGINT", "string(member.hierarchy_concept_id)")
     umls = keyed("UMLS", members.UMLS_MEMBER, "member.vocabulary || ':' || member.code")
     sets = materialize(omop.unionByName(umls)).where("size(keys) > 0")
-    versions = stage(number_rows(sets, series, [F.asc_nulls_first("created_at"), "id"], "version"))
+    oldest_first = [F.asc_nulls_first("created_at"), "id"]
+    versions = materialize(number_rows(sets, series, oldest_first, "version"))
     previous = versions.selectExpr(
         *series, "version + 1 AS version", "id AS previous_id", "keys AS previous_keys"
     )
@@ -104,7 +105,7 @@ def update_impact(saved: DataFrame, concept: DataFrame, update: DataFrame) -> Da
         )
         .where("retired OR renamed OR moved")
     )
-    affected = members.member_concepts(saved, "user_id").join(stage(changes), "concept_id")
+    affected = members.member_concepts(saved, "user_id").join(materialize(changes), "concept_id")
     return affected.selectExpr("id", "lower(user_id) AS user_id", *changes.columns)
 
 

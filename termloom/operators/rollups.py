@@ -10,7 +10,7 @@ from termloom.functions.parsing import parse_json_records
 from termloom.functions.text import contains_ignoring_case, is_filled
 from termloom.operators import labs
 from termloom.operators.skew import number_rows, salted_join
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 
@@ -54,7 +54,7 @@ def load_rollups(files: DataFrame) -> DataFrame:
 def labelled_tests(vocabulary: Vocabulary, rollups: DataFrame) -> DataFrame:
     """Every described lab test with the label of each attribute, or null where it has none."""
     tests = labs.describe_tests(labs.lab_tests(vocabulary), vocabulary)
-    labels = stage(rollups.where(is_filled("label")))
+    labels = materialize(rollups.where(is_filled("label")))
     for axis, (_, column, default) in ROLLUPS.items():
         lookup = labels.where(F.col("axis") == axis).selectExpr(
             f"raw_value AS {axis}", f"label AS {column}"
@@ -72,12 +72,13 @@ def refine_lab_searches(
     Searches with the same term and filters are worked out once.
     """
     question = ["term", "filters"]
-    searches = stage(searches.select("search_id", *question).distinct())
+    searches = materialize(searches.select("search_id", *question).distinct())
     label_columns = [ROLLUPS[axis].column for axis in FILTER_AXES]
     columns = ["std_concept_id", "search_result", "vocabulary_id", *label_columns, "panel_count"]
     matches = _labelled_matches(searches, vocabulary, rollups).select("term", *columns)
 
-    passed = salted_join(searches.select(*question).distinct(), stage(matches), ["term"]).where(
+    questions = searches.select(*question).distinct()
+    passed = salted_join(questions, materialize(matches), ["term"]).where(
         among_chosen("vocabulary_id", "filters.vocabularies")
         & (~is_filled("filters.text") | contains_ignoring_case("search_result", "filters.text"))
     )
@@ -89,7 +90,7 @@ def refine_lab_searches(
     by_panels = [F.desc("panel_count"), "vocabulary_id", "std_concept_id"]
     answers = number_rows(passed, question, by_vocabulary)
     answers = number_rows(answers, question, by_panels, "panel_position")
-    results = salted_join(searches, stage(answers), question)
+    results = salted_join(searches, materialize(answers), question)
     return results.select("search_id", *columns, "position", "panel_position")
 
 

@@ -8,7 +8,7 @@ from termloom.functions.scope import has_drug_class
 from termloom.operators.paths import descendants
 from termloom.operators.requests import hierarchical_requests, list_entries
 from termloom.operators.skew import row_number_in
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import MAPS_TO, Vocabulary
 
 
@@ -38,7 +38,7 @@ def review_roots(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Covering roots are looked up among an entry's ancestors, so a list is not paired with itself.
     """
     domains = vocabulary.concept.select("concept_id", "domain_id")
-    entries = stage(
+    entries = materialize(
         list_entries(hierarchical_requests(requests), "set_id").join(domains, "concept_id", "left")
     )
     root_key = ["set_id", "concept_id", "domain_id"]

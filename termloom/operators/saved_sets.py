@@ -9,7 +9,7 @@ from termloom.operators.accounts import flag_known_users
 from termloom.operators.members import saved_set_members
 from termloom.operators.requests import list_entries
 from termloom.operators.skew import concat_by_position, group_sizes, number_rows, salted_join
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 
@@ -102,14 +102,14 @@ def check_access(actions: DataFrame, action: str, saved: DataFrame) -> DataFrame
 
 def open_sets(actions: DataFrame, saved: DataFrame) -> DataFrame:
     """Answer each request to open a set with its members, or with one row that says why not."""
-    calls = stage(
+    calls = materialize(
         check_access(actions, "open_set", saved).selectExpr(
             "*", "if(refusal IS NULL, set_id, NULL) AS id"
         )
     )
     opened = saved.join(calls.select("id").distinct(), "id")
     members = saved_set_members(opened).join(saved.select("id", "code_set_name"), "id")
-    return salted_join(calls, stage(members), ["id"], "left").selectExpr(
+    return salted_join(calls, materialize(members), ["id"], "left").selectExpr(
         "action_id",
         "set_id",
         "coalesce(refusal, if(position IS NULL, 'no_members', 'ok')) AS status",

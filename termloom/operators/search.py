@@ -15,7 +15,7 @@ from termloom.functions.wildcards import Syntax
 from termloom.operators.mapping import SEARCH_COLUMNS, STANDARD_COLUMNS, map_to_standard
 from termloom.operators.matching import match_term, match_terms
 from termloom.operators.skew import salted_join, top_rows
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 RESULT_LIMIT = 1000
@@ -30,7 +30,7 @@ RESULT_COLUMNS = ("search_id", "position", *SEARCH_COLUMNS)
 def concept_searches(search_log: DataFrame, *keep: str) -> DataFrame:
     """Each answerable concept search once: its id, its question and the ``keep`` columns."""
     accepted = _checked_searches(search_log).where("reason IS NULL")
-    return stage(accepted.select("search_id", *QUESTION, *keep).distinct())
+    return materialize(accepted.select("search_id", *QUESTION, *keep).distinct())
 
 
 def refused_searches(search_log: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def answer_questions(
 
 def per_search(searches: DataFrame, answers: DataFrame) -> DataFrame:
     """Hand rows that were worked out per question to every search that asked it."""
-    return salted_join(searches, stage(answers), QUESTION)
+    return salted_join(searches, materialize(answers), QUESTION)
 
 
 def search_concepts(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.members import concept_id_lists
 from termloom.operators.skew import row_number_in, salted_join
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 
 # About so many of the sets with a given member are offered first, and so many times more in each
 # further wave.
@@ -39,7 +39,7 @@ def similar_sets(saved: DataFrame, threshold: float = 0.8) -> DataFrame:
         .selectExpr("id", "lower(user_id) AS owner", "sort_array(concept_ids) AS members")
         .selectExpr("*", "bigint(size(members)) AS size", "sha2(string(members), 256) AS content")
     ).where("size > 0")
-    firsts = stage(copies.groupBy("content", "owner").agg(F.min("id").alias("id")))
+    firsts = materialize(copies.groupBy("content", "owner").agg(F.min("id").alias("id")))
     prefixes = materialize(_prefixes(copies.join(_offered(firsts), "id"), ratio))
 
     seekers, found = prefixes.drop("wave"), []
@@ -50,7 +50,7 @@ def similar_sets(saved: DataFrame, threshold: float = 0.8) -> DataFrame:
         seekers = seekers.join(found[-1], "id", "left_anti")
 
     partners = firsts.join(reduce(DataFrame.union, found), "id").drop("id")
-    return copies.join(stage(partners), ["content", "owner"]).select(
+    return copies.join(materialize(partners), ["content", "owner"]).select(
         "id", "similar_id", "shared", "jaccard"
     )
 
@@ -58,7 +58,7 @@ def similar_sets(saved: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _offered(firsts: DataFrame) -> DataFrame:
     """Of equal sets, offer those of two owners only. One of the two differs from any seeker's."""
     ends = firsts.groupBy("content").agg(F.array(F.min("owner"), F.max("owner")).alias("ends"))
-    return firsts.join(stage(ends), "content").selectExpr(
+    return firsts.join(materialize(ends), "content").selectExpr(
         "id", "array_contains(ends, owner) AS offered"
     )
 

@@ -3,6 +3,7 @@
 Aggregates and top-k windows are reduced before their shuffle, and adaptive execution splits the
 skewed partitions of a plain lookup. This module covers what Spark does not: a window sends a whole
 group to one task, and a many-to-many join can be skewed in its output although its inputs are not.
+A key counts as hot by the rows it would put into one task, whatever the size of the inputs.
 """
 
 from collections.abc import Sequence
@@ -10,15 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.sources.scratch import input_bytes, is_small, materialize
+from termloom.sources.scratch import input_bytes, materialize
 
 ROWS_PER_TASK = "spark.termloom.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 200_000
 
-# Bounds the list of hot keys, which is broadcast. A key that misses the list holds less than a
-# thousandth of the rows, and takes the ordinary path with the same result.
-_MAX_HOT_KEYS = 1000
-
 # Spark trims each map task's rows before the shuffle for limits up to this one.
 _MAX_PUSHED_LIMIT = 1000
 
@@ -27,6 +24,7 @@ _SLICES_PER_TASK = 16
 
 # A join's hash table, broadcast or not, may hold up to this many tasks' worth of rows.
 _MAX_HASHED_TASKS = 5
+_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _TEXTS_PER_RUN = 10_000
 
@@ -36,6 +34,11 @@ _BYTES_PER_CORE = 16 * 1024 * 1024
 Order = Sequence[Column | str]
 
 
+def rows_per_task(df: DataFrame) -> int:
+    """How many rows of one key a single task may get."""
+    return int(df.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+
+
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a modest input over all cores ahead of costly work per row. ``keys`` are unique."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -58,8 +61,7 @@ def split_hot_groups(df: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFr
     if hot is None:
         return df, None
     keys = sizes.drop("rows").columns
-    ordinary, large = (df.join(hot, keys, how) for how in ("left_anti", "left_semi"))
-    return ordinary.select(*df.columns), large.select(*df.columns)
+    return _join_by_key(df, hot, keys, "left_anti"), _join_by_key(df, hot, keys, "left_semi")
 
 
 def row_number_in(keys: Sequence[str], order: Order) -> Column:
@@ -89,23 +91,23 @@ def number_rows(
 
     ``df`` is written out to count its groups, unless their ``sizes`` are known more cheaply.
     """
-    position = row_number_in(keys, order)
-    if is_small(df):
-        return df.withColumn(name, position)
     if sizes is None:
         df = materialize(df)
         sizes = group_sizes(df, keys)
     ordinary, large = split_hot_groups(df, sizes)
-    numbered = ordinary.withColumn(name, position)
+    numbered = ordinary.withColumn(name, row_number_in(keys, order))
     if large is None:
         return numbered
     return numbered.unionByName(number_in_slices(large, keys, order, name))
 
 
 def number_in_slices(
-    df: DataFrame, keys: Sequence[str], order: Order, name: str = "position"
+    df: DataFrame, keys: Sequence[str], order: Order, name: str = "position", sql_type: str = "int"
 ) -> DataFrame:
-    """Number hot groups: sort them across many tasks, count in each and add the earlier tasks."""
+    """Number hot groups: sort them across many tasks, count in each and add the earlier tasks.
+
+    Without ``keys``, the whole table is one group.
+    """
     # Range bounds are sampled, so the slices are fixed on disk before they are read twice.
     sliced = materialize(
         df.repartitionByRange(*keys, *order)
@@ -113,14 +115,13 @@ def number_in_slices(
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     running = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_slice"))
-    shifts = (
+    shifts = materialize(
         sliced.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("rows"), F.max("_serial").alias("_last_serial"))
         .select(*keys, "_slice", (running - F.col("_last_serial")).alias("_shift"))
     )
-    # Groups are contiguous, so there are fewer shifts than slices and hot keys together.
-    return sliced.join(F.broadcast(shifts), [*keys, "_slice"]).select(
-        *df.columns, F.expr("int(_serial + _shift)").alias(name)
+    return _join_by_key(sliced, _broadcast_if_fits(shifts), [*keys, "_slice"]).select(
+        *df.columns, F.expr("_serial + _shift").cast(sql_type).alias(name)
     )
 
 
@@ -135,14 +136,12 @@ def salted_join(
     """An inner or left equi-join that spreads the keys with the most output over many tasks.
 
     For each such key the longer side is cut into slices and the shorter side is copied to every
-    slice. Both sides are counted first, so stage the ones that are costly to compute, or pass the
-    right one's :func:`group_sizes`. ``strategy`` is the join hint for the salted right side.
+    slice. Both sides are counted first, so materialize the ones that are costly to compute, or pass
+    the right one's :func:`group_sizes`. ``strategy`` is the join hint for the salted right side.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a {how} join")
     keys = list(keys)
-    if is_small(left) and is_small(right):
-        return left.join(right, keys, how)
     if right_sizes is None:
         right_sizes = right.selectExpr(*keys, "1 AS rows")
     # A key without a partner, null included, still has to be shuffled, and so counts as well.
@@ -158,20 +157,19 @@ def salted_join(
 
     # A copied row would come out unmatched from each empty slice, so an outer side is always cut.
     cut_left = "_left > 0" if how == "left" else "_left >= _right"
-    tasks = f"least(ceil(rows / {_rows_per_task(left)}), {_shuffle_partitions(left)})"
+    tasks = f"least(ceil(rows / {rows_per_task(left)}), {_shuffle_partitions(left)})"
     plan = hot.selectExpr(
-        *(f"{key} AS _hot_{key}" for key in keys),
+        *keys,
         f"{cut_left} AS _cut_left",
         f"least({_SLICES_PER_TASK} * {tasks}, if({cut_left}, _left, _right)) AS _slices",
     )
-    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
 
     def salted(side: DataFrame, is_cut: Column) -> DataFrame:
         # The salt depends on a row's content alone, so a retried task sends it to the same slice.
         own_slice = F.array(F.pmod(F.xxhash64(*side.columns), "_slices"))
         every_slice = F.expr("sequence(0L, coalesce(_slices, 1) - 1)")
         salt = F.explode(F.when(is_cut, own_slice).otherwise(every_slice))
-        return side.join(plan, is_hot, "left").select(*side.columns, salt.alias("_salt"))
+        return _join_by_key(side, plan, keys, "left").select(*side.columns, salt.alias("_salt"))
 
     left, right = salted(left, F.col("_cut_left")), salted(right, ~F.col("_cut_left"))
     # A broadcast would leave each key's work in the few tasks that happen to scan its rows.
@@ -180,7 +178,7 @@ def salted_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small in rows as well as in compressed bytes."""
-    return is_small(table) and _fits_memory(table, table.count())
+    return input_bytes(table) <= _MAX_BROADCAST_BYTES and _fits_memory(table, table.count())
 
 
 def look_up(
@@ -190,7 +188,7 @@ def look_up(
 
     The table is broadcast if it fits, and the rows are never shuffled. If not, hot keys are salted.
     """
-    if rows.isStreaming or (is_small(rows) and is_small(table)):
+    if rows.isStreaming:
         return rows.join(table, list(keys), how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -226,22 +224,28 @@ def concat_by_position(
     )
 
 
-def _rows_per_task(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
-
-
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _fits_memory(df: DataFrame, rows: float) -> bool:
-    return rows <= _MAX_HASHED_TASKS * _rows_per_task(df)
+    return rows <= _MAX_HASHED_TASKS * rows_per_task(df)
+
+
+def _broadcast_if_fits(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _join_by_key(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join in which null is a key like any other."""
+    renamed = {key: f"_key_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def _hot_keys(sizes: DataFrame) -> DataFrame | None:
-    """The largest keys whose ``rows`` are too many for one task, ready to broadcast."""
-    oversized = sizes.where(F.col("rows") > _rows_per_task(sizes))
-    hot = oversized.orderBy(F.desc("rows")).limit(_MAX_HOT_KEYS).toArrow()
-    if not hot.num_rows:
-        return None
-    return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema))
+    """All keys whose ``rows`` are too many for one task, as a stored table."""
+    hot = materialize(sizes.where(F.col("rows") > rows_per_task(sizes)))
+    return None if hot.isEmpty() else _broadcast_if_fits(hot)

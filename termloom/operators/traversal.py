@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termloom.functions.checks import first_that_applies
 from termloom.functions.scope import is_valid
 from termloom.operators import graph
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import IS_A, MAPS_TO, REPLACED_BY, Vocabulary
 
 
@@ -37,7 +37,7 @@ def nested_panel_members(vocabulary: Vocabulary) -> DataFrame:
     edges = _edges_among(vocabulary.concept, vocabulary, vocabulary.policy.panel_relationship)
     paths = graph.shortest_paths(edges)
     panels = paths.where("steps = 1").selectExpr("source AS target", "true AS is_panel").distinct()
-    return paths.join(stage(panels), "target", "left").selectExpr(
+    return paths.join(materialize(panels), "target", "left").selectExpr(
         "source AS panel_concept_id",
         "target AS member_concept_id",
         "steps AS depth",
@@ -56,7 +56,7 @@ def resolve_replacements(vocabulary: Vocabulary) -> DataFrame:
         .groupBy("source")
         .agg(F.min("target").alias("target"))
     )
-    walks = graph.follow_chains(stage(links)).join(targets, "target")
+    walks = graph.follow_chains(materialize(links)).join(targets, "target")
     return retired.join(walks, "source", "left").selectExpr(
         "source AS concept_id",
         "CASE WHEN valid THEN 'resolved' WHEN NOT ended THEN 'cycle' ELSE 'dead_end' END AS status",
@@ -69,13 +69,13 @@ def mapping_components(vocabulary: Vocabulary) -> DataFrame:
     """The group of concepts that 'Maps to' edges connect each concept with, in any direction."""
     nodes = vocabulary.concept.selectExpr("concept_id AS node", "standard_concept")
     edges = _edges_among(vocabulary.concept, vocabulary, MAPS_TO, valid_only=False)
-    labelled = stage(graph.connected_components(nodes, edges))
+    labelled = materialize(graph.connected_components(nodes, edges))
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component_id"),
         F.count("*").alias("component_size"),
         F.expr("count_if(standard_concept = 'S') AS standard_count"),
     )
-    return labelled.join(stage(components), "label").selectExpr(
+    return labelled.join(materialize(components), "label").selectExpr(
         "node AS concept_id", "component_id", "component_size", "standard_count"
     )
 

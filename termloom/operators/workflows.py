@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators import codesets, labs, paths, search
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
 _CODE_COLUMNS = ("child_concept_id", "child_vocabulary_id", "child_code", "child_name")
@@ -28,7 +28,7 @@ def direct_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.min("search_id").alias("search_id")
     )
     picked = (
-        search.refine_results(search.search_concepts(stage(firsts), vocabulary))
+        search.refine_results(search.search_concepts(materialize(firsts), vocabulary))
         .groupBy("cart_id", F.col("searched_concept_id").alias("child_concept_id"))
         .agg(F.min("search_id").alias("first_search_id"))
     )
@@ -37,7 +37,7 @@ def direct_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def labtest_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Take each term's lab tests and the panels that contain them, and build exactly those."""
-    tests = stage(labs.matching_tests(searches, vocabulary).select("term", "concept_id"))
+    tests = materialize(labs.matching_tests(searches, vocabulary).select("term", "concept_id"))
     picks = "stack(2, concept_id, true, panel_concept_id, false) AS (child_concept_id, matched)"
     picked = (
         tests.join(labs.panel_edges(vocabulary, "concept_id"), "concept_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.operators import accounts, history
 from termloom.plans import DEFAULT_JOB_TIME
 from termloom.sources.catalog import Catalog
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 
 # The tables that hold a user's data, with the column that identifies a row.
 _USER_TABLES = {"user_profiles": "user_id", "saved_code_sets": "id", "search_log": "search_id"}
@@ -25,7 +25,7 @@ def upsert_profiles(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Catalog(spark, data_dir)
     profiles = tables["user_profiles"]
     changes = accounts.profile_changes(tables["user_actions"])
-    checked = stage(accounts.check_addresses(changes, profiles))
+    checked = materialize(accounts.check_addresses(changes, profiles))
     with Catalog.for_output(spark, output_dir).commit() as commit:
         commit.replace("refused_profile_changes", checked.where("reason IS NOT NULL"))
         return commit.replace("user_profiles", accounts.upsert_profiles(profiles, checked))
@@ -88,7 +88,7 @@ def append_search_history(
 ) -> DataFrame:
     """Append the valid concept searches that the history lacks, and return the history."""
     tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
-    checked = stage(history.check_searches(tables["search_log"], tables["user_profiles"]))
+    checked = materialize(history.check_searches(tables["search_log"], tables["user_profiles"]))
     rows = history.history_rows(checked)
     if "search_history" in output:
         rows = rows.join(output["search_history"], "id", "left_anti")

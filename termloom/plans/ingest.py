@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.operators import loading, revisions
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.release import RELEASE_FILES, Release
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ def _validate(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse a table's lines once and store the rejected ones. Returns the rows and the rejects."""
     checked = materialize(loading.check_lines(release.lines(table), table, quoting))
-    latest = stage(loading.latest_lines(checked, table))
+    latest = materialize(loading.latest_lines(checked, table))
     rejected = commit.replace(f"{table}_rejects", loading.rejected_lines(checked, latest, table))
     return latest.select("row.*"), rejected
 

@@ -16,7 +16,7 @@ from termloom.operators import (
 )
 from termloom.plans import DEFAULT_JOB_TIME
 from termloom.sources.catalog import Catalog
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 
 _SAVED = "saved_code_sets"
 
@@ -65,7 +65,7 @@ def save_umls_sets(
     searches = umls.umls_searches(tables["search_log"])
     if "umls_code_sets" in output:
         searches = searches.join(output["umls_code_sets"], "search_id", "left_anti")
-    checked = stage(umls.check_searches(searches, tables["user_profiles"]))
+    checked = materialize(umls.check_searches(searches, tables["user_profiles"]))
     with output.commit() as commit:
         sets = umls.to_saved_sets(checked.where("reason IS NULL"), now)
         added = commit.append("umls_code_sets", sets)

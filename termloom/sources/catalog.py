@@ -19,7 +19,7 @@ from termloom.policy import Policy
 from termloom.schemas import TABLE_SCHEMAS
 from termloom.sources import changelog
 from termloom.sources.files import Location, OwnFolder
-from termloom.sources.scratch import shared_folder
+from termloom.sources.scratch import application_folder
 from termloom.sources.text_files import write_text_files
 from termloom.vocabulary import Vocabulary
 
@@ -44,10 +44,10 @@ class Catalog:
 
     @classmethod
     def for_output(cls, spark: SparkSession, folder: str | None) -> "Catalog":
-        """The catalog in ``folder``, or a new one in the shared checkpoint folder."""
+        """The catalog in ``folder``, or a new one that lasts until the application ends."""
         if not folder:
-            folder = OwnFolder(shared_folder(spark), "output").path
-            log.info("no output folder given, storing tables in %s", folder)
+            folder = OwnFolder(application_folder(spark), "output").path
+            log.info("no output folder given, keeping tables in %s until the run ends", folder)
         return cls(spark, folder)
 
     def __contains__(self, name: str) -> bool:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.sources.catalog import Catalog
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 
 # The file that delivers each vocabulary table.
 RELEASE_FILES = {
@@ -71,7 +71,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
         .select("path", "split", shift("file_name").alias("id_shift"), shift("path").alias("shift"))
     )
-    return lines.join(stage(splits), ["path", "split"]).selectExpr(
+    return lines.join(materialize(splits), ["path", "split"]).selectExpr(
         "serial + id_shift AS line_id",
         "element_at(split(path, '/'), -2) AS folder",
         "file_name",

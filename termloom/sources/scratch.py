@@ -5,7 +5,7 @@ the loss of executors, and Spark knows their true size when it picks a join stra
 removed when the application ends, or earlier by a :func:`scratch_scope`.
 """
 
-import tempfile
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.sources.files import Location, OwnFolder
 
-SMALL_INPUT_BYTES = "spark.termloom.smallInputBytes"
-_DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+# Small row groups let many tasks share the reading of what one task wrote. Their size is checked
+# from the first row on, since a single row may hold megabytes.
+_WRITE_OPTIONS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
-# Small row groups let many tasks share the reading of what one task wrote.
-_ROW_GROUP_BYTES = 8 * 1024 * 1024
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, OwnFolder] = {}
@@ -28,12 +28,22 @@ def shared_folder(spark: SparkSession) -> Location:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="termloom-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder) / f"termloom-{context.applicationId}"
+    if folder:
+        return Location(spark, folder)
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    # Without separate executors, the session's own working space is as shared as any other.
+    return Location(spark, context._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """This application's own folder in ``spark.checkpoint.dir``, which goes when it ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = OwnFolder(shared_folder(spark), f"termloom-{application}")
+        folder.remove_on_exit()
+        _application_folders[application] = folder
+    return _application_folders[application]
 
 
 @contextmanager
@@ -42,7 +52,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames made in the block must not be used afterwards unless they read committed tables.
     """
-    folder = OwnFolder(shared_folder(spark), "scope")
+    folder = OwnFolder(application_folder(spark), "scope")
     token = _scope.set(folder)
     try:
         yield
@@ -52,10 +62,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once and continue from the written result, in another session if given."""
+    """Compute ``df`` once and continue from the written result, in another session if given.
+
+    Use it for results that are read twice, and for join sides that come out of an aggregate or a
+    large explode. Spark then broadcasts by the measured size instead of a poor estimate, and can
+    split the skewed partitions of the join, which it does not do directly behind an aggregate.
+    """
     spark = spark or df.sparkSession
-    table = OwnFolder(_scope.get() or _application_folder(spark), "table")
-    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(table.path)
+    table = OwnFolder(_scope.get() or application_folder(spark), "table")
+    with _freeing_shuffle_files(df.sparkSession):
+        df.write.options(**_WRITE_OPTIONS).parquet(table.path)
     return spark.read.schema(df.schema).parquet(table.path)
 
 
@@ -65,26 +81,12 @@ def input_bytes(df: DataFrame) -> int:
     return max(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` reads so little that guarding against skew costs more than it can save."""
-    limit = df.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(df) < int(limit)
-
-
-def stage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` unless it is small enough to compute again.
-
-    Use it for results that are read twice, and for join sides that come out of an aggregate or a
-    large explode. Spark then broadcasts by the measured size instead of a poor estimate, and can
-    split the skewed partitions of the join, which it does not do directly behind an aggregate.
-    """
-    return df if is_small(df) else materialize(df)
-
-
-def _application_folder(spark: SparkSession) -> OwnFolder:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(shared_folder(spark), "scratch")
-        folder.remove_on_exit()
-        _application_folders[application] = folder
-    return _application_folders[application]
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffles of the block's queries at once, not at some later collection."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import accounts
 from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 from termloom.streaming import state
 from termloom.streaming.runner import Pace, run_stream
 
@@ -44,4 +44,4 @@ def stream_profile_upserts(
 
 def _sharing(column: str, rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose value in ``column`` also occurs in ``others``."""
-    return rows.join(stage(others.select(column).distinct()), column, "left_semi")
+    return rows.join(materialize(others.select(column).distinct()), column, "left_semi")

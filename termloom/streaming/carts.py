@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators import carts
 from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.streaming import state
 from termloom.streaming.runner import Pace, run_stream
 from termloom.vocabulary import Vocabulary
@@ -27,7 +27,7 @@ def stream_cart_state(
         fresh = state.unseen(carts.cart_edits(batch), stored, ["action_id"])
         edits = commit.append("cart_edits", fresh)
         if stored is not None:
-            touched = stage(edits.select("cart_id").distinct())
+            touched = materialize(edits.select("cart_id").distinct())
             nearby = stored.where(F.col("cart_id").between(*state.extent(edits, "cart_id")))
             edits = edits.unionByName(nearby.join(touched, "cart_id", "left_semi"))
         commit.upsert("carts", _contents(edits, vocabulary), ["cart_id"])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.operators import codesets, paths, records, refine
 from termloom.operators.requests import chosen_ids, rejected_requests
 from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.scratch import stage
+from termloom.sources.scratch import materialize
 from termloom.streaming.runner import Pace, run_stream
 from termloom.streaming.state import running_totals, unseen
 
@@ -44,7 +44,7 @@ def stream_apply_code_sets(
 
     def tag(batch: DataFrame, commit: Commit) -> None:
         whole_row = ["received_at", *records.RECORD_COLUMNS]
-        fresh = stage(unseen(batch.distinct(), output.get("tagged_records"), whole_row))
+        fresh = materialize(unseen(batch.distinct(), output.get("tagged_records"), whole_row))
         tagged = commit.append("tagged_records", records.tag_records(fresh, codes))
         counts = tagged.where("service_date IS NOT NULL").selectExpr(
             "set_id", "trunc(service_date, 'month') AS month", "1 AS records"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termloom.operators import history
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.changelog import current_rows
-from termloom.sources.scratch import materialize, stage
+from termloom.sources.scratch import materialize
 from termloom.streaming import state
 from termloom.streaming.runner import Pace, run_stream
 
@@ -91,7 +91,7 @@ def _overlapping(stored: DataFrame, start: str, end: str, periods: DataFrame) ->
     )
     return (
         stored.where((F.col(end) >= earliest) & (F.col(start) <= latest))
-        .join(stage(spans), "user_id")
+        .join(materialize(spans), "user_id")
         .where(f"{end} >= span_start AND {start} <= span_end")
         .select(*stored.columns)
     )

@@ -7,16 +7,16 @@ import pytest
 
 from termloom import build_session
 from termloom.operators.skew import ROWS_PER_TASK
-from termloom.sources.scratch import SMALL_INPUT_BYTES
 from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
@@ -28,9 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session that takes every input for large and a dozen rows for a hot key."""
+    """A session that takes a dozen rows for a hot key."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES, "0")
     session.conf.set(ROWS_PER_TASK, "12")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
     return session
@@ -38,6 +37,8 @@ def splitting_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -71,4 +71,4 @@ def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
-    assert shared_folder(cluster).path == "hdfs:///shared/termloom-app"
+    assert shared_folder(cluster).path == "hdfs:///shared"
