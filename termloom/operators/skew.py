@@ -42,7 +42,7 @@ def rows_per_task(df: DataFrame) -> int:
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a modest input over all cores ahead of costly work per row. ``keys`` are unique."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(df) >= cores * _BYTES_PER_CORE:
+    if input_bytes(df) >= cores * _BYTES_PER_CORE or len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores, *keys)
 
