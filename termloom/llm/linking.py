@@ -202,18 +202,32 @@ def _all_buckets(nodes: DataFrame, tile_size: int) -> DataFrame:
     block = f"xxhash64({scale}, floor(rank * pow(4, {scale}) / {tile_size})) AS block"
     table_keys = """flatten(transform(shared, (one, i) ->
         transform(slice(shared, 1, i), other -> xxhash64(other, one))))"""
-    entries = ranked.selectExpr("node", "label", "slack", block, f"explode({table_keys}) AS bucket")
+    blocked = ranked.selectExpr("node", "label", "slack", "shared", block)
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A cell is one block's part of a bucket. Only cells are paired, never their members.
     cells = materialize(
-        entries.groupBy("bucket", F.col("block").alias("other")).agg(
-            F.min("label").alias("low"), F.max("label").alias("high"), F.max("slack").alias("most")
-        )
+        blocked.repartition(tasks, "block")
+        .selectExpr("*", f"explode({table_keys}) AS bucket")
+        .groupBy("block", "bucket")
+        .agg(F.collect_list(F.struct("node", "label", "slack")).alias("members"))
+    )
+    others = cells.selectExpr(
+        "bucket",
+        "block AS other",
+        "array_min(members.label) AS low",
+        "array_max(members.label) AS high",
+        "array_max(members.slack) AS most",
     )
+    visitors = "filter(members, m -> (low != m.label OR high != m.label) AND m.slack + most >= 0)"
     return (
-        salted_join(entries, cells, ["bucket"])
-        .where("(low != label OR high != label) AND slack + most >= 0")
+        salted_join(cells, others, ["bucket"])
+        .where("block != other")
+        .groupBy("block", "other")
+        .agg(F.expr(f"array_distinct(flatten(collect_set({visitors}.node))) AS visitors"))
+        .selectExpr("explode(visitors) AS node", "other")
+        .union(blocked.select("node", "block"))
+        .join(blocked, "node")
         .withColumn("tile", F.expr("xxhash64(least(block, other), greatest(block, other))"))
-        .select("node", "label", "tile", "block")
-        .distinct()
     )
 
 
