@@ -67,11 +67,12 @@ def top_k_search(
 
 
 class SortedLists:
-    """The rows of a matrix in ascending order of each of its columns."""
+    """For each dimension of some vectors, its ``values`` in ascending order, and their ``rows``."""
 
     def __init__(self, vectors: np.ndarray):
-        self.rows = np.argsort(vectors, axis=0)
-        self.values = np.take_along_axis(vectors, self.rows, axis=0)
+        by_dimension = np.ascontiguousarray(vectors.T)
+        self.rows = np.argsort(by_dimension, axis=1)
+        self.values = np.take_along_axis(by_dimension, self.rows, axis=1)
 
     def narrow(self, weights: np.ndarray, contenders: np.ndarray, k: int) -> int:
         """Read on until each query has only ``k`` ``contenders`` left, or only ties beyond them.
@@ -80,22 +81,26 @@ class SortedLists:
         entries of each list were never read.
         """
         seen, unseen = np.zeros_like(self.values), np.ones_like(self.values)
-        low, high = 0, len(self.values)
-        while low < high and len(open_queries := np.flatnonzero(contenders.sum(axis=1) > k)):
-            step = math.ceil((high - low) / 4)
+        low, high = 0, self.values.shape[1]
+        rows, alive, spared = np.arange(high), contenders.copy(), 1.0
+        while low < high and (np.count_nonzero(alive, axis=1) > k).any():
+            # Checking the bounds costs more than reading, so each stretch spares a smaller share.
+            spared /= 2
+            step = math.ceil((high - low) * (1 - spared) / 2)
             for part in (slice(low, low + step), slice(high - step, high)):
-                np.put_along_axis(seen, self.rows[part], self.values[part], axis=0)
-                np.put_along_axis(unseen, self.rows[part], 0, axis=0)
+                np.put_along_axis(seen, self.rows[:, part], self.values[:, part], axis=1)
+                np.put_along_axis(unseen, self.rows[:, part], 0, axis=1)
             low, high = low + step, high - step
 
-            rows = np.flatnonzero(contenders[open_queries].any(axis=0))
-            cells, asked = np.ix_(open_queries, rows), weights[open_queries]
-            ends = asked * self.values[low - 1], asked * self.values[high]
-            known, missing, alive = asked @ seen[rows].T, unseen[rows].T, contenders[cells]
-            lower = _clamp(known + np.minimum(*ends) @ missing)
-            upper = _clamp(known + np.maximum(*ends) @ missing)
-            bar = np.partition(np.where(alive, lower, -np.inf), -k, axis=1)[:, [-k]]
-            contenders[cells] = alive & (upper >= bar)
+            ends = weights * self.values[:, low - 1], weights * self.values[:, high]
+            known, missing = weights @ seen.take(rows, axis=1), unseen.take(rows, axis=1)
+            lower = np.where(alive, _clamp(known + np.minimum(*ends) @ missing), -np.inf)
+            lower.partition(-k, axis=1)
+            alive &= _clamp(known + np.maximum(*ends) @ missing) >= lower[:, [-k]]
+            needed = alive.any(axis=0)
+            rows, alive = rows[needed], alive.compress(needed, axis=1)
+        contenders[:] = False
+        contenders[:, rows] = alive
         return max(high - low, 0)
 
 
@@ -133,15 +138,16 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Two columns of vectors at one width, as doubles if their products are exact in them."""
+    """Two columns of vectors at one width, in the smallest type that keeps their scores exact."""
     flat = [arrays.from_lists(column) for column in columns]
     width = max(int(lengths.max(initial=1)) for _, lengths in flat)
     largest = math.prod(np.abs(values.astype(float)).max(initial=1) for values, _ in flat)
+    exact = [kind for kind in (np.float32, float) if largest * width < 1 / np.finfo(kind).eps]
     matrices = []
     for values, lengths in flat:
         matrix = np.zeros((len(lengths), width), np.int64)
         matrix[np.arange(width) < lengths[:, None]] = values
-        matrices.append(matrix.astype(float if largest * width < 2**52 else object))
+        matrices.append(matrix.astype(exact[0] if exact else object))
     return matrices
 
 
