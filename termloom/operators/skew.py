@@ -16,6 +16,13 @@ from termloom.sources.scratch import input_bytes, materialize
 ROWS_PER_TASK = "spark.termloom.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 200_000
 
+# A value cannot pass 2 GB, and a task holds a few copies while it builds one.
+MAX_VALUE_BYTES = "spark.termloom.maxValueBytes"
+_DEFAULT_MAX_VALUE_BYTES = 1024**3
+
+# So many hot keys travel in the plan itself. A longer list is stored as a table.
+_MAX_LISTED_KEYS = 1000
+
 # Spark trims each map task's rows before the shuffle for limits up to this one.
 _MAX_PUSHED_LIMIT = 1000
 
@@ -169,7 +176,9 @@ def salted_join(
         own_slice = F.array(F.pmod(F.xxhash64(*side.columns), "_slices"))
         every_slice = F.expr("sequence(0L, coalesce(_slices, 1) - 1)")
         salt = F.explode(F.when(is_cut, own_slice).otherwise(every_slice))
-        return _join_by_key(side, plan, keys, "left").select(*side.columns, salt.alias("_salt"))
+        rows = _join_by_key(side, plan, keys, "left").select(*side.columns, salt.alias("_salt"))
+        # Adaptive execution would merge the slices again if they are small, whatever they yield.
+        return rows.repartition(_shuffle_partitions(side), *keys, "_salt")
 
     left, right = salted(left, F.col("_cut_left")), salted(right, ~F.col("_cut_left"))
     # A broadcast would leave each key's work in the few tasks that happen to scan its rows.
@@ -209,7 +218,8 @@ def concat_by_position(
     """Per group: its texts joined by ``position`` (``text``), ``items`` and ``first_position``.
 
     Runs of neighbouring rows are sorted and joined by different tasks. The last step only appends
-    finished runs, so it never holds more than the one value it returns.
+    finished runs, so it never holds more than the one value it returns. Where the texts of the
+    first key are too long together for one value, ``text`` is null. It is never cut short.
     """
     run = F.expr(f"position DIV {_TEXTS_PER_RUN} AS _run")
     runs = df.groupBy(*keys, run).agg(
@@ -217,8 +227,11 @@ def concat_by_position(
         F.count("*").alias("items"),
         F.min("position").alias("first_position"),
     )
+    limit = int(df.sparkSession.conf.get(MAX_VALUE_BYTES, str(_DEFAULT_MAX_VALUE_BYTES)))
+    fits = F.sum(F.octet_length("text")).over(Window.partitionBy(keys[0])) <= limit
+    runs = runs.withColumn("text", F.when(fits, F.col("text")))
     return runs.groupBy(*keys).agg(
-        join_in_order("text", "_run", separator).alias("text"),
+        F.when(F.count("text") > 0, join_in_order("text", "_run", separator)).alias("text"),
         F.sum("items").alias("items"),
         F.min("first_position").alias("first_position"),
     )
@@ -246,6 +259,9 @@ def _join_by_key(
 
 
 def _hot_keys(sizes: DataFrame) -> DataFrame | None:
-    """All keys whose ``rows`` are too many for one task, as a stored table."""
-    hot = materialize(sizes.where(F.col("rows") > rows_per_task(sizes)))
-    return None if hot.isEmpty() else _broadcast_if_fits(hot)
+    """All keys whose ``rows`` are too many for one task, ready to be joined."""
+    hot = sizes.where(F.col("rows") > rows_per_task(sizes))
+    first = hot.limit(_MAX_LISTED_KEYS + 1).toArrow()
+    if len(first) > _MAX_LISTED_KEYS:
+        return _broadcast_if_fits(materialize(hot))
+    return F.broadcast(hot.sparkSession.createDataFrame(first, hot.schema)) if len(first) else None

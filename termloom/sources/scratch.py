@@ -16,7 +16,11 @@ from termloom.sources.files import Location, OwnFolder
 
 # Small row groups let many tasks share the reading of what one task wrote. Their size is checked
 # from the first row on, since a single row may hold megabytes.
-_WRITE_OPTIONS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+_WRITE_OPTIONS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -62,3 +62,19 @@ def test_concatenation_keeps_the_order_across_runs(splitting_spark):
     rows = splitting_spark.range(25_000).repartition(5).selectExpr("1 AS key", "id * 3 AS position")
     joined = skew.concat_by_position(rows, ["key"], F.col("position").cast("string"), ",")
     assert rows_of(joined) == [(1, ",".join(map(str, range(0, 75_000, 3))), 25_000, 0)]
+
+
+def test_small_inputs_with_a_large_product_are_spread_by_default(spark):
+    session = spark.newSession()
+    left = session.range(3000, numPartitions=1).selectExpr("id DIV 3000 AS key", "id")
+    right = session.range(1000, numPartitions=1).selectExpr("id DIV 1000 AS key", "id AS other")
+    joined = skew.salted_join(left, right, ["key"])
+    for rows in (joined, skew.number_rows(joined, ["key"], ["id", "other"])):
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.hash("*") != 0)).collect()
+        assert max(count for _, count in per_task) < 1_000_000
+
+
+def test_every_one_of_very_many_hot_keys_is_split(splitting_spark):
+    rows = splitting_spark.range(30_000).selectExpr("nullif(id % 1500, 0) AS key")
+    ordinary, large = skew.split_hot_groups(rows, skew.group_sizes(rows, ["key"]))
+    assert (ordinary.count(), large.count()) == (0, 30_000)
