@@ -53,8 +53,11 @@ def parse_json(text: Column | str, schema: str) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value, keeps what it read before
     the text was cut off and takes a lone object for an array. Parsing the text inside an envelope
-    that must be read to its end rules out all three.
+    that must be read to its end rules out all three. A text could close one envelope itself and
+    go on, so there are two, an array and an object. Only a single value is well-formed in both.
     """
+    as_field = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    fits_object = F.from_json(as_field, "complete BOOLEAN", _STRICT_JSON)["complete"]
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
         f"values ARRAY<{schema}>, complete BOOLEAN",
@@ -63,7 +66,7 @@ def parse_json(text: Column | str, schema: str) -> Column:
 
     def unwrap(parsed: Column) -> Column:
         values = parsed["values"]
-        return F.when(parsed["complete"] & (F.size(values) == 1), values[0])
+        return F.when(parsed["complete"] & (F.size(values) == 1) & fits_object, values[0])
 
     # Bound to a lambda variable, the envelope is parsed once although three fields are read.
     return F.transform(F.array(envelope), unwrap)[0]
@@ -72,7 +75,11 @@ def parse_json(text: Column | str, schema: str) -> Column:
 def parse_json_records(text: Column | str, fields: str) -> Column:
     """A well-formed JSON array as records. An element that is no object has only null fields."""
     record = f"STRUCT<{fields}>"
-    one_by_one = F.transform(
-        parse_json(text, "ARRAY<STRING>"), lambda element: F.from_json(element, record)
+    # Read as text, an object and a string that holds one look alike, unless strings are emptied.
+    outline = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', '""')
+    one_by_one = F.zip_with(
+        parse_json(text, "ARRAY<STRING>"),
+        F.from_json(outline, "ARRAY<STRING>"),
+        lambda element, shape: F.when(shape.startswith("{"), F.from_json(element, record)),
     )
     return F.coalesce(parse_json(text, f"ARRAY<{record}>"), one_by_one)

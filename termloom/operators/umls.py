@@ -13,10 +13,21 @@ from termloom.operators.saved_sets import header_rules
 from termloom.operators.skew import join_in_order, row_number_in
 
 # The sources to keep when a search selected none.
-DEFAULT_SOURCES = "ICD10CM SNOMEDCT_US ICD9CM RXNORM NDC ATC CPT HCPCS LNC".split()
+DEFAULT_SOURCES = (
+    "ICD10CM",
+    "SNOMEDCT_US",
+    "ICD9CM",
+    "RXNORM",
+    "NDC",
+    "ATC",
+    "CPT",
+    "HCPCS",
+    "LNC",
+)
 
 # The list of results is first taken as text, so that one odd element does not spoil the others.
 RESPONSE = "STRUCT<result: STRUCT<results: STRING>>"
+_LISTING = "STRUCT<result: STRUCT<results: ARRAY<STRING>>>"
 RESULT = "ui: STRING, name: STRING, uri: STRING, rootSource: STRING, semanticTypes: ARRAY<STRING>"
 
 
@@ -33,10 +44,11 @@ def umls_searches(search_log: DataFrame) -> DataFrame:
 def normalize_results(searches: DataFrame) -> DataFrame:
     """One row per result from a wanted source, sorted by source and code."""
     results = F.posexplode(parse_json_records("results", RESULT)).alias("place", "result")
-    wanted = F.coalesce("selected", F.lit(DEFAULT_SOURCES)).alias("wanted")
+    wanted = F.coalesce("selected", F.lit(list(DEFAULT_SOURCES))).alias("wanted")
     order = [F.lower("result.rootSource"), F.lower("result.ui"), "place"]
     return (
-        searches.withColumn("results", parse_json("response", RESPONSE)["result"]["results"])
+        searches.where(F.from_json("response", _LISTING)["result"]["results"].isNotNull())
+        .withColumn("results", parse_json("response", RESPONSE)["result"]["results"])
         .select("search_id", wanted, results)
         .where("result.ui IS NOT NULL AND array_contains(wanted, result.rootSource)")
         .withColumn("position", row_number_in(["search_id"], order))
