@@ -28,9 +28,19 @@ _TOKENS = {
 
 
 def literal_runs(term: Column, syntax: Syntax) -> Column:
-    """The stretches between a term's wildcards and spaces, which every match must contain."""
+    """The stretches between a term's wildcards and spaces, which every match must contain.
+
+    A stretch keeps the space on either side of it, which ties it to that end of a word.
+    """
     wildcard, _ = _TOKENS[syntax]
-    return F.split(term, f"{wildcard}| ")
+    runs = F.split(F.replace(term, F.lit(" "), F.lit("  ")), f"{wildcard}|(?<= )(?= )")
+    return F.transform(runs, lambda run: F.when(run == " ", "").otherwise(run))
+
+
+def can_match(term: Column, syntax: Syntax) -> Column:
+    """False for a term with an unclosed or empty bracket."""
+    wildcards = F.regexp_extract_all(term, F.lit(_TOKENS[syntax][0]), 0)
+    return F.forall(wildcards, lambda wildcard: wildcard.rlike(r"(?s)^(?:[%_]|\[\^?+.+\]\z)"))
 
 
 def term_pattern(term: Column, syntax: Syntax) -> Column:

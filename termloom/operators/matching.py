@@ -1,6 +1,8 @@
 """Substring search for a whole table of terms, without comparing every term to every concept.
 
-A literal piece of a term has no space, so it must lie inside one word of any text that matches.
+A literal piece of a term has spaces at most at its ends, so it must lie inside one word of any text
+that matches, counting the spaces around that word.
+
 Pieces are looked up in the dictionary of distinct words by an equi-join, and each term is then
 tested in full against just the concepts that hold its rarest piece. No match is missed.
 """
@@ -11,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import search_text
-from termloom.functions.wildcards import Syntax, contains_term, literal_runs, term_pattern
+from termloom.functions.wildcards import Syntax, can_match, contains_term, literal_runs, term_pattern
 from termloom.operators.skew import group_sizes, salted_join, use_all_cores
 from termloom.sources.scratch import materialize
 
 # The dictionary is indexed at these widths, and a term is cut at the widest one that it fills.
-# A term that fills none, such as "" or "__", matches most concepts and is tested against all.
-_PIECE_WIDTHS = "array(2, 4, 6, 8, 11)"
+# Only a term without a literal character, such as "" or "[a-c]_", is tested against all concepts.
+_PIECE_WIDTHS = "array(1, 2, 3, 5, 8, 11)"
 
 
 def match_term(concepts: DataFrame, term: str, syntax: Syntax = Syntax.FULL) -> DataFrame:
@@ -45,9 +47,8 @@ def match_terms(
         right_sizes=probes.select(*word_key, "rows").distinct(),
     )
     # A text may hold the piece in several words. Only the first of them counts.
-    first_holder = F.expr(
-        "_piece = '' OR instr(_text, _piece) >= instr(' ' || _text || ' ', ' ' || _word || ' ')"
-    )
+    text, word = "' ' || _text || ' '", "' ' || _word || ' '"
+    first_holder = F.expr(f"_piece = '' OR instr({text}, _piece) >= instr({text}, {word})")
     return (
         candidates.join(texts.drop(*scope), "concept_id")
         .where(first_holder & contains_term(F.col("_text"), F.col("term"), F.col("_pattern")))
@@ -74,7 +75,7 @@ def _probes(terms: DataFrame, words: DataFrame, scope: Sequence[str], syntax: Sy
     dictionary = use_all_cores(group_sizes(words, [*scope, "_word"]))
     widths = f"explode(if(_word = '', array(0), {_PIECE_WIDTHS})) AS _width"
     holders = materialize(
-        _cut(dictionary.selectExpr("*", widths), "_word")
+        _cut(dictionary.selectExpr("*", "' ' || _word || ' ' AS _spaced", widths), "_spaced")
         .join(materialize(pieces.select(*piece_key).distinct()), piece_key, "left_semi")
         .select(*piece_key, "_word", "rows")
         .distinct()
@@ -93,7 +94,8 @@ def _probes(terms: DataFrame, words: DataFrame, scope: Sequence[str], syntax: Sy
 def _pieces(terms: DataFrame, syntax: Syntax) -> DataFrame:
     widths = f"filter({_PIECE_WIDTHS}, width -> exists(_runs, run -> length(run) >= width))"
     runs = (
-        terms.distinct()
+        terms.where(can_match(F.col("term"), syntax))
+        .distinct()
         .withColumn("_runs", literal_runs(F.col("term"), syntax))
         .selectExpr("*", f"coalesce(array_max({widths}), 0) AS _width")
         .selectExpr("*", "explode(array_distinct(_runs)) AS _run")

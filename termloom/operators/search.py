@@ -15,6 +15,7 @@ from termloom.functions.wildcards import Syntax
 from termloom.operators.mapping import SEARCH_COLUMNS, STANDARD_COLUMNS, map_to_standard
 from termloom.operators.matching import match_term, match_terms
 from termloom.operators.skew import salted_join, top_rows
+from termloom.policy import Policy
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
@@ -33,9 +34,11 @@ def concept_searches(search_log: DataFrame, *keep: str) -> DataFrame:
     return materialize(accepted.select("search_id", *QUESTION, *keep).distinct())
 
 
-def refused_searches(search_log: DataFrame) -> DataFrame:
-    """The concept searches that get no answer, with the reason."""
-    refused = _checked_searches(search_log).where("reason IS NOT NULL")
+def refused_searches(search_log: DataFrame, policy: Policy) -> DataFrame:
+    """The concept searches that can get no answer, with the reason."""
+    supported = [name.lower() for name, listed in policy.domain_vocabularies.items() if listed]
+    reason = F.coalesce("reason", F.when(~F.col("domain").isin(supported), "unsupported_domain"))
+    refused = _checked_searches(search_log).withColumn("reason", reason).dropna(subset="reason")
     return refused.select("search_id", "search_term", "domain_type", "reason").distinct()
 
 
@@ -115,11 +118,13 @@ def search_shortest_names(
         {name: F.col("domain") == name.lower() for name in policy.domain_vocabularies}
     )
     questions = searches.select(*QUESTION, asked_domain.alias("asked_domain")).dropna()
+    listed = sorted(set().union(*policy.domain_vocabularies.values()))
+    questions = questions.withColumn("vocabulary_id", F.explode(F.lit(listed))).where(
+        scope.is_listed(policy, domain="asked_domain")
+    )
     concepts = vocabulary.concept.where(scope.has_drug_class(policy.search_drug_classes))
-    hits = (
-        match_terms(questions, concepts, syntax=Syntax.SIMPLE)
-        .where(scope.is_listed(policy, domain="asked_domain"))
-        .selectExpr("*", "explode(if(domain_id = asked_domain, array(1, 2), array(2))) AS version")
+    hits = match_terms(questions, concepts, ["vocabulary_id"], Syntax.SIMPLE).selectExpr(
+        "*", "explode(if(domain_id = asked_domain, array(1, 2), array(2))) AS version"
     )
     mapped = map_to_standard(hits, vocabulary, *QUESTION, "version").withColumns(
         {column: F.expr(f"if(tier = 0, {column}, NULL)") for column in STANDARD_COLUMNS}

@@ -37,13 +37,14 @@ def search_concepts(
     if output_dir is None:
         return found
     with Catalog(spark, output_dir).commit() as commit:
-        commit.replace("refused_searches", search.refused_searches(tables["search_log"]))
+        commit.replace("refused_searches", refused_searches(spark, data_dir))
         return commit.replace("search_results", found)
 
 
 def refused_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the concept searches that get no answer for a short term or a missing domain."""
-    return search.refused_searches(Catalog(spark, data_dir)["search_log"])
+    """List the concept searches that have too short a term, or a missing or unsupported domain."""
+    tables = Catalog(spark, data_dir)
+    return search.refused_searches(tables["search_log"], tables.vocabulary().policy)
 
 
 def refine_search(spark: SparkSession, data_dir: str) -> DataFrame:
