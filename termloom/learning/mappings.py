@@ -16,10 +16,8 @@ from termloom.vocabulary import MAPS_TO, Vocabulary
 # Every tenth mapped source is kept out of training, to measure the suggestions on.
 _HELD_OUT = "concept_id % 10 = 0"
 
-# A name is represented by this many of its weightiest words, of which two names must share one of
-# the leading ones to be compared at all.
-_KEY_WORDS = 6
-_LEADING_WORDS = 2
+# The words of a name are drawn in this many random orders, the weightier ones sooner.
+_DRAWS = 8
 
 _WORD = ["domain_id", "word"]
 
@@ -38,10 +36,11 @@ def known_mappings(vocabulary: Vocabulary) -> DataFrame:
 def suggest_mappings(vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
     """The best standard concepts of the same domain for each unmapped or held-out source.
 
-    Sources and targets meet on the subsets of their key words. Among the targets that share a
-    given subset, the lightest ones score best against every source, so only ``limit`` of them can
-    win and the work stays linear however many names look alike. A source that shares no word with
-    any target gets the one that its domain maps to most often, with a score of 0.
+    All names draw all their words in the same random orders, and two names meet wherever the words
+    drawn so far are the same. That happens the more often the more alike they are, and always if
+    they are equal. Each meeting proposes the targets with the fewest other words, so the work stays
+    linear however many names look alike, and proposals are scored on all their words. A source that
+    meets no target gets the one that its domain maps to most often, with a score of 0.
     """
     mappings = materialize(known_mappings(vocabulary))
     training = mappings.where("NOT held_out")
@@ -49,15 +48,23 @@ def suggest_mappings(vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
     targets = materialize(_words(_standard(vocabulary)))
     weights = materialize(_word_weights(_words(_sources(vocabulary)), targets, training))
 
-    offers = _word_subsets(targets, weights).selectExpr(
-        "subset", "concept_id AS suggested_concept_id", "total AS target_total"
+    asked, offered = (materialize(_names(side, weights)) for side in (_words(wanted), targets))
+    lightest = top_rows(_drawn_subsets(offered), ["subset"], ["total", "concept_id"], limit)
+    offers = materialize(lightest.selectExpr("subset", "concept_id AS suggested_concept_id"))
+    target_names = offered.selectExpr(
+        "concept_id AS suggested_concept_id", "words AS target_words", "total AS target_total"
     )
-    lightest = top_rows(offers, ["subset"], ["target_total", "suggested_concept_id"], limit)
+    shared = "aggregate(array_intersect(words, target_words), 0L, (sum, word) -> sum + word.weight)"
     scores = (
-        _word_subsets(_words(wanted), weights)
-        .join(materialize(lightest), "subset")
-        .groupBy("concept_id", "suggested_concept_id")
-        .agg(F.expr("max(shared / (total + target_total - shared)) AS score"))
+        _drawn_subsets(asked)
+        .join(offers, "subset")
+        .select("concept_id", "suggested_concept_id")
+        .distinct()
+        .join(asked, "concept_id")
+        .join(target_names, "suggested_concept_id")
+        .withColumn("shared", F.expr(shared))
+        .withColumn("score", F.expr("shared / (total + target_total - shared)"))
+        .select("concept_id", "suggested_concept_id", "score")
     )
     order = [F.desc("score"), "suggested_concept_id"]
     return (
@@ -125,23 +132,24 @@ def _word_weights(sources: DataFrame, targets: DataFrame, training: DataFrame) -
     return targets.groupBy(*_WORD).count().join(retention, _WORD, "left").selectExpr(*_WORD, weight)
 
 
-def _word_subsets(words: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per name and ``subset`` of its key words: its weight (``shared``) and the name's."""
-    by_weight = "sort_array(collect_list(struct(weight, word)), false)"
+def _names(words: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each concept's weighted ``words`` and their ``total`` weight."""
     return (
         words.join(weights, _WORD)
         .groupBy("concept_id", "domain_id")
-        .agg(
-            F.expr(f"slice({by_weight}, 1, {_KEY_WORDS}) AS words"),
-            F.sum("weight").alias("total"),
-        )
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS mask")
-        .where(f"(mask & {2**_LEADING_WORDS - 1}) != 0")
-        .selectExpr("*", "filter(words, (word, i) -> bit_get(mask, i) = 1) AS chosen")
-        .selectExpr(
-            "concept_id",
-            "total",
-            "xxhash64(domain_id, chosen.word) AS subset",
-            "aggregate(chosen, 0L, (sum, word) -> sum + word.weight) AS shared",
-        )
+        .agg(F.expr("collect_list(struct(weight, word)) AS words"), F.sum("weight").alias("total"))
+    )
+
+
+def _drawn_subsets(names: DataFrame) -> DataFrame:
+    """Each name with the hash of every ``subset`` of its words that a draw passes through."""
+    wait = "-ln((shiftrightunsigned(xxhash64(draw, one.word), 11) + 1) / pow(2, 53)) / one.weight"
+    drawn = f"sort_array(transform(words, one -> struct({wait} AS wait, one.word AS word))).word"
+    so_far = "sort_array(slice(drawn, 1, i + 1))"
+    subsets = f"transform(drawn, (word, i) -> xxhash64(domain_id, {so_far}))"
+    return (
+        use_all_cores(names, "concept_id")
+        .selectExpr("*", f"transform(sequence(1, {_DRAWS}), draw -> {drawn}) AS draws")
+        .selectExpr("*", f"flatten(transform(draws, drawn -> {subsets})) AS subsets")
+        .selectExpr("concept_id", "total", "explode(array_distinct(subsets)) AS subset")
     )

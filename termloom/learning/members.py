@@ -5,6 +5,8 @@ the concepts of its sets by how many have them, and a set adds up the advice of
 weighs neighbours by their similarity without ever pairing sets or concepts.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,35 @@ def memberships(saved: DataFrame) -> DataFrame:
 
 
 def recommend_members(sets: DataFrame, limit: int = 5) -> DataFrame:
-    """For each of :func:`memberships`, the concepts that its neighbours have and it lacks."""
+    """For each of :func:`memberships`, the concepts it lacks that get most votes from its buckets.
+
+    A set reads its buckets' rankings ever deeper and completes the votes of what it finds, until
+    nothing further down could be among its best. The result is that of reading them whole.
+    """
+    placed, advice = bucket_votes(sets)
+    own = materialize(sets.selectExpr("id", "explode(visible) AS concept_id"))
+    reading, settled = placed.withColumn("depth", F.col("size") + limit), []
+    while not settled or not reading.isEmpty():
+        best = materialize(_best_so_far(reading, advice, own, limit))
+        unread = (
+            reading.join(advice, "bucket")
+            .where("position = depth + 1")
+            .groupBy("id")
+            .agg(F.sum("vote").alias("most_votes"), F.max("concept_id").alias("least_tying_id"))
+        )
+        beaten = "votes < most_votes OR (votes = most_votes AND concept_id > least_tying_id)"
+        last = best.where(F.col("rank") == limit)
+        unsure = materialize(unread.join(last, "id", "left").where(f"rank IS NULL OR {beaten}"))
+        settled.append(best.join(unsure, "id", "left_anti"))
+        reading = reading.join(unsure, "id", "left_semi").withColumn("depth", 8 * F.col("depth"))
+        reading = materialize(reading)
+    score = f"votes / {1e6 * len(_HASHES_PER_BUCKET)}D AS score"
+    proposals = reduce(DataFrame.union, settled).join(sets, "id")
+    return proposals.selectExpr("id", "rank", "concept_id", score, "hidden IS NOT NULL AS held_out")
+
+
+def bucket_votes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each set's buckets, and each shared bucket's ranking of concepts by their ``vote``."""
 
     def bucket(number: int, hashes: int) -> str:
         minima = (
@@ -49,22 +79,8 @@ def recommend_members(sets: DataFrame, limit: int = 5) -> DataFrame:
     advice = ranking.join(materialize(crowds), "bucket").selectExpr(
         "bucket", "position", "concept_id", "count * 1000000 DIV crowd AS vote"
     )
-
-    # A bucket's best concepts that a set lacks lie within its own size plus the limit.
-    consulted = placed.selectExpr(
-        "id", "bucket", f"explode(sequence(1, size(visible) + {limit})) AS position"
-    )
-    own = materialize(sets.selectExpr("id", "explode(visible) AS concept_id"))
-    scores = (
-        consulted.join(materialize(advice), ["bucket", "position"])
-        .groupBy("id", "concept_id")
-        .agg((F.sum("vote") / (1e6 * len(_HASHES_PER_BUCKET))).alias("score"))
-        .join(own, ["id", "concept_id"], "left_anti")
-    )
-    best = top_rows(scores, ["id"], [F.desc("score"), "concept_id"], limit, "rank")
-    return best.join(sets, "id").selectExpr(
-        "id", "rank", "concept_id", "score", "hidden IS NOT NULL AS held_out"
-    )
+    sizes = placed.selectExpr("id", "bucket", "bigint(size(visible)) AS size")
+    return materialize(sizes), materialize(advice)
 
 
 def hit_rate(proposals: DataFrame, sets: DataFrame) -> DataFrame:
@@ -77,3 +93,20 @@ def hit_rate(proposals: DataFrame, sets: DataFrame) -> DataFrame:
         .selectExpr("rank IS NOT NULL AS hit")
         .selectExpr("count(*) AS held_out", "count_if(hit) AS hits", "avg(int(hit)) AS hit_rate")
     )
+
+
+def _best_so_far(reading: DataFrame, advice: DataFrame, own: DataFrame, limit: int) -> DataFrame:
+    """The best concepts within ``depth`` of any of a set's buckets, by the votes of all of them."""
+    found = (
+        reading.selectExpr("id", "bucket", "explode(sequence(1, depth)) AS position")
+        .join(advice, ["bucket", "position"])
+        .select("id", "concept_id")
+        .subtract(own)
+    )
+    totals = (
+        found.join(reading, "id")
+        .join(advice, ["bucket", "concept_id"])
+        .groupBy("id", "concept_id")
+        .agg(F.sum("vote").alias("votes"))
+    )
+    return top_rows(totals, ["id"], [F.desc("votes"), "concept_id"], limit, "rank")

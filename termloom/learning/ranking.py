@@ -14,8 +14,14 @@ from termloom.sources.scratch import materialize
 # A result counts as picked if it enters the search's cart within this time.
 _PICK_DELAY = "INTERVAL 30 MINUTES"
 
-# A fifth of the carts is kept out of training, to measure the ranking on.
-_HELD_OUT = "coalesce(pmod(xxhash64(cart_id), 5) = 0 AND cart_id IS NOT NULL, false)"
+# Searches of one cart stay together. A fifth of them measures the ranking, and another fifth
+# decides whether the learned order is used at all.
+_SESSION = "xxhash64(coalesce(cart_id, search_id))"
+_HELD_OUT, _VALIDATION = 0, 1
+_IS_TRAINING = f"fold > {_VALIDATION}"
+
+# The learned order must win on the validation searches by this many standard errors.
+_CONFIDENCE = 2
 
 _NUMERIC_FEATURES = {
     "log_position": "ln(position)",
@@ -31,19 +37,36 @@ _LABEL_FEATURES = ("searched_vocabulary", "searched_concept_class_id")
 _FEATURE_SLOTS = 1024
 
 
-def label_results(results: DataFrame, edits: DataFrame) -> DataFrame:
+def label_results(results: DataFrame, edits: DataFrame, picks: DataFrame | None) -> DataFrame:
     """Describe each ranked result by its features, and by whether it was ``picked``.
 
-    ``results`` carries each search's ``cart_id`` and ``searched_at``. A concept's popularity counts
-    only training carts other than the search's own, so that no label leaks into a feature.
+    A result is picked if it, or its standard concept, is among the logged ``picks`` of its search
+    or enters the search's cart soon after. ``results`` carries each search's ``cart_id`` and
+    ``searched_at``. A concept's popularity counts only training carts other than the search's own,
+    so that no label leaks into a feature.
     """
-    adds = list_entries(edits.where("action = 'cart_add'"), "cart_id", "acted_at")
-    adds = materialize(adds.withColumnRenamed("concept_id", "searched_concept_id"))
-    item = ["cart_id", "searched_concept_id"]
-    training_items = materialize(adds.where(f"NOT {_HELD_OUT}").select(*item).distinct())
+    adds = materialize(list_entries(edits.where("action = 'cart_add'"), "cart_id", "acted_at"))
+    results = materialize(
+        results.selectExpr("*", f"{_SESSION} AS session", f"pmod({_SESSION}, 5) AS fold")
+    )
+    row = ["search_id", "position"]
+    by_workflow = "stack(2, 'direct', searched_concept_id, 'hierarchical', std_concept_id)"
+    offers = results.selectExpr(
+        *row, "cart_id", "searched_at", f"{by_workflow} AS (way, concept_id)"
+    )
+    chosen = _flag_picks(offers, adds, ["cart_id", "concept_id"]).where("picked").select(*row)
+    if picks is not None:
+        logged = offers.join(picks, ["search_id", "concept_id"])
+        chosen = chosen.union(logged.where("coalesce(workflow, way) = way").select(*row))
+    chosen = materialize(chosen.distinct().withColumn("picked", F.lit(True)))
+
+    item = ["session", "searched_concept_id"]
+    training_items = results.where(_IS_TRAINING).join(chosen, row).select(*item)
+    training_items = materialize(training_items.distinct())
     popularity = materialize(training_items.groupBy("searched_concept_id").count())
     described = (
-        _flag_picks(results, adds, item)
+        results.join(chosen, row, "left")
+        .fillna({"picked": False})
         .join(popularity, "searched_concept_id", "left")
         .join(training_items.withColumn("own", F.lit(1)), item, "left")
         .selectExpr(
@@ -61,7 +84,7 @@ def label_results(results: DataFrame, edits: DataFrame) -> DataFrame:
             "std_concept_id",
             "picked",
             "led_to_pick",
-            f"{_HELD_OUT} AS held_out",
+            "fold",
             *(f"{formula} AS {name}" for name, formula in _NUMERIC_FEATURES.items()),
             *_LABEL_FEATURES,
         )
@@ -71,7 +94,8 @@ def label_results(results: DataFrame, edits: DataFrame) -> DataFrame:
 def rerank(labelled: DataFrame) -> DataFrame:
     """Order every search's results by their learned chance of being picked.
 
-    Without both picked and passed-over results to learn from, the fixed order stays.
+    Unless that order clearly wins on the validation searches, the fixed order stays.
+    ``chosen_order`` says which one it is.
     """
     hasher = FeatureHasher(
         inputCols=[*_NUMERIC_FEATURES, *_LABEL_FEATURES],
@@ -79,14 +103,31 @@ def rerank(labelled: DataFrame) -> DataFrame:
         numFeatures=_FEATURE_SLOTS,
     )
     examples = hasher.transform(labelled).withColumn("label", F.col("picked").cast("double"))
-    training = examples.where("led_to_pick AND NOT held_out")
-    if training.select("label").distinct().count() < 2:
-        scored = examples.withColumn("score", 1 / F.col("position"))
-    else:
+    training = examples.where(f"led_to_pick AND {_IS_TRAINING}")
+    if training.select("label").distinct().count() == 2:
         model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
         # The last digits depend on the order in which tasks finished during training.
         chance = F.bround(vector_to_array(F.col("probability"))[1], 6)
         scored = model.transform(examples).withColumn("score", chance)
+        trial = _first_picks(_in_order(scored.where(F.col("fold") == _VALIDATION), "learned"))
+        gain = F.expr("1 / learned - 1 / fixed")
+        if trial.agg(F.sum(gain) > _CONFIDENCE * F.stddev(gain) * F.sqrt(F.count(gain))).first()[0]:
+            return _in_order(scored, "learned")
+    return _in_order(labelled.withColumn("score", 1 / F.col("position")), "fixed")
+
+
+def reciprocal_ranks(ranking: DataFrame) -> DataFrame:
+    """The chosen order, and the first pick's mean reciprocal rank in held-out searches."""
+    chosen = ranking.agg(F.coalesce(F.max("chosen_order"), F.lit("fixed"))).first()[0]
+    return _first_picks(ranking.where("held_out")).selectExpr(
+        "count(*) AS searches",
+        "avg(1 / fixed) AS fixed_mrr",
+        "avg(1 / learned) AS learned_mrr",
+        f"'{chosen}' AS chosen_order",
+    )
+
+
+def _in_order(scored: DataFrame, name: str) -> DataFrame:
     return scored.select(
         "search_id",
         row_number_in(["search_id"], [F.desc("score"), "position"]).alias("learned_position"),
@@ -95,20 +136,14 @@ def rerank(labelled: DataFrame) -> DataFrame:
         "std_concept_id",
         "score",
         "picked",
-        "held_out",
+        (F.col("fold") == _HELD_OUT).alias("held_out"),
+        F.lit(name).alias("chosen_order"),
     )
 
 
-def reciprocal_ranks(ranking: DataFrame) -> DataFrame:
-    """The mean reciprocal rank of the first pick in held-out searches, before and after."""
-    return (
-        ranking.where("held_out AND picked")
-        .groupBy("search_id")
-        .agg(F.min("position").alias("fixed"), F.min("learned_position").alias("learned"))
-        .selectExpr(
-            "count(*) AS searches", "avg(1 / fixed) AS fixed_mrr", "avg(1 / learned) AS learned_mrr"
-        )
-    )
+def _first_picks(ranking: DataFrame) -> DataFrame:
+    firsts = F.min("position").alias("fixed"), F.min("learned_position").alias("learned")
+    return ranking.where("picked").groupBy("search_id").agg(*firsts)
 
 
 def _flag_picks(results: DataFrame, adds: DataFrame, item: list[str]) -> DataFrame:

@@ -62,7 +62,8 @@ def learn_search_ranking(
     tables = Catalog(spark, data_dir)
     searches = search.concept_searches(tables["search_log"], "cart_id", "searched_at")
     results = search.search_concepts(searches, tables.vocabulary())
-    labelled = ranking.label_results(results, carts.cart_edits(tables["user_actions"]))
+    edits = carts.cart_edits(tables["user_actions"])
+    labelled = ranking.label_results(results, edits, tables.get("search_picks"))
     return _publish(
         Catalog.for_output(spark, output_dir),
         "learned_ranking",

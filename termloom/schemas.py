@@ -40,6 +40,9 @@ TABLE_SCHEMAS = {
     "coded_records": """
         record_id BIGINT, person_id BIGINT, vocabulary_id STRING, code STRING,
         service_date DATE, received_at TIMESTAMP_NTZ""",
+    "search_picks": """
+        pick_id BIGINT, search_id BIGINT, workflow STRING, concept_id BIGINT,
+        picked_at TIMESTAMP_NTZ""",
 }
 
 VOCABULARY_KEYS = {

@@ -1,8 +1,11 @@
 """The models, measured on data that they have not seen."""
 
 import math
+import random
+from collections import Counter, defaultdict
 
 from termloom import Catalog
+from termloom.learning import members
 from termloom.plans import learning
 from tests.builders import action, at, concept, edge, rows_of, saved_set, search, source_code
 from tests.oracle import connect, defined_rows
@@ -90,10 +93,10 @@ def test_hidden_members_are_proposed(spark, splitting_spark, data_root, tmp_path
     for set_id, _, _, concept_id, *_ in defined_rows("saved_set_members", folder):
         if concept_id is not None:
             visible.setdefault(set_id, set()).add(concept_id)
-    for set_id, members in visible.items():
-        if len(members) >= 5 and set_id % 5 == 0:
-            hidden[set_id] = max(members)
-            members.remove(hidden[set_id])
+    for set_id, held in visible.items():
+        if len(held) >= 5 and set_id % 5 == 0:
+            hidden[set_id] = max(held)
+            held.remove(hidden[set_id])
     shown = set().union(*visible.values())
     assert all(set(items) <= shown - visible[key] for key, items in proposed.items())
     hits = [member in proposed.get(key, []) for key, member in hidden.items() if member in shown]
@@ -131,3 +134,45 @@ def test_without_picks_the_fixed_order_stays(spark, tables):
     folder = tables(concept=concepts, search_log=[search(1, "gout")])
     ranking = learning.learn_search_ranking(spark, folder)
     assert rows_of(ranking, "position", "learned_position") == [(1, 1), (2, 2)]
+
+
+def test_an_identical_long_name_ranks_first_among_near_twins(spark, tables):
+    stem = "displaced comminuted fracture shaft radius forearm"
+    names = [f"{stem} {side} {visit}" for side in ("left", "right") for visit in ("a", "b", "c")]
+    concepts = [concept(number, name) for number, name in enumerate(names, start=1)]
+    folder = tables(concept=[*concepts, source_code(11, names[-1])])
+    assert rows_of(learning.suggest_standard_mappings(spark, folder))[0] == (11, 1, 6, 1.0, False)
+
+
+def test_proposals_equal_the_sum_over_whole_buckets(spark, tables):
+    chance = random.Random(1)
+    held = {n: {*range(3), *chance.sample(range(60), chance.choice([0, 1, 9]))} for n in range(80)}
+    saved = [saved_set(5 * n + 1, ids) for n, ids in held.items()]
+    sets = members.memberships(Catalog(spark, tables(saved_code_sets=saved))["saved_code_sets"])
+    placed, advice = (table.collect() for table in members.bucket_votes(sets))
+    votes = defaultdict(Counter)
+    for one in placed:
+        offered = {row.concept_id: row.vote for row in advice if row.bucket == one.bucket}
+        votes[one.id].update({c: vote for c, vote in offered.items() if c not in held[one.id // 5]})
+    expected = {key: sorted(v, key=lambda c: (-v[c], c))[:5] for key, v in votes.items() if v}
+    assert ranked_lists(rows_of(members.recommend_members(sets)), 5) == expected
+
+
+def test_random_picks_of_standard_concepts_keep_the_fixed_order(spark, tables, tmp_path):
+    chance, topics = random.Random(2), range(1, 61)
+    codes = [source_code(10 * topic + n, f"topic{topic}x") for topic in topics for n in range(4)]
+    ids = [code["concept_id"] for code in codes]
+    picks = [
+        {"search_id": t, "workflow": "hierarchical", "concept_id": -10 * t - chance.randrange(4)}
+        for t in topics
+    ]
+    folder = tables(
+        concept=codes + [concept(-one) for one in ids],
+        concept_relationship=[edge(one, -one) for one in ids],
+        search_log=[search(topic, f"topic{topic}x") for topic in topics],
+        search_picks=picks,
+    )
+    ranking = learning.learn_search_ranking(spark, folder, str(tmp_path))
+    assert ranking.where("picked").count() == 60
+    assert ranking.where("position != learned_position").isEmpty()
+    assert Catalog(spark, tmp_path)["learned_ranking_quality"].first().chosen_order == "fixed"
