@@ -14,13 +14,12 @@ from termloom.functions.text import empty_to_null, is_filled
 from termloom.operators import drugs, paths, skew
 from termloom.operators.paths import CHILD_COLUMNS, DESCENDANT, ROOT
 from termloom.operators.requests import (
-    BUILD_TYPES,
-    COMBO_FILTERS,
     HIERARCHICAL,
     build_type,
     chosen_ids,
     hierarchical_requests,
     list_entries,
+    single_request,
 )
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
@@ -58,7 +57,7 @@ def described_codes(vocabulary: Vocabulary) -> DataFrame:
         .agg(F.expr(f"min({nulls_last}) AS first"))
         .select("concept_id", "first.concept_attribute", "first.value")
     )
-    return paths.flagged_codes(vocabulary, first_forms, first_attributes)
+    return materialize(paths.flagged_codes(vocabulary, first_forms, first_attributes))
 
 
 def hierarchical_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -93,8 +92,6 @@ def build_hierarchical(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame
     """
     roots, codes = _requested_roots(requests), described_codes(vocabulary)
     roots, large = skew.split_hot_groups(roots, paths.path_bounds(roots, "set_id", vocabulary))
-    if large is not None:
-        codes = materialize(codes)
 
     order = ["place", F.desc("vocabulary_key"), "steps", "child_concept_id"]
     members = _first_paths(paths.follow(roots, codes, vocabulary).repartition("set_id"))
@@ -121,18 +118,7 @@ def build_one(
     vocabulary: Vocabulary, concept_ids: Sequence[int], kind: str = HIERARCHICAL, combo: str = "ALL"
 ) -> DataFrame:
     """A single code set. Raises ``ValueError`` for an empty list or an unknown option."""
-    if not concept_ids:
-        raise ValueError("a code set needs at least one concept id")
-    if kind not in BUILD_TYPES:
-        raise ValueError(f"the build type must be one of {', '.join(BUILD_TYPES)}")
-    if combo.upper() not in COMBO_FILTERS:
-        raise ValueError(f"the combination filter must be one of {', '.join(COMBO_FILTERS)}")
-    request = vocabulary.concept.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("set_id"),
-        F.lit(list(concept_ids)).cast("array<bigint>").alias("concept_ids"),
-        F.lit(kind).alias("build_type"),
-        F.lit(combo).alias("combo_filter"),
-    )
+    request = single_request(vocabulary.concept.sparkSession, concept_ids, kind, combo)
     if kind != HIERARCHICAL:
         return build_direct(request, vocabulary).drop("set_id")
     nearby = paths.vocabulary_below(chosen_ids(request), vocabulary)
@@ -164,7 +150,7 @@ def expanded_paths(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     roots = _requested_roots(requests).select(ROOT, "combo").distinct()
     forms = drugs.dose_forms(vocabulary).withColumnRenamed("concept_id", DESCENDANT)
     codes = paths.flagged_codes(vocabulary).join(forms, DESCENDANT, "left")
-    return paths.follow(roots, codes, vocabulary).select(
+    return paths.follow(roots, materialize(codes), vocabulary).select(
         ROOT, "combo", DESCENDANT, "root_concept_name", *CHILD_COLUMNS, *DRUG_COLUMNS
     )
 
@@ -178,7 +164,7 @@ def all_attributes(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     codes = paths.flagged_codes(vocabulary).join(attributes.distinct(), DESCENDANT)
     return (
-        paths.follow(_requested_roots(requests), codes, vocabulary)
+        paths.follow(_requested_roots(requests), materialize(codes), vocabulary)
         .groupBy("set_id", "child_concept_id", "concept_attribute")
         .agg(F.sort_array(F.collect_set("value")).alias("attribute_values"))
     )

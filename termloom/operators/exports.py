@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import empty_to_null, sql_literal
@@ -34,15 +34,19 @@ def tsv_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> DataFra
     part = F.expr(f"(line_no - 1) DIV {lines_per_file} AS part")
     text = F.concat(join_in_order("line", "line_no", "\n"), F.lit("\n"))
     path = F.format_string("codeset_%d/part-%05d.txt", "set_id", "part")
-    return lines.groupBy("set_id", part).agg(text.alias("text")).select(path.alias("path"), "text")
+    parts = lines.groupBy("set_id", part).agg(text.alias("text"))
+    return parts.select("set_id", path.alias("path"), "text")
 
 
 def sql_predicates(code_sets: DataFrame) -> DataFrame:
-    """One condition per set that selects its codes, with a clause for each vocabulary."""
+    """One condition per set that selects its codes, with a clause for each vocabulary.
+
+    It is null for a set that one value cannot hold. :func:`sql_clauses` has no such limit.
+    """
     keys = ["set_id", "child_vocabulary_id"]
     clauses = concat_by_position(code_sets, keys, sql_literal("child_code"), ",")
     clause = F.format_string(SQL_CLAUSE, sql_literal("child_vocabulary_id"), "text")
-    predicate = join_in_order(clause, "first_position", "\nOR ")
+    predicate = F.when(F.count("text") > 0, join_in_order(clause, "first_position", "\nOR "))
     return clauses.groupBy("set_id").agg(predicate.alias("predicate"))
 
 
@@ -63,7 +67,10 @@ def sql_clauses(code_sets: DataFrame, codes_per_clause: int = 1000) -> DataFrame
 
 
 def saved_set_reports(saved: DataFrame, now: datetime) -> DataFrame:
-    """A text report for each readable saved set, with its members grouped by vocabulary."""
+    """A text report for each readable saved set, with its members grouped by vocabulary.
+
+    It is null for a set that one value cannot hold.
+    """
     entries = saved_set_members(saved).selectExpr(
         "id",
         "position",
@@ -77,6 +84,7 @@ def saved_set_reports(saved: DataFrame, now: datetime) -> DataFrame:
         .groupBy("id")
         .agg(
             F.sum("items").alias("members"),
+            (F.count("text") > 0).alias("fits"),
             join_in_order(section, "first_position", "").alias("body"),
         )
     )
@@ -90,12 +98,11 @@ def saved_set_reports(saved: DataFrame, now: datetime) -> DataFrame:
     )
     file_name = F.concat(F.regexp_replace("code_set_name", "[^A-Za-z0-9]", "_"), F.lit(".txt"))
     return saved.join(bodies, "id").select(
-        "id", file_name.alias("file_name"), report.alias("report")
+        "id", file_name.alias("file_name"), F.when(F.col("fits"), report).alias("report")
     )
 
 
-def report_files(reports: DataFrame) -> DataFrame:
-    """The reports as files. The set's id in front keeps equal names apart."""
+def report_path() -> Column:
+    """The name of a report's file. The set's id in front keeps equal names apart."""
     stem = F.substring(F.substring_index("file_name", ".", 1), 1, _MAX_STEM_LENGTH)
-    path = F.format_string("%d_%s.txt", "id", stem)
-    return reports.select(path.alias("path"), F.col("report").alias("text"))
+    return F.format_string("%d_%s.txt", "id", stem)

@@ -22,7 +22,7 @@ AXES = {
     "system": "Has system",
     "time": "Has time aspect",
 }
-_DESCRIPTION = (
+DESCRIPTION = (
     "concept_name AS search_result",
     "concept_code AS searched_code",
     "concept_class_id AS searched_concept_class_id",
@@ -69,7 +69,7 @@ def describe_tests(
             *keep,
             "'Lab Test' AS lab_test_type",
             "concept_id AS std_concept_id",
-            *_DESCRIPTION,
+            *DESCRIPTION,
             *AXES,
             "coalesce(count, 0) AS panel_count",
         )
@@ -106,7 +106,7 @@ def search_lab_panels(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A request none of whose tests is in a panel gives no rows.
     """
-    concepts = vocabulary.concept.selectExpr("concept_id AS panel_concept_id", *_DESCRIPTION)
+    concepts = vocabulary.concept.selectExpr("concept_id AS panel_concept_id", *DESCRIPTION)
     tests = materialize(
         list_entries(requests, "set_id")
         .selectExpr("set_id", "concept_id AS std_concept_id", "concept_id AS panel_concept_id")

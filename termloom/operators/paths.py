@@ -68,12 +68,11 @@ def descendants(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def follow(roots: DataFrame, codes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every path from each row of ``roots`` to one of ``codes``.
+    """Every path from each row of ``roots`` to one of ``codes``, a stored table.
 
     If the rows have a ``combo`` filter, paths to drugs must carry the flag that it asks for.
     """
-    # Both sides are shuffled afresh, so adaptive execution can split a descendant that is hot.
-    paths = descendants(roots, vocabulary).join(codes, [DESCENDANT, "domain_id"])
+    paths = salted_join(descendants(roots, vocabulary), codes, [DESCENDANT, "domain_id"])
     if "combo" in roots.columns:
         return paths.where("domain_id != 'Drug' OR combo = 'ALL' OR combo = combinationyesno")
     return paths
@@ -81,7 +80,7 @@ def follow(roots: DataFrame, codes: DataFrame, vocabulary: Vocabulary) -> DataFr
 
 def expand_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row of ``roots`` with the distinct children of its root, which is expanded only once."""
-    paths = follow(roots.select(ROOT).distinct(), mapped_codes(vocabulary), vocabulary)
+    paths = follow(roots.select(ROOT).distinct(), materialize(mapped_codes(vocabulary)), vocabulary)
     children = paths.select(ROOT, "root_concept_name", *CHILD_COLUMNS).distinct()
     return salted_join(roots, materialize(children), [ROOT])
 
@@ -100,7 +99,7 @@ def path_bounds(roots: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame
 
 
 def vocabulary_below(ids: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
-    """The part of a large vocabulary that builds from a few ``concept_id`` values can touch.
+    """The part of the vocabulary that builds from a few ``concept_id`` values can touch.
 
     Cutting it out takes one filtered scan per table, whereas a build would shuffle them whole.
     """

@@ -1,9 +1,13 @@
 """Reading build requests: their type, their concept lists and whether they can be built."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termloom.functions.checks import first_that_applies, has_entries
+from termloom.schemas import TABLE_SCHEMAS
 from termloom.vocabulary import Vocabulary
 
 HIERARCHICAL = "hierarchical"
@@ -11,6 +15,25 @@ BUILD_TYPES = (HIERARCHICAL, "direct", "labtest")
 COMBO_FILTERS = ("ALL", "SINGLE", "COMBINATION")
 
 
+def single_request(
+    spark: SparkSession, concept_ids: Sequence[int], kind: str, combo: str, **details
+) -> DataFrame:
+    """A table of one request. Raises ``ValueError`` for an empty list or an unknown option."""
+    if not concept_ids:
+        raise ValueError("a code set needs at least one concept id")
+    if kind not in BUILD_TYPES:
+        raise ValueError(f"the build type must be one of {', '.join(BUILD_TYPES)}")
+    if combo.upper() not in COMBO_FILTERS:
+        raise ValueError(f"the combination filter must be one of {', '.join(COMBO_FILTERS)}")
+    given = {"concept_ids": list(concept_ids), "build_type": kind, "combo_filter": combo, **details}
+    # As a constant, the id would be folded into the joins and leave them without a key.
+    given["set_id"] = F.col("id") + given.get("set_id", 0)
+    fields = StructType.fromDDL(TABLE_SCHEMAS["build_requests"])
+    return spark.range(1, numPartitions=1).select(
+        *(F.lit(given.get(field.name)).cast(field.dataType).alias(field.name) for field in fields)
+    )
+
+
 def build_type() -> Column:
     """The type a request is built by. Missing and unknown types build hierarchically."""
     asked = F.col("build_type")

@@ -7,7 +7,7 @@ from termloom.functions.checks import first_that_applies
 from termloom.functions.scope import has_drug_class
 from termloom.operators.paths import descendants
 from termloom.operators.requests import hierarchical_requests, list_entries
-from termloom.operators.skew import row_number_in
+from termloom.operators.skew import row_number_in, salted_join
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import MAPS_TO, Vocabulary
 
@@ -45,7 +45,7 @@ def review_roots(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     roots = entries.dropna().groupBy(*root_key).agg(F.min("place").alias("first_place"))
     others = roots.selectExpr("set_id", "concept_id AS ancestor_id", "domain_id")
     covered = (
-        roots.join(vocabulary.closure("ancestor_id", "concept_id"), "concept_id")
+        salted_join(roots, vocabulary.closure("ancestor_id", "concept_id"), ["concept_id"])
         .where("ancestor_id != concept_id")
         .join(others, others.columns)
         .groupBy(*root_key)
@@ -87,7 +87,7 @@ def nearest_common_ancestors(requests: DataFrame, vocabulary: Vocabulary) -> Dat
     # The ancestor above the most members is a common one if any is.
     best = "min(struct(-members, total_steps, ancestor_concept_id, ancestor_name))"
     widest = (
-        entries.join(closure, "concept_id")
+        salted_join(entries, closure, ["concept_id"])
         .groupBy("set_id", "ancestor_concept_id")
         .agg(F.count("*").alias("members"), F.sum("steps").alias("total_steps"))
         .join(names, "ancestor_concept_id")

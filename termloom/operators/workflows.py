@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators import codesets, labs, paths, search
+from termloom.operators import carts, codesets, hierarchy, labs, paths, search
+from termloom.operators.requests import list_entries
+from termloom.operators.skew import number_rows, salted_join, top_rows
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
@@ -40,7 +42,7 @@ def labtest_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tests = materialize(labs.matching_tests(searches, vocabulary).select("term", "concept_id"))
     picks = "stack(2, concept_id, true, panel_concept_id, false) AS (child_concept_id, matched)"
     picked = (
-        tests.join(labs.panel_edges(vocabulary, "concept_id"), "concept_id", "left")
+        salted_join(tests, labs.panel_edges(vocabulary, "concept_id"), ["concept_id"], "left")
         .selectExpr("term", picks)
         .groupBy("term", "child_concept_id")
         .agg(F.expr("if(bool_or(matched), 'Lab Test', 'Panel') AS picked_as"))
@@ -48,6 +50,53 @@ def labtest_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _build_picked(picked, "term", "picked_as", vocabulary)
 
 
+def hierarchy_cart_items(
+    searches: DataFrame, edits: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
+    """The concepts added to each cart that lie in the hierarchy of one of its best hits."""
+    best = search.answer_questions(searches, vocabulary, limit=1).selectExpr(
+        *search.QUESTION, "std_concept_id AS anchor_id", "domain_id AS anchor_domain"
+    )
+    opened = search.per_search(searches, best).drop(*search.QUESTION)
+    opened = materialize(top_rows(opened, ["cart_id", "anchor_id"], ["search_id"], 1))
+    anchors = hierarchy.find_anchors(opened.selectExpr("anchor_id AS concept_id"), vocabulary)
+    adds = list_entries(edits.where("action = 'cart_add'"), "cart_id")
+    added = materialize(adds.selectExpr("cart_id", "concept_id AS hierarchy_concept_id").distinct())
+    shown = hierarchy.relatives(anchors, vocabulary).drop("anchor_domain")
+    wanted = materialize(shown.join(added, "hierarchy_concept_id", "left_semi"))
+    offered = salted_join(opened, wanted, ["anchor_id"])
+    origin = ("search_id", "anchor_id", "steps_away")
+    items = carts.to_cart_items(offered.join(added, added.columns), "relative", "cart_id", *origin)
+    return _fill_carts(items, ["search_id", F.desc("steps_away"), "hierarchy_concept_id"], *origin)
+
+
+def lab_cart_items(results: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each ``cart_id`` with the tests among its lab search ``results``, and then their panels."""
+    tests = materialize(
+        results.groupBy("cart_id", "std_concept_id").agg(
+            F.min(F.struct("search_id", "position")).alias("turn")
+        )
+    )
+    panels = salted_join(tests, labs.panel_edges(vocabulary, "std_concept_id"), ["std_concept_id"])
+    described = vocabulary.concept.selectExpr("concept_id", *labs.DESCRIPTION)
+    tests = tests.join(described, F.expr("concept_id = std_concept_id"))
+    panels = panels.join(described, F.expr("concept_id = panel_concept_id"))
+    tests = carts.to_cart_items(tests, "lab_test", "cart_id", "turn")
+    panels = carts.to_cart_items(panels, "panel", "cart_id", "std_concept_id", "searched_code")
+    items = tests.withColumn("picked_as", F.lit("Lab Test")).unionByName(
+        panels.withColumn("picked_as", F.lit("Panel")), allowMissingColumns=True
+    )
+    by_panel = ["std_concept_id", F.lower("searched_code"), "hierarchy_concept_id"]
+    return _fill_carts(items, ["picked_as", "turn", *by_panel], "picked_as")
+
+
+def _fill_carts(items: DataFrame, order: list, *notes: str) -> DataFrame:
+    """Add the items to their carts in order. One that is there already is not added again."""
+    firsts = top_rows(items, ["cart_id", "hierarchy_concept_id"], order, 1).drop("position")
+    numbered = number_rows(firsts, ["cart_id"], order)
+    return numbered.select("cart_id", "position", *carts.ITEM_COLUMNS, *notes)
+
+
 def _build_picked(picked: DataFrame, key: str, note: str, vocabulary: Vocabulary) -> DataFrame:
     members = picked.join(paths.as_children(vocabulary.concept), "child_concept_id")
     numbered = codesets.number_by_code(members, key)

@@ -2,8 +2,8 @@
 
 Every job takes a session and ``data_dir``, the folder with its input tables, and returns its
 result. A job that stores tables also takes ``output_dir``, which may be ``data_dir`` itself to
-update the tables in place. Without one, it stores them in a new folder below the session's
-``spark.checkpoint.dir``.
+update the tables in place. Without one, they last until the application ends. A job that changes
+a table continues from the output folder's version of it, if there is one.
 """
 
 from datetime import datetime

@@ -13,21 +13,24 @@ from termloom.sources.scratch import materialize
 
 # The tables that hold a user's data, with the column that identifies a row.
 _USER_TABLES = {"user_profiles": "user_id", "saved_code_sets": "id", "search_log": "search_id"}
-# Tables with user data that other jobs may have added to the folder.
-_DERIVED_USER_TABLES = ("search_history", "user_preferences", "root_lists", "umls_code_sets")
+_SETTLED = "settled_profile_changes"
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all profile changes into the profiles, keeping e-mail addresses unique.
 
     Changes that are malformed or name another user's address go to ``refused_profile_changes``.
+    Each change is accepted or refused once, so a rerun changes nothing.
     """
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.for_update(spark, data_dir, output_dir)
     profiles = tables["user_profiles"]
     changes = accounts.profile_changes(tables["user_actions"])
+    if _SETTLED in tables:
+        changes = changes.join(tables[_SETTLED], "action_id", "left_anti")
     checked = materialize(accounts.check_addresses(changes, profiles))
-    with Catalog.for_output(spark, output_dir).commit() as commit:
-        commit.replace("refused_profile_changes", checked.where("reason IS NOT NULL"))
+    with tables.commit() as commit:
+        commit.append(_SETTLED, checked.select("action_id"))
+        commit.append("refused_profile_changes", checked.where("reason IS NOT NULL"))
         return commit.replace("user_profiles", accounts.upsert_profiles(profiles, checked))
 
 
@@ -35,9 +38,9 @@ def upsert_preferences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge partial preference changes into each user's default domain and theme."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.for_update(spark, data_dir, output_dir)
     preferences = accounts.upsert_preferences(tables["user_profiles"], tables["user_actions"])
-    return Catalog.for_output(spark, output_dir).publish("user_preferences", preferences)
+    return tables.publish("user_preferences", preferences)
 
 
 def backfill_approval(
@@ -52,9 +55,9 @@ def backfill_approval(
 
     The number of updated rows goes to ``approval_report``.
     """
-    profiles = Catalog(spark, data_dir)["user_profiles"]
-    flagged = accounts.approve_users(profiles, suffixes, addresses, now)
-    with Catalog.for_output(spark, output_dir).commit() as commit:
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    flagged = accounts.approve_users(tables["user_profiles"], suffixes, addresses, now)
+    with tables.commit() as commit:
         commit.replace("user_profiles", flagged.drop("newly_approved"))
         report = flagged.selectExpr("count(*) AS profiles", "count_if(newly_approved) AS updated")
         commit.replace("approval_report", report)
@@ -66,20 +69,23 @@ def cascade_delete_users(
 ) -> DataFrame:
     """Delete the users who asked for it with their sets and searches, and list what remains.
 
-    All tables change in one commit, so no user is ever half deleted.
+    They leave every table that a job has written with a ``user_id``. All tables change in one
+    commit, so no user is ever half deleted. ``deleted_users`` tells the streams whom to forget.
     """
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.for_update(spark, data_dir, output_dir)
     deleted = accounts.deleted_users(tables["user_actions"], tables["user_profiles"])
-    with Catalog.for_output(spark, output_dir).commit() as commit:
-        for name in _DERIVED_USER_TABLES:
-            if name in tables:
-                commit.replace(name, accounts.without_users(tables[name], deleted))
-        remaining = [
-            commit.replace(name, accounts.without_users(tables[name], deleted)).selectExpr(
-                f"'{name}' AS table_name", f"string({key}) AS row_key", "lower(user_id) AS user_id"
-            )
-            for name, key in _USER_TABLES.items()
-        ]
+    if "deleted_users" in tables:
+        deleted = deleted.union(tables["deleted_users"]).distinct()
+    with tables.commit() as commit:
+        deleted = commit.replace("deleted_users", deleted)
+        for name in sorted({*_USER_TABLES, *tables.tables_with("user_id")}):
+            commit.filter(name, lambda rows: accounts.without_users(rows, deleted))
+    remaining = [
+        tables[name].selectExpr(
+            f"'{name}' AS table_name", f"string({key}) AS row_key", "lower(user_id) AS user_id"
+        )
+        for name, key in _USER_TABLES.items()
+    ]
     return reduce(DataFrame.union, remaining).distinct()
 
 
@@ -87,15 +93,15 @@ def append_search_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the valid concept searches that the history lacks, and return the history."""
-    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
+    tables = Catalog.for_update(spark, data_dir, output_dir)
     checked = materialize(history.check_searches(tables["search_log"], tables["user_profiles"]))
     rows = history.history_rows(checked)
-    if "search_history" in output:
-        rows = rows.join(output["search_history"], "id", "left_anti")
-    with output.commit() as commit:
+    if "search_history" in tables:
+        rows = rows.join(tables["search_history"], "id", "left_anti")
+    with tables.commit() as commit:
         commit.append("search_history", rows)
         commit.replace("unrecorded_searches", checked.where("reason IS NOT NULL"))
-    return output["search_history"]
+    return tables["search_history"]
 
 
 def recent_searches(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:

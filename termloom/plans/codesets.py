@@ -93,14 +93,23 @@ def inclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine.inclusion_summary(codesets.all_members(requests, tables.vocabulary()), requests)
 
 
-def export_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_tsv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lines_per_file: int = exports.LINES_PER_FILE,
+) -> DataFrame:
     """Write every refined code set as tab-separated text, and return the lines.
 
-    The files are the export ``tsv_files``, which replaces that of an earlier run as a whole.
+    A set of more than ``lines_per_file`` lines continues in further files, without another header.
+    The new export supersedes that of an earlier run, and the table ``tsv_export`` has its folder.
     """
+    if lines_per_file < 1:
+        raise ValueError("a file needs room for at least one line")
     with Catalog.for_output(spark, output_dir).commit() as commit:
         lines = commit.replace("tsv_lines", exports.tsv_lines(refine_code_sets(spark, data_dir)))
-        commit.replace_files("tsv_files", exports.tsv_files(lines))
+        folder = commit.replace_files("tsv_files", exports.tsv_files(lines, lines_per_file))
+        commit.replace("tsv_export", spark.sql("SELECT :folder AS folder", {"folder": folder}))
     return lines
 
 

@@ -64,8 +64,9 @@ def merge_vocabulary_update(
     The release is read from ``update_dir`` if it is not in ``data_dir``. Readers see the previous
     version of all three tables until the next version of all three is complete.
     """
-    stored, release = Catalog(spark, data_dir), Release(spark, update_dir or data_dir)
-    with Catalog.for_output(spark, output_dir).commit() as commit:
+    stored = Catalog.for_update(spark, data_dir, output_dir)
+    release = Release(spark, update_dir or data_dir)
+    with stored.commit() as commit:
         updates = {table: _validate(release, table, quoting, commit)[0] for table in RELEASE_FILES}
         changes = commit.replace(
             "concept_changes", loading.merge_concepts(stored["concept"], updates.pop("concept"))

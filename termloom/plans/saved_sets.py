@@ -13,32 +13,62 @@ from termloom.operators import (
     saved_sets,
     similarity,
     umls,
+    upkeep,
 )
-from termloom.plans import DEFAULT_JOB_TIME
+from termloom.plans import DEFAULT_JOB_TIME, store
+from termloom.plans.store import SAVED
 from termloom.sources.catalog import Catalog
 from termloom.sources.scratch import materialize
 
-_SAVED = "saved_code_sets"
-
 
 def save_code_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add each named request's refined code set to the saved sets, and return the added rows.
 
     Other requests go to ``refused_saves`` with their reason. A rerun finds their ids taken.
     """
-    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
-    vocabulary = tables.vocabulary()
-    with output.commit() as commit:
-        saved = output[_SAVED] if _SAVED in output else commit.replace(_SAVED, tables[_SAVED])
-        checked = materialize(
-            saved_sets.check_save_requests(tables["build_requests"], saved, tables["user_profiles"])
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    checked = store.check_requests(tables, tables["build_requests"])
+    accepted = checked.where("reason IS NULL")
+    code_sets = refine.refine_code_sets(codesets.build_all(accepted, tables.vocabulary()), accepted)
+    with tables.commit() as commit:
+        return store.add_built_sets(tables, commit, checked, code_sets)
+
+
+def maintain_saved_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = DEFAULT_JOB_TIME,
+) -> DataFrame:
+    """Save built and UMLS code sets in one table, apply the deletions, and list what it holds.
+
+    The jobs that list, open, export and delete saved sets then work on the output folder.
+    """
+    output_dir = Catalog.for_output(spark, output_dir).folder.path
+    save_code_sets(spark, data_dir, output_dir)
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    with tables.commit() as commit:
+        store.add_umls_sets(tables, commit, now)
+    with tables.commit() as commit:
+        remaining = store.delete_sets(tables, commit)
+    return (
+        saved_sets.list_saved_sets(remaining)
+        .join(store.origins(tables), "id", "left")
+        .join(members.saved_set_members(remaining).groupBy("id").count(), "id", "left")
+        .selectExpr(
+            "id",
+            "coalesce(origin, 'stored') AS origin",
+            "if(origin = 'umls', source, NULL) AS search_id",
+            "user_id",
+            "position",
+            "code_set_name",
+            "source_type",
+            "source_metadata",
+            "total_concepts",
+            "coalesce(count, 0) AS members",
+            "created_at",
         )
-        accepted = checked.where("reason IS NULL")
-        code_sets = refine.refine_code_sets(codesets.build_all(accepted, vocabulary), accepted)
-        added = commit.append(_SAVED, saved_sets.to_saved_sets(code_sets, accepted, vocabulary))
-        added_ids = added.selectExpr("id AS set_id")
-        commit.replace("refused_saves", saved_sets.refused_saves(checked, added_ids, "set_id"))
-    return added
+    )
 
 
 def save_root_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,18 +105,21 @@ def save_umls_sets(
 
 def list_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every user's saved code sets, newest first, without their members."""
-    return saved_sets.list_saved_sets(Catalog(spark, data_dir)[_SAVED])
+    return saved_sets.list_saved_sets(Catalog(spark, data_dir)[SAVED])
 
 
 def saved_set_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the JSON members of all saved code sets into one flat table."""
-    return members.saved_set_members(Catalog(spark, data_dir)[_SAVED])
+    return members.saved_set_members(Catalog(spark, data_dir)[SAVED])
 
 
-def code_set_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all requests to open a saved set, showing its members to its owner only."""
-    tables = Catalog(spark, data_dir)
-    return saved_sets.open_sets(tables["user_actions"], tables[_SAVED])
+def code_set_detail(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Answer all requests to open a saved set, showing its members to its owner only.
+
+    The sets are read from ``store_dir`` if they are not in ``data_dir``.
+    """
+    saved = Catalog(spark, store_dir or data_dir)[SAVED]
+    return saved_sets.open_sets(Catalog(spark, data_dir)["user_actions"], saved)
 
 
 def delete_code_sets(
@@ -96,11 +129,9 @@ def delete_code_sets(
 
     Requests that delete nothing go to ``refused_deletions`` with their reason.
     """
-    tables = Catalog(spark, data_dir)
-    saved, actions = tables[_SAVED], tables["user_actions"]
-    with Catalog.for_output(spark, output_dir).commit() as commit:
-        commit.replace("refused_deletions", saved_sets.refused_deletions(actions, saved))
-        remaining = commit.replace(_SAVED, saved_sets.delete_sets(saved, actions))
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    with tables.commit() as commit:
+        remaining = store.delete_sets(tables, commit)
     return remaining.select(
         "id", "user_id", "code_set_name", "total_concepts", "source_type", "created_at"
     )
@@ -112,17 +143,21 @@ def export_saved_report(
     output_dir: str | None = None,
     now: datetime = DEFAULT_JOB_TIME,
 ) -> DataFrame:
-    """Write a text report of every saved set to the export ``report_files``, and return them."""
-    reports = exports.saved_set_reports(Catalog(spark, data_dir)[_SAVED], now)
+    """Write a text report of every saved set to the export ``report_files``, and return them.
+
+    A file is named by the set's id and the first 200 characters of its name, since file systems
+    limit names. The table ``reports`` has each file's ``path`` in the export.
+    """
+    reports = exports.saved_set_reports(Catalog(spark, data_dir)[SAVED], now)
     with Catalog.for_output(spark, output_dir).commit() as commit:
-        reports = commit.replace("reports", reports)
-        commit.replace_files("report_files", exports.report_files(reports))
-    return reports
+        reports = commit.replace("reports", reports.withColumn("path", exports.report_path()))
+        commit.replace_files("report_files", reports.selectExpr("path", "report AS text").dropna())
+    return reports.drop("path")
 
 
 def recover_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the root concepts that each saved set was built from, for editing."""
-    return revisions.recover_roots(Catalog(spark, data_dir)[_SAVED])
+    return revisions.recover_roots(Catalog(spark, data_dir)[SAVED])
 
 
 def rebuild_saved_sets(
@@ -130,15 +165,39 @@ def rebuild_saved_sets(
 ) -> DataFrame:
     """Rebuild every saved set on the current vocabulary and show which members come and go."""
     tables = Catalog(spark, data_dir)
-    rebuilt = revisions.rebuild(tables[_SAVED], tables.vocabulary())
+    rebuilt = revisions.rebuild(tables[SAVED], tables.vocabulary())
     return Catalog.for_output(spark, output_dir).publish("rebuilt_code_sets", rebuilt)
 
 
+def migrate_saved_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the members of all saved sets and add the successors of retired ones.
+
+    The new sets go to ``migrated_code_sets`` and the others to ``skipped_migrations``.
+    """
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    migrated = materialize(upkeep.migrate(tables[SAVED], tables.vocabulary()))
+    sets = materialize(upkeep.in_stored_form(migrated, tables[SAVED]))
+    with tables.commit() as commit:
+        commit.replace("migrated_code_sets", sets.where("reason IS NULL").drop("reason"))
+        commit.replace("skipped_migrations", sets.select("id", "reason").dropna())
+    return migrated.drop("root_term", "domain_id")
+
+
+def compress_saved_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restate each saved set, without loss, as a few hierarchy roots and single concepts."""
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    return tables.publish("set_definitions", upkeep.compress(tables[SAVED], tables.vocabulary()))
+
+
 def compare_saved_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each saved set with the previous one that its owner saved under the same name."""
-    return revisions.compare_versions(Catalog(spark, data_dir)[_SAVED])
+    return revisions.compare_versions(Catalog(spark, data_dir)[SAVED])
 
 
 def similar_saved_sets(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Find for each saved set a nearly identical one by another user, to share the work."""
-    return similarity.similar_sets(Catalog(spark, data_dir)[_SAVED], threshold)
+    return similarity.similar_sets(Catalog(spark, data_dir)[SAVED], threshold)

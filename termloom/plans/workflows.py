@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import carts, labs, search, workflows
+from termloom.plans.labs import refine_lab
 from termloom.sources.catalog import Catalog
 
 
@@ -24,6 +25,22 @@ def search_cart_items(
     return carts.to_cart_items(results, workflow, "search_id", "position")
 
 
+def hierarchy_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the hierarchy rows that users picked after a search into cart items."""
+    tables = Catalog(spark, data_dir)
+    searches = search.concept_searches(tables["search_log"].where("cart_id IS NOT NULL"), "cart_id")
+    edits = carts.cart_edits(tables["user_actions"])
+    return workflows.hierarchy_cart_items(searches, edits, tables.vocabulary())
+
+
+def lab_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill each cart with the filtered tests of its lab searches, and then their panels."""
+    tables = Catalog(spark, data_dir)
+    open_carts = tables["search_log"].select("search_id", "cart_id").dropna().distinct()
+    results = refine_lab(spark, data_dir).join(open_carts, "search_id")
+    return workflows.lab_cart_items(results, tables.vocabulary())
+
+
 def cart_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each search how many of its results are in the user's cart."""
     tables = Catalog(spark, data_dir)

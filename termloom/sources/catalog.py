@@ -3,14 +3,16 @@
 A table starts as ``<folder>/<name>.parquet``. Jobs never change or remove files. They write new
 ones and then add ``_versions/<n>.json``, which lists the files that now make up every table. So
 several tables change together or not at all, a stopped job leaves no trace in any table, and
-earlier versions stay readable. A folder takes one writer at a time.
+earlier versions stay readable. Files that are delivered to ``<name>.parquet`` later are read along
+with the listed ones. A folder takes one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,10 +39,13 @@ class Catalog:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.version = self._latest_version() if version is None else version
-        self._manifest = {"parts": {}, "schemas": {}, "keys": {}, "appends": {}, "marks": {}}
+        sections = ("parts", "absorbed", "schemas", "keys", "appends", "marks")
+        self._manifest = {section: {} for section in sections}
         if self.version:
-            self._manifest = json.loads(self._manifest_file(self.version).read_text())
+            self._manifest |= json.loads(self._manifest_file(self.version).read_text())
         self._opened: dict[str, DataFrame] = {}
+        self._deliveries: dict[str, list[str]] = {}
+        self._base: Catalog | None = None
 
     @classmethod
     def for_output(cls, spark: SparkSession, folder: str | None) -> "Catalog":
@@ -50,15 +55,27 @@ class Catalog:
             log.info("no output folder given, keeping tables in %s until the run ends", folder)
         return cls(spark, folder)
 
+    @classmethod
+    def for_update(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "Catalog":
+        """The output catalog, which reads a table from ``data_dir`` until it has its own.
+
+        Jobs that change tables use this, so each continues where the one before left off.
+        """
+        catalog = cls.for_output(spark, output_dir)
+        catalog._base = cls(spark, data_dir)
+        return catalog
+
     def __contains__(self, name: str) -> bool:
-        return name in self._opened or bool(self.parts(name))
+        return name in self._opened or bool(self._holder(name).parts(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        stored, key = self.stored_rows(name), self._manifest["keys"].get(name)
+        stored, key = self.stored_rows(name), self.key(name)
         return changelog.current_rows(stored, key) if key else stored
 
     def stored_rows(self, name: str) -> DataFrame:
         """The rows in a table's files. For an upserted table, these are its changes."""
+        if (holder := self._holder(name)) is not self:
+            return holder.stored_rows(name)
         if name not in self._opened:
             paths = self.paths(name)
             reader = self.spark.read
@@ -72,13 +89,32 @@ class Catalog:
     def get(self, name: str) -> DataFrame | None:
         return self[name] if name in self else None
 
+    def key(self, name: str) -> list[str] | None:
+        """The columns that a table is upserted by, if it is."""
+        return self._holder(name)._manifest["keys"].get(name)
+
+    def tables_with(self, column: str) -> list[str]:
+        """The names of all tables that jobs have written with this column."""
+        schemas = self._manifest["schemas"].items()
+        own = {name for name, schema in schemas if column in StructType.fromJson(schema).names}
+        return sorted(own.union(self._base.tables_with(column) if self._base else ()))
+
     def parts(self, name: str) -> list[str]:
         """The files and folders that make up a table or export, relative to the catalog."""
+        files = self.delivered_files(name)
         if name in self._manifest["parts"]:
-            return self._manifest["parts"][name]
+            absorbed = set(self._manifest["absorbed"].get(name, files))
+            return self._manifest["parts"][name] + [one for one in files if one not in absorbed]
         delivered = f"{name}.parquet"
         return [delivered] if (self.folder / delivered).exists() else []
 
+    def delivered_files(self, name: str) -> list[str]:
+        """The Parquet files in the folder ``<name>.parquet``, as first seen in this version."""
+        if name not in self._deliveries:
+            found = (self.folder / f"{name}.parquet").data_files()
+            self._deliveries[name] = [f"{name}.parquet/{file}" for file in found]
+        return self._deliveries[name]
+
     def paths(self, name: str) -> list[str]:
         """The full paths of a table or export. Raises ``KeyError`` if there is none."""
         parts = self.parts(name)
@@ -90,7 +126,10 @@ class Catalog:
         """What earlier versions and stopped jobs left behind, for the folder's owner to clear."""
         paths = []
         for name, parts in self._manifest["parts"].items():
-            stored = [f"{name}.parquet", *(f"{name}/{one}" for one in (self.folder / name).names())]
+            stored = [f"{name}/{one}" for one in (self.folder / name).names()]
+            stored += self._manifest["absorbed"].get(name, [])
+            if not self.delivered_files(name):
+                stored.append(f"{name}.parquet")
             unused = (self.folder / part for part in stored if part not in parts)
             paths += [location.path for location in unused if location.exists()]
         return paths
@@ -101,7 +140,7 @@ class Catalog:
 
     def vocabulary(self) -> Vocabulary:
         """The vocabulary tables, under the default policy as amended by a ``policy.json``."""
-        file = self.folder / "policy.json"
+        file = (self._base or self).folder / "policy.json"
         overrides = json.loads(file.read_text()) if file.exists() else {}
         return Vocabulary(self, Policy(**overrides))
 
@@ -124,12 +163,16 @@ class Catalog:
         self.version += 1
         self._manifest = manifest
         self._opened.clear()
+        self._deliveries.clear()
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a single table and return it as stored."""
         with self.commit() as commit:
             return commit.replace(name, df)
 
+    def _holder(self, name: str) -> "Catalog":
+        return self._base if self._base and not self.parts(name) else self
+
     def _manifest_file(self, version: int) -> Location:
         return self.folder / "_versions" / f"{version:08d}.json"
 
@@ -151,6 +194,7 @@ class Commit:
         self._catalog = catalog
         self._manifest = manifest
         self._version = catalog.version + 1
+        self._written: set[str] = set()
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table. Returns the written rows."""
@@ -160,8 +204,7 @@ class Commit:
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df`` to the table as a new part. Returns the added rows."""
-        parts, appends = self._manifest["parts"], self._manifest["appends"]
-        added = self._write(name, df, kept=parts.get(name) or self._catalog.parts(name))
+        added, appends = self._write(name, df, self._own_parts(name)), self._manifest["appends"]
         count = appends[name] = appends.get(name, 0) + 1
         while count % _PARTS_PER_MERGE == 0:
             self._merge_newest_parts(name, df.schema)
@@ -175,16 +218,35 @@ class Commit:
         self._manifest["keys"][name] = list(key)
         self.append(name, changelog.as_changes(rows, removed, self._version))
 
-    def replace_files(self, name: str, files: DataFrame) -> None:
-        """Make the rows of ``files`` (``path``, ``text``) the whole export of that name."""
+    def filter(self, name: str, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite a table with only the stored rows that ``keep`` returns. It keeps its key."""
+        self.replace(name, keep(self._catalog.stored_rows(name)))
+        if key := self._catalog.key(name):
+            self._manifest["keys"][name] = key
+
+    def replace_files(self, name: str, files: DataFrame) -> str:
+        """Make the rows of ``files`` (``path``, ``text``) the whole export. Returns its folder."""
         folder, part = self._new_part(name)
         write_text_files(files, folder)
         self._manifest["parts"][name] = [part]
+        log.info("the export %s lies in %s", name, folder.path)
+        return folder.path
 
     def mark(self, name: str, value: str | int) -> None:
         """Note a job's progress along with its tables."""
         self._manifest["marks"][name] = value
 
+    def _own_parts(self, name: str) -> list[str]:
+        """A table's parts so far. One that still lies in another folder is copied here first."""
+        catalog = self._catalog
+        if name not in self._written and name in catalog and not catalog.parts(name):
+            self._write(name, catalog.stored_rows(name), kept=[])
+        if name in self._written:
+            return self._manifest["parts"][name]
+        if name in self._manifest["parts"]:
+            return catalog.parts(name)
+        return catalog.delivered_files(name) or catalog.parts(name)
+
     def _merge_newest_parts(self, name: str, schema: StructType) -> None:
         parts, key = self._manifest["parts"][name], self._manifest["keys"].get(name)
         rows = self._read(parts[-_PARTS_PER_MERGE:], schema)
@@ -193,13 +255,15 @@ class Commit:
 
     def _new_part(self, name: str) -> tuple[Location, str]:
         root = self._catalog.folder
-        folder = OwnFolder(root / name, f"{self._version:08d}")
+        folder = OwnFolder(root / name, f"{self._version:08d}-{datetime.now(UTC):%Y%m%dT%H%M%SZ}")
         return folder, folder.path.removeprefix(f"{root.path}/")
 
     def _write(self, name: str, df: DataFrame, kept: list[str]) -> DataFrame:
         folder, part = self._new_part(name)
         df.write.parquet(folder.path)
         self._manifest["parts"][name] = [*kept, part]
+        self._manifest["absorbed"][name] = self._catalog.delivered_files(name)
+        self._written.add(name)
         self._manifest["schemas"][name] = df.schema.jsonValue()
         return self._read([part], df.schema)
 

@@ -33,6 +33,12 @@ class Location:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self) -> list[str]:
+        """The entries that Spark would read from this folder, or none if it is no folder."""
+        file_system, path = self._resolve()
+        entries = self.names() if file_system.isDirectory(path) else []
+        return [name for name in entries if not name.startswith(("_", "."))]
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)
