@@ -22,10 +22,9 @@ def stream_profile_upserts(
         with output.commit() as start:
             copied = start.replace("starting_profiles", tables["user_profiles"])
             start.upsert("profiles", copied, ["user_id"])
-    starting = output["starting_profiles"]
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        stored = output.get("profile_changes")
+        starting, stored = output["starting_profiles"], output.get("profile_changes")
         fresh = state.unseen(accounts.profile_changes(batch), stored, ["action_id"])
         added = commit.append("profile_changes", fresh)
         changes = (added if stored is None else added.union(stored)).where("reason IS NULL")

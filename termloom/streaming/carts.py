@@ -28,7 +28,7 @@ def stream_cart_state(
         edits = commit.append("cart_edits", fresh)
         if stored is not None:
             touched = materialize(edits.select("cart_id").distinct())
-            nearby = stored.where(F.col("cart_id").between(*state.extent(edits, "cart_id")))
+            nearby = stored.where(state.touched_by(edits, "cart_id"))
             edits = edits.unionByName(nearby.join(touched, "cart_id", "left_semi"))
         commit.upsert("carts", _contents(edits, vocabulary), ["cart_id"])
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.operators import codesets, paths, records, refine
 from termloom.operators.requests import chosen_ids, rejected_requests
 from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.scratch import materialize
 from termloom.streaming.runner import Pace, run_stream
 from termloom.streaming.state import running_totals, unseen
 
@@ -36,6 +35,7 @@ def stream_apply_code_sets(
     """Tag arriving records with the refined code sets, and count them per set and month.
 
     Each distinct record goes to ``tagged_records`` once per set, and into ``monthly_counts``.
+    ``seen_records`` has it just once, to recognise it if it comes again.
     """
     tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
     requests = tables["build_requests"]
@@ -44,12 +44,13 @@ def stream_apply_code_sets(
 
     def tag(batch: DataFrame, commit: Commit) -> None:
         whole_row = ["received_at", *records.RECORD_COLUMNS]
-        fresh = materialize(unseen(batch.distinct(), output.get("tagged_records"), whole_row))
+        fresh = unseen(batch.distinct(), output.get("seen_records"), whole_row)
+        fresh = commit.append("seen_records", fresh.sortWithinPartitions("received_at"))
         tagged = commit.append("tagged_records", records.tag_records(fresh, codes))
         counts = tagged.where("service_date IS NOT NULL").selectExpr(
             "set_id", "trunc(service_date, 'month') AS month", "1 AS records"
         )
-        totals = running_totals(counts, output.get("monthly_counts"), _MONTH_KEY)
+        totals = running_totals(counts, output.get("monthly_counts"), _MONTH_KEY, "month")
         commit.upsert("monthly_counts", totals, _MONTH_KEY)
 
     run_stream("apply_code_sets", tables, "coded_records", output, tag, pace)

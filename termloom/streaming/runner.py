@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from termloom.operators.accounts import without_users
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.scratch import materialize, scratch_scope
 
@@ -29,16 +30,22 @@ def run_stream(
     """Feed the arriving rows of ``table`` to ``process``, one commit of ``output`` per batch.
 
     The batch id is committed with the tables. After a stop, Spark replays the last batch, which is
-    skipped if its commit went through and has left no trace if it did not.
+    skipped if its commit went through and has left no trace if it did not. Users who were deleted
+    from the source folder are left out of every batch and taken out of the output tables.
     """
     spark = output.spark
+    _forget_deleted_users(source, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if output.mark(name) == batch_id:
             return
+        deleted = _forget_deleted_users(source, output)
         with scratch_scope(spark), output.commit() as commit:
             # The stream's own session plans without adaptive execution, so continue in ours.
-            process(materialize(batch, spark), commit)
+            rows = materialize(batch, spark)
+            if deleted is not None and "user_id" in rows.columns:
+                rows = without_users(rows, deleted)
+            process(rows, commit)
             commit.mark(name, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -56,3 +63,15 @@ def run_stream(
     if output.mark(name) is None:
         # Nothing has arrived yet. An empty batch creates the tables.
         handle(source[table].limit(0), -1)
+
+
+def _forget_deleted_users(source: Catalog, output: Catalog) -> DataFrame | None:
+    """Apply the source's latest deletions to the output, once, and return the deleted users."""
+    latest = Catalog(source.spark, source.folder.path)
+    deleted, edition = latest.get("deleted_users"), ",".join(latest.parts("deleted_users"))
+    if deleted is not None and output.mark("deleted_users") != edition:
+        with output.commit() as commit:
+            for name in output.tables_with("user_id"):
+                commit.filter(name, lambda rows: without_users(rows, deleted))
+            commit.mark("deleted_users", edition)
+    return deleted

@@ -42,7 +42,7 @@ def stream_search_history(
         )
         new_users = first_visits.selectExpr("*", "0 AS searches", "1 AS users", "0 AS zero_results")
         counts = searches.union(new_users).drop("user_id")
-        totals = state.running_totals(counts, output.get("daily_usage"), _USAGE_KEY)
+        totals = state.running_totals(counts, output.get("daily_usage"), _USAGE_KEY, "day")
         commit.upsert("daily_usage", totals, _USAGE_KEY)
 
     run_stream("search_history", tables, "search_log", output, record, pace)

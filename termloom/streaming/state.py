@@ -1,6 +1,6 @@
 """Using a stream's own output tables as its memory.
 
-Tables grow by one part per batch. Lookups are limited to the range of ids or times that the batch
+Tables grow by one part per batch. Lookups are limited to the ranges of ids or times that the batch
 touches, so that Parquet statistics skip the parts that have nothing to do with it.
 """
 
@@ -8,9 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from termloom.functions.scope import any_of
 from termloom.sources.scratch import materialize
 
+_MAX_RANGES = 32
+
 
 def extent(rows: DataFrame, low: str, high: str | None = None) -> tuple[Column, Column]:
     """The least ``low`` and the greatest ``high`` (or ``low``), as literals that reach a scan."""
@@ -20,6 +24,24 @@ def extent(rows: DataFrame, low: str, high: str | None = None) -> tuple[Column,
     return F.lit(least).cast(kind), F.lit(greatest).cast(kind)
 
 
+def touched_by(rows: DataFrame, column: str) -> Column:
+    """A condition that reaches a scan and holds for all ids, days or times in that column.
+
+    It is a few tight ranges, so one very old row does not bring in everything since.
+    """
+    kind, value = rows.schema[column].dataType, F.col(column)
+    number = (value if isinstance(kind, NumericType) else value.cast("timestamp")).cast("double")
+    least, greatest = rows.agg(F.min(number), F.max(number)).first()
+    if least is None:
+        return F.lit(False)
+    stretch = F.floor((number - least) * _MAX_RANGES / (greatest - least or 1))
+    ranges = rows.groupBy(stretch).agg(F.min(value).cast("string"), F.max(value).cast("string"))
+    return any_of(
+        value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        for _, low, high in ranges.dropna().collect()
+    )
+
+
 def unseen(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Nulls are equal, but not in the key's first column.
 
@@ -27,17 +49,22 @@ def unseen(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> Dat
     """
     if stored is None:
         return rows
-    nearby = stored.where(F.col(key[0]).between(*extent(rows, key[0])))
+    nearby = stored.where(touched_by(rows, key[0]))
     seen = nearby.select(F.struct(*key).alias("seen")).distinct()
     return rows.join(seen, F.struct(*key) == F.col("seen"), "left_anti")
 
 
-def running_totals(counts: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """The new totals of the keys in ``counts``: its other columns plus the stored totals."""
+def running_totals(
+    counts: DataFrame, stored: DataFrame | None, key: Sequence[str], period: str
+) -> DataFrame:
+    """The new totals of the keys in ``counts``: its other columns plus the stored totals.
+
+    ``period`` is the key column that grows with time, and selects the stored parts to read.
+    """
     sums = [F.sum(column).alias(column) for column in counts.drop(*key).columns]
     totals = counts.groupBy(*key).agg(*sums)
     if stored is None:
         return totals
     totals = materialize(totals)
-    earlier = stored.join(totals, list(key), "left_semi")
+    earlier = stored.where(touched_by(totals, period)).join(totals, list(key), "left_semi")
     return totals.unionByName(earlier).groupBy(*key).agg(*sums)

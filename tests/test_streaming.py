@@ -13,12 +13,15 @@ from pyspark.errors import StreamingQueryException
 from termloom import Catalog
 from termloom.jobs import all_jobs
 from termloom.operators.records import tag_records
+from termloom.plans import accounts
 from termloom.schemas import TABLE_SCHEMAS
 from termloom.sources.files import Location
+from termloom.sources.scratch import materialize
+from termloom.streaming import state
 from termloom.streaming.accounts import stream_profile_upserts
 from termloom.streaming.runner import Pace
 from termloom.streaming.searches import stream_search_history, stream_search_sessions
-from tests.builders import action, arrow_schema, at, profile, record, rows_of, search
+from tests.builders import action, arrow_schema, at, plan_of, profile, record, rows_of, search
 from tests.oracle import assert_as_defined
 
 SOURCES = {
@@ -131,3 +134,25 @@ def test_tagging_needs_no_state_and_takes_any_stream(spark, tables, tmp_path):
     tagged = tagged.option("checkpointLocation", str(tmp_path / "progress"))
     tagged.trigger(availableNow=True).start(str(tmp_path / "rows")).awaitTermination()
     assert rows_of(spark.read.parquet(str(tmp_path / "rows")), "set_id", "record_id") == [(7, 1)]
+
+
+def test_a_deleted_user_leaves_streams_and_later_files_are_still_read(spark, tables, tmp_path):
+    users = [profile("ann"), profile("cy")]
+    base = tables(user_profiles=users, user_actions=[action(1, "delete_user")])
+    feed = Feed(tmp_path, base, "search_log")
+    feed.deliver([search(1, "gout", searched_at=at(1)), search(2, "acne", user="cy")])
+    assert rows_of(stream_search_sessions(spark, feed.data, feed.output), "user_id") == [("ann",)]
+
+    accounts.cascade_delete_users(spark, feed.data, feed.data)
+    feed.deliver([search(3, "rash", user="cy", searched_at=at(3))])
+    assert rows_of(accounts.recent_searches(spark, feed.data), "id") == [(2,), (3,)]
+    for output in (feed.output, None):
+        assert rows_of(stream_search_sessions(spark, feed.data, output), "user_id") == [("cy",)]
+
+
+def test_one_old_row_does_not_bring_in_all_history(spark):
+    batch = spark.range(100_000, 100_050).union(spark.range(7, 8))
+    history = materialize(spark.range(100_010))
+    assert history.where(state.touched_by(batch, "id")).count() == 11
+    fresh = state.unseen(batch, history, ["id"])
+    assert fresh.count() == 40 and "LessThanOrEqual(id,7)" in plan_of(fresh)
