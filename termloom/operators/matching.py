@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import search_text
-from termloom.functions.wildcards import Syntax, can_match, contains_term, literal_runs, term_pattern
+from termloom.functions.wildcards import (
+    Syntax,
+    can_match,
+    contains_term,
+    literal_runs,
+    term_pattern,
+)
 from termloom.operators.skew import group_sizes, salted_join, use_all_cores
 from termloom.sources.scratch import materialize
 
 # The dictionary is indexed at these widths, and a term is cut at the widest one that it fills.
-# Only a term without a literal character, such as "" or "[a-c]_", is tested against all concepts.
+# Only a term without a literal character, such as "" or "[a-c]_", is tested against all.
 _PIECE_WIDTHS = "array(1, 2, 3, 5, 8, 11)"
 
 

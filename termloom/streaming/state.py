@@ -34,11 +34,11 @@ def touched_by(rows: DataFrame, column: str) -> Column:
     least, greatest = rows.agg(F.min(number), F.max(number)).first()
     if least is None:
         return F.lit(False)
-    stretch = F.floor((number - least) * _MAX_RANGES / (greatest - least or 1))
+    stretch = F.floor((number - least) * _MAX_RANGES / (greatest - least or 1)).alias("stretch")
     ranges = rows.groupBy(stretch).agg(F.min(value).cast("string"), F.max(value).cast("string"))
     return any_of(
         value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        for _, low, high in ranges.dropna().collect()
+        for _, low, high in ranges.dropna(subset="stretch").collect()
     )
 
 

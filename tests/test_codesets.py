@@ -190,7 +190,7 @@ def test_tsv_files_hold_the_lines_unquoted_and_replace_earlier_ones(spark, reque
     written = {file.parent.name: file.read_text() for file in Path(export).glob("*/*")}
     assert written == {"codeset_2": expected}
     parts = rows_of(exports.tsv_files(lines, lines_per_file=3))
-    assert len(parts) == 2 and "".join(text for _, text in parts) == expected
+    assert len(parts) == 2 and "".join(text for *_, text in parts) == expected
 
 
 def test_sql_conditions_keep_order_and_double_apostrophes(spark, requested):
