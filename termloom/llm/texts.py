@@ -64,9 +64,12 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in blocks of about ``size`` bytes of ``text``, which is never null and never cut."""
+    # With one allocator for both, NumPy reuses the memory that Arrow frees and vice versa.
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def or_empty(text: Column | str) -> Column:

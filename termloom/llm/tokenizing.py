@@ -15,12 +15,13 @@ from termloom.llm import arrays, texts
 from termloom.operators.skew import use_all_cores
 
 _PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_BLOCK_BYTES = 12 * 1024 * 1024
-_CACHED_WORDS = 2_000_000
+_BLOCK_BYTES = 6 * 1024 * 1024
+_CACHED_WORDS = 800_000
 _STRINGS_PER_CALL = 256
 
-# A tokenizer that treats this text like its words one by one takes no notice of white space.
-_PROBE = " It's 42,\tsaid  Zoë:\r\n'twas\x0ba\x0cWORD-like \u0301 test . .\n"
+# A tokenizer that gives the same ids for this text as for its words one by one takes no notice of
+# case and white space, and parts words from the full stop or comma after them.
+_PROBE = " It's 42,\tsaid  Zoë,\r\n'twas\x0ba\x0cWORD-like \u0301 Test. So: .\n"
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -36,11 +37,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_by_word if _ignores_white_space(tokenizer) else _encode_whole
+    encode = _encode_by_word if _works_word_by_word(tokenizer) else _encode_whole
     # A worker keeps a broadcast value between tasks, and with it the words it has tokenised.
-    shared = docs.sparkSession.sparkContext.broadcast(
-        SimpleNamespace(tokenizer=tokenizer, words=pa.array([], pa.string()), ids=_no_ids())
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(_with_empty_cache(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -76,11 +75,15 @@ def _no_ids() -> pa.ListArray:
     return pa.array([], pa.list_(pa.uint32()))
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
+def _with_empty_cache(tokenizer: Tokenizer) -> SimpleNamespace:
+    return SimpleNamespace(tokenizer=tokenizer, words=pa.array([], pa.string()), ids=_no_ids())
+
+
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
     if not getattr(tokenizer.model, "end_of_word_suffix", None):
         return False
-    whole, by_word = (_encode(tokenizer, pa.array(one)) for one in ([_PROBE], _PROBE.split()))
-    return whole.flatten() == by_word.flatten()
+    state, probe = _with_empty_cache(tokenizer), pa.array([_PROBE])
+    return np.array_equal(_encode_whole(state, probe)[0], _encode_by_word(state, probe)[0])
 
 
 def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
@@ -97,17 +100,35 @@ def _encode_whole(state: SimpleNamespace, block: pa.Array) -> tuple[np.ndarray,
 
 
 def _encode_by_word(state: SimpleNamespace, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Tokenise only the distinct words that are not among the most recently used ones."""
+    """Tokenise each distinct word once, whatever its case and the mark that follows it."""
     words = texts.Words.of(block)
-    places = pc.index_in(state.words, words.vocabulary)
+    parts = texts.Words.of(_simplify(words.vocabulary))
+    of_parts = _cached_ids(state, parts.vocabulary)
+    sizes = parts.total(pc.list_value_length(of_parts).to_numpy())
+    of_words = arrays.to_lists(of_parts.take(parts.ids).flatten(), sizes)
+    return of_words.take(words.ids).flatten().to_numpy(), words.total(sizes)
+
+
+def _simplify(words: pa.Array) -> pa.Array:
+    """Lower-case the words that consist of letters, and set off a final full stop or comma."""
+    lowered = pc.ascii_lower(words)
+    stem, last = pc.utf8_slice_codeunits(lowered, 0, -1), pc.utf8_slice_codeunits(lowered, -1)
+    has_mark = pc.and_(pc.utf8_is_alpha(stem), pc.is_in(last, pa.array([".", ","])))
+    others = pc.if_else(pc.utf8_is_alpha(words), lowered, words)
+    return pc.if_else(has_mark, pc.binary_join_element_wise(stem, last, " "), others)
+
+
+def _cached_ids(state: SimpleNamespace, words: pa.Array) -> pa.ListArray:
+    """The ids of distinct words. Only those not among the most recently used are tokenised."""
+    places = pc.index_in(state.words, words)
     cached, unused = places.drop_null().to_numpy(), places.is_null()
-    missing = np.delete(np.arange(len(words.vocabulary)), cached)
-    fresh = _encode(state.tokenizer, words.vocabulary.take(missing))
+    missing = np.delete(np.arange(len(words)), cached)
+    fresh = _encode(state.tokenizer, words.take(missing))
     known = pa.concat_arrays([state.ids.filter(places.is_valid()), fresh])
     known = known.take(np.argsort(np.concatenate([cached, missing])))
+    kept = pc.indices_nonzero(unused)[: max(_CACHED_WORDS - len(words), 0)]
     state.words, state.ids = (
-        pa.concat_arrays([new, old.filter(unused)])[:_CACHED_WORDS]
-        for new, old in ((words.vocabulary, state.words), (known, state.ids))
+        pa.concat_arrays([new, old.take(kept)])
+        for new, old in ((words, state.words), (known, state.ids))
     )
-    ids, sizes = arrays.from_lists(known)
-    return ids[arrays.ranges(arrays.bounds(sizes)[words.ids], sizes[words.ids])], words.total(sizes)
+    return known
