@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrameWriter
 
+from termloom import Catalog
 from termloom.jobs import whole_table_jobs
+from termloom.operators.search import answer_questions, concept_searches
 from termloom.plans import accounts, codesets, hierarchy, saved_sets, search
 from tests.builders import concept, plan_of
 
@@ -44,7 +46,9 @@ def test_a_single_hierarchy_reads_only_its_rows_of_the_closure(splitting_spark,
 
 def test_top_rows_are_cut_before_the_shuffle(spark, data_root):
     folder = str(data_root / "sf0.001")
-    assert "1000, Partial" in plan_of(search.search_concepts(spark, folder))
+    catalog = Catalog(spark, folder)
+    answers = answer_questions(concept_searches(catalog["search_log"]), catalog.vocabulary())
+    assert "1000, Partial" in plan_of(answers)
     assert "10, Partial" in plan_of(accounts.recent_searches(spark, folder))
 
 
