@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.sampling import uniform
 from termloom.llm.texts import word_count
-from termloom.operators.skew import look_up, number_in_slices, number_rows, rows_per_task
+from termloom.operators.skew import look_up, number_in_slices, number_rows
 from termloom.sources.scratch import materialize
 
 
@@ -87,7 +87,7 @@ def _targets(draws: DataFrame, mixture: Mixture) -> DataFrame:
     sources = materialize(
         draws.groupBy("key").agg(
             F.sum("size").alias("source_size"),
-            F.ceil(F.count("*") / rows_per_task(draws)).alias("slices"),
+            F.ceil(F.sqrt(F.count("*"))).alias("slices"),
         )
     )
     sources = _with_weights(sources, mixture.weights).withColumn(
@@ -133,7 +133,8 @@ def _water_level(sources: DataFrame, epochs: float) -> float:
 def _cuts(draws: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the draw at which the sizes in order of their draws reach what is wanted.
 
-    It is found among the totals of slices first, so only one slice of a source is ever sorted.
+    It is found among the totals of slices first, so only one slice of a source is ever sorted. Both
+    steps then handle about the square root of a source's rows.
     """
     sliced = look_up(draws, targets, ["key"]).withColumn("slice", F.expr("floor(draw * slices)"))
     slices = materialize(_crossing(sliced, "slice").select("key", "slice", "wanted"))
