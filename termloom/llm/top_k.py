@@ -44,9 +44,11 @@ def top_k_search(
     """
     if min(k, block_rows) < 1:
         raise ValueError("k and the block size must be at least 1")
-    queries, query_blocks = _in_blocks(queries, "query_block", block_rows)
-    candidates, row_blocks = _in_blocks(candidates, "row_block", block_rows)
     cores = queries.sparkSession.sparkContext.defaultParallelism
+    queries, query_blocks = _in_blocks(queries, "query_block", block_rows, at_least=1)
+    # Even a modest table is cut into enough pairs of blocks to keep all cores evenly busy.
+    to_share = math.ceil(3 * cores / query_blocks)
+    candidates, row_blocks = _in_blocks(candidates, "row_block", block_rows, to_share)
     tile, tasks = ["query_block", "row_block"], min(4 * query_blocks * row_blocks, 64 * cores)
 
     def copied(side: DataFrame, name: str, blocks: int):
@@ -104,7 +106,7 @@ class SortedLists:
         return max(high - low, 0)
 
 
-def _in_blocks(table: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, int]:
+def _in_blocks(table: DataFrame, name: str, size: int, at_least: int) -> tuple[DataFrame, int]:
     """The usable rows, dealt evenly to blocks whatever their ids and values."""
     rows = materialize(
         table.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").selectExpr(
@@ -113,7 +115,7 @@ def _in_blocks(table: DataFrame, name: str, block_rows: int) -> tuple[DataFrame,
             "monotonically_increasing_id() AS serial",
         )
     )
-    blocks = max(math.ceil(rows.count() / block_rows), 1)
+    blocks = max(math.ceil(rows.count() / size), at_least)
     return rows.withColumn(name, F.pmod(F.xxhash64("serial"), F.lit(blocks))), blocks
 
 
