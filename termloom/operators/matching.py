@@ -82,7 +82,7 @@ def _probes(terms: DataFrame, words: DataFrame, scope: Sequence[str], syntax: Sy
     widths = f"explode(if(_word = '', array(0), {_PIECE_WIDTHS})) AS _width"
     holders = materialize(
         _cut(dictionary.selectExpr("*", "' ' || _word || ' ' AS _spaced", widths), "_spaced")
-        .join(materialize(pieces.select(*piece_key).distinct()), piece_key, "left_semi")
+        .join(pieces.select(*piece_key), piece_key, "left_semi")
         .select(*piece_key, "_word", "rows")
         .distinct()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termloom.operators import saved_sets, umls
 from termloom.operators.skew import number_in_slices
 from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import materialize, side_by_side
 
 SAVED, _ORIGINS = "saved_code_sets", "saved_set_origins"
 
@@ -42,12 +42,17 @@ def add_built_sets(
     """Save the code sets of the accepted requests and return their rows. Report the others."""
     accepted = checked.where("reason IS NULL")
     rows = materialize(saved_sets.to_saved_sets(code_sets, accepted, tables.vocabulary()))
-    added = commit.append(SAVED, rows.where("concepts IS NOT NULL"))
-    added_ids = added.selectExpr("id AS set_id")
-    commit.append(_ORIGINS, request_origins(accepted.join(added_ids, "set_id")))
+    whole = rows.where("concepts IS NOT NULL")
+    added_ids = whole.selectExpr("id AS set_id")
     built = checked.join(rows.selectExpr("id AS set_id", "'too_large' AS flaw"), "set_id", "left")
     reasons = built.withColumn("reason", F.coalesce("reason", "flaw"))
-    commit.replace("refused_saves", saved_sets.refused_saves(reasons, added_ids, "set_id"))
+    refused = saved_sets.refused_saves(reasons, added_ids, "set_id")
+    added, _, _ = side_by_side(
+        tables.spark,
+        lambda: commit.append(SAVED, whole),
+        lambda: commit.append(_ORIGINS, request_origins(accepted.join(added_ids, "set_id"))),
+        lambda: commit.replace("refused_saves", refused),
+    )
     return added
 
 

@@ -11,7 +11,11 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build generates more classes than the default cache holds, so that every further request
     # or micro-batch would compile them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Compiled classes are cached by their text and class loader. Stage numbers differ from run to
+    # run, and every stream would get a loader of its own, which asks for classes over the network.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that apply unless the caller or the cluster has its own.

@@ -188,7 +188,10 @@ class Catalog:
 
 
 class Commit:
-    """The changes of one version. Writes happen at once and become visible together."""
+    """The changes of one version. Writes happen at once and become visible together.
+
+    Different tables may be written side by side.
+    """
 
     def __init__(self, catalog: Catalog, manifest: dict):
         self._catalog = catalog

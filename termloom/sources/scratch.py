@@ -6,10 +6,12 @@ removed when the application ends, or earlier by a :func:`scratch_scope`.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.sources.files import Location, OwnFolder
@@ -79,6 +81,20 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(table.path)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable) -> Iterator:
+    """Start independent steps at once, and give their results in order, each when it is ready.
+
+    The tasks of one fill the cores that the last tasks of another leave idle. The steps share the
+    caller's job group and :func:`scratch_scope`. A failure is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+        yield from (step.result() for step in started)
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of the largest table that ``df`` scans. A source of unknown size counts as huge."""
     scans = df._jdf.queryExecution().analyzed().collectLeaves()
@@ -93,4 +109,6 @@ def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        # If it was on, that may be the doing of a write beside this one, which has ended since.
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -1,11 +1,12 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
 from termloom import Catalog
-from termloom.sources.scratch import materialize, scratch_scope, shared_folder
+from termloom.sources.scratch import materialize, scratch_scope, shared_folder, side_by_side
 from tests.builders import rows_of
 
 
@@ -65,6 +66,27 @@ def test_a_scope_removes_its_own_intermediate_tables_only(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_steps_run_at_the_same_time_in_the_callers_scope(spark):
+    both_started = Barrier(2, timeout=30)
+
+    def stage(rows):
+        both_started.wait()
+        return materialize(spark.range(rows))
+
+    with scratch_scope(spark):
+        staged = list(side_by_side(spark, lambda: stage(3), lambda: stage(1)))
+        assert [table.count() for table in staged] == [3, 1]
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in staged]
+    assert not any(file.exists() for file in files)
+
+
+def test_a_failed_step_raises_after_the_results_before_it(spark):
+    results = side_by_side(spark, lambda: "first", lambda: 1 / 0)
+    assert next(results) == "first"
+    with pytest.raises(ZeroDivisionError):
+        next(results)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
