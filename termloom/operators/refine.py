@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.checks import among_chosen, has_entries
 from termloom.functions.text import empty_to_null, is_filled
+from termloom.operators.skew import list_distinct
 
 _CODE_IN_SET = ["set_id", "child_vocabulary_id", "child_code"]
 
@@ -47,12 +48,10 @@ def inclusion_summary(code_sets: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def attribute_facets(code_sets: DataFrame) -> DataFrame:
-    """The attribute names of each set, with their distinct values."""
-    return (
-        code_sets.where(is_filled("concept_attribute"))
-        .groupBy("set_id", "concept_attribute")
-        .agg(F.sort_array(F.collect_set(empty_to_null("value"))).alias("attribute_values"))
-    )
+    """The attribute names of each set, with their distinct values unless these are too long."""
+    named = code_sets.where(is_filled("concept_attribute"))
+    keys = ["set_id", "concept_attribute"]
+    return list_distinct(named, keys, empty_to_null("value"), "attribute_values")
 
 
 def _exclusions(requests: DataFrame) -> DataFrame:

@@ -212,6 +212,23 @@ def join_in_order(text: Column | str, order: Column | str, separator: str) -> Co
     return F.array_join(F.sort_array(pairs)["text"], separator)
 
 
+def fits_one_value(df: DataFrame, keys: Sequence[str], size: Column) -> Column:
+    """Whether the rows of a group, of ``size`` bytes each, may be gathered into one value.
+
+    The sum is a window, which spills, so a group is measured without being held in memory.
+    """
+    limit = int(df.sparkSession.conf.get(MAX_VALUE_BYTES, str(_DEFAULT_MAX_VALUE_BYTES)))
+    return F.sum(F.coalesce(size, F.lit(0))).over(Window.partitionBy(*keys)) <= limit
+
+
+def list_distinct(df: DataFrame, keys: Sequence[str], text: Column, name: str) -> DataFrame:
+    """Per group: its distinct texts in order, without nulls. Null if one value cannot hold them."""
+    texts = df.select(*keys, text.alias("_text")).distinct()
+    texts = texts.withColumn("_fits", fits_one_value(texts, keys, F.octet_length("_text")))
+    listed = F.expr("if(every(_fits), sort_array(collect_list(_text) FILTER (WHERE _fits)), NULL)")
+    return texts.groupBy(*keys).agg(listed.alias(name))
+
+
 def concat_by_position(
     df: DataFrame, keys: Sequence[str], text: Column | str, separator: str
 ) -> DataFrame:
@@ -227,8 +244,7 @@ def concat_by_position(
         F.count("*").alias("items"),
         F.min("position").alias("first_position"),
     )
-    limit = int(df.sparkSession.conf.get(MAX_VALUE_BYTES, str(_DEFAULT_MAX_VALUE_BYTES)))
-    fits = F.sum(F.octet_length("text")).over(Window.partitionBy(keys[0])) <= limit
+    fits = fits_one_value(runs, keys[:1], F.octet_length("text"))
     runs = runs.withColumn("text", F.when(fits, F.col("text")))
     return runs.groupBy(*keys).agg(
         F.when(F.count("text") > 0, join_in_order("text", "_run", separator)).alias("text"),

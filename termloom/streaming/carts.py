@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators import carts
+from termloom.operators.skew import fits_one_value
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.scratch import materialize
 from termloom.streaming import state
 from termloom.streaming.runner import Pace, run_stream
 from termloom.vocabulary import Vocabulary
 
+# What an item takes, with its sort keys, while its cart's list is built.
+_ITEM_BYTES = 64
+
 
 def stream_cart_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -37,16 +41,24 @@ def stream_cart_state(
 
 
 def _contents(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per cart. Only the items that the row lists are gathered, never the cart's edits."""
-    in_order = F.sort_array(F.collect_list(F.struct("moment", "place", "hierarchy_concept_id")))
+    """One row per cart. Only the items that the row lists are gathered, never the cart's edits.
+
+    The list is null for a cart that one value cannot hold.
+    """
+    items = carts.remaining_items(edits, vocabulary)
+    item = F.when(F.col("fits"), F.struct("moment", "place", "hierarchy_concept_id"))
+    in_order = F.sort_array(F.collect_list(item))["hierarchy_concept_id"]
     lists = (
-        carts.remaining_items(edits, vocabulary)
-        .groupBy("cart_id")
-        .agg(in_order["hierarchy_concept_id"].alias("concept_ids"))
+        items.withColumn("fits", fits_one_value(items, ["cart_id"], F.lit(_ITEM_BYTES)))
+        .groupBy("cart_id", "fits")
+        .agg(in_order.alias("concept_ids"))
     )
     activity = edits.groupBy("cart_id").agg(
         F.count("*").alias("edits"), F.max("acted_at").alias("last_edit_at")
     )
     return activity.join(lists, "cart_id", "left").selectExpr(
-        "cart_id", "coalesce(concept_ids, array()) AS concept_ids", "edits", "last_edit_at"
+        "cart_id",
+        "if(NOT fits, NULL, coalesce(concept_ids, array())) AS concept_ids",
+        "edits",
+        "last_edit_at",
     )
