@@ -13,6 +13,7 @@ from termloom.functions.checks import first_that_applies, has_entries
 from termloom.functions.text import empty_to_null, is_filled
 from termloom.operators import drugs, paths, skew
 from termloom.operators.paths import CHILD_COLUMNS, DESCENDANT, ROOT
+from termloom.operators.refine import refine_code_sets
 from termloom.operators.requests import (
     HIERARCHICAL,
     build_type,
@@ -21,7 +22,7 @@ from termloom.operators.requests import (
     list_entries,
     single_request,
 )
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import materialize, side_by_side
 from termloom.vocabulary import Vocabulary
 
 DRUG_COLUMNS = ("combinationyesno", "dose_form", "dfg_name")
@@ -30,6 +31,7 @@ MEMBER_COLUMNS = ("root_concept_name", *CHILD_COLUMNS, *DETAIL_COLUMNS)
 CODE_SET_COLUMNS = ("set_id", "position", *MEMBER_COLUMNS)
 
 _VOCABULARY_KEY = "lower(child_vocabulary_id) AS vocabulary_key"
+_EXPANSION = [ROOT, "combo"]
 
 
 def number_by_code(members: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
@@ -62,7 +64,7 @@ def described_codes(vocabulary: Vocabulary) -> DataFrame:
 
 def hierarchical_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows of the hierarchical code sets, without positions."""
-    found = paths.follow(_requested_roots(requests), described_codes(vocabulary), vocabulary)
+    found = skew.salted_join(*_roots_and_children(requests, vocabulary), _EXPANSION)
     return _first_paths(found).select("set_id", *MEMBER_COLUMNS)
 
 
@@ -84,34 +86,53 @@ def all_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return hierarchical_members(requests, vocabulary).union(direct_members(requests, vocabulary))
 
 
-def build_hierarchical(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def build_hierarchical(
+    requests: DataFrame, vocabulary: Vocabulary, refined: bool = False
+) -> DataFrame:
     """The hierarchical code sets, ordered by root, vocabulary descending and distance.
 
     Sets are sized beforehand. An ordinary one is deduplicated and numbered after a single shuffle,
-    and one too large for a task is spread over many.
+    and one too large for a task is spread over many. For ``refined``, see :func:`build_all`.
     """
-    roots, codes = _requested_roots(requests), described_codes(vocabulary)
-    roots, large = skew.split_hot_groups(roots, paths.path_bounds(roots, "set_id", vocabulary))
+    roots, children = _roots_and_children(requests, vocabulary)
+    sizes = roots.join(skew.group_sizes(children, _EXPANSION), _EXPANSION)
+    sizes = sizes.groupBy("set_id").agg(F.sum("rows").alias("rows"))
+    roots, large = skew.split_hot_groups(roots, sizes)
+
+    def members(found: DataFrame) -> DataFrame:
+        first = _first_paths(found)
+        return refine_code_sets(first, requests) if refined else first
 
     order = ["place", F.desc("vocabulary_key"), "steps", "child_concept_id"]
-    members = _first_paths(paths.follow(roots, codes, vocabulary).repartition("set_id"))
-    code_sets = members.withColumn("position", skew.row_number_in(["set_id"], order))
+    ordinary = members(skew.salted_join(roots, children, _EXPANSION).repartition("set_id"))
+    code_sets = ordinary.withColumn("position", skew.row_number_in(["set_id"], order))
     if large is not None:
-        members = _first_paths(paths.follow(large, codes, vocabulary))
-        code_sets = code_sets.unionByName(skew.number_in_slices(members, ["set_id"], order))
+        spread = members(skew.salted_join(large, children, _EXPANSION))
+        code_sets = code_sets.unionByName(skew.number_in_slices(spread, ["set_id"], order))
     return code_sets.select(*CODE_SET_COLUMNS)
 
 
-def build_direct(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def build_direct(requests: DataFrame, vocabulary: Vocabulary, refined: bool = False) -> DataFrame:
     """The direct and lab test code sets, ordered by vocabulary and code."""
     members = direct_members(requests, vocabulary)
+    if refined:
+        members = refine_code_sets(members, requests)
     sizes = requests.selectExpr("set_id", "size(concept_ids) AS rows")
     return number_by_code(members, "set_id", sizes).select(*CODE_SET_COLUMNS)
 
 
-def build_all(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every request's code set, each built by its own type."""
-    return build_hierarchical(requests, vocabulary).union(build_direct(requests, vocabulary))
+def build_all(requests: DataFrame, vocabulary: Vocabulary, refined: bool = False) -> DataFrame:
+    """Every request's code set, each built by its own type.
+
+    ``refined`` narrows the sets by their requests' choices before they are numbered, so that the
+    remaining rows have positions without gaps.
+    """
+    expanded, direct = side_by_side(
+        requests.sparkSession,
+        lambda: build_hierarchical(requests, vocabulary, refined),
+        lambda: build_direct(requests, vocabulary, refined),
+    )
+    return expanded.union(direct)
 
 
 def build_one(
@@ -178,7 +199,32 @@ def _requested_roots(requests: DataFrame) -> DataFrame:
     return list_entries(lists, "set_id", "combo").withColumnRenamed("concept_id", ROOT)
 
 
+def _roots_and_children(requests: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """The requests' known roots, and the described children of each root and combination filter.
+
+    A root is expanded once, however many requests name it. Its paths hold only ids until the
+    shortest one to each child is chosen.
+    """
+
+    def first_halves() -> tuple[DataFrame, DataFrame]:
+        known = paths.known_roots(_requested_roots(requests), vocabulary)
+        distinct = known.select(*_EXPANSION, "domain_id").distinct()
+        return known, paths.descendants(distinct, vocabulary)
+
+    (roots, halves), codes = side_by_side(
+        requests.sparkSession, first_halves, lambda: described_codes(vocabulary)
+    )
+    ends = codes.select(DESCENDANT, "domain_id", "child_concept_id", "combinationyesno")
+    shortest = (
+        paths.complete(halves, ends)
+        .groupBy(*_EXPANSION, "child_concept_id")
+        .agg(F.min(F.struct("steps", DESCENDANT)).alias("path"))
+        .select(*_EXPANSION, "child_concept_id", "path.*")
+    )
+    children = shortest.join(codes.drop("domain_id"), [DESCENDANT, "child_concept_id"])
+    return roots.drop("domain_id"), materialize(children)
+
+
 def _first_paths(found: DataFrame) -> DataFrame:
-    order = ["place", "steps", DESCENDANT]
-    first = skew.top_rows(found, ["set_id", "child_concept_id"], order, limit=1)
+    first = skew.top_rows(found, ["set_id", "child_concept_id"], ["place"], limit=1)
     return first.selectExpr("set_id", "place", _VOCABULARY_KEY, "steps", *MEMBER_COLUMNS)

@@ -17,13 +17,19 @@ LINES_PER_FILE = 100_000
 _MAX_STEM_LENGTH = 200
 
 
-def tsv_lines(code_sets: DataFrame) -> DataFrame:
-    """Each set's header and rows as numbered lines. Nothing is quoted or trimmed."""
+def tsv_lines(code_sets: DataFrame, has_gaps: bool = True) -> DataFrame:
+    """Each set's header and rows as numbered lines. Nothing is quoted or trimmed.
+
+    Pass ``has_gaps=False`` if positions already count 1, 2, 3 and so on, to save numbering again.
+    """
     line = F.concat_ws("\t", "child_vocabulary_id", "child_code", "child_name")
     rows = code_sets.select("set_id", "position", line.alias("line"))
+    if has_gaps:
+        rows = number_rows(rows, ["set_id"], ["position"], "row")
+    else:
+        rows = rows.withColumnRenamed("position", "row")
     return (
-        number_rows(rows, ["set_id"], ["position"], "row")
-        .selectExpr("*", "explode(if(row = 1, array(1, 2), array(row + 1))) AS line_no")
+        rows.selectExpr("*", "explode(if(row = 1, array(1, 2), array(row + 1))) AS line_no")
         .withColumn("line", F.when(F.col("line_no") == 1, TSV_HEADER).otherwise(F.col("line")))
         .select("set_id", "line_no", "line")
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_buildable
 from termloom.operators import drugs
-from termloom.operators.skew import group_sizes, salted_join
-from termloom.sources.scratch import materialize
+from termloom.operators.skew import salted_join
+from termloom.sources.scratch import materialize, side_by_side
 from termloom.vocabulary import HAS_DOSE_FORM, MAPS_TO, Vocabulary
 
 CHILD_COLUMNS = (
@@ -58,26 +58,35 @@ def flagged_codes(vocabulary: Vocabulary, *details: DataFrame) -> DataFrame:
     )
 
 
-def descendants(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The first half: each row of ``roots`` with its root's name, domain and descendants."""
+def known_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows of ``roots`` whose root is in the vocabulary, stored with its name and domain."""
     known = vocabulary.concept.selectExpr(
         f"concept_id AS {ROOT}", "concept_name AS root_concept_name", "domain_id"
     )
-    closure = vocabulary.closure(ancestor=ROOT, descendant=DESCENDANT)
-    return salted_join(materialize(roots.join(known, ROOT)), closure, [ROOT])
+    return materialize(roots.join(known, ROOT))
 
 
-def follow(roots: DataFrame, codes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every path from each row of ``roots`` to one of ``codes``, a stored table.
+def descendants(known: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The first half of every path: each row of :func:`known_roots` with its descendants."""
+    return salted_join(known, vocabulary.closure(ancestor=ROOT, descendant=DESCENDANT), [ROOT])
+
+
+def complete(halves: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every path from each row of :func:`descendants` to one of ``codes``, a stored table.
 
     If the rows have a ``combo`` filter, paths to drugs must carry the flag that it asks for.
     """
-    paths = salted_join(descendants(roots, vocabulary), codes, [DESCENDANT, "domain_id"])
-    if "combo" in roots.columns:
+    paths = salted_join(halves, codes, [DESCENDANT, "domain_id"])
+    if "combo" in halves.columns:
         return paths.where("domain_id != 'Drug' OR combo = 'ALL' OR combo = combinationyesno")
     return paths
 
 
+def follow(roots: DataFrame, codes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Both halves at once: every path from each row of ``roots`` to one of ``codes``."""
+    return complete(descendants(known_roots(roots, vocabulary), vocabulary), codes)
+
+
 def expand_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row of ``roots`` with the distinct children of its root, which is expanded only once."""
     paths = follow(roots.select(ROOT).distinct(), materialize(mapped_codes(vocabulary)), vocabulary)
@@ -85,19 +94,6 @@ def expand_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return salted_join(roots, materialize(children), [ROOT])
 
 
-def path_bounds(roots: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
-    """An upper bound of the paths (``rows``) per ``key`` of ``roots``, from counts alone."""
-    edges = vocabulary.edges(MAPS_TO, "child_concept_id", DESCENDANT)
-    per_root = (
-        vocabulary.closure(ancestor=ROOT, descendant=DESCENDANT)
-        .join(materialize(roots.select(ROOT).distinct()), ROOT, "left_semi")
-        .join(group_sizes(edges, [DESCENDANT]), DESCENDANT)
-        .groupBy(ROOT)
-        .agg(F.sum("rows").alias("rows"))
-    )
-    return roots.join(materialize(per_root), ROOT).groupBy(key).agg(F.sum("rows").alias("rows"))
-
-
 def vocabulary_below(ids: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
     """The part of the vocabulary that builds from a few ``concept_id`` values can touch.
 
@@ -110,17 +106,21 @@ def vocabulary_below(ids: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
 
     ids = materialize(ids)
     reached = materialize(having(closure, "ancestor_concept_id", ids).select(DESCENDANT).distinct())
-    closure = materialize(having(closure, DESCENDANT, reached))
     kind = F.col("relationship_id")
     mappings = having(edges.where(kind == MAPS_TO), "concept_id_2", reached)
     forms = having(edges.where(kind == HAS_DOSE_FORM), "concept_id_1", reached)
-    edges = materialize(mappings.unionByName(forms))
+    closure, edges, attributes = side_by_side(
+        ids.sparkSession,
+        lambda: materialize(having(vocabulary.ancestor, DESCENDANT, reached)),
+        lambda: materialize(mappings.unionByName(forms)),
+        lambda: materialize(having(vocabulary.attribute, "concept_id", reached)),
+    )
     ends = edges.selectExpr("explode(array(concept_id_1, concept_id_2))")
     named = materialize(ids.union(ends).union(closure.select("ancestor_concept_id")).distinct())
     tables = {
         "concept": materialize(having(vocabulary.concept, "concept_id", named)),
         "concept_ancestor": closure,
         "concept_relationship": edges,
-        "concept_attribute": materialize(having(vocabulary.attribute, "concept_id", reached)),
+        "concept_attribute": attributes,
     }
     return Vocabulary(tables, vocabulary.policy)

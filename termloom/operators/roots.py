@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies
 from termloom.functions.scope import has_drug_class
-from termloom.operators.paths import descendants
+from termloom.operators.paths import descendants, known_roots
 from termloom.operators.requests import hierarchical_requests, list_entries
 from termloom.operators.skew import row_number_in, salted_join
 from termloom.sources.scratch import materialize
@@ -111,9 +111,10 @@ def vocabulary_summary(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .groupBy("descendant_concept_id", "domain_id", "vocabulary_id")
         .count()
     )
+    roots = known_roots(ids.selectExpr("concept_id AS root_concept_id"), vocabulary)
     order = [F.desc("code_count"), "vocabulary_id"]
     return (
-        descendants(ids.selectExpr("concept_id AS root_concept_id"), vocabulary)
+        descendants(roots, vocabulary)
         .join(codes, ["descendant_concept_id", "domain_id"])
         .groupBy("root_concept_id", "vocabulary_id")
         .agg(F.sum("count").alias("code_count"))

@@ -106,8 +106,10 @@ def export_tsv(
     """
     if lines_per_file < 1:
         raise ValueError("a file needs room for at least one line")
+    tables = Catalog(spark, data_dir)
+    refined = codesets.build_all(tables["build_requests"], tables.vocabulary(), refined=True)
     with Catalog.for_output(spark, output_dir).commit() as commit:
-        lines = commit.replace("tsv_lines", exports.tsv_lines(refine_code_sets(spark, data_dir)))
+        lines = commit.replace("tsv_lines", exports.tsv_lines(refined, has_gaps=False))
         folder = commit.replace_files("tsv_files", exports.tsv_files(lines, lines_per_file))
         commit.replace("tsv_export", spark.sql("SELECT :folder AS folder", {"folder": folder}))
     return lines
