@@ -33,7 +33,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, table: str, quoting: str = "toggle") -> DataFrame:
-    """A table's lines after the headers, with their typed ``row`` and a ``reason`` if malformed.
+    """Per ``line_id`` after the headers: the typed ``row``, and a ``reason`` if it is malformed.
 
     Fields bind by position. With ``quoting='csv'``, quotes inside a field are kept.
     """
@@ -53,7 +53,7 @@ def check_lines(lines: DataFrame, table: str, quoting: str = "toggle") -> DataFr
         .withColumn("fields", fields)
         .withColumns(texts)
         .withColumn("row", F.struct(*map(_typed, columns)))
-        .select(*_LINE_COLUMNS, "row", first_that_applies(_field_rules(texts)).alias("reason"))
+        .select("line_id", "row", first_that_applies(_field_rules(texts)).alias("reason"))
     )
 
 
@@ -71,17 +71,23 @@ def latest_lines(checked: DataFrame, table: str) -> DataFrame:
     )
 
 
-def rejected_lines(checked: DataFrame, latest: DataFrame, table: str) -> DataFrame:
-    """The lines that gave no row, because they are malformed or a later line has their key."""
+def rejected_lines(
+    lines: DataFrame, checked: DataFrame, latest: DataFrame, table: str
+) -> DataFrame:
+    """The lines that gave no row, because they are malformed or a later line has their key.
+
+    They are found by id and only then given their text, so no other raw line is ever stored.
+    """
     key = VOCABULARY_KEYS[table]
     key_fields = [f"row.{column}" for column in key]
     contested = materialize(latest.where("lines > 1").select(*key_fields, "last_line_id"))
     superseded = (
-        look_up(checked.where("reason IS NULL").select(*_LINE_COLUMNS, *key_fields), contested, key)
+        look_up(checked.where("reason IS NULL").select("line_id", *key_fields), contested, key)
         .where("line_id < last_line_id")
-        .selectExpr(*_LINE_COLUMNS, "'superseded' AS reason")
+        .selectExpr("line_id", "'superseded' AS reason")
     )
-    return checked.where("reason IS NOT NULL").select(*superseded.columns).union(superseded)
+    reasons = checked.where("reason IS NOT NULL").select("line_id", "reason").union(superseded)
+    return lines.select(*_LINE_COLUMNS).join(materialize(reasons), "line_id")
 
 
 def load_report(table: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Importing vocabulary releases and merging updates."""
 
 import logging
+from collections.abc import Iterable, Iterator
+from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import loading, revisions
-from termloom.sources.catalog import Catalog, Commit
+from termloom.sources.catalog import Catalog
 from termloom.sources.release import RELEASE_FILES, Release
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +70,10 @@ def merge_vocabulary_update(
     stored = Catalog.for_update(spark, data_dir, output_dir)
     release = Release(spark, update_dir or data_dir)
     with stored.commit() as commit:
-        updates = {table: _validate(release, table, quoting, commit)[0] for table in RELEASE_FILES}
+        updates = {}
+        for table, rows, rejected in list(_validate(spark, release, RELEASE_FILES, quoting)):
+            commit.replace(f"{table}_rejects", rejected)
+            updates[table] = rows
         changes = commit.replace(
             "concept_changes", loading.merge_concepts(stored["concept"], updates.pop("concept"))
         )
@@ -83,20 +89,24 @@ def update_impact_on_saved_sets(
     """List the members of saved sets that a release would retire, rename or move."""
     tables, release = Catalog(spark, data_dir), Release(spark, update_dir or data_dir)
     checked = loading.check_lines(release.lines("concept"), "concept", quoting)
-    latest = loading.latest_lines(materialize(checked.drop("line")), "concept")
+    latest = loading.latest_lines(materialize(checked), "concept")
     return revisions.update_impact(
         tables["saved_code_sets"], tables["concept"], latest.select("row.*")
     )
 
 
 def _validate(
-    release: Release, table: str, quoting: str, commit: Commit
-) -> tuple[DataFrame, DataFrame]:
-    """Parse a table's lines once and store the rejected ones. Returns the rows and the rejects."""
-    checked = materialize(loading.check_lines(release.lines(table), table, quoting))
-    latest = materialize(loading.latest_lines(checked, table))
-    rejected = commit.replace(f"{table}_rejects", loading.rejected_lines(checked, latest, table))
-    return latest.select("row.*"), rejected
+    spark: SparkSession, release: Release, tables: Iterable[str], quoting: str
+) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Parse the lines of all ``tables`` at once. Gives each one's name, rows and rejected lines."""
+
+    def validate(table: str) -> tuple[str, DataFrame, DataFrame]:
+        lines = release.lines(table)
+        checked = materialize(loading.check_lines(lines, table, quoting))
+        latest = materialize(loading.latest_lines(checked, table))
+        return table, latest.select("row.*"), loading.rejected_lines(lines, checked, latest, table)
+
+    return side_by_side(spark, *(partial(validate, table) for table in tables))
 
 
 def _load(
@@ -104,13 +114,18 @@ def _load(
 ) -> Catalog:
     release, target = Release(spark, source_dir), Catalog.for_output(spark, target_dir)
     delivery = f"{release.fingerprint()}:{quoting}"
-    for table in tables:
-        if target.mark(f"load_{table}") != delivery:
+    pending = [table for table in tables if target.mark(f"load_{table}") != delivery]
+    with closing(_validate(spark, release, pending, quoting)) as validated:
+        for table, rows, rejected in validated:
             with target.commit() as commit:
-                rows, rejected = _validate(release, table, quoting, commit)
-                loaded = commit.replace(table, loading.in_storage_order(rows, table))
-                commit.replace(f"{table}_report", loading.load_report(table, loaded, rejected))
+                loaded, rejected = side_by_side(
+                    spark,
+                    partial(commit.replace, table, loading.in_storage_order(rows, table)),
+                    partial(commit.replace, f"{table}_rejects", rejected),
+                )
+                report = loading.load_report(table, loaded, rejected)
+                report = commit.replace(f"{table}_report", report)
                 commit.mark(f"load_{table}", delivery)
-        if log.isEnabledFor(logging.INFO):
-            log.info("loaded %s", target[f"{table}_report"].first().asDict())
+            if log.isEnabledFor(logging.INFO):
+                log.info("loaded %s", report.first().asDict())
     return target
