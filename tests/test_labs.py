@@ -65,6 +65,22 @@ def test_values_repeat_once_per_combination_of_the_other_axes(spark, searched):
     assert rows_of(plain, *columns)[1] == (2, None, "Qn", "Serum, Urine", 0)
 
 
+def test_facets_count_each_terms_tests_once_however_often_it_was_searched(spark, searched):
+    folder = searched("zinc", "ZINC", "assay")
+    assert rows_of(labs.lab_facets(spark, folder), "term", "facet", "value", "n") == [
+        ("assay", "concept_class", "CPT4", 1),
+        ("assay", "vocabulary", "CPT4", 1),
+        ("zinc", "concept_class", "Lab Test", 2),
+        ("zinc", "vocabulary", "LOINC", 2),
+    ]
+    rolled_up = labs.rollup_facets(spark, folder)
+    assert rows_of(rolled_up, "term", "axis", "label", "raw_values", "n") == [
+        ("zinc", "scale", "Qn, Qn", ["Qn, Qn"], 1),
+        ("zinc", "scale", "Quantitative", ["Qn"], 1),
+        ("zinc", "system", "Unknown / Other", ["Serum", "Serum, Urine"], 2),
+    ]
+
+
 def test_the_empty_term_lists_all_tests_and_terms_may_be_one_letter(spark, searched):
     folder = searched(None, " ", "ZINC ", "é", "1 c1 z")
     found = labs.search_lab_tests(spark, folder)

@@ -6,9 +6,10 @@ import pytest
 
 from termloom import Catalog
 from termloom.operators.skew import MAX_VALUE_BYTES
-from termloom.plans import accounts, delivery, hierarchy, saved_sets, workflows
+from termloom.plans import accounts, codesets, delivery, hierarchy, records, saved_sets, workflows
 from termloom.plans import search as searching
 from termloom.plans import vocabulary as vocabulary_jobs
+from termloom.streaming.carts import stream_cart_state
 from tests import builders as b
 from tests.builders import rows_of
 
@@ -77,6 +78,84 @@ def test_summaries_of_the_vocabulary(spark, folder):
     assert rows_of(vocabulary_jobs.audit_closure(spark, folder)) == [(1, 2, 1, None, "unsupported")]
 
 
+def test_a_search_counts_a_hit_per_mapping_and_a_code_set_counts_it_once(spark, folder):
+    columns = ("facet", "value", "n", "position")
+    assert rows_of(searching.search_facets(spark, folder), "search_id", *columns) == [
+        (1, "concept_class", "Disorder", 3, 1),
+        (1, "vocabulary", "ICD10CM", 2, 1),
+        (1, "vocabulary", "SNOMED", 1, 2),
+    ]
+    assert rows_of(codesets.code_set_facets(spark, folder), "set_id", *columns) == [
+        (7, "concept_class", "Disorder", 2, 1),
+        (7, "vocabulary", "ICD10CM", 1, 1),
+        (7, "vocabulary", "SNOMED", 1, 2),
+    ]
+    assert rows_of(hierarchy.hierarchy_facets(spark, folder)) == [(1, "Disorder", 0, 1, 1, 2)]
+
+
+def test_the_expanded_build_lists_a_code_once_per_path(spark, folder):
+    columns = ("root_concept_id", "combo", "descendant_concept_id", "child_concept_id")
+    expected = [(1, "ALL", 1, 11), (1, "ALL", 2, 2), (1, "ALL", 2, 11)]
+    assert rows_of(codesets.build_expanded(spark, folder), *columns) == expected
+
+
+def test_root_lists_keep_their_entries_and_only_their_owner_deletes_them(spark, tables):
+    folder = tables(
+        build_requests=[
+            b.request(1, [5, None, 0, 5], "ANN", code_set_name="first"),
+            b.request(2, [6], code_set_name="deleted"),
+            b.request(3, [7], code_set_name="last"),
+            b.request(4, [None], code_set_name="no ids"),
+            b.request(5, [8], code_set_name=""),
+        ],
+        user_actions=[
+            b.action(1, "delete_set", "Ann", set_id=2),
+            b.action(2, "delete_set", "bob", set_id=3),
+        ],
+    )
+    lists = saved_sets.save_root_lists(spark, folder)
+    expected = [(1, "ann", [5, 0, 5], 2), (3, "ann", [7], 1)]
+    assert rows_of(lists, "id", "user_id", "hierarchy_concept_ids", "position") == expected
+
+
+def test_a_code_is_frequent_by_its_share_of_its_own_vocabulary(spark, tables):
+    codes = ["A"] * 1496 + ["a"] * 3 + ["rare", None]
+    rows = [b.record(1, 1, code) for code in codes] + [b.record(2, 1, "rare", "LOINC")]
+    found = records.frequent_codes(spark, tables(coded_records=rows))
+    assert rows_of(found, "vocabulary_id", "code", "records", "vocabulary_records") == [
+        ("ICD10CM", "A", 1496, 1500),
+        ("ICD10CM", "a", 3, 1500),
+        ("LOINC", "rare", 1, 1),
+    ]
+
+
+def test_a_list_too_long_for_one_value_is_null_and_the_others_are_whole(spark, tables):
+    session = spark.newSession()
+    session.conf.set(MAX_VALUE_BYTES, "200")
+    attributes = [("grade", "high"), ("grade", "High"), ("grade", "high"), ("site", "")]
+    attributes += [("note", "x" * 150), ("note", "y" * 150)]
+    ids = list(range(1, 7))
+    folder = tables(
+        concept=[b.concept(n) for n in ids],
+        concept_ancestor=[b.above(1, n) for n in ids],
+        concept_relationship=[b.edge(n, n) for n in ids],
+        concept_attribute=[
+            {"concept_id": n, "concept_attribute": name, "value": value}
+            for n, (name, value) in zip(ids, attributes)
+        ],
+        build_requests=[b.request(1, [1])],
+        user_actions=[
+            b.action(1, "cart_add", cart_id=1, concept_ids=[2, 1]),
+            b.action(2, "cart_add", cart_id=2, concept_ids=ids),
+            b.action(3, "cart_clear", cart_id=3),
+        ],
+    )
+    expected = [(1, "grade", ["High", "high"]), (1, "note", None), (1, "site", [])]
+    assert rows_of(codesets.attribute_facets(session, folder)) == expected
+    carts = stream_cart_state(session, folder)
+    assert rows_of(carts, "cart_id", "concept_ids") == [(1, [2, 1]), (2, None), (3, [])]
+
+
 def test_deleting_continues_from_what_saving_left(spark, folder, tmp_path):
     saved_sets.save_code_sets(spark, folder, str(tmp_path))
     assert rows_of(saved_sets.delete_code_sets(spark, folder, str(tmp_path)), "id") == [(1,), (7,)]
