@@ -23,6 +23,7 @@ SEARCH_COLUMNS = (
     "searched_concept_class_id",
     "searched_term",
 )
+MAPPING_IDS = ("searched_concept_id", "std_concept_id", "tier")
 
 
 def scope_flags(vocabulary: Vocabulary) -> DataFrame:
@@ -44,36 +45,25 @@ def map_to_standard(concepts: DataFrame, vocabulary: Vocabulary, *keep: str) ->
     describe. Otherwise they describe the concept itself, and ``tier`` is 1 if that is standard and
     2 if not. The ``keep`` columns of ``concepts`` are passed through.
     """
-    targets = vocabulary.concept.where("standard_concept = 'S'").selectExpr(
-        "concept_id AS target_id",
-        "concept_name AS target_name",
-        "concept_code AS target_code",
-        "vocabulary_id AS target_vocabulary",
-        "concept_class_id AS target_class",
-        "domain_id AS target_domain",
-        "true AS mapped",
-    )
+    standard = _as_targets(vocabulary.concept.where("standard_concept = 'S'"))
+    targets = standard.withColumn("mapped", F.lit(True))
     edges = vocabulary.edges(MAPS_TO, "concept_id", "target_id").join(targets, "target_id", "left")
-    return (
-        concepts.join(edges, "concept_id", "left")
-        .withColumn("searched_term", search_text())
-        .selectExpr(
-            *keep,
-            "if(mapped, target_name, concept_name) AS standard_name",
-            "if(mapped, target_id, concept_id) AS std_concept_id",
-            "if(mapped, target_code, concept_code) AS standard_code",
-            "if(mapped, target_vocabulary, vocabulary_id) AS standard_vocabulary",
-            "if(mapped, target_class, concept_class_id) AS concept_class_id",
-            "if(mapped, target_domain, domain_id) AS standard_domain",
-            "concept_name AS search_result",
-            "concept_id AS searched_concept_id",
-            "concept_code AS searched_code",
-            "vocabulary_id AS searched_vocabulary",
-            "concept_class_id AS searched_concept_class_id",
-            "searched_term",
-            "CASE WHEN mapped THEN 0 WHEN standard_concept = 'S' THEN 1 ELSE 2 END AS tier",
-        )
+    return _described(concepts.join(edges, "concept_id", "left"), *keep)
+
+
+def describe_mappings(mappings: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFrame:
+    """Complete rows of :func:`map_to_standard` that were cut down to :data:`MAPPING_IDS`.
+
+    ``keep`` names further columns of ``mappings`` or of the searched concept.
+    """
+    ids = mappings.selectExpr(
+        *mappings.drop(*MAPPING_IDS).columns,
+        "searched_concept_id AS concept_id",
+        "std_concept_id AS target_id",
+        "tier = 0 AS mapped",
     )
+    searched = ids.join(vocabulary.concept, "concept_id")
+    return _described(searched.join(_as_targets(vocabulary.concept), "target_id"), *keep)
 
 
 def standard_concepts_by_code(vocabulary: Vocabulary) -> DataFrame:
@@ -91,3 +81,34 @@ def standard_concepts_by_code(vocabulary: Vocabulary) -> DataFrame:
         )
         .distinct()
     )
+
+
+def _as_targets(concepts: DataFrame) -> DataFrame:
+    return concepts.selectExpr(
+        "concept_id AS target_id",
+        "concept_name AS target_name",
+        "concept_code AS target_code",
+        "vocabulary_id AS target_vocabulary",
+        "concept_class_id AS target_class",
+        "domain_id AS target_domain",
+    )
+
+
+def _described(pairs: DataFrame, *keep: str) -> DataFrame:
+    """The result columns of concepts that stand beside a target, which counts if ``mapped``."""
+    return pairs.withColumn("searched_term", search_text()).selectExpr(
+        *keep,
+        "if(mapped, target_name, concept_name) AS standard_name",
+        "if(mapped, target_id, concept_id) AS std_concept_id",
+        "if(mapped, target_code, concept_code) AS standard_code",
+        "if(mapped, target_vocabulary, vocabulary_id) AS standard_vocabulary",
+        "if(mapped, target_class, concept_class_id) AS concept_class_id",
+        "if(mapped, target_domain, domain_id) AS standard_domain",
+        "concept_name AS search_result",
+        "concept_id AS searched_concept_id",
+        "concept_code AS searched_code",
+        "vocabulary_id AS searched_vocabulary",
+        "concept_class_id AS searched_concept_class_id",
+        "searched_term",
+        "CASE WHEN mapped THEN 0 WHEN standard_concept = 'S' THEN 1 ELSE 2 END AS tier",
+    )

@@ -12,7 +12,13 @@ from termloom.functions.checks import among_chosen, equals_chosen, first_that_ap
 from termloom.functions.parsing import parse_integer
 from termloom.functions.text import WHITE_SPACE, contains_ignoring_case, is_filled, strip
 from termloom.functions.wildcards import Syntax
-from termloom.operators.mapping import SEARCH_COLUMNS, STANDARD_COLUMNS, map_to_standard
+from termloom.operators.mapping import (
+    MAPPING_IDS,
+    SEARCH_COLUMNS,
+    STANDARD_COLUMNS,
+    describe_mappings,
+    map_to_standard,
+)
 from termloom.operators.matching import match_term, match_terms
 from termloom.operators.skew import salted_join, top_rows
 from termloom.policy import Policy
@@ -166,24 +172,28 @@ def _checked_searches(search_log: DataFrame) -> DataFrame:
 
 
 def _rank(hits: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
-    """Exact ids and codes first, then mapped concepts, then names about as long as the term."""
+    """Exact ids and codes first, then mapped concepts, then names about as long as the term.
+
+    Hits are sorted with nothing but their sort keys. Only those that make the cut get their texts.
+    """
     exact_id = parse_integer(F.col("term")).eqNullSafe(F.col("searched_concept_id"))
-    scored = map_to_standard(hits, vocabulary, *QUESTION, "domain_id").select(
+    scored = map_to_standard(hits, vocabulary, *QUESTION).select(
         *QUESTION,
-        *SEARCH_COLUMNS,
-        "domain_id",
-        "tier",
+        *MAPPING_IDS,
         exact_id.alias("exact_id"),
         F.expr("term = lower(searched_code) AS exact_code"),
         F.expr("abs(term_length - length(rtrim(search_result))) AS length_gap"),
+        F.expr("lower(search_result) AS name_key"),
     )
     order = [
         F.desc("exact_id"),
         F.desc("exact_code"),
         "tier",
         "length_gap",
-        F.lower("search_result"),
+        "name_key",
         "searched_concept_id",
         "std_concept_id",
     ]
-    return top_rows(scored, QUESTION, order, limit)
+    best = top_rows(scored, QUESTION, order, limit)
+    ranking = ("position", "exact_id", "exact_code", "length_gap")
+    return describe_mappings(best, vocabulary, *QUESTION, *ranking, "domain_id")

@@ -52,6 +52,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark, data_root):
     assert "10, Partial" in plan_of(accounts.recent_searches(spark, folder))
 
 
+def test_search_hits_are_ranked_without_their_texts(spark, data_root):
+    plan = plan_of(search.find_concepts(spark, str(data_root / "sf0.001"), "itis", "condition"))
+    ranked = re.findall(r"WindowGroupLimit\nInput \[\d+\]: (.*)", plan)
+    assert ranked and not re.search("_name|vocabulary|class|searched_term", "".join(ranked))
+
+
 def test_the_plan_of_a_build_does_not_grow_with_its_roots(spark, data_root):
     def joins(roots):
         built = codesets.build_code_set(spark, str(data_root / "sf0.001"), roots)
