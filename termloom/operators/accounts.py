@@ -68,14 +68,29 @@ def check_addresses(changes: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def upsert_profiles(profiles: DataFrame, changes: DataFrame) -> DataFrame:
     """Give each user the fields of their last accepted change, creating profiles as needed."""
-    latest = (
-        changes.where("reason IS NULL")
-        .groupBy("user_id")
-        .agg(
-            F.max(F.struct("acted_at", "action_id", *_PROFILE_FIELDS)).alias("last"),
-            F.min("acted_at").alias("first_change"),
-        )
+    return apply_claims(profiles, as_claims(changes))
+
+
+def as_claims(changes: DataFrame) -> DataFrame:
+    """Each change as a user's *claim* to an address, a row that can also stand for many changes."""
+    last = F.struct("acted_at", "action_id", *_PROFILE_FIELDS).alias("last")
+    first_change = F.col("acted_at").alias("first_change")
+    return changes.select("address", "user_id", "action_id", first_change, last, "reason")
+
+
+def merge_claims(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One unchecked claim per key. Neither the order of merging nor repeated claims change it."""
+    return claims.groupBy(*key).agg(
+        F.min("action_id").alias("action_id"),
+        F.min("first_change").alias("first_change"),
+        F.max("last").alias("last"),
+        F.expr("string(NULL) AS reason"),
     )
+
+
+def apply_claims(profiles: DataFrame, claims: DataFrame) -> DataFrame:
+    """:func:`upsert_profiles` for changes that come as claims."""
+    latest = merge_claims(claims.where("reason IS NULL"), ["user_id"])
     merged = profiles.withColumn("existed", F.lit(True)).join(latest, "user_id", "full")
     return merged.selectExpr(
         "user_id",

@@ -1,6 +1,7 @@
 """Keeping user profiles current from a stream of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators import accounts
 from termloom.sources.catalog import Catalog, Commit
@@ -8,6 +9,8 @@ from termloom.sources.scratch import materialize
 from termloom.streaming import state
 from termloom.streaming.runner import Pace, run_stream
 
+_CLAIMS, _CLAIM_KEY = "address_claims", ["address", "user_id"]
+
 
 def stream_profile_upserts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -15,32 +18,34 @@ def stream_profile_upserts(
     """Merge arriving profile changes into ``profiles``, which starts as ``user_profiles``.
 
     A late change can be the first to have claimed an address, and so undo a change that was
-    accepted. Each batch therefore settles again every user who ever named one of its addresses.
+    accepted. The stream therefore keeps one claim per user and address, however many changes there
+    were. A batch decides its addresses again, and settles the users whose claims it has altered.
     """
     tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
     if "starting_profiles" not in output:
         with output.commit() as start:
             copied = start.replace("starting_profiles", tables["user_profiles"])
             start.upsert("profiles", copied, ["user_id"])
+            start.upsert(_CLAIMS, _claims(tables["user_actions"].limit(0)), _CLAIM_KEY)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        starting, stored = output["starting_profiles"], output.get("profile_changes")
-        fresh = state.unseen(accounts.profile_changes(batch), stored, ["action_id"])
-        added = commit.append("profile_changes", fresh)
-        changes = (added if stored is None else added.union(stored)).where("reason IS NULL")
-
-        users = materialize(_sharing("address", changes, added).select("user_id").distinct())
-        rival_claims = _sharing("address", changes, _sharing("user_id", changes, users))
-        checked = accounts.check_addresses(materialize(rival_claims), starting)
-        settled = accounts.upsert_profiles(
-            _sharing("user_id", starting, users), _sharing("user_id", checked, users)
+        starting, fresh = output["starting_profiles"], materialize(_claims(batch))
+        rivals = materialize(state.rows_sharing("address", output, _CLAIMS, fresh))
+        holders = starting.join(fresh, F.expr("lower(email) = address"), "left_semi")
+        claims = accounts.merge_claims(fresh.unionByName(rivals), _CLAIM_KEY)
+        altered = materialize(accounts.check_addresses(claims, holders).subtract(rivals))
+        commit.upsert(_CLAIMS, altered, _CLAIM_KEY)
+
+        earlier = state.rows_sharing("user_id", output, _CLAIMS, altered)
+        settled = accounts.apply_claims(
+            starting.join(altered, "user_id", "left_semi"),
+            altered.unionByName(earlier.join(altered, _CLAIM_KEY, "left_anti")),
         )
-        commit.upsert("profiles", settled, ["user_id"], removed=users)
+        commit.upsert("profiles", settled, ["user_id"], altered.select("user_id").distinct())
 
     run_stream("profile_upserts", tables, "user_actions", output, merge, pace)
     return output["profiles"]
 
 
-def _sharing(column: str, rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose value in ``column`` also occurs in ``others``."""
-    return rows.join(materialize(others.select(column).distinct()), column, "left_semi")
+def _claims(actions: DataFrame) -> DataFrame:
+    return accounts.as_claims(accounts.profile_changes(actions).where("reason IS NULL"))

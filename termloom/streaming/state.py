@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from termloom.functions.scope import any_of
+from termloom.sources.catalog import Catalog
+from termloom.sources.changelog import current_rows
 from termloom.sources.scratch import materialize
 
 _MAX_RANGES = 32
@@ -54,6 +56,15 @@ def unseen(rows: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> Dat
     return rows.join(seen, F.struct(*key) == F.col("seen"), "left_anti")
 
 
+def rows_sharing(column: str, output: Catalog, name: str, others: DataFrame) -> DataFrame:
+    """The current rows of an upserted table whose value in a key ``column`` occurs in ``others``.
+
+    They are picked before their versions are compared, so the rest of the table is not grouped.
+    """
+    picked = output.stored_rows(name).join(others, column, "left_semi")
+    return current_rows(picked, output.key(name))
+
+
 def running_totals(
     counts: DataFrame, stored: DataFrame | None, key: Sequence[str], period: str
 ) -> DataFrame:

@@ -111,6 +111,33 @@ def test_a_late_claim_takes_an_address_back(spark, tables, tmp_path):
         assert rows_of(profiles, "user_id") == [(user,)]
 
 
+def test_a_user_who_loses_an_address_falls_back_to_an_earlier_one(spark, tables, tmp_path):
+    feed = Feed(tmp_path, tables(), "user_actions")
+    home, desk = "home@example.com", "desk@example.com"
+    feed.deliver([action(4, "save_profile", email=home), action(5, "save_profile", email=desk)])
+    assert rows_of(stream_profile_upserts(spark, feed.data, feed.output), "email") == [(desk,)]
+    feed.deliver([action(2, "save_profile", "bob", email=desk)])
+    profiles = stream_profile_upserts(spark, feed.data, feed.output)
+    assert rows_of(profiles, "user_id", "email", "updated_at") == [
+        ("ann", home, at(4)),
+        ("bob", desk, at(2)),
+    ]
+
+
+def test_profile_state_grows_with_users_and_not_with_their_changes(spark, tables, tmp_path):
+    feed = Feed(tmp_path, tables(), "user_actions")
+
+    def change(number):
+        fields = {"email": "desk@example.com", "display_name": f"name {number}"}
+        return action(number, "save_profile", f"user{number % 10}", **fields)
+
+    for numbers, stored in [(range(500), 10), ([3, 7, 500], 11)]:
+        feed.deliver([change(number) for number in numbers])
+        profiles = stream_profile_upserts(spark, feed.data, feed.output)
+        assert Catalog(spark, feed.output).stored_rows("address_claims").count() == stored
+    assert rows_of(profiles, "display_name", "created_at") == [("name 500", at(0))]
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tables, tmp_path):
     feed = Feed(tmp_path, tables(), "search_log")
     pace = Pace(interval="200 milliseconds")
