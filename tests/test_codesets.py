@@ -193,6 +193,14 @@ def test_tsv_files_hold_the_lines_unquoted_and_replace_earlier_ones(spark, reque
     assert len(parts) == 2 and "".join(text for *_, text in parts) == expected
 
 
+def test_an_export_names_its_folder_and_continues_in_further_files(spark, requested, tmp_path):
+    lines = codesets.export_tsv(spark, requested(request(2, [3])), str(tmp_path), lines_per_file=3)
+    ((folder,),) = rows_of(Catalog(spark, tmp_path)["tsv_export"])
+    files = [file.read_text().splitlines() for file in sorted(Path(folder).glob("codeset_2/*"))]
+    expected = [line for _, line in rows_of(lines, "line_no", "line")]
+    assert len(expected) == 4 and files == [expected[:3], expected[3:]]
+
+
 def test_sql_conditions_keep_order_and_double_apostrophes(spark, requested):
     folder = requested(request(1, [2]))
     assert rows_of(codesets.export_sql_predicate(spark, folder)) == [

@@ -130,6 +130,15 @@ def test_reports_with_equal_names_get_their_own_files(spark, tables, tmp_path):
     )
 
 
+def test_a_report_with_an_overlong_name_is_found_by_its_stored_path(spark, tables, tmp_path):
+    folder = tables(saved_code_sets=[saved_set(7, [1], name="n" * 300)])
+    returned = saved_sets.export_saved_report(spark, folder, str(tmp_path))
+    output = Catalog(spark, tmp_path)
+    ((path,),), (export,) = rows_of(output["reports"], "path"), output.paths("report_files")
+    assert path == f"7_{'n' * 200}.txt"
+    assert rows_of(returned) == [(7, "n" * 300 + ".txt", Path(export, path).read_text())]
+
+
 def test_versions_skip_unreadable_sets_and_start_with_undated_ones(spark, tables):
     sets = [
         saved_set(1, [2, 3, 3], created_at=at(1)),
