@@ -104,11 +104,12 @@ def input_bytes(df: DataFrame) -> int:
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffles of the block's queries at once, not at some later collection."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    # It may be on for a write beside this one. Only the write that turns it on turns it off again.
+    if spark.conf.get(_FREE_SHUFFLE_FILES) == "true":
+        yield
+        return
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        # If it was on, that may be the doing of a write beside this one, which has ended since.
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, "false")
