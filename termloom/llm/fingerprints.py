@@ -7,6 +7,7 @@ and from then on write the same again. A fingerprint samples bits of what severa
 Bands of these samples then propose near duplicates, which the true edit distance verifies.
 """
 
+import math
 from dataclasses import dataclass
 from os.path import commonprefix
 
@@ -30,6 +31,11 @@ _MIN_SIDE_BY_SIDE = 16
 # More than enough moves for a sample to pass the end of the longest possible walk.
 _MOVES = 96
 
+# Before two texts are aligned, their runs of so many characters are compared by hashes of 20 bits.
+_RUN, _RUN_BITS = 7, 20
+# The band of the table of distances moves down after so many columns.
+_COLUMNS = 128
+
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
     """:data:`DIGITS` hex digits, each four bits from a sampled step of a walk over the whole text.
@@ -62,13 +68,12 @@ def fingerprint_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 @dataclass(frozen=True)
 class FewEdits(Comparison):
-    """Texts match if at most ``max_edits`` characters, and ``percent`` of the longer one, differ.
+    """Texts match if their edit distance is at most ``percent`` of the longer one's length.
 
     Null and empty texts match nothing. A match is always true, but the walks need some hundred
     characters per edit to fall into step again, so pairs with denser edits may be missed.
     """
 
-    max_edits: int = 16
     percent: int = 10
     seed: int = 0
 
@@ -83,12 +88,25 @@ class FewEdits(Comparison):
 
     def matcher(self, contents: pa.ChunkedArray) -> Matcher:
         strings = contents.to_pylist()
-
-        def match(one: str, other: str) -> bool:
-            allowed = min(self.max_edits, self.percent * max(len(one), len(other)) // 100)
-            return within_edits(one, other, allowed)
-
-        return lambda one, others: np.array([match(strings[one], strings[i]) for i in others])
+        characters, sizes = texts.code_points(contents.combine_chunks())
+        starts, sizes = arrays.bounds(sizes), sizes.astype(np.int64)
+        runs = (_run_hashes(characters, _RUN) >> np.uint64(64 - _RUN_BITS)).astype(np.int32)
+        counts, is_own = np.maximum(sizes - _RUN + 1, 0), np.zeros(2**_RUN_BITS, bool)
+
+        def matches(one: int, others: np.ndarray) -> np.ndarray:
+            allowed = self.percent * np.maximum(sizes[one], sizes[others]) // 100
+            found = np.abs(sizes[one] - sizes[others]) <= allowed
+            near, own = others[found], runs[starts[one] : starts[one] + counts[one]]
+            is_own[own] = True
+            is_new = ~is_own[runs[arrays.ranges(starts[near], counts[near])]]
+            is_own[own] = False
+            # An edit makes no more new runs than a run has characters.
+            found[found] = arrays.reduce_rows(is_new, counts[near]) <= _RUN * allowed[found]
+            for i in np.flatnonzero(found):
+                found[i] = within_edits(strings[one], strings[others[i]], int(allowed[i]))
+            return found
+
+        return matches
 
 
 def edit_duplicates(docs: DataFrame, comparison: FewEdits = FewEdits()) -> DataFrame:
@@ -101,21 +119,14 @@ def edit_duplicates(docs: DataFrame, comparison: FewEdits = FewEdits()) -> DataF
 
 
 def within_edits(one: str, other: str, allowed: int) -> bool:
-    """Whether so many insertions, deletions and replacements turn one text into the other.
-
-    It follows how far each diagonal gets with each number of edits (Ukkonen, 1985).
-    """
-    goal = len(other) - len(one)
-    furthest = {0: _slide(one, other, 0, 0)}
-    for edits in range(1, allowed + 1):
-        if abs(goal) > allowed or furthest.get(goal) == len(one):
-            break
-        before, furthest = furthest, {}
-        for shift in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
-            consuming = max(before.get(shift, -1), before.get(shift + 1, -1)) + 1
-            start = min(max(consuming, before.get(shift - 1, 0)), len(one), len(other) - shift)
-            furthest[shift] = _slide(one, other, start, shift)
-    return furthest.get(goal) == len(one)
+    """Whether so many insertions, deletions and replacements turn one text into the other."""
+    if abs(len(one) - len(other)) > allowed:
+        return False
+    # Following diagonals costs the square of the edits, and so is quicker while these are few.
+    few = min(allowed, math.isqrt(len(one)) // 4)
+    if _within_few_edits(one, other, few):
+        return True
+    return few < allowed and _banded_distance(one, other, allowed) <= allowed
 
 
 class SharedWalks:
@@ -194,6 +205,59 @@ def _bands(digits: Column | str) -> Column:
     return F.transform(groups, lambda group: F.conv(group, 16, 10).cast("bigint"))
 
 
+def _run_hashes(characters: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` characters."""
+    hashes, covered = arrays.scramble(characters.astype(np.uint64) + np.uint64(1)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = arrays.scramble(hashes[:-step]) + hashes[step:], covered + step
+    return hashes
+
+
+def _banded_distance(one: str, other: str, allowed: int) -> int:
+    """The edit distance if it is at most ``allowed``, and else some larger number.
+
+    A column of the table of distances is held as the bits of the rows where it rises and falls
+    (Myers, 1999). Only the rows that a path with so few edits can cross are kept.
+    """
+    goal = len(other) - len(one)
+    above, below = (allowed + goal) // 2, (allowed - goal) // 2
+    top = bottom = at_top = rises = falls = 0
+    places = {}
+    for start in range(0, len(other), _COLUMNS):
+        columns, passed = other[start : start + _COLUMNS], max(start - above, 0) - top
+        gone = (1 << passed) - 1
+        at_top += (rises & gone).bit_count() - (falls & gone).bit_count() + len(columns)
+        top, rises, falls = top + passed, rises >> passed, falls >> passed
+        places = {letter: kept for letter, bits in places.items() if (kept := bits >> passed)}
+        for letter in one[bottom : start + len(columns) + below]:
+            bit = 1 << (bottom - top)
+            places[letter], rises, bottom = places.get(letter, 0) | bit, rises | bit, bottom + 1
+        rows = (1 << (bottom - top)) - 1
+        for letter in columns:
+            equal = places.get(letter, 0) | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            grows = ((falls | ((level | rises) ^ rows)) << 1) | 1
+            rises = (((level & rises) << 1) | ((level | grows) ^ rows)) & rows
+            falls = level & grows & rows
+    return at_top + rises.bit_count() - falls.bit_count() + len(one) - bottom
+
+
+def _within_few_edits(one: str, other: str, allowed: int) -> bool:
+    """Follow how far each diagonal gets with each number of edits (Ukkonen, 1985)."""
+    goal = len(other) - len(one)
+    furthest = {0: _slide(one, other, 0, 0)}
+    for edits in range(1, allowed + 1):
+        if abs(goal) > allowed or furthest.get(goal) == len(one):
+            break
+        before, furthest = furthest, {}
+        for shift in range(max(-edits, -len(one)), min(edits, len(other)) + 1):
+            consuming = max(before.get(shift, -1), before.get(shift + 1, -1)) + 1
+            start = min(max(consuming, before.get(shift - 1, 0)), len(one), len(other) - shift)
+            furthest[shift] = _slide(one, other, start, shift)
+    return furthest.get(goal) == len(one)
+
+
 def _slide(one: str, other: str, start: int, shift: int) -> int:
     """The first place from ``start`` on where one text differs from the shifted other, or ends."""
     width = 4

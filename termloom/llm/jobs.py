@@ -60,7 +60,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that differ in only a few characters, found by their fingerprints."""
+    """Group the documents that differ in at most a tenth of their characters."""
     return fingerprints.edit_duplicates(Catalog(spark, data_dir)["documents"])
 
 

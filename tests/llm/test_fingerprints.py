@@ -85,11 +85,34 @@ def test_verification_agrees_with_the_full_table_of_distances(one, other, allowe
 
 
 def test_banding_finds_edited_copies_and_verification_refuses_the_rest(spark):
+    # The texts and their typos are made up for the test.
     chance = random.Random(14)
     originals = [prose(chance, 400) for _ in range(50)]
     rows = list(enumerate(originals))
     rows += [(100 + i, with_edits(chance, text, 1 + i % 3)) for i, text in enumerate(originals)]
     rows += [(200 + i, text + "x" * 25) for i, text in enumerate(originals)]
+    rows += [(300 + i, text + "y" * (len(text) // 9 + 1)) for i, text in enumerate(originals)]
     found = fingerprints.edit_duplicates(documents(spark, rows + ODD_ROWS))
-    firsts = [(i, i - 100 if i in range(100, 200) else i) for i, _ in rows + ODD_ROWS]
+    firsts = [(i, i % 100 if i in range(100, 300) else i) for i, _ in rows + ODD_ROWS]
     assert bag(found, "doc_id", "component_id") == Counter(firsts)
+
+
+def test_verification_is_exact_for_many_edits():
+    # The texts and their typos are made up for the test.
+    chance = random.Random(16)
+    for _ in range(30):
+        text = prose(chance, chance.randint(30, 90))
+        copy = with_edits(chance, text[chance.randrange(40) :], chance.randrange(80))
+        distance = edit_distance(text, copy)
+        for pair in ((text, copy), (copy, text)):
+            assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+
+
+def test_the_allowed_edits_grow_with_the_length():
+    # The text and its damaged copies are made up for the test.
+    text = prose(random.Random(17), 5000)[:20_000]
+    tenth = "".join("#" + text[i + 1 : i + 10] for i in range(0, len(text), 10))
+    contents = [text, tenth, tenth[:-1] + "#", text[2000:], text[2001:], "ab"]
+    matches = fingerprints.FewEdits().matcher(pa.chunked_array([contents]))
+    assert matches(0, np.arange(1, 6)).tolist() == [True, False, True, False, False]
+    assert not matches(5, np.arange(5)).any()
