@@ -5,6 +5,9 @@ that character and step says (Chakraborty, Goldenberg and Koucký, 2016). All te
 After an edit, the walks over two texts drift until they stand on the same place at the same step,
 and from then on write the same again. A fingerprint samples bits of what several walks wrote.
 Bands of these samples then propose near duplicates, which the true edit distance verifies.
+
+Walks need some hundred characters per edit to fall into step again. Copies with denser edits are
+proposed by further bands, the *anchors*: minhashes of runs of characters that fit between edits.
 """
 
 import math
@@ -31,6 +34,12 @@ _MIN_SIDE_BY_SIDE = 16
 # More than enough moves for a sample to pass the end of the longest possible walk.
 _MOVES = 96
 
+# Lengths fall into classes on several staggered scales, and each scale has its own anchors.
+_SCALES, _ANCHORS_PER_SCALE = 4, 24
+# An anchor tells in which of so many zones of either half of the text its run lies.
+_ZONES = 4
+_RUNS_PER_PASS = 2**18
+
 # Before two texts are aligned, their runs of so many characters are compared by hashes of 20 bits.
 _RUN, _RUN_BITS = 7, 20
 # The band of the table of distances moves down after so many columns.
@@ -70,19 +79,51 @@ def fingerprint_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 class FewEdits(Comparison):
     """Texts match if their edit distance is at most ``percent`` of the longer one's length.
 
-    Null and empty texts match nothing. A match is always true, but the walks need some hundred
-    characters per edit to fall into step again, so pairs with denser edits may be missed.
+    Null and empty texts match nothing. A match is always true. The bands are random and sized for
+    the densest edits allowed, so a pair can be missed, the more rarely the fewer its edits are.
     """
 
     percent: int = 10
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 <= self.percent < 100:
+            raise ValueError("the share of edits must be between 0 and 99 percent")
+
     def sketch(self, text: Column) -> Column:
         size = F.length(texts.or_empty(text)).cast("bigint")
         bands = F.transform(_bands(fingerprint(text, self.seed)), lambda band, i: band * DIGITS + i)
+        bands = F.concat(bands, texts.map_texts(text, self.anchors, "ARRAY<BIGINT>"))
         digest = F.when(size > 0, F.unhex(F.sha2(text, 256)))
         return F.struct(digest.alias("digest"), size.alias("size"), bands.alias("bands"))
 
+    def anchors(self, block: pa.Array) -> pa.Array:
+        """Bands that join a text's class of length with a minhash of each half's runs.
+
+        Matching texts are in the same class on all scales but one at most. Texts that merely share
+        a line or a language rarely agree in both halves.
+        """
+        random, share = np.random.default_rng(self.seed), max(self.percent, 1) / 100
+        shape = _SCALES, _ANCHORS_PER_SCALE
+        factors = random.integers(2**32, size=shape, dtype=np.uint32) | 1
+        salts, offsets = random.integers(2**62, size=shape), random.random(shape)
+        characters, sizes = texts.code_points(block)
+        steps = (np.log(np.maximum(sizes, 1)) // -math.log1p(-share)).astype(np.int64)[:, None]
+        classes = steps - (steps + np.arange(_SCALES)) % _SCALES
+        widths = _anchor_widths((1 - share) ** -classes, share)
+        least, zones = np.zeros((2, 2, len(block), *shape), np.uint32)
+        for row, text in enumerate(np.split(characters, np.cumsum(sizes))[:-1]):
+            for width in set(widths[row].tolist()) if len(text) else ():
+                runs, scales = _run_hashes(text, width).astype(np.uint32), widths[row] == width
+                for side, half in enumerate((runs[: (len(runs) + 1) // 2], runs[len(runs) // 2 :])):
+                    places = _least_places(half, factors[scales])
+                    least[side, row, scales] = half[places]
+                    zones[side, row, scales] = places * (_ZONES / len(half)) + offsets[scales]
+        keys = (salts + classes[..., None]).astype(np.uint64)
+        for part in (*least, *zones):
+            keys = arrays.scramble(keys) + part
+        return arrays.to_lists(keys.view(np.int64).ravel(), np.full(len(block), factors.size))
+
     def content(self, text: Column) -> Column:
         return text
 
@@ -205,6 +246,19 @@ def _bands(digits: Column | str) -> Column:
     return F.transform(groups, lambda group: F.conv(group, 16, 10).cast("bigint"))
 
 
+def _anchor_widths(sizes: np.ndarray, share: float) -> np.ndarray:
+    """Runs are as long as the mean gap between edits, or shorter in a text that has few gaps."""
+    gaps = np.minimum(np.log2(sizes) / 8 - 0.3, 1 - share)
+    return np.maximum(np.minimum(gaps / share, sizes / 6), 1).astype(int)
+
+
+def _least_places(runs: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each factor, the place of the run that has the least product with it."""
+    column, step = factors.reshape(-1, 1), max(_RUNS_PER_PASS // len(runs), 1)
+    places = [(column[i : i + step] * runs).argmin(axis=1) for i in range(0, len(column), step)]
+    return np.concatenate(places).reshape(factors.shape)
+
+
 def _run_hashes(characters: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` characters."""
     hashes, covered = arrays.scramble(characters.astype(np.uint64) + np.uint64(1)), 1

@@ -116,3 +116,15 @@ def test_the_allowed_edits_grow_with_the_length():
     matches = fingerprints.FewEdits().matcher(pa.chunked_array([contents]))
     assert matches(0, np.arange(1, 6)).tolist() == [True, False, True, False, False]
     assert not matches(5, np.arange(5)).any()
+
+
+def test_copies_with_an_edit_in_every_ten_characters_are_found(spark):
+    # The texts and their typos are made up for the test.
+    chance = random.Random(18)
+    originals = [prose(chance, words) for words in (5, 20, 100, 600) for _ in range(50)]
+    copies = [with_edits(chance, text, len(text) // 10) for text in originals]
+    found = fingerprints.edit_duplicates(documents(spark, enumerate(originals + copies)))
+    groups = {row.doc_id: row.component_id for row in found.collect()}
+    assert all(group in (i, i - 200) for i, group in groups.items())
+    for first in range(0, 200, 50):
+        assert sum(groups[i + 200] == i for i in range(first, first + 50)) >= 45
