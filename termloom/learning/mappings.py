@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_valid
-from termloom.operators.skew import top_rows, use_all_cores
+from termloom.operators.skew import salted_join, top_rows, use_all_cores
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import MAPS_TO, Vocabulary
 
 # Every tenth mapped source is kept out of training, to measure the suggestions on.
 _HELD_OUT = "concept_id % 10 = 0"
 
-# The words of a name are drawn in this many random orders, the weightier ones sooner.
-_DRAWS = 8
+# Buckets are narrowed down to so many words. Those still in doubt then are read to their end.
+_BUCKET_WORDS = 3
 
 _WORD = ["domain_id", "word"]
 
@@ -36,11 +36,9 @@ def known_mappings(vocabulary: Vocabulary) -> DataFrame:
 def suggest_mappings(vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
     """The best standard concepts of the same domain for each unmapped or held-out source.
 
-    All names draw all their words in the same random orders, and two names meet wherever the words
-    drawn so far are the same. That happens the more often the more alike they are, and always if
-    they are equal. Each meeting proposes the targets with the fewest other words, so the work stays
-    linear however many names look alike, and proposals are scored on all their words. A source that
-    meets no target gets the one that its domain maps to most often, with a score of 0.
+    The result is that of scoring every target that shares a word with the source, with ties going
+    to the lower id. A source that shares no word with any target gets the one that its domain maps
+    to most often, with a score of 0.
     """
     mappings = materialize(known_mappings(vocabulary))
     training = mappings.where("NOT held_out")
@@ -49,27 +47,9 @@ def suggest_mappings(vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
     weights = materialize(_word_weights(_words(_sources(vocabulary)), targets, training))
 
     asked, offered = (materialize(_names(side, weights)) for side in (_words(wanted), targets))
-    lightest = top_rows(_drawn_subsets(offered), ["subset"], ["total", "concept_id"], limit)
-    offers = materialize(lightest.selectExpr("subset", "concept_id AS suggested_concept_id"))
-    target_names = offered.selectExpr(
-        "concept_id AS suggested_concept_id", "words AS target_words", "total AS target_total"
-    )
-    shared = "aggregate(array_intersect(words, target_words), 0L, (sum, word) -> sum + word.weight)"
-    scores = (
-        _drawn_subsets(asked)
-        .join(offers, "subset")
-        .select("concept_id", "suggested_concept_id")
-        .distinct()
-        .join(asked, "concept_id")
-        .join(target_names, "suggested_concept_id")
-        .withColumn("shared", F.expr(shared))
-        .withColumn("score", F.expr("shared / (total + target_total - shared)"))
-        .select("concept_id", "suggested_concept_id", "score")
-    )
-    order = [F.desc("score"), "suggested_concept_id"]
     return (
         wanted.join(materialize(_usual_targets(vocabulary, training)), "domain_id")
-        .join(top_rows(scores, ["concept_id"], order, limit, "rank"), "concept_id", "left")
+        .join(_best_targets(asked, offered, limit), "concept_id", "left")
         .join(mappings.select("concept_id", "held_out").distinct(), "concept_id", "left")
         .selectExpr(
             "concept_id",
@@ -133,23 +113,97 @@ def _word_weights(sources: DataFrame, targets: DataFrame, training: DataFrame) -
 
 
 def _names(words: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each concept's weighted ``words`` and their ``total`` weight."""
+    """Each concept's weighted ``words``, the weightiest first, and their ``total`` weight."""
+    in_order = "sort_array(collect_list(struct(weight, word)), false) AS words"
     return (
         words.join(weights, _WORD)
         .groupBy("concept_id", "domain_id")
-        .agg(F.expr("collect_list(struct(weight, word)) AS words"), F.sum("weight").alias("total"))
+        .agg(F.expr(in_order), F.sum("weight").alias("total"))
+    )
+
+
+def _best_targets(asked: DataFrame, offered: DataFrame, limit: int) -> DataFrame:
+    """Each asked name's best offered names, with their ``score`` and ``rank``.
+
+    A bucket holds the targets that have certain words, and a source scores the lightest of them.
+    Any other can only beat those by sharing a further word. So the source goes on to the buckets
+    with one more of its words, until the weights show that no unread target is among its best.
+    """
+    start = "concept_id", "total", "xxhash64(domain_id) AS bucket", "0L AS held", "words AS later"
+    reading, members = asked.selectExpr(*start, "0D AS to_beat"), offered.selectExpr(*start)
+    source_names = asked.select("concept_id", "words", "total")
+    target_names = offered.selectExpr(
+        "concept_id AS suggested_concept_id", "words AS target_words", "total AS target_total"
     )
+    as_target = "bucket", "concept_id AS suggested_concept_id", "total AS target_total"
+
+    def ranked(found: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        scores = (
+            found.select("concept_id", "suggested_concept_id")
+            .distinct()
+            .join(source_names, "concept_id")
+            .join(target_names, "suggested_concept_id")
+            .withColumn("shared", F.expr(_weight("array_intersect(words, target_words)")))
+            .selectExpr("concept_id", "suggested_concept_id", f"{_score('shared')} AS score")
+        )
+        if earlier is not None:
+            scores = scores.union(earlier.drop("rank")).distinct()
+        order = [F.desc("score"), "suggested_concept_id"]
+        return materialize(top_rows(scores, ["concept_id"], order, limit, "rank"))
+
+    best = None
+    for _ in range(_BUCKET_WORDS):
+        reading = materialize(_narrowed(reading).where("reach / total >= to_beat"))
+        members = materialize(_narrowed(members).join(_buckets(reading), "bucket", "left_semi"))
+        lightest = top_rows(members, ["bucket"], ["total", "concept_id"], limit + 1)
+        lightest = materialize(lightest.selectExpr(*as_target, "position"))
+        best = ranked(reading.join(lightest.where(F.col("position") <= limit), "bucket"), best)
+        last = best.where(F.col("rank") == limit).selectExpr(
+            "concept_id", "score AS to_beat", "suggested_concept_id AS last_id"
+        )
+        may_win_tie = "target_total < reach OR suggested_concept_id < last_id"
+        reading = materialize(
+            reading.drop("to_beat")
+            .join(lightest.where(F.col("position") > limit), "bucket")
+            .join(last, "concept_id")
+            .withColumn("bound", F.expr(_score("reach")))
+            .where(f"bound > to_beat OR (bound = to_beat AND ({may_win_tie}))")
+            .select(*reading.columns)
+        )
+        if reading.isEmpty():
+            return best
+        members = members.join(_buckets(reading), "bucket", "left_semi")
+    unread = materialize(members.selectExpr(*as_target, "reach AS target_reach"))
+    pairs = salted_join(reading.drop("later"), unread, ["bucket"])
+    return ranked(pairs.where(f"{_score('least(reach, target_reach)')} >= to_beat"), best)
 
 
-def _drawn_subsets(names: DataFrame) -> DataFrame:
-    """Each name with the hash of every ``subset`` of its words that a draw passes through."""
-    wait = "-ln((shiftrightunsigned(xxhash64(draw, one.word), 11) + 1) / pow(2, 53)) / one.weight"
-    drawn = f"sort_array(transform(words, one -> struct({wait} AS wait, one.word AS word))).word"
-    so_far = "sort_array(slice(drawn, 1, i + 1))"
-    subsets = f"transform(drawn, (word, i) -> xxhash64(domain_id, {so_far}))"
+def _narrowed(names: DataFrame) -> DataFrame:
+    """Move each name from its bucket to those that also ask for one of its ``later`` words.
+
+    ``held`` is the weight of the bucket's words, and ``reach`` adds that of the words after them.
+    """
+    step = {
+        "bucket": F.xxhash64("bucket", "added.word"),
+        "held": F.expr("held + added.weight"),
+        "later": F.expr("slice(later, place + 2, size(later))"),
+    }
     return (
-        use_all_cores(names, "concept_id")
-        .selectExpr("*", f"transform(sequence(1, {_DRAWS}), draw -> {drawn}) AS draws")
-        .selectExpr("*", f"flatten(transform(draws, drawn -> {subsets})) AS subsets")
-        .selectExpr("concept_id", "total", "explode(array_distinct(subsets)) AS subset")
+        names.selectExpr("*", "posexplode(later) AS (place, added)")
+        .withColumns(step)
+        .withColumn("reach", F.expr(f"held + {_weight('later')}"))
+        .drop("place", "added")
     )
+
+
+def _buckets(names: DataFrame) -> DataFrame:
+    return names.select("bucket").distinct()
+
+
+def _weight(words: str) -> str:
+    return f"aggregate({words}, 0L, (sum, word) -> sum + word.weight)"
+
+
+def _score(shared: str) -> str:
+    """The best score of a target that weighs ``target_total`` or more and shares up to so much."""
+    return f"{shared} / (total + greatest(target_total - {shared}, 0))"

@@ -50,6 +50,28 @@ def test_mapping_suggestions_find_held_out_targets(spark, splitting_spark, data_
     assert rows_of(learning.suggest_standard_mappings(splitting_spark, folder)) == rows
 
 
+def test_mapping_suggestions_equal_those_of_scoring_every_target(spark, splitting_spark, tables):
+    # The names are made up for the test: one large family with few words, and many ties.
+    chance, words = random.Random(21), "ka lo mi ne su ta ri po fe gu".split()
+    names = {i: frozenset(chance.sample(words, chance.randint(1, 8))) for i in range(1, 501)}
+    targets, sources = range(1, 401), range(401, 501)
+    concepts = [concept(i, " ".join(sorted(names[i]))) for i in targets]
+    concepts += [source_code(i, " ".join(sorted(names[i]))) for i in sources]
+    counts = Counter(word for i in targets for word in names[i])
+
+    def weight(some):
+        return sum(math.ceil(1e6 / math.sqrt(counts[word])) for word in some)
+
+    expected = []
+    for i in sources:
+        scores = {j: weight(names[i] & names[j]) / weight(names[i] | names[j]) for j in targets}
+        best = sorted(targets, key=scores.get, reverse=True)[:3]
+        expected += [(i, rank, j, scores[j], False) for rank, j in enumerate(best, start=1)]
+    folder = tables(concept=concepts)
+    for session in (spark, splitting_spark):
+        assert sorted(rows_of(learning.suggest_standard_mappings(session, folder))) == expected
+
+
 def test_a_held_out_mapping_has_no_influence(spark, tables):
     concepts = [concept(1, "gout"), concept(2, "acne")]
     concepts += [source_code(10, "GOUT nos"), source_code(11, "?")]
