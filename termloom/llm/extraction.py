@@ -46,18 +46,23 @@ _KERNEL = {step: math.exp(-(step**2) / 8) for step in (-3, -2, -1, 1, 2, 3)}
 _DISTANT_CONTAINER = 0.1
 # How much text counts outside the headline's element, and outside it if that is an <article>.
 _OUTSIDE_STORY, _OUTSIDE_ARTICLE = 0.1, 0.001
+# How much text counts for each element around it that announces something other than the article.
+_IN_FURNITURE = 0.05
+# The score of a single plain letter. The cut is never taken from less, so stray furniture goes.
+_LEAST_BEST = 1.0
 
 
 @dataclass(slots=True, eq=False)
 class TagPath:
     """The blocks that the same tags and class names lead to.
 
-    Their ``container`` is the path without trailing paragraphs, lists and the like.
+    Their ``container`` is the path without trailing paragraphs, lists and the like. Its
+    ``weight`` is lowered by furniture, and is 0 for controls and hidden text.
     """
 
     parent: "TagPath | None" = None
     container: "TagPath | None" = None
-    is_furniture: bool = False
+    weight: float = 1.0
     in_article: bool = False
     children: dict = field(default_factory=dict)
     blocks: int = 0
@@ -85,7 +90,7 @@ def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
 
     Character references are decoded and white space is collapsed. Pages of any length and depth are
     read whole, and blocks that tie are kept alike. The text is empty for null or empty HTML, and
-    for a page with nothing but links, menus, notices and the like.
+    for a page with nothing but links, menus, short notices and the like.
     """
 
     def extract(block: pa.Array) -> pa.Array:
@@ -100,21 +105,24 @@ def _select(page: Page, threshold: float) -> list[str]:
     eligible = {
         place: path
         for place, (block, path) in enumerate(zip(page.blocks, paths, strict=True))
-        if not path.is_furniture and 2 * path.link_chars <= path.chars
+        if path.weight and 2 * path.link_chars <= path.chars
     }
     if not eligible:
         return []
-    scores = {place: path.fused_score() for place, path in eligible.items()}
+    scores = {place: path.weight * path.fused_score() for place, path in eligible.items()}
     story = _story(page, eligible, scores)
     outside = _OUTSIDE_ARTICLE if story.tag == "article" else _OUTSIDE_STORY
 
-    # A region is a container's part inside or outside the story, and scores like its best path.
+    # A region is a container's part of one weight, inside or outside the story. It scores like its
+    # best path.
     in_story = range(story.first, story.end)
-    regions = {place: (path.container, place in in_story) for place, path in eligible.items()}
+    regions = {
+        place: (path.container, place in in_story, path.weight) for place, path in eligible.items()
+    }
     best = defaultdict(float)
     for place, region in regions.items():
         best[region] = max(best[region], scores[place] * (1 if region[1] else outside))
-    cut = threshold * max(best.values())
+    cut = threshold * max(_LEAST_BEST, *best.values())
     return [
         page.blocks[place].text
         for place, region in regions.items()
@@ -124,11 +132,11 @@ def _select(page: Page, threshold: float) -> list[str]:
 
 def _smoothed(place: int, regions: dict, scores: dict) -> float:
     """The mean score of a block's region and its neighbours', by nearness in the page and tree."""
-    container, in_story = regions[place]
+    container, in_story, own_weight = regions[place]
     total, weights = scores[regions[place]], 1.0
     for step, weight in _KERNEL.items():
-        if region := regions.get(place + step):
-            other, other_in_story = region
+        if (region := regions.get(place + step)) and region[2] == own_weight:
+            other, other_in_story, _ = region
             nested = container is _enclosing(other) or other is _enclosing(container)
             if not nested or in_story != other_in_story:
                 weight *= _DISTANT_CONTAINER
@@ -158,7 +166,10 @@ def _measure_paths(page: Page) -> list[TagPath]:
 
 
 def _wrapper_test(page: Page) -> Callable[[Element], bool]:
-    """Tells elements with a headline and most of the text, which are never furniture."""
+    """Tells elements with a headline and most of the text, which are never furniture.
+
+    The page's first <article> stands in for the headline if it has most of the text itself.
+    """
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
     is_headline = [block.element.tag == "h1" for block in page.blocks]
     headlines = [0, *accumulate(is_headline)]
@@ -166,9 +177,16 @@ def _wrapper_test(page: Page) -> Callable[[Element], bool]:
     for block, skipped in zip(page.blocks, is_headline, strict=True):
         prose.append(prose[-1] + (0 if skipped else len(block.text) - block.link_chars))
 
+    def has_most_text(element: Element) -> bool:
+        return 2 * (prose[element.end] - prose[element.first]) > chars[-1]
+
+    article = next((element for element in page.elements if element.tag == "article"), None)
+
     def wraps_page(element: Element) -> bool:
         first, end = element.first, element.end
-        return headlines[end] > headlines[first] and 2 * (prose[end] - prose[first]) > chars[-1]
+        if article and first <= article.first and article.end <= end and has_most_text(article):
+            return True
+        return headlines[end] > headlines[first] and has_most_text(element)
 
     return wraps_page
 
@@ -179,12 +197,14 @@ def _extend(parent: TagPath, element: Element, is_wrapper: bool) -> TagPath:
     signs = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
     if parent.in_article:
         signs -= {"header"}
-    is_furniture = parent.is_furniture or element.inert or (bool(signs) and not is_wrapper)
-    step = element.tag, words, is_furniture
+    weight = 0.0 if element.inert else parent.weight
+    if signs and not is_wrapper:
+        weight *= _IN_FURNITURE
+    step = element.tag, words, weight
     if step not in parent.children:
         in_article = parent.in_article or element.tag == "article"
-        path = parent.children[step] = TagPath(parent, parent.container, is_furniture, in_article)
-        if not parent.in_article and element.tag not in TEXT_STRUCTURE:
+        path = parent.children[step] = TagPath(parent, parent.container, weight, in_article)
+        if element.tag not in TEXT_STRUCTURE:
             path.container = path
     return parent.children[step]
 
@@ -200,9 +220,11 @@ def _story(page: Page, paths: dict[int, TagPath], scores: dict[int, float]) -> E
         is_headline = block.element.tag == "h1"
         in_title = block.element.tag in HEADINGS and block.text in page.title
         weight = len(block.text) if is_headline or in_title else scores[place]
-        return paths[place].in_article + 2 * is_headline + 2 * in_title, weight
+        signs = paths[place].in_article + 2 * is_headline + 2 * in_title
+        return paths[place].weight * signs, weight
 
-    start = max(paths, key=prominence)
+    of_best = paths[max(scores, key=scores.get)].weight
+    start = max((place for place in paths if paths[place].weight >= of_best), key=prominence)
     if not prominence(start)[0]:
         return page.elements[0]
     substantial = _OUTSIDE_STORY * max(scores.values())

@@ -91,3 +91,21 @@ def test_odd_rows_give_one_row_each(spark):
         (3, None, LONG_TEXT, len(LONG_TEXT)): 2,
     }
     assert extracted(spark, []) == []
+
+
+def test_ratios_also_decide_inside_an_article(spark):
+    text = prose(random.Random(5), 200).replace("\n", " ")
+    labels = "<div class=x><div>red green blue</div></div>" * 20
+    page = f"<article><h1>Title</h1><p>{text}</p>{labels}</article>"
+    assert extracted(spark, [page]) == [f"Title {text}"]
+
+
+def test_furniture_around_an_article_without_a_headline_does_not_hide_it(spark):
+    chance = random.Random(6)
+    text, remark = (prose(chance, 80).replace("\n", " ") for _ in range(2))
+    article = f"<article><p>{text}</p><div class=comments>{remark}</div></article>"
+    wrapped = f"<div class=content-sidebar-wrap>{article}</div>"
+    pages = [f"<form>{article}</form>", wrapped, f"<form>{wrapped}</form>"]
+    pages += [f"<p>Open daily, from nine.</p>{page}<footer>Site.</footer>" for page in pages]
+    pages.append(f"<form><p>{text}</p><div class=comments>{remark}</div></form>")
+    assert extracted(spark, pages) == [text] * 7
