@@ -14,6 +14,7 @@ from termloom import Catalog, build_session
 from termloom.llm import jobs
 from termloom.llm.minhash import MinHash, drop_near_duplicates
 from termloom.llm.mixing import mix_documents
+from termloom.llm.packing import pack_documents
 from termloom.llm.pii import bootstrap_span_model, redact_personal_data
 from termloom.llm.quality import fit_quality_model
 from termloom.sources.scratch import materialize
@@ -41,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a sequence."""
-    return jobs.packing_index(docs, jobs.default_tokenizer())
+    """Place every piece of every document, repeats included, in a sequence with its token ids."""
+    return pack_documents(docs, jobs.default_tokenizer(), jobs.SEQUENCE_TOKENS, jobs.END_ID)
 
 
 STAGES = [

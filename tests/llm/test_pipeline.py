@@ -3,7 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from termloom.llm import jobs
 from termloom.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, table, words_of
 
@@ -42,6 +46,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     first_pieces = bag(results[-1].where("piece = 0"), "doc_id")
     assert first_pieces == Counter((doc_id,) for doc_id, _ in mixed.elements())
 
+    tokenizer, pieces = Tokenizer.from_file(jobs.default_tokenizer()), Counter()
+    for doc_id, text in mixed.elements():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, jobs.END_ID]
+        for start in range(0, len(ids), jobs.SEQUENCE_TOKENS):
+            piece = np.array(ids[start : start + jobs.SEQUENCE_TOKENS], "<u4")
+            pieces[doc_id, start, piece.tobytes()] += 1
+    assert bag(results[-1], "doc_id", "start", "ids") == pieces
+
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
