@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.sources.measures import row_count
 from termloom.sources.scratch import input_bytes, materialize
 
 ROWS_PER_TASK = "spark.termloom.rowsPerTask"
@@ -187,7 +188,7 @@ def salted_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small in rows as well as in compressed bytes."""
-    return input_bytes(table) <= _MAX_BROADCAST_BYTES and _fits_memory(table, table.count())
+    return input_bytes(table) <= _MAX_BROADCAST_BYTES and _fits_memory(table, row_count(table))
 
 
 def look_up(
@@ -202,7 +203,7 @@ def look_up(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     # If each task can hold its share of the table, the rows need not be sorted.
-    hashed = _fits_memory(table, table.count() / _shuffle_partitions(table))
+    hashed = _fits_memory(table, row_count(table) / _shuffle_partitions(table))
     return salted_join(rows, table, keys, how, strategy="shuffle_hash" if hashed else "merge")
 
 

@@ -12,9 +12,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from termloom.sources.files import Location, OwnFolder
+from termloom.sources.measures import write_measured
 
 # Small row groups let many tasks share the reading of what one task wrote. Their size is checked
 # from the first row on, since a single row may hold megabytes.
@@ -67,18 +68,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession | None = None, **metrics: Column) -> DataFrame:
     """Compute ``df`` once and continue from the written result, in another session if given.
 
     Use it for results that are read twice, and for join sides that come out of an aggregate or a
     large explode. Spark then broadcasts by the measured size instead of a poor estimate, and can
     split the skewed partitions of the join, which it does not do directly behind an aggregate.
+    The row count and the aggregates in ``metrics`` become the result's :func:`measures`.
     """
     spark = spark or df.sparkSession
     table = OwnFolder(_scope.get() or application_folder(spark), "table")
-    with _freeing_shuffle_files(df.sparkSession):
-        df.write.options(**_WRITE_OPTIONS).parquet(table.path)
-    return spark.read.schema(df.schema).parquet(table.path)
+
+    def write(rows: DataFrame) -> DataFrame:
+        with _freeing_shuffle_files(rows.sparkSession):
+            rows.write.options(**_WRITE_OPTIONS).parquet(table.path)
+        return spark.read.schema(df.schema).parquet(table.path)
+
+    return write_measured(df, write, metrics)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable) -> Iterator:
