@@ -49,3 +49,85 @@ SELECT
 FROM scores
 QUALIFY rank <= 5
 """
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        AS text
+    FROM documents
+), uses AS (
+    SELECT row, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS lang_count
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT row) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, lang_count, count(row) AS own_count
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *,
+        1 + 1000000000::HUGEINT * (own_count + 5) // sum(own_count + 5) OVER own AS p,
+        1 + 1000000000::HUGEINT * (lang_count + 5) // sum(lang_count + 5) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        coalesce(sum(abs(x.p - y.p)), 0) AS value
+    FROM sources a
+    JOIN sources b ON a.lang = b.lang AND a.source != b.source
+    LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+    LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE own_count > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM findings
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT kind, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (
+        SELECT 'document' AS kind, doc_id AS id, text FROM documents
+        UNION ALL
+        SELECT 'item', item_id, text FROM benchmark
+    )
+), lengths AS (
+    SELECT DISTINCT least(len(words), 10) AS length
+    FROM texts WHERE kind = 'item' AND len(words) > 0
+), places AS (
+    SELECT kind, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS start
+    FROM texts
+), runs AS (
+    SELECT *, list(word) OVER ahead AS run
+    FROM places
+    WINDOW ahead AS (PARTITION BY kind, id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+), windows AS (
+    SELECT kind, id, start, length, run[:length] AS passage
+    FROM runs JOIN lengths ON length <= len(run)
+    WHERE kind = 'document' OR length = least(size, 10)
+), hits AS (
+    SELECT own.id, item.id::VARCHAR AS item, unnest(range(own.start, own.start + own.length)) place
+    FROM windows own JOIN windows item USING (passage)
+    WHERE own.kind = 'document' AND item.kind = 'item'
+)
+SELECT
+    id AS doc_id,
+    any_value(len(words)) AS n_words,
+    count(DISTINCT place) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    count(place) > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (id)
+WHERE kind = 'document'
+GROUP BY id
+"""

@@ -1,11 +1,14 @@
 """The corpus operators with their production settings, as jobs over a folder of tables."""
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm import fingerprints, mixing, pii
+from termloom.llm.decontamination import Winnowing, find_contamination
+from termloom.llm.divergence import Audit, audit_sources
 from termloom.llm.extraction import extract_main_text
 from termloom.llm.language_id import fit_language_profiles
 from termloom.llm.language_model import fit_language_model
@@ -16,8 +19,10 @@ from termloom.llm.quality import fit_quality_model
 from termloom.llm.sampling import fold
 from termloom.llm.tokenizing import tokenize_pieces
 from termloom.llm.top_k import quantize, top_k_search
-from termloom.operators.skew import use_all_cores
+from termloom.llm.vector_codes import compress_vectors
+from termloom.operators.skew import look_up, use_all_cores
 from termloom.sources.catalog import Catalog
+from termloom.sources.scratch import materialize
 
 QUALITY_THRESHOLD = 0.3
 MIXTURE = mixing.Mixture(weights=(3, 1, 2), epochs=1.5, max_epochs=2)
@@ -114,6 +119,48 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of each language, the other sources and its 50 most typical terms."""
+    audit = Audit(min_documents=30, smoothing=5, scale=10**9, top_terms=50)
+    return audit_sources(Catalog(spark, data_dir)["documents"], audit)
+
+
+def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten consecutive words of a benchmark item."""
+    tables = Catalog(spark, data_dir)
+    found = find_contamination(tables["documents"], tables["benchmark"], Winnowing(window_words=10))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every embedding, at 8 fractional bits, in 16 bytes, and sum the error by label.
+
+    Embeddings that are null or have a null or non-finite component give no row. Null labels count
+    as one label.
+    """
+    embeddings = Catalog(spark, data_dir)["embeddings"]
+    # Unlike bare nulls, structs of nulls are equal in a join.
+    label = F.struct("label").alias("label")
+    vectors = embeddings.select("vec_id", label, quantize("embedding", 256).alias("vector"))
+    coded = compress_vectors(vectors, parts=16, entries=64, rounds=2)
+    totals = materialize(coded.rows.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, coded.codebooks.ravel())).encode()).hexdigest()
+    return look_up(coded.rows, totals, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
 def _held_out(remainder: int, of: int) -> Column:
     """Whether a document is in the fold kept for evaluation. One without an id is not."""
     return fold("doc_id", of).eqNullSafe(remainder).alias("held_out")

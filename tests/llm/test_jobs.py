@@ -19,7 +19,7 @@ def folder(data_root):
 @pytest.fixture(scope="module")
 def query(folder):
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "labels"):
+    for name in ("documents", "embeddings", "labels", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return lambda statement: connection.execute(statement).fetchall()
 
@@ -29,8 +29,10 @@ def query(folder):
     [
         (jobs.group_near_duplicates, definitions.NEAR_DUPLICATE_GROUPS_SQL),
         (jobs.nearest_embeddings, definitions.NEAREST_EMBEDDINGS_SQL),
+        (jobs.audit_source_divergence, definitions.SOURCE_DIVERGENCE_SQL),
+        (jobs.report_contamination, definitions.CONTAMINATION_SQL),
     ],
-    ids=["near duplicates", "nearest embeddings"],
+    ids=["near duplicates", "nearest embeddings", "source divergence", "contamination"],
 )
 def test_a_job_returns_what_its_sql_states(spark, folder, query, job, statement):
     assert bag(job(spark, folder)) == Counter(query(statement))
