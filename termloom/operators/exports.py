@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import empty_to_null, sql_literal
+from termloom.operators import assembly
 from termloom.operators.members import saved_set_members
-from termloom.operators.skew import concat_by_position, join_in_order, number_rows
+from termloom.operators.skew import join_in_order, number_rows
 
 TSV_HEADER = "CHILD_VOCABULARY_ID\tCHILD_CODE\tCHILD_NAME"
-SQL_CLAUSE = "VOCABULARY_ID = %s AND CODE IN (%s)"
+CLAUSE_OPENING = "VOCABULARY_ID = %s AND CODE IN ("
 LINES_PER_FILE = 100_000
 
 # File systems allow names of 255 bytes, which must also hold a set's id and the extension.
@@ -36,24 +37,38 @@ def tsv_lines(code_sets: DataFrame, has_gaps: bool = True) -> DataFrame:
 
 
 def tsv_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
-    """The lines as files in one folder per set. A long set continues in further parts."""
-    part = F.expr(f"(line_no - 1) DIV {lines_per_file} AS part")
-    text = F.concat(join_in_order("line", "line_no", "\n"), F.lit("\n"))
-    path = F.format_string("codeset_%d/part-%05d.txt", "set_id", "part")
-    parts = lines.groupBy("set_id", part).agg(text.alias("text"))
-    return parts.select("set_id", path.alias("path"), "text")
+    """The lines as pieces of files in one folder per set. A long set continues in further parts."""
+    return lines.selectExpr("*", f"string((line_no - 1) DIV {lines_per_file}) AS part").selectExpr(
+        "set_id",
+        "concat('codeset_', set_id, '/part-', repeat('0', 5 - length(part)), part, '.txt') AS path",
+        "line_no AS piece",
+        r"line || '\n' AS text",
+    )
 
 
-def sql_predicates(code_sets: DataFrame) -> DataFrame:
-    """One condition per set that selects its codes, with a clause for each vocabulary.
+class Conditions:
+    """One SQL condition per code set that selects its codes, with a clause for each vocabulary."""
 
-    It is null for a set that one value cannot hold. :func:`sql_clauses` has no such limit.
-    """
-    keys = ["set_id", "child_vocabulary_id"]
-    clauses = concat_by_position(code_sets, keys, sql_literal("child_code"), ",")
-    clause = F.format_string(SQL_CLAUSE, sql_literal("child_vocabulary_id"), "text")
-    predicate = F.when(F.count("text") > 0, join_in_order(clause, "first_position", "\nOR "))
-    return clauses.groupBy("set_id").agg(predicate.alias("predicate"))
+    def __init__(self, code_sets: DataFrame):
+        keys = ["set_id", "child_vocabulary_id"]
+        runs = assembly.sorted_runs(code_sets, keys, sql_literal("child_code"), ",")
+        opening = F.concat(
+            F.when(F.col("piece") > 1, "\nOR ").otherwise(""),
+            F.format_string(CLAUSE_OPENING, sql_literal("child_vocabulary_id")),
+        )
+        self._runs = assembly.sized(runs)
+        self._pieces = assembly.ordered_pieces(self._runs, keys, opening, ",", ")")
+
+    def files(self) -> DataFrame:
+        """The pieces of a ``condition.sql`` in each set's folder, for sets of any size."""
+        name = F.format_string("codeset_%d/condition.sql", "set_id")
+        return assembly.in_files(self._pieces, name)
+
+    def values(self) -> DataFrame:
+        """Each set's ``predicate``. Raises ``ValueTooLarge`` if one value cannot hold it."""
+        remedy = "write_sql_conditions and export_sql_clauses take sets of any size"
+        assembly.require_fit(self._runs, ["set_id"], "the condition", remedy)
+        return assembly.whole_texts(self._pieces, ["set_id"], "predicate")
 
 
 def sql_clauses(code_sets: DataFrame, codes_per_clause: int = 1000) -> DataFrame:
@@ -68,47 +83,50 @@ def sql_clauses(code_sets: DataFrame, codes_per_clause: int = 1000) -> DataFrame
     codes = number_rows(codes, keys, ["position"], "row")
     part = F.expr(f"int((row - 1) DIV {codes_per_clause}) + 1 AS part")
     listed = join_in_order(sql_literal("child_code"), "row", ",")
-    clause = F.format_string(SQL_CLAUSE, sql_literal("child_vocabulary_id"), listed)
+    clause = F.format_string(f"{CLAUSE_OPENING}%s)", sql_literal("child_vocabulary_id"), listed)
     return codes.groupBy(*keys, part).agg(F.count("*").alias("codes"), clause.alias("clause"))
 
 
-def saved_set_reports(saved: DataFrame, now: datetime) -> DataFrame:
-    """A text report for each readable saved set, with its members grouped by vocabulary.
+class Reports:
+    """A text report for each readable saved set, with its members grouped by vocabulary."""
 
-    It is null for a set that one value cannot hold.
-    """
-    entries = saved_set_members(saved).selectExpr(
-        "id",
-        "position",
-        "coalesce(string(concept_id), code) AS entry",
-        "if(concept_id IS NULL AND code IS NULL, NULL, vocabulary) AS vocabulary",
-    )
-    # Members that cannot be listed end up under a null vocabulary, whose section is null too.
-    section = F.expr(r"concat(vocabulary, ' (', items, ' codes):\n', text, '\n\n')")
-    bodies = (
-        concat_by_position(entries, ["id", "vocabulary"], "entry", ", ")
-        .groupBy("id")
-        .agg(
-            F.sum("items").alias("members"),
-            (F.count("text") > 0).alias("fits"),
-            join_in_order(section, "first_position", "").alias("body"),
+    def __init__(self, saved: DataFrame, now: datetime):
+        # Members that cannot be listed come under a null vocabulary, and are only counted.
+        entries = saved_set_members(saved).selectExpr(
+            "id",
+            "position",
+            "coalesce(string(concept_id), code) AS entry",
+            "if(concept_id IS NULL AND code IS NULL, NULL, vocabulary) AS vocabulary",
+        )
+        keys = ["id", "vocabulary"]
+        self._runs = assembly.sized(assembly.sorted_runs(entries, keys, "entry", ", "))
+        opening = F.expr(r"concat(vocabulary, ' (', section_items, ' codes):\n')")
+        listed = self._runs.where("vocabulary IS NOT NULL")
+        sections = assembly.ordered_pieces(listed, keys, opening, ", ", "\n\n")
+        totals = self._runs.groupBy("id").agg(F.sum("items").alias("members"))
+        headings = totals.selectExpr("*", "0 AS piece", "0L AS offset")
+        heading = F.concat_ws(
+            "\n",
+            F.concat(F.lit("Code Set: "), "code_set_name"),
+            F.concat(F.lit("Description: "), empty_to_null("description")),
+            F.format_string("Total Concepts: %d", "members"),
+            F.lit(f"Generated: {now:%Y-%m-%d %H:%M:%S}\n\n{'=' * 80}\n\n"),
+        )
+        file_name = F.concat(F.regexp_replace("code_set_name", "[^A-Za-z0-9]", "_"), F.lit(".txt"))
+        self._pieces = (
+            sections.unionByName(headings, allowMissingColumns=True)
+            .join(saved, "id")
+            .withColumns({"file_name": file_name, "text": F.coalesce("text", heading)})
+            .select("id", "file_name", "piece", "offset", "text")
         )
-    )
-    report = F.concat_ws(
-        "\n",
-        F.concat(F.lit("Code Set: "), "code_set_name"),
-        F.concat(F.lit("Description: "), empty_to_null("description")),
-        F.format_string("Total Concepts: %d", "members"),
-        F.lit(f"Generated: {now:%Y-%m-%d %H:%M:%S}\n\n{'=' * 80}\n"),
-        "body",
-    )
-    file_name = F.concat(F.regexp_replace("code_set_name", "[^A-Za-z0-9]", "_"), F.lit(".txt"))
-    return saved.join(bodies, "id").select(
-        "id", file_name.alias("file_name"), F.when(F.col("fits"), report).alias("report")
-    )
 
+    def files(self) -> DataFrame:
+        """The pieces of the reports' files. The set's id in front keeps equal names apart."""
+        stem = F.substring(F.substring_index("file_name", ".", 1), 1, _MAX_STEM_LENGTH)
+        return assembly.in_files(self._pieces, F.format_string("%d_%s.txt", "id", stem))
 
-def report_path() -> Column:
-    """The name of a report's file. The set's id in front keeps equal names apart."""
-    stem = F.substring(F.substring_index("file_name", ".", 1), 1, _MAX_STEM_LENGTH)
-    return F.format_string("%d_%s.txt", "id", stem)
+    def values(self) -> DataFrame:
+        """Each set's ``report``. Raises ``ValueTooLarge`` if one value cannot hold it."""
+        remedy = "write_saved_reports takes sets of any size"
+        assembly.require_fit(self._runs, ["id"], "the report", remedy)
+        return assembly.whole_texts(self._pieces, ["id", "file_name"], "report")

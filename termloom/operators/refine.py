@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.checks import among_chosen, has_entries
 from termloom.functions.text import empty_to_null, is_filled
-from termloom.operators.skew import list_distinct
+from termloom.operators.assembly import distinct_lists
 
 _CODE_IN_SET = ["set_id", "child_vocabulary_id", "child_code"]
 
@@ -48,10 +48,16 @@ def inclusion_summary(code_sets: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def attribute_facets(code_sets: DataFrame) -> DataFrame:
-    """The attribute names of each set, with their distinct values unless these are too long."""
-    named = code_sets.where(is_filled("concept_attribute"))
-    keys = ["set_id", "concept_attribute"]
-    return list_distinct(named, keys, empty_to_null("value"), "attribute_values")
+    """The attribute names of each set, each with the list of its distinct values."""
+    named, keys = code_sets.where(is_filled("concept_attribute")), ["set_id", "concept_attribute"]
+    remedy = "attribute_value_counts has a row for each value"
+    return distinct_lists(named, keys, empty_to_null("value"), "attribute_values", remedy)
+
+
+def attribute_value_counts(code_sets: DataFrame) -> DataFrame:
+    """The values of :func:`attribute_facets` as rows, each with the ``codes`` it would keep."""
+    filled = code_sets.where(is_filled("concept_attribute") & is_filled("value"))
+    return filled.groupBy("set_id", "concept_attribute", "value").agg(F.count("*").alias("codes"))
 
 
 def _exclusions(requests: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from termloom.functions.checks import first_that_applies, has_entries, too_long
 from termloom.functions.text import is_filled
 from termloom.operators.accounts import flag_known_users
+from termloom.operators.assembly import JsonArrays, json_arrays, sorted_runs
 from termloom.operators.members import saved_set_members
 from termloom.operators.requests import list_entries
-from termloom.operators.skew import concat_by_position, group_sizes, number_rows, salted_join
+from termloom.operators.skew import group_sizes, number_rows, salted_join
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
@@ -33,11 +34,11 @@ def check_save_requests(requests: DataFrame, saved: DataFrame, profiles: DataFra
     )
 
 
-def to_saved_sets(code_sets: DataFrame, requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each code set as one row of the saved sets table, with its members as JSON.
+def member_arrays(code_sets: DataFrame, requests: DataFrame, vocabulary: Vocabulary) -> JsonArrays:
+    """Each code set's members as JSON, by the ``id`` that it is to be saved under.
 
-    All members get the domain of the first known concept in the request. Until the set is one
-    value, a line feed, which JSON text never contains, stands in for that last field.
+    All members get the domain of the first known concept in the request. Until they are joined
+    into runs, a line feed, which JSON text never contains, stands in for that last field.
     """
     domains = (
         list_entries(requests, "set_id")
@@ -52,13 +53,19 @@ def to_saved_sets(code_sets: DataFrame, requests: DataFrame, vocabulary: Vocabul
             child_vocabulary_id AS vocabulary_id, concept_class_id,
             root_concept_name AS root_term)))"""
     )
-    members = concat_by_position(code_sets, ["set_id"], member, "\n,").join(domains, "set_id")
-    return requests.join(members, "set_id").selectExpr(
-        "set_id AS id",
+    runs = sorted_runs(code_sets, ["set_id"], member, "\n,").join(domains, "set_id")
+    text = r"replace(text, '\n', ending) || ending AS text"
+    return json_arrays(runs.selectExpr("set_id AS id", "first_position", "items", text), "id")
+
+
+def to_saved_sets(requests: DataFrame) -> DataFrame:
+    """Requests with an ``id`` and their :func:`member_arrays`, as rows of the saved sets table."""
+    return requests.selectExpr(
+        "id",
         "lower(user_id) AS user_id",
         "code_set_name",
         "coalesce(nullif(description, ''), 'Saved on ' || date(requested_at)) AS description",
-        r"'[' || replace(text, '\n', ending) || ending || ']' AS concepts",
+        "text AS concepts",
         "int(items) AS total_concepts",
         "'OMOP' AS source_type",
         "string(NULL) AS source_metadata",
@@ -125,11 +132,12 @@ def open_sets(actions: DataFrame, saved: DataFrame) -> DataFrame:
 
 def delete_sets(sets: DataFrame, actions: DataFrame) -> DataFrame:
     """The sets that their owners did not ask to delete."""
-    deletions = actions.where("action = 'delete_set'").selectExpr(
-        "set_id AS deleted_id", "lower(user_id) AS deleted_by"
-    )
-    by_owner = F.expr("id = deleted_id AND lower(user_id) = deleted_by")
-    return sets.join(deletions.distinct(), by_owner, "left_anti")
+    return _join_deletions(sets, actions, "left_anti")
+
+
+def deleted_sets(sets: DataFrame, actions: DataFrame) -> DataFrame:
+    """The sets that their owners asked to delete."""
+    return _join_deletions(sets, actions, "left_semi")
 
 
 def refused_deletions(actions: DataFrame, saved: DataFrame) -> DataFrame:
@@ -149,3 +157,11 @@ def root_lists(requests: DataFrame) -> DataFrame:
         "requested_at AS created_at",
     )
     return lists.where(is_filled("name") & has_entries("hierarchy_concept_ids"))
+
+
+def _join_deletions(sets: DataFrame, actions: DataFrame, how: str) -> DataFrame:
+    deletions = actions.where("action = 'delete_set'").selectExpr(
+        "set_id AS deleted_id", "lower(user_id) AS deleted_by"
+    )
+    by_owner = F.expr("id = deleted_id AND lower(user_id) = deleted_by")
+    return sets.join(deletions.distinct(), by_owner, how)

@@ -1,26 +1,24 @@
-"""Numbering, joining and concatenating when one key may hold a large share of all rows.
+"""Numbering and joining when one key may hold a large share of all rows.
 
 Aggregates and top-k windows are reduced before their shuffle, and adaptive execution splits the
 skewed partitions of a plain lookup. This module covers what Spark does not: a window sends a whole
 group to one task, and a many-to-many join can be skewed in its output although its inputs are not.
 A key counts as hot by the rows it would put into one task, whatever the size of the inputs.
+Finding such keys takes a pass, unless counts from earlier writes prove that there are none.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.sources.measures import row_count
+from termloom.sources.measures import measures, row_count
 from termloom.sources.scratch import input_bytes, materialize
 
 ROWS_PER_TASK = "spark.termloom.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 200_000
 
-# A value cannot pass 2 GB, and a task holds a few copies while it builds one.
-MAX_VALUE_BYTES = "spark.termloom.maxValueBytes"
-_DEFAULT_MAX_VALUE_BYTES = 1024**3
-
 # So many hot keys travel in the plan itself. A longer list is stored as a table.
 _MAX_LISTED_KEYS = 1000
 
@@ -34,8 +32,6 @@ _SLICES_PER_TASK = 16
 _MAX_HASHED_TASKS = 5
 _MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
-_TEXTS_PER_RUN = 10_000
-
 # A table with less than this per core may have too few splits or row groups to occupy them all.
 _BYTES_PER_CORE = 16 * 1024 * 1024
 
@@ -60,12 +56,15 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("rows"))
 
 
-def split_hot_groups(df: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_groups(
+    df: DataFrame, sizes: DataFrame, at_most: float = math.inf
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups and of groups too large for one task, if there are any.
 
     ``sizes`` has the key columns and each group's ``rows``, for which an upper bound will do.
+    ``at_most`` is a known bound on them all.
     """
-    hot = _hot_keys(sizes)
+    hot = _hot_keys(sizes, at_most)
     if hot is None:
         return df, None
     keys = sizes.drop("rows").columns
@@ -102,7 +101,7 @@ def number_rows(
     if sizes is None:
         df = materialize(df)
         sizes = group_sizes(df, keys)
-    ordinary, large = split_hot_groups(df, sizes)
+    ordinary, large = split_hot_groups(df, sizes, _measured_rows(df))
     numbered = ordinary.withColumn(name, row_number_in(keys, order))
     if large is None:
         return numbered
@@ -128,7 +127,7 @@ def number_in_slices(
         .agg(F.count("*").alias("rows"), F.max("_serial").alias("_last_serial"))
         .select(*keys, "_slice", (running - F.col("_last_serial")).alias("_shift"))
     )
-    return _join_by_key(sliced, _broadcast_if_fits(shifts), [*keys, "_slice"]).select(
+    return _join_by_key(sliced, broadcast_if_fits(shifts), [*keys, "_slice"]).select(
         *df.columns, F.expr("_serial + _shift").cast(sql_type).alias(name)
     )
 
@@ -140,25 +139,31 @@ def salted_join(
     how: str = "inner",
     right_sizes: DataFrame | None = None,
     strategy: str = "merge",
+    left_sizes: DataFrame | None = None,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """An inner or left equi-join that spreads the keys with the most output over many tasks.
 
     For each such key the longer side is cut into slices and the shorter side is copied to every
     slice. Both sides are counted first, so materialize the ones that are costly to compute, or pass
-    the right one's :func:`group_sizes`. ``strategy`` is the join hint for the salted right side.
+    their :func:`group_sizes`, which may be estimates. ``strategy`` is the join hint for the salted
+    right side, and ``at_most`` a known bound on the output of one key.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a {how} join")
     keys = list(keys)
+    if left_sizes is None:
+        left_sizes = left.selectExpr(*keys, "1 AS rows")
     if right_sizes is None:
         right_sizes = right.selectExpr(*keys, "1 AS rows")
     # A key without a partner, null included, still has to be shuffled, and so counts as well.
     hot = _hot_keys(
-        left.selectExpr(*keys, "1 AS _left", "0 AS _right")
+        left_sizes.selectExpr(*keys, "rows AS _left", "0 AS _right")
         .union(right_sizes.selectExpr(*keys, "0", "rows"))
         .groupBy(*keys)
         .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-        .withColumn("rows", F.expr("double(greatest(_left, 1)) * greatest(_right, 1)"))
+        .withColumn("rows", F.expr("double(greatest(_left, 1)) * greatest(_right, 1)")),
+        min(at_most, _measured_rows(left) * _measured_rows(right)),
     )
     if hot is None:
         return left.join(right, keys, how)
@@ -191,6 +196,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return input_bytes(table) <= _MAX_BROADCAST_BYTES and _fits_memory(table, row_count(table))
 
 
+def broadcast_if_fits(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def broadcast_rows(table: DataFrame) -> int:
+    """How many of a stored table's average rows one broadcast may hold."""
+    by_bytes = row_count(table) * _MAX_BROADCAST_BYTES // max(input_bytes(table), 1)
+    return min(by_bytes, _MAX_HASHED_TASKS * rows_per_task(table))
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -213,47 +228,6 @@ def join_in_order(text: Column | str, order: Column | str, separator: str) -> Co
     return F.array_join(F.sort_array(pairs)["text"], separator)
 
 
-def fits_one_value(df: DataFrame, keys: Sequence[str], size: Column) -> Column:
-    """Whether the rows of a group, of ``size`` bytes each, may be gathered into one value.
-
-    The sum is a window, which spills, so a group is measured without being held in memory.
-    """
-    limit = int(df.sparkSession.conf.get(MAX_VALUE_BYTES, str(_DEFAULT_MAX_VALUE_BYTES)))
-    return F.sum(F.coalesce(size, F.lit(0))).over(Window.partitionBy(*keys)) <= limit
-
-
-def list_distinct(df: DataFrame, keys: Sequence[str], text: Column, name: str) -> DataFrame:
-    """Per group: its distinct texts in order, without nulls. Null if one value cannot hold them."""
-    texts = df.select(*keys, text.alias("_text")).distinct()
-    texts = texts.withColumn("_fits", fits_one_value(texts, keys, F.octet_length("_text")))
-    listed = F.expr("if(every(_fits), sort_array(collect_list(_text) FILTER (WHERE _fits)), NULL)")
-    return texts.groupBy(*keys).agg(listed.alias(name))
-
-
-def concat_by_position(
-    df: DataFrame, keys: Sequence[str], text: Column | str, separator: str
-) -> DataFrame:
-    """Per group: its texts joined by ``position`` (``text``), ``items`` and ``first_position``.
-
-    Runs of neighbouring rows are sorted and joined by different tasks. The last step only appends
-    finished runs, so it never holds more than the one value it returns. Where the texts of the
-    first key are too long together for one value, ``text`` is null. It is never cut short.
-    """
-    run = F.expr(f"position DIV {_TEXTS_PER_RUN} AS _run")
-    runs = df.groupBy(*keys, run).agg(
-        join_in_order(text, "position", separator).alias("text"),
-        F.count("*").alias("items"),
-        F.min("position").alias("first_position"),
-    )
-    fits = fits_one_value(runs, keys[:1], F.octet_length("text"))
-    runs = runs.withColumn("text", F.when(fits, F.col("text")))
-    return runs.groupBy(*keys).agg(
-        F.when(F.count("text") > 0, join_in_order("text", "_run", separator)).alias("text"),
-        F.sum("items").alias("items"),
-        F.min("first_position").alias("first_position"),
-    )
-
-
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -262,8 +236,8 @@ def _fits_memory(df: DataFrame, rows: float) -> bool:
     return rows <= _MAX_HASHED_TASKS * rows_per_task(df)
 
 
-def _broadcast_if_fits(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if fits_broadcast(table) else table
+def _measured_rows(df: DataFrame) -> float:
+    return measures(df).get("rows", math.inf) or 1
 
 
 def _join_by_key(
@@ -275,10 +249,12 @@ def _join_by_key(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _hot_keys(sizes: DataFrame) -> DataFrame | None:
+def _hot_keys(sizes: DataFrame, at_most: float) -> DataFrame | None:
     """All keys whose ``rows`` are too many for one task, ready to be joined."""
+    if at_most <= rows_per_task(sizes):
+        return None
     hot = sizes.where(F.col("rows") > rows_per_task(sizes))
     first = hot.limit(_MAX_LISTED_KEYS + 1).toArrow()
     if len(first) > _MAX_LISTED_KEYS:
-        return _broadcast_if_fits(materialize(hot))
+        return broadcast_if_fits(materialize(hot))
     return F.broadcast(hot.sparkSession.createDataFrame(first, hot.schema)) if len(first) else None

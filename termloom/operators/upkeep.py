@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from termloom.functions.checks import first_that_applies
 from termloom.functions.scope import is_valid
 from termloom.operators import members, paths, traversal
+from termloom.operators.assembly import JsonArrays, json_arrays, sorted_runs
 from termloom.operators.paths import ROOT
-from termloom.operators.skew import concat_by_position, number_rows, salted_join, top_rows
+from termloom.operators.skew import number_rows, salted_join, top_rows
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
@@ -90,20 +91,23 @@ def migrate(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def in_stored_form(migrated: DataFrame, saved: DataFrame) -> DataFrame:
-    """The saved sets with their migrated members and totals, or the ``reason`` why not."""
+def member_arrays(restated: DataFrame) -> JsonArrays:
+    """Members with an ``id`` and a ``position``, such as those of :func:`migrate`, as JSON."""
     member = F.expr(
         """to_json(struct(concept_id AS hierarchy_concept_id, concept_name, vocabulary_id,
             concept_class_id, root_term, domain_id))"""
     )
+    return json_arrays(sorted_runs(restated, ["id"], member, ","), "id")
+
+
+def in_stored_form(arrays: DataFrame, saved: DataFrame) -> DataFrame:
+    """The saved sets with the values of :func:`member_arrays`, or the ``reason`` why not."""
     rules = {
         "not_omop": F.expr("source_type IS DISTINCT FROM 'OMOP'"),
         "no_members": F.isnull("items"),
-        "too_large": F.isnull("text"),
     }
     return (
-        saved.join(concat_by_position(migrated, ["id"], member, ","), "id", "left")
-        .withColumn("concepts", F.expr("'[' || text || ']'"))
-        .withColumn("total_concepts", F.col("items").cast("int"))
-        .select(*saved.columns, first_that_applies(rules).alias("reason"))
+        saved.join(arrays, "id", "left")
+        .withColumns({"concepts": F.col("text"), "total_concepts": F.col("items").cast("int")})
+        .select(*saved.columns, F.coalesce(first_that_applies(rules), "flaw").alias("reason"))
     )

@@ -101,6 +101,11 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> Iterator:
         yield from (step.result() for step in started)
 
 
+def run_all(spark: SparkSession, *steps: Callable) -> list:
+    """:func:`side_by_side`, waiting for all steps."""
+    return list(side_by_side(spark, *steps))
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of the largest table that ``df`` scans. A source of unknown size counts as huge."""
     scans = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -1,37 +1,53 @@
-"""A sink that writes one named text file per row."""
+"""A sink that streams ordered pieces of text to named files."""
 
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from termloom.sources.files import Location
 
 
-def write_text_files(files: DataFrame, folder: Location) -> None:
-    """Write each row's ``text`` as UTF-8 to its ``path`` below ``folder``, from the executors.
+def write_text_files(pieces: DataFrame, folder: Location) -> None:
+    """Write the ``text`` of each ``path`` below ``folder`` as UTF-8, in the order of ``piece``.
 
-    Spark's partitioned writer cannot name its files and commits one folder after the other, which
-    does not hold up for millions of exports. A file appears whole or not at all, and a repeated
-    task writes the same content again.
+    Spark sorts the pieces, spilling as needed, and a task appends them batch by batch, so no file
+    is ever held in memory. Spark's own partitioned writer cannot name its files, ends every row
+    with a separator and commits one folder after the other. A file appears whole or not at all,
+    and a repeated task writes the same content again.
     """
     uri = folder.uri().replace("s3a://", "s3://", 1)
 
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in filter(len, batches):
+            paths, texts = pc.run_end_encode(batch["path"]), batch["text"].cast(pa.large_string())
+            _, offsets, data = texts.buffers()
+            edges = np.frombuffer(offsets, np.int64)[[0, *paths.run_ends.to_pylist()]]
+            for path, (start, end) in zip(paths.values.to_pylist(), pairwise(edges), strict=True):
+                yield path, data[start:end]
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, text in zip(batch["path"].to_pylist(), batch["text"]):
-                target = f"{root}/{path}"
-                parent = os.path.dirname(target)
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                file_system.move(draft, target)
-            yield batch.select(["path"])
-
-    written = files.select("path", "text").mapInArrow(write, "path STRING")
+        files = 0
+        for path, own in groupby(stretches(batches), itemgetter(0)):
+            target = f"{root}/{path}"
+            parent = os.path.dirname(target)
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            file_system.create_dir(parent)
+            with file_system.open_output_stream(draft) as stream:
+                for _, data in own:
+                    stream.write(data)
+            file_system.move(draft, target)
+            files += 1
+        yield pa.record_batch({"files": [files]})
+
+    in_order = pieces.repartition("path").sortWithinPartitions("path", "piece")
+    written = in_order.select("path", "text").mapInArrow(write, "files BIGINT")
     written.write.format("noop").mode("append").save()

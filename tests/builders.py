@@ -1,12 +1,14 @@
 """Small tables for tests. All names, codes, users and addresses in the tests are made up."""
 
+import uuid
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -112,6 +114,25 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
+class Feed:
+    """The tables of ``base``, of which one starts empty and receives files."""
+
+    def __init__(self, root: Path, base: Path | str, table: str):
+        self.data, self.output = str(root / "data"), str(root / "output")
+        self._table, self._inbox = table, root / "data" / f"{table}.parquet"
+        self._inbox.mkdir(parents=True)
+        for other in TABLE_SCHEMAS.keys() - {table}:
+            Path(self.data, f"{other}.parquet").symlink_to(Path(base, f"{other}.parquet"))
+
+    def deliver(self, rows: pa.Table | list[dict]) -> None:
+        if isinstance(rows, list):
+            rows = pa.Table.from_pylist(rows, arrow_schema(self._table))
+        name = f"{len(list(self._inbox.iterdir()))}.parquet"
+        # Spark ignores the hidden file, so a running stream never sees half of it.
+        pq.write_table(rows, self._inbox / f".{name}")
+        (self._inbox / f".{name}").rename(self._inbox / name)
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as tuples sorted with nulls first."""
     chosen = df.select(*columns) if columns else df
@@ -130,3 +151,15 @@ def lists_by(df: DataFrame, key: str, column: str, order: str = "position") -> d
     for group, _, value in rows_of(df, key, order, column):
         lists.setdefault(group, []).append(value)
     return lists
+
+
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from termloom import build_session
 from termloom.operators.skew import ROWS_PER_TASK
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
@@ -50,3 +52,16 @@ def tables(spark, tmp_path_factory):
         return write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
     return write
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is written as plain Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return frames

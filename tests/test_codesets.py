@@ -189,8 +189,8 @@ def test_tsv_files_hold_the_lines_unquoted_and_replace_earlier_ones(spark, reque
     (export,) = Catalog(spark, tmp_path).paths("tsv_files")
     written = {file.parent.name: file.read_text() for file in Path(export).glob("*/*")}
     assert written == {"codeset_2": expected}
-    parts = rows_of(exports.tsv_files(lines, lines_per_file=3))
-    assert len(parts) == 2 and "".join(text for *_, text in parts) == expected
+    _, paths, _, texts = zip(*rows_of(exports.tsv_files(lines, lines_per_file=3)))
+    assert len(set(paths)) == 2 and "".join(texts) == expected
 
 
 def test_an_export_names_its_folder_and_continues_in_further_files(spark, requested, tmp_path):

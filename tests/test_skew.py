@@ -58,12 +58,6 @@ def test_a_hot_key_without_a_partner_is_spread_too(splitting_spark, skewed, hot_
     assert largest_share(joined, f"key <=> {hot_key}") < 0.4
 
 
-def test_concatenation_keeps_the_order_across_runs(splitting_spark):
-    rows = splitting_spark.range(25_000).repartition(5).selectExpr("1 AS key", "id * 3 AS position")
-    joined = skew.concat_by_position(rows, ["key"], F.col("position").cast("string"), ",")
-    assert rows_of(joined) == [(1, ",".join(map(str, range(0, 75_000, 3))), 25_000, 0)]
-
-
 def test_small_inputs_with_a_large_product_are_spread_by_default(spark):
     session = spark.newSession()
     left = session.range(3000, numPartitions=1).selectExpr("id DIV 3000 AS key", "id")
