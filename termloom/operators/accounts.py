@@ -154,6 +154,30 @@ def deleted_users(actions: DataFrame, profiles: DataFrame) -> DataFrame:
     return materialize(asked.distinct().join(known, "deleted_user", "left_semi"))
 
 
+def of_users(table: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The rows that belong to one of :func:`deleted_users`."""
+    return table.join(deleted, F.expr("lower(user_id) = deleted_user"), "left_semi")
+
+
 def without_users(table: DataFrame, deleted: DataFrame) -> DataFrame:
     """The rows that belong to none of :func:`deleted_users`."""
     return table.join(deleted, F.expr("lower(user_id) = deleted_user"), "left_anti")
+
+
+def overview(profiles: DataFrame, saved: DataFrame, history: DataFrame) -> DataFrame:
+    """Each profile with the number of its sets and searches, and the time of the latest of each."""
+
+    def activity(rows: DataFrame, time: str, count: str, latest: str) -> DataFrame:
+        by_user = rows.groupBy(F.lower("user_id").alias("user"))
+        return by_user.agg(F.count("*").alias(count), F.max(time).alias(latest))
+
+    return (
+        profiles.selectExpr("lower(user_id) AS user", "user_id", "email", "is_approved")
+        .join(activity(saved, "created_at", "saved_sets", "last_saved_at"), "user", "left")
+        .join(activity(history, "searched_at", "searches", "last_searched_at"), "user", "left")
+        .fillna({"saved_sets": 0, "searches": 0})
+        .select(
+            *("user_id", "email", "is_approved"),
+            *("saved_sets", "searches", "last_saved_at", "last_searched_at"),
+        )
+    )

@@ -116,7 +116,7 @@ def _as_anchors(concepts: DataFrame) -> DataFrame:
 def _links(vocabulary: Vocabulary) -> DataFrame:
     """Every row of the closure twice: leading ``up`` from one end and down from the other."""
     pair = ("anchor_id", "hierarchy_concept_id")
-    ancestors = vocabulary.closure(ancestor="hierarchy_concept_id", descendant="anchor_id")
+    ancestors = vocabulary.closure("hierarchy_concept_id", descendant="anchor_id", upward=True)
     descendants = vocabulary.closure(ancestor="anchor_id", descendant="hierarchy_concept_id")
     upward = ancestors.selectExpr(*pair, "steps AS steps_away", "true AS up")
     return upward.union(descendants.selectExpr(*pair, "-steps", "false"))

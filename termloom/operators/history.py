@@ -15,8 +15,8 @@ MAX_RECENT_LIMIT = 100
 SESSION_GAP = "INTERVAL 30 MINUTES"
 
 
-def check_fields(search_log: DataFrame) -> DataFrame:
-    """Each logged concept search once, with a ``reason`` if the history cannot hold its fields."""
+def logged_searches(search_log: DataFrame) -> DataFrame:
+    """The concept searches, copies included, with a ``reason`` if the history cannot hold one."""
     searches = search_log.where("kind = 'concept'").selectExpr(
         "search_id AS id",
         "lower(user_id) AS user_id",
@@ -30,16 +30,47 @@ def check_fields(search_log: DataFrame) -> DataFrame:
         "term_too_long": too_long("search_term"),
         "domain_too_long": too_long("domain_type"),
     }
-    return searches.distinct().withColumn("reason", first_that_applies(rules))
+    return searches.withColumn("reason", first_that_applies(rules))
 
 
-def check_searches(search_log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """:func:`check_fields`, also refusing the searches of users without a profile."""
+def check_users(searches: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Also refuse those of :func:`logged_searches` whose user has no profile."""
     reason = F.expr("coalesce(reason, if(known_user, NULL, 'unknown_user'))")
-    flagged = flag_known_users(check_fields(search_log), profiles)
+    flagged = flag_known_users(searches, profiles)
     return flagged.withColumn("reason", reason).drop("known_user")
 
 
+def check_searches(search_log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each logged concept search once, with a ``reason`` if it does not enter the history."""
+    return check_users(logged_searches(search_log).distinct(), profiles)
+
+
+def daily_usage(accepted: DataFrame) -> DataFrame:
+    """Per day and domain: the distinct searches, their users, and the searches without results.
+
+    A search states two facts, that it was made and that its user was there, and each fact counts
+    once. So a stream needs no distinct count, and its state holds no user's id.
+    """
+    facts = """inline(array(
+        struct(id, binary(NULL) AS visitor), struct(NULL AS id, unhex(md5(user_id)) AS visitor)))"""
+    return (
+        accepted.where("searched_at IS NOT NULL")
+        .selectExpr(
+            "date(searched_at) AS day",
+            "coalesce(lower(nullif(domain_type, '')), 'none') AS domain",
+            "result_count",
+            facts,
+        )
+        .dropDuplicates(["day", "domain", "id", "visitor"])
+        .groupBy("day", "domain")
+        .agg(
+            F.count("id").alias("searches"),
+            F.count("visitor").alias("users"),
+            F.expr("count_if(id IS NOT NULL AND result_count = 0) AS zero_results"),
+        )
+    )
+
+
 def history_rows(checked: DataFrame) -> DataFrame:
     """The accepted searches as stored: an empty domain and a count of 0 become null."""
     nulls = {
@@ -59,17 +90,14 @@ def recent_searches(history: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def timed_searches(search_log: DataFrame) -> DataFrame:
-    """Each search with a time once, with its user and term in the form that sessions compare."""
-    term = empty_to_null(F.lower(strip("search_term")))
-    return (
-        search_log.where("searched_at IS NOT NULL")
-        .select("search_id", F.lower("user_id").alias("user_id"), "searched_at", term.alias("term"))
-        .distinct()
-    )
+    """The searches with a time, with their user and term in the form that sessions compare."""
+    term = empty_to_null(F.lower(strip("search_term"))).alias("term")
+    timed = search_log.where("searched_at IS NOT NULL")
+    return timed.select("search_id", F.lower("user_id").alias("user_id"), "searched_at", term)
 
 
 def search_sessions(searches: DataFrame) -> DataFrame:
-    """Split each user's :func:`timed_searches` wherever they pause for more than the gap.
+    """Split each user's distinct :func:`timed_searches` wherever they pause for over the gap.
 
     Searches are first reduced to time slots as long as the gap, within which no session can end.
     The window per user thus grows with the calendar and not with the number of searches.

@@ -17,13 +17,6 @@ QUOTING_RULES = ("toggle", "csv")
 _OPTIONAL_COLUMNS = ("standard_concept", "invalid_reason")
 _LINE_COLUMNS = ("line_id", "folder", "file_name", "line_no", "line")
 
-# Sorted like this, Parquet statistics let a scan skip other domains, edge types and roots.
-_STORAGE_ORDER = {
-    "concept": ("domain_id", "concept_id"),
-    "concept_ancestor": ("ancestor_concept_id", "descendant_concept_id"),
-    "concept_relationship": ("relationship_id", "concept_id_2", "concept_id_1"),
-}
-
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every line's fields and their number."""
@@ -90,26 +83,6 @@ def rejected_lines(
     return lines.select(*_LINE_COLUMNS).join(materialize(reasons), "line_id")
 
 
-def load_report(table: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row that accounts for every line read for a table."""
-    return (
-        rejected.select("reason")
-        .unionByName(loaded.selectExpr("'loaded' AS reason"))
-        .selectExpr(
-            f"'{table}' AS table_name",
-            "count(*) AS lines_read",
-            "count_if(reason = 'loaded') AS rows_loaded",
-            "count_if(reason NOT IN ('loaded', 'superseded')) AS rows_invalid",
-            "count_if(reason = 'superseded') AS rows_superseded",
-        )
-    )
-
-
-def in_storage_order(rows: DataFrame, table: str) -> DataFrame:
-    """Sort each file of a vocabulary table by the columns that queries filter on."""
-    return rows.sortWithinPartitions(*_STORAGE_ORDER[table])
-
-
 def upsert(stored: DataFrame, update: DataFrame, table: str) -> DataFrame:
     """The stored rows, with those of ``update`` replacing the ones that have their key."""
     kept = stored.join(update, list(VOCABULARY_KEYS[table]), "left_anti")

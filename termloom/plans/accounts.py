@@ -5,14 +5,19 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termloom.operators import accounts, history
+from termloom.operators import accounts, history, saved_sets
 from termloom.plans import DEFAULT_JOB_TIME
+from termloom.plans.erasure import forget_users
+from termloom.plans.store import SAVED
 from termloom.sources.catalog import Catalog
 from termloom.sources.scratch import materialize
 
+_PROFILES, _HISTORY = "user_profiles", "search_history"
+
 # The tables that hold a user's data, with the column that identifies a row.
-_USER_TABLES = {"user_profiles": "user_id", "saved_code_sets": "id", "search_log": "search_id"}
+_USER_TABLES = {_PROFILES: "user_id", SAVED: "id", "search_log": "search_id"}
 _SETTLED = "settled_profile_changes"
 
 
@@ -23,7 +28,7 @@ def upsert_profiles(spark: SparkSession, data_dir: str, output_dir: str | None =
     Each change is accepted or refused once, so a rerun changes nothing.
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
-    profiles = tables["user_profiles"]
+    profiles = tables[_PROFILES]
     changes = accounts.profile_changes(tables["user_actions"])
     if _SETTLED in tables:
         changes = changes.join(tables[_SETTLED], "action_id", "left_anti")
@@ -31,7 +36,7 @@ def upsert_profiles(spark: SparkSession, data_dir: str, output_dir: str | None =
     with tables.commit() as commit:
         commit.append(_SETTLED, checked.select("action_id"))
         commit.append("refused_profile_changes", checked.where("reason IS NOT NULL"))
-        return commit.replace("user_profiles", accounts.upsert_profiles(profiles, checked))
+        return commit.replace(_PROFILES, accounts.upsert_profiles(profiles, checked))
 
 
 def upsert_preferences(
@@ -39,7 +44,7 @@ def upsert_preferences(
 ) -> DataFrame:
     """Merge partial preference changes into each user's default domain and theme."""
     tables = Catalog.for_update(spark, data_dir, output_dir)
-    preferences = accounts.upsert_preferences(tables["user_profiles"], tables["user_actions"])
+    preferences = accounts.upsert_preferences(tables[_PROFILES], tables["user_actions"])
     return tables.publish("user_preferences", preferences)
 
 
@@ -56,9 +61,9 @@ def backfill_approval(
     The number of updated rows goes to ``approval_report``.
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
-    flagged = accounts.approve_users(tables["user_profiles"], suffixes, addresses, now)
+    flagged = accounts.approve_users(tables[_PROFILES], suffixes, addresses, now)
     with tables.commit() as commit:
-        commit.replace("user_profiles", flagged.drop("newly_approved"))
+        commit.replace(_PROFILES, flagged.drop("newly_approved"))
         report = flagged.selectExpr("count(*) AS profiles", "count_if(newly_approved) AS updated")
         commit.replace("approval_report", report)
     return flagged
@@ -71,15 +76,12 @@ def cascade_delete_users(
 
     They leave every table that a job has written with a ``user_id``. All tables change in one
     commit, so no user is ever half deleted. ``deleted_users`` tells the streams whom to forget.
+    Once the output folder has the tables, a run rewrites only the deleted users' partitions.
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
-    deleted = accounts.deleted_users(tables["user_actions"], tables["user_profiles"])
-    if "deleted_users" in tables:
-        deleted = deleted.union(tables["deleted_users"]).distinct()
+    deleted = accounts.deleted_users(tables["user_actions"], tables[_PROFILES])
     with tables.commit() as commit:
-        deleted = commit.replace("deleted_users", deleted)
-        for name in sorted({*_USER_TABLES, *tables.tables_with("user_id")}):
-            commit.filter(name, lambda rows: accounts.without_users(rows, deleted))
+        forget_users(tables, commit, deleted, _USER_TABLES)
     remaining = [
         tables[name].selectExpr(
             f"'{name}' AS table_name", f"string({key}) AS row_key", "lower(user_id) AS user_id"
@@ -94,21 +96,55 @@ def append_search_history(
 ) -> DataFrame:
     """Append the valid concept searches that the history lacks, and return the history."""
     tables = Catalog.for_update(spark, data_dir, output_dir)
-    checked = materialize(history.check_searches(tables["search_log"], tables["user_profiles"]))
+    checked = materialize(history.check_searches(tables["search_log"], tables[_PROFILES]))
     rows = history.history_rows(checked)
-    if "search_history" in tables:
-        rows = rows.join(tables["search_history"], "id", "left_anti")
+    if _HISTORY in tables:
+        rows = rows.join(tables[_HISTORY], "id", "left_anti")
     with tables.commit() as commit:
-        commit.append("search_history", rows)
+        commit.append(_HISTORY, rows)
         commit.replace("unrecorded_searches", checked.where("reason IS NOT NULL"))
-    return tables["search_history"]
+    return tables[_HISTORY]
+
+
+def maintain_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply profile changes, searches and deletions in one commit, and summarise each account.
+
+    A late change can undo an earlier one, so profiles and history are worked out from the input
+    folder each time. Sets that were saved and approvals that were given in the output folder stay.
+    What is refused goes to ``refused_profile_changes`` and ``refused_deletions``.
+    """
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    if (source := tables.source) is tables:
+        raise ValueError("the output folder must be apart from the input folder")
+    actions, starting, saved = source["user_actions"], source[_PROFILES], tables[SAVED]
+    changes = materialize(accounts.check_addresses(accounts.profile_changes(actions), starting))
+    profiles = materialize(
+        accounts.upsert_profiles(starting, changes)
+        .join(tables[_PROFILES].selectExpr("user_id", "is_approved AS given"), "user_id", "left")
+        .withColumn("is_approved", F.expr("is_approved OR given <=> true"))
+        .drop("given")
+    )
+    owners = saved.union(source[SAVED]).select("id", "user_id").distinct()
+    written = {
+        _PROFILES: profiles,
+        SAVED: saved_sets.delete_sets(saved, actions),
+        _HISTORY: history.history_rows(history.check_searches(source["search_log"], profiles)),
+        "refused_profile_changes": changes.where("reason IS NOT NULL"),
+        "refused_deletions": saved_sets.refused_deletions(actions, owners),
+    }
+    with tables.commit() as commit:
+        forget_users(tables, commit, accounts.deleted_users(actions, profiles), (), written)
+        commit.replace(_SETTLED, changes.select("action_id"))
+    return accounts.overview(tables[_PROFILES], tables[SAVED], tables[_HISTORY])
 
 
 def recent_searches(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Give every user's most recent searches: ten, or any number from 1 to 100."""
     tables = Catalog(spark, data_dir)
-    rows = history.history_rows(history.check_fields(tables["search_log"]))
+    rows = history.history_rows(history.logged_searches(tables["search_log"]).distinct())
     # Users are checked after the cut, when even the busiest one has few rows left.
     recent = history.recent_searches(rows, limit)
-    flagged = accounts.flag_known_users(recent, tables["user_profiles"])
+    flagged = accounts.flag_known_users(recent, tables[_PROFILES])
     return flagged.where("known_user").drop("known_user")

@@ -4,17 +4,28 @@ import logging
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators import loading, revisions
-from termloom.sources.catalog import Catalog
+from termloom.sources.catalog import Catalog, Commit
+from termloom.sources.measures import measures, row_count
 from termloom.sources.release import RELEASE_FILES, Release
-from termloom.sources.scratch import materialize, side_by_side
+from termloom.sources.scratch import materialize, run_all, side_by_side
 
 log = logging.getLogger(__name__)
 
 
+class Merge(NamedTuple):
+    """The validated ``update`` and the ``merged`` tables by name, and each concept's change."""
+
+    update: dict[str, DataFrame]
+    merged: dict[str, DataFrame]
+    concept_changes: DataFrame
+
+
 def parse_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw pipe-delimited lines of a release into fields, as the loaders do."""
     return loading.split_lines(Release(spark, data_dir).lines())
@@ -49,6 +60,7 @@ def import_vocabulary(
 
     Lines that give no row are kept with their reason in ``<table>_rejects``. Each table is
     published as soon as it is complete, and a rerun on the same files resumes after the last one.
+    The hierarchy and the edges are stored in buckets from either end, for joins without a shuffle.
     """
     target = _load(spark, data_dir, output_dir, quoting, *RELEASE_FILES)
     concept, ancestor, relationship = (target[f"{table}_report"] for table in RELEASE_FILES)
@@ -70,17 +82,22 @@ def merge_vocabulary_update(
     stored = Catalog.for_update(spark, data_dir, output_dir)
     release = Release(spark, update_dir or data_dir)
     with stored.commit() as commit:
-        updates = {}
-        for table, rows, rejected in list(_validate(spark, release, RELEASE_FILES, quoting)):
-            commit.replace(f"{table}_rejects", rejected)
-            updates[table] = rows
-        changes = commit.replace(
-            "concept_changes", loading.merge_concepts(stored["concept"], updates.pop("concept"))
-        )
-        merged = {table: loading.upsert(stored[table], updates[table], table) for table in updates}
-        for table, rows in {"concept": changes.drop("change"), **merged}.items():
-            commit.replace(table, loading.in_storage_order(rows, table))
-    return changes
+        return merge_release(stored, commit, release, quoting).concept_changes
+
+
+def merge_release(stored: Catalog, commit: Commit, release: Release, quoting: str) -> Merge:
+    """Validate a release and write the next version of all three vocabulary tables."""
+    update = {}
+    for table, rows, rejected in list(_validate(stored.spark, release, RELEASE_FILES, quoting)):
+        commit.replace(f"{table}_rejects", rejected)
+        update[table] = rows
+    changes = commit.replace(
+        "concept_changes", loading.merge_concepts(stored["concept"], update["concept"])
+    )
+    rows = {table: loading.upsert(stored[table], update[table], table) for table in update}
+    rows["concept"] = changes.drop("change")
+    written = run_all(stored.spark, *(partial(commit.replace, *pair) for pair in rows.items()))
+    return Merge(update, dict(zip(rows, written, strict=True)), changes)
 
 
 def update_impact_on_saved_sets(
@@ -118,14 +135,27 @@ def _load(
     with closing(_validate(spark, release, pending, quoting)) as validated:
         for table, rows, rejected in validated:
             with target.commit() as commit:
-                loaded, rejected = side_by_side(
+                superseded = F.count_if(F.col("reason") == "superseded")
+                loaded, rejected = run_all(
                     spark,
-                    partial(commit.replace, table, loading.in_storage_order(rows, table)),
-                    partial(commit.replace, f"{table}_rejects", rejected),
+                    partial(commit.replace, table, rows),
+                    partial(commit.replace, f"{table}_rejects", rejected, superseded=superseded),
                 )
-                report = loading.load_report(table, loaded, rejected)
-                report = commit.replace(f"{table}_report", report)
+                counts = _account_for_lines(loaded, rejected)
+                columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+                report = spark.range(1, numPartitions=1).select(F.lit(table).alias("table_name"))
+                commit.replace(f"{table}_report", report.select("*", *columns))
                 commit.mark(f"load_{table}", delivery)
-            if log.isEnabledFor(logging.INFO):
-                log.info("loaded %s", report.first().asDict())
+            log.info("loaded %s: %s", table, counts)
     return target
+
+
+def _account_for_lines(loaded: DataFrame, rejected: DataFrame) -> dict[str, int]:
+    """What became of a table's lines, as counted while they were written."""
+    superseded = measures(rejected)["superseded"]
+    return {
+        "lines_read": row_count(loaded) + row_count(rejected),
+        "rows_loaded": row_count(loaded),
+        "rows_invalid": row_count(rejected) - superseded,
+        "rows_superseded": superseded,
+    }

@@ -5,22 +5,26 @@ a rerun saves nothing twice and brings nothing back.
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators import saved_sets, umls
+from termloom.operators import assembly, saved_sets, umls
 from termloom.operators.skew import number_in_slices
 from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.scratch import materialize, side_by_side
+from termloom.sources.scratch import materialize, run_all
 
-SAVED, _ORIGINS = "saved_code_sets", "saved_set_origins"
+SAVED, ORIGINS = "saved_code_sets", "saved_set_origins"
+
+# The tables whose sets have or may yet get an id among the saved ones, with that id's column.
+_ID_COLUMNS = {SAVED: "id", ORIGINS: "id", "build_requests": "set_id", "deliveries": "set_id"}
 
 
 def origins(tables: Catalog) -> DataFrame:
-    """Per ``id``: its ``origin``, and as ``source`` the search id or the hash of the request."""
-    if _ORIGINS in tables:
-        return tables[_ORIGINS]
+    """Per ``id``: its ``origin``, and as ``source`` the search id or a hash of the request."""
+    if ORIGINS in tables:
+        return tables[ORIGINS]
     return tables.spark.range(0).selectExpr("id", "'' AS origin", "id AS source")
 
 
@@ -30,6 +34,23 @@ def request_origins(requests: DataFrame) -> DataFrame:
     return requests.select(F.col("set_id").alias("id"), F.lit("build").alias("origin"), source)
 
 
+def last_id(tables: Catalog) -> int:
+    """The highest id of any set that was ever saved, requested or delivered, and at least 0."""
+    used = [
+        folder[name].select(column)
+        for folder in {tables, tables.source}
+        for name, column in _ID_COLUMNS.items()
+        if name in folder
+    ]
+    return reduce(DataFrame.union, used, tables.spark.range(1)).agg(F.max("id")).first()[0]
+
+
+def with_new_ids(tables: Catalog, rows: DataFrame, order: str) -> DataFrame:
+    """Give each row an ``id`` above :func:`last_id`, in the order of a column without repeats."""
+    numbered = number_in_slices(rows, [], [order], "id", "bigint")
+    return numbered.withColumn("id", F.col("id") + last_id(tables))
+
+
 def check_requests(tables: Catalog, requests: DataFrame) -> DataFrame:
     """The requests with a ``reason`` where they cannot be saved."""
     used = tables[SAVED].select("id").union(origins(tables).select("id")).distinct()
@@ -41,45 +62,49 @@ def add_built_sets(
 ) -> DataFrame:
     """Save the code sets of the accepted requests and return their rows. Report the others."""
     accepted = checked.where("reason IS NULL")
-    rows = materialize(saved_sets.to_saved_sets(code_sets, accepted, tables.vocabulary()))
-    whole = rows.where("concepts IS NOT NULL")
-    added_ids = whole.selectExpr("id AS set_id")
-    built = checked.join(rows.selectExpr("id AS set_id", "'too_large' AS flaw"), "set_id", "left")
-    reasons = built.withColumn("reason", F.coalesce("reason", "flaw"))
+    arrays = saved_sets.member_arrays(code_sets, accepted, tables.vocabulary())
+    whole = accepted.join(arrays.values.where("flaw IS NULL"), F.expr("set_id = id"))
+    added = commit.append(SAVED, saved_sets.to_saved_sets(whole))
+    added_ids = added.selectExpr("id AS set_id")
+    flaws = arrays.values.selectExpr("id AS set_id", "flaw").where("flaw IS NOT NULL")
+    reasons = checked.join(flaws, "set_id", "left")
+    reasons = reasons.withColumn("reason", F.coalesce("reason", "flaw"))
     refused = saved_sets.refused_saves(reasons, added_ids, "set_id")
-    added, _, _ = side_by_side(
+    run_all(
         tables.spark,
-        lambda: commit.append(SAVED, whole),
-        lambda: commit.append(_ORIGINS, request_origins(accepted.join(added_ids, "set_id"))),
-        lambda: commit.replace("refused_saves", refused),
+        lambda: commit.append(ORIGINS, request_origins(accepted.join(added_ids, "set_id"))),
+        lambda: commit.upsert("refused_saves", refused, ["set_id"], removed=checked),
+        lambda: keep_overflow(commit, "oversized_sets", arrays),
     )
     return added
 
 
+def keep_overflow(commit: Commit, export: str, arrays: assembly.JsonArrays) -> None:
+    """Write the members of each set that no row can hold to ``<id>.json`` in an export."""
+    if arrays.overflow is not None:
+        commit.add_files(export, assembly.in_files(arrays.overflow, F.expr("id || '.json'")))
+
+
 def add_umls_sets(tables: Catalog, commit: Commit, now: datetime) -> None:
     """Save each UMLS search that was never saved, under ids above all that are in use."""
-    known = origins(tables)
-    done = known.where("origin = 'umls'").selectExpr("source AS search_id")
+    done = origins(tables).where("origin = 'umls'").selectExpr("source AS search_id")
     searches = umls.umls_searches(tables["search_log"]).join(done, "search_id", "left_anti")
     checked = materialize(umls.check_searches(searches, tables["user_profiles"]))
     sets = materialize(umls.to_saved_sets(checked.where("reason IS NULL"), now))
 
-    used = tables[SAVED].select("id").union(known.select("id"))
-    last_id = used.union(tables["build_requests"].select("set_id")).agg(F.max("id")).first()[0]
-    ids = number_in_slices(sets.select("search_id"), [], ["search_id"], "id", "bigint")
-    ids = ids.withColumn("id", F.col("id") + max(last_id or 0, 0))
+    ids = with_new_ids(tables, sets.select("search_id"), "search_id")
     stamp = F.lit(now.isoformat()).cast("timestamp_ntz")
     rows = sets.join(ids, "search_id").withColumns({"created_at": stamp, "updated_at": stamp})
     commit.append(SAVED, rows.select(*tables[SAVED].columns))
-    commit.append(_ORIGINS, ids.selectExpr("id", "'umls' AS origin", "search_id AS source"))
+    commit.append(ORIGINS, ids.selectExpr("id", "'umls' AS origin", "search_id AS source"))
     commit.replace("refused_umls_saves", saved_sets.refused_saves(checked, sets, "search_id"))
 
 
-def delete_sets(tables: Catalog, commit: Commit) -> DataFrame:
-    """Apply the owners' deletions and return the sets that remain. Report the other deletions."""
+def delete_sets(tables: Catalog, commit: Commit) -> None:
+    """Apply the owners' deletions, rewriting only their partitions. Report the other deletions."""
     saved, actions = tables[SAVED], tables["user_actions"]
     commit.replace("refused_deletions", saved_sets.refused_deletions(actions, saved))
-    remaining = commit.replace(SAVED, saved_sets.delete_sets(saved, actions))
-    gone = saved.join(remaining, "id", "left_anti").join(origins(tables), "id", "left_anti")
-    commit.append(_ORIGINS, gone.selectExpr("id", "'stored' AS origin", "bigint(NULL) AS source"))
-    return remaining
+    gone = materialize(saved_sets.deleted_sets(saved.select("id", "user_id"), actions))
+    commit.rewrite(SAVED, gone, lambda sets: sets.join(gone, "id", "left_anti"))
+    unnoted = gone.join(origins(tables), "id", "left_anti")
+    commit.append(ORIGINS, unnoted.selectExpr("id", "'stored' origin", "bigint(NULL) AS source"))

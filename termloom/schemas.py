@@ -45,6 +45,25 @@ TABLE_SCHEMAS = {
         picked_at TIMESTAMP_NTZ""",
 }
 
+# The tables that streams append to.
+APPENDED_SCHEMAS = {
+    "search_history": """
+        id BIGINT, user_id STRING, search_term STRING, domain_type STRING, result_count INT,
+        searched_at TIMESTAMP_NTZ""",
+    "timed_searches": "search_id BIGINT, user_id STRING, searched_at TIMESTAMP_NTZ, term STRING",
+    "tagged_records": f"set_id BIGINT, {TABLE_SCHEMAS['coded_records']}",
+}
+
+# The tables whose folders keep receiving files.
+LOGS = (
+    "search_log",
+    "build_requests",
+    "user_actions",
+    "coded_records",
+    "search_picks",
+    *APPENDED_SCHEMAS,
+)
+
 VOCABULARY_KEYS = {
     "concept": ("concept_id",),
     "concept_ancestor": ("ancestor_concept_id", "descendant_concept_id"),

@@ -1,10 +1,9 @@
 """A folder of named Parquet tables that jobs read from and publish to.
 
-A table starts as ``<folder>/<name>.parquet``. Jobs never change or remove files. They write new
-ones and then add ``_versions/<n>.json``, which lists the files that now make up every table. So
-several tables change together or not at all, a stopped job leaves no trace in any table, and
-earlier versions stay readable. Files that are delivered to ``<name>.parquet`` later are read along
-with the listed ones. A folder takes one writer at a time.
+A table is delivered as ``<folder>/<name>.parquet``. Jobs never change or remove files. They write
+new Parquet folders and then a small pointer, ``_versions/<n>.json``, that names the folders of each
+table. So several tables change together or not at all, and a stopped job leaves no trace in any.
+A folder takes one writer at a time.
 """
 
 import json
@@ -13,38 +12,41 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import UTC, datetime
+from functools import partial, reduce
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.policy import Policy
-from termloom.schemas import TABLE_SCHEMAS
-from termloom.sources import changelog
-from termloom.sources.files import Location, OwnFolder
-from termloom.sources.scratch import application_folder
+from termloom.schemas import APPENDED_SCHEMAS, LOGS, TABLE_SCHEMAS
+from termloom.sources.files import Location, OwnFolder, fingerprint
+from termloom.sources.layouts import MIRRORS, Bucketed, layout_of, table_splits
+from termloom.sources.measures import write_measured
+from termloom.sources.scratch import application_folder, run_all
 from termloom.sources.text_files import write_text_files
-from termloom.vocabulary import Vocabulary
+from termloom.vocabulary import Postings, Vocabulary
 
 log = logging.getLogger(__name__)
 
-# So many appended parts are merged into one, and so many of those again, and so on. A table that a
-# stream appends to for years keeps few parts, and a row is rewritten only a few times.
-_PARTS_PER_MERGE = 16
+_SCHEMAS = TABLE_SCHEMAS | APPENDED_SCHEMAS
+_MIRRORED = {mirror: table for table, mirror in MIRRORS.items()}
+_FILE = ("_metadata.file_path", "_metadata.file_size")
 
 
 class Catalog:
-    """The tables of one folder, as of its latest version or the one asked for."""
+    """The tables of one folder, as they are when it is opened."""
 
-    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.version = self._latest_version() if version is None else version
-        sections = ("parts", "absorbed", "schemas", "keys", "appends", "marks")
-        self._manifest = {section: {} for section in sections}
+        self.version = self._latest_version()
+        self._pointer = {"tables": {}, "marks": {}}
         if self.version:
-            self._manifest |= json.loads(self._manifest_file(self.version).read_text())
+            self._pointer = json.loads(self._pointer_file(self.version).read_text())
         self._opened: dict[str, DataFrame] = {}
-        self._deliveries: dict[str, list[str]] = {}
+        self._deliveries: dict[str, DataFrame] = {}
         self._base: Catalog | None = None
 
     @classmethod
@@ -59,109 +61,122 @@ class Catalog:
     def for_update(cls, spark: SparkSession, data_dir: str, output_dir: str | None) -> "Catalog":
         """The output catalog, which reads a table from ``data_dir`` until it has its own.
 
-        Jobs that change tables use this, so each continues where the one before left off.
+        Jobs that change tables use this, so each continues where the one before left off. A log
+        goes on receiving the files that arrive in ``data_dir``.
         """
         catalog = cls.for_output(spark, output_dir)
-        catalog._base = cls(spark, data_dir)
+        if catalog.folder.absolute() != Location(spark, data_dir).absolute():
+            catalog._base = cls(spark, data_dir)
         return catalog
 
+    @property
+    def source(self) -> "Catalog":
+        """The catalog of the input folder, which is this one unless it has a separate output."""
+        return self._base or self
+
     def __contains__(self, name: str) -> bool:
-        return name in self._opened or bool(self._holder(name).parts(name))
+        return self._holder(name)._has(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        stored, key = self.stored_rows(name), self.key(name)
-        return changelog.current_rows(stored, key) if key else stored
-
-    def stored_rows(self, name: str) -> DataFrame:
-        """The rows in a table's files. For an upserted table, these are its changes."""
         if (holder := self._holder(name)) is not self:
-            return holder.stored_rows(name)
+            return holder[name]
+        if not self.has_written(name):
+            return self._delivered(name)
         if name not in self._opened:
-            paths = self.paths(name)
-            reader = self.spark.read
-            if name in self._manifest["schemas"]:
-                reader = reader.schema(StructType.fromJson(self._manifest["schemas"][name]))
-            elif name in TABLE_SCHEMAS:
-                reader = reader.schema(TABLE_SCHEMAS[name])
-            self._opened[name] = reader.parquet(*paths)
+            self._opened[name] = self._read(name, self._parts(name))
         return self._opened[name]
 
     def get(self, name: str) -> DataFrame | None:
         return self[name] if name in self else None
 
-    def key(self, name: str) -> list[str] | None:
-        """The columns that a table is upserted by, if it is."""
-        return self._holder(name)._manifest["keys"].get(name)
+    def near(self, name: str, wanted: DataFrame) -> DataFrame:
+        """A table without the partitions where none of the ``wanted`` rows would belong."""
+        holder = self._holder(name)
+        if not holder.has_written(name):
+            return holder[name]
+        return holder._read(name, holder._parts_holding(name, wanted))
+
+    def has_written(self, name: str) -> bool:
+        """Whether a job has written the table or export to this very folder."""
+        return name in self._pointer["tables"]
 
     def tables_with(self, column: str) -> list[str]:
-        """The names of all tables that jobs have written with this column."""
-        schemas = self._manifest["schemas"].items()
-        own = {name for name, schema in schemas if column in StructType.fromJson(schema).names}
-        return sorted(own.union(self._base.tables_with(column) if self._base else ()))
-
-    def parts(self, name: str) -> list[str]:
-        """The files and folders that make up a table or export, relative to the catalog."""
-        files = self.delivered_files(name)
-        if name in self._manifest["parts"]:
-            absorbed = set(self._manifest["absorbed"].get(name, files))
-            return self._manifest["parts"][name] + [one for one in files if one not in absorbed]
-        delivered = f"{name}.parquet"
-        return [delivered] if (self.folder / delivered).exists() else []
-
-    def delivered_files(self, name: str) -> list[str]:
-        """The Parquet files in the folder ``<name>.parquet``, as first seen in this version."""
-        if name not in self._deliveries:
-            found = (self.folder / f"{name}.parquet").data_files()
-            self._deliveries[name] = [f"{name}.parquet/{file}" for file in found]
-        return self._deliveries[name]
+        """The names of all tables that jobs and streams have written with this column."""
+        entries = self._pointer["tables"].items()
+        names = {name for name, entry in entries if column in _schema(entry).names}
+        names |= {name for name in APPENDED_SCHEMAS if name in self and column in self[name].columns}
+        return sorted(names.union(self._base.tables_with(column) if self._base else ()))
+
+    def deleted_users(self) -> DataFrame | None:
+        """Every ``deleted_user`` of this folder and the input folder, if either has a list."""
+        lists = [one["deleted_users"] for one in self._folders() if one._has("deleted_users")]
+        return reduce(DataFrame.union, lists) if lists else None
 
     def paths(self, name: str) -> list[str]:
         """The full paths of a table or export. Raises ``KeyError`` if there is none."""
-        parts = self.parts(name)
-        if not parts:
-            raise KeyError(f"no table {name!r} in {self.folder.path}")
-        return [(self.folder / part).path for part in parts]
+        holder = self._holder(name)
+        if holder.has_written(name):
+            return [(holder.folder / part).path for part in holder._parts(name)]
+        return [holder._inbox(name).path]
 
     def superseded_paths(self) -> list[str]:
-        """What earlier versions and stopped jobs left behind, for the folder's owner to clear."""
-        paths = []
-        for name, parts in self._manifest["parts"].items():
+        """What earlier runs and stopped jobs left behind, for the folder's owner to clear.
+
+        The files of a log that a job has copied are listed in the table ``<name>_taken`` instead.
+        """
+        unused = []
+        for name in self._pointer["tables"]:
+            parts = set(self._parts(name))
+            in_use = {part.rpartition("/")[0] for part in parts}
             stored = [f"{name}/{one}" for one in (self.folder / name).names()]
-            stored += self._manifest["absorbed"].get(name, [])
-            if not self.delivered_files(name):
-                stored.append(f"{name}.parquet")
-            unused = (self.folder / part for part in stored if part not in parts)
-            paths += [location.path for location in unused if location.exists()]
-        return paths
+            for folder in in_use.intersection(stored):
+                stored += [f"{folder}/{one}" for one in (self.folder / folder).names() if "=" in one]
+            unused += sorted(set(stored) - parts - in_use)
+            if name not in LOGS and (self.folder / f"{name}.parquet").exists():
+                unused.append(f"{name}.parquet")
+        return [(self.folder / part).path for part in unused]
 
     def mark(self, name: str) -> str | int | None:
         """The progress note that a job committed under this name, to resume from."""
-        return self._manifest["marks"].get(name)
+        return self._pointer["marks"].get(name)
 
-    def vocabulary(self) -> Vocabulary:
-        """The vocabulary tables, under the default policy as amended by a ``policy.json``."""
-        file = (self._base or self).folder / "policy.json"
-        overrides = json.loads(file.read_text()) if file.exists() else {}
-        return Vocabulary(self, Policy(**overrides))
+    def edition(self, *names: str) -> str:
+        """A digest that changes with the policy and with the files of any of these tables."""
+        paths = [path for name in names if name in self for path in self.paths(name)]
+        return sha256(f"{fingerprint(self.spark, paths)} {self._policy()}".encode()).hexdigest()
+
+    def vocabulary(self, index: "Catalog | None" = None) -> Vocabulary:
+        """The vocabulary tables, under the default policy as amended by a ``policy.json``.
+
+        Searches use the postings stored here or in ``index``, if they are of these very concepts.
+        """
+
+        def stored_postings(name: str) -> Postings | None:
+            for catalog in [*self._folders(), *filter(None, [index])]:
+                edition = catalog.mark(f"{name}_postings")
+                if edition and edition == self.edition("concept"):
+                    return Postings(catalog[f"{name}_words"], catalog[f"{name}_pieces"])
+            return None
+
+        return Vocabulary(self, self._policy(), stored_postings)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in ``<name>.parquet``, as a stream with the declared schema."""
-        if not (self.folder / f"{name}.parquet").exists():
-            raise KeyError(f"no table {name!r} in {self.folder.path}")
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        inbox, reader = self._inbox(name), self.spark.readStream.schema(_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Written as a glob, the path may be a single file as well as a folder.
-        return reader.parquet((self.folder / f"{{{name}.parquet}}").path)
+        # A glob may match a single file as well as a folder, but hides the log of a stream's sink.
+        glob = self.folder / f"{{{name}.parquet}}"
+        return reader.parquet(inbox.path if name in APPENDED_SCHEMAS else glob.path)
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Publish everything written in the block as the next version, if the block succeeds."""
-        manifest = deepcopy(self._manifest)
-        yield Commit(self, manifest)
-        self._manifest_file(self.version + 1).create_text(json.dumps(manifest))
+        pointer = deepcopy(self._pointer)
+        yield Commit(self, pointer)
+        self._pointer_file(self.version + 1).create_text(json.dumps(pointer))
         self.version += 1
-        self._manifest = manifest
+        self._pointer = pointer
         self._opened.clear()
         self._deliveries.clear()
 
@@ -170,17 +185,68 @@ class Catalog:
         with self.commit() as commit:
             return commit.replace(name, df)
 
+    def _folders(self) -> list["Catalog"]:
+        return [self, self._base] if self._base else [self]
+
+    def _has(self, name: str) -> bool:
+        return self.has_written(name) or self._has_delivery(name)
+
+    def _has_delivery(self, name: str) -> bool:
+        return name in self._deliveries or (self.folder / f"{name}.parquet").exists()
+
     def _holder(self, name: str) -> "Catalog":
-        return self._base if self._base and not self.parts(name) else self
+        return self._base if self._base and not self._has(_MIRRORED.get(name, name)) else self
+
+    def _parts(self, name: str) -> list[str]:
+        return self._pointer["tables"][name]["parts"] if self.has_written(name) else []
+
+    def _parts_holding(self, name: str, wanted: DataFrame) -> list[str]:
+        entry = self._pointer["tables"][name]
+        return layout_of(name).holding(wanted, entry["parts"], entry["splits"])
+
+    def _inbox(self, name: str) -> Location:
+        if not self._has_delivery(name):
+            raise KeyError(f"no table {name!r} in {self.folder.path}")
+        return self.folder / f"{name}.parquet"
+
+    def _delivered(self, name: str) -> DataFrame:
+        if name not in self._deliveries:
+            reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
+            # A sink's log goes on naming the files that were cleared after a job had copied them.
+            reader = reader.option("ignoreMissingFiles", self.has_written(f"{name}_taken"))
+            self._deliveries.setdefault(name, reader.parquet(self._inbox(name).path))
+        return self._deliveries[name]
 
-    def _manifest_file(self, version: int) -> Location:
+    def _log_files(self, name: str) -> DataFrame | None:
+        """The delivered rows of a log, each with the path and size of its file."""
+        holders = [one for one in self._folders() if name in LOGS and one._has_delivery(name)]
+        logs = [one._delivered(name).select("*", *_FILE) for one in holders]
+        return reduce(DataFrame.union, logs) if logs else None
+
+    def _read(self, name: str, parts: Sequence[str]) -> DataFrame:
+        """Some folders of a written table. A log also has the rows that have arrived since."""
+        entry, folders = self._pointer["tables"][name], [self.folder / part for part in parts]
+        rows = layout_of(name).read(self.spark, folders, _schema(entry), entry["splits"])
+        if (later := self._log_files(name)) is None:
+            return rows
+        if self.has_written(f"{name}_taken"):
+            later = later.join(self[f"{name}_taken"], ["file_path", "file_size"], "left_anti")
+        if "user_id" in later.columns and (deleted := self.deleted_users()) is not None:
+            later = later.join(deleted, F.expr("lower(user_id) = deleted_user"), "left_anti")
+        return rows.union(later.select(*rows.columns))
+
+    def _policy(self) -> Policy:
+        file = self.source.folder / "policy.json"
+        return Policy(**json.loads(file.read_text())) if file.exists() else Policy()
+
+    def _pointer_file(self, version: int) -> Location:
         return self.folder / "_versions" / f"{version:08d}.json"
 
     def _latest_version(self) -> int:
         # Versions have no gaps, so a galloping search finds the last without listing them all.
         version, step = 0, 1
         while step:
-            if self._manifest_file(version + step).exists():
+            if self._pointer_file(version + step).exists():
                 version, step = version + step, step * 2
             else:
                 step //= 2
@@ -190,86 +256,106 @@ class Catalog:
 class Commit:
     """The changes of one version. Writes happen at once and become visible together.
 
-    Different tables may be written side by side.
+    Each table takes one change. Different tables may be written side by side.
     """
 
-    def __init__(self, catalog: Catalog, manifest: dict):
+    def __init__(self, catalog: Catalog, pointer: dict):
         self._catalog = catalog
-        self._manifest = manifest
-        self._version = catalog.version + 1
-        self._written: set[str] = set()
+        self._tables, self._marks = pointer["tables"], pointer["marks"]
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Make ``df`` the whole table. Returns the written rows."""
-        self._manifest["appends"].pop(name, None)
-        self._manifest["keys"].pop(name, None)
-        return self._write(name, df, kept=[])
+    def replace(self, name: str, df: DataFrame, **metrics: Column) -> DataFrame:
+        """Make ``df`` the whole table. Returns the written rows, with ``metrics`` as measures."""
+        writes = [partial(self._write, name, df, [], metrics), partial(self._take_up_files, name)]
+        if name in MIRRORS:
+            writes.append(partial(self._write, MIRRORS[name], df, [], {}))
+        return run_all(self._catalog.spark, *writes)[0]
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add ``df`` to the table as a new part. Returns the added rows."""
-        added, appends = self._write(name, df, self._own_parts(name)), self._manifest["appends"]
-        count = appends[name] = appends.get(name, 0) + 1
-        while count % _PARTS_PER_MERGE == 0:
-            self._merge_newest_parts(name, df.schema)
-            count //= _PARTS_PER_MERGE
-        return added
+        """Add ``df`` to the table, which is first copied here if need be. Returns the added rows."""
+        catalog = self._catalog
+        if isinstance(layout_of(name), Bucketed):
+            raise ValueError(f"the bucketed table {name} can only be replaced")
+        if name in catalog and not catalog.has_written(name):
+            self.replace(name, catalog[name])
+        return self._write(name, df, self._tables.get(name, {}).get("parts", []), {})
+
+    def rewrite(
+        self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions where the ``touched`` rows belong by ``change`` of their rows.
+
+        The other partitions are neither read nor written. A table without any is rewritten whole.
+        """
+        catalog = self._catalog
+        if not catalog.has_written(name):
+            self.replace(name, change(catalog[name]))
+            return
+        parts = catalog._parts_holding(name, touched)
+        kept = sorted(set(catalog._parts(name)) - set(parts))
+        if kept:
+            self._write(name, change(catalog._read(name, parts)), kept, {})
+            self._take_up_files(name)
+        else:
+            self.replace(name, change(catalog[name]))
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> None:
         """Set ``rows`` by their key. The keys in ``removed`` go unless ``rows`` has them."""
-        self._manifest["keys"][name] = list(key)
-        self.append(name, changelog.as_changes(rows, removed, self._version))
-
-    def filter(self, name: str, keep: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite a table with only the stored rows that ``keep`` returns. It keeps its key."""
-        self.replace(name, keep(self._catalog.stored_rows(name)))
-        if key := self._catalog.key(name):
-            self._manifest["keys"][name] = key
-
-    def replace_files(self, name: str, files: DataFrame) -> str:
-        """Make the rows of ``files`` (``path``, ``text``) the whole export. Returns its folder."""
-        folder, part = self._new_part(name)
-        write_text_files(files, folder)
-        self._manifest["parts"][name] = [part]
+        if name not in self._catalog:
+            self.replace(name, rows)
+            return
+        keys = rows.select(*key)
+        keys = keys if removed is None else keys.union(removed.select(*key))
+        self.rewrite(name, keys, lambda old: rows.unionByName(old.join(keys, [*key], "left_anti")))
+
+    def replace_files(self, name: str, pieces: DataFrame, keep: Sequence[str] = ()) -> str:
+        """Write an export from ``pieces`` (``path``, ``piece``, ``text``) and return its folder.
+
+        It supersedes the export's earlier folders, except those whose last name is in ``keep``.
+        """
+        folder = self._new_folder(name)
+        write_text_files(pieces, folder)
+        kept = [part for part in self._catalog._parts(name) if part.rpartition("/")[2] in keep]
+        self._tables[name] = {"parts": [*kept, self._relative(folder)]}
         log.info("the export %s lies in %s", name, folder.path)
         return folder.path
 
+    def add_files(self, name: str, pieces: DataFrame) -> str:
+        """:meth:`replace_files`, keeping all earlier folders."""
+        earlier = {part.rpartition("/")[2] for part in self._catalog._parts(name)}
+        return self.replace_files(name, pieces, keep=earlier)
+
     def mark(self, name: str, value: str | int) -> None:
         """Note a job's progress along with its tables."""
-        self._manifest["marks"][name] = value
+        self._marks[name] = value
 
-    def _own_parts(self, name: str) -> list[str]:
-        """A table's parts so far. One that still lies in another folder is copied here first."""
-        catalog = self._catalog
-        if name not in self._written and name in catalog and not catalog.parts(name):
-            self._write(name, catalog.stored_rows(name), kept=[])
-        if name in self._written:
-            return self._manifest["parts"][name]
-        if name in self._manifest["parts"]:
-            return catalog.parts(name)
-        return catalog.delivered_files(name) or catalog.parts(name)
-
-    def _merge_newest_parts(self, name: str, schema: StructType) -> None:
-        parts, key = self._manifest["parts"][name], self._manifest["keys"].get(name)
-        rows = self._read(parts[-_PARTS_PER_MERGE:], schema)
-        merged = changelog.last_changes(rows, key) if key else rows
-        self._write(name, merged, kept=parts[:-_PARTS_PER_MERGE])
-
-    def _new_part(self, name: str) -> tuple[Location, str]:
-        root = self._catalog.folder
-        folder = OwnFolder(root / name, f"{self._version:08d}-{datetime.now(UTC):%Y%m%dT%H%M%SZ}")
-        return folder, folder.path.removeprefix(f"{root.path}/")
-
-    def _write(self, name: str, df: DataFrame, kept: list[str]) -> DataFrame:
-        folder, part = self._new_part(name)
-        df.write.parquet(folder.path)
-        self._manifest["parts"][name] = [*kept, part]
-        self._manifest["absorbed"][name] = self._catalog.delivered_files(name)
-        self._written.add(name)
-        self._manifest["schemas"][name] = df.schema.jsonValue()
-        return self._read([part], df.schema)
-
-    def _read(self, parts: list[str], schema: StructType) -> DataFrame:
-        paths = ((self._catalog.folder / part).path for part in parts)
-        return self._catalog.spark.read.schema(schema).parquet(*paths)
+    def _take_up_files(self, name: str) -> None:
+        """Note that the copy of a log stands for all files that have been delivered so far."""
+        if (delivered := self._catalog._log_files(name)) is not None:
+            files = delivered.select("file_path", "file_size").distinct()
+            self._write(f"{name}_taken", files, [], {})
+
+    def _new_folder(self, name: str) -> Location:
+        stamp = f"{self._catalog.version + 1:08d}-{datetime.now(UTC):%Y%m%dT%H%M%SZ}"
+        return OwnFolder(self._catalog.folder / name, stamp)
+
+    def _relative(self, folder: Location) -> str:
+        return folder.path.removeprefix(f"{self._catalog.folder.path}/")
+
+    def _write(self, name: str, df: DataFrame, kept: list[str], metrics: dict) -> DataFrame:
+        spark, layout = self._catalog.spark, layout_of(name)
+        splits = self._tables[name]["splits"] if kept else table_splits(spark)
+
+        def write(rows: DataFrame) -> DataFrame:
+            folders = layout.write(rows, self._new_folder(name), splits)
+            parts = [*kept, *map(self._relative, folders)]
+            self._tables[name] = {"parts": parts, "splits": splits, "schema": df.schema.jsonValue()}
+            return layout.read(spark, folders, df.schema, splits)
+
+        return write_measured(layout.arrange(df, splits), write, metrics)
+
+
+def _schema(entry: dict) -> StructType:
+    """The columns of a table. An export has none."""
+    return StructType.fromJson(entry["schema"]) if "schema" in entry else StructType()

@@ -1,6 +1,7 @@
 """Small-file access through the same Hadoop file systems that Spark reads tables from."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The path with its file system and from its root, not escaped."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -33,12 +39,6 @@ class Location:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def data_files(self) -> list[str]:
-        """The entries that Spark would read from this folder, or none if it is no folder."""
-        file_system, path = self._resolve()
-        entries = self.names() if file_system.isDirectory(path) else []
-        return [name for name in entries if not name.startswith(("_", "."))]
-
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)
@@ -74,3 +74,11 @@ class OwnFolder(Location):
         file_system, path = self._resolve()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], **options) -> int | None:
+    """A digest that changes when a file under ``paths`` is added or replaced. None is opened."""
+    if not paths:
+        return None
+    files = spark.read.load(list(paths), "binaryFile", **options)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.sources.catalog import Catalog
+from termloom.sources.files import fingerprint
 from termloom.sources.scratch import materialize
 
 # The file that delivers each vocabulary table.
@@ -21,29 +22,30 @@ class Release:
         self._spark, self._folder = spark, str(folder)
         self._tables = Catalog(spark, folder)
         self._is_table = "release_lines" in self._tables
-        if not self._is_table and not self._files("text", *RELEASE_FILES).inputFiles():
+        if not self._is_table and not self._files(*RELEASE_FILES).inputFiles():
             raise FileNotFoundError(f"no vocabulary files in {folder}")
 
-    def fingerprint(self) -> int:
+    def fingerprint(self) -> int | None:
         """A digest that changes when a delivered file is added or replaced."""
         if self._is_table:
-            files = self._spark.read.load(self._tables.paths("release_lines"), "binaryFile")
-        else:
-            files = self._files("binaryFile", *RELEASE_FILES)
-        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+            return fingerprint(self._spark, self._tables.paths("release_lines"))
+        return fingerprint(self._spark, [self._folder], **_selection(*RELEASE_FILES))
 
     def lines(self, table: str | None = None) -> DataFrame:
         """The lines of one table's files, or all, in the shape of ``release_lines``."""
         if not self._is_table:
-            return _number_lines(self._files("text", *([table] if table else RELEASE_FILES)))
+            return _number_lines(self._files(*([table] if table else RELEASE_FILES)))
         lines = self._tables["release_lines"]
         return lines.where(F.col("file_name") == RELEASE_FILES[table]) if table else lines
 
-    def _files(self, source: str, *tables: str) -> DataFrame:
-        names = "{" + ",".join(RELEASE_FILES[table] for table in tables) + "}"
-        return self._spark.read.load(
-            self._folder, source, pathGlobFilter=names, recursiveFileLookup=True, lineSep="\n"
-        )
+    def _files(self, *tables: str) -> DataFrame:
+        return self._spark.read.load(self._folder, "text", lineSep="\n", **_selection(*tables))
+
+
+def _selection(*tables: str) -> dict:
+    """The reader options that find the files of these tables."""
+    names = ",".join(RELEASE_FILES[table] for table in tables)
+    return {"pathGlobFilter": f"{{{names}}}", "recursiveFileLookup": True}
 
 
 def _number_lines(text: DataFrame) -> DataFrame:

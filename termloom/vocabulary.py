@@ -1,12 +1,14 @@
 """The OMOP vocabulary tables together with the policy that scopes them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from termloom.functions.scope import is_valid
 from termloom.policy import Policy
+from termloom.sources.layouts import MIRRORS
 
 MAPS_TO = "Maps to"
 IS_A = "Is a"
@@ -14,15 +16,26 @@ REPLACED_BY = "Concept replaced by"
 HAS_DOSE_FORM = "RxNorm has dose form"
 
 
+class Postings(NamedTuple):
+    """What leads from a piece of a search term to the concepts that may hold it."""
+
+    words: DataFrame
+    """Each ``word`` with every ``concept_id`` that has it."""
+    pieces: DataFrame
+    """Each ``piece`` with every ``word`` that holds it, and that word's number of ``rows``."""
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Vocabulary tables by name, from a :class:`Catalog` or a plain dict of DataFrames.
 
-    A table is looked up only when an operator needs it, and ``concept_attribute`` is optional.
+    A table is looked up only when an operator needs it, and ``concept_attribute`` is optional. So are
+    the second copies of the hierarchy and the edges, and the ``stored_postings`` of each search.
     """
 
     tables: Mapping[str, DataFrame]
     policy: Policy = field(default_factory=Policy)
+    stored_postings: Callable[[str], Postings | None] = field(default_factory=lambda: {}.get)
 
     @property
     def concept(self) -> DataFrame:
@@ -44,18 +57,26 @@ class Vocabulary:
             "concept_id", "string(NULL) AS concept_attribute", "string(NULL) AS value"
         )
 
-    def closure(self, ancestor: str, descendant: str) -> DataFrame:
-        """Ancestor and descendant ids under the given names, and the fewest ``steps`` between."""
-        return self.ancestor.selectExpr(
+    def closure(self, ancestor: str, descendant: str, upward: bool = False) -> DataFrame:
+        """Ancestor and descendant ids under the given names, and the fewest ``steps`` between.
+
+        Pass ``upward`` for a join on the descendant, which then finds its own buckets.
+        """
+        return self._from_either_end("concept_ancestor", upward).selectExpr(
             f"ancestor_concept_id AS {ancestor}",
             f"descendant_concept_id AS {descendant}",
             "min_levels_of_separation AS steps",
         )
 
-    def edges(self, kind: str, source: str, target: str, valid_only: bool = False) -> DataFrame:
-        """Both ends of the edges of one type, under the given names."""
-        relationship = self.relationship
+    def edges(
+        self, kind: str, source: str, target: str, valid_only: bool = False, backward: bool = False
+    ) -> DataFrame:
+        """Both ends of the edges of one type. Pass ``backward`` for a join on the target."""
+        relationship = self._from_either_end("concept_relationship", backward)
         edges = relationship.where(relationship["relationship_id"] == kind)
         if valid_only:
             edges = edges.where(is_valid())
         return edges.selectExpr(f"concept_id_1 AS {source}", f"concept_id_2 AS {target}")
+
+    def _from_either_end(self, name: str, other_end: bool) -> DataFrame:
+        return self.tables[MIRRORS[name] if other_end and MIRRORS[name] in self.tables else name]

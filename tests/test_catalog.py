@@ -4,10 +4,14 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from termloom import Catalog
+from termloom.operators.skew import fits_broadcast
+from termloom.plans.housekeeping import rewrite_tables
+from termloom.sources.measures import measures, row_count
 from termloom.sources.scratch import materialize, scratch_scope, shared_folder, side_by_side
-from tests.builders import rows_of
+from tests.builders import count_jobs, rows_of
 
 
 def test_tables_change_together_or_not_at_all(spark, tmp_path):
@@ -23,20 +27,19 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
         assert "second" not in reader and reader.mark("job") is None
 
 
-def test_appends_are_merged_and_every_version_stays_readable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("termloom.sources.catalog._PARTS_PER_MERGE", 2)
-    for number in range(6):
+def test_appended_parts_can_be_rewritten_while_a_reader_keeps_its_view(spark, tmp_path):
+    for number in range(3):
         with Catalog(spark, tmp_path).commit() as commit:
             commit.append("numbers", spark.range(number, number + 1))
+    reader = Catalog(spark, tmp_path)
+    assert rows_of(rewrite_tables(spark, str(tmp_path), ["numbers"])) == [("numbers", 3)]
     latest = Catalog(spark, tmp_path)
-    assert rows_of(latest["numbers"]) == [(number,) for number in range(6)]
-    assert latest.version == 6 and len(latest.parts("numbers")) == 2
-    assert len(set(latest.superseded_paths()) - set(latest.paths("numbers"))) == 8
-    assert rows_of(Catalog(spark, tmp_path, version=2)["numbers"]) == [(0,), (1,)]
+    assert rows_of(latest["numbers"]) == rows_of(reader["numbers"]) == [(0,), (1,), (2,)]
+    assert len(latest.paths("numbers")) == 1
+    assert latest.superseded_paths() == reader.paths("numbers")
 
 
-def test_a_removed_key_stays_removed_when_newer_parts_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("termloom.sources.catalog._PARTS_PER_MERGE", 3)
+def test_an_upsert_sets_and_removes_rows_by_key(spark, tmp_path):
     catalog, expected = Catalog(spark, tmp_path), {}
     for step, (kept, removed) in enumerate([(1, 9), (2, 9), (3, 3), (4, 1), (2, 9), (5, 4)]):
         with catalog.commit() as commit:
@@ -55,6 +58,13 @@ def test_a_writer_that_missed_a_commit_fails(spark, tmp_path):
     assert Catalog(spark, tmp_path)["numbers"].count() == 1
 
 
+def test_a_written_table_is_measured_without_a_job(spark):
+    table, empty = (materialize(spark.range(rows), last=F.max("id")) for rows in (5, 0))
+    assert (measures(table), measures(empty)) == ({"rows": 5, "last": 4}, {"rows": 0, "last": None})
+    assert count_jobs(spark, lambda: fits_broadcast(table)) == 0
+    assert row_count(table.where("id > 1")) == 3
+
+
 def test_a_scope_removes_its_own_intermediate_tables_only(spark):
     def first_file(df):
         return Path(urlparse(df.inputFiles()[0]).path)

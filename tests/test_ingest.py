@@ -134,6 +134,8 @@ def test_an_update_is_merged_once_and_leaves_the_previous_version(spark, tables,
     impact = ingest.update_impact_on_saved_sets(spark, folder, update)
     assert rows_of(impact) == [(9, "ann", 5, True, True, False, "name", "Name")]
 
+    earlier_reader = Catalog(spark, folder)
+
     def merge():
         merged = ingest.merge_vocabulary_update(spark, folder, folder, update)
         return [change for _, change in rows_of(merged, "concept_id", "change")]
@@ -142,7 +144,7 @@ def test_an_update_is_merged_once_and_leaves_the_previous_version(spark, tables,
     assert merge() == ["untouched", "same", "same", "same", "same"]
     hierarchy = rows_of(Catalog(spark, folder)["concept_ancestor"])
     assert hierarchy == [(1, 2, 1, 1), (1, 3, 2, 2), (1, 4, 1, 1)]
-    assert Catalog(spark, folder, version=0)["concept"].count() == 4
+    assert earlier_reader["concept"].count() == 4
 
 
 def test_the_audit_finds_planted_faults(spark, tables):
