@@ -12,16 +12,12 @@ from pyspark.sql import functions as F
 from termloom.functions.checks import first_that_applies, has_entries
 from termloom.functions.text import empty_to_null, is_filled
 from termloom.operators import drugs, paths, skew
+from termloom.operators.assembly import distinct_lists
+from termloom.operators.expansion import EXPANSION, expand, known_roots, requested_roots
 from termloom.operators.paths import CHILD_COLUMNS, DESCENDANT, ROOT
 from termloom.operators.refine import refine_code_sets
-from termloom.operators.requests import (
-    HIERARCHICAL,
-    build_type,
-    chosen_ids,
-    hierarchical_requests,
-    list_entries,
-    single_request,
-)
+from termloom.operators.requests import HIERARCHICAL, build_type, single_request
+from termloom.sources.measures import row_count
 from termloom.sources.scratch import materialize, side_by_side
 from termloom.vocabulary import Vocabulary
 
@@ -31,7 +27,6 @@ MEMBER_COLUMNS = ("root_concept_name", *CHILD_COLUMNS, *DETAIL_COLUMNS)
 CODE_SET_COLUMNS = ("set_id", "position", *MEMBER_COLUMNS)
 
 _VOCABULARY_KEY = "lower(child_vocabulary_id) AS vocabulary_key"
-_EXPANSION = [ROOT, "combo"]
 
 
 def number_by_code(members: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
@@ -41,30 +36,10 @@ def number_by_code(members: DataFrame, key: str, sizes: DataFrame | None = None)
     return skew.number_rows(keyed, [key], order, sizes=sizes)
 
 
-def described_codes(vocabulary: Vocabulary) -> DataFrame:
-    """All that a hierarchical build needs to know about the codes, whatever the request.
-
-    A descendant's attributes and dose forms are reduced to the first of each here, before they
-    can multiply its paths.
-    """
-    first_forms = (
-        drugs.dose_forms(vocabulary)
-        .groupBy("concept_id")
-        .agg(F.min("dose_form"), F.min_by("dfg_name", "dose_form"))
-        .toDF("concept_id", "dose_form", "dfg_name")
-    )
-    nulls_last = "struct(concept_attribute IS NULL, concept_attribute, value IS NULL, value)"
-    first_attributes = (
-        vocabulary.attribute.groupBy("concept_id")
-        .agg(F.expr(f"min({nulls_last}) AS first"))
-        .select("concept_id", "first.concept_attribute", "first.value")
-    )
-    return materialize(paths.flagged_codes(vocabulary, first_forms, first_attributes))
-
-
 def hierarchical_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows of the hierarchical code sets, without positions."""
-    found = skew.salted_join(*_roots_and_children(requests, vocabulary), _EXPANSION)
+    roots = known_roots(requests, vocabulary)
+    found = skew.salted_join(roots, expand(roots, vocabulary), EXPANSION)
     return _first_paths(found).select("set_id", *MEMBER_COLUMNS)
 
 
@@ -89,25 +64,35 @@ def all_members(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def build_hierarchical(
     requests: DataFrame, vocabulary: Vocabulary, refined: bool = False
 ) -> DataFrame:
-    """The hierarchical code sets, ordered by root, vocabulary descending and distance.
+    """The hierarchical code sets. For ``refined``, see :func:`build_all`."""
+    roots = known_roots(requests, vocabulary)
+    return assemble(roots, expand(roots, vocabulary), requests if refined else None)
+
+
+def assemble(roots: DataFrame, children: DataFrame, refined_by: DataFrame | None = None) -> DataFrame:
+    """Code sets from known roots and their expansions: by root, vocabulary descending and distance.
 
     Sets are sized beforehand. An ordinary one is deduplicated and numbered after a single shuffle,
-    and one too large for a task is spread over many. For ``refined``, see :func:`build_all`.
+    and one too large for a task is spread over many. ``refined_by`` holds the sets' requests.
     """
-    roots, children = _roots_and_children(requests, vocabulary)
-    sizes = roots.join(skew.group_sizes(children, _EXPANSION), _EXPANSION)
-    sizes = sizes.groupBy("set_id").agg(F.sum("rows").alias("rows"))
-    roots, large = skew.split_hot_groups(roots, sizes)
+    sized = roots.join(skew.group_sizes(children, EXPANSION), EXPANSION)
+    total = F.sum("rows").alias("rows")
+    largest = row_count(roots) * row_count(children)
+    if largest > skew.rows_per_task(roots):
+        groups = sized.groupingSets([["set_id"], EXPANSION], "set_id", *EXPANSION).agg(total)
+        largest = max((group.rows for group in groups.orderBy(F.desc("rows")).take(1)), default=0)
+    roots, large = skew.split_hot_groups(roots, sized.groupBy("set_id").agg(total), largest)
 
     def members(found: DataFrame) -> DataFrame:
         first = _first_paths(found)
-        return refine_code_sets(first, requests) if refined else first
+        return first if refined_by is None else refine_code_sets(first, refined_by)
 
     order = ["place", F.desc("vocabulary_key"), "steps", "child_concept_id"]
-    ordinary = members(skew.salted_join(roots, children, _EXPANSION).repartition("set_id"))
-    code_sets = ordinary.withColumn("position", skew.row_number_in(["set_id"], order))
+    found = skew.salted_join(roots, children, EXPANSION, at_most=largest)
+    position = skew.row_number_in(["set_id"], order)
+    code_sets = members(found.repartition("set_id")).withColumn("position", position)
     if large is not None:
-        spread = members(skew.salted_join(large, children, _EXPANSION))
+        spread = members(skew.salted_join(large, children, EXPANSION))
         code_sets = code_sets.unionByName(skew.number_in_slices(spread, ["set_id"], order))
     return code_sets.select(*CODE_SET_COLUMNS)
 
@@ -140,10 +125,8 @@ def build_one(
 ) -> DataFrame:
     """A single code set. Raises ``ValueError`` for an empty list or an unknown option."""
     request = single_request(vocabulary.concept.sparkSession, concept_ids, kind, combo)
-    if kind != HIERARCHICAL:
-        return build_direct(request, vocabulary).drop("set_id")
-    nearby = paths.vocabulary_below(chosen_ids(request), vocabulary)
-    return build_hierarchical(request, nearby).drop("set_id")
+    build = build_hierarchical if kind == HIERARCHICAL else build_direct
+    return build(request, vocabulary).drop("set_id")
 
 
 def build_outcomes(requests: DataFrame, code_sets: DataFrame) -> DataFrame:
@@ -168,7 +151,7 @@ def build_outcomes(requests: DataFrame, code_sets: DataFrame) -> DataFrame:
 
 def expanded_paths(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every path and dose form of each requested root and combination filter, repeats included."""
-    roots = _requested_roots(requests).select(ROOT, "combo").distinct()
+    roots = requested_roots(requests).select(ROOT, "combo").distinct()
     forms = drugs.dose_forms(vocabulary).withColumnRenamed("concept_id", DESCENDANT)
     codes = paths.flagged_codes(vocabulary).join(forms, DESCENDANT, "left")
     return paths.follow(roots, materialize(codes), vocabulary).select(
@@ -184,45 +167,10 @@ def all_attributes(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         empty_to_null("value").alias("value"),
     )
     codes = paths.flagged_codes(vocabulary).join(attributes.distinct(), DESCENDANT)
-    return (
-        paths.follow(_requested_roots(requests), materialize(codes), vocabulary)
-        .groupBy("set_id", "child_concept_id", "concept_attribute")
-        .agg(F.sort_array(F.collect_set("value")).alias("attribute_values"))
-    )
-
-
-def _requested_roots(requests: DataFrame) -> DataFrame:
-    """The roots of hierarchical requests. A repeated root keeps only its first place."""
-    lists = hierarchical_requests(requests).withColumn(
-        "concept_ids", F.array_distinct("concept_ids")
-    )
-    return list_entries(lists, "set_id", "combo").withColumnRenamed("concept_id", ROOT)
-
-
-def _roots_and_children(requests: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
-    """The requests' known roots, and the described children of each root and combination filter.
-
-    A root is expanded once, however many requests name it. Its paths hold only ids until the
-    shortest one to each child is chosen.
-    """
-
-    def first_halves() -> tuple[DataFrame, DataFrame]:
-        known = paths.known_roots(_requested_roots(requests), vocabulary)
-        distinct = known.select(*_EXPANSION, "domain_id").distinct()
-        return known, paths.descendants(distinct, vocabulary)
-
-    (roots, halves), codes = side_by_side(
-        requests.sparkSession, first_halves, lambda: described_codes(vocabulary)
-    )
-    ends = codes.select(DESCENDANT, "domain_id", "child_concept_id", "combinationyesno")
-    shortest = (
-        paths.complete(halves, ends)
-        .groupBy(*_EXPANSION, "child_concept_id")
-        .agg(F.min(F.struct("steps", DESCENDANT)).alias("path"))
-        .select(*_EXPANSION, "child_concept_id", "path.*")
-    )
-    children = shortest.join(codes.drop("domain_id"), [DESCENDANT, "child_concept_id"])
-    return roots.drop("domain_id"), materialize(children)
+    found = paths.follow(requested_roots(requests), materialize(codes), vocabulary)
+    keys = ["set_id", "child_concept_id", "concept_attribute"]
+    remedy = "join the descendants of build_expanded to the attributes instead"
+    return distinct_lists(found, keys, F.col("value"), "attribute_values", remedy)
 
 
 def _first_paths(found: DataFrame) -> DataFrame:

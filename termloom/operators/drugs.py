@@ -34,12 +34,17 @@ def dose_forms(vocabulary: Vocabulary) -> DataFrame:
     return labelled.select("concept_id", "dose_form_id", "dose_form", "dfg_name")
 
 
+def ingredients(vocabulary: Vocabulary) -> DataFrame:
+    """Every ``ingredient_id``."""
+    found = vocabulary.concept.where("concept_class_id = 'Ingredient'")
+    return found.selectExpr("concept_id AS ingredient_id")
+
+
 def ingredient_counts(vocabulary: Vocabulary) -> DataFrame:
     """The number of ingredients above each ``concept_id`` that has any, itself included."""
-    ingredients = vocabulary.concept.where("concept_class_id = 'Ingredient'")
     return (
         vocabulary.closure(ancestor="ingredient_id", descendant="concept_id")
-        .join(ingredients.selectExpr("concept_id AS ingredient_id"), "ingredient_id", "left_semi")
+        .join(ingredients(vocabulary), "ingredient_id", "left_semi")
         .groupBy("concept_id")
         .agg(F.count("*").alias("ingredient_count"))
     )

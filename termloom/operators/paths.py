@@ -4,14 +4,15 @@ A path leads from a root down the hierarchy to a descendant, and from there back
 edge to a code of the root's domain, the *child*.
 """
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_buildable
 from termloom.operators import drugs
 from termloom.operators.skew import salted_join
-from termloom.sources.scratch import materialize, side_by_side
-from termloom.vocabulary import HAS_DOSE_FORM, MAPS_TO, Vocabulary
+from termloom.sources.scratch import materialize
+from termloom.vocabulary import MAPS_TO, Vocabulary
 
 CHILD_COLUMNS = (
     "child_vocabulary_id",
@@ -42,18 +43,12 @@ def mapped_codes(vocabulary: Vocabulary) -> DataFrame:
     return edges.join(children, "child_concept_id")
 
 
-def flagged_codes(vocabulary: Vocabulary, *details: DataFrame) -> DataFrame:
-    """:func:`mapped_codes` with their combination flag and any ``details`` of their descendant.
-
-    Each table of details has one row per ``concept_id``.
-    """
-    described = drugs.ingredient_counts(vocabulary)
-    for table in details:
-        described = described.join(table, "concept_id", "full")
-    described = materialize(described.withColumnRenamed("concept_id", DESCENDANT))
+def flagged_codes(vocabulary: Vocabulary) -> DataFrame:
+    """:func:`mapped_codes` with their combination flag."""
+    counts = drugs.ingredient_counts(vocabulary).withColumnRenamed("concept_id", DESCENDANT)
     return (
         mapped_codes(vocabulary)
-        .join(described, DESCENDANT, "left")
+        .join(materialize(counts), DESCENDANT, "left")
         .withColumn("combinationyesno", drugs.combination_flag())
     )
 
@@ -71,12 +66,13 @@ def descendants(known: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return salted_join(known, vocabulary.closure(ancestor=ROOT, descendant=DESCENDANT), [ROOT])
 
 
-def complete(halves: DataFrame, codes: DataFrame) -> DataFrame:
-    """Every path from each row of :func:`descendants` to one of ``codes``, a stored table.
+def complete(halves: DataFrame, codes: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """Every path from each row of :func:`descendants` to one of ``codes``. Both are stored tables.
 
     If the rows have a ``combo`` filter, paths to drugs must carry the flag that it asks for.
+    ``at_most`` is a known bound on the paths through one descendant.
     """
-    paths = salted_join(halves, codes, [DESCENDANT, "domain_id"])
+    paths = salted_join(halves, codes, [DESCENDANT, "domain_id"], at_most=at_most)
     if "combo" in halves.columns:
         return paths.where("domain_id != 'Drug' OR combo = 'ALL' OR combo = combinationyesno")
     return paths
@@ -84,7 +80,7 @@ def complete(halves: DataFrame, codes: DataFrame) -> DataFrame:
 
 def follow(roots: DataFrame, codes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Both halves at once: every path from each row of ``roots`` to one of ``codes``."""
-    return complete(descendants(known_roots(roots, vocabulary), vocabulary), codes)
+    return complete(materialize(descendants(known_roots(roots, vocabulary), vocabulary)), codes)
 
 
 def expand_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -92,35 +88,3 @@ def expand_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     paths = follow(roots.select(ROOT).distinct(), materialize(mapped_codes(vocabulary)), vocabulary)
     children = paths.select(ROOT, "root_concept_name", *CHILD_COLUMNS).distinct()
     return salted_join(roots, materialize(children), [ROOT])
-
-
-def vocabulary_below(ids: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
-    """The part of the vocabulary that builds from a few ``concept_id`` values can touch.
-
-    Cutting it out takes one filtered scan per table, whereas a build would shuffle them whole.
-    """
-    closure, edges = vocabulary.ancestor, vocabulary.relationship
-
-    def having(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
-        return table.join(values.toDF(column), column, "left_semi")
-
-    ids = materialize(ids)
-    reached = materialize(having(closure, "ancestor_concept_id", ids).select(DESCENDANT).distinct())
-    kind = F.col("relationship_id")
-    mappings = having(edges.where(kind == MAPS_TO), "concept_id_2", reached)
-    forms = having(edges.where(kind == HAS_DOSE_FORM), "concept_id_1", reached)
-    closure, edges, attributes = side_by_side(
-        ids.sparkSession,
-        lambda: materialize(having(vocabulary.ancestor, DESCENDANT, reached)),
-        lambda: materialize(mappings.unionByName(forms)),
-        lambda: materialize(having(vocabulary.attribute, "concept_id", reached)),
-    )
-    ends = edges.selectExpr("explode(array(concept_id_1, concept_id_2))")
-    named = materialize(ids.union(ends).union(closure.select("ancestor_concept_id")).distinct())
-    tables = {
-        "concept": materialize(having(vocabulary.concept, "concept_id", named)),
-        "concept_ancestor": closure,
-        "concept_relationship": edges,
-        "concept_attribute": attributes,
-    }
-    return Vocabulary(tables, vocabulary.policy)

@@ -21,19 +21,56 @@ def single_request(
     """A table of one request. Raises ``ValueError`` for an empty list or an unknown option."""
     if not concept_ids:
         raise ValueError("a code set needs at least one concept id")
+    check_options(kind, combo)
+    given = {"concept_ids": list(concept_ids), "build_type": kind, "combo_filter": combo, **details}
+    # As a constant, the id would be folded into the joins and leave them without a key.
+    given["set_id"] = F.col("id") + given.get("set_id", 0)
+    return as_requests(spark.range(1, numPartitions=1), **given)
+
+
+def check_options(kind: str, combo: str) -> None:
+    """Raise ``ValueError`` for an unknown build type or combination filter."""
     if kind not in BUILD_TYPES:
         raise ValueError(f"the build type must be one of {', '.join(BUILD_TYPES)}")
     if combo.upper() not in COMBO_FILTERS:
         raise ValueError(f"the combination filter must be one of {', '.join(COMBO_FILTERS)}")
-    given = {"concept_ids": list(concept_ids), "build_type": kind, "combo_filter": combo, **details}
-    # As a constant, the id would be folded into the joins and leave them without a key.
-    given["set_id"] = F.col("id") + given.get("set_id", 0)
+
+
+def as_requests(rows: DataFrame, **given) -> DataFrame:
+    """A request per row. Each field has its ``given`` value, or else the row's, or else null."""
+    values = {name: F.col(name) for name in rows.columns} | given
     fields = StructType.fromDDL(TABLE_SCHEMAS["build_requests"])
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(given.get(field.name)).cast(field.dataType).alias(field.name) for field in fields)
+    return rows.select(
+        *(F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in fields)
     )
 
 
+def refinements(vocabularies: Sequence[str], attribute: str | None, excluded: Sequence[str]) -> dict:
+    """A request's fields for an attribute written NAME=VALUE and codes written VOCABULARY:CODE."""
+
+    def halves(text: str, mark: str) -> list[str]:
+        first, _, second = text.partition(mark)
+        if not first or not second:
+            raise ValueError(f"{text!r} needs a {mark!r} between its two parts")
+        return [first, second]
+
+    name, value = halves(attribute, "=") if attribute else (None, None)
+    codes = [F.struct(*map(F.lit, halves(code, ":"))) for code in excluded]
+    return {
+        "vocabularies": list(vocabularies) or None,
+        "attribute_name": name,
+        "attribute_value": value,
+        "excluded": F.array(*codes) if codes else None,
+    }
+
+
+def request_digest() -> Column:
+    """A ``digest`` that is equal for requests that differ at most in their id and time."""
+    fields = StructType.fromDDL(TABLE_SCHEMAS["build_requests"]).names
+    asked = F.struct(*(name for name in fields if name not in ("set_id", "requested_at")))
+    return F.xxhash64(F.to_json(asked)).alias("digest")
+
+
 def build_type() -> Column:
     """The type a request is built by. Missing and unknown types build hierarchically."""
     asked = F.col("build_type")

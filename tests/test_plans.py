@@ -3,31 +3,25 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrameWriter
-
 from termloom import Catalog
 from termloom.jobs import whole_table_jobs
 from termloom.operators.search import answer_questions, concept_searches
 from termloom.plans import accounts, codesets, hierarchy, saved_sets, search
-from tests.builders import concept, plan_of
-
+from tests.builders import concept, count_jobs, plan_of
 
-def test_all_jobs_run_on_empty_tables_without_pairing_all_rows(spark, tables, monkeypatch):
-    folder, plans, write = tables(), [], DataFrameWriter.parquet
 
-    def recording_write(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
+def test_all_jobs_run_on_empty_tables_without_pairing_all_rows(spark, tables, written):
+    folder, plans = tables(), []
 
     def run(job):
         result = job(spark, folder)
         plans.append(plan_of(result))
         return job.__name__, len(result.collect())
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
     with ThreadPoolExecutor(5) as pool:
         counts = {name: rows for name, rows in pool.map(run, whole_table_jobs().values()) if rows}
     assert counts == {"import_vocabulary": 3, "audit_tables": 18}
+    plans += map(plan_of, written)
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
@@ -64,3 +58,11 @@ def test_the_plan_of_a_build_does_not_grow_with_its_roots(spark, data_root):
         return plan_of(built).count("Join")
 
     assert joins([1]) == joins(range(1, 50))
+
+
+def test_a_build_of_five_roots_takes_few_jobs_and_meets_the_closure_once(spark, data_root, written):
+    folder = str(data_root / "sf0.01")
+    sizes = Catalog(spark, folder)["concept_ancestor"].groupBy("ancestor_concept_id").count()
+    roots = [root for root, _ in sizes.orderBy("count", ascending=False).take(5)]
+    assert count_jobs(spark, lambda: codesets.build_code_set(spark, folder, roots).collect()) <= 25
+    assert sum("min_levels_of_separation" in plan_of(table) for table in written) == 1
