@@ -7,9 +7,10 @@ they meet the vocabulary, and jobs that return records look them up in a prepare
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.operators.lookups import estimated_sizes, hybrid_join, likely_partners
 from termloom.operators.mapping import standard_concepts_by_code
 from termloom.operators.members import member_concepts
-from termloom.operators.skew import fits_broadcast, look_up
+from termloom.operators.skew import fits_broadcast, look_up, salted_join
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
@@ -36,13 +37,34 @@ def saved_set_codes(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def tag_records(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Each record once for every set that has exactly its vocabulary and code."""
-    return look_up(records, codes, CODE).select("set_id", *records.columns)
+    return hybrid_join(records, codes, CODE).select("set_id", *records.columns)
+
+
+def tag_distinct_records(stream: DataFrame, codes: DataFrame, so_far: DataFrame) -> DataFrame:
+    """:func:`tag_records` for a stream in which equal rows count once.
+
+    Hardly any record outside the sets is shuffled or remembered. If the codes are too many to
+    broadcast, the records that have arrived ``so_far`` tell which of them need salt.
+    """
+    fresh = likely_partners(stream, codes, CODE).dropDuplicates()
+    if fits_broadcast(codes):
+        tagged = fresh.join(F.broadcast(codes), CODE)
+    else:
+        tagged = salted_join(fresh, codes, CODE, left_sizes=estimated_sizes(so_far, CODE))
+    return tagged.select("set_id", *stream.columns)
+
+
+def monthly_counts(tagged: DataFrame) -> DataFrame:
+    """The dated ``records`` of each set and month, from a table or a stream."""
+    month = F.trunc("service_date", "month").alias("month")
+    dated = tagged.where("service_date IS NOT NULL")
+    return dated.groupBy("set_id", month).agg(F.count("*").alias("records"))
 
 
 def standardize_records(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each record once per standard concept of its code, or once with nulls if it has none."""
     standard = materialize(standard_concepts_by_code(vocabulary))
-    translated = look_up(records, standard, CODE, "left")
+    translated = hybrid_join(records, standard, CODE, "left")
     return translated.select(*records.columns, *standard.drop(*CODE).columns)
 
 
@@ -72,7 +94,7 @@ def unmapped_codes(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     # The record id is there to vary the salt of one person's many records.
     return (
-        look_up(records.select(*CODE, "person_id", "record_id"), unmapped, CODE)
+        hybrid_join(records.select(*CODE, "person_id", "record_id"), unmapped, CODE)
         .groupBy(*unmapped.columns)
         .agg(F.count_distinct("person_id").alias("persons"))
         .select(*CODE, "reason", "records", "persons", "likely_concept_id")
@@ -136,6 +158,54 @@ def cohorts(records: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def characterize(
+    records: DataFrame, cohort_rows: DataFrame, vocabulary: Vocabulary, days: int, min_persons: int
+) -> DataFrame:
+    """Per set of :func:`cohorts`, period and standard concept: the persons with a record of it.
+
+    The periods are the ``days`` before and after a person's first match. Sets that first match a
+    person on the same day share the work, and a day meets only the records of the stretches of the
+    calendar next to it. Rows with fewer than ``min_persons`` are left out.
+    """
+    dated = materialize(cohort_rows.select("id", "person_id", "first_date").dropna())
+    sizes = dated.groupBy("id").agg(F.count("*").alias("cohort_persons"))
+    sizes = materialize(sizes.where(F.col("cohort_persons") >= min_persons))
+    members = materialize(dated.join(sizes, "id", "left_semi"))
+
+    def stretch(date: str) -> Column:
+        return F.floor(F.unix_date(date) / days)
+
+    meanings = materialize(standard_concepts_by_code(vocabulary).select(*CODE, "std_concept_id"))
+    recorded = records.select("record_id", "person_id", "service_date", *CODE).dropna()
+    events = materialize(
+        hybrid_join(likely_partners(recorded, members, ["person_id"]), meanings, CODE)
+        .select("person_id", "service_date", "std_concept_id")
+        .distinct()
+        .withColumn("stretch", stretch("service_date"))
+    )
+    start, own = ["person_id", "first_date"], stretch("first_date")
+    nearby = F.explode(F.sequence(own - 1, own + 1)).alias("stretch")
+    seen = materialize(
+        salted_join(members.select(*start, nearby).distinct(), events, ["person_id", "stretch"])
+        .where(F.abs(F.datediff("service_date", "first_date")).between(1, days))
+        .withColumn("period", F.expr("if(service_date < first_date, 'before', 'after')"))
+        .select(*start, "period", "std_concept_id")
+        .distinct()
+    )
+    counts = salted_join(members, seen, start).groupBy("id", "period", "std_concept_id").count()
+    return (
+        counts.where(F.col("count") >= min_persons)
+        .join(sizes, "id")
+        .join(vocabulary.concept, F.expr("std_concept_id = concept_id"))
+        .selectExpr(
+            *("id", "period", "std_concept_id", "concept_name", "domain_id"),
+            "count AS persons",
+            "cohort_persons",
+            "count / cohort_persons AS share",
+        )
+    )
+
+
 def coverage(records: DataFrame, codes: DataFrame, set_ids: DataFrame) -> DataFrame:
     """Per ``id``: its codes, those that occur in the records, and the records and persons hit.
 
@@ -171,10 +241,10 @@ def _concept_codes(vocabulary: Vocabulary) -> DataFrame:
 
 
 def _having_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Drop the records with other codes early, if that takes no shuffle of its own."""
+    """Drop all or nearly all records with other codes early, without a shuffle."""
     wanted = materialize(codes.select(*CODE).distinct())
     if not fits_broadcast(wanted):
-        return records
+        return likely_partners(records, wanted, CODE)
     return records.join(F.broadcast(wanted), CODE, "left_semi")
 
 
@@ -191,9 +261,10 @@ def _concepts_above(codes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     selves = vocabulary.concept.where("standard_concept = 'S'").selectExpr(
         "concept_id", "concept_id AS std_concept_id"
     )
+    meanings = standard_concepts_by_code(vocabulary).select(*CODE, "std_concept_id")
+    upward = materialize(selves.unionByName(ancestors.drop("steps")))
     return (
-        codes.join(standard_concepts_by_code(vocabulary), CODE)
-        .join(selves.unionByName(ancestors.drop("steps")), "std_concept_id")
+        salted_join(materialize(codes.join(meanings, CODE)), upward, ["std_concept_id"])
         .groupBy(*codes.columns, "concept_id")
         .agg(F.expr("bool_or(concept_id = std_concept_id) AS own"))
     )

@@ -59,6 +59,29 @@ def code_set_cohorts(
     return Catalog.for_output(spark, output_dir).publish("cohorts", cohorts)
 
 
+def characterize_cohorts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    days: int = 365,
+    min_persons: int = 5,
+) -> DataFrame:
+    """Describe each saved set's persons by what is recorded before and after their first match.
+
+    The sets are read from ``store_dir`` if they are not in ``data_dir``. Concepts that fewer than
+    ``min_persons`` have are left out, so that no row points to a person.
+    """
+    if days < 1:
+        raise ValueError("a period needs at least one day")
+    tables = Catalog(spark, data_dir)
+    rows, vocabulary = tables["coded_records"], tables.vocabulary()
+    saved = Catalog(spark, store_dir or data_dir)["saved_code_sets"]
+    cohorts = records.cohorts(rows, records.saved_set_codes(saved, vocabulary))
+    described = records.characterize(rows, cohorts, vocabulary, days, min_persons)
+    return Catalog.for_output(spark, output_dir).publish("cohort_descriptions", described)
+
+
 def code_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each saved set's codes occur, and the records and persons it selects."""
     tables = Catalog(spark, data_dir)
