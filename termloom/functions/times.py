@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def time_slot(time: str, length: str) -> Column:
     """The number of the slot that a time falls into. ``length`` is a SQL interval."""
     return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') DIV {length}")
+
+
+def slot_start(slot: str, length: str) -> Column:
+    """The time at which a :func:`time_slot` begins."""
+    return F.expr(f"TIMESTAMP_NTZ '0001-01-01' + {slot} * {length}")

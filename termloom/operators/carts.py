@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.requests import list_entries
+from termloom.operators.roots import recommend_build_type
 from termloom.operators.skew import number_rows
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
@@ -51,12 +52,17 @@ def to_cart_items(results: DataFrame, kind: str, *keep: str) -> DataFrame:
     return results.selectExpr(*keep, *_ITEM_SOURCES[kind]).toDF(*keep, *ITEM_COLUMNS)
 
 
-def cart_edits(actions: DataFrame) -> DataFrame:
-    """Each add, remove or clear action on a cart, once."""
+def logged_edits(actions: DataFrame, *keep: str) -> DataFrame:
+    """The add, remove and clear actions on carts, copies included."""
     edits = actions.where(
         "cart_id IS NOT NULL AND action IN ('cart_add', 'cart_remove', 'cart_clear')"
     )
-    return edits.select("cart_id", "action_id", "action", "acted_at", "concept_ids").distinct()
+    return edits.select("cart_id", "action_id", "action", "acted_at", "concept_ids", *keep)
+
+
+def cart_edits(actions: DataFrame) -> DataFrame:
+    """Each of :func:`logged_edits` once."""
+    return logged_edits(actions).distinct()
 
 
 def remaining_items(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -100,6 +106,37 @@ def replay_carts(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return numbered.select("cart_id", "position", *ITEM_COLUMNS)
 
 
+def cart_contents(actions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each cart that holds anything, in the fields of the request that its last editor would make.
+
+    The ``set_id`` is the cart's. It is built directly if its domains recommend that.
+    """
+    edits = logged_edits(actions, "user_id")
+    lists = materialize(
+        remaining_items(edits.drop("user_id").distinct(), vocabulary)
+        .groupBy(F.col("cart_id").alias("set_id"), "hierarchy_concept_id")
+        .agg(F.min(F.struct("moment", "place", "hierarchy_concept_id")).alias("first"))
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list("first"))["hierarchy_concept_id"].alias("concept_ids"))
+    )
+    last_edits = edits.groupBy(F.col("cart_id").alias("set_id")).agg(
+        F.max(F.struct("acted_at", "action_id", "user_id")).alias("last")
+    )
+    return (
+        lists.join(last_edits, "set_id")
+        .join(recommend_build_type(lists, vocabulary), "set_id")
+        .selectExpr(
+            "set_id",
+            "lower(last.user_id) AS user_id",
+            "concept_ids",
+            "if(recommendation <=> 'direct', 'direct', 'hierarchical') AS build_type",
+            "'ALL' AS combo_filter",
+            "'Cart ' || set_id AS code_set_name",
+            "last.acted_at AS requested_at",
+        )
+    )
+
+
 def cart_membership(searches: DataFrame, results: DataFrame, items: DataFrame) -> DataFrame:
     """Count how many of each search's results are in its cart, once for each workflow.
 

@@ -1,7 +1,7 @@
 """Streaming jobs, which follow the files that arrive in a table's folder.
 
-No row is dropped for being late or counted twice for arriving twice, so there is no watermark. The
-state lives in the output tables instead of executor memory, and every micro-batch is one commit.
-A job takes the same ``data_dir`` and ``output_dir`` as a batch job, and ``pace`` says whether it
-stops once it has caught up. Started again on the same output folder, it resumes.
+No row is dropped for being late or counted twice for arriving twice, so there is no watermark.
+Spark's state store remembers what has been seen and keeps the running totals. A job takes the same
+``data_dir`` and ``output_dir`` as a batch job, and ``pace`` says whether it stops once it has
+caught up. Started again on the same output folder, it resumes.
 """

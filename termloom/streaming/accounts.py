@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from termloom.operators import accounts
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.scratch import materialize
-from termloom.streaming import state
-from termloom.streaming.runner import Pace, run_stream
+from termloom.streaming.runner import Pace, Streams
 
 _CLAIMS, _CLAIM_KEY = "address_claims", ["address", "user_id"]
+_STARTING = "starting_profiles"
 
 
 def stream_profile_upserts(
@@ -19,32 +19,36 @@ def stream_profile_upserts(
 
     A late change can be the first to have claimed an address, and so undo a change that was
     accepted. The stream therefore keeps one claim per user and address, however many changes there
-    were. A batch decides its addresses again, and settles the users whose claims it has altered.
+    were. A batch decides its addresses again, and rewrites the partitions of the users whose claims
+    it has altered. A repeated change alters none, so nothing else has to be remembered.
     """
-    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
-    if "starting_profiles" not in output:
-        with output.commit() as start:
-            copied = start.replace("starting_profiles", tables["user_profiles"])
-            start.upsert("profiles", copied, ["user_id"])
-            start.upsert(_CLAIMS, _claims(tables["user_actions"].limit(0)), _CLAIM_KEY)
-
-    def merge(batch: DataFrame, commit: Commit) -> None:
-        starting, fresh = output["starting_profiles"], materialize(_claims(batch))
-        rivals = materialize(state.rows_sharing("address", output, _CLAIMS, fresh))
-        holders = starting.join(fresh, F.expr("lower(email) = address"), "left_semi")
-        claims = accounts.merge_claims(fresh.unionByName(rivals), _CLAIM_KEY)
-        altered = materialize(accounts.check_addresses(claims, holders).subtract(rivals))
-        commit.upsert(_CLAIMS, altered, _CLAIM_KEY)
-
-        earlier = state.rows_sharing("user_id", output, _CLAIMS, altered)
-        settled = accounts.apply_claims(
-            starting.join(altered, "user_id", "left_semi"),
-            altered.unionByName(earlier.join(altered, _CLAIM_KEY, "left_anti")),
-        )
-        commit.upsert("profiles", settled, ["user_id"], altered.select("user_id").distinct())
-
-    run_stream("profile_upserts", tables, "user_actions", output, merge, pace)
-    return output["profiles"]
+    with Streams(spark, data_dir, output_dir, pace) as streams:
+        if _STARTING not in streams.output:
+            profiles = streams.without_deleted(streams.source["user_profiles"])
+            with streams.output.commit() as start:
+                start.replace(_STARTING, profiles)
+                start.replace("profiles", profiles)
+                start.replace(_CLAIMS, _claims(streams.source["user_actions"].limit(0)))
+        changes = streams.read("user_actions").where("action = 'save_profile'")
+        streams.update("profiles", changes, _merge)
+    return streams.output["profiles"]
+
+
+def _merge(batch: DataFrame, output: Catalog, commit: Commit) -> None:
+    fresh = materialize(_claims(batch))
+    rivals = materialize(output[_CLAIMS].join(fresh, "address", "left_semi"))
+    holders = output[_STARTING].join(fresh, F.expr("lower(email) = address"), "left_semi")
+    claims = accounts.merge_claims(fresh.unionByName(rivals), _CLAIM_KEY)
+    altered = materialize(accounts.check_addresses(claims, holders).subtract(rivals))
+    commit.upsert(_CLAIMS, altered, _CLAIM_KEY)
+
+    starting, earlier = (
+        output.near(name, altered).join(altered, "user_id", "left_semi")
+        for name in (_STARTING, _CLAIMS)
+    )
+    own = altered.unionByName(earlier.join(altered, _CLAIM_KEY, "left_anti"))
+    settled = materialize(accounts.apply_claims(starting, own))
+    commit.upsert("profiles", settled, ["user_id"], removed=altered)
 
 
 def _claims(actions: DataFrame) -> DataFrame:

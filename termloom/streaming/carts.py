@@ -1,18 +1,27 @@
 """Keeping carts current from a stream of edits."""
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
+from termloom.functions.times import slot_start, time_slot
 from termloom.operators import carts
-from termloom.operators.skew import fits_one_value
-from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.scratch import materialize
-from termloom.streaming import state
-from termloom.streaming.runner import Pace, run_stream
+from termloom.streaming.runner import Pace, Streams
 from termloom.vocabulary import Vocabulary
 
-# What an item takes, with its sort keys, while its cart's list is built.
-_ITEM_BYTES = 64
+# Task code travels with the tasks, so executors need no installed copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Times pass through Python as whole numbers, which no time zone can change.
+_TICK = "INTERVAL 1 MICROSECOND"
+_ENTRY = ("action", "tick", "action_id", "place", "concept_id")
+_CART = "cart_id BIGINT, concept_ids ARRAY<BIGINT>, edits BIGINT, last_tick BIGINT"
+_STATE = """edits BIGINT, last_tick BIGINT, cleared ARRAY<BIGINT>,
+    removals ARRAY<ARRAY<BIGINT>>, adds ARRAY<ARRAY<BIGINT>>"""
 
 
 def stream_cart_state(
@@ -20,45 +29,58 @@ def stream_cart_state(
 ) -> DataFrame:
     """Keep the table of ``carts`` up to date from edits that may arrive late or twice.
 
-    A late edit can change what all later ones did, so the edits are kept in ``cart_edits``, and
-    the carts that a batch touches are worked out again from theirs.
+    A cart's state is its last clearing, each concept's last removal since, and the adds that these
+    leave standing. That is all a late edit can bear on, so earlier edits are never read again.
     """
-    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
-    vocabulary = tables.vocabulary()
+    with Streams(spark, data_dir, output_dir, pace) as streams:
+        edits = carts.logged_edits(streams.read("user_actions")).dropDuplicates(["action_id"])
+        changed = (
+            _entries(edits, streams.source.vocabulary())
+            .groupBy("cart_id")
+            .applyInPandasWithState(_apply_entries, _CART, _STATE, "update", "NoTimeout")
+            .withColumn("last_edit_at", slot_start("last_tick", _TICK))
+        )
+        streams.upsert("carts", changed.drop("last_tick"), ["cart_id"])
+    return streams.output["carts"]
 
-    def apply_edits(batch: DataFrame, commit: Commit) -> None:
-        stored = output.get("cart_edits")
-        fresh = state.unseen(carts.cart_edits(batch), stored, ["action_id"])
-        edits = commit.append("cart_edits", fresh)
-        if stored is not None:
-            touched = materialize(edits.select("cart_id").distinct())
-            nearby = stored.where(state.touched_by(edits, "cart_id"))
-            edits = edits.unionByName(nearby.join(touched, "cart_id", "left_semi"))
-        commit.upsert("carts", _contents(edits, vocabulary), ["cart_id"])
 
-    run_stream("cart_state", tables, "user_actions", output, apply_edits, pace)
-    return output["carts"]
+def _entries(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row with the ``place`` 0 for each edit, and one for each known concept that it names."""
+    known = vocabulary.concept.selectExpr("concept_id", "true AS known")
+    # The edit's own row borrows the action's id, so that these rows share no key in the join.
+    listed = "array_prepend(coalesce(concept_ids, array()), action_id)"
+    return (
+        edits.withColumn("tick", time_slot("acted_at", _TICK))
+        .selectExpr("*", f"posexplode({listed}) AS (place, concept_id)")
+        .join(known, "concept_id", "left")
+        .where("place = 0 OR known")
+        .select("cart_id", *_ENTRY)
+    )
 
 
-def _contents(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per cart. Only the items that the row lists are gathered, never the cart's edits.
+def _apply_entries(
+    key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Fold entries, in any order, into a cart's state. A *moment* is a tick and an action id."""
+    edits, last_tick, cleared, removals, adds = state.getOption or (0, 0, [], [], [])
+    removed = {concept_id: moment for concept_id, *moment in removals}
+    for batch in batches:
+        for action, *moment, place, concept_id in zip(*(batch[name].tolist() for name in _ENTRY)):
+            if place == 0:
+                edits, last_tick = edits + 1, max(last_tick, moment[0])
+            if action == "cart_clear":
+                cleared = max(cleared, moment)
+            elif place and action == "cart_remove":
+                removed[concept_id] = max(removed.get(concept_id, []), moment)
+            elif place:
+                adds.append([*moment, place, concept_id])
+        removed = {concept_id: moment for concept_id, moment in removed.items() if moment > cleared}
+        adds = sorted(add for add in adds if add[:2] > removed.get(add[-1], cleared))
 
-    The list is null for a cart that one value cannot hold.
-    """
-    items = carts.remaining_items(edits, vocabulary)
-    item = F.when(F.col("fits"), F.struct("moment", "place", "hierarchy_concept_id"))
-    in_order = F.sort_array(F.collect_list(item))["hierarchy_concept_id"]
-    lists = (
-        items.withColumn("fits", fits_one_value(items, ["cart_id"], F.lit(_ITEM_BYTES)))
-        .groupBy("cart_id", "fits")
-        .agg(in_order.alias("concept_ids"))
-    )
-    activity = edits.groupBy("cart_id").agg(
-        F.count("*").alias("edits"), F.max("acted_at").alias("last_edit_at")
-    )
-    return activity.join(lists, "cart_id", "left").selectExpr(
-        "cart_id",
-        "if(NOT fits, NULL, coalesce(concept_ids, array())) AS concept_ids",
-        "edits",
-        "last_edit_at",
-    )
+    removals = [[concept_id, *moment] for concept_id, moment in removed.items()]
+    state.update((edits, last_tick, cleared, removals, adds))
+    # A concept got in with the first of its adds, as often as that add names it.
+    firsts = {}
+    items = [one for *moment, _, one in adds if firsts.setdefault(one, moment) == moment]
+    cart = {"cart_id": key[0], "concept_ids": items, "edits": edits, "last_tick": last_tick}
+    yield pd.DataFrame([cart])

@@ -2,31 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import codesets, paths, records, refine
-from termloom.operators.requests import chosen_ids, rejected_requests
+from termloom.operators import codesets, records, refine
+from termloom.operators.requests import rejected_requests
 from termloom.sources.catalog import Catalog, Commit
-from termloom.streaming.runner import Pace, run_stream
-from termloom.streaming.state import running_totals, unseen
-
-_MONTH_KEY = ["set_id", "month"]
+from termloom.streaming.runner import Pace, Streams
 
 
 def stream_build_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Build each arriving request into ``code_sets``, or keep it in ``rejected_requests``."""
-    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
-    vocabulary = tables.vocabulary()
-
-    def build(batch: DataFrame, commit: Commit) -> None:
-        fresh = unseen(batch.distinct(), output.get("received_requests"), ["set_id"])
-        requests = commit.append("received_requests", fresh)
-        nearby = paths.vocabulary_below(chosen_ids(requests), vocabulary)
-        commit.append("code_sets", codesets.build_all(requests, nearby))
+    vocabulary = Catalog(spark, data_dir).vocabulary()
+
+    def build(requests: DataFrame, _: Catalog, commit: Commit) -> None:
+        commit.append("code_sets", codesets.build_all(requests, vocabulary))
         commit.append("rejected_requests", rejected_requests(requests))
 
-    run_stream("build_requests", tables, "build_requests", output, build, pace)
-    return output["code_sets"].drop("concept_class_id", *codesets.DETAIL_COLUMNS)
+    with Streams(spark, data_dir, output_dir, pace) as streams:
+        fresh = streams.read("build_requests").dropDuplicates(["set_id"])
+        streams.update("build_requests", fresh, build)
+    return streams.output["code_sets"].drop("concept_class_id", *codesets.DETAIL_COLUMNS)
 
 
 def stream_apply_code_sets(
@@ -35,23 +30,14 @@ def stream_apply_code_sets(
     """Tag arriving records with the refined code sets, and count them per set and month.
 
     Each distinct record goes to ``tagged_records`` once per set, and into ``monthly_counts``.
-    ``seen_records`` has it just once, to recognise it if it comes again.
     """
-    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
-    requests = tables["build_requests"]
-    members = refine.refine_code_sets(codesets.all_members(requests, tables.vocabulary()), requests)
-    codes = records.set_codes(members)
-
-    def tag(batch: DataFrame, commit: Commit) -> None:
-        whole_row = ["received_at", *records.RECORD_COLUMNS]
-        fresh = unseen(batch.distinct(), output.get("seen_records"), whole_row)
-        fresh = commit.append("seen_records", fresh.sortWithinPartitions("received_at"))
-        tagged = commit.append("tagged_records", records.tag_records(fresh, codes))
-        counts = tagged.where("service_date IS NOT NULL").selectExpr(
-            "set_id", "trunc(service_date, 'month') AS month", "1 AS records"
-        )
-        totals = running_totals(counts, output.get("monthly_counts"), _MONTH_KEY, "month")
-        commit.upsert("monthly_counts", totals, _MONTH_KEY)
-
-    run_stream("apply_code_sets", tables, "coded_records", output, tag, pace)
-    return output["monthly_counts"]
+    with Streams(spark, data_dir, output_dir, pace) as streams:
+        tables = streams.source
+        requests, so_far = tables["build_requests"], tables["coded_records"]
+        members = codesets.all_members(requests, tables.vocabulary())
+        codes = records.set_codes(refine.refine_code_sets(members, requests))
+        tagged = records.tag_distinct_records(streams.read("coded_records"), codes, so_far)
+        streams.append("tagged_records", tagged)
+        counts = records.monthly_counts(streams.follow("tagged_records"))
+        streams.upsert("monthly_counts", counts, ["set_id", "month"])
+    return streams.output["monthly_counts"]

@@ -1,14 +1,18 @@
-"""Running a stream so that each micro-batch changes the output tables exactly once."""
+"""Running the streaming queries of a job, so that each batch changes its tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termloom.operators.accounts import without_users
+from termloom.plans.erasure import forget_users
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.scratch import materialize, scratch_scope
 
+Process = Callable[[DataFrame, Catalog, Commit], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -19,59 +23,109 @@ class Pace:
     """Keep running and look for new files this often, for example '5 minutes'."""
 
 
-def run_stream(
-    name: str,
-    source: Catalog,
-    table: str,
-    output: Catalog,
-    process: Callable[[DataFrame, Commit], None],
-    pace: Pace,
-) -> None:
-    """Feed the arriving rows of ``table`` to ``process``, one commit of ``output`` per batch.
+class Streams:
+    """The queries of one job. They start inside a ``with`` block, whose end waits for them.
 
-    The batch id is committed with the tables. After a stop, Spark replays the last batch, which is
-    skipped if its commit went through and has left no trace if it did not. Users who were deleted
-    from the source folder are left out of every batch and taken out of the output tables.
+    Users who were deleted from the input or the output folder are left out of what the queries
+    read, and taken out of the output tables.
     """
-    spark = output.spark
-    _forget_deleted_users(source, output)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if output.mark(name) == batch_id:
-            return
-        deleted = _forget_deleted_users(source, output)
-        with scratch_scope(spark), output.commit() as commit:
-            # The stream's own session plans without adaptive execution, so continue in ours.
-            rows = materialize(batch, spark)
-            if deleted is not None and "user_id" in rows.columns:
-                rows = without_users(rows, deleted)
-            process(rows, commit)
-            commit.mark(name, batch_id)
-
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        source.stream(table, pace.files_per_batch)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", (output.folder / "_streams" / name).path)
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if output.mark(name) is None:
-        # Nothing has arrived yet. An empty batch creates the tables.
-        handle(source[table].limit(0), -1)
-
-
-def _forget_deleted_users(source: Catalog, output: Catalog) -> DataFrame | None:
-    """Apply the source's latest deletions to the output, once, and return the deleted users."""
-    latest = Catalog(source.spark, source.folder.path)
-    deleted, edition = latest.get("deleted_users"), ",".join(latest.parts("deleted_users"))
-    if deleted is not None and output.mark("deleted_users") != edition:
-        with output.commit() as commit:
-            for name in output.tables_with("user_id"):
-                commit.filter(name, lambda rows: without_users(rows, deleted))
-            commit.mark("deleted_users", edition)
-    return deleted
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace):
+        self.source = Catalog(spark, data_dir)
+        self._spark, self._pace = spark, pace
+        self._folder = Catalog.for_output(spark, output_dir).folder
+        self._queries: dict[str, StreamingQuery] = {}
+        self._last_steps: list[Callable[[], None]] = []
+
+    @property
+    def output(self) -> Catalog:
+        """The output tables as they are now."""
+        return Catalog(self._spark, self._folder.path)
+
+    def __enter__(self) -> "Streams":
+        self._forget_deleted_users()
+        return self
+
+    def __exit__(self, failure: type | None, *_) -> None:
+        try:
+            if failure is None:
+                self._wait()
+        finally:
+            for query in self._queries.values():
+                query.stop()
+
+    def read(self, table: str) -> DataFrame:
+        """The rows that arrive in a table of the input folder."""
+        return self.without_deleted(self.source.stream(table, self._pace.files_per_batch))
+
+    def without_deleted(self, rows: DataFrame) -> DataFrame:
+        deleted = self.output.deleted_users() if "user_id" in rows.columns else None
+        return rows if deleted is None else without_users(rows, deleted)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add a stream's rows to an output table, through Spark's own Parquet sink."""
+        path = (self._folder / f"{table}.parquet").path
+        self._start(table, rows.writeStream.format("parquet").option("path", path))
+
+    def follow(self, table: str) -> DataFrame:
+        """What :meth:`append` adds to a table, as a stream for a further query."""
+        if not self._pace.interval:
+            self._queries[table].awaitTermination()
+        return self.output.stream(table)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Keep an output table equal to the latest row that a stream has given for each key."""
+        self.update(table, rows, lambda batch, _, commit: commit.upsert(table, batch, key))
+
+    def update(self, name: str, rows: DataFrame, process: Process) -> None:
+        """Hand each batch of new or changed rows to ``process``, with the output and a commit.
+
+        The batch id is committed with the tables. After a stop, Spark replays the last batch, which
+        is skipped if its commit went through and has left no trace if it did not. Since the folder
+        takes one writer, a job has one such query.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self._spark):
+                # Even a skipped batch must run, since that is what advances Spark's state. The
+                # stream's own session plans without adaptive execution, so continue in ours.
+                stored = materialize(batch, self._spark)
+                self._forget_deleted_users()
+                if (output := self.output).mark(name) != batch_id:
+                    with output.commit() as commit:
+                        process(self.without_deleted(stored), output, commit)
+                        commit.mark(name, batch_id)
+
+        def create_tables() -> None:
+            if self.output.mark(name) is None:
+                handle(self._spark.createDataFrame([], rows.schema).limit(0), -1)
+
+        self._last_steps.append(create_tables)
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
+        interval = self._pace.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", (self._folder / "_streams" / name).path)
+        self._queries[name] = writer.trigger(**trigger).start()
+
+    def _wait(self) -> None:
+        """Until all queries have caught up or, at an interval, until one of them is stopped."""
+        queries = self._queries.values()
+        if self._pace.interval:
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+            for query in queries:
+                query.stop()
+        for query in queries:
+            query.awaitTermination()
+        for step in self._last_steps:
+            step()
+
+    def _forget_deleted_users(self) -> None:
+        """Carry out in the output folder the deletions that were made in the input folder."""
+        output, deleted = self.output, Catalog(self._spark, self.source.folder.path).deleted_users()
+        done = output.deleted_users()
+        if deleted is not None and (done is None or not deleted.subtract(done).isEmpty()):
+            with output.commit() as commit:
+                forget_users(output, commit, deleted)

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from termloom.operators import history
 from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.changelog import current_rows
+from termloom.sources.measures import measures
 from termloom.sources.scratch import materialize
-from termloom.streaming import state
-from termloom.streaming.runner import Pace, run_stream
+from termloom.streaming.runner import Pace, Streams
 
-_SESSION_KEY = ["user_id", "started_at"]
-_USAGE_KEY = ["day", "domain"]
+_HISTORY = "search_history"
 
 
 def stream_search_history(
@@ -19,34 +17,18 @@ def stream_search_history(
 ) -> DataFrame:
     """Record arriving searches in ``search_history``, and count usage per day and domain.
 
-    ``daily_users`` remembers who has been counted, so each batch only adds to ``daily_usage``.
+    Searches that append_search_history has already put into the output folder are not added again.
     """
-    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
-
-    def record(batch: DataFrame, commit: Commit) -> None:
-        accepted = history.check_searches(batch, tables["user_profiles"]).where("reason IS NULL")
-        fresh = materialize(state.unseen(accepted, output.get("search_history"), ["id"]))
-        commit.append("search_history", history.history_rows(fresh))
-
-        searches = fresh.where("searched_at IS NOT NULL").selectExpr(
-            "date(searched_at) AS day",
-            "coalesce(lower(nullif(domain_type, '')), 'none') AS domain",
-            "user_id",
-            "1 AS searches",
-            "0 AS users",
-            "if(result_count = 0, 1, 0) AS zero_results",
-        )
-        visits = searches.select(*_USAGE_KEY, "user_id").distinct()
-        first_visits = commit.append(
-            "daily_users", state.unseen(visits, output.get("daily_users"), visits.columns)
-        )
-        new_users = first_visits.selectExpr("*", "0 AS searches", "1 AS users", "0 AS zero_results")
-        counts = searches.union(new_users).drop("user_id")
-        totals = state.running_totals(counts, output.get("daily_usage"), _USAGE_KEY, "day")
-        commit.upsert("daily_usage", totals, _USAGE_KEY)
-
-    run_stream("search_history", tables, "search_log", output, record, pace)
-    return output["daily_usage"]
+    with Streams(spark, data_dir, output_dir, pace) as streams:
+        searches = history.logged_searches(streams.read("search_log"))
+        accepted = history.check_users(searches, streams.source["user_profiles"])
+        accepted = accepted.where("reason IS NULL")
+        fresh = history.history_rows(accepted).dropDuplicates(["id"])
+        if streams.output.has_written(_HISTORY):
+            fresh = fresh.join(streams.output[_HISTORY], "id", "left_anti")
+        streams.append(_HISTORY, fresh)
+        streams.upsert("daily_usage", history.daily_usage(accepted), ["day", "domain"])
+    return streams.output["daily_usage"]
 
 
 def stream_search_sessions(
@@ -54,44 +36,48 @@ def stream_search_sessions(
 ) -> DataFrame:
     """Group each user's arriving searches into working ``sessions``.
 
-    A late search can extend a session or join two. Each batch reopens the stored sessions within
-    reach of its searches and replaces them, leaving all others alone.
+    A search may come however late, extend a session or join two, which Spark's session windows do
+    not allow. So the searches are kept in ``timed_searches``, and each batch reopens the stored
+    sessions within its reach and replaces them, leaving all others alone.
     """
-    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
 
-    def regroup(batch: DataFrame, commit: Commit) -> None:
-        stored = output.get("timed_searches")
-        fresh = state.unseen(history.timed_searches(batch), stored, ["search_id"])
-        searches = commit.append("timed_searches", fresh)
+    def regroup(batch: DataFrame, output: Catalog, commit: Commit) -> None:
+        periods = batch.selectExpr("user_id", "searched_at AS started_at", "searched_at AS ended_at")
         reopened = None
-        if stored is not None:
-            reopened = materialize(_sessions_within_reach(output.stored_rows("sessions"), searches))
-            searches = searches.union(_overlapping(stored, "searched_at", "searched_at", reopened))
-        commit.upsert("sessions", history.search_sessions(searches), _SESSION_KEY, removed=reopened)
-
-    run_stream("search_sessions", tables, "search_log", output, regroup, pace)
-    return output["sessions"]
-
-
-def _sessions_within_reach(session_log: DataFrame, searches: DataFrame) -> DataFrame:
-    """Sessions only ever grow, so if any entry of one is within reach, its last entry is too."""
-    reach = searches.selectExpr(
-        "user_id",
-        f"searched_at - {history.SESSION_GAP} AS started_at",
-        f"searched_at + {history.SESSION_GAP} AS ended_at",
-    )
-    return current_rows(_overlapping(session_log, "started_at", "ended_at", reach), _SESSION_KEY)
-
-
-def _overlapping(stored: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:
-    """The stored rows that overlap the span from their user's first to last period."""
-    earliest, latest = state.extent(periods, "started_at", "ended_at")
+        if "sessions" in output:
+            sessions, gap = output["sessions"], history.SESSION_GAP
+            reopened = materialize(_overlapping(sessions, "started_at", "ended_at", periods, gap))
+            periods = periods.union(reopened.select(*periods.columns))
+        searches = _overlapping(output["timed_searches"], "searched_at", "searched_at", periods)
+        regrouped = materialize(history.search_sessions(searches))
+        commit.upsert("sessions", regrouped, ["user_id", "started_at"], removed=reopened)
+
+    with Streams(spark, data_dir, output_dir, pace) as streams:
+        searches = history.timed_searches(streams.read("search_log"))
+        streams.append("timed_searches", searches.dropDuplicates(["search_id"]))
+        streams.update("sessions", streams.follow("timed_searches"), regroup)
+    return streams.output["sessions"]
+
+
+def _overlapping(
+    stored: DataFrame, start: str, end: str, periods: DataFrame, gap: str = "INTERVAL 0 SECONDS"
+) -> DataFrame:
+    """The stored rows within ``gap`` of the span from their user's first to last period."""
     spans = periods.groupBy("user_id").agg(
-        F.min("started_at").alias("span_start"), F.max("ended_at").alias("span_end")
+        F.expr(f"min(started_at) - {gap} AS span_start"),
+        F.expr(f"max(ended_at) + {gap} AS span_end"),
+    )
+    # As text, times come back exactly as they are, whatever the local time zone.
+    spans = materialize(
+        spans, earliest=F.min("span_start").cast("string"), latest=F.max("span_end").cast("string")
+    )
+    # As literals, they reach the scan, which skips the files of other times.
+    earliest, latest = (
+        F.lit(measures(spans)[name]).cast("timestamp_ntz") for name in ("earliest", "latest")
     )
     return (
         stored.where((F.col(end) >= earliest) & (F.col(start) <= latest))
-        .join(materialize(spans), "user_id")
+        .join(spans, "user_id")
         .where(f"{end} >= span_start AND {start} <= span_end")
         .select(*stored.columns)
     )

@@ -3,9 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,14 +12,13 @@ from termloom import Catalog
 from termloom.jobs import all_jobs
 from termloom.operators.records import tag_records
 from termloom.plans import accounts
-from termloom.schemas import TABLE_SCHEMAS
 from termloom.sources.files import Location
-from termloom.sources.scratch import materialize
-from termloom.streaming import state
 from termloom.streaming.accounts import stream_profile_upserts
+from termloom.streaming.carts import stream_cart_state
+from termloom.streaming.codesets import stream_apply_code_sets
 from termloom.streaming.runner import Pace
 from termloom.streaming.searches import stream_search_history, stream_search_sessions
-from tests.builders import action, arrow_schema, at, plan_of, profile, record, rows_of, search
+from tests.builders import Feed, action, at, concept, profile, record, request, rows_of, search
 from tests.oracle import assert_as_defined
 
 SOURCES = {
@@ -34,28 +31,13 @@ SOURCES = {
 }
 
 
-class Feed:
-    """The tables of ``base``, of which one starts empty and receives files."""
-
-    def __init__(self, root: Path, base: Path | str, table: str):
-        self.data, self.output = str(root / "data"), str(root / "output")
-        self._table, self._inbox = table, root / "data" / f"{table}.parquet"
-        self._inbox.mkdir(parents=True)
-        for other in TABLE_SCHEMAS.keys() - {table}:
-            Path(self.data, f"{other}.parquet").symlink_to(Path(base, f"{other}.parquet"))
-
-    def deliver(self, rows: pa.Table | list[dict]) -> None:
-        if isinstance(rows, list):
-            rows = pa.Table.from_pylist(rows, arrow_schema(self._table))
-        name = f"{len(list(self._inbox.iterdir()))}.parquet"
-        # Spark ignores the hidden file, so a running stream never sees half of it.
-        pq.write_table(rows, self._inbox / f".{name}")
-        (self._inbox / f".{name}").rename(self._inbox / name)
+def state_of(spark, feed, query):
+    """The keys that the first stateful step of a query has in Spark's state store."""
+    return spark.read.load(f"{feed.output}/_streams/{query}", "statestore").select("key.*")
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_shuffled_and_repeated_deliveries(spark, data_root, tmp_path, monkeypatch, name):
-    monkeypatch.setattr("termloom.sources.catalog._PARTS_PER_MERGE", 2)
+def test_shuffled_and_repeated_deliveries(spark, data_root, tmp_path, name):
     folder, job = data_root / "sf0.01", all_jobs()[name]
     rows = pq.read_table(folder / f"{SOURCES[name]}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
@@ -131,10 +113,10 @@ def test_profile_state_grows_with_users_and_not_with_their_changes(spark, tables
         fields = {"email": "desk@example.com", "display_name": f"name {number}"}
         return action(number, "save_profile", f"user{number % 10}", **fields)
 
-    for numbers, stored in [(range(500), 10), ([3, 7, 500], 11)]:
+    for numbers in (range(500), [3, 7, 500]):
         feed.deliver([change(number) for number in numbers])
         profiles = stream_profile_upserts(spark, feed.data, feed.output)
-        assert Catalog(spark, feed.output).stored_rows("address_claims").count() == stored
+        assert Catalog(spark, feed.output)["address_claims"].count() == 10
     assert rows_of(profiles, "display_name", "created_at") == [("name 500", at(0))]
 
 
@@ -177,9 +159,49 @@ def test_a_deleted_user_leaves_streams_and_later_files_are_still_read(spark, tab
         assert rows_of(stream_search_sessions(spark, feed.data, output), "user_id") == [("cy",)]
 
 
-def test_one_old_row_does_not_bring_in_all_history(spark):
-    batch = spark.range(100_000, 100_050).union(spark.range(7, 8))
-    history = materialize(spark.range(100_010))
-    assert history.where(state.touched_by(batch, "id")).count() == 11
-    fresh = state.unseen(batch, history, ["id"])
-    assert fresh.count() == 40 and "LessThanOrEqual(id,7)" in plan_of(fresh)
+def test_only_records_of_some_set_are_remembered_and_only_their_month_is_rewritten(
+    spark, tables, tmp_path
+):
+    base = tables(
+        concept=[concept(1, vocabulary="ICD10CM", code="A")],
+        build_requests=[request(7, [1], build_type="direct")],
+    )
+    feed, unmatched = Feed(tmp_path, base, "coded_records"), range(10, 60)
+    january, undated, march = (record(n, None, "A", day=d) for n, d in enumerate([1, None, 60], 1))
+    feed.deliver([january, undated, march, *(record(n, 1, f"B{n}") for n in unmatched)])
+    stream_apply_code_sets(spark, feed.data, feed.output)
+    before = set(Catalog(spark, feed.output).paths("monthly_counts"))
+
+    feed.deliver([january, undated, {**march, "person_id": 2}])
+    counts = stream_apply_code_sets(spark, feed.data, feed.output)
+    assert [(month.month, records) for _, month, records in rows_of(counts)] == [(1, 1), (3, 2)]
+    output, distinct = Catalog(spark, feed.output), [(1,), (2,), (3,), (3,)]
+    assert rows_of(output["tagged_records"], "record_id") == distinct
+    assert rows_of(state_of(spark, feed, "tagged_records"), "record_id") == distinct
+    assert len(before) == 2 and len(before & set(output.paths("monthly_counts"))) == 1
+
+
+def test_late_edits_take_their_place_in_a_cart(spark, tables, tmp_path):
+    feed = Feed(tmp_path, tables(concept=[concept(n) for n in (1, 2, 3)]), "user_actions")
+
+    def edit(action_id, kind, *ids):
+        return action(action_id, f"cart_{kind}", cart_id=7, concept_ids=list(ids))
+
+    steps = [
+        ([edit(1, "add", 1, 2, 99), edit(5, "add", 3, 1, 1)], [1, 2, 3], 2),
+        ([edit(2, "remove", 1), edit(5, "add", 3, 1, 1)], [2, 3, 1, 1], 3),
+        ([edit(4, "clear"), edit(3, "add", 2)], [3, 1, 1], 5),
+    ]
+    for edits, items, count in steps:
+        feed.deliver(edits)
+        carts = stream_cart_state(spark, feed.data, feed.output)
+        assert rows_of(carts) == [(7, items, count, at(5))]
+
+
+def test_the_batch_job_and_the_stream_share_one_history(spark, tables, tmp_path):
+    feed = Feed(tmp_path, tables(user_profiles=[profile("ann")]), "search_log")
+    jobs = [stream_search_history, accounts.append_search_history, stream_search_history]
+    for number, job in enumerate(jobs):
+        feed.deliver([search(number, "gout")])
+        job(spark, feed.data, feed.output)
+    assert rows_of(Catalog(spark, feed.output)["search_history"], "id") == [(0,), (1,), (2,)]
