@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _NEVER = "(?!)"
 
+# Brackets are filled in, from the left, as long as a term has at most this many spellings.
+_MAX_SPELLINGS = 256
+
 
 class Syntax(StrEnum):
     """Which characters of a search term are wildcards."""
@@ -37,6 +40,32 @@ def literal_runs(term: Column, syntax: Syntax) -> Column:
     return F.transform(runs, lambda run: F.when(run == " ", "").otherwise(run))
 
 
+def spellings(term: Column, syntax: Syntax) -> Column:
+    """Terms without brackets, of which every match of ``term`` matches at least one.
+
+    A bracket becomes each of its characters in turn. It becomes ``_`` if it is negated, has too
+    many or has one with a meaning, so all spellings have their wildcards and spaces in one place.
+    """
+    if syntax != Syntax.FULL:
+        return F.array(term)
+
+    def extend(starts: Column, token: Column) -> Column:
+        listed = _characters(token)
+        usable = ~token.startswith("[^") & ~F.arrays_overlap(listed, F.lit([*" %_["]))
+        choices = (
+            F.when(~token.startswith("["), F.array(token))
+            .when(usable & (F.size(starts) * F.size(listed) <= _MAX_SPELLINGS), listed)
+            .otherwise(F.lit(["_"]))
+        )
+        return F.flatten(
+            F.transform(choices, lambda end: F.transform(starts, lambda one: F.concat(one, end)))
+        )
+
+    tokens = F.regexp_extract_all(term, F.lit(r"\[[^\]]*\]?|[^\[]+"), 0)
+    filled_in = F.aggregate(tokens, F.lit([""]).cast("array<string>"), extend)
+    return F.when(term.contains("["), filled_in).otherwise(F.array(term))
+
+
 def can_match(term: Column, syntax: Syntax) -> Column:
     """False for a term with an unclosed or empty bracket."""
     wildcards = F.regexp_extract_all(term, F.lit(_TOKENS[syntax][0]), 0)
@@ -71,14 +100,37 @@ def _escape(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
 
 
+def _bracket_items(bracket: Column) -> Column:
+    """The single characters and the ranges between the brackets."""
+    members = F.regexp_extract(bracket, r"(?s)^\[\^?+(.+)\]\z", 1)
+    return F.regexp_extract_all(members, F.lit("(?s).-.|."), 0)
+
+
+def _characters(bracket: Column) -> Column:
+    """All that a bracket lists. ``_`` stands for a range that is too wide to spell out."""
+
+    def character(code: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+    def spelt_out(item: Column) -> Column:
+        low, high = F.ascii(item), F.ascii(item.substr(-1, 1))
+        is_narrow = (high - low < _MAX_SPELLINGS) & (high < 0xD800)
+        return (
+            F.when(low == high, F.array(item.substr(1, 1)))
+            .when(low > high, F.array())
+            .when(is_narrow, F.transform(F.sequence(low, high), character))
+            .otherwise(F.lit(["_"]))
+        )
+
+    return F.array_distinct(F.flatten(F.transform(_bracket_items(bracket), spelt_out)))
+
+
 def _character_set(bracket: Column) -> Column:
     def as_range(item: Column) -> Column:
         low, high = item.substr(1, 1), item.substr(-1, 1)
         span = F.format_string("[%s-%s]", _escape(low), _escape(high))
         return F.when(low <= high, span).otherwise(_NEVER)
 
-    members = F.regexp_extract(bracket, r"(?s)^\[\^?+(.+)\]\z", 1)
-    items = F.regexp_extract_all(members, F.lit("(?s).-.|."), 0)
-    choices = F.concat_ws("|", F.transform(items, as_range))
+    choices = F.concat_ws("|", F.transform(_bracket_items(bracket), as_range))
     look_ahead = F.when(bracket.startswith("[^"), "!").otherwise("=")
-    return F.when(members == "", _NEVER).otherwise(F.format_string("(?%s%s).", look_ahead, choices))
+    return F.when(choices == "", _NEVER).otherwise(F.format_string("(?%s%s).", look_ahead, choices))

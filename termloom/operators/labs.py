@@ -29,6 +29,9 @@ DESCRIPTION = (
     "vocabulary_id",
 )
 
+# The name under which the postings of the lab tests are stored.
+POSTINGS = "lab"
+
 
 def lab_tests(vocabulary: Vocabulary) -> DataFrame:
     """The concepts that count as lab tests, retired ones included."""
@@ -84,7 +87,8 @@ def lab_searches(search_log: DataFrame) -> DataFrame:
 
 def matching_tests(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``term`` with the concept rows of its tests. The empty term finds all."""
-    return match_terms(searches.select("term"), lab_tests(vocabulary))
+    stored = vocabulary.stored_postings(POSTINGS)
+    return match_terms(searches.select("term"), lab_tests(vocabulary), postings=stored)
 
 
 def search_lab_tests(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:

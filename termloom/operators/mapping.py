@@ -23,7 +23,6 @@ SEARCH_COLUMNS = (
     "searched_concept_class_id",
     "searched_term",
 )
-MAPPING_IDS = ("searched_concept_id", "std_concept_id", "tier")
 
 
 def scope_flags(vocabulary: Vocabulary) -> DataFrame:
@@ -47,23 +46,18 @@ def map_to_standard(concepts: DataFrame, vocabulary: Vocabulary, *keep: str) ->
     """
     standard = _as_targets(vocabulary.concept.where("standard_concept = 'S'"))
     targets = standard.withColumn("mapped", F.lit(True))
-    edges = vocabulary.edges(MAPS_TO, "concept_id", "target_id").join(targets, "target_id", "left")
+    edges = vocabulary.edges(MAPS_TO, "concept_id", "target_id", backward=True)
+    edges = edges.join(targets, "target_id", "left")
     return _described(concepts.join(edges, "concept_id", "left"), *keep)
 
 
-def describe_mappings(mappings: DataFrame, vocabulary: Vocabulary, *keep: str) -> DataFrame:
-    """Complete rows of :func:`map_to_standard` that were cut down to :data:`MAPPING_IDS`.
-
-    ``keep`` names further columns of ``mappings`` or of the searched concept.
-    """
-    ids = mappings.selectExpr(
-        *mappings.drop(*MAPPING_IDS).columns,
-        "searched_concept_id AS concept_id",
-        "std_concept_id AS target_id",
-        "tier = 0 AS mapped",
-    )
-    searched = ids.join(vocabulary.concept, "concept_id")
-    return _described(searched.join(_as_targets(vocabulary.concept), "target_id"), *keep)
+def with_best_tier(concepts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the least tier among each concept's rows of :func:`map_to_standard`, as ``best_tier``."""
+    standard = _as_targets(vocabulary.concept.where("standard_concept = 'S'"))
+    edges = vocabulary.edges(MAPS_TO, "source_id", "target_id", backward=True)
+    is_mapped = F.col("concept_id").isin(edges.join(standard, "target_id").select("source_id"))
+    tier = F.when(is_mapped, 0).when(F.col("standard_concept") == "S", 1).otherwise(2)
+    return concepts.withColumn("best_tier", tier)
 
 
 def standard_concepts_by_code(vocabulary: Vocabulary) -> DataFrame:

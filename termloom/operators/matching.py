@@ -1,10 +1,12 @@
 """Substring search for a whole table of terms, without comparing every term to every concept.
 
 A literal piece of a term has spaces at most at its ends, so it must lie inside one word of any text
-that matches, counting the spaces around that word.
+that matches, counting the spaces around that word. The postings lead from pieces to the words that
+hold them, and from words to concepts.
 
-Pieces are looked up in the dictionary of distinct words by an equi-join, and each term is then
-tested in full against just the concepts that hold its rarest piece. No match is missed.
+Each stretch of a term gives a *clause*: its rarest piece, or, with brackets, one piece for every
+way to fill them in. A clause selects the union of its pieces' postings, and a term's candidates are
+the intersection of its best clauses. Only those are tested in full. No match is missed.
 """
 
 from collections.abc import Sequence
@@ -18,15 +20,24 @@ from termloom.functions.wildcards import (
     can_match,
     contains_term,
     literal_runs,
+    spellings,
     term_pattern,
 )
 from termloom.operators.skew import group_sizes, salted_join, use_all_cores
+from termloom.sources.measures import measures
 from termloom.sources.scratch import materialize
+from termloom.vocabulary import Postings
 
-# The dictionary is indexed at these widths, and a term is cut at the widest one that it fills.
-# Only a term without a literal character, such as "" or "[a-c]_", is tested against all.
+# Words are indexed at these widths, and a stretch of a term is cut at the widest one that it fills.
+# Only a term that names no character, such as "" or "[^a]_", is tested against all concepts.
 _PIECE_WIDTHS = "array(1, 2, 3, 5, 8, 11)"
 
+# A further clause is read if the best one leaves more than a few concepts, and it has at most so
+# many times that one's postings. Beyond that, testing the concepts costs less than reading it.
+_MAX_CLAUSES = 3
+_FEW_CONCEPTS = 8
+_MAX_POSTINGS_RATIO = 4
+
 
 def match_term(concepts: DataFrame, term: str, syntax: Syntax = Syntax.FULL) -> DataFrame:
     """The concepts whose search text contains one term, ignoring case, in a single scan."""
@@ -35,84 +46,130 @@ def match_term(concepts: DataFrame, term: str, syntax: Syntax = Syntax.FULL) ->
     return concepts.where(contains_term(text, lowered, term_pattern(lowered, syntax)))
 
 
+def postings_of(concepts: DataFrame, scope: Sequence[str] = ()) -> Postings:
+    """The postings of the concepts' search texts, apart for each value of the ``scope`` columns.
+
+    Every concept also has the empty word, which holds the empty piece.
+    """
+
+    def words(rows: DataFrame) -> DataFrame:
+        split = F.split(F.concat(F.lower(search_text()), F.lit(" ")), " ")
+        return rows.select(*scope, F.explode(F.array_distinct(split)).alias("word"), "concept_id")
+
+    dictionary = group_sizes(words(concepts), [*scope, "word"])
+    return Postings(words(use_all_cores(concepts, "concept_id")), _pieces_of_words(dictionary))
+
+
 def match_terms(
-    terms: DataFrame, concepts: DataFrame, scope: Sequence[str] = (), syntax: Syntax = Syntax.FULL
+    terms: DataFrame,
+    concepts: DataFrame,
+    scope: Sequence[str] = (),
+    syntax: Syntax = Syntax.FULL,
+    postings: Postings | None = None,
 ) -> DataFrame:
     """Pair each distinct row of ``terms`` with the concepts whose search text contains it.
 
     ``terms`` has a lower-cased ``term``. Both sides must agree in the ``scope`` columns, and the
-    result has the columns of both.
+    result has the columns of both. Without stored ``postings``, those needed are worked out.
     """
-    word_key = [*scope, "_word"]
+    found = candidates(terms, postings or postings_of(concepts, scope), scope, syntax)
     texts = concepts.withColumn("_text", F.lower(search_text()))
-    probes = materialize(_probes(terms, _words(texts, scope), scope, syntax))
-    candidates = salted_join(
+    return (
+        found.join(texts.drop(*scope), "concept_id")
+        .where(contains_term(F.col("_text"), F.col("term"), F.col("_pattern")))
+        .drop("_pattern", "_text")
+    )
+
+
+def candidates(
+    terms: DataFrame, postings: Postings, scope: Sequence[str] = (), syntax: Syntax = Syntax.FULL
+) -> DataFrame:
+    """Each distinct row of ``terms`` with every ``concept_id`` that meets all its best clauses."""
+    word_key = [*scope, "word"]
+    probes = materialize(_probes(terms, postings.pieces, scope, syntax), total=F.sum("rows"))
+    listed = salted_join(
         probes.drop("rows"),
-        _words(use_all_cores(texts, "concept_id"), scope),
+        postings.words,
         word_key,
         right_sizes=probes.select(*word_key, "rows").distinct(),
+        at_most=measures(probes)["total"] or 0,
     )
-    # A text may hold the piece in several words. Only the first of them counts.
-    text, word = "' ' || _text || ' '", "' ' || _word || ' '"
-    first_holder = F.expr(f"_piece = '' OR instr({text}, _piece) >= instr({text}, {word})")
     return (
-        candidates.join(texts.drop(*scope), "concept_id")
-        .where(first_holder & contains_term(F.col("_text"), F.col("term"), F.col("_pattern")))
-        .drop("_piece", "_word", "_pattern", "_text")
+        listed.groupBy(*terms.columns, "_pattern", "_clauses", "concept_id")
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, _clause))) AS _met"))
+        .where("_met = _clauses")
+        .drop("_met", "_clauses")
     )
 
 
 def terms_within_words(terms: DataFrame, words: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The distinct rows of ``terms`` whose ``term`` occurs literally in a ``word`` of its scope."""
-    probes = _probes(terms, words.withColumnRenamed("word", "_word"), scope, Syntax.LITERAL)
-    return probes.where("contains(_word, term)").select(*terms.columns).distinct()
-
-
-def _words(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The distinct words of each concept, among them the empty word that holds the empty piece."""
-    words = "explode(array_distinct(split(_text || ' ', ' '))) AS _word"
-    return texts.selectExpr(*scope, "concept_id", words)
-
-
-def _probes(terms: DataFrame, words: DataFrame, scope: Sequence[str], syntax: Syntax) -> DataFrame:
-    """Each term with the words that hold its rarest piece, and the ``rows`` of those words."""
-    piece_key = [*scope, "_piece"]
-    pieces = materialize(_pieces(terms, syntax))
-    dictionary = use_all_cores(group_sizes(words, [*scope, "_word"]))
-    widths = f"explode(if(_word = '', array(0), {_PIECE_WIDTHS})) AS _width"
-    holders = materialize(
-        _cut(dictionary.selectExpr("*", "' ' || _word || ' ' AS _spaced", widths), "_spaced")
-        .join(pieces.select(*piece_key), piece_key, "left_semi")
-        .select(*piece_key, "_word", "rows")
-        .distinct()
-    )
-    frequencies = holders.groupBy(*piece_key).agg(F.sum("rows").alias("_frequency"))
-    # A piece that occurs nowhere is the rarest of all, and rightly leaves its term no words.
-    return (
-        pieces.join(materialize(frequencies), piece_key, "left")
+    pieces = _pieces_of_words(group_sizes(words, [*scope, "word"]))
+    probes = _probes(terms, pieces, scope, Syntax.LITERAL)
+    return probes.where("contains(word, term)").select(*terms.columns).distinct()
+
+
+def _probes(
+    terms: DataFrame, word_pieces: DataFrame, scope: Sequence[str], syntax: Syntax
+) -> DataFrame:
+    """Each term with every ``word`` that serves one of its best clauses, and that word's ``rows``."""
+    piece_key = [*scope, "piece"]
+    pieces = materialize(_pieces_of_terms(terms, syntax))
+    holders = materialize(word_pieces.join(pieces.select(*piece_key), piece_key, "left_semi"))
+    sizes = holders.groupBy(*piece_key).agg(F.expr("sum(rows) postings"), F.expr("count(*) words"))
+    worth_reading = f"""(clause, place) -> place = 0 OR _best[0].postings > {_FEW_CONCEPTS}
+        AND clause.postings <= {_MAX_POSTINGS_RATIO} * _best[0].postings"""
+    # A clause whose pieces occur nowhere is the best of all, and rightly leaves its term no words.
+    chosen = (
+        pieces.join(sizes, piece_key, "left")
+        .repartition(*terms.columns)
+        .groupBy(*terms.columns, "_run", "_start")
+        .agg(
+            F.expr("coalesce(sum(postings), 0) AS postings"),
+            F.expr("collect_set(struct(piece, words)) AS pieces"),
+        )
+        .groupBy(*terms.columns, "_run")
+        .agg(F.expr("min(struct(postings, _start, pieces)) AS _best"))
         .groupBy(*terms.columns)
-        .agg(F.expr("min(struct(coalesce(_frequency, 0), _piece))._piece AS _piece"))
+        .agg(F.expr(f"slice(sort_array(collect_list(_best)), 1, {_MAX_CLAUSES}) AS _best"))
+        .withColumn("_best", F.expr(f"filter(_best, {worth_reading})"))
         .withColumn("_pattern", term_pattern(F.col("term"), syntax))
-        .join(holders, piece_key)
+        .selectExpr("*", "size(_best) AS _clauses", "posexplode(_best.pieces) AS (_clause, pieces)")
+        .selectExpr(*terms.columns, "_pattern", "_clauses", "_clause", "inline(pieces)")
     )
+    chosen = materialize(chosen, total=F.sum("words"))
+    probes = salted_join(chosen, holders, piece_key, at_most=measures(chosen)["total"] or 0)
+    return probes.drop("piece", "words")
+
+
+def _pieces_of_words(dictionary: DataFrame) -> DataFrame:
+    """Each distinct ``piece`` of each row's ``word``."""
+    widths = f"explode(if(word = '', array(0), {_PIECE_WIDTHS})) AS _width"
+    spaced = use_all_cores(dictionary).selectExpr("*", "' ' || word || ' ' AS _spaced", widths)
+    pieces = _cut(spaced, "_spaced").where("instr(_spaced, piece) = _start")
+    return pieces.select(*dictionary.columns, "piece")
 
 
-def _pieces(terms: DataFrame, syntax: Syntax) -> DataFrame:
-    widths = f"filter({_PIECE_WIDTHS}, width -> exists(_runs, run -> length(run) >= width))"
+def _pieces_of_terms(terms: DataFrame, syntax: Syntax) -> DataFrame:
+    """Pieces with the same ``_run`` and ``_start`` are alternatives, of which a match has one."""
+    filled = "filter(_runs, run -> run != '')"
     runs = (
         terms.where(can_match(F.col("term"), syntax))
         .distinct()
-        .withColumn("_runs", literal_runs(F.col("term"), syntax))
-        .selectExpr("*", f"coalesce(array_max({widths}), 0) AS _width")
-        .selectExpr("*", "explode(array_distinct(_runs)) AS _run")
+        .withColumn("_spelling", F.explode(spellings(F.col("term"), syntax)))
+        .withColumn("_runs", literal_runs(F.col("_spelling"), syntax))
+        .withColumn("_runs", F.expr(f"if(array_max(_runs) = '', array(''), {filled})"))
+        .selectExpr("*", "posexplode_outer(_runs) AS (_run, _text)")
+        .selectExpr("*", f"filter({_PIECE_WIDTHS}, width -> width <= length(_text)) AS _widths")
+        .selectExpr("*", "coalesce(array_max(_widths), 0) AS _width")
     )
-    return _cut(runs, "_run").select(*terms.columns, "_piece")
+    return _cut(runs, "_text").select(*terms.columns, "_run", "_start", "piece").distinct()
 
 
 def _cut(rows: DataFrame, text: str) -> DataFrame:
-    """Each row once for every ``_piece`` of ``text`` that is ``_width`` characters wide."""
+    """Each row once for every ``piece`` of ``text`` that is ``_width`` characters wide."""
     return (
         rows.where(f"length({text}) >= _width")
         .selectExpr("*", f"explode(sequence(1, length({text}) - _width + 1)) AS _start")
-        .selectExpr("*", f"substring({text}, _start, _width) AS _piece")
+        .selectExpr("*", f"substring({text}, _start, _width) AS piece")
     )

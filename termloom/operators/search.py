@@ -4,7 +4,7 @@ Searches with the same term and domain ask the same *question*. Each question is
 and only the final ranked rows are handed out to its searches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions import scope
@@ -13,17 +13,16 @@ from termloom.functions.parsing import parse_integer
 from termloom.functions.text import WHITE_SPACE, contains_ignoring_case, is_filled, strip
 from termloom.functions.wildcards import Syntax
 from termloom.operators.mapping import (
-    MAPPING_IDS,
     SEARCH_COLUMNS,
     STANDARD_COLUMNS,
-    describe_mappings,
     map_to_standard,
+    with_best_tier,
 )
-from termloom.operators.matching import match_term, match_terms
-from termloom.operators.skew import salted_join, top_rows
+from termloom.operators.matching import match_term, match_terms, postings_of
+from termloom.operators.skew import row_number_in, salted_join, top_rows
 from termloom.policy import Policy
 from termloom.sources.scratch import materialize
-from termloom.vocabulary import Vocabulary
+from termloom.vocabulary import Postings, Vocabulary
 
 RESULT_LIMIT = 1000
 SHORTEST_NAME_LIMIT = 75
@@ -33,6 +32,11 @@ MIN_TERM_LENGTH = 2
 QUESTION = ("domain", "term", "term_length")
 RESULT_COLUMNS = ("search_id", "position", *SEARCH_COLUMNS)
 
+# The name under which the postings of the searchable concepts are stored.
+POSTINGS = "search"
+
+_FEATURES = ("exact_id", "exact_code", "length_gap")
+
 
 def concept_searches(search_log: DataFrame, *keep: str) -> DataFrame:
     """Each answerable concept search once: its id, its question and the ``keep`` columns."""
@@ -55,8 +59,30 @@ def answer_questions(
     syntax: Syntax = Syntax.FULL,
 ) -> DataFrame:
     """The ranked results of every distinct question among ``searches``."""
-    hits = match_terms(searches.select(*QUESTION), searchable(vocabulary), ["domain"], syntax)
-    return _rank(hits, vocabulary, limit)
+    return _rank(leading_hits(_hits(searches, vocabulary, syntax), limit), vocabulary, limit)
+
+
+def search_postings(vocabulary: Vocabulary) -> Postings:
+    """The postings of the searchable concepts, by domain."""
+    return postings_of(searchable(vocabulary), ["domain"])
+
+
+def leading_hits(hits: DataFrame, limit: int) -> DataFrame:
+    """The hits that can have a row among the first ``limit`` of their question, with sort keys.
+
+    A hit has at least one row in its ``best_tier``. So the rows of a hit that ``limit`` others
+    precede in that order come too late, and it need not be mapped or even leave its task.
+    """
+    scored = hits.select(
+        *QUESTION,
+        "concept_id",
+        "best_tier",
+        parse_integer(F.col("term")).eqNullSafe(F.col("concept_id")).alias("exact_id"),
+        F.expr("term = lower(concept_code) AS exact_code"),
+        F.expr("abs(term_length - length(rtrim(concept_name))) AS length_gap"),
+        F.expr("lower(concept_name) AS name_key"),
+    )
+    return top_rows(scored, QUESTION, _order("best_tier", "concept_id"), limit).drop("position")
 
 
 def per_search(searches: DataFrame, answers: DataFrame) -> DataFrame:
@@ -91,10 +117,10 @@ def search_one(
     known = vocabulary.policy.domain_vocabularies
     domains = [name for name in known if name.lower() == domain.lower()]
     concepts = searchable(vocabulary).where(F.col("domain_id").isin(domains))
-    hits = match_term(concepts, term, syntax).withColumns(
+    hits = with_best_tier(match_term(concepts, term, syntax), vocabulary).withColumns(
         {"term": F.lower(F.lit(term)), "term_length": F.lit(len(term))}
     )
-    return _rank(hits, vocabulary, limit).select("position", *SEARCH_COLUMNS)
+    return _rank(leading_hits(hits, limit), vocabulary, limit).select("position", *SEARCH_COLUMNS)
 
 
 def refine_results(results: DataFrame) -> DataFrame:
@@ -171,29 +197,22 @@ def _checked_searches(search_log: DataFrame) -> DataFrame:
     )
 
 
-def _rank(hits: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
-    """Exact ids and codes first, then mapped concepts, then names about as long as the term.
+def _hits(searches: DataFrame, vocabulary: Vocabulary, syntax: Syntax) -> DataFrame:
+    postings = vocabulary.stored_postings(POSTINGS) or search_postings(vocabulary)
+    concepts = with_best_tier(searchable(vocabulary), vocabulary)
+    return match_terms(searches.select(*QUESTION), concepts, ["domain"], syntax, postings)
 
-    Hits are sorted with nothing but their sort keys. Only those that make the cut get their texts.
-    """
-    exact_id = parse_integer(F.col("term")).eqNullSafe(F.col("searched_concept_id"))
-    scored = map_to_standard(hits, vocabulary, *QUESTION).select(
-        *QUESTION,
-        *MAPPING_IDS,
-        exact_id.alias("exact_id"),
-        F.expr("term = lower(searched_code) AS exact_code"),
-        F.expr("abs(term_length - length(rtrim(search_result))) AS length_gap"),
-        F.expr("lower(search_result) AS name_key"),
-    )
-    order = [
-        F.desc("exact_id"),
-        F.desc("exact_code"),
-        "tier",
-        "length_gap",
-        "name_key",
-        "searched_concept_id",
-        "std_concept_id",
-    ]
-    best = top_rows(scored, QUESTION, order, limit)
-    ranking = ("position", "exact_id", "exact_code", "length_gap")
-    return describe_mappings(best, vocabulary, *QUESTION, *ranking, "domain_id")
+
+def _order(tier: str, *ids: str) -> list[Column | str]:
+    """Exact ids and codes first, then mapped concepts, then names about as long as the term."""
+    return [F.desc("exact_id"), F.desc("exact_code"), tier, "length_gap", "name_key", *ids]
+
+
+def _rank(leading: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
+    """Give :func:`leading_hits` their texts and mappings, and number the rows that result."""
+    described = leading.join(vocabulary.concept, "concept_id")
+    rows = map_to_standard(described, vocabulary, *QUESTION, *_FEATURES, "name_key", "domain_id")
+    position = row_number_in(QUESTION, _order("tier", "searched_concept_id", "std_concept_id"))
+    # A question has few rows left. Written like this, the cut adds no sort before the shuffle.
+    kept = rows.withColumn("position", position).where(F.col("position") - limit <= 0)
+    return kept.drop("name_key")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.functions.wildcards import Syntax
 from termloom.operators import labs, results, rollups, traversal
 from termloom.operators.requests import rejected_requests
+from termloom.plans.postings import indexed
 from termloom.sources.catalog import Catalog
 from termloom.sources.release import read_rollup_files
 
@@ -22,10 +23,14 @@ def find_lab_tests(
     return labs.search_one_term(Catalog(spark, data_dir).vocabulary(), term, syntax)
 
 
-def search_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged lab search term with its tests, their attributes and panel counts."""
+def search_lab_tests(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Answer every logged lab search term with its tests, their attributes and panel counts.
+
+    Unless ``data_dir`` has the postings of the tests, they are kept in ``index_dir`` for next time.
+    """
     tables = Catalog(spark, data_dir)
-    return labs.search_lab_tests(labs.lab_searches(tables["search_log"]), tables.vocabulary())
+    vocabulary = indexed(tables, index_dir, labs.POSTINGS)
+    return labs.search_lab_tests(labs.lab_searches(tables["search_log"]), vocabulary)
 
 
 def sort_lab_results(

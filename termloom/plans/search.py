@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.wildcards import Syntax
 from termloom.operators import results, search, spelling
+from termloom.plans.postings import indexed
 from termloom.sources.catalog import Catalog
 
 
@@ -28,11 +29,13 @@ def search_concepts(
 ) -> DataFrame:
     """Answer every logged concept search with its ranked hits and their standard concepts.
 
-    With ``output_dir``, the results and the refused searches are also stored.
+    With ``output_dir``, the results and the refused searches are also stored. So are the postings
+    of the concepts, unless ``data_dir`` has them, and the next run there uses them again.
     """
     tables = Catalog(spark, data_dir)
     searches = search.concept_searches(tables["search_log"])
-    found = search.search_concepts(searches, tables.vocabulary(), limit, syntax)
+    vocabulary = indexed(tables, output_dir, search.POSTINGS)
+    found = search.search_concepts(searches, vocabulary, limit, syntax)
     found = found.select(*search.RESULT_COLUMNS)
     if output_dir is None:
         return found

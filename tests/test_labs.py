@@ -4,7 +4,7 @@ import pytest
 
 from termloom import Catalog
 from termloom.plans import labs
-from termloom.plans.workflows import labtest_workflow
+from termloom.plans.workflows import lab_cart_items, labtest_workflow
 from tests.builders import concept, edge, lists_by, request, rows_of, search
 
 PANEL = "Contained in panel"
@@ -147,3 +147,15 @@ def test_rollups_can_come_from_json_files(spark, tmp_path):
     (tmp_path / "lab_rollups" / "rollup_scale_type.json").write_text(json.dumps(SCALES, indent=2))
     loaded = labs.load_lab_rollups(spark, str(tmp_path))
     assert rows_of(loaded) == [("scale", "Qn", "Quantitative", None)]
+
+
+def test_a_cart_gets_its_tests_in_the_order_of_the_searches_and_then_their_panels(spark, tables):
+    asked = {"kind": "lab", "filters": {"text": ""}, "cart_id": 7}
+    log = [search(1, "fluids", **asked), search(2, "zinc", **asked)]
+    log.append(search(3, "assay", kind="lab", cart_id=7))
+    items = lab_cart_items(spark, tables(**LABS, search_log=log))
+    assert rows_of(items, "position", "hierarchy_concept_id", "root_term", "picked_as") == [
+        (1, 2, "zinc in fluids", "Lab Test"),
+        (2, 1, "Zinc in serum", "Lab Test"),
+        (3, 4, "Metals", "Panel"),
+    ]

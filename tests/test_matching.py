@@ -1,21 +1,90 @@
-"""Terms made of very short pieces still meet only a few concepts."""
+"""Terms meet few concepts, stored postings are used again, and hits are cut before mapping."""
+
+import pytest
 
 from termloom import Catalog
 from termloom.operators import matching
-from tests.builders import concept, rows_of
+from termloom.operators import search as searching
+from termloom.plans import labs
+from termloom.plans.postings import index_concepts
+from termloom.plans.search import search_concepts
+from tests.builders import concept, edge, lists_by, plan_of, rows_of, search, source_code
+from tests.oracle import assert_as_defined, defined_rows
+
+
+@pytest.fixture
+def candidates_of(spark, tables):
+    """Gives the concepts that each term is tested against, and checks that all of them match."""
+
+    def find(names, *terms):
+        concepts = Catalog(spark, tables(concept=[concept(*pair) for pair in names]))["concept"]
+        terms = spark.sql("SELECT explode(split(:terms, ',')) AS term", {"terms": ",".join(terms)})
+        postings = matching.postings_of(concepts)
+        met = rows_of(matching.candidates(terms, postings), "term", "concept_id")
+        assert rows_of(matching.match_terms(terms, concepts), "term", "concept_id") == met
+        return met
+
+    return find
+
+
+def test_short_pieces_select_few_candidates(candidates_of):
+    names = [*((n, "abc cab bad") for n in range(1, 200)), (200, "a b c x-y-z")]
+    found = candidates_of(names, "a b c", "x%y%z", "x_y_z", "[abc")
+    assert found == [("a b c", 200), ("x%y%z", 200), ("x_y_z", 200)]
+
+
+def test_brackets_select_the_union_of_their_spellings(candidates_of):
+    names = [*((n, "abcdef") for n in range(10, 200)), (1, "lace"), (2, "bdf"), (3, "βγ")]
+    found = candidates_of(names, "[ab][cd][ef]", "[α-δ][α-δ]", "[k-m]a[^x]", "[c-a]bc")
+    assert found == [("[ab][cd][ef]", 1), ("[ab][cd][ef]", 2), ("[k-m]a[^x]", 1), ("[α-δ][α-δ]", 3)]
+
+
+def test_common_words_select_the_intersection_of_their_postings(candidates_of):
+    names = [(n, ["acute rash", "chronic gout"][n % 2]) for n in range(1, 200)]
+    assert candidates_of([*names, (200, "acute gout")], "acute gout") == [("acute gout", 200)]
+
+
+def test_a_second_search_uses_the_stored_postings(spark, data_root, tmp_path, written):
+    folder, kept = str(data_root / "sf0.001"), str(tmp_path)
+    search_concepts(spark, folder, kept)
+    labs.search_lab_tests(spark, folder, kept)
+    stored = [Catalog(spark, kept).paths(f"{name}_words") for name in ("search", "lab")]
+    written.clear()
+    for job in (search_concepts, labs.search_lab_tests):
+        assert_as_defined(job(spark, folder, kept).toArrow(), job.__name__, folder)
+    plans = "".join(map(plan_of, written))
+    assert "search_pieces" in plans and "lab_pieces" in plans and "_spaced" not in plans
+    assert [Catalog(spark, kept).paths(f"{name}_words") for name in ("search", "lab")] == stored
+
+
+def test_postings_of_other_concepts_are_not_used(spark, tables):
+    folder = tables(concept=[concept(1, "gout")], search_log=[search(1, "gout")])
+    assert rows_of(index_concepts(spark, folder, folder)) == [("search", 1, 3)]
+    catalog = Catalog(spark, folder)
+    assert catalog.vocabulary().stored_postings("search")
+    catalog.publish("concept", Catalog(spark, tables(concept=[concept(2, "gouty")]))["concept"])
+    assert catalog.vocabulary().stored_postings("search") is None
+    assert rows_of(search_concepts(spark, folder), "searched_concept_id") == [(2,)]
 
 
-def test_short_pieces_select_few_candidates(spark, tables, monkeypatch):
-    concepts = [concept(n, "abc cab bad") for n in range(1, 200)] + [concept(200, "a b c x-y-z")]
-    terms = spark.sql("SELECT explode(array('a b c', 'x%y%z', 'x_y_z', '[abc')) AS term")
-    joined, salted_join = [], matching.salted_join
+def test_a_broad_term_maps_only_the_hits_that_can_make_the_cut(spark, tables, monkeypatch):
+    """A third of the codes has two standard targets, a third a poor one, and a third none."""
+    codes = [source_code(n, "gout" + "y" * (n % 7)) for n in range(10, 4000)]
+    edges = [edge(n, target) for n in range(10, 4000) for target in [(1, 2, 3), (3,), ()][n % 3]]
+    folder = tables(
+        concept=[concept(1, "gout"), concept(2), source_code(3), *codes],
+        concept_relationship=edges,
+        search_log=[search(1, "gout")],
+    )
+    mapped, map_to_standard = [], searching.map_to_standard
 
-    def recording_join(*arguments, **options):
-        joined.append(salted_join(*arguments, **options))
-        return joined[-1]
+    def recording_map(hits, *others):
+        mapped.append(hits.count())
+        return map_to_standard(hits, *others)
 
-    monkeypatch.setattr(matching, "salted_join", recording_join)
-    found = matching.match_terms(terms, Catalog(spark, tables(concept=concepts))["concept"])
-    expected = [("a b c", 200), ("x%y%z", 200), ("x_y_z", 200)]
-    assert rows_of(found, "term", "concept_id") == expected
-    assert rows_of(joined[0], "term", "concept_id") == expected
+    monkeypatch.setattr(searching, "map_to_standard", recording_map)
+    found = search_concepts(spark, folder)
+    assert mapped == [1000] and rows_of(found) == sorted(defined_rows("search_concepts", folder))
+    assert lists_by(search_concepts(spark, folder, limit=3), "search_id", "std_concept_id") == {
+        1: [1, 2, 1]
+    }
