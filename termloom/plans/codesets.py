@@ -4,9 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import codesets, exports, refine, results
+from termloom.operators import assembly, codesets, expansion, exports, refine, refresh, results
 from termloom.operators.requests import HIERARCHICAL, rejected_requests
+from termloom.plans.ingest import merge_release
 from termloom.sources.catalog import Catalog
+from termloom.sources.release import RELEASE_FILES, Release
+from termloom.vocabulary import Vocabulary
+
+_CODE_SETS, _EXPANSIONS = "code_sets", "root_expansions"
 
 
 def build_code_set(
@@ -44,12 +49,50 @@ def build_code_sets(
     The vocabulary is read from ``vocabulary_dir`` if it is not in ``data_dir``. Sets, rejected
     requests and outcomes replace those of an earlier run together, so no set is stored twice.
     """
-    requests = Catalog(spark, data_dir)["build_requests"]
-    vocabulary = Catalog(spark, vocabulary_dir or data_dir).vocabulary()
-    with Catalog.for_output(spark, output_dir).commit() as commit:
-        commit.replace("rejected_requests", rejected_requests(requests))
-        code_sets = commit.replace("code_sets", codesets.build_all(requests, vocabulary))
-        return commit.replace("build_outcomes", codesets.build_outcomes(requests, code_sets))
+    source, output = Catalog(spark, vocabulary_dir or data_dir), Catalog.for_output(spark, output_dir)
+    return _store_builds(Catalog(spark, data_dir), source, output)
+
+
+def refresh_code_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vocabulary_dir: str | None = None,
+    update_dir: str | None = None,
+    quoting: str = "toggle",
+) -> DataFrame:
+    """Merge a release into the vocabulary, carry it through the code sets and list what changes.
+
+    The vocabulary and the release are read from their own folders if they are not in ``data_dir``.
+    The output folder's ``code_sets`` are built first unless they fit the requests and the
+    vocabulary. Then only the roots that the release can affect are expanded again. The merged
+    tables and the refreshed sets are published together, and a rerun lists the same changes.
+    """
+    requested, release = Catalog(spark, data_dir), Release(spark, update_dir or data_dir)
+    tables = Catalog.for_update(spark, vocabulary_dir or data_dir, output_dir)
+    if tables.mark(_CODE_SETS) != _edition(requested, tables):
+        _store_builds(requested, tables, tables)
+    delivery = f"{release.fingerprint()}:{quoting}"
+    if tables.mark("refreshed_by") == delivery:
+        return tables["code_set_changes"]
+
+    requests, old, stored = requested["build_requests"], tables.vocabulary(), tables[_CODE_SETS]
+    with tables.commit() as commit:
+        merge = merge_release(tables, commit, release, quoting)
+        new = Vocabulary({**merge.merged, "concept_attribute": old.attribute}, old.policy)
+        impact = refresh.impact_of(merge.update, old, new)
+        redone = refresh.refresh(requests, tables[_EXPANSIONS], impact, new)
+        commit.replace(_EXPANSIONS, redone.expansions)
+        untouched = stored.join(redone.requests, "set_id", "left_anti")
+        code_sets = commit.replace(_CODE_SETS, untouched.union(redone.code_sets))
+        commit.replace("build_outcomes", codesets.build_outcomes(requests, code_sets))
+        before = stored.join(redone.requests, "set_id", "left_semi")
+        changes = commit.replace("code_set_changes", refresh.differences(before, redone.code_sets))
+        commit.mark("refreshed_by", delivery)
+    # A run that stops short of this note costs the next one a full build, and nothing else.
+    with tables.commit() as commit:
+        commit.mark(_CODE_SETS, _edition(requested, tables))
+    return changes
 
 
 def build_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +129,13 @@ def attribute_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine.attribute_facets(members)
 
 
+def attribute_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the codes that each attribute filter would keep of each code set."""
+    tables = Catalog(spark, data_dir)
+    members = codesets.hierarchical_members(tables["build_requests"], tables.vocabulary())
+    return refine.attribute_value_counts(members)
+
+
 def inclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the included and excluded codes per vocabulary in each code set."""
     tables = Catalog(spark, data_dir)
@@ -116,8 +166,24 @@ def export_tsv(
 
 
 def export_sql_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every refined code set into a SQL condition for users to run on their own data."""
-    return exports.sql_predicates(refine_code_sets(spark, data_dir))
+    """Turn every refined code set into a SQL condition for users to run on their own data.
+
+    If one value cannot hold a condition, the job fails with the set's id.
+    """
+    return exports.Conditions(refine_code_sets(spark, data_dir)).values()
+
+
+def write_sql_conditions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the SQL condition of every refined code set, of any size, to ``condition_files``.
+
+    The result, stored as ``conditions``, has each file's ``path`` in that export.
+    """
+    files = exports.Conditions(refine_code_sets(spark, data_dir)).files()
+    with Catalog.for_output(spark, output_dir).commit() as commit:
+        commit.replace_files("condition_files", files)
+        return commit.replace("conditions", assembly.file_sizes(files, "set_id"))
 
 
 def export_sql_clauses(
@@ -125,3 +191,21 @@ def export_sql_clauses(
 ) -> DataFrame:
     """Give the SQL conditions as clauses of bounded length, for sets of any size."""
     return exports.sql_clauses(refine_code_sets(spark, data_dir), codes_per_clause)
+
+
+def _edition(requested: Catalog, source: Catalog) -> str:
+    """A digest of all that the code sets are built from."""
+    return requested.edition("build_requests") + source.edition(*RELEASE_FILES, "concept_attribute")
+
+
+def _store_builds(requested: Catalog, source: Catalog, output: Catalog) -> DataFrame:
+    """Store the sets, and for later refreshes their roots' expansions. Returns the outcomes."""
+    requests, vocabulary = requested["build_requests"], source.vocabulary()
+    roots = expansion.known_roots(requests, vocabulary)
+    with output.commit() as commit:
+        commit.mark(_CODE_SETS, _edition(requested, source))
+        commit.replace("rejected_requests", rejected_requests(requests))
+        children = commit.replace(_EXPANSIONS, expansion.expand(roots, vocabulary))
+        direct = codesets.build_direct(requests, vocabulary)
+        code_sets = commit.replace(_CODE_SETS, codesets.assemble(roots, children).union(direct))
+        return commit.replace("build_outcomes", codesets.build_outcomes(requests, code_sets))
