@@ -8,19 +8,28 @@ from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies, has_entries
 from termloom.operators import codesets, exports, refine
-from termloom.operators.requests import HIERARCHICAL, rejected_requests, single_request
+from termloom.operators.requests import (
+    HIERARCHICAL,
+    refinements,
+    rejected_requests,
+    request_digest,
+    single_request,
+)
 from termloom.plans import DEFAULT_JOB_TIME, store
 from termloom.sources.catalog import Catalog
 from termloom.sources.scratch import materialize
 
+_DELIVERIES = "deliveries"
+
 
 def deliver_code_sets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build, refine, export and save every request, and say what was delivered for each.
 
-    Each set gets a folder with its tab-separated text and its SQL condition, which the table
-    ``deliveries`` names. Everything is published together, so no set is ever partly delivered.
+    Each set gets a folder with its tab-separated text and its SQL condition, whatever their size.
+    The table ``deliveries`` names it, and keeps the sets of earlier runs that are not requested
+    again. Everything is published together, so no set is ever partly delivered.
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
     return _deliver(tables["build_requests"], tables).drop("folder")
@@ -31,32 +40,49 @@ def deliver_code_set(
     data_dir: str,
     concept_ids: Sequence[int],
     output_dir: str,
-    set_id: int = 0,
+    set_id: int | None = None,
     name: str | None = None,
     user_id: str | None = None,
     build_type: str = HIERARCHICAL,
     combo_filter: str = "ALL",
     vocabularies: Sequence[str] = (),
+    attribute: str | None = None,
+    excluded: Sequence[str] = (),
+    description: str | None = None,
     now: datetime = DEFAULT_JOB_TIME,
 ) -> DataFrame:
-    """Build one code set and export it, and save it too if it has a name and an owner."""
-    details = {"set_id": set_id, "code_set_name": name, "user_id": user_id}
-    details |= {"vocabularies": list(vocabularies), "requested_at": now.isoformat()}
-    request = single_request(spark, concept_ids, build_type, combo_filter, **details)
-    return _deliver(request, Catalog.for_update(spark, data_dir, output_dir))
+    """Build one code set and export it, and save it too if it has a name and an owner.
+
+    ``attribute`` is written NAME=VALUE, and each ``excluded`` code VOCABULARY:CODE. Without a
+    ``set_id``, the set gets a new one, or the one it got when the same request was delivered.
+    """
+    details = {"code_set_name": name, "user_id": user_id, "description": description}
+    details |= {"requested_at": now.isoformat(), **refinements(vocabularies, attribute, excluded)}
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    if set_id is None:
+        request = single_request(spark, concept_ids, build_type, combo_filter, **details)
+        set_id = _id_for(request, tables)
+    request = single_request(spark, concept_ids, build_type, combo_filter, set_id=set_id, **details)
+    return _deliver(request, tables)
+
+
+def _id_for(request: DataFrame, tables: Catalog) -> int:
+    if _DELIVERIES in tables:
+        same = tables[_DELIVERIES].join(request.select(request_digest()), "digest")
+        if (earlier := same.agg(F.min("set_id")).first()[0]) is not None:
+            return earlier
+    return store.last_id(tables) + 1
 
 
 def _deliver(requests: DataFrame, tables: Catalog) -> DataFrame:
     built = materialize(codesets.build_all(requests, tables.vocabulary()))
     kept = materialize(refine.refine_code_sets(built, requests))
-    conditions = exports.sql_predicates(kept).dropna().selectExpr(
-        "set_id", "format_string('codeset_%d/condition.sql', set_id) AS path", "predicate AS text"
-    )
-    files = materialize(exports.tsv_files(exports.tsv_lines(kept)).unionByName(conditions))
+    lines = exports.tsv_files(exports.tsv_lines(kept))
+    files = materialize(lines.unionByName(exports.Conditions(kept).files()))
     # The files end in a line feed, which does not count as part of the text.
     sizes = files.groupBy("set_id").agg(
         F.expr("sum(octet_length(text)) FILTER (WHERE path LIKE '%.txt') - 1 AS tsv_bytes"),
-        F.expr("sum(octet_length(text)) FILTER (WHERE path LIKE '%.sql') AS sql_bytes"),
+        F.expr("sum(octet_length(text)) FILTER (WHERE path NOT LIKE '%.txt') AS sql_bytes"),
     )
     counts = [rows.groupBy("set_id").count() for rows in (built, kept)]
     rules = {
@@ -69,18 +95,31 @@ def _deliver(requests: DataFrame, tables: Catalog) -> DataFrame:
     checked = store.check_requests(tables, requests.join(earlier, "set_id", "left_anti"))
 
     with tables.commit() as commit:
-        commit.replace("rejected_requests", rejected_requests(requests))
-        export = commit.replace_files("delivered_files", files)
+        commit.upsert("rejected_requests", rejected_requests(requests), ["set_id"], requests)
+        export = commit.replace_files("delivered_files", files, _still_needed(tables, requests))
         saved = earlier.union(store.add_built_sets(tables, commit, checked, kept).select("id"))
-        folder = F.format_string("%s/codeset_%d", F.lit(export), "set_id")
-        report = (
+        folder = F.when(F.col("kept") > 0, F.format_string("%s/codeset_%d", F.lit(export), "set_id"))
+        report = materialize(
             requests.join(counts[0].toDF("set_id", "built"), "set_id", "left")
             .join(counts[1].toDF("set_id", "kept"), "set_id", "left")
             .join(sizes, "set_id", "left")
             .join(saved.withColumn("saved", F.lit(True)), "set_id", "left")
             .fillna({"built": 0, "kept": 0, "saved": False})
             .withColumn("status", first_that_applies(rules, "exported"))
-            .select("set_id", "status", "built", "kept", "tsv_bytes", "sql_bytes", "saved")
-            .withColumn("folder", F.when(F.col("kept") > 0, folder))
+            .select(
+                *("set_id", "status", "built", "kept", "tsv_bytes", "sql_bytes", "saved"),
+                folder.alias("folder"),
+                request_digest(),
+            )
         )
-        return commit.replace("deliveries", report)
+        commit.upsert(_DELIVERIES, report, ["set_id"])
+    return report.drop("digest")
+
+
+def _still_needed(tables: Catalog, requests: DataFrame) -> list[str]:
+    """The names of the earlier runs' export folders that hold a set which stays as it is."""
+    if _DELIVERIES not in tables:
+        return []
+    staying = tables[_DELIVERIES].join(requests, "set_id", "left_anti").where("folder IS NOT NULL")
+    runs = staying.selectExpr("split_part(folder, '/', -2)").distinct()
+    return [name for (name,) in runs.collect()]

@@ -1,11 +1,12 @@
 """Whole workflows, chains of jobs and reruns on one small, hand-worked vocabulary."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from termloom import Catalog
-from termloom.operators.skew import MAX_VALUE_BYTES
+from termloom.operators.assembly import MAX_VALUE_BYTES, ValueTooLarge
 from termloom.plans import accounts, codesets, delivery, hierarchy, records, saved_sets, workflows
 from termloom.plans import search as searching
 from termloom.plans import vocabulary as vocabulary_jobs
@@ -129,7 +130,7 @@ def test_a_code_is_frequent_by_its_share_of_its_own_vocabulary(spark, tables):
     ]
 
 
-def test_a_list_too_long_for_one_value_is_null_and_the_others_are_whole(spark, tables):
+def test_a_list_is_whole_or_is_refused_by_name(spark, tables):
     session = spark.newSession()
     session.conf.set(MAX_VALUE_BYTES, "200")
     attributes = [("grade", "high"), ("grade", "High"), ("grade", "high"), ("site", "")]
@@ -150,10 +151,15 @@ def test_a_list_too_long_for_one_value_is_null_and_the_others_are_whole(spark, t
             b.action(3, "cart_clear", cart_id=3),
         ],
     )
-    expected = [(1, "grade", ["High", "high"]), (1, "note", None), (1, "site", [])]
-    assert rows_of(codesets.attribute_facets(session, folder)) == expected
+    notes = ["x" * 150, "y" * 150]
+    expected = [(1, "grade", ["High", "high"]), (1, "note", notes), (1, "site", [])]
+    assert rows_of(codesets.attribute_facets(spark, folder)) == expected
+    with pytest.raises(ValueTooLarge, match=r"for set_id 1, concept_attribute 'note' \(332 bytes\):"):
+        codesets.attribute_facets(session, folder)
+    counts = rows_of(codesets.attribute_value_counts(session, folder), "value", "codes")
+    assert counts == [("High", 1), ("high", 2), *((note, 1) for note in notes)]
     carts = stream_cart_state(session, folder)
-    assert rows_of(carts, "cart_id", "concept_ids") == [(1, [2, 1]), (2, None), (3, [])]
+    assert rows_of(carts, "cart_id", "concept_ids") == [(1, [2, 1]), (2, ids), (3, [])]
 
 
 def test_deleting_continues_from_what_saving_left(spark, folder, tmp_path):
@@ -182,6 +188,26 @@ def test_one_request_is_exported_and_saved_once(spark, folder, tmp_path):
     assert rows_of(Catalog(spark, tmp_path)["saved_code_sets"], "id") == [(1,), (3,), (20,)]
 
 
+def test_single_deliveries_get_ids_of_their_own_and_all_stay_current(spark, folder, tmp_path):
+    def deliver(**choices):
+        report = delivery.deliver_code_set(spark, folder, [1], tmp_path, user_id="ann", **choices)
+        return report.select("set_id", "kept", "saved").first()
+
+    trimmed = {"name": "trimmed", "excluded": ["ICD10CM:c11"], "description": "no toes"}
+    assert deliver(**trimmed) == (9, 1, True)
+    assert deliver(name="whole") == (10, 2, True)
+    assert deliver(name="graded", attribute="grade=high") == (11, 0, False)
+    assert deliver(**trimmed) == (9, 1, True)
+
+    output = Catalog(spark, tmp_path)
+    saved = rows_of(output["saved_code_sets"].where("id > 3"), "id", "description")
+    assert saved == [(9, "no toes"), (10, "Saved on 2026-01-01")]
+    assert rows_of(output["refused_saves"], "set_id", "reason") == [(11, "no_members")]
+    in_use = {str(Path(path).parent) for (path,) in rows_of(output["deliveries"].dropna(), "folder")}
+    assert in_use == set(output.paths("delivered_files")) and len(in_use) == 2
+    assert in_use.isdisjoint(output.superseded_paths())
+
+
 def test_a_set_too_large_for_one_value_is_reported_and_the_others_saved(spark, tables, tmp_path):
     session = spark.newSession()
     session.conf.set(MAX_VALUE_BYTES, "500")
@@ -194,6 +220,9 @@ def test_a_set_too_large_for_one_value_is_reported_and_the_others_saved(spark, t
     assert rows_of(saved_sets.save_code_sets(session, folder, str(tmp_path)), "id") == [(1,)]
     refused = Catalog(spark, tmp_path)["refused_saves"]
     assert rows_of(refused, "set_id", "reason") == [(2, "too_large")]
+    (export,) = Catalog(spark, tmp_path).paths("oversized_sets")
+    members = json.loads(Path(export, "2.json").read_text())
+    assert [member["hierarchy_concept_id"] for member in members] == list(range(1, 10))
 
 
 def test_a_refused_change_stays_refused_and_goes_with_its_user(spark, tables):
