@@ -3,9 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators import (
+    assembly,
     codesets,
+    crosswalk,
     exports,
     members,
     refine,
@@ -18,13 +21,14 @@ from termloom.operators import (
 from termloom.plans import DEFAULT_JOB_TIME, store
 from termloom.plans.store import SAVED
 from termloom.sources.catalog import Catalog
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import materialize, run_all
 
 
 def save_code_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add each named request's refined code set to the saved sets, and return the added rows.
 
-    Other requests go to ``refused_saves`` with their reason. A rerun finds their ids taken.
+    Other requests go to ``refused_saves`` with their reason. A rerun finds their ids taken. A set
+    that is 'too_large' for a row has its members written to the export ``oversized_sets``.
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
     checked = store.check_requests(tables, tables["build_requests"])
@@ -50,7 +54,8 @@ def maintain_saved_sets(
     with tables.commit() as commit:
         store.add_umls_sets(tables, commit, now)
     with tables.commit() as commit:
-        remaining = store.delete_sets(tables, commit)
+        store.delete_sets(tables, commit)
+    remaining = tables[SAVED]
     return (
         saved_sets.list_saved_sets(remaining)
         .join(store.origins(tables), "id", "left")
@@ -131,8 +136,8 @@ def delete_code_sets(
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
     with tables.commit() as commit:
-        remaining = store.delete_sets(tables, commit)
-    return remaining.select(
+        store.delete_sets(tables, commit)
+    return tables[SAVED].select(
         "id", "user_id", "code_set_name", "total_concepts", "source_type", "created_at"
     )
 
@@ -143,16 +148,29 @@ def export_saved_report(
     output_dir: str | None = None,
     now: datetime = DEFAULT_JOB_TIME,
 ) -> DataFrame:
-    """Write a text report of every saved set to the export ``report_files``, and return them.
+    """Write a text report of every saved set as write_saved_reports does, and return the texts.
+
+    If one value cannot hold a report, all files are still complete, and the job then fails with
+    the set's id.
+    """
+    reports = exports.Reports(Catalog(spark, data_dir)[SAVED], now)
+    _write_reports(reports, Catalog.for_output(spark, output_dir))
+    return reports.values()
+
+
+def write_saved_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = DEFAULT_JOB_TIME,
+) -> DataFrame:
+    """Write a text report of every saved set, of any size, to the export ``report_files``.
 
     A file is named by the set's id and the first 200 characters of its name, since file systems
-    limit names. The table ``reports`` has each file's ``path`` in the export.
+    limit names. The result, stored as ``reports``, has each file's ``path`` in the export.
     """
-    reports = exports.saved_set_reports(Catalog(spark, data_dir)[SAVED], now)
-    with Catalog.for_output(spark, output_dir).commit() as commit:
-        reports = commit.replace("reports", reports.withColumn("path", exports.report_path()))
-        commit.replace_files("report_files", reports.selectExpr("path", "report AS text").dropna())
-    return reports.drop("path")
+    reports = exports.Reports(Catalog(spark, data_dir)[SAVED], now)
+    return _write_reports(reports, Catalog.for_output(spark, output_dir))
 
 
 def recover_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,17 +192,47 @@ def migrate_saved_sets(
 ) -> DataFrame:
     """Refresh the members of all saved sets and add the successors of retired ones.
 
-    The new sets go to ``migrated_code_sets`` and the others to ``skipped_migrations``.
+    The new sets go to ``migrated_code_sets`` and the others to ``skipped_migrations``. A set that
+    grows 'too_large' for a row has its members written to the export ``oversized_migrations``.
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
     migrated = materialize(upkeep.migrate(tables[SAVED], tables.vocabulary()))
-    sets = materialize(upkeep.in_stored_form(migrated, tables[SAVED]))
+    arrays = upkeep.member_arrays(migrated)
+    sets = materialize(upkeep.in_stored_form(arrays.values, tables[SAVED]))
     with tables.commit() as commit:
+        store.keep_overflow(commit, "oversized_migrations", arrays)
         commit.replace("migrated_code_sets", sets.where("reason IS NULL").drop("reason"))
         commit.replace("skipped_migrations", sets.select("id", "reason").dropna())
     return migrated.drop("root_term", "domain_id")
 
 
+def convert_umls_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Resolve the codes of every saved UMLS set to concepts, and show what became of each.
+
+    The sets go to ``converted_code_sets`` in the form of OMOP sets, which can be rebuilt, migrated
+    and applied to records. Those that give no concept go to ``skipped_conversions``.
+    """
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    saved = tables[SAVED].where("source_type = 'UMLS'")
+    resolved = materialize(crosswalk.resolve_umls_members(saved, tables.vocabulary()))
+    arrays = upkeep.member_arrays(resolved.where("status = 'converted'"))
+    relabelled = saved.withColumn("source_type", F.lit("OMOP"))
+    sets = materialize(upkeep.in_stored_form(arrays.values, relabelled))
+    readable = resolved.selectExpr("id", "true AS readable").distinct()
+    skipped = sets.where("reason IS NOT NULL").join(readable, "id", "left")
+    reason = "if(readable AND reason = 'no_members', 'no_code_matched', reason) AS reason"
+    with tables.commit() as commit:
+        store.keep_overflow(commit, "oversized_conversions", arrays)
+        commit.replace("converted_code_sets", sets.where("reason IS NULL").drop("reason"))
+        commit.replace("skipped_conversions", skipped.selectExpr("id", reason))
+    return resolved.select(
+        *("id", "position", "vocabulary", "code"),
+        *("matches", "concept_id", "std_concept_ids", "status"),
+    )
+
+
 def compress_saved_sets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -201,3 +249,14 @@ def compare_saved_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_saved_sets(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Find for each saved set a nearly identical one by another user, to share the work."""
     return similarity.similar_sets(Catalog(spark, data_dir)[SAVED], threshold)
+
+
+def _write_reports(reports: exports.Reports, output: Catalog) -> DataFrame:
+    files = reports.files()
+    with output.commit() as commit:
+        listed, _ = run_all(
+            output.spark,
+            lambda: commit.replace("reports", assembly.file_sizes(files, "id", "file_name")),
+            lambda: commit.replace_files("report_files", files),
+        )
+    return listed

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import audit, drugs, mapping, traversal
+from termloom.operators import audit, crosswalk, drugs, mapping, traversal
 from termloom.sources.catalog import Catalog
 from termloom.sources.sql import query_vocabulary
 
@@ -46,6 +46,14 @@ def map_to_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalk.select(*mapping.SEARCH_COLUMNS, "tier")
 
 
+def crosswalk_vocabularies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Translate every code into its domain's other vocabularies, by the same or a broader meaning."""
+    pairs = crosswalk.crosswalk(Catalog(spark, data_dir).vocabulary())
+    return Catalog.for_output(spark, output_dir).publish("crosswalk", pairs)
+
+
 def drug_dose_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every drug its dose forms and their groups, such as oral or injectable."""
     return drugs.dose_forms(Catalog(spark, data_dir).vocabulary())
