@@ -3,8 +3,9 @@
 The paragraphs of an article share their path of tags from the root, and that path has much text and
 punctuation, in total and per block (after Wu et al., "Web News Extraction via Path Ratios", 2013).
 These four measures are fused into one score per path, smoothed so that headings and short lines
-follow the text around them, and cut at a share of the page's best score. What the markup itself
-says, by links, semantic tags and class names, weighs on the scores.
+follow the text around them, and cut at a share of the page's best score. The headline stays, and so
+do short blocks between it and the last one kept. What the markup itself says, by links, semantic
+tags and class names, weighs on the scores.
 """
 
 import math
@@ -24,7 +25,7 @@ from termloom.operators.skew import use_all_cores
 
 THRESHOLD = 0.35
 
-# Tags, and words in class names, ids and roles, that announce something other than the article.
+# Tags, and words in class names and roles, that announce something other than the article.
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar"
@@ -33,7 +34,14 @@ _FURNITURE_WORDS = frozenset(
     " notice cookie cookies consent gdpr disclaimer alert modal popup dialog"
     " ad ads advert adverts advertisement advertising banner promo sponsor sponsored"
     " form search login signup subscribe newsletter share sharing social"
-    " comment comments reply replies respond".split()
+    " comment comments reply replies respond discussion disqus".split()
+)
+# An id often names a section's topic, as in "side-effects". It counts only if it has nothing but
+# these words of layout and words of furniture, of which "discussion" is too common a topic.
+_ID_WORDS = (_FURNITURE_WORDS - {"discussion"}) | frozenset(
+    "top bottom left right main primary secondary global site page post article user content"
+    " bar box block panel area column col section container wrap wrapper inner outer slot"
+    " list links items posts buttons icons media thread".split()
 )
 # Class names such as "has-sidebar" describe a state or a topic, not the element.
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
@@ -42,7 +50,7 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
 # Gaussian weights of a block's neighbours, by distance.
 _KERNEL = {step: math.exp(-(step**2) / 8) for step in (-3, -2, -1, 1, 2, 3)}
-# How much a neighbour counts if its container is neither the same nor a parent or child.
+# How much a neighbour counts if its container is neither the same nor closely related.
 _DISTANT_CONTAINER = 0.1
 # How much text counts outside the headline's element, and outside it if that is an <article>.
 _OUTSIDE_STORY, _OUTSIDE_ARTICLE = 0.1, 0.001
@@ -70,6 +78,10 @@ class TagPath:
     link_chars: int = 0
     marks: int = 0
 
+    @property
+    def is_container(self) -> bool:
+        return self.container is self
+
     def fused_score(self) -> float:
         """The geometric mean of text and punctuation, each in total and per block."""
         return math.sqrt((self.chars - self.link_chars) * (self.marks + 1) / self.blocks)
@@ -110,7 +122,7 @@ def _select(page: Page, threshold: float) -> list[str]:
     if not eligible:
         return []
     scores = {place: path.weight * path.fused_score() for place, path in eligible.items()}
-    story = _story(page, eligible, scores)
+    story, headline = _story(page, eligible, scores)
     outside = _OUTSIDE_ARTICLE if story.tag == "article" else _OUTSIDE_STORY
 
     # A region is a container's part of one weight, inside or outside the story. It scores like its
@@ -123,14 +135,22 @@ def _select(page: Page, threshold: float) -> list[str]:
     for place, region in regions.items():
         best[region] = max(best[region], scores[place] * (1 if region[1] else outside))
     cut = threshold * max(_LEAST_BEST, *best.values())
-    return [
-        page.blocks[place].text
-        for place, region in regions.items()
-        if best[region] >= cut or _smoothed(place, regions, best) >= cut
-    ]
 
+    def passes(place: int) -> bool:
+        # Inside a story, paragraphs and the like go on in the container next door.
+        by_siblings = bool(story.parent) and place in in_story and not eligible[place].is_container
+        return best[regions[place]] >= cut or _smoothed(place, regions, best, by_siblings) >= cut
+
+    kept = set(filter(passes, regions))
+    if story.parent and (inside := kept.intersection(in_story)):
+        weight = max(eligible[place].weight for place in inside)
+        first = min(inside if headline is None else inside | {headline})
+        between = (place for place in range(first, max(inside)) if place in eligible)
+        kept.update(one for one in between if one == headline or eligible[one].weight == weight)
+    return [page.blocks[place].text for place in sorted(kept)]
 
-def _smoothed(place: int, regions: dict, scores: dict) -> float:
+
+def _smoothed(place: int, regions: dict, scores: dict, by_siblings: bool) -> float:
     """The mean score of a block's region and its neighbours', by nearness in the page and tree."""
     container, in_story, own_weight = regions[place]
     total, weights = scores[regions[place]], 1.0
@@ -138,7 +158,8 @@ def _smoothed(place: int, regions: dict, scores: dict) -> float:
         if (region := regions.get(place + step)) and region[2] == own_weight:
             other, other_in_story, _ = region
             nested = container is _enclosing(other) or other is _enclosing(container)
-            if not nested or in_story != other_in_story:
+            siblings = container is not other and _enclosing(container) is _enclosing(other)
+            if not (nested or (by_siblings and siblings)) or in_story != other_in_story:
                 weight *= _DISTANT_CONTAINER
             total, weights = total + weight * scores[region], weights + weight
     return total / weights
@@ -193,14 +214,16 @@ def _wrapper_test(page: Page) -> Callable[[Element], bool]:
 
 def _extend(parent: TagPath, element: Element, is_wrapper: bool) -> TagPath:
     """The path one step down. Digits in names are ignored, since they only number like elements."""
-    words = frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", element.names))))
-    signs = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+    words, id_words = _words(element.names), _words(element.id)
+    is_anchor = element.tag in HEADINGS or not id_words <= _ID_WORDS
+    telling = words if is_anchor else words | id_words
+    signs = (telling & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
     if parent.in_article:
         signs -= {"header"}
     weight = 0.0 if element.inert else parent.weight
     if signs and not is_wrapper:
         weight *= _IN_FURNITURE
-    step = element.tag, words, weight
+    step = element.tag, words | id_words, weight
     if step not in parent.children:
         in_article = parent.in_article or element.tag == "article"
         path = parent.children[step] = TagPath(parent, parent.container, weight, in_article)
@@ -209,10 +232,17 @@ def _extend(parent: TagPath, element: Element, is_wrapper: bool) -> TagPath:
     return parent.children[step]
 
 
-def _story(page: Page, paths: dict[int, TagPath], scores: dict[int, float]) -> Element:
+def _words(names: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names))))
+
+
+def _story(
+    page: Page, paths: dict[int, TagPath], scores: dict[int, float]
+) -> tuple[Element, int | None]:
     """The smallest element around the headline that is an <article> or has substantial text.
 
-    Without a headline, it is the <article> with the best text, or else the whole page.
+    Without a headline, it is the <article> with the best text, or else the whole page. It comes
+    with the headline's place, if there is one.
     """
 
     def prominence(place: int) -> tuple:
@@ -226,7 +256,7 @@ def _story(page: Page, paths: dict[int, TagPath], scores: dict[int, float]) -> E
     of_best = paths[max(scores, key=scores.get)].weight
     start = max((place for place in paths if paths[place].weight >= of_best), key=prominence)
     if not prominence(start)[0]:
-        return page.elements[0]
+        return page.elements[0], None
     substantial = _OUTSIDE_STORY * max(scores.values())
     is_prose = (
         scores.get(place, 0) >= substantial and block.element.tag not in HEADINGS
@@ -238,4 +268,4 @@ def _story(page: Page, paths: dict[int, TagPath], scores: dict[int, float]) -> E
         if not paths[start].in_article and prose[element.end] > prose[element.first]:
             break
         element = element.parent
-    return element
+    return element, start if page.blocks[start].element.tag in HEADINGS else None

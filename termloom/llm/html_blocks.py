@@ -49,7 +49,7 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 class Element:
     """An element that holds the page's blocks from ``first`` up to ``end``.
 
-    ``names`` has its class, id and role. ``inert`` is true for controls and hidden elements.
+    ``names`` has its class and role. ``inert`` is true for controls and hidden elements.
     """
 
     tag: str
@@ -58,6 +58,7 @@ class Element:
     parent: "Element | None"
     first: int
     end: int = 0
+    id: str = ""
 
 
 @dataclass(slots=True)
@@ -124,8 +125,9 @@ class Page:
         while self._current.tag in _ENDED_BY.get(tag, ()):
             self._close()
         self._end_block()
-        names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
+        names = " ".join(given[name] for name in ("class", "role") if name in given)
         self._current = Element(tag, names, inert, self._current, len(self.blocks))
+        self._current.id = given.get("id", "")
         self.elements.append(self._current)
         self._open[tag] += 1
 

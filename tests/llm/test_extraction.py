@@ -109,3 +109,24 @@ def test_furniture_around_an_article_without_a_headline_does_not_hide_it(spark):
     pages += [f"<p>Open daily, from nine.</p>{page}<footer>Site.</footer>" for page in pages]
     pages.append(f"<form><p>{text}</p><div class=comments>{remark}</div></form>")
     assert extracted(spark, pages) == [text] * 7
+
+
+def test_the_parts_of_an_article_stay_together_whatever_their_containers(spark):
+    chance = random.Random(7)
+    long, more, remark = (prose(chance, size).replace("\n", " ") for size in (400, 70, 40))
+    title, body = "<header><h1>Title</h1></header>", f"<div class=entry-content><p>{long}</p></div>"
+    code = "<div class=highlight><pre>x = 1</pre></div>"
+    cases = {
+        body: long,
+        f"<div class=lede>In short.</div><div class=ad>Buy.</div>{body}": f"In short. {long}",
+        f"{body}{code}{body}{code}": f"{long} x = 1 {long} x = 1",
+        f"<p>{long}<h2 id=side-effects>Effects</h2><h2 id=search>Search</h2><p>{more}": (
+            f"{long} Effects Search {more}"
+        ),
+        f"{body}<section id=social-history><p>{more}</p></section>": f"{long} {more}",
+        f"{body}<section id=discussion><p>{more}</p></section>": f"{long} {more}",
+        f"{body}<section class=discussion><p>{remark}</p></section>": long,
+        f"{body}<div id=social-links><p>{remark}</p></div><div>Filed under news</div>": long,
+    }
+    pages = [f"<article>{title}{content}</article>" for content in cases]
+    assert extracted(spark, pages) == [f"Title {text}" for text in cases.values()]
