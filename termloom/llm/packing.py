@@ -87,7 +87,11 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, and their ``ids``."""
+    """One row per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, and their ``ids``.
+
+    Null and repeated ids are listed like any other, further columns are ignored, and no pieces give
+    no rows. A sequence is bounded by its capacity, however long its documents are.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

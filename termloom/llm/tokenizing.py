@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from string import ascii_lowercase
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,9 +20,16 @@ _BLOCK_BYTES = 6 * 1024 * 1024
 _CACHED_WORDS = 800_000
 _STRINGS_PER_CALL = 256
 
+# A full stop or comma is tokenised apart from its word only after one of these letters. Others,
+# such as İ, are normalised to a letter and an accent, and that accent joins the mark.
+_PLAIN_ENDINGS = [*ascii_lowercase, *filter(str.isalpha, map(chr, range(0xC0, 0x100)))]
+_MARKS = [".", ","]
+
 # A tokenizer that gives the same ids for this text as for its words one by one takes no notice of
-# case and white space, and parts words from the full stop or comma after them.
-_PROBE = " It's 42,\tsaid  Zoë,\r\n'twas\x0ba\x0cWORD-like \u0301 Test. So: .\n"
+# case and white space, and parts each of those letters from each of those marks.
+_PROBE = " It's 42,\tsaid  Zoë,\r\n'twas\x0ba\x0cWORD-like \u0301 Test. So: .\n" + " ".join(
+    f"A{letter}{mark}" for letter in _PLAIN_ENDINGS for mark in _MARKS
+)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -113,7 +121,9 @@ def _simplify(words: pa.Array) -> pa.Array:
     """Lower-case the words that consist of letters, and set off a final full stop or comma."""
     lowered = pc.ascii_lower(words)
     stem, last = pc.utf8_slice_codeunits(lowered, 0, -1), pc.utf8_slice_codeunits(lowered, -1)
-    has_mark = pc.and_(pc.utf8_is_alpha(stem), pc.is_in(last, pa.array([".", ","])))
+    endings = pa.array([letter + mark for letter in _PLAIN_ENDINGS for mark in _MARKS])
+    ends_plainly = pc.is_in(pc.utf8_slice_codeunits(lowered, -2), endings)
+    has_mark = pc.and_(pc.utf8_is_alpha(stem), ends_plainly)
     others = pc.if_else(pc.utf8_is_alpha(words), lowered, words)
     return pc.if_else(has_mark, pc.binary_join_element_wise(stem, last, " "), others)
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
@@ -9,7 +10,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from termloom.llm.jobs import pack_sequences
 from termloom.llm.packing import assemble_sequences, pack_documents, pack_pieces
+from termloom.llm.tokenizing import _works_word_by_word
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, table
 
 PIECES = "doc_id BIGINT, length BIGINT, piece INT, rank STRING, offset STRING"
@@ -90,3 +93,21 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark):
 def test_an_empty_table_gives_no_pieces(spark):
     packed = pack_documents(documents(spark, []), tokenizer_file("word_bpe_49k.json"), 8, 1)
     assert packed.collect() == []
+
+
+def test_checksums_of_random_unicode_equal_those_of_the_tokenizers_ids(spark, tmp_path):
+    chance, tokenizer = random.Random(8), Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    assert _works_word_by_word(tokenizer)
+    blocks = [(0, 0x600), (0x1E00, 0x2200), (0xFB00, 0xFB50), (0x1D400, 0x1D440)]
+    rare = [chr(code) for first, end in blocks for code in range(first, end)]
+    common = [*"aZsİΣß..,,'  \u0301\u0307", "<|endoftext|>"]
+
+    def jumble():
+        return "".join(chance.choice(chance.choice([rare, common])) for _ in range(12))
+
+    texts = ["BİLGİ.", *(f"A{one}. {one}," for one in rare), *(jumble() for _ in range(20_000))]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = ([*one.ids, 1] for one in tokenizer.encode_batch(texts, add_special_tokens=False))
+    assert bag(pack_sequences(spark, str(tmp_path)), "doc_id", "length", "ids_crc32") == Counter(
+        (doc_id, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc_id, ids in enumerate(encoded)
+    )
