@@ -1,14 +1,16 @@
 """The jobs on generated tables: against their SQL, or by their accuracy on held-out rows."""
 
+import re
 import zlib
 from collections import Counter
 from hashlib import sha256
+from html import unescape
 
 import duckdb
 import pytest
 
 from termloom.llm import definitions, jobs
-from tests.llm.corpora import bag, documents
+from tests.llm.corpora import LONG_TEXT, bag, documents
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +21,7 @@ def folder(data_root):
 @pytest.fixture(scope="module")
 def query(folder):
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "labels", "benchmark"):
+    for name in ("documents", "embeddings", "labels", "benchmark", "pages"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return lambda statement: connection.execute(statement).fetchall()
 
@@ -66,3 +68,23 @@ def test_the_report_counts_and_digests_only_the_base_spans(spark, tmp_path):
         (1, 1, 1, 0, 0, sha256(base.encode()).hexdigest(), f"{base},phone:23:37"),
         (2, 0, 0, 0, 0, sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_extracted_articles_equal_the_text_of_the_article_element(spark, folder, query):
+    def article(html):
+        content = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        content = re.sub(r"</?(?:a|b|i|em|strong|span)\b[^>]*>", "", content)
+        return " ".join(unescape(re.sub("<[^>]*>", " ", content)).split())
+
+    pages = query("SELECT page_id, html FROM pages")
+    found = bag(jobs.extract_articles(spark, folder), "page_id", "text")
+    assert found == Counter((page_id, article(html)) for page_id, html in pages)
+
+
+@pytest.mark.parametrize("count", [3, 0])
+def test_edited_copies_are_grouped_and_no_documents_give_no_rows(spark, tmp_path, count):
+    text = LONG_TEXT[:2000]
+    rows = [(1, text), (2, text.replace("w77x", "W")), (3, text[::-1])][:count]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    groups = bag(jobs.group_edited_copies(spark, str(tmp_path)), "doc_id", "component_id")
+    assert groups == Counter([(1, 1), (2, 1), (3, 3)][:count])

@@ -2,6 +2,9 @@
 
 import math
 import random
+import re
+from collections import Counter
+from statistics import mean
 
 import pytest
 
@@ -65,3 +68,31 @@ def test_an_empty_table_teaches_no_language(spark):
     profiles = fit_language_profiles(documents(spark, []))
     assert predictions(spark, profiles, ["word"]) == [("und", 0)]
     assert predictions(spark, profiles, []) == []
+
+
+def test_predictions_equal_backing_off_word_by_word(spark):
+    def features(text, width):
+        words = re.findall(r"[^\W\d_]+", text.lower())
+        marked = [f" {word} " if width > 1 else word for word in words]
+        grams = [word[i : i + width] for word in marked for i in range(len(word) - width + 1)]
+        return grams if width else words
+
+    chance = random.Random(4)
+    corpus = {lang: prose(chance, 300, syllables) for lang, syllables in SYLLABLES.items()}
+    counts = [{lang: Counter(features(corpus[lang], n)) for lang in corpus} for n in range(6)]
+
+    def log_frequency(word, lang):
+        for width in (0, 5, 4, 3, 2, 1):
+            own, every = counts[width][lang], counts[width].values()
+            absent = 0.1 / max(map(Counter.total, every))
+            if known := [one for one in features(word, width) if any(one in c for c in every)]:
+                return mean(math.log10(own[one] / own.total() or absent) for one in known)
+        return 0
+
+    texts, expected = [prose(chance, 6, "ka lo mi sch да x q") + " ka" for _ in range(60)], []
+    for text in texts:
+        odds = {one: 10 ** mean(log_frequency(w, one) for w in features(text, 0)) for one in corpus}
+        best = max(odds, key=odds.get)
+        expected.append((best, pytest.approx(odds[best] / sum(odds.values()), rel=1e-4)))
+    learned = fit_language_profiles(documents(spark, [(0, corpus[one], one) for one in corpus]))
+    assert predictions(spark, learned, texts) == expected

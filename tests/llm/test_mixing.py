@@ -2,9 +2,13 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 
+from termloom.llm.jobs import mix_sources
 from termloom.llm.mixing import Mixture, mix_documents, plan_mix
 from tests.llm.corpora import ODD_ROWS, bag, documents, words_of
 
@@ -57,3 +61,25 @@ def test_an_empty_table_gives_an_empty_plan(spark):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Mixture((1, -1))
+
+
+def test_the_job_equals_clamping_one_source_at_a_time(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist()
+    sizes = Counter()
+    for doc in docs:
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    free, targets = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    while free:
+        source = min(free, key=lambda one: Fraction(sizes[one], free[one]))
+        left = Fraction(3, 2) * sizes.total() - sum(targets.values())
+        targets[source] = min(left * free[source] / sum(free.values()), 2 * sizes[source])
+        del free[source]
+
+    plan = mix_sources(spark, str(data_root / "sf0.01")).collect()
+    assert sorted(row[:2] for row in plan) == sorted(
+        (doc["doc_id"], len(words_of(doc["text"]))) for doc in docs
+    )
+    for source, target in targets.items():
+        own = [row for row in plan if row.source == source]
+        assert all(row.target == pytest.approx(float(target)) and row.copies <= 2 for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from termloom.llm import jobs
 from termloom.sources.scratch import materialize
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, table, words_of
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, smallest_reachable, table, words_of
 
 
 def write_corpus(spark, folder, rows, labels):
@@ -57,3 +57,18 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_deduplication_keeps_what_comparing_all_pairs_would(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    rows = docs.select("doc_id", "text").collect()
+    lists = [words_of(text) for _, text in rows]
+    sets = [{" ".join(one[i : i + 5]) for i in range(max(len(one) - 4, 1))} for one in lists]
+
+    def linked(one, other):
+        shared = len(sets[one] & sets[other])
+        return lists[one] and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared)
+
+    expected = set(smallest_reachable(rows, linked))
+    assert bag(corpus_pipeline.deduplicate(spark, docs, ""), "doc_id") == Counter(zip(expected))
+    assert len(expected) < len(rows)

@@ -1,6 +1,7 @@
 """The quality classifier by held-out accuracy. The spoiled texts are made up for the test."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +85,24 @@ def test_features_of_a_hand_worked_text():
     }
     assert {name: features[name][1] for name in expected} == pytest.approx(expected)
     assert not any(values[0] or values[2] for values in features.values())
+
+
+def test_boosting_equals_trying_every_cut_on_the_rows_themselves():
+    chance = np.random.default_rng(3)
+    values = chance.integers(0, 6, (300, 2)).astype(float)
+    labels = ((values[:, 0] > 1) ^ (values[:, 1] > 3) ^ (chance.random(300) < 0.1)).astype(int)
+    margins = np.full(300, np.log((labels.sum() + 1) / (301 - labels.sum())))
+
+    def tree(features, cuts):
+        predicted, steps = 1 / (1 + np.exp(-margins)), np.zeros(300)
+        leaves = (values[:, features] > cuts) @ 2 ** np.arange(len(features))
+        for rows in (leaves == leaf for leaf in set(leaves)):
+            curvature = (predicted * (1 - predicted))[rows].sum()
+            steps[rows] = (labels - predicted)[rows].sum() / (curvature + 1)
+        return steps @ (labels - predicted), steps
+
+    for features in [[0], [1]] * 5 + [[0, 1]] * 5:
+        trees = (tree(features, cuts) for cuts in product(range(6), repeat=len(features)))
+        margins += 0.5 * max(trees, key=lambda found: found[0])[1]
+    model = fit_additive_model(values, labels, pairs=1, cycles=5, rate=0.5)
+    assert model.probabilities(values) == pytest.approx(1 / (1 + np.exp(-margins)))

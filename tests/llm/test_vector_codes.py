@@ -41,7 +41,8 @@ def test_the_bounds_change_no_code(spark, spread, entries, rounds):
 
 def test_later_rounds_compute_few_distances(spark):
     vectors = np.random.default_rng(1).integers(-500, 500, (4000, 4)).tolist()
-    first, *_, last = compress_vectors(table(spark, enumerate(vectors), VECTORS), 2, 64, 8).distances
+    coded = compress_vectors(table(spark, enumerate(vectors), VECTORS), parts=2, rounds=8)
+    first, *_, last = coded.distances
     assert first >= 4000 * 2 * 64 and last < first / 8
 
 
@@ -59,8 +60,9 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = with_clashes(table(spark, dropped + kept[::-1], VECTORS))
     rows = rows.withColumns({name: F.lit("own") for name in ("code", "entry", "distances")})
     coded = compress_vectors(rows, parts=2, entries=2).rows
-    codes, errors, _ = by_brute_force([vector for _, vector in kept], 2, 2, 2)
-    assert bag(coded, "vec_id", "code", "error") == Counter(zip([i for i, _ in kept], codes, errors))
+    ids, vectors = zip(*kept)
+    codes, errors, _ = by_brute_force(vectors, 2, 2, 2)
+    assert bag(coded, "vec_id", "code", "error") == Counter(zip(ids, codes, errors))
     assert bag(coded, "entry", "distances", "row") == {("own", "own", "own row"): 6}
     assert set(CLASHING_NAMES) < set(coded.columns)
 
