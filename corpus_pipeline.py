@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes the session, what the stage before it kept and the folder of tables. All but the
-last return the columns of the documents.
+last return the columns of the documents, further ones included, whatever their names. Every stage
+reads texts of any length whole, and gives no rows for none.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -21,28 +22,47 @@ from termloom.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from the ``labels`` table rejects."""
+    """Drop the documents that a classifier learned from the ``labels`` table rejects.
+
+    A null text is scored as an empty one. The score depends on the text alone, so repeated rows and
+    rows without an id share the fate of their text. A score at the threshold stays.
+    """
     model = fit_quality_model(docs, Catalog(spark, sf_dir)["labels"])
     return model.keep_good(docs, jobs.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The one with the smallest id stays, and of repeated rows just one. A text that is null or has no
+    words belongs to no group and stays.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks that name its kind."""
+    """Replace personal data by marks that name its kind.
+
+    Every row gives one row, also a repeated one or one without an id. Null and empty texts stay as
+    they are.
+    """
     return redact_personal_data(docs, bootstrap_span_model(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share. Repeats keep their id."""
+    """Repeat or drop documents until each source has its share. Repeats keep their id.
+
+    Null is a source of its own. Texts without words are taken for whole epochs only, and repeated
+    rows and rows without an id are drawn one by one.
+    """
     return mix_documents(docs, jobs.MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document, repeats included, in a sequence with its token ids."""
+    """Place every piece of every document, repeats included, in a sequence with its token ids.
+
+    A null or empty text is the end id alone, and rows without an id are placed like any other.
+    """
     return pack_documents(docs, jobs.default_tokenizer(), jobs.SEQUENCE_TOKENS, jobs.END_ID)
 
 
