@@ -19,6 +19,9 @@ from termloom.sources.scratch import input_bytes, materialize, run_all
 # The share of the rows that is counted to find the frequent keys is this over their size.
 _SAMPLE_BYTES = 256 * 1024**2
 
+# A key that a thin sample has less often than this may be in it by mere chance.
+_MIN_SIGHTINGS = 32
+
 # So many of the most frequent keys are ranked in one task.
 _MAX_FREQUENT_KEYS = 100_000
 
@@ -91,7 +94,8 @@ def estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """About how many ``rows`` each common key has. It steers a plan, and never changes a result."""
     share = min(_SAMPLE_BYTES / max(input_bytes(rows), 1), 1.0)
     sample = rows.select(*keys).dropna().sample(share, seed=0)
-    return materialize(sample.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("rows")))
+    common = skew.group_sizes(sample, keys).where(F.col("rows") >= _MIN_SIGHTINGS * (1 - share))
+    return materialize(common.withColumn("rows", F.ceil(F.col("rows") / share)))
 
 
 def likely_partners(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

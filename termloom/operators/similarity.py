@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.members import concept_id_lists
-from termloom.operators.skew import row_number_in, salted_join
+from termloom.operators.skew import group_sizes, row_number_in, salted_join
 from termloom.sources.scratch import materialize
 
 # About so many of the sets with a given member are offered first, and so many times more in each
@@ -96,14 +96,19 @@ def _best_partners(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFr
     differences = " + ".join(f"bit_count(bits_{n} ^ similar_bits_{n})" for n in _BITMAP_WORDS)
     most_shared = f"least(rest, similar_rest, (both_sizes - ({differences})) DIV 2)"
     jaccard = "shared / (both_sizes - shared) AS jaccard"
-    return (
+    likely = materialize(
         pairs.withColumn("both_sizes", F.expr("size + similar_size"))
         .where(f"{is_enough(most_shared)} AND owner != similar_owner")
         .select("id", "similar_id", "both_sizes")
         .distinct()
-        .join(sets.select("id", "members"), "id")
-        .join(sets.selectExpr("id AS similar_id", "members AS similar_members"), "similar_id")
-        .withColumn("shared", F.expr("bigint(size(array_intersect(members, similar_members)))"))
+    )
+    # A set that is in many pairs has its members copied to each, which no one task should do.
+    listed = likely
+    for side in ("", "similar_"):
+        lists, key = sets.selectExpr(f"id AS {side}id", f"members AS {side}members"), [f"{side}id"]
+        listed = salted_join(listed, lists, key, left_sizes=group_sizes(likely, key))
+    return (
+        listed.selectExpr("*", "bigint(size(array_intersect(members, similar_members))) AS shared")
         .where(is_enough("shared"))
         .groupBy("id")
         .agg(F.expr(f"max(struct({jaccard}, similar_id, shared)) AS best"))
