@@ -49,20 +49,19 @@ def spellings(term: Column, syntax: Syntax) -> Column:
     if syntax != Syntax.FULL:
         return F.array(term)
 
-    def extend(starts: Column, token: Column) -> Column:
-        listed = _characters(token)
-        usable = ~token.startswith("[^") & ~F.arrays_overlap(listed, F.lit([*" %_["]))
-        choices = (
-            F.when(~token.startswith("["), F.array(token))
-            .when(usable & (F.size(starts) * F.size(listed) <= _MAX_SPELLINGS), listed)
-            .otherwise(F.lit(["_"]))
-        )
+    def listed(token: Column) -> Column:
+        known = F.when(token.startswith("[^"), F.lit(["_"]))
+        return known.when(token.startswith("["), _characters(token)).otherwise(F.array(token))
+
+    def extend(starts: Column, choices: Column) -> Column:
+        too_many = F.size(starts) * F.size(choices) > _MAX_SPELLINGS
+        ends = F.when(too_many, F.lit(["_"])).otherwise(choices)
         return F.flatten(
-            F.transform(choices, lambda end: F.transform(starts, lambda one: F.concat(one, end)))
+            F.transform(ends, lambda end: F.transform(starts, lambda one: F.concat(one, end)))
         )
 
     tokens = F.regexp_extract_all(term, F.lit(r"\[[^\]]*\]?|[^\[]+"), 0)
-    filled_in = F.aggregate(tokens, F.lit([""]).cast("array<string>"), extend)
+    filled_in = F.aggregate(F.transform(tokens, listed), F.lit([""]).cast("array<string>"), extend)
     return F.when(term.contains("["), filled_in).otherwise(F.array(term))
 
 
@@ -107,7 +106,7 @@ def _bracket_items(bracket: Column) -> Column:
 
 
 def _characters(bracket: Column) -> Column:
-    """All that a bracket lists. ``_`` stands for a range that is too wide to spell out."""
+    """All that a bracket lists. Just ``_`` if that is too much, or includes a space or wildcard."""
 
     def character(code: Column) -> Column:
         return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
@@ -122,7 +121,11 @@ def _characters(bracket: Column) -> Column:
             .otherwise(F.lit(["_"]))
         )
 
-    return F.array_distinct(F.flatten(F.transform(_bracket_items(bracket), spelt_out)))
+    def unless_special(found: Column) -> Column:
+        return F.when(F.arrays_overlap(found, F.lit([*" %_["])), F.lit(["_"])).otherwise(found)
+
+    lists = F.transform(_bracket_items(bracket), spelt_out)
+    return F.aggregate(lists, F.array().cast("array<string>"), F.array_union, unless_special)
 
 
 def _character_set(bracket: Column) -> Column:

@@ -69,7 +69,9 @@ def build_hierarchical(
     return assemble(roots, expand(roots, vocabulary), requests if refined else None)
 
 
-def assemble(roots: DataFrame, children: DataFrame, refined_by: DataFrame | None = None) -> DataFrame:
+def assemble(
+    roots: DataFrame, children: DataFrame, refined_by: DataFrame | None = None
+) -> DataFrame:
     """Code sets from known roots and their expansions: by root, vocabulary descending and distance.
 
     Sets are sized beforehand. An ordinary one is deduplicated and numbered after a single shuffle,

@@ -112,7 +112,7 @@ def terms_within_words(terms: DataFrame, words: DataFrame, scope: Sequence[str])
 def _probes(
     terms: DataFrame, word_pieces: DataFrame, scope: Sequence[str], syntax: Syntax
 ) -> DataFrame:
-    """Each term with every ``word`` that serves one of its best clauses, and that word's ``rows``."""
+    """Each term with every ``word`` that serves one of its best clauses, and its ``rows``."""
     piece_key = [*scope, "piece"]
     pieces = materialize(_pieces_of_terms(terms, syntax))
     holders = materialize(word_pieces.join(pieces.select(*piece_key), piece_key, "left_semi"))

@@ -76,7 +76,9 @@ def impact_of(update: Mapping[str, DataFrame], old: Vocabulary, new: Vocabulary)
     return Impact(concepts, materialize(roots.distinct()))
 
 
-def refresh(requests: DataFrame, expansions: DataFrame, impact: Impact, new: Vocabulary) -> Refreshed:
+def refresh(
+    requests: DataFrame, expansions: DataFrame, impact: Impact, new: Vocabulary
+) -> Refreshed:
     """Build the affected sets from new expansions of affected roots and stored ones of the rest."""
     entries = list_entries(requests.withColumn("kind", build_type()), "set_id", "kind")
     expanded = F.col("kind") == HIERARCHICAL

@@ -45,7 +45,9 @@ def as_requests(rows: DataFrame, **given) -> DataFrame:
     )
 
 
-def refinements(vocabularies: Sequence[str], attribute: str | None, excluded: Sequence[str]) -> dict:
+def refinements(
+    vocabularies: Sequence[str], attribute: str | None, excluded: Sequence[str]
+) -> dict:
     """A request's fields for an attribute written NAME=VALUE and codes written VOCABULARY:CODE."""
 
     def halves(text: str, mark: str) -> list[str]:

@@ -19,7 +19,7 @@ from termloom.operators.mapping import (
     with_best_tier,
 )
 from termloom.operators.matching import match_term, match_terms, postings_of
-from termloom.operators.skew import row_number_in, salted_join, top_rows
+from termloom.operators.skew import salted_join, top_rows
 from termloom.policy import Policy
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Postings, Vocabulary
@@ -212,7 +212,5 @@ def _rank(leading: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
     """Give :func:`leading_hits` their texts and mappings, and number the rows that result."""
     described = leading.join(vocabulary.concept, "concept_id")
     rows = map_to_standard(described, vocabulary, *QUESTION, *_FEATURES, "name_key", "domain_id")
-    position = row_number_in(QUESTION, _order("tier", "searched_concept_id", "std_concept_id"))
-    # A question has few rows left. Written like this, the cut adds no sort before the shuffle.
-    kept = rows.withColumn("position", position).where(F.col("position") - limit <= 0)
-    return kept.drop("name_key")
+    order = _order("tier", "searched_concept_id", "std_concept_id")
+    return top_rows(rows, QUESTION, order, limit).drop("name_key")

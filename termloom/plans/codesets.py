@@ -49,8 +49,8 @@ def build_code_sets(
     The vocabulary is read from ``vocabulary_dir`` if it is not in ``data_dir``. Sets, rejected
     requests and outcomes replace those of an earlier run together, so no set is stored twice.
     """
-    source, output = Catalog(spark, vocabulary_dir or data_dir), Catalog.for_output(spark, output_dir)
-    return _store_builds(Catalog(spark, data_dir), source, output)
+    requested, source = Catalog(spark, data_dir), Catalog(spark, vocabulary_dir or data_dir)
+    return _store_builds(requested, source, Catalog.for_output(spark, output_dir))
 
 
 def refresh_code_sets(

@@ -98,7 +98,7 @@ def _deliver(requests: DataFrame, tables: Catalog) -> DataFrame:
         commit.upsert("rejected_requests", rejected_requests(requests), ["set_id"], requests)
         export = commit.replace_files("delivered_files", files, _still_needed(tables, requests))
         saved = earlier.union(store.add_built_sets(tables, commit, checked, kept).select("id"))
-        folder = F.when(F.col("kept") > 0, F.format_string("%s/codeset_%d", F.lit(export), "set_id"))
+        folder = F.format_string("%s/codeset_%d", F.lit(export), "set_id")
         report = materialize(
             requests.join(counts[0].toDF("set_id", "built"), "set_id", "left")
             .join(counts[1].toDF("set_id", "kept"), "set_id", "left")
@@ -108,7 +108,7 @@ def _deliver(requests: DataFrame, tables: Catalog) -> DataFrame:
             .withColumn("status", first_that_applies(rules, "exported"))
             .select(
                 *("set_id", "status", "built", "kept", "tsv_bytes", "sql_bytes", "saved"),
-                folder.alias("folder"),
+                F.when(F.col("kept") > 0, folder).alias("folder"),
                 request_digest(),
             )
         )

@@ -142,7 +142,7 @@ def _load(
                     partial(commit.replace, f"{table}_rejects", rejected, superseded=superseded),
                 )
                 counts = _account_for_lines(loaded, rejected)
-                columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+                columns = (F.lit(counts[name]).cast("bigint").alias(name) for name in counts)
                 report = spark.range(1, numPartitions=1).select(F.lit(table).alias("table_name"))
                 commit.replace(f"{table}_report", report.select("*", *columns))
                 commit.mark(f"load_{table}", delivery)

@@ -49,7 +49,7 @@ def map_to_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosswalk_vocabularies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Translate every code into its domain's other vocabularies, by the same or a broader meaning."""
+    """Translate every code into its domain's other vocabularies, by equal or broader meaning."""
     pairs = crosswalk.crosswalk(Catalog(spark, data_dir).vocabulary())
     return Catalog.for_output(spark, output_dir).publish("crosswalk", pairs)
 

@@ -23,6 +23,9 @@ DEFAULT_SETTINGS = {
     # Most lookups feed an aggregate or a window, and Spark would rather keep their partitioning
     # than split a skewed partition unless it is told otherwise.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids and codes compress so well that the default of a megabyte is too much work for one core
+    # while the others stand idle. Shuffles that can fill all cores are not affected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "96k",
     # Adaptive execution renders the plan after every stage, whether or not anyone looks at it.
     "spark.sql.ui.explainMode": "simple",
     # Streams remember ids for good, so their state belongs on disk and not on the heap.

@@ -104,7 +104,7 @@ class Catalog:
         """The names of all tables that jobs and streams have written with this column."""
         entries = self._pointer["tables"].items()
         names = {name for name, entry in entries if column in _schema(entry).names}
-        names |= {name for name in APPENDED_SCHEMAS if name in self and column in self[name].columns}
+        names |= {one for one in APPENDED_SCHEMAS if one in self and column in self[one].columns}
         return sorted(names.union(self._base.tables_with(column) if self._base else ()))
 
     def deleted_users(self) -> DataFrame | None:
@@ -130,7 +130,8 @@ class Catalog:
             in_use = {part.rpartition("/")[0] for part in parts}
             stored = [f"{name}/{one}" for one in (self.folder / name).names()]
             for folder in in_use.intersection(stored):
-                stored += [f"{folder}/{one}" for one in (self.folder / folder).names() if "=" in one]
+                partitions = (one for one in (self.folder / folder).names() if "=" in one)
+                stored += [f"{folder}/{partition}" for partition in partitions]
             unused += sorted(set(stored) - parts - in_use)
             if name not in LOGS and (self.folder / f"{name}.parquet").exists():
                 unused.append(f"{name}.parquet")
@@ -219,7 +220,8 @@ class Catalog:
 
     def _log_files(self, name: str) -> DataFrame | None:
         """The delivered rows of a log, each with the path and size of its file."""
-        holders = [one for one in self._folders() if name in LOGS and one._has_delivery(name)]
+        folders = [self] if name in APPENDED_SCHEMAS else self._folders()
+        holders = [one for one in folders if name in LOGS and one._has_delivery(name)]
         logs = [one._delivered(name).select("*", *_FILE) for one in holders]
         return reduce(DataFrame.union, logs) if logs else None
 
@@ -265,13 +267,15 @@ class Commit:
 
     def replace(self, name: str, df: DataFrame, **metrics: Column) -> DataFrame:
         """Make ``df`` the whole table. Returns the written rows, with ``metrics`` as measures."""
-        writes = [partial(self._write, name, df, [], metrics), partial(self._take_up_files, name)]
-        if name in MIRRORS:
-            writes.append(partial(self._write, MIRRORS[name], df, [], {}))
-        return run_all(self._catalog.spark, *writes)[0]
+        self._take_up_files(name)
+        write = partial(self._write, name, df, [], metrics)
+        if name not in MIRRORS:
+            return write()
+        mirror = partial(self._write, MIRRORS[name], df, [], {})
+        return run_all(self._catalog.spark, write, mirror)[0]
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add ``df`` to the table, which is first copied here if need be. Returns the added rows."""
+        """Add ``df`` to the table, first copying that here if need be. Returns the added rows."""
         catalog = self._catalog
         if isinstance(layout_of(name), Bucketed):
             raise ValueError(f"the bucketed table {name} can only be replaced")

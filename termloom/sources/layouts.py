@@ -118,7 +118,9 @@ _LAYOUTS = {
     "concept_ancestor": Bucketed(["ancestor_concept_id"], ["ancestor_concept_id"]),
     "concept_ancestor_upward": Bucketed(["descendant_concept_id"], ["descendant_concept_id"]),
     "concept_relationship": Bucketed(["concept_id_1"], ["relationship_id", "concept_id_1"]),
-    "concept_relationship_backward": Bucketed(["concept_id_2"], ["relationship_id", "concept_id_2"]),
+    "concept_relationship_backward": Bucketed(
+        ["concept_id_2"], ["relationship_id", "concept_id_2"]
+    ),
     "search_words": Bucketed(["domain", "word"], ["domain", "word"]),
     "search_pieces": Bucketed(["domain", "piece"], ["domain", "piece"]),
     "lab_words": Bucketed(["word"], ["word"]),

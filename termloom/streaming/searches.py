@@ -42,7 +42,7 @@ def stream_search_sessions(
     """
 
     def regroup(batch: DataFrame, output: Catalog, commit: Commit) -> None:
-        periods = batch.selectExpr("user_id", "searched_at AS started_at", "searched_at AS ended_at")
+        periods = batch.selectExpr("user_id", "searched_at started_at", "searched_at ended_at")
         reopened = None
         if "sessions" in output:
             sessions, gap = output["sessions"], history.SESSION_GAP

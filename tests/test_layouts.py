@@ -44,8 +44,9 @@ def test_a_build_shuffles_no_table_of_a_stored_vocabulary(spark, data_root, tmp_
     plain.mkdir()
     for name in ("concept", "concept_ancestor", "concept_relationship"):
         (plain / f"{name}.parquet").symlink_to(*stored.paths(name))
-    requests, vocabulary = Catalog(spark, folder)["build_requests"], Catalog(spark, plain).vocabulary()
-    assert rows_of(built) == rows_of(codesets.build_hierarchical(requests, vocabulary)) != []
+    requests = Catalog(spark, folder)["build_requests"]
+    unbucketed = codesets.build_hierarchical(requests, Catalog(spark, plain).vocabulary())
+    assert rows_of(built) == rows_of(unbucketed) != []
 
 
 @pytest.fixture
@@ -69,7 +70,7 @@ def test_deleting_a_user_rewrites_one_partition_of_each_table(spark, feed):
 
     feed.deliver([action(1, "delete_user", "User7")])
     remaining = accounts.cascade_delete_users(spark, feed.data, feed.output)
-    assert [user for (user,) in rows_of(remaining, "user_id")] == sorted(3 * [*{*USERS} - {"user7"}])
+    assert rows_of(remaining, "user_id") == sorted((one,) for one in 3 * USERS if one != "user7")
     replaced = {name: old - partitions(spark, feed, name) for name, old in before.items()}
     assert all(len(before[name]) == 8 and len(replaced[name]) == 1 for name in USER_TABLES)
     assert not replaced["unrecorded_searches"]
@@ -86,7 +87,8 @@ def test_deleting_a_set_rewrites_and_a_lookup_reads_its_owners_partition(spark,
     assert len(before - partitions(spark, feed, "saved_code_sets")) == 1
 
     near = Catalog(spark, feed.output).near("saved_code_sets", spark.sql("SELECT 'user8' user_id"))
-    assert (8,) in rows_of(near, "id") and len({Path(file).parent for file in near.inputFiles()}) == 1
+    assert (8,) in rows_of(near, "id")
+    assert len({Path(file).parent for file in near.inputFiles()}) == 1
 
 
 def test_a_separate_output_takes_up_later_searches_and_forgets_deleted_users(
@@ -97,13 +99,15 @@ def test_a_separate_output_takes_up_later_searches_and_forgets_deleted_users(
     feed = Feed(tmp_path, base, "search_log")
 
     def deliver(*numbers):
-        feed.deliver([search(n, "gout", user=["cy", "ann"][n % 2], searched_at=at(n)) for n in numbers])
+        searches = zip(numbers, ["ann", "cy"])
+        feed.deliver([search(n, "gout", user=user, searched_at=at(n)) for n, user in searches])
 
     deliver(1, 2)
     assert stream_search_sessions(spark, feed.data, feed.output).count() == 2
     accounts.cascade_delete_users(spark, feed.data, feed.output)
     deliver(3, 4)
-    assert rows_of(accounts.append_search_history(spark, feed.data, feed.output), "id") == [(2,), (4,)]
+    history = accounts.append_search_history(spark, feed.data, feed.output)
+    assert rows_of(history, "id") == [(2,), (4,)]
     sessions = stream_search_sessions(spark, feed.data, feed.output)
     assert rows_of(sessions, "user_id", "searches") == [("cy", 2)]
     output = Catalog(spark, feed.output)

@@ -48,7 +48,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, data_root):
 
 def test_search_hits_are_ranked_without_their_texts(spark, data_root):
     plan = plan_of(search.find_concepts(spark, str(data_root / "sf0.001"), "itis", "condition"))
-    ranked = re.findall(r"WindowGroupLimit\nInput \[\d+\]: (.*)", plan)
+    # The cut by best tier is the one that sees all hits.
+    ranked = re.findall(r"WindowGroupLimit\nInput \[\d+\]: (.*best_tier.*)", plan)
     assert ranked and not re.search("_name|vocabulary|class|searched_term", "".join(ranked))
 
 

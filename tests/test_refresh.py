@@ -24,8 +24,9 @@ def differences_by_hand(old, new):
 
 @pytest.mark.parametrize("kind", ["typical", "odd"])
 def test_a_refresh_equals_a_full_rebuild(spark, data_root, tmp_path_factory, tmp_path, kind):
-    typical = kind == "typical"
-    folder = str(data_root / "sf0.01") if typical else OddTables(2).write(tmp_path_factory.mktemp(kind))
+    folder = str(data_root / "sf0.01")
+    if kind == "odd":
+        folder = OddTables(2).write(tmp_path_factory.mktemp(kind))
     changes = refresh_code_sets(spark, folder, str(tmp_path))
     before, after = Catalog(spark, folder), Catalog.for_update(spark, folder, tmp_path)
     old, new = (

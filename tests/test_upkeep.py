@@ -8,7 +8,7 @@ from termloom import Catalog
 from termloom.plans import accounts, checkout, codesets, records, saved_sets
 from termloom.plans.vocabulary import crosswalk_vocabularies
 from tests import builders as b
-from tests.builders import Feed, at, rows_of
+from tests.builders import Feed, action, at, rows_of
 
 # Arthritis (1) is above gout (2) and tophus (3). The retired code 13 was replaced by 11.
 VOCABULARY = {
@@ -34,10 +34,10 @@ def member_ids(text):
 @pytest.fixture
 def carts(tables):
     def add(action_id, cart_id, ids, user="Ann"):
-        return b.action(action_id, "cart_add", user, cart_id=cart_id, concept_ids=ids)
+        return action(action_id, "cart_add", user, cart_id=cart_id, concept_ids=ids)
 
     edits = [add(1, 1, [2], "bob"), add(2, 1, [1]), add(3, 2, [4]), add(4, 3, [13])]
-    edits += [add(5, 4, [2], "bob"), add(6, 5, [2]), b.action(7, "cart_clear", cart_id=5)]
+    edits += [add(5, 4, [2], "bob"), add(6, 5, [2]), action(7, "cart_clear", cart_id=5)]
     stored = {"saved_code_sets": [b.saved_set(40, [2])], "user_profiles": [b.profile("ann")]}
     return tables(**VOCABULARY, **stored, user_actions=edits)
 
@@ -65,10 +65,8 @@ def test_single_carts_take_choices_and_all_stay(spark, carts, tmp_path):
     checkout.checkout_cart(spark, carts, 1, str(tmp_path), "joints", "chosen", **choices)
     checkout.checkout_cart(spark, carts, 3, str(tmp_path), build_type="direct")
     stored = Catalog(spark, tmp_path)["saved_code_sets"].where("id > 40")
-    assert [(row.id, row.code_set_name, member_ids(row.concepts)) for row in sorted(stored.collect())] == [
-        (41, "joints", [2, 12]),
-        (42, "Cart 3", [13]),
-    ]
+    found = {row.id: (row.code_set_name, member_ids(row.concepts)) for row in stored.collect()}
+    assert found == {41: ("joints", [2, 12]), 42: ("Cart 3", [13])}
     with pytest.raises(LookupError, match="cart 5"):
         checkout.checkout_cart(spark, carts, 5, str(tmp_path))
     with pytest.raises(ValueError, match="between its two parts"):
@@ -76,19 +74,20 @@ def test_single_carts_take_choices_and_all_stay(spark, carts, tmp_path):
 
 
 def test_accounts_follow_late_actions_as_one_run_over_all_would(spark, tables, tmp_path):
+    owners, searchers = enumerate(["ANN", "ann", "bob"]), enumerate(["bob", "cy", "dee"])
     base = tables(
         user_profiles=[b.profile("ann"), b.profile("bob")],
-        saved_code_sets=[b.saved_set(n, [2], user, created_at=at(n)) for n, user in enumerate(["ANN", "ann", "bob"])],
-        search_log=[b.search(n, "gout", user=user, searched_at=at(n)) for n, user in enumerate(["bob", "cy", "dee"])],
+        saved_code_sets=[b.saved_set(n, [2], user, created_at=at(n)) for n, user in owners],
+        search_log=[b.search(n, "gout", user=user, searched_at=at(n)) for n, user in searchers],
     )
     feed, desk = Feed(tmp_path, base, "user_actions"), "desk@example.org"
-    feed.deliver([b.action(5, "save_profile", "cy", email=desk), b.action(6, "delete_set", set_id=1)])
+    feed.deliver([action(5, "save_profile", "cy", email=desk), action(6, "delete_set", set_id=1)])
     first = accounts.maintain_accounts(spark, feed.data, feed.output)
     expected = [("ann", 1, 0), ("bob", 1, 1), ("cy", 0, 1)]
     assert rows_of(first, "user_id", "saved_sets", "searches") == expected
     accounts.backfill_approval(spark, feed.data, feed.output, [], ["ann@example.com"])
 
-    feed.deliver([b.action(2, "save_profile", "dee", email=desk), b.action(7, "delete_user", "bob")])
+    feed.deliver([action(2, "save_profile", "dee", email=desk), action(7, "delete_user", "bob")])
     for _ in range(2):
         assert rows_of(accounts.maintain_accounts(spark, feed.data, feed.output)) == [
             ("ann", "ann@example.com", True, 1, 0, at(0), None),
@@ -120,7 +119,7 @@ def test_umls_sets_become_omop_sets(spark, tables, tmp_path):
     output = Catalog(spark, tmp_path)
     (row,) = output["converted_code_sets"].collect()
     assert (row.id, row.source_type, row.total_concepts) == (1, "OMOP", 2)
-    assert [member["root_term"] for member in json.loads(row.concepts)] == ["gout, toe", "arthritis"]
+    assert [one["root_term"] for one in json.loads(row.concepts)] == ["gout, toe", "arthritis"]
     assert rows_of(output["skipped_conversions"]) == [(2, "no_code_matched"), (3, "no_members")]
 
 

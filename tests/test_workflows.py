@@ -154,7 +154,7 @@ def test_a_list_is_whole_or_is_refused_by_name(spark, tables):
     notes = ["x" * 150, "y" * 150]
     expected = [(1, "grade", ["High", "high"]), (1, "note", notes), (1, "site", [])]
     assert rows_of(codesets.attribute_facets(spark, folder)) == expected
-    with pytest.raises(ValueTooLarge, match=r"for set_id 1, concept_attribute 'note' \(332 bytes\):"):
+    with pytest.raises(ValueTooLarge, match=r"set_id 1, concept_attribute 'note' \(332 bytes\):"):
         codesets.attribute_facets(session, folder)
     counts = rows_of(codesets.attribute_value_counts(session, folder), "value", "codes")
     assert counts == [("High", 1), ("high", 2), *((note, 1) for note in notes)]
@@ -188,6 +188,16 @@ def test_one_request_is_exported_and_saved_once(spark, folder, tmp_path):
     assert rows_of(Catalog(spark, tmp_path)["saved_code_sets"], "id") == [(1,), (3,), (20,)]
 
 
+def test_a_request_alone_is_delivered_as_it_is_among_others(spark, folder, tmp_path):
+    together = rows_of(delivery.deliver_code_sets(spark, folder, f"{tmp_path}/all"))
+    alone = delivery.deliver_code_set(
+        spark, folder, [1], f"{tmp_path}/one", 7, "joints", "ann", now=b.at(0)
+    )
+    assert together == [alone.first()[:7], (8, "rejected", 0, 0, None, None, False)]
+    one, every = (Catalog(spark, tmp_path / name)["saved_code_sets"] for name in ("one", "all"))
+    assert rows_of(one) == rows_of(every)
+
+
 def test_single_deliveries_get_ids_of_their_own_and_all_stay_current(spark, folder, tmp_path):
     def deliver(**choices):
         report = delivery.deliver_code_set(spark, folder, [1], tmp_path, user_id="ann", **choices)
@@ -203,7 +213,7 @@ def test_single_deliveries_get_ids_of_their_own_and_all_stay_current(spark, fold
     saved = rows_of(output["saved_code_sets"].where("id > 3"), "id", "description")
     assert saved == [(9, "no toes"), (10, "Saved on 2026-01-01")]
     assert rows_of(output["refused_saves"], "set_id", "reason") == [(11, "no_members")]
-    in_use = {str(Path(path).parent) for (path,) in rows_of(output["deliveries"].dropna(), "folder")}
+    in_use = {str(Path(row.folder).parent) for row in output["deliveries"].dropna().collect()}
     assert in_use == set(output.paths("delivered_files")) and len(in_use) == 2
     assert in_use.isdisjoint(output.superseded_paths())
 
