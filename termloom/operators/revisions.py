@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_valid
 from termloom.functions.text import strip
-from termloom.operators import members, paths
-from termloom.operators.skew import number_rows, row_number_in, top_rows
+from termloom.operators import expansion, members, paths
+from termloom.operators.paths import ROOT
+from termloom.operators.skew import number_rows, row_number_in, salted_join, top_rows
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
@@ -30,12 +31,31 @@ def recover_roots(saved: DataFrame) -> DataFrame:
     )
 
 
-def rebuild(saved: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Expand each set's recovered roots again, and tell kept, added and dropped members apart."""
-    roots = materialize(
-        _root_members(saved).selectExpr("id", "concept_id AS root_concept_id").distinct()
-    )
-    rebuilt = paths.follow(roots, paths.mapped_codes(vocabulary), vocabulary).selectExpr(
+def saved_roots(saved: DataFrame) -> DataFrame:
+    """A stored table of each set's ``id`` with the distinct ids of its :func:`recover_roots`."""
+    return materialize(_root_members(saved).selectExpr("id", f"concept_id AS {ROOT}").distinct())
+
+
+def root_children(
+    roots: DataFrame, vocabulary: Vocabulary, known: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct root with every ``child_concept_id``, and with a null, since it may have none.
+
+    Roots that an earlier result, ``known``, has are taken from there and not expanded.
+    """
+    fresh = roots.select(ROOT).distinct()
+    fresh = fresh if known is None else fresh.join(known, ROOT, "left_anti")
+    described = paths.known_roots(fresh.withColumn("combo", F.lit("ALL")), vocabulary)
+    children = expansion.expand(described, vocabulary).select(ROOT, "child_concept_id")
+    children = children.unionByName(fresh, allowMissingColumns=True)
+    return children if known is None else children.union(known.join(roots, ROOT, "left_semi"))
+
+
+def rebuild(
+    saved: DataFrame, roots: DataFrame, children: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
+    """Join :func:`saved_roots` to :func:`root_children`, and tell kept, added and dropped apart."""
+    rebuilt = salted_join(roots, children.dropna(), [ROOT]).selectExpr(
         "id", "child_concept_id AS concept_id", "true AS rebuilt"
     )
     stored = members.member_concepts(saved.join(roots, "id", "left_semi"))

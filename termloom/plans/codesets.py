@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import assembly, codesets, expansion, exports, refine, refresh, results
+from termloom.operators.paths import ROOT
 from termloom.operators.requests import HIERARCHICAL, rejected_requests
 from termloom.plans.ingest import merge_release
+from termloom.plans.store import ROOT_CHILDREN
+from termloom.schemas import VOCABULARY_KEYS
 from termloom.sources.catalog import Catalog
-from termloom.sources.release import RELEASE_FILES, Release
+from termloom.sources.release import Release
 from termloom.vocabulary import Vocabulary
 
 _CODE_SETS, _EXPANSIONS = "code_sets", "root_expansions"
@@ -77,6 +80,7 @@ def refresh_code_sets(
         return tables["code_set_changes"]
 
     requests, old, stored = requested["build_requests"], tables.vocabulary(), tables[_CODE_SETS]
+    has_saved_roots = tables.mark(ROOT_CHILDREN) == tables.edition(*VOCABULARY_KEYS)
     with tables.commit() as commit:
         merge = merge_release(tables, commit, release, quoting)
         new = Vocabulary({**merge.merged, "concept_attribute": old.attribute}, old.policy)
@@ -88,10 +92,15 @@ def refresh_code_sets(
         commit.replace("build_outcomes", codesets.build_outcomes(requests, code_sets))
         before = stored.join(redone.requests, "set_id", "left_semi")
         changes = commit.replace("code_set_changes", refresh.differences(before, redone.code_sets))
+        if has_saved_roots:
+            unaffected = tables[ROOT_CHILDREN].join(impact.roots.toDF(ROOT), ROOT, "left_anti")
+            commit.replace(ROOT_CHILDREN, unaffected)
         commit.mark("refreshed_by", delivery)
-    # A run that stops short of this note costs the next one a full build, and nothing else.
+    # A run that stops short of these notes costs the next one a full build, and nothing else.
     with tables.commit() as commit:
         commit.mark(_CODE_SETS, _edition(requested, tables))
+        if has_saved_roots:
+            commit.mark(ROOT_CHILDREN, tables.edition(*VOCABULARY_KEYS))
     return changes
 
 
@@ -195,7 +204,8 @@ def export_sql_clauses(
 
 def _edition(requested: Catalog, source: Catalog) -> str:
     """A digest of all that the code sets are built from."""
-    return requested.edition("build_requests") + source.edition(*RELEASE_FILES, "concept_attribute")
+    vocabulary = source.edition(*VOCABULARY_KEYS, "concept_attribute")
+    return requested.edition("build_requests") + vocabulary
 
 
 def _store_builds(requested: Catalog, source: Catalog, output: Catalog) -> DataFrame:

@@ -19,7 +19,8 @@ from termloom.operators import (
     upkeep,
 )
 from termloom.plans import DEFAULT_JOB_TIME, store
-from termloom.plans.store import SAVED
+from termloom.plans.store import ROOT_CHILDREN, SAVED
+from termloom.schemas import VOCABULARY_KEYS
 from termloom.sources.catalog import Catalog
 from termloom.sources.scratch import materialize, run_all
 
@@ -181,10 +182,20 @@ def recover_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_saved_sets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild every saved set on the current vocabulary and show which members come and go."""
-    tables = Catalog(spark, data_dir)
-    rebuilt = revisions.rebuild(tables[SAVED], tables.vocabulary())
-    return Catalog.for_output(spark, output_dir).publish("rebuilt_code_sets", rebuilt)
+    """Rebuild every saved set on the current vocabulary and show which members come and go.
+
+    The output folder keeps the roots' children. A later run expands only new roots and, after
+    refresh_code_sets, those that the update affected.
+    """
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    vocabulary, edition = tables.vocabulary(), tables.edition(*VOCABULARY_KEYS)
+    roots = revisions.saved_roots(tables[SAVED])
+    known = tables[ROOT_CHILDREN] if tables.mark(ROOT_CHILDREN) == edition else None
+    with tables.commit() as commit:
+        children = commit.replace(ROOT_CHILDREN, revisions.root_children(roots, vocabulary, known))
+        commit.mark(ROOT_CHILDREN, edition)
+        rebuilt = revisions.rebuild(tables[SAVED], roots, children, vocabulary)
+        return commit.replace("rebuilt_code_sets", rebuilt)
 
 
 def migrate_saved_sets(

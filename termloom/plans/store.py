@@ -17,6 +17,9 @@ from termloom.sources.scratch import materialize, run_all
 
 SAVED, ORIGINS = "saved_code_sets", "saved_set_origins"
 
+# The children of the saved sets' roots, marked with the edition of the vocabulary they hold for.
+ROOT_CHILDREN = "saved_root_children"
+
 # The tables whose sets have or may yet get an id among the saved ones, with that id's column.
 _ID_COLUMNS = {SAVED: "id", ORIGINS: "id", "build_requests": "set_id", "deliveries": "set_id"}
 

@@ -1,11 +1,14 @@
 """Refreshed code sets equal a full rebuild, and untouched roots are not expanded."""
 
+import json
+
 import pytest
 
 from termloom import Catalog
 from termloom.operators import codesets, expansion
 from termloom.plans.codesets import build_code_sets, refresh_code_sets
-from tests.builders import above, concept, edge, request, rows_of, source_code
+from termloom.plans.saved_sets import rebuild_saved_sets
+from tests.builders import above, concept, edge, request, rows_of, saved_set, source_code
 from tests.odd_tables import OddTables
 
 VALID = "19700101|20991231|"
@@ -44,6 +47,7 @@ def test_each_kind_of_change_reaches_its_root_and_no_other(spark, tables, tmp_pa
         return concept(number, domain="Drug", vocabulary="RxNorm", kind=kind)
 
     roots = range(10, 90, 10)
+    members = [{"hierarchy_concept_id": n, "concept_name": "", "root_term": ""} for n in (20, 80)]
     folder = tables(
         concept=[
             *(drug(root + step) for root in roots for step in (0, 1)),
@@ -61,6 +65,7 @@ def test_each_kind_of_change_reaches_its_root_and_no_other(spark, tables, tmp_pa
             request(2, [80]),
             request(3, [11, 21], build_type="direct"),
         ],
+        saved_code_sets=[saved_set(9, json.dumps(members))],
     )
     release = {
         "CONCEPT": [
@@ -76,6 +81,7 @@ def test_each_kind_of_change_reaches_its_root_and_no_other(spark, tables, tmp_pa
         (tmp_path / f"{name}.csv").write_text("\n".join(["header", *lines]))
     output = str(tmp_path / "output")
     build_code_sets(spark, folder, output)
+    rebuild_saved_sets(spark, folder, output)
 
     expanded, expand = [], expansion.expand
 
@@ -97,3 +103,7 @@ def test_each_kind_of_change_reaches_its_root_and_no_other(spark, tables, tmp_pa
             (3, 11, "changed", ["child_name", "root_concept_name"]),
         ]
     assert expanded == [10, 20, 30, 40, 50, 60, 70]
+
+    expanded.clear()
+    gained = rebuild_saved_sets(spark, folder, output).where("change = 'added'")
+    assert rows_of(gained, "concept_id") == [(4,), (21,), (81,)] and expanded == [20]
