@@ -1,6 +1,6 @@
 """Ranking search results by what users put into their carts after searching."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termloom.functions.times import time_slot
 from termloom.operators.requests import list_entries
 from termloom.operators.skew import row_number_in
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import materialize, scratch_folder
 
 # A result counts as picked if it enters the search's cart within this time.
 _PICK_DELAY = "INTERVAL 30 MINUTES"
@@ -105,7 +105,7 @@ def rerank(labelled: DataFrame) -> DataFrame:
     examples = hasher.transform(labelled).withColumn("label", F.col("picked").cast("double"))
     training = examples.where(f"led_to_pick AND {_IS_TRAINING}")
     if training.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
+        model = _fit(training)
         # The last digits depend on the order in which tasks finished during training.
         chance = F.bround(vector_to_array(F.col("probability"))[1], 6)
         scored = model.transform(examples).withColumn("score", chance)
@@ -168,3 +168,13 @@ def _flag_picks(results: DataFrame, adds: DataFrame, item: list[str]) -> DataFra
         .join(materialize(nearby), [*item, "slot"], "left")
         .withColumn("picked", F.expr(picked))
     )
+
+
+def _fit(training: DataFrame) -> LogisticRegressionModel:
+    """The model, saved and loaded to shed its training summary.
+
+    That holds the session, which Spark cannot send to a task once it has observed any metrics.
+    """
+    path = scratch_folder(training.sparkSession, "model").path
+    LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training).save(path)
+    return LogisticRegressionModel.load(path)

@@ -68,20 +68,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None, **metrics: Column) -> DataFrame:
+def scratch_folder(spark: SparkSession, prefix: str) -> Location:
+    """An unused path that is cleared along with the intermediate tables."""
+    return OwnFolder(_scope.get() or application_folder(spark), prefix)
+
+
+def materialize(
+    df: DataFrame, spark: SparkSession | None = None, tight: bool = False, **metrics: Column
+) -> DataFrame:
     """Compute ``df`` once and continue from the written result, in another session if given.
 
     Use it for results that are read twice, and for join sides that come out of an aggregate or a
     large explode. Spark then broadcasts by the measured size instead of a poor estimate, and can
     split the skewed partitions of the join, which it does not do directly behind an aggregate.
-    The row count and the aggregates in ``metrics`` become the result's :func:`measures`.
+    The row count and the aggregates in ``metrics`` become the result's :func:`measures`. ``tight``
+    spends more time on compression, for a table that is large beside its job's input.
     """
     spark = spark or df.sparkSession
-    table = OwnFolder(_scope.get() or application_folder(spark), "table")
+    table = scratch_folder(spark, "table")
+    options = _WRITE_OPTIONS | ({"compression": "zstd"} if tight else {})
 
     def write(rows: DataFrame) -> DataFrame:
         with _freeing_shuffle_files(rows.sparkSession):
-            rows.write.options(**_WRITE_OPTIONS).parquet(table.path)
+            rows.write.options(**options).parquet(table.path)
         return spark.read.schema(df.schema).parquet(table.path)
 
     return write_measured(df, write, metrics)

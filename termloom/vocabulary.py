@@ -30,7 +30,7 @@ class Vocabulary:
     """Vocabulary tables by name, from a :class:`Catalog` or a plain dict of DataFrames.
 
     A table is looked up only when an operator needs it, and ``concept_attribute`` is optional. So
-    are the second copies of the hierarchy and the edges, and the ``stored_postings`` of each search.
+    are the second copies of the hierarchy and the edges, and each search's ``stored_postings``.
     """
 
     tables: Mapping[str, DataFrame]
