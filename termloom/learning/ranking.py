@@ -11,12 +11,14 @@ from termloom.operators.requests import list_entries
 from termloom.operators.skew import row_number_in
 from termloom.sources.scratch import materialize, scratch_folder
 
-# A result counts as picked if it enters the search's cart within this time.
+# Without a log of picks, a result counts as picked if it enters the search's cart within this time.
 _PICK_DELAY = "INTERVAL 30 MINUTES"
 
-# Searches of one cart stay together. A fifth of them measures the ranking, and another fifth
-# decides whether the learned order is used at all.
+# Searches of one cart tell nothing about each other's popular concepts.
 _SESSION = "xxhash64(coalesce(cart_id, search_id))"
+
+# By the remainder of their id, a fifth of the searches measures the ranking, and another fifth
+# decides whether the learned order is used at all.
 _HELD_OUT, _VALIDATION = 0, 1
 _IS_TRAINING = f"fold > {_VALIDATION}"
 
@@ -40,25 +42,26 @@ _FEATURE_SLOTS = 1024
 def label_results(results: DataFrame, edits: DataFrame, picks: DataFrame | None) -> DataFrame:
     """Describe each ranked result by its features, and by whether it was ``picked``.
 
-    A result is picked if it, or its standard concept, is among the logged ``picks`` of its search
-    or enters the search's cart soon after. ``results`` carries each search's ``cart_id`` and
+    A result is picked if the logged ``picks`` of its search have its own concept in the direct
+    workflow, or its standard concept in the hierarchical one. Without that log, it is picked if
+    either enters the search's cart soon after. ``results`` carries each search's ``cart_id`` and
     ``searched_at``. A concept's popularity counts only training carts other than the search's own,
     so that no label leaks into a feature.
     """
-    adds = materialize(list_entries(edits.where("action = 'cart_add'"), "cart_id", "acted_at"))
     results = materialize(
-        results.selectExpr("*", f"{_SESSION} AS session", f"pmod({_SESSION}, 5) AS fold")
+        results.selectExpr("*", f"{_SESSION} AS session", "pmod(search_id, 5) AS fold")
     )
     row = ["search_id", "position"]
     by_workflow = "stack(2, 'direct', searched_concept_id, 'hierarchical', std_concept_id)"
     offers = results.selectExpr(
-        *row, "cart_id", "searched_at", f"{by_workflow} AS (way, concept_id)"
+        *row, "cart_id", "searched_at", f"{by_workflow} AS (workflow, concept_id)"
     )
-    chosen = _flag_picks(offers, adds, ["cart_id", "concept_id"]).where("picked").select(*row)
-    if picks is not None:
-        logged = offers.join(picks, ["search_id", "concept_id"])
-        chosen = chosen.union(logged.where("coalesce(workflow, way) = way").select(*row))
-    chosen = materialize(chosen.distinct().withColumn("picked", F.lit(True)))
+    if picks is None:
+        adds = materialize(list_entries(edits.where("action = 'cart_add'"), "cart_id", "acted_at"))
+        chosen = _flag_picks(offers, adds, ["cart_id", "concept_id"]).where("picked")
+    else:
+        chosen = offers.join(picks, ["search_id", "workflow", "concept_id"], "left_semi")
+    chosen = materialize(chosen.select(*row).distinct().withColumn("picked", F.lit(True)))
 
     item = ["session", "searched_concept_id"]
     training_items = results.where(_IS_TRAINING).join(chosen, row).select(*item)
@@ -130,13 +133,13 @@ def reciprocal_ranks(ranking: DataFrame) -> DataFrame:
 def _in_order(scored: DataFrame, name: str) -> DataFrame:
     return scored.select(
         "search_id",
-        row_number_in(["search_id"], [F.desc("score"), "position"]).alias("learned_position"),
         "position",
         "searched_concept_id",
         "std_concept_id",
-        "score",
         "picked",
         (F.col("fold") == _HELD_OUT).alias("held_out"),
+        "score",
+        row_number_in(["search_id"], [F.desc("score"), "position"]).alias("learned_position"),
         F.lit(name).alias("chosen_order"),
     )
 

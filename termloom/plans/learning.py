@@ -58,7 +58,10 @@ def recommend_set_members(
 def learn_search_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Re-rank every search's results by what users put into their carts after searching."""
+    """Re-rank every search's results by what users put into their carts after searching.
+
+    Every fifth search is held out. ``learned_ranking_quality`` compares both orders on those.
+    """
     tables = Catalog(spark, data_dir)
     searches = search.concept_searches(tables["search_log"], "cart_id", "searched_at")
     results = search.search_concepts(searches, tables.vocabulary())
@@ -69,7 +72,7 @@ def learn_search_ranking(
         "learned_ranking",
         ranking.rerank(labelled),
         ranking.reciprocal_ranks,
-    )
+    ).drop("chosen_order")
 
 
 def _publish(

@@ -3,11 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from termloom import Catalog
 from termloom.learning import members
 from termloom.plans import learning
-from tests.builders import action, at, concept, edge, rows_of, saved_set, search, source_code
+from tests.builders import Feed, action, at, concept, edge, rows_of, saved_set, search, source_code
 from tests.oracle import connect, defined_rows
 
 
@@ -143,14 +144,37 @@ def test_the_ranking_learns_a_preference_that_the_fixed_order_lacks(spark, table
             added = {"minute": topic + delay, "cart_id": topic, "concept_ids": [concept_id]}
             edits.append(action(len(edits), "cart_add", **added))
     folder = tables(concept=concepts, search_log=log, user_actions=edits)
+    # Cart adds stand in for picks only where no picks are logged.
+    for name in ("concept", "concept_relationship", "search_log", "user_actions"):
+        (tmp_path / f"{name}.parquet").symlink_to(Path(folder, f"{name}.parquet"))
 
-    ranking = learning.learn_search_ranking(spark, folder, str(tmp_path))
+    ranking = learning.learn_search_ranking(spark, str(tmp_path), str(tmp_path))
 
     assert rows_of(ranking.where("picked"), "position", "learned_position") == [(4, 1)] * 60
     quality = Catalog(spark, tmp_path)["learned_ranking_quality"].first()
     assert quality.searches > 0 and (quality.fixed_mrr, quality.learned_mrr) == (0.25, 1)
 
 
+def test_logged_picks_are_learned_and_held_out_ones_have_no_influence(spark, data_root, tmp_path):
+    folder, output = str(data_root / "sf0.01"), str(tmp_path / "learned")
+    ranking = learning.learn_search_ranking(spark, folder, output)
+    quality = Catalog(spark, output)["learned_ranking_quality"].first()
+    assert quality.searches >= 50 and quality.learned_mrr > quality.fixed_mrr + 0.05
+
+    picks = Catalog(spark, folder)["search_picks"]
+    logged = set(rows_of(picks, "search_id", "workflow", "concept_id"))
+    for row in ranking.collect():
+        offers = [("direct", row.searched_concept_id), ("hierarchical", row.std_concept_id)]
+        assert row.picked == any((row.search_id, *offer) in logged for offer in offers)
+        assert row.held_out == (row.search_id % 5 == 0)
+
+    feed = Feed(tmp_path, folder, "search_picks")
+    feed.deliver(picks.where("search_id % 5 != 0").toArrow())
+    blind = learning.learn_search_ranking(spark, feed.data)
+    order = ("search_id", "position", "learned_position")
+    assert rows_of(blind, *order) == rows_of(ranking, *order)
+
+
 def test_without_picks_the_fixed_order_stays(spark, tables):
     concepts = [concept(1, "gout"), concept(2, "gouty")]
     folder = tables(concept=concepts, search_log=[search(1, "gout")])
