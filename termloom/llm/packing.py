@@ -64,7 +64,8 @@ def pack_pieces(
             F.struct("*").alias("row"),
             F.col("length").cast("bigint"),
             F.monotonically_increasing_id().alias("serial"),
-        )
+        ),
+        tight=True,
     )
     order = [F.desc("length"), *(F.col("row")[name] for name in ties), "serial"]
     ranked = number_in_slices(rows, [], order, "rank", "bigint")
