@@ -80,22 +80,24 @@ def fit_language_model(
     order: int = 3,
     deleted: Column | None = None,
     block_bytes: int = 8 * 1024 * 1024,
+    fan_out: int = 512,
 ) -> LanguageModel:
     """Learn from the ``text`` of all ``docs`` but those for which ``held_out`` is true.
 
     ``deleted`` picks the training texts that tune the weights, by default a tenth by ``doc_id``.
+    ``block_bytes`` and ``fan_out`` shape the exchange of :class:`NgramCounts`, not its counts.
 
     A null or empty text is one end token, and a long one is read whole. Repeated rows are counted
     and scored each time, a null id is passed through, and other columns are ignored. With nothing
     deleted the weights are equal, with no training text every score is 0, and an empty table has
     no scores.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
+    if order < 1 or fan_out < 2:
+        raise ValueError("the order must be at least 1 and the fan-out at least 2")
     held_out = F.lit(False) if held_out is None else held_out
     deleted = uniform(0, "doc_id") < 0.1 if deleted is None else deleted
     part = F.when(held_out, HELD_OUT).when(deleted, DELETED).otherwise(RETAINED)
-    counts = NgramCounts(docs, part, order, block_bytes)
+    counts = NgramCounts(docs, part, order, block_bytes, fan_out)
     return LanguageModel(counts, _maximize_likelihood(*_pool_deleted_tokens(counts, order)))
 
 

@@ -4,17 +4,23 @@ Texts are tokenised once into stored blocks. A block sends each of its distinct
 that owns the n-gram's hash, so even the most frequent one arrives only once per block. The shard
 adds up the counts and answers in the order it was asked, and no key has to travel back. Blocks and
 shards have bounded sizes, their numbers grow with the corpus, and nothing is pruned.
+
+If every block wrote to every shard, the messages would grow with the square of the corpus. So a
+sender writes to a bounded number of hash ranges. Where a range is too much for one shard, *relays*
+each merge the requests of some senders and ask on in narrower ranges, as in a butterfly network.
+Every hop then has messages in proportion to the corpus, and merges the copies of frequent n-grams.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termloom.llm import arrays, texts
@@ -24,13 +30,16 @@ from termloom.sources.scratch import materialize
 # The parts of a corpus. Training texts are retained or deleted, and the others are never counted.
 RETAINED, DELETED, HELD_OUT = range(3)
 
+_SHARDS_PER_TASK = 2
+_RELAY = ("relay", "part", "shard")
+
 _BLOCK_SCHEMA = (
     "part INT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, tokens BIGINT,"
     " word_hashes BINARY, word_ids BINARY"
 )
-_REQUEST_SCHEMA = "block BIGINT, part INT, shard BIGINT, keys ARRAY<BIGINT>, counts ARRAY<INT>"
+_REQUEST_SCHEMA = "sender BIGINT, part INT, shard BIGINT, keys ARRAY<BIGINT>, counts ARRAY<{}>"
 _ANSWER_SCHEMA = (
-    "block BIGINT, part INT, shard BIGINT, training ARRAY<BIGINT>, retained ARRAY<BIGINT>,"
+    "sender BIGINT, part INT, shard BIGINT, training ARRAY<BIGINT>, retained ARRAY<BIGINT>,"
     " types BIGINT"
 )
 
@@ -58,10 +67,11 @@ class NgramCounts:
     """The n-gram counts of a corpus, up to an ``order``, for every token of that corpus.
 
     Tokens are the words with A-Z lower-cased, and one end token per text. N-grams are told apart by
-    a 64-bit hash. ``part`` tells each row's part, and ``block_bytes`` bounds a task's memory.
+    a 64-bit hash. ``part`` tells each row's part, ``block_bytes`` bounds a task's memory, and
+    ``fan_out`` the messages that a block or a relay sends.
     """
 
-    def __init__(self, docs: DataFrame, part: Column, order: int, block_bytes: int):
+    def __init__(self, docs: DataFrame, part: Column, order: int, block_bytes: int, fan_out: int):
         doc_id = F.col("doc_id").cast("bigint")
         rows = docs.select(doc_id, texts.or_empty("text"), part.alias("part"))
         self._order = order
@@ -77,7 +87,8 @@ class NgramCounts:
 
         cores = docs.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(8 * int(sizes[:, 1].sum()) / block_bytes), 8 * cores)
-        answers = [materialize(self._exchange(n, shards)) for n in range(1, order + 1)]
+        self._widths = range_widths(shards, fan_out)
+        answers = [materialize(self._exchange(n)) for n in range(1, order + 1)]
         self._answers = reduce(DataFrame.union, answers)
         types = answers[0].agg(F.sum("types")).first()[0] or 0
         self.retained = Totals(*sizes[RETAINED].tolist(), types)
@@ -91,14 +102,40 @@ class NgramCounts:
         """Apply a function to the deleted blocks, with the counts of the retained texts alone."""
         return self._map(F.col("part") == DELETED, "retained", function, schema)
 
-    def _exchange(self, n: int, shards: int) -> DataFrame:
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from (_request(block, n, shards) for block in batch.to_struct_array())
+    def requests(self, n: int) -> list[DataFrame]:
+        """The messages of each hop for one order. ``shard`` is the first of the range addressed."""
+        shards, width = self._widths[:2]
 
-        requests = self._blocks.drop("doc_ids").mapInArrow(ask, _REQUEST_SCHEMA)
-        answers = requests.groupBy("shard").applyInArrow(_answer, _ANSWER_SCHEMA)
-        return answers.withColumn("n", F.lit(n))
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (block for batch in batches for block in batch.to_struct_array()):
+                keys, counts = np.unique(_ngram_keys(block, n), return_counts=True)
+                sender = block["block"], block["part"]
+                yield _request(*sender, keys, counts.astype(np.int32), shards, width)
+
+        hops = [self._blocks.drop("doc_ids").mapInArrow(ask, _REQUEST_SCHEMA.format("INT"))]
+        for wide, narrow in pairwise(self._widths[1:]):
+            relays = self._at_relays(hops[-1], wide)
+            hops.append(relays.applyInArrow(_relay(shards, narrow), _REQUEST_SCHEMA.format("LONG")))
+        return hops
+
+    def _exchange(self, n: int) -> DataFrame:
+        *relayed, last = self.requests(n)
+        answers = self._grouped(last, "shard").applyInArrow(_answer, _ANSWER_SCHEMA)
+        for requests, width in reversed(list(zip(relayed, self._widths[1:-1], strict=True))):
+            origin = {"relay": F.col("sender"), "shard": F.expr(f"shard - shard % {width}")}
+            answers = answers.withColumn("place", F.col("shard"))
+            returned = self._grouped(answers.withColumns(origin), *_RELAY)
+            pairs = self._at_relays(requests, width).cogroup(returned)
+            answers = pairs.applyInArrow(_hand_back, _ANSWER_SCHEMA)
+        return answers.withColumnRenamed("sender", "block").withColumn("n", F.lit(n))
+
+    def _at_relays(self, requests: DataFrame, width: int) -> GroupedData:
+        """A range has as many relays as shards, so that a relay gets no more than a shard would."""
+        relay = F.pmod(F.xxhash64("sender", "shard"), F.lit(width))
+        return self._grouped(requests.withColumn("relay", relay), *_RELAY)
+
+    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(math.ceil(self._widths[0] / _SHARDS_PER_TASK), *keys).groupBy(*keys)
 
     def _map(self, wanted: Column, counted: str, function: Callable, schema: str) -> DataFrame:
         order = self._order
@@ -114,8 +151,20 @@ class NgramCounts:
             return function(CountedBlock(part, block["doc_ids"].values, lengths, counts))
 
         answers = self._answers.where(wanted).select("block", "n", "shard", counted)
-        pairs = self._blocks.where(wanted).groupBy("block").cogroup(answers.groupBy("block"))
-        return pairs.applyInArrow(apply, schema)
+        blocks = self._grouped(self._blocks.where(wanted), "block")
+        return blocks.cogroup(self._grouped(answers, "block")).applyInArrow(apply, schema)
+
+
+def range_widths(shards: int, fan_out: int) -> list[int]:
+    """How many shards a range spans, from at least ``shards`` down to one in the fewest hops."""
+    hops = 1
+    while fan_out**hops < shards:
+        hops += 1
+    widths = [1]
+    for left in range(hops, 0, -1):
+        cuts = next(cuts for cuts in range(1, fan_out + 1) if widths[0] * cuts**left >= shards)
+        widths.insert(0, widths[0] * cuts)
+    return widths
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -156,36 +205,72 @@ def _ngram_keys(block: pa.StructScalar, n: int) -> np.ndarray:
     return keys
 
 
-def _request(block: pa.StructScalar, n: int, shards: int) -> pa.RecordBatch:
-    """A block's distinct n-grams in ascending order, cut into one row per range of hashes."""
-    keys, counts = np.unique(_ngram_keys(block, n), return_counts=True)
-    asked, lengths = np.unique(keys // np.uint64(2**64 // shards + 1), return_counts=True)
+def _request(
+    sender: pa.Scalar, part: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int, span: int
+) -> pa.RecordBatch:
+    """Distinct n-grams in ascending order, cut into one row per range of ``span`` shards."""
+    per_range = np.uint64((2**64 // shards + 1) * span)
+    asked, lengths = np.unique(keys // per_range, return_counts=True)
     return pa.record_batch(
         {
-            "block": pa.repeat(block["block"], len(asked)),
-            "part": pa.repeat(block["part"], len(asked)),
-            "shard": asked.view(np.int64),
+            "sender": pa.repeat(sender, len(asked)),
+            "part": pa.repeat(part, len(asked)),
+            "shard": asked.view(np.int64) * span,
             "keys": arrays.to_lists(keys.view(np.int64), lengths),
-            "counts": arrays.to_lists(counts.astype(np.int32), lengths),
+            "counts": arrays.to_lists(counts, lengths),
         }
     )
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """The totals of one shard's n-grams. The first row also tells how many are training types."""
+def _relay(shards: int, width: int) -> Callable[[pa.Table], pa.Table]:
+    """What a relay does: merge its senders' requests into one, for ranges of ``width`` shards."""
+
+    def ask_on(requests: pa.Table) -> pa.Table:
+        keys, index, _ = _distinct_keys(requests)
+        counts = np.bincount(index, arrays.from_lists(requests["counts"])[0]).astype(np.int64)
+        sender = requests["relay"][0], requests["part"][0]
+        return pa.Table.from_batches([_request(*sender, keys, counts, shards, width)])
+
+    return ask_on
+
+
+def _hand_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """Deal the answers that a relay got to the senders that had asked it."""
+    _, index, lengths = _distinct_keys(requests)
+    answers, dealt = answers.sort_by("place"), {}
+    for name in ("training", "retained"):
+        totals = pc.list_flatten(answers[name]).to_numpy()
+        # Only deleted blocks are told the retained counts.
+        is_told = len(totals) > 0
+        dealt[name] = arrays.to_lists(totals[index] if is_told else totals, lengths * is_told)
+    return _reply(requests, pc.sum(answers["types"]).as_py(), **dealt)
+
+
+def _distinct_keys(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys in ascending order, where each asked key is among them, and the keys per row."""
     keys, lengths = arrays.from_lists(requests["keys"])
+    return *np.unique(keys.view(np.uint64), return_inverse=True), lengths
+
+
+def _reply(requests: pa.Table, types: int, training: pa.Array, retained: pa.Array) -> pa.Table:
+    """An answer to each request. The first one also carries the number of ``types``."""
+    address = {name: requests[name] for name in ("sender", "part", "shard")}
+    carried = types * (np.arange(len(requests)) == 0)
+    return pa.table({**address, "training": training, "retained": retained, "types": carried})
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    """The totals of one shard's n-grams, and how many of them occur in training."""
+    _, index, lengths = _distinct_keys(requests)
     counts, _ = arrays.from_lists(requests["counts"])
     parts = requests["part"].to_numpy()
     part = np.repeat(parts, lengths)
-    _, index = np.unique(keys, return_inverse=True)
     training = np.bincount(index, counts * (part != HELD_OUT)).astype(np.int64)
     retained = np.bincount(index, counts * (part == RETAINED)).astype(np.int64)
     for_deleted = retained[index[part == DELETED]]
-    return pa.table(
-        {
-            **{name: requests[name] for name in ("block", "part", "shard")},
-            "training": arrays.to_lists(training[index], lengths),
-            "retained": arrays.to_lists(for_deleted, lengths * (parts == DELETED)),
-            "types": np.count_nonzero(training) * (np.arange(len(requests)) == 0),
-        }
+    return _reply(
+        requests,
+        np.count_nonzero(training),
+        arrays.to_lists(training[index], lengths),
+        arrays.to_lists(for_deleted, lengths * (parts == DELETED)),
     )

@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm.language_model import OCTAVES, fit_language_model
+from termloom.llm.ngram_counts import RETAINED, NgramCounts, range_widths
 from tests.llm.corpora import ODD_ROWS, documents, words_of
 
 END, START = " end", " start"
@@ -85,6 +87,38 @@ def test_every_score_equals_that_of_plain_counting(corpus, model, scores):
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
 
 
+def test_counts_that_pass_two_relays_give_the_same_scores(spark, corpus, scores):
+    remainder, docs = F.col("doc_id") % 5, documents(spark, corpus)
+    relayed = fit_language_model(docs, remainder == 4, deleted=remainder == 1, fan_out=4)
+    assert len(relayed.counts.requests(1)) > 1
+
+    def in_order(rows):
+        return sorted(rows, key=lambda row: str(row[:5]))
+
+    for found, expected in zip(in_order(relayed.scores().collect()), in_order(scores), strict=True):
+        assert found[:5] == expected[:5] and found[5:] == pytest.approx(expected[5:], rel=1e-9)
+
+
+def test_messages_grow_in_proportion_to_the_corpus(spark):
+    def messages(size):
+        text = "concat_ws(' ', transform(sequence(1, 199), i -> hex(xxhash64(id, i)))) AS text"
+        docs = spark.range(size).selectExpr("id AS doc_id", text)
+        counts = NgramCounts(docs, F.lit(RETAINED), order=1, block_bytes=1600, fan_out=7)
+        return max(hop.count() for hop in counts.requests(1))
+
+    # Each text is a block and fills a shard. Asked directly, most of the shards would hear from it.
+    for size in (8 * spark.sparkContext.defaultParallelism, 200):
+        assert messages(size) <= 7 * size
+
+
+@pytest.mark.parametrize("shards", [2, 511, 512, 513, 512**2, 512**2 + 1, 20_000_000])
+def test_no_hop_has_more_than_the_fan_out(shards):
+    widths = range_widths(shards, 512)
+    assert shards <= widths[0] < 1.1 * shards and widths[-1] == 1
+    assert 512 ** (len(widths) - 2) < shards
+    assert all(wide % narrow == 0 and wide <= 512 * narrow for wide, narrow in pairwise(widths))
+
+
 def test_probabilities_add_up_to_one_after_any_context(corpus, model):
     plain = PlainCounts(texts_with(corpus, 0, 1, 2, 3))
     types = [gram[0] for gram in plain.grams if len(gram) == 1] + ["unknown"]
