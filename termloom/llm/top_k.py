@@ -1,10 +1,9 @@
-"""Exact top-k search by inner product, with no-random-access aggregation (Fagin et al., 2001).
+"""Exact top-k search by inner product, in tiles of a block of queries and a block of candidates.
 
-Candidates and queries are cut into blocks, and each pair of blocks is one bounded piece of work. A
-block of candidates becomes one sorted list per dimension. The lists are read in order, from the top
-for positive weights and from the bottom for negative ones, and a value that is still unread lies
-between the last two that were read. That gives every row a lower and an upper bound on its score.
-Reading stops when no row outside the best k can qualify, and only those k are scored in full.
+Each tile is one bounded piece of work, done by :mod:`~termloom.llm.sorted_lists`. The longest
+candidates are searched first, which gives every query a *floor*: its k-th best score so far. A
+query then goes only to the blocks whose vectors are long enough to reach that floor, and takes it
+along, so that it can stop reading their lists sooner.
 """
 
 import math
@@ -16,12 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm import arrays
+from termloom.llm.sorted_lists import SCORE_RANGE, SortedLists, pair_slices
 from termloom.operators.skew import top_rows
-from termloom.sources.scratch import materialize
+from termloom.sources.measures import row_count
+from termloom.sources.scratch import materialize, run_all
 
 # So many queries share one reading of the lists.
 _QUERIES_PER_READING = 128
-_SCORE_RANGE = np.iinfo(np.int64)
+
+# This share of the candidate blocks sets the floors for the others.
+_LEADING_SHARE = 1 / 8
+
+# Squared lengths are classed by quarter octaves. Even 2**31 components of 64 bits stay below this.
+_LEVELS = 640
+
+_FOUND_SCHEMA = "query BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -44,79 +52,97 @@ def top_k_search(
     """
     if min(k, block_rows) < 1:
         raise ValueError("k and the block size must be at least 1")
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    queries, query_blocks = _in_blocks(queries, "query_block", block_rows, at_least=1)
-    # Even a modest table is cut into enough pairs of blocks to keep all cores evenly busy.
-    to_share = math.ceil(3 * cores / query_blocks)
-    candidates, row_blocks = _in_blocks(candidates, "row_block", block_rows, to_share)
-    tile, tasks = ["query_block", "row_block"], min(4 * query_blocks * row_blocks, 64 * cores)
-
-    def copied(side: DataFrame, name: str, blocks: int):
-        copies = side.withColumn(name, F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-        return copies.repartition(tasks, *tile).groupBy(*tile)
-
-    def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        found = np.concatenate([np.empty((0, 4), np.int64), *_search_tile(asked, rows, k)])
-        return pa.table(list(found.T), ["query", "query_id", "vec_id", "score"])
-
-    best_per_block = (
-        copied(queries, "row_block", row_blocks)
-        .cogroup(copied(candidates, "query_block", query_blocks))
-        .applyInArrow(search, "query BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT")
-    )
-    best = top_rows(best_per_block, ["query"], [F.desc("score"), "vec_id"], k, "rank")
+    tiles = Tiles(queries, candidates, k, block_rows)
+    leaders = materialize(tiles.best(tiles.search(tiles.first_visits())))
+    challengers = tiles.search(tiles.later_visits(leaders), leading=False)
+    best = tiles.best(leaders.drop("rank").union(challengers))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-class SortedLists:
-    """For each dimension of some vectors, its ``values`` in ascending order, and their ``rows``."""
-
-    def __init__(self, vectors: np.ndarray):
-        by_dimension = np.ascontiguousarray(vectors.T)
-        self.rows = np.argsort(by_dimension, axis=1)
-        self.values = np.take_along_axis(by_dimension, self.rows, axis=1)
-
-    def narrow(self, weights: np.ndarray, contenders: np.ndarray, k: int) -> int:
-        """Read on until each query has only ``k`` ``contenders`` left, or only ties beyond them.
-
-        ``contenders`` has a row of flags per query and is changed in place. Returns how many
-        entries of each list were never read.
-        """
-        seen, unseen = np.zeros_like(self.values), np.ones_like(self.values)
-        low, high = 0, self.values.shape[1]
-        rows, alive, spared = np.arange(high), contenders.copy(), 1.0
-        while low < high and (np.count_nonzero(alive, axis=1) > k).any():
-            # Checking the bounds costs more than reading, so each stretch spares a smaller share.
-            spared /= 2
-            step = math.ceil((high - low) * (1 - spared) / 2)
-            for part in (slice(low, low + step), slice(high - step, high)):
-                np.put_along_axis(seen, self.rows[:, part], self.values[:, part], axis=1)
-                np.put_along_axis(unseen, self.rows[:, part], 0, axis=1)
-            low, high = low + step, high - step
-
-            ends = weights * self.values[:, low - 1], weights * self.values[:, high]
-            known, missing = weights @ seen.take(rows, axis=1), unseen.take(rows, axis=1)
-            lower = np.where(alive, _clamp(known + np.minimum(*ends) @ missing), -np.inf)
-            lower.partition(-k, axis=1)
-            alive &= _clamp(known + np.maximum(*ends) @ missing) >= lower[:, [-k]]
-            needed = alive.any(axis=0)
-            rows, alive = rows[needed], alive.compress(needed, axis=1)
-        contenders[:] = False
-        contenders[:, rows] = alive
-        return max(high - low, 0)
-
-
-def _in_blocks(table: DataFrame, name: str, size: int, at_least: int) -> tuple[DataFrame, int]:
-    """The usable rows, dealt evenly to blocks whatever their ids and values."""
-    rows = materialize(
+class Tiles:
+    """The usable rows in even blocks, the candidates from the longest to the shortest.
+
+    A *visit* is a query with its ``floor`` and a ``row_block`` that it has to search.
+    """
+
+    def __init__(self, queries: DataFrame, candidates: DataFrame, k: int, block_rows: int):
+        spark = queries.sparkSession
+        queries, candidates = run_all(spark, lambda: _usable(queries), lambda: _usable(candidates))
+        self._k, self._cores = k, spark.sparkContext.defaultParallelism
+        self._query_blocks = max(math.ceil(row_count(queries) / block_rows), 1)
+        dealt = F.pmod(F.xxhash64("serial"), F.lit(self._query_blocks))
+        self._queries = queries.withColumn("query_block", dealt)
+
+        # Even a modest table is cut into enough tiles to keep all cores evenly busy.
+        rows, to_share = max(row_count(candidates), 1), 3 * self._cores / self._query_blocks
+        self._block_rows = min(block_rows, math.ceil(rows / to_share))
+        self._row_blocks = math.ceil(rows / self._block_rows)
+        self._leading_blocks = math.ceil(_LEADING_SHARE * self._row_blocks)
+
+        sizes = np.zeros(_LEVELS + 1, np.int64)
+        for level, size in candidates.groupBy(_level(F.col("energy"))).count().collect():
+            sizes[level] = size
+        self._from_level = F.expr(f"array({'L, '.join(map(str, sizes[::-1].cumsum()[::-1]))}L)")
+        end, start = (self._from_level[_level(F.col("energy")) + above] for above in (0, 1))
+        place = start + F.pmod(F.xxhash64("serial"), end - start)
+        self._candidates = candidates.withColumn("row_block", F.floor(place / self._block_rows))
+
+    def first_visits(self) -> DataFrame:
+        """Every query, still without a floor, at each of the leading blocks."""
+        blocks = f"explode(sequence(0L, {self._leading_blocks - 1}L)) AS row_block"
+        return self._queries.selectExpr("*", "bigint(NULL) AS floor", blocks)
+
+    def later_visits(self, leaders: DataFrame) -> DataFrame:
+        """Every query at the other blocks in which a vector could match its last leader."""
+        floors = leaders.where(F.col("rank") == self._k).selectExpr("query serial", "score floor")
+        # No score exceeds the product of two lengths. The factor allows for rounding.
+        needed = F.expr("if(floor > 0, 0.999999 * pow(floor, 2) / energy, 0)")
+        last_block = F.ceil(self._from_level[_level(needed)] / self._block_rows) - 1
+        return (
+            self._queries.join(floors, "serial", "left")
+            .withColumn("last_block", last_block)
+            .where(F.col("last_block") >= self._leading_blocks)
+            .selectExpr("*", f"explode(sequence({self._leading_blocks}L, last_block)) AS row_block")
+        )
+
+    def search(self, visits: DataFrame, leading: bool = True) -> DataFrame:
+        """The best candidates of each visit to the leading blocks, or to the others."""
+        k, tile = self._k, ["query_block", "row_block"]
+        blocks = self._leading_blocks if leading else self._row_blocks - self._leading_blocks
+        tasks = min(max(2 * self._query_blocks * blocks, 1), 64 * self._cores)
+
+        def search_tile(asked: pa.Table, rows: pa.Table) -> pa.Table:
+            found = np.concatenate([np.empty((0, 4), np.int64), *_search_tile(asked, rows, k)])
+            return pa.table(list(found.T), ["query", "query_id", "vec_id", "score"])
+
+        def by_tile(side: DataFrame, *more: str):
+            rows = side.select(*tile, "vec_id", "vector", *more)
+            return rows.repartition(tasks, *tile).groupBy(*tile)
+
+        rows = self._candidates.where((F.col("row_block") < self._leading_blocks) == leading)
+        every = F.expr(f"explode(sequence(0L, {self._query_blocks - 1}L)) AS query_block")
+        paired = by_tile(visits, "serial", "floor").cogroup(by_tile(rows.select("*", every)))
+        return paired.applyInArrow(search_tile, _FOUND_SCHEMA)
+
+    def best(self, found: DataFrame) -> DataFrame:
+        """The first ``k`` of what was found for each query, with their ``rank``."""
+        return top_rows(found, ["query"], [F.desc("score"), "vec_id"], self._k, "rank")
+
+
+def _usable(table: DataFrame) -> DataFrame:
+    """The complete rows, each with a ``serial`` number and its squared length as ``energy``."""
+    return materialize(
         table.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").selectExpr(
             "bigint(vec_id) AS vec_id",
             "cast(vector AS ARRAY<BIGINT>) AS vector",
             "monotonically_increasing_id() AS serial",
+            "aggregate(vector, 0D, (total, x) -> total + double(x) * x) AS energy",
         )
     )
-    blocks = max(math.ceil(rows.count() / size), at_least)
-    return rows.withColumn(name, F.pmod(F.xxhash64("serial"), F.lit(blocks))), blocks
+
+
+def _level(energy: Column) -> Column:
+    return F.ceil(4 * F.log2(energy + 1)).cast("int")
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np.ndarray]:
@@ -125,33 +151,49 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np
         return
     candidates = candidates.sort_by("vec_id")
     serials, query_ids = queries["serial"].to_numpy(), queries["vec_id"].to_numpy()
+    floors = queries["floor"].cast(pa.float64(), safe=False).fill_null(-math.inf).to_numpy()
     ids = candidates["vec_id"].to_numpy()
     weights, vectors = _matrices(queries["vector"], candidates["vector"])
+    eligible = _first_copies(vectors, ids, k)
+    ids, vectors = ids[eligible], vectors[eligible]
     lists = SortedLists(vectors)
     for start in range(0, len(queries), _QUERIES_PER_READING):
         some = slice(start, start + _QUERIES_PER_READING)
         contenders = query_ids[some, None] != ids
-        lists.narrow(weights[some], contenders, k)
-        for query, flags in enumerate(contenders, start):
-            scores = _clamp(vectors[flags] @ weights[query])
-            best = np.argsort(-scores, kind="stable")[:k]
-            asker = np.tile([serials[query], query_ids[query]], (len(best), 1))
-            yield np.column_stack([asker, ids[flags][best], scores[best].astype(np.int64)])
+        lists.narrow(weights[some], contenders, k, floors[some])
+        askers, rows = np.nonzero(contenders)
+        askers, scores = askers + start, np.zeros(len(rows), np.int64)
+        for pairs in pair_slices(len(rows), vectors.shape[1]):
+            scores[pairs] = _exact_scores(weights[askers[pairs]], vectors[rows[pairs]])
+        best = np.lexsort((~scores, askers))[arrays.ranges(0, contenders.sum(axis=1)) < k]
+        yield np.column_stack([serials[askers], query_ids[askers], ids[rows], scores])[best]
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Two columns of vectors at one width, in the smallest type that keeps their scores exact."""
+def _matrices(*columns: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """Columns of vectors, filled with zeros to one width."""
     flat = [arrays.from_lists(column) for column in columns]
     width = max(int(lengths.max(initial=1)) for _, lengths in flat)
-    largest = math.prod(np.abs(values.astype(float)).max(initial=1) for values, _ in flat)
-    exact = [kind for kind in (np.float32, float) if largest * width < 1 / np.finfo(kind).eps]
-    matrices = []
     for values, lengths in flat:
         matrix = np.zeros((len(lengths), width), np.int64)
         matrix[np.arange(width) < lengths[:, None]] = values
-        matrices.append(matrix.astype(exact[0] if exact else object))
-    return matrices
+        yield matrix
 
 
-def _clamp(scores: np.ndarray) -> np.ndarray:
-    return scores.clip(_SCORE_RANGE.min, _SCORE_RANGE.max) if scores.dtype == object else scores
+def _first_copies(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The rows with one of their vector's first ``k + 1`` ids, which ascend.
+
+    Later copies lose the tie to these for every query, even if one of the ids is its own.
+    """
+    _, kinds = np.unique(vectors.view(f"V{8 * vectors.shape[1]}").ravel(), return_inverse=True)
+    order, sizes = np.argsort(kinds, kind="stable"), np.bincount(kinds)
+    changes = np.cumsum(np.append(False, ids[order][1:] != ids[order][:-1]))
+    return np.sort(order[changes - np.repeat(changes[arrays.bounds(sizes)[:-1]], sizes) <= k])
+
+
+def _exact_scores(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The inner products of matching rows, in unbounded integers if 64 bits might not do."""
+    largest = math.prod(np.abs(side.astype(float)).max() for side in (weights, vectors))
+    if largest * vectors.shape[1] < 2**62:
+        return np.einsum("ij,ij->i", weights, vectors)
+    scores = (weights.astype(object) * vectors.astype(object)).sum(axis=1)
+    return scores.clip(SCORE_RANGE.min, SCORE_RANGE.max)

@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from termloom.llm.top_k import SortedLists, quantize, top_k_search
+from termloom.llm.sorted_lists import SortedLists
+from termloom.llm.top_k import Tiles, quantize, top_k_search
 from tests.llm.corpora import bag, table, with_clashes
 
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
@@ -42,6 +43,30 @@ def test_reading_stops_early_when_the_winners_stand_out():
     assert unread >= 500 and np.flatnonzero(contenders).tolist() == [0, 1, 2]
 
 
+def test_on_dense_vectors_each_query_stops_on_its_own_and_sooner_with_a_floor():
+    chance = np.random.default_rng(0)
+    weights, vectors, others = (np.floor(chance.normal(0, 32, (n, 64))) for n in (99, 2000, 40000))
+    scores, read = weights @ vectors.T, []
+    for floors in (np.full(99, -np.inf), np.sort(weights @ others.T)[:, -5]):
+        contenders = np.ones(scores.shape, bool)
+        read.append(1 - SortedLists(vectors).narrow(weights, contenders, 5, floors) / 2000)
+        assert contenders[scores >= np.maximum(np.sort(scores)[:, -5], floors)[:, None]].all()
+    assert len(set(read[0])) > 1 and read[0].mean() < 0.95 and read[1].mean() < 0.7
+
+
+def test_queries_do_not_visit_blocks_of_vectors_that_are_too_short(spark):
+    chance = np.random.default_rng(1)
+    vectors = chance.normal(0, 1, (1600, 6)) * 2 ** chance.uniform(1, 12, (1600, 1))
+    rows = list(enumerate(vectors.astype(int).tolist()))
+    asked = [*rows[::40], (-1, [0] * 6)]
+    queries, candidates = table(spark, asked, VECTORS), table(spark, rows, VECTORS)
+    assert bag(top_k_search(queries, candidates, 5, 50)) == every_pair(asked, rows, 5)
+
+    tiles = Tiles(queries, candidates, 5, 50)
+    later = tiles.later_visits(tiles.best(tiles.search(tiles.first_visits())))
+    assert 0 < later.count() < tiles.first_visits().count()
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (-4, [-1, 0, 7])]
     rows = with_clashes(table(spark, [*usable, (None, [1]), (5, None), (6, [1, None])], VECTORS))
