@@ -2,7 +2,8 @@
 
 The statements lie in the ``sql`` folders beside the jobs. They spell out the obvious, slow way to
 each result, and the tests compare the jobs with them. A line ``-- uses: a, b`` makes other
-statements available under their names.
+statements available under their names. A line ``-- anew: a`` stands for that statement with all it
+uses, so that it reads the tables as they are redefined around that line.
 """
 
 import re
@@ -10,6 +11,7 @@ from pathlib import Path
 
 _FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+_ANEW = re.compile(r"^ *-- anew: (\w+)$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
@@ -25,6 +27,7 @@ def sql_definition(name: str) -> str:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)
+        text = _ANEW.sub(lambda line: sql_definition(line[1]), text)
         parts.setdefault(part, f"{part} AS (\n{text})")
 
     add(name)
