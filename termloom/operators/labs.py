@@ -1,5 +1,6 @@
 """Lab tests: their attributes, searches over them and the panels that contain them."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import mul
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_lab_test, is_valid
-from termloom.functions.text import WHITE_SPACE, strip
+from termloom.functions.text import WHITE_SPACE, contains_ignoring_case, strip
 from termloom.functions.wildcards import Syntax
 from termloom.operators.matching import match_term, match_terms
 from termloom.operators.requests import list_entries
@@ -96,6 +97,19 @@ def search_lab_tests(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _list_results(matching_tests(searches, vocabulary), vocabulary)
 
 
+def narrow_tests(
+    tests: DataFrame, vocabularies: Sequence[str], test_types: Sequence[str], text: str | None
+) -> DataFrame:
+    """The tests or panels of these vocabularies and types with ``text`` in their name.
+
+    An empty choice allows everything.
+    """
+    for column, chosen in {"vocabulary_id": vocabularies, "lab_test_type": test_types}.items():
+        if chosen:
+            tests = tests.where(F.col(column).isin(*chosen))
+    return tests.where(contains_ignoring_case("search_result", F.lit(text))) if text else tests
+
+
 def search_one_term(
     vocabulary: Vocabulary, term: str = "", syntax: Syntax = Syntax.FULL
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Rollups group the raw attribute values of lab tests into the labels that users filter by."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +54,19 @@ def load_rollups(files: DataFrame) -> DataFrame:
 
 def labelled_tests(vocabulary: Vocabulary, rollups: DataFrame) -> DataFrame:
     """Every described lab test with the label of each attribute, or null where it has none."""
-    tests = labs.describe_tests(labs.lab_tests(vocabulary), vocabulary)
+    return with_labels(labs.describe_tests(labs.lab_tests(vocabulary), vocabulary), rollups)
+
+
+def having_labels(tests: DataFrame, rollups: DataFrame, chosen: Mapping[str, str]) -> DataFrame:
+    """The described tests that have the label chosen for each axis. A null attribute has none."""
+    labelled = with_labels(tests, rollups)
+    for axis, label in chosen.items():
+        labelled = labelled.where(F.col(ROLLUPS[axis].column) == label)
+    return labelled.select(*tests.columns)
+
+
+def with_labels(tests: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Described tests with a further column for the label of each attribute."""
     labels = materialize(rollups.where(is_filled("label")))
     for axis, (_, column, default) in ROLLUPS.items():
         lookup = labels.where(F.col("axis") == axis).selectExpr(

@@ -1,5 +1,7 @@
 """Searching, filtering and grouping lab tests and their panels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.wildcards import Syntax
@@ -17,10 +19,28 @@ def lab_test_catalog(spark: SparkSession, data_dir: str, repeat_values: bool = T
 
 
 def find_lab_tests(
-    spark: SparkSession, data_dir: str, term: str = "", syntax: Syntax = Syntax.FULL
+    spark: SparkSession,
+    data_dir: str,
+    term: str = "",
+    syntax: Syntax = Syntax.FULL,
+    vocabularies: Sequence[str] = (),
+    test_types: Sequence[str] = (),
+    text: str | None = None,
+    scale: str | None = None,
+    system: str | None = None,
+    time: str | None = None,
 ) -> DataFrame:
-    """Search the lab tests for one term. The empty term lists them all."""
-    return labs.search_one_term(Catalog(spark, data_dir).vocabulary(), term, syntax)
+    """Search the lab tests for one term. The empty term lists them all.
+
+    The results can be narrowed by vocabulary, type and a ``text`` in the name, and by the rollup
+    labels of ``scale``, ``system`` and ``time``. They keep their positions.
+    """
+    found = labs.search_one_term(Catalog(spark, data_dir).vocabulary(), term, syntax)
+    found = labs.narrow_tests(found, vocabularies, test_types, text)
+    labels = zip(rollups.FILTER_AXES, (scale, system, time), strict=True)
+    if chosen := {axis: label for axis, label in labels if label}:
+        return rollups.having_labels(found, load_lab_rollups(spark, data_dir), chosen)
+    return found
 
 
 def search_lab_tests(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
