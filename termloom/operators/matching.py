@@ -23,7 +23,7 @@ from termloom.functions.wildcards import (
     spellings,
     term_pattern,
 )
-from termloom.operators.skew import group_sizes, salted_join, use_all_cores
+from termloom.operators.skew import group_sizes, look_up, salted_join, use_all_cores
 from termloom.sources.measures import measures
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Postings
@@ -51,13 +51,37 @@ def postings_of(concepts: DataFrame, scope: Sequence[str] = ()) -> Postings:
 
     Every concept also has the empty word, which holds the empty piece.
     """
+    dictionary = group_sizes(_words(concepts, scope), [*scope, "word"])
+    words = _words(use_all_cores(concepts, "concept_id"), scope)
+    return Postings(words, _pieces_of_words(dictionary))
 
-    def words(rows: DataFrame) -> DataFrame:
-        split = F.split(F.concat(F.lower(search_text()), F.lit(" ")), " ")
-        return rows.select(*scope, F.explode(F.array_distinct(split)).alias("word"), "concept_id")
 
-    dictionary = group_sizes(words(concepts), [*scope, "word"])
-    return Postings(words(use_all_cores(concepts, "concept_id")), _pieces_of_words(dictionary))
+def updated_postings(
+    stored: Postings, leaving: DataFrame, arriving: DataFrame, scope: Sequence[str] = ()
+) -> Postings:
+    """The postings once some concepts have left and others arrived. A revised one does both.
+
+    Only their texts are split, and only words that were never seen are cut into pieces.
+    """
+    key = [*scope, "word"]
+    lost, gained = _words(leaving, scope), _words(arriving, scope)
+    shifts = materialize(
+        gained.selectExpr(*key, "1 AS shift")
+        .union(lost.selectExpr(*key, "-1"))
+        .groupBy(*key)
+        .agg(F.sum("shift").alias("shift"))
+        .where("shift != 0")
+    )
+    recounted = (
+        look_up(stored.pieces, shifts, key, "left")
+        .withColumn("rows", F.expr("rows + coalesce(shift, 0)"))
+        .where("rows > 0")
+        .select(*stored.pieces.columns)
+    )
+    unseen = shifts.join(stored.words.select(*key).distinct(), key, "left_anti")
+    fresh = _pieces_of_words(materialize(unseen.withColumnRenamed("shift", "rows")))
+    staying = stored.words.join(leaving.select("concept_id"), "concept_id", "left_anti")
+    return Postings(gained.unionByName(staying), recounted.unionByName(fresh))
 
 
 def match_terms(
@@ -142,6 +166,11 @@ def _probes(
     return probes.drop("piece", "words")
 
 
+def _words(concepts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    split = F.split(F.concat(F.lower(search_text()), F.lit(" ")), " ")
+    return concepts.select(*scope, F.explode(F.array_distinct(split)).alias("word"), "concept_id")
+
+
 def _pieces_of_words(dictionary: DataFrame) -> DataFrame:
     """Each distinct ``piece`` of each row's ``word``."""
     widths = f"explode(if(word = '', array(0), {_PIECE_WIDTHS})) AS _width"

@@ -32,8 +32,9 @@ MIN_TERM_LENGTH = 2
 QUESTION = ("domain", "term", "term_length")
 RESULT_COLUMNS = ("search_id", "position", *SEARCH_COLUMNS)
 
-# The name under which the postings of the searchable concepts are stored.
+# The name under which the postings of the searchable concepts are stored, and what divides them.
 POSTINGS = "search"
+SCOPE = ("domain",)
 
 _FEATURES = ("exact_id", "exact_code", "length_gap")
 
@@ -64,7 +65,7 @@ def answer_questions(
 
 def search_postings(vocabulary: Vocabulary) -> Postings:
     """The postings of the searchable concepts, by domain."""
-    return postings_of(searchable(vocabulary), ["domain"])
+    return postings_of(searchable(vocabulary), SCOPE)
 
 
 def leading_hits(hits: DataFrame, limit: int) -> DataFrame:
@@ -200,7 +201,7 @@ def _checked_searches(search_log: DataFrame) -> DataFrame:
 def _hits(searches: DataFrame, vocabulary: Vocabulary, syntax: Syntax) -> DataFrame:
     postings = vocabulary.stored_postings(POSTINGS) or search_postings(vocabulary)
     concepts = with_best_tier(searchable(vocabulary), vocabulary)
-    return match_terms(searches.select(*QUESTION), concepts, ["domain"], syntax, postings)
+    return match_terms(searches.select(*QUESTION), concepts, SCOPE, syntax, postings)
 
 
 def _order(tier: str, *ids: str) -> list[Column | str]:

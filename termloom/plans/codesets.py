@@ -8,6 +8,7 @@ from termloom.operators import assembly, codesets, expansion, exports, refine, r
 from termloom.operators.paths import ROOT
 from termloom.operators.requests import HIERARCHICAL, rejected_requests
 from termloom.plans.ingest import merge_release
+from termloom.plans.postings import keeping_postings
 from termloom.plans.store import ROOT_CHILDREN
 from termloom.schemas import VOCABULARY_KEYS
 from termloom.sources.catalog import Catalog
@@ -81,7 +82,7 @@ def refresh_code_sets(
 
     requests, old, stored = requested["build_requests"], tables.vocabulary(), tables[_CODE_SETS]
     has_saved_roots = tables.mark(ROOT_CHILDREN) == tables.edition(*VOCABULARY_KEYS)
-    with tables.commit() as commit:
+    with keeping_postings(tables), tables.commit() as commit:
         merge = merge_release(tables, commit, release, quoting)
         new = Vocabulary({**merge.merged, "concept_attribute": old.attribute}, old.policy)
         impact = refresh.impact_of(merge.update, old, new)

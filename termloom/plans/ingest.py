@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators import loading, revisions
+from termloom.plans.postings import keeping_postings
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.measures import measures, row_count
 from termloom.sources.release import RELEASE_FILES, Release
@@ -77,11 +78,12 @@ def merge_vocabulary_update(
     """Upsert a release into the vocabulary tables, and show what happened to each concept.
 
     The release is read from ``update_dir`` if it is not in ``data_dir``. Readers see the previous
-    version of all three tables until the next version of all three is complete.
+    version of all three tables until the next version of all three is complete. Stored postings
+    are then brought up to date from the concepts that changed.
     """
     stored = Catalog.for_update(spark, data_dir, output_dir)
     release = Release(spark, update_dir or data_dir)
-    with stored.commit() as commit:
+    with keeping_postings(stored), stored.commit() as commit:
         return merge_release(stored, commit, release, quoting).concept_changes
 
 

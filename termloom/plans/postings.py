@@ -1,33 +1,37 @@
-"""Storing the postings that searches look their terms up in."""
+"""Storing the postings that searches look their terms up in, and keeping them current."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators import labs, search
-from termloom.operators.matching import postings_of
+from termloom.operators.matching import postings_of, updated_postings
 from termloom.sources.catalog import Catalog
-from termloom.sources.scratch import run_all
-from termloom.vocabulary import Vocabulary
+from termloom.sources.scratch import materialize, run_all
+from termloom.vocabulary import Postings, Vocabulary
 
-_BUILDERS = {
-    search.POSTINGS: search.search_postings,
-    labs.POSTINGS: lambda vocabulary: postings_of(labs.lab_tests(vocabulary)),
+# Per search: the concepts that it can find, and the columns in which a term must agree with them.
+_SEARCHES = {
+    search.POSTINGS: (search.searchable, search.SCOPE),
+    labs.POSTINGS: (labs.lab_tests, ()),
 }
 
 
 def index_concepts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the postings of the concept search and the lab search, and say how large they are.
 
-    Stored beside the vocabulary, they serve every job that searches, until the concepts or the
-    policy change. Searches then work out what they need themselves, until this job is run again.
+    Stored beside the vocabulary, they serve every job that searches, and follow the updates that
+    are merged into it. After any other change to the concepts or the policy, searches work out what
+    they need themselves until this job is run again.
     """
     output_dir = Catalog.for_output(spark, output_dir).folder.path
-    vocabulary = indexed(Catalog(spark, data_dir), output_dir, *_BUILDERS)
+    vocabulary = indexed(Catalog(spark, data_dir), output_dir, *_SEARCHES)
     words = (
         vocabulary.stored_postings(name).words.select(F.lit(name).alias("search"), "word")
-        for name in _BUILDERS
+        for name in _SEARCHES
     )
     return reduce(DataFrame.union, words).groupBy("search").agg(
         F.expr("count_if(word = '') AS concepts"), F.expr("count_if(word != '') AS postings")
@@ -42,12 +46,37 @@ def indexed(tables: Catalog, index_dir: str | None, *names: str) -> Vocabulary:
     vocabulary = tables.vocabulary(index)
     for name in names:
         if vocabulary.stored_postings(name) is None:
-            edition, postings = tables.edition("concept"), _BUILDERS[name](vocabulary)
-            with index.commit() as commit:
-                run_all(
-                    tables.spark,
-                    partial(commit.replace, f"{name}_words", postings.words),
-                    partial(commit.replace, f"{name}_pieces", postings.pieces),
-                )
-                commit.mark(f"{name}_postings", edition)
+            findable, scope = _SEARCHES[name]
+            _store(index, name, postings_of(findable(vocabulary), scope), tables.edition("concept"))
     return vocabulary
+
+
+@contextmanager
+def keeping_postings(tables: Catalog) -> Iterator[None]:
+    """Carry the stored postings, if there are any, through the update that the block commits.
+
+    A stop between the two leaves postings of the earlier concepts, which no search will use.
+    """
+    vocabulary = tables.vocabulary()
+    stored = {name: vocabulary.stored_postings(name) for name in _SEARCHES}
+    old_concepts = vocabulary.concept
+    yield
+    if not any(stored.values()):
+        return
+    arrived = materialize(tables["concept_changes"].where("change IN ('inserted', 'updated')"))
+    replaced = materialize(old_concepts.join(arrived, "concept_id", "left_semi"))
+    old, new = (Vocabulary({"concept": rows}, vocabulary.policy) for rows in (replaced, arrived))
+    for name, (findable, scope) in _SEARCHES.items():
+        if stored[name]:
+            postings = updated_postings(stored[name], findable(old), findable(new), scope)
+            _store(tables, name, postings, tables.edition("concept"))
+
+
+def _store(index: Catalog, name: str, postings: Postings, edition: str) -> None:
+    with index.commit() as commit:
+        run_all(
+            index.spark,
+            partial(commit.replace, f"{name}_words", postings.words),
+            partial(commit.replace, f"{name}_pieces", postings.pieces),
+        )
+        commit.mark(f"{name}_postings", edition)

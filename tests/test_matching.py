@@ -5,7 +5,10 @@ import pytest
 from termloom import Catalog
 from termloom.operators import matching
 from termloom.operators import search as searching
+from termloom.operators.labs import lab_tests
 from termloom.plans import labs
+from termloom.plans.codesets import refresh_code_sets
+from termloom.plans.ingest import merge_vocabulary_update
 from termloom.plans.postings import index_concepts
 from termloom.plans.search import search_concepts
 from tests.builders import concept, edge, lists_by, plan_of, rows_of, search, source_code
@@ -67,6 +70,47 @@ def test_postings_of_other_concepts_are_not_used(spark, tables):
     assert rows_of(search_concepts(spark, folder), "searched_concept_id") == [(2,)]
 
 
+@pytest.mark.parametrize("update", [merge_vocabulary_update, refresh_code_sets])
+def test_postings_follow_an_update_and_only_new_words_are_cut(
+    spark, tables, tmp_path, monkeypatch, update
+):
+    """The release renames, retires, moves, repeats and adds a concept, and renames a lab test."""
+    names = ["acute gout", "acute rash", "old gout", "acute acne"]
+    lab_test = concept(6, "urate level", "Measurement", "LOINC", "Lab Test")
+    folder = tables(
+        concept=[*(concept(*pair) for pair in enumerate(names, 1)), lab_test],
+        search_log=[search(1, "gout"), search(2, "acute"), search(3, "gout", "Observation")],
+    )
+    lines = [
+        "1|mild gout|Condition|SNOMED|Disorder|S|c1|19700101|20991231|",
+        "2|acute rash|Condition|SNOMED|Disorder|S|c2|19700101|20991231|D",
+        "3|old gout|Observation|SNOMED|Disorder|S|c3|19700101|20991231|",
+        "4|acute acne|Condition|SNOMED|Disorder|S|c4|19700101|20991231|",
+        "5|mild acne|Condition|SNOMED|Disorder|S|c5|19700101|20991231|",
+        "6|urate ratio|Measurement|LOINC|Lab Test|S|c6|19700101|20991231|",
+    ]
+    (tmp_path / "CONCEPT.csv").write_text("\n".join(["header", *lines]))
+    index_concepts(spark, folder, folder)
+    cut, pieces_of_words = [], matching._pieces_of_words
+
+    def recording_cut(dictionary):
+        cut.extend(word for (word,) in rows_of(dictionary, "word"))
+        return pieces_of_words(dictionary)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(matching, "_pieces_of_words", recording_cut)
+        update(spark, folder, folder, update_dir=str(tmp_path))
+        found = rows_of(search_concepts(spark, folder), "search_id", "searched_concept_id")
+    assert found == [(1, 1), (2, 4), (3, 3)]
+    # All words of the moved concept are new to its domain, and both searches find the lab test.
+    assert cut == ["", "3", "5", "c3", "c5", "gout", "mild", "old", "ratio", "ratio"]
+
+    vocabulary = Catalog(spark, folder).vocabulary()
+    anew = searching.search_postings(vocabulary), matching.postings_of(lab_tests(vocabulary))
+    for name, expected in zip(("search", "lab"), anew, strict=True):
+        assert [*map(rows_of, vocabulary.stored_postings(name))] == [*map(rows_of, expected)]
+
+
 def test_a_broad_term_maps_only_the_hits_that_can_make_the_cut(spark, tables, monkeypatch):
     """A third of the codes has two standard targets, a third a poor one, and a third none."""
     codes = [source_code(n, "gout" + "y" * (n % 7)) for n in range(10, 4000)]
