@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from termloom.functions.times import slot_start, time_slot
@@ -18,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Times pass through Python as whole numbers, which no time zone can change.
 _TICK = "INTERVAL 1 MICROSECOND"
-_ENTRY = ("action", "tick", "action_id", "place", "concept_id")
+_ENTRY = ("action", "tick", "action_id", "place", "concept_id", "edits")
 _CART = "cart_id BIGINT, concept_ids ARRAY<BIGINT>, edits BIGINT, last_tick BIGINT"
 _STATE = """edits BIGINT, last_tick BIGINT, cleared ARRAY<BIGINT>,
     removals ARRAY<ARRAY<BIGINT>>, adds ARRAY<ARRAY<BIGINT>>"""
@@ -31,11 +32,13 @@ def stream_cart_state(
 
     A cart's state is its last clearing, each concept's last removal since, and the adds that these
     leave standing. That is all a late edit can bear on, so earlier edits are never read again.
+    Each task reduces its edits in the same way before they travel to their carts.
     """
     with Streams(spark, data_dir, output_dir, pace) as streams:
         edits = carts.logged_edits(streams.read("user_actions")).dropDuplicates(["action_id"])
+        entries = _entries(edits, streams.source.vocabulary())
         changed = (
-            _entries(edits, streams.source.vocabulary())
+            entries.mapInPandas(lambda batches: map(standing_entries, batches), entries.schema)
             .groupBy("cart_id")
             .applyInPandasWithState(_apply_entries, _CART, _STATE, "update", "NoTimeout")
             .withColumn("last_edit_at", slot_start("last_tick", _TICK))
@@ -44,6 +47,21 @@ def stream_cart_state(
     return streams.output["carts"]
 
 
+def standing_entries(entries: pd.DataFrame) -> pd.DataFrame:
+    """The entries that no later one among them undoes. A cart's last counts all its ``edits``."""
+    entries = entries.sort_values(["tick", "action_id"], ignore_index=True)
+    order, cart = entries.index.to_series(), entries["cart_id"]
+    names_concept, action = entries["place"] > 0, entries["action"]
+    clearings = order.where(action == "cart_clear", -1)
+    removals = order.where(names_concept & (action == "cart_remove"), -1)
+    cleared = clearings.groupby(cart).transform("max")
+    removed = removals.groupby([cart, entries["concept_id"]]).transform("max")
+    is_last = order == order.groupby(cart).transform("max")
+    stands = names_concept & (order > cleared) & (order >= removed)
+    counted = entries.assign(edits=entries["edits"].groupby(cart).transform("sum") * is_last)
+    return counted[stands | (order == cleared) | is_last]
+
+
 def _entries(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row with the ``place`` 0 for each edit, and one for each known concept that it names."""
     known = vocabulary.concept.selectExpr("concept_id", "true AS known")
@@ -54,6 +72,7 @@ def _entries(edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .selectExpr("*", f"posexplode({listed}) AS (place, concept_id)")
         .join(known, "concept_id", "left")
         .where("place = 0 OR known")
+        .withColumn("edits", F.expr("bigint(place = 0)"))
         .select("cart_id", *_ENTRY)
     )
 
@@ -62,12 +81,12 @@ def _apply_entries(
     key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Fold entries, in any order, into a cart's state. A *moment* is a tick and an action id."""
-    edits, last_tick, cleared, removals, adds = state.getOption or (0, 0, [], [], [])
+    edits, last_tick, cleared, removals, adds = state.getOption or (0, -(2**63), [], [], [])
     removed = {concept_id: moment for concept_id, *moment in removals}
     for batch in batches:
-        for action, *moment, place, concept_id in zip(*(batch[name].tolist() for name in _ENTRY)):
-            if place == 0:
-                edits, last_tick = edits + 1, max(last_tick, moment[0])
+        columns = (batch[name].tolist() for name in _ENTRY)
+        for action, *moment, place, concept_id, counted in zip(*columns):
+            edits, last_tick = edits + counted, max(last_tick, moment[0])
             if action == "cart_clear":
                 cleared = max(cleared, moment)
             elif place and action == "cart_remove":

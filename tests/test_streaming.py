@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from termloom.operators.records import tag_records
 from termloom.plans import accounts
 from termloom.sources.files import Location
 from termloom.streaming.accounts import stream_profile_upserts
-from termloom.streaming.carts import stream_cart_state
+from termloom.streaming.carts import standing_entries, stream_cart_state
 from termloom.streaming.codesets import stream_apply_code_sets
 from termloom.streaming.runner import Pace
 from termloom.streaming.searches import stream_search_history, stream_search_sessions
@@ -198,6 +199,39 @@ def test_late_edits_take_their_place_in_a_cart(spark, tables, tmp_path):
         assert rows_of(carts) == [(7, items, count, at(5))]
 
 
+def busy_cart(edits):
+    """Numbered edits of ten concepts, in random order."""
+    chance, kinds = random.Random(1), ["cart_add", "cart_remove", "cart_clear"]
+    for number in chance.sample(range(edits), edits):
+        yield number, chance.choices(kinds, [50, 40, 1])[0], chance.choices(range(1, 11), k=3)
+
+
+def test_a_busy_cart_gets_few_entries_from_each_task():
+    entries = pd.DataFrame(
+        [
+            (7, kind, number // 3, number, place, concept_id, int(place == 0))
+            for number, kind, ids in busy_cart(2500)
+            for place, concept_id in enumerate([number, *ids])
+        ],
+        columns=["cart_id", "action", "tick", "action_id", "place", "concept_id", "edits"],
+    )
+    sent = standing_entries(entries)
+    assert len(sent) < len(entries) / 100 and sent["edits"].sum() == 2500
+
+
+def test_a_busy_cart_ends_as_if_edited_step_by_step(spark, tables, tmp_path):
+    edits = [
+        action(number, kind, minute=number // 3, cart_id=number % 7 // 5, concept_ids=ids)
+        for number, kind, ids in busy_cart(600)
+    ]
+    base = tables(concept=[concept(n) for n in range(1, 10)], user_actions=edits)
+    feed = Feed(tmp_path, base, "user_actions")
+    feed.deliver(edits[:400])
+    feed.deliver(edits[300:])
+    carts = stream_cart_state(spark, feed.data, feed.output, Pace(files_per_batch=1))
+    assert_as_defined(carts.toArrow(), "stream_cart_state", base)
+
+
 def test_the_batch_job_and_the_stream_share_one_history(spark, tables, tmp_path):
     feed = Feed(tmp_path, tables(user_profiles=[profile("ann")]), "search_log")
     jobs = [stream_search_history, accounts.append_search_history, stream_search_history]
