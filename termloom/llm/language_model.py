@@ -80,12 +80,13 @@ def fit_language_model(
     order: int = 3,
     deleted: Column | None = None,
     block_bytes: int = 8 * 1024 * 1024,
-    fan_out: int = 512,
+    fan_out: int = 8192,
 ) -> LanguageModel:
     """Learn from the ``text`` of all ``docs`` but those for which ``held_out`` is true.
 
     ``deleted`` picks the training texts that tune the weights, by default a tenth by ``doc_id``.
     ``block_bytes`` and ``fan_out`` shape the exchange of :class:`NgramCounts`, not its counts.
+    A hop costs shuffles, so by default one is added only when a message would hold few n-grams.
 
     A null or empty text is one end token, and a long one is read whole. Repeated rows are counted
     and scored each time, a null id is passed through, and other columns are ignored. With nothing
