@@ -131,3 +131,45 @@ FROM texts LEFT JOIN hits USING (id)
 WHERE kind = 'document'
 GROUP BY id
 """
+
+_NEAREST_ENTRIES = """
+    SELECT vec_id, part, entry, sum((x - centre) * (x - centre)) AS distance
+    FROM components JOIN {book} USING (place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+
+_MOVED_ENTRIES = """
+    SELECT entry, place, coalesce(floor(sum(x) / count(x))::BIGINT, any_value(centre)) AS centre
+    FROM {book} LEFT JOIN (FROM components JOIN {nearest} USING (vec_id, part)) USING (entry, place)
+    GROUP BY entry, place
+"""
+
+PRODUCT_CODES_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, label, row_number() OVER (ORDER BY vec_id) - 1 AS rank,
+        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), components AS (
+    SELECT vec_id, rank, unnest(vector) AS x, unnest(range(len(vector))) AS place,
+        unnest(range(len(vector))) * 16 // len(vector) AS part
+    FROM vectors
+), book0 AS (
+    SELECT rank AS entry, place, x AS centre FROM components WHERE rank < 64
+), nearest0 AS ({_NEAREST_ENTRIES.format(book="book0")}
+), book1 AS ({_MOVED_ENTRIES.format(book="book0", nearest="nearest0")}
+), nearest1 AS ({_NEAREST_ENTRIES.format(book="book1")}
+), book2 AS ({_MOVED_ENTRIES.format(book="book1", nearest="nearest1")}
+), nearest2 AS ({_NEAREST_ENTRIES.format(book="book2")}
+), codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+        sum(distance)::BIGINT AS error
+    FROM nearest2 GROUP BY vec_id
+)
+SELECT vec_id, code, error, sum(error) OVER (PARTITION BY label)::BIGINT AS label_error, (
+    SELECT sha256(string_agg(centre::VARCHAR, ',' ORDER BY part, entry, place))
+    FROM book2 JOIN (SELECT DISTINCT place, part FROM components) USING (place)
+) AS codebooks_sha256
+FROM codes JOIN vectors USING (vec_id)
+"""

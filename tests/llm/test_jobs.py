@@ -33,8 +33,9 @@ def query(folder):
         (jobs.nearest_embeddings, definitions.NEAREST_EMBEDDINGS_SQL),
         (jobs.audit_source_divergence, definitions.SOURCE_DIVERGENCE_SQL),
         (jobs.report_contamination, definitions.CONTAMINATION_SQL),
+        (jobs.compress_embeddings, definitions.PRODUCT_CODES_SQL),
     ],
-    ids=["near duplicates", "nearest embeddings", "source divergence", "contamination"],
+    ids=["near duplicates", "nearest embeddings", "source divergence", "contamination", "codes"],
 )
 def test_a_job_returns_what_its_sql_states(spark, folder, query, job, statement):
     assert bag(job(spark, folder)) == Counter(query(statement))
