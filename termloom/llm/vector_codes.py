@@ -7,8 +7,9 @@ entries now are from where they were then. That norm of the sum of their moves i
 the sum of the norms (Newling and Fleuret, "Fast k-means with accurate bounds", 2016). Only the
 groups that their bound cannot rule out are scanned again, so the codes equal those of a full scan.
 
-The bounds lie beside the vectors in a stored table. Vectors are never shuffled, and only the
-codebooks, whose size the parameters fix, are gathered in one place.
+The bounds lie beside the vectors in a stored table, both packed into the narrowest integers that
+hold them. Vectors are never shuffled, and only the codebooks, whose size the parameters fix, are
+gathered in one place.
 """
 
 from collections.abc import Iterator
@@ -85,22 +86,71 @@ class Bounds:
         rows = np.flatnonzero(scanned.any(axis=1))
         # An entry that loses its point becomes one of the others, so its group's bound is renewed.
         scanned[rows, self.entry[rows] // _ENTRIES_PER_GROUP] = True
+        self._rescan(points, np.split(codebook, starts[1:]), scanned)
+        self.lower_round = np.where(scanned, now, self.lower_round)
+        return doubted + scanned @ np.diff(starts, append=len(codebook))
+
+    def _rescan(self, points: np.ndarray, groups: list[np.ndarray], scanned: np.ndarray) -> None:
+        """Take the nearest entry of each row's ``scanned`` groups, and make their bounds exact."""
+        chosen = [np.flatnonzero(column) for column in scanned.T]
+        tables = [_distances(group, points[rows]) for group, rows in zip(groups, chosen)]
+        for number, (rows, table) in enumerate(zip(chosen, tables)):
+            self.lower[rows, number] = table.min(axis=0)
+        winners = np.where(scanned, self.lower, _FAR).argmin(axis=1)
+        for number, (rows, table) in enumerate(zip(chosen, tables)):
+            won = winners[rows] == number
+            rows, table = rows[won], table[:, won]
+            nearest = table.argmin(axis=0)
+            self.entry[rows] = number * _ENTRIES_PER_GROUP + nearest
+            self.upper[rows] = self.lower[rows, number]
+            table[nearest, np.arange(len(rows))] = _FAR
+            self.lower[rows, number] = table.min(axis=0)
 
-        distances = np.full((len(rows), len(codebook)), _FAR)
-        for start, chosen in zip(starts, scanned[rows].T, strict=True):
-            group = slice(start, start + _ENTRIES_PER_GROUP)
-            distances[chosen, group] = _squared(points[rows[chosen], None] - codebook[group])
-        computed = doubted.astype(np.int64)
-        computed[rows] += (distances < _FAR).sum(axis=1)
 
-        self.entry[rows], self.upper[rows] = distances.argmin(axis=1), distances.min(axis=1)
-        distances[np.arange(len(rows)), self.entry[rows]] = _FAR
-        self.lower[scanned] = np.minimum.reduceat(distances, starts, axis=1)[scanned[rows]]
-        self.lower_round[scanned] = now
-        return computed
+_BOUNDS = [field.name for field in fields(Bounds)]
 
 
-_BOUNDS = [field.name for field in fields(Bounds)]
+@dataclass(frozen=True)
+class Packing:
+    """Vectors and bounds as bytes. Components count from the ``least``, up to ``spread``."""
+
+    parts: int
+    width: int
+    entries: int
+    rounds: int
+    least: int
+    spread: int
+
+    def pack_points(self, points: np.ndarray) -> pa.Array:
+        return _to_bytes((points - self.least).astype(np.min_scalar_type(self.spread)))
+
+    def points(self, vectors: pa.Array) -> np.ndarray:
+        """Vectors, packed or as lists, indexed by row, part and component."""
+        if pa.types.is_nested(vectors.type):
+            flat = arrays.from_lists(vectors)[0]
+        else:
+            flat = _from_bytes(vectors, np.min_scalar_type(self.spread)).astype(np.int64)
+            flat += self.least
+        return flat.reshape(-1, self.parts, self.width)
+
+    def pack_bounds(self, by_part: list[Bounds]) -> pa.Array:
+        records = np.empty((len(by_part[0].entry), self.parts), self._record())
+        for part, bounds in enumerate(by_part):
+            for name in _BOUNDS:
+                # Only the bound of a group without other entries is cut, and any value holds there.
+                most = min(np.iinfo(records[name].dtype).max, _FAR)
+                records[name][:, part] = np.minimum(getattr(bounds, name), most)
+        return _to_bytes(records)
+
+    def bounds(self, packed: pa.Array) -> list[Bounds]:
+        records = _from_bytes(packed, self._record()).reshape(-1, self.parts)
+        return [Bounds(*(part[name].astype(np.int64) for name in _BOUNDS)) for part in records.T]
+
+    def _record(self) -> np.dtype:
+        squared = np.min_scalar_type(self.width * self.spread**2)
+        stamp, groups = np.min_scalar_type(self.rounds), (-(-self.entries // _ENTRIES_PER_GROUP),)
+        kinds = [np.uint8, squared, stamp, (squared, groups), (stamp, groups)]
+        return np.dtype(list(zip(_BOUNDS, kinds, strict=True)))
 
 
 def compress_vectors(
@@ -121,33 +171,51 @@ def compress_vectors(
     if parts < 1 or rounds < 0 or not 1 <= entries <= _MAX_ENTRIES:
         raise ValueError(f"codes need one or more parts and 1 to {_MAX_ENTRIES} entries for each")
     others = vectors.drop("vector", "code", "error").columns
-    rows = vectors.select(F.struct(*others).alias("row"), F.col("vector").cast("array<bigint>"))
+    # No filter is pushed below an explode, where it would work out the caller's vector once more.
+    vector = F.explode_outer(F.array(F.col("vector").cast("array<bigint>"))).alias("vector")
+    rows = vectors.select(F.struct(*others).alias("row"), vector)
     rows = rows.where("size(vector) > 0 AND size(array_compact(vector)) = size(vector)")
-    length = _common_length(rows, parts)
+    length, least, greatest = _common_shape(rows, parts)
     state = rows.where(F.size("vector") == length)
     seeds = state.orderBy(F.asc_nulls_last("row.vec_id"), "vector").select("vector").take(entries)
+    packing = Packing(parts, length // parts, len(seeds), rounds, least, greatest - least)
     first = np.array([seed.vector for seed in seeds], np.int64)
-    history = [first.reshape(len(seeds), parts, length // parts).swapaxes(0, 1)]
+    history = [first.reshape(len(seeds), parts, packing.width).swapaxes(0, 1)]
 
     state, distances = use_all_cores(state), []
     for remaining in range(rounds, -1, -1):
-        state = _assigned(state, np.stack(history))
-        if not remaining:
-            code = "unhex(array_join(transform(entry, one -> lpad(hex(one), 2, '0')), ''))"
-            state = state.selectExpr("row.*", f"{code} AS code", "error", "distances AS _distances")
-        counted = F.sum("distances" if remaining else "_distances")
-        state = materialize(state, distances=counted)
+        assigned = _assigned(state, np.stack(history), packing, is_last=not remaining)
+        state = materialize(assigned, distances=F.sum("distances"))
         distances.append(measures(state)["distances"] or 0)
         if remaining:
-            history.append(_means(state, history[-1]))
-    return ProductCodes(state.drop("_distances"), history[-1], distances)
+            history.append(_means(state, history[-1], packing))
+    return ProductCodes(state.select("row.*", "code", "error"), history[-1], distances)
 
 
 def _squared(differences: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", differences, differences)
 
 
-def _common_length(rows: DataFrame, parts: int) -> int:
+def _distances(entries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The squared distances, indexed by entry and point."""
+    table = np.zeros((len(entries), len(points)), np.int64)
+    for own, other in zip(entries.T, np.ascontiguousarray(points.T), strict=True):
+        gaps = other - own[:, None]
+        table += np.square(gaps, out=gaps)
+    return table
+
+
+def _to_bytes(rows: np.ndarray) -> pa.Array:
+    kind, data = pa.binary(rows[0].nbytes), pa.py_buffer(rows.tobytes())
+    return pa.Array.from_buffers(kind, len(rows), [None, data]).cast(pa.binary())
+
+
+def _from_bytes(rows: pa.Array, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), kind)
+
+
+def _common_shape(rows: DataFrame, parts: int) -> tuple[int, int, int]:
+    """The most common length, and the least and the greatest component of such vectors."""
     common = (
         rows.groupBy(F.size("vector").alias("length"))
         .agg(F.count("*").alias("rows"), F.min(F.array_min("vector")), F.max(F.array_max("vector")))
@@ -159,55 +227,60 @@ def _common_length(rows: DataFrame, parts: int) -> int:
         raise ValueError(f"vectors of {length} components cannot be cut into {parts} equal parts")
     if length * (greatest - least) ** 2 >= _FAR:
         raise ValueError("the components lie too far apart for exact 64-bit distances")
-    return length
+    return length, least, greatest
 
 
-def _assigned(state: DataFrame, history: np.ndarray) -> DataFrame:
-    """The rows with the bounds of all their parts under the last of the codebooks."""
-    _, parts, entries, _ = history.shape
+def _assigned(state: DataFrame, history: np.ndarray, packing: Packing, is_last: bool) -> DataFrame:
+    """The rows coded by the last of the codebooks, with what a further round needs of them."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            by_part = {
-                name: arrays.from_lists(batch[name])[0].reshape(len(batch), parts, -1).copy()
-                for name in batch.schema.names
-                if name in ("vector", *_BOUNDS)
+            points, parts = packing.points(batch["vector"]), np.arange(packing.parts)
+            if "bounds" in batch.schema.names:
+                bounds = packing.bounds(batch["bounds"])
+            else:
+                bounds = [Bounds.unknown(len(batch), packing.entries) for _ in parts]
+            computed = sum(bounds[i].assign(points[:, i].copy(), history[:, i]) for i in parts)
+            codes = np.column_stack([part.entry for part in bounds])
+            columns = {
+                "row": batch["row"],
+                "code": _to_bytes(codes.astype(np.uint8)),
+                "error": _squared(points - history[-1][parts, codes]).sum(axis=1),
+                "distances": computed,
             }
-            updated, computed, error = [], 0, 0
-            for part in range(parts):
-                points = by_part["vector"][:, part]
-                bounds = _stored_bounds(by_part, part) or Bounds.unknown(len(batch), entries)
-                computed += bounds.assign(points, history[:, part])
-                error += _squared(points - history[-1, part][bounds.entry])
-                updated.append(bounds)
-            columns = {"row": batch["row"], "vector": batch["vector"]}
-            for name in _BOUNDS:
-                values = np.stack([getattr(bounds, name) for bounds in updated], axis=1)
-                columns[name] = arrays.to_lists(values.ravel(), np.full(len(batch), values[0].size))
-            yield pa.record_batch({**columns, "error": error, "distances": computed})
+            if not is_last:
+                columns["vector"] = packing.pack_points(points)
+                columns["bounds"] = packing.pack_bounds(bounds)
+            yield pa.record_batch(columns)
 
-    added = [*(f"{name} ARRAY<BIGINT>" for name in _BOUNDS), "error BIGINT", "distances BIGINT"]
-    kept = state.select("row", "vector").schema.fields
-    return state.mapInArrow(assign, StructType(kept + StructType.fromDDL(", ".join(added)).fields))
+    added = "code BINARY, error BIGINT, distances BIGINT"
+    added += "" if is_last else ", vector BINARY, bounds BINARY"
+    schema = StructType([state.schema["row"], *StructType.fromDDL(added)])
+    return state.drop("code", "error", "distances").mapInArrow(assign, schema)
 
 
-def _stored_bounds(by_part: dict[str, np.ndarray], part: int) -> Bounds | None:
-    if "entry" not in by_part:
-        return None
-    entry, upper, upper_round, lower, lower_round = (by_part[name][:, part] for name in _BOUNDS)
-    return Bounds(entry[:, 0], upper[:, 0], upper_round[:, 0], lower, lower_round)
+def _means(state: DataFrame, codebooks: np.ndarray, packing: Packing) -> np.ndarray:
+    """The next codebooks. Each task adds up its own rows, so a crowded entry is no hot key."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = np.arange(codebooks.size).reshape(codebooks.shape)
+        totals, counts = np.zeros((2, codebooks.size), np.int64)
+        for batch in filter(len, batches):
+            codes = _from_bytes(batch["code"], np.uint8).reshape(-1, packing.parts)
+            cells = numbers[np.arange(packing.parts), codes].ravel()
+            np.add.at(totals, cells, packing.points(batch["vector"]).ravel() - packing.least)
+            counts += np.bincount(cells, minlength=codebooks.size)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": used, "total": totals[used], "count": counts[used]})
 
-def _means(state: DataFrame, codebooks: np.ndarray) -> np.ndarray:
-    """The next codebooks. Each task adds up its own rows, so a crowded entry is no hot key."""
-    width = codebooks.shape[2]
     sums = (
-        state.selectExpr("entry AS entries", "posexplode(vector) AS (place, component)")
-        .groupBy("place", F.expr(f"entries[int(place DIV {width or 1})] AS entry"))
-        .agg(F.sum("component").alias("total"), F.count("*").alias("count"))
+        state.select("vector", "code")
+        .mapInArrow(add_up, "cell BIGINT, total BIGINT, count BIGINT")
+        .groupBy("cell")
+        .agg(F.sum("total"), F.sum("count"))
         .toArrow()
     )
-    place, entry, total, count = (column.to_numpy() for column in sums.columns)
+    cell, total, count = (column.to_numpy() for column in sums.columns)
     means = codebooks.copy()
-    means[place // (width or 1), entry, place % (width or 1)] = total // count
+    means.flat[cell] = total // count + packing.least
     return means

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm.jobs import compress_embeddings
-from termloom.llm.vector_codes import Bounds, compress_vectors
+from termloom.llm.vector_codes import Bounds, Packing, compress_vectors
 from tests.llm.corpora import CLASHING_NAMES, bag, table, with_clashes
 
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
@@ -39,6 +39,23 @@ def test_the_bounds_change_no_code(spark, spread, entries, rounds):
     assert np.array_equal(coded.codebooks, books)
 
 
+@pytest.mark.parametrize(("least", "spread"), [(-128, 255), (-(2**62), 2**29), (2**62, 0)])
+def test_packing_loses_nothing_at_the_ends_of_a_range(spark, least, spread):
+    inner = np.random.default_rng(2).integers(least, least + spread + 1, (300, 4)).tolist()
+    vectors = [[least] * 4, [least + spread] * 4, *inner]
+    coded = compress_vectors(table(spark, enumerate(vectors), VECTORS), 2, 9, 2)
+    codes, errors, books = by_brute_force(np.array(vectors) - least, 2, 9, 2)
+    assert sorted(coded.rows.collect()) == list(zip(range(302), codes, errors))
+    assert np.array_equal(coded.codebooks, books + least)
+
+
+def test_small_components_and_their_bounds_take_few_bytes():
+    packing = Packing(parts=16, width=4, entries=64, rounds=2, least=-60, spread=120)
+    vector = packing.pack_points(np.zeros((1, 16, 4), np.int64))
+    bounds = packing.pack_bounds([Bounds.unknown(1, 64)] * 16)
+    assert (len(vector[0].as_py()), len(bounds[0].as_py())) == (64, 16 * 28)
+
+
 def test_later_rounds_compute_few_distances(spark):
     vectors = np.random.default_rng(1).integers(-500, 500, (4000, 4)).tolist()
     coded = compress_vectors(table(spark, enumerate(vectors), VECTORS), parts=2, rounds=8)
