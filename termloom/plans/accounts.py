@@ -74,9 +74,10 @@ def cascade_delete_users(
 ) -> DataFrame:
     """Delete the users who asked for it with their sets and searches, and list what remains.
 
-    They leave every table that a job has written with a ``user_id``. All tables change in one
-    commit, so no user is ever half deleted. ``deleted_users`` tells the streams whom to forget.
-    Once the output folder has the tables, a run rewrites only the deleted users' partitions.
+    They leave every table that a job has written with a ``user_id`` or worked out from their saved
+    sets. All tables change in one commit, so no user is ever half deleted. ``deleted_users`` tells
+    the streams whom to forget. Once the output folder has the tables, a run rewrites only the
+    deleted users' partitions.
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
     deleted = accounts.deleted_users(tables["user_actions"], tables[_PROFILES])
@@ -134,8 +135,9 @@ def maintain_accounts(
         "refused_profile_changes": changes.where("reason IS NOT NULL"),
         "refused_deletions": saved_sets.refused_deletions(actions, owners),
     }
+    users, sets = accounts.deleted_users(actions, profiles), saved_sets.deleted_sets(saved, actions)
     with tables.commit() as commit:
-        forget_users(tables, commit, accounts.deleted_users(actions, profiles), (), written)
+        forget_users(tables, commit, users, replacements=written, deleted_sets=sets)
         commit.replace(_SETTLED, changes.select("action_id"))
     return accounts.overview(tables[_PROFILES], tables[SAVED], tables[_HISTORY])
 

@@ -1,13 +1,32 @@
-"""Taking deleted users out of a folder's tables, shared by the batch jobs and the streams."""
+"""Taking deleted users and sets out of a folder's tables, shared by batch jobs and streams."""
 
 from collections.abc import Collection, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termloom.operators.accounts import of_users, without_users
 from termloom.sources.catalog import Catalog, Commit
-from termloom.sources.scratch import run_all
+from termloom.sources.scratch import materialize, run_all
+
+_SAVED = "saved_code_sets"
+
+# The tables that are worked out from saved sets, and name them by their ``id``.
+_OF_SETS = {
+    "rebuilt_code_sets",
+    "set_definitions",
+    "migrated_code_sets",
+    "skipped_migrations",
+    "converted_code_sets",
+    "skipped_conversions",
+    "cohorts",
+    "cohort_descriptions",
+    "reports",
+}
+
+# The tables that have the ``path`` of each file of an export.
+_EXPORTS = {"reports": "report_files"}
 
 
 def forget_users(
@@ -16,25 +35,71 @@ def forget_users(
     deleted: DataFrame,
     inputs: Collection[str] = (),
     replacements: Mapping[str, DataFrame] | None = None,
+    deleted_sets: DataFrame | None = None,
 ) -> None:
     """Add users to ``deleted_users`` and remove their rows wherever jobs have written any.
 
-    Of a table that is partitioned by user, only the deleted users' partitions are searched, and
-    only those that hold one of their rows are rewritten. The ``inputs`` are delivered tables, which
-    are copied into that layout the first time. ``replacements`` are tables to write in any case.
+    Their saved sets, and any further ``deleted_sets``, go as in :func:`forget_sets`. The ``inputs``
+    are delivered tables, which are copied into partitions by user the first time. ``replacements``
+    are tables to write in any case.
     """
     earlier = tables.deleted_users()
     everyone = deleted if earlier is None else deleted.union(earlier)
     everyone = commit.replace("deleted_users", everyone.distinct())
-    users, replacements = everyone.toDF("user_id"), replacements or {}
+    replacements = replacements or {}
+    of_user = {*inputs, *replacements, *tables.tables_with("user_id")}
+    of_set, sets = _tables_of_sets(tables) if _SAVED in tables else set(), None
+    if of_set:
+        sets = of_users(tables.near(_SAVED, everyone.toDF("user_id")), everyone).select("id")
+        sets = materialize(sets if deleted_sets is None else sets.union(deleted_sets.select("id")))
 
     def forget(name: str) -> None:
         if name in replacements:
             commit.replace(name, without_users(replacements[name], everyone))
-            return
-        found = of_users(tables.near(name, users), everyone)
-        if (name in inputs and not tables.has_written(name)) or not found.isEmpty():
-            commit.rewrite(name, found, lambda rows: without_users(rows, everyone))
+        elif name in inputs and not tables.has_written(name):
+            commit.replace(name, without_users(tables[name], everyone))
+        else:
+            users = everyone if name in of_user else None
+            _erase(tables, commit, name, users, sets if name in of_set else None)
+
+    run_all(tables.spark, *(partial(forget, name) for name in sorted(of_user | of_set)))
+
+
+def forget_sets(tables: Catalog, commit: Commit, deleted: DataFrame) -> None:
+    """Remove what jobs have worked out from the saved sets with an ``id`` in ``deleted``.
+
+    Their report files are added to ``withdrawn_files``, for the folder's owner to clear.
+    """
+    erase = partial(_erase, tables, commit, users=None, sets=deleted.select("id"))
+    run_all(tables.spark, *(partial(erase, name) for name in sorted(_tables_of_sets(tables))))
+
+
+def _tables_of_sets(tables: Catalog) -> set[str]:
+    return _OF_SETS.intersection(tables.tables_with("id"))
+
+
+def _erase(
+    tables: Catalog, commit: Commit, name: str, users: DataFrame | None, sets: DataFrame | None
+) -> None:
+    """Take the rows of these users and these sets out of one table, in a single change.
+
+    Only their partitions are searched, and only those that hold one of their rows are rewritten.
+    """
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        rows = rows if users is None else without_users(rows, users)
+        return rows if sets is None else rows.join(sets, "id", "left_anti").select(*rows.columns)
 
-    names = sorted({*inputs, *replacements, *tables.tables_with("user_id")})
-    run_all(tables.spark, *(partial(forget, name) for name in names))
+    matches = []
+    if users is not None:
+        matches.append(of_users(tables.near(name, users.toDF("user_id")), users))
+    if sets is not None:
+        matches.append(tables.near(name, sets).join(sets, "id", "left_semi"))
+    found = reduce(DataFrame.unionByName, matches)
+    if found.isEmpty():
+        return
+    commit.rewrite(name, found, remaining)
+    if name in _EXPORTS:
+        (folder,) = tables.paths(_EXPORTS[name])
+        path = F.concat(F.lit(f"{folder}/"), "path").alias("path")
+        commit.append("withdrawn_files", found.select(path))

@@ -53,10 +53,9 @@ def code_set_cohorts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Find the persons that each saved set selects, with their first and last matching dates."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.for_update(spark, data_dir, output_dir)
     codes = records.saved_set_codes(tables["saved_code_sets"], tables.vocabulary())
-    cohorts = records.cohorts(tables["coded_records"], codes)
-    return Catalog.for_output(spark, output_dir).publish("cohorts", cohorts)
+    return tables.publish("cohorts", records.cohorts(tables["coded_records"], codes))
 
 
 def characterize_cohorts(
@@ -74,12 +73,12 @@ def characterize_cohorts(
     """
     if days < 1:
         raise ValueError("a period needs at least one day")
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.for_update(spark, data_dir, output_dir)
     rows, vocabulary = tables["coded_records"], tables.vocabulary()
-    saved = Catalog(spark, store_dir or data_dir)["saved_code_sets"]
+    saved = (Catalog(spark, store_dir) if store_dir else tables)["saved_code_sets"]
     cohorts = records.cohorts(rows, records.saved_set_codes(saved, vocabulary))
     described = records.characterize(rows, cohorts, vocabulary, days, min_persons)
-    return Catalog.for_output(spark, output_dir).publish("cohort_descriptions", described)
+    return tables.publish("cohort_descriptions", described)
 
 
 def code_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,7 +133,8 @@ def delete_code_sets(
 ) -> DataFrame:
     """Delete saved sets at their owners' request, and list the sets that remain.
 
-    Requests that delete nothing go to ``refused_deletions`` with their reason.
+    Their cohorts, reports and restated forms go with them. Requests that delete nothing go to
+    ``refused_deletions`` with their reason.
     """
     tables = Catalog.for_update(spark, data_dir, output_dir)
     with tables.commit() as commit:
@@ -154,8 +155,9 @@ def export_saved_report(
     If one value cannot hold a report, all files are still complete, and the job then fails with
     the set's id.
     """
-    reports = exports.Reports(Catalog(spark, data_dir)[SAVED], now)
-    _write_reports(reports, Catalog.for_output(spark, output_dir))
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    reports = exports.Reports(tables[SAVED], now)
+    _write_reports(reports, tables)
     return reports.values()
 
 
@@ -170,8 +172,8 @@ def write_saved_reports(
     A file is named by the set's id and the first 200 characters of its name, since file systems
     limit names. The result, stored as ``reports``, has each file's ``path`` in the export.
     """
-    reports = exports.Reports(Catalog(spark, data_dir)[SAVED], now)
-    return _write_reports(reports, Catalog.for_output(spark, output_dir))
+    tables = Catalog.for_update(spark, data_dir, output_dir)
+    return _write_reports(exports.Reports(tables[SAVED], now), tables)
 
 
 def recover_roots(spark: SparkSession, data_dir: str) -> DataFrame:

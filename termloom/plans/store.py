@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators import assembly, saved_sets, umls
 from termloom.operators.skew import number_in_slices
+from termloom.plans.erasure import forget_sets
 from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.scratch import materialize, run_all
 
@@ -104,10 +105,14 @@ def add_umls_sets(tables: Catalog, commit: Commit, now: datetime) -> None:
 
 
 def delete_sets(tables: Catalog, commit: Commit) -> None:
-    """Apply the owners' deletions, rewriting only their partitions. Report the other deletions."""
+    """Delete sets for their owners, with all that was worked out from them. Report other deletions.
+
+    Only the partitions that hold one of them are rewritten.
+    """
     saved, actions = tables[SAVED], tables["user_actions"]
     commit.replace("refused_deletions", saved_sets.refused_deletions(actions, saved))
     gone = materialize(saved_sets.deleted_sets(saved.select("id", "user_id"), actions))
     commit.rewrite(SAVED, gone, lambda sets: sets.join(gone, "id", "left_anti"))
+    forget_sets(tables, commit, gone)
     unnoted = gone.join(origins(tables), "id", "left_anti")
     commit.append(ORIGINS, unnoted.selectExpr("id", "'stored' origin", "bigint(NULL) AS source"))

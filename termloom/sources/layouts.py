@@ -111,6 +111,7 @@ class Partitioned(Layout):
 
 
 _BY_USER = Partitioned("user_id", "xxhash64(lower(user_id))")
+_BY_SET = Partitioned("id", "xxhash64(id)")
 
 # Within a bucket, the order lets Parquet statistics skip other domains, edge types and roots.
 _LAYOUTS = {
@@ -134,6 +135,10 @@ _LAYOUTS = {
     "starting_profiles": _BY_USER,
     "profiles": _BY_USER,
     "address_claims": _BY_USER,
+    "rebuilt_code_sets": _BY_SET,
+    "set_definitions": _BY_SET,
+    "cohorts": _BY_SET,
+    "cohort_descriptions": _BY_SET,
     # A batch of a stream mostly concerns recent carts and days, which thus share few partitions.
     "carts": Partitioned("cart_id", "cart_id DIV 4096"),
     "sessions": Partitioned("started_at", "unix_date(date(started_at))"),
