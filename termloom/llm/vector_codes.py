@@ -12,13 +12,14 @@ hold them. Vectors are never shuffled, and only the codebooks, whose size the pa
 gathered in one place.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,7 @@ from termloom.sources.scratch import materialize
 
 _ENTRIES_PER_GROUP = 8
 _MAX_ENTRIES = 256
+_CODEBOOKS_TYPE = "ARRAY<ARRAY<ARRAY<BIGINT>>>"
 
 # Stands for "no such entry". Every real squared distance is less.
 _FAR = 2**62
@@ -45,6 +47,27 @@ class ProductCodes:
     codebooks: np.ndarray
     distances: list[int]
 
+    def encode(self, vectors: DataFrame) -> DataFrame:
+        """Further vectors coded by these codebooks, which stay as they are.
+
+        Odd rows fare as in :func:`compress_vectors`, with the codebooks' length as the common one.
+        """
+        parts, entries, width = self.codebooks.shape
+        rows = _usable_rows(vectors).where(F.size("vector") == parts * width)
+        length, *ends = _common_shape(rows, parts)
+        if length:
+            ends += [int(self.codebooks.min()), int(self.codebooks.max())]
+        packing = Packing(parts, width, entries, 0, min(ends), max(ends) - min(ends))
+        coded = _assigned(use_all_cores(rows), self.codebooks[None], packing, is_last=True)
+        return coded.select("row.*", "code", "error")
+
+    def decode(self, code: Column | str) -> Column:
+        """The vector that a code stands for, at the squared distance ``error``. Null stays null."""
+        books = F.from_json(F.lit(json.dumps(self.codebooks.tolist())), _CODEBOOKS_TYPE)
+        digits = F.regexp_extract_all(F.hex(code), F.lit(".."), 0)
+        chosen = F.transform(digits, lambda one, part: books[part][F.conv(one, 16, 10).cast("int")])
+        return F.flatten(chosen)
+
 
 @dataclass
 class Bounds:
@@ -121,6 +144,10 @@ class Packing:
     least: int
     spread: int
 
+    def __post_init__(self):
+        if self.parts * self.width * self.spread**2 >= _FAR:
+            raise ValueError("the components lie too far apart for exact 64-bit distances")
+
     def pack_points(self, points: np.ndarray) -> pa.Array:
         return _to_bytes((points - self.least).astype(np.min_scalar_type(self.spread)))
 
@@ -170,11 +197,7 @@ def compress_vectors(
     """
     if parts < 1 or rounds < 0 or not 1 <= entries <= _MAX_ENTRIES:
         raise ValueError(f"codes need one or more parts and 1 to {_MAX_ENTRIES} entries for each")
-    others = vectors.drop("vector", "code", "error").columns
-    # No filter is pushed below an explode, where it would work out the caller's vector once more.
-    vector = F.explode_outer(F.array(F.col("vector").cast("array<bigint>"))).alias("vector")
-    rows = vectors.select(F.struct(*others).alias("row"), vector)
-    rows = rows.where("size(vector) > 0 AND size(array_compact(vector)) = size(vector)")
+    rows = _usable_rows(vectors)
     length, least, greatest = _common_shape(rows, parts)
     state = rows.where(F.size("vector") == length)
     seeds = state.orderBy(F.asc_nulls_last("row.vec_id"), "vector").select("vector").take(entries)
@@ -214,6 +237,15 @@ def _from_bytes(rows: pa.Array, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(rows.to_pylist()), kind)
 
 
+def _usable_rows(vectors: DataFrame) -> DataFrame:
+    """Each ``vector`` that has components and no null, with the other columns as its ``row``."""
+    others = vectors.drop("vector", "code", "error").columns
+    # No filter is pushed below an explode, where it would work out the caller's vector once more.
+    vector = F.explode_outer(F.array(F.col("vector").cast("array<bigint>"))).alias("vector")
+    rows = vectors.select(F.struct(*others).alias("row"), vector)
+    return rows.where("size(vector) > 0 AND size(array_compact(vector)) = size(vector)")
+
+
 def _common_shape(rows: DataFrame, parts: int) -> tuple[int, int, int]:
     """The most common length, and the least and the greatest component of such vectors."""
     common = (
@@ -225,8 +257,6 @@ def _common_shape(rows: DataFrame, parts: int) -> tuple[int, int, int]:
     length, _, least, greatest = common or (0, 0, 0, 0)
     if length % parts:
         raise ValueError(f"vectors of {length} components cannot be cut into {parts} equal parts")
-    if length * (greatest - least) ** 2 >= _FAR:
-        raise ValueError("the components lie too far apart for exact 64-bit distances")
     return length, least, greatest
 
 

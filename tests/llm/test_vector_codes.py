@@ -56,6 +56,21 @@ def test_small_components_and_their_bounds_take_few_bytes():
     assert (len(vector[0].as_py()), len(bounds[0].as_py())) == (64, 16 * 28)
 
 
+def test_later_vectors_get_the_same_codes_and_decode_to_within_their_error(spark):
+    vectors = np.random.default_rng(3).integers(-90, 90, (200, 6)).tolist()
+    coded = compress_vectors(table(spark, enumerate(vectors), VECTORS), 3, 20, 1)
+    vectors.append([10_000] * 6)
+    later = coded.encode(table(spark, [*enumerate(vectors), (-1, None), (-2, [1, 2, 3])], VECTORS))
+    rows = sorted(later.withColumn("decoded", coded.decode("code")).collect())
+    assert [row[:3] for row in rows[:-1]] == sorted(coded.rows.collect())
+    gaps = np.array([row.decoded for row in rows]) - vectors
+    assert (gaps**2).sum(axis=1).tolist() == [row.error for row in rows]
+    assert spark.sql("SELECT binary(NULL) AS code").select(coded.decode("code")).first() == (None,)
+    assert coded.encode(table(spark, [], VECTORS)).collect() == []
+    with pytest.raises(ValueError, match="64-bit"):
+        coded.encode(table(spark, [(1, [2**40] * 6)], VECTORS))
+
+
 def test_later_rounds_compute_few_distances(spark):
     vectors = np.random.default_rng(1).integers(-500, 500, (4000, 4)).tolist()
     coded = compress_vectors(table(spark, enumerate(vectors), VECTORS), parts=2, rounds=8)
