@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies, has_entries
-from termloom.functions.text import empty_to_null, is_filled
-from termloom.operators import drugs, paths, skew
+from termloom.operators import expansion, paths, skew
 from termloom.operators.assembly import distinct_lists
-from termloom.operators.expansion import EXPANSION, expand, known_roots, requested_roots
+from termloom.operators.expansion import EXPANSION, Reach, expand, known_roots
 from termloom.operators.paths import CHILD_COLUMNS, DESCENDANT, ROOT
 from termloom.operators.refine import refine_code_sets
 from termloom.operators.requests import HIERARCHICAL, build_type, single_request
@@ -153,23 +152,19 @@ def build_outcomes(requests: DataFrame, code_sets: DataFrame) -> DataFrame:
 
 def expanded_paths(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every path and dose form of each requested root and combination filter, repeats included."""
-    roots = requested_roots(requests).select(ROOT, "combo").distinct()
-    forms = drugs.dose_forms(vocabulary).withColumnRenamed("concept_id", DESCENDANT)
-    codes = paths.flagged_codes(vocabulary).join(forms, DESCENDANT, "left")
-    return paths.follow(roots, materialize(codes), vocabulary).select(
-        ROOT, "combo", DESCENDANT, "root_concept_name", *CHILD_COLUMNS, *DRUG_COLUMNS
+    filters = F.col("combo").alias("asked"), expansion.shared_combo()
+    asked = expansion.requested_roots(requests).select(ROOT, *filters).distinct()
+    roots = paths.known_roots(asked, vocabulary)
+    found = Reach(roots, vocabulary).paths_with_forms().join(roots, EXPANSION)
+    return found.selectExpr(
+        ROOT, "asked AS combo", DESCENDANT, "root_concept_name", *CHILD_COLUMNS, *DRUG_COLUMNS
     )
 
 
 def all_attributes(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The values of every attribute that a child gets over any of its paths."""
-    attributes = vocabulary.attribute.where(is_filled("concept_attribute")).select(
-        F.col("concept_id").alias(DESCENDANT),
-        "concept_attribute",
-        empty_to_null("value").alias("value"),
-    )
-    codes = paths.flagged_codes(vocabulary).join(attributes.distinct(), DESCENDANT)
-    found = paths.follow(requested_roots(requests), materialize(codes), vocabulary)
+    roots = known_roots(requests, vocabulary)
+    found = skew.salted_join(roots, materialize(Reach(roots, vocabulary).attributes()), EXPANSION)
     keys = ["set_id", "child_concept_id", "concept_attribute"]
     remedy = "join the descendants of build_expanded to the attributes instead"
     return distinct_lists(found, keys, F.col("value"), "attribute_values", remedy)

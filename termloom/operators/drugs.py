@@ -23,7 +23,11 @@ def dose_form_group(name: Column, policy: Policy) -> Column:
 
 def dose_forms(vocabulary: Vocabulary) -> DataFrame:
     """One row per dose form edge, with the form's name and group if the form is known."""
-    edges = vocabulary.edges(HAS_DOSE_FORM, "concept_id", "dose_form_id")
+    return label_forms(vocabulary.edges(HAS_DOSE_FORM, "concept_id", "dose_form_id"), vocabulary)
+
+
+def label_forms(edges: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`dose_forms` for some edges from a ``concept_id`` to a ``dose_form_id``."""
     # A few forms serve all drugs, so they are labelled first and the edges need no shuffle.
     forms = (
         vocabulary.concept.selectExpr("concept_id AS dose_form_id", "concept_name AS dose_form")

@@ -7,12 +7,13 @@ vocabulary. For many, it joins on the columns that an imported vocabulary is buc
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_buildable
+from termloom.functions.text import empty_to_null, is_filled
 from termloom.operators import drugs, paths
-from termloom.operators.paths import DESCENDANT, ROOT
+from termloom.operators.paths import CHILD_COLUMNS, DESCENDANT, ROOT
 from termloom.operators.requests import COMBO_FILTERS, hierarchical_requests, list_entries
 from termloom.sources.measures import measures
 from termloom.sources.scratch import materialize, run_all
@@ -21,6 +22,9 @@ from termloom.vocabulary import HAS_DOSE_FORM, MAPS_TO, Vocabulary
 # What an expansion depends on.
 EXPANSION = [ROOT, "combo"]
 
+# What decides whether a path leads on from a descendant to a code.
+_PATH_END = (DESCENDANT, "domain_id", "combinationyesno")
+
 
 def requested_roots(requests: DataFrame) -> DataFrame:
     """The roots of hierarchical requests. A repeated root keeps only its first ``place``."""
@@ -30,38 +34,75 @@ def requested_roots(requests: DataFrame) -> DataFrame:
     return list_entries(lists, "set_id", "combo").withColumnRenamed("concept_id", ROOT)
 
 
+def shared_combo() -> Column:
+    """All unknown combination filters keep the same rows, and so share an expansion."""
+    return F.when(F.col("combo").isin(*COMBO_FILTERS), F.col("combo")).otherwise("").alias("combo")
+
+
 def known_roots(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`requested_roots` that the vocabulary has, stored with their name and domain."""
-    # All unknown combination filters keep the same rows, and so share an expansion.
-    combo = F.when(F.col("combo").isin(*COMBO_FILTERS), F.col("combo")).otherwise("")
-    return paths.known_roots(requested_roots(requests).withColumn("combo", combo), vocabulary)
+    roots = requested_roots(requests).withColumn("combo", shared_combo())
+    return paths.known_roots(roots, vocabulary)
 
 
 def expand(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A stored table of the children of each distinct root and filter among :func:`known_roots`.
+    """A stored table of the children of each distinct root and filter among :func:`known_roots`."""
+    return materialize(Reach(roots, vocabulary).children())
+
 
-    Paths hold only ids until the shortest one to each child is chosen.
+class Reach:
+    """The part of the vocabulary that some :func:`known_roots` reach, and the paths through it.
+
+    Results are per distinct root and filter.
     """
 
-    def reach() -> tuple[DataFrame, DataFrame]:
-        # A row of the closure meets at most one row per filter, so this join needs no salt.
-        distinct = roots.select(*EXPANSION, "domain_id").distinct()
-        halves = materialize(vocabulary.closure(ROOT, DESCENDANT).join(distinct, ROOT))
-        return halves, _links(halves, vocabulary)
+    def __init__(self, roots: DataFrame, vocabulary: Vocabulary):
+        def descend() -> tuple[DataFrame, DataFrame]:
+            # A row of the closure meets at most one row per filter, so this join needs no salt.
+            distinct = roots.select(*EXPANSION, "domain_id").distinct()
+            halves = materialize(vocabulary.closure(ROOT, DESCENDANT).join(distinct, ROOT))
+            return halves, _links(halves, vocabulary)
 
-    (below, links), ingredients = run_all(
-        roots.sparkSession, reach, lambda: materialize(drugs.ingredients(vocabulary))
-    )
-    codes = _described_codes(below, links, ingredients, vocabulary)
-    ends = codes.select(DESCENDANT, "domain_id", "child_concept_id", "combinationyesno")
-    shortest = (
-        paths.complete(below, ends, at_most=measures(codes)["most_paths"] or 0)
-        .groupBy(*EXPANSION, "child_concept_id")
-        .agg(F.min(F.struct("steps", DESCENDANT)).alias("path"))
-        .select(*EXPANSION, "child_concept_id", "path.*")
-    )
-    described = codes.drop("domain_id", "paths", "ingredient_count")
-    return materialize(shortest.join(described, [DESCENDANT, "child_concept_id"]))
+        (self._below, self._links), ingredients = run_all(
+            roots.sparkSession, descend, lambda: materialize(drugs.ingredients(vocabulary))
+        )
+        self._codes = _described_codes(self._below, self._links, ingredients, vocabulary)
+        self._vocabulary = vocabulary
+
+    def children(self) -> DataFrame:
+        """Each child once. Paths hold only ids until the shortest one to it is chosen."""
+        ends = self._codes.select(*_PATH_END, "child_concept_id")
+        shortest = (
+            paths.complete(self._below, ends, at_most=measures(self._codes)["most_paths"] or 0)
+            .groupBy(*EXPANSION, "child_concept_id")
+            .agg(F.min(F.struct("steps", DESCENDANT)).alias("path"))
+            .select(*EXPANSION, "child_concept_id", "path.*")
+        )
+        described = self._codes.drop("domain_id", "paths", "ingredient_count")
+        return shortest.join(described, [DESCENDANT, "child_concept_id"])
+
+    def paths_with_forms(self) -> DataFrame:
+        """Every path once for each dose form of its descendant, or once if that has none."""
+        edges = self._links.where("is_form").selectExpr(
+            f"{DESCENDANT} AS concept_id", "concept_id AS dose_form_id"
+        )
+        forms = drugs.label_forms(edges, self._vocabulary)
+        codes = self._codes.select(*_PATH_END, *CHILD_COLUMNS).join(
+            forms.withColumnRenamed("concept_id", DESCENDANT), DESCENDANT, "left"
+        )
+        return paths.complete(self._below, materialize(codes))
+
+    def attributes(self) -> DataFrame:
+        """The distinct named attributes and values that each child gets over any of its paths."""
+        named = self._vocabulary.attribute.where(is_filled("concept_attribute")).select(
+            F.col("concept_id").alias(DESCENDANT),
+            "concept_attribute",
+            empty_to_null("value").alias("value"),
+        )
+        ends = self._codes.select(*_PATH_END, "child_concept_id")
+        codes = materialize(ends.join(_reached(named, self._below).distinct(), DESCENDANT))
+        found = paths.complete(self._below, codes)
+        return found.select(*EXPANSION, "child_concept_id", "concept_attribute", "value").distinct()
 
 
 def _reached(rows: DataFrame, below: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ import math
 from pyspark.sql import DataFrame
 
 from termloom.functions.scope import is_buildable
-from termloom.operators import drugs
 from termloom.operators.skew import salted_join
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import MAPS_TO, Vocabulary
@@ -43,16 +42,6 @@ def mapped_codes(vocabulary: Vocabulary) -> DataFrame:
     return edges.join(children, "child_concept_id")
 
 
-def flagged_codes(vocabulary: Vocabulary) -> DataFrame:
-    """:func:`mapped_codes` with their combination flag."""
-    counts = drugs.ingredient_counts(vocabulary).withColumnRenamed("concept_id", DESCENDANT)
-    return (
-        mapped_codes(vocabulary)
-        .join(materialize(counts), DESCENDANT, "left")
-        .withColumn("combinationyesno", drugs.combination_flag())
-    )
-
-
 def known_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows of ``roots`` whose root is in the vocabulary, stored with its name and domain."""
     known = vocabulary.concept.selectExpr(
@@ -81,10 +70,3 @@ def complete(halves: DataFrame, codes: DataFrame, at_most: float = math.inf) ->
 def follow(roots: DataFrame, codes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Both halves at once: every path from each row of ``roots`` to one of ``codes``."""
     return complete(materialize(descendants(known_roots(roots, vocabulary), vocabulary)), codes)
-
-
-def expand_roots(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row of ``roots`` with the distinct children of its root, which is expanded only once."""
-    paths = follow(roots.select(ROOT).distinct(), materialize(mapped_codes(vocabulary)), vocabulary)
-    children = paths.select(ROOT, "root_concept_name", *CHILD_COLUMNS).distinct()
-    return salted_join(roots, materialize(children), [ROOT])

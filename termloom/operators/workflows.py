@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators import carts, codesets, hierarchy, labs, paths, search
+from termloom.operators.expansion import EXPANSION, expand
 from termloom.operators.requests import list_entries
 from termloom.operators.skew import number_rows, salted_join, top_rows
 from termloom.sources.scratch import materialize
@@ -18,9 +19,9 @@ def hierarchical_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFr
         *search.QUESTION, "std_concept_id AS root_concept_id", "search_result AS root_term"
     )
     picked = search.per_search(searches, roots).select("search_id", "root_concept_id", "root_term")
-    return paths.expand_roots(materialize(picked), vocabulary).select(
-        *picked.columns, "root_concept_name", *_CODE_COLUMNS
-    )
+    known = paths.known_roots(picked.withColumn("combo", F.lit("ALL")), vocabulary)
+    found = salted_join(known, expand(known, vocabulary), EXPANSION)
+    return found.select(*picked.columns, "root_concept_name", *_CODE_COLUMNS)
 
 
 def direct_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -24,7 +24,10 @@ def scans(plan, shuffled=False):
         yield from scans(plan.children().apply(child), shuffled)
 
 
-def test_a_build_shuffles_no_table_of_a_stored_vocabulary(spark, data_root, tmp_path, written):
+@pytest.mark.parametrize("build", [codesets.build_hierarchical, codesets.expanded_paths])
+def test_a_build_shuffles_no_table_of_a_stored_vocabulary(
+    spark, data_root, tmp_path, written, build
+):
     folder, output = str(data_root / "sf0.001"), str(tmp_path / "Ann's words")
     merge_vocabulary_update(spark, folder, output)
     session = spark.newSession()
@@ -32,7 +35,7 @@ def test_a_build_shuffles_no_table_of_a_stored_vocabulary(spark, data_root, tmp_
     session.conf.set("spark.sql.adaptive.enabled", "false")
     requests, stored = Catalog(session, folder)["build_requests"], Catalog(session, output)
     written.clear()
-    built = codesets.build_hierarchical(requests, stored.vocabulary())
+    built = build(requests, stored.vocabulary())
 
     plans = (table._jdf.queryExecution().executedPlan() for table in written)
     found = {scan for plan in plans for scan in scans(plan) if scan[0].startswith("concept")}
@@ -45,7 +48,7 @@ def test_a_build_shuffles_no_table_of_a_stored_vocabulary(spark, data_root, tmp_
     for name in ("concept", "concept_ancestor", "concept_relationship"):
         (plain / f"{name}.parquet").symlink_to(*stored.paths(name))
     requests = Catalog(spark, folder)["build_requests"]
-    unbucketed = codesets.build_hierarchical(requests, Catalog(spark, plain).vocabulary())
+    unbucketed = build(requests, Catalog(spark, plain).vocabulary())
     assert rows_of(built) == rows_of(unbucketed) != []
 
 
