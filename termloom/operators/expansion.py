@@ -15,7 +15,7 @@ from termloom.functions.text import empty_to_null, is_filled
 from termloom.operators import drugs, paths
 from termloom.operators.paths import CHILD_COLUMNS, DESCENDANT, ROOT
 from termloom.operators.requests import COMBO_FILTERS, hierarchical_requests, list_entries
-from termloom.sources.measures import measures
+from termloom.sources.measures import measures, row_count
 from termloom.sources.scratch import materialize, run_all
 from termloom.vocabulary import HAS_DOSE_FORM, MAPS_TO, Vocabulary
 
@@ -46,8 +46,17 @@ def known_roots(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def expand(roots: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A stored table of the children of each distinct root and filter among :func:`known_roots`."""
-    return materialize(Reach(roots, vocabulary).children())
+    """A stored table of the children of each distinct root and filter among :func:`known_roots`.
+
+    Those among the vocabulary's stored expansions are taken from there.
+    """
+    if (stored := vocabulary.stored_expansions()) is None:
+        return materialize(Reach(roots, vocabulary).children())
+    covered = stored.roots.join(roots, EXPANSION, "left_semi")
+    children = stored.children.join(covered, EXPANSION, "left_semi")
+    if row_count(fresh := materialize(roots.join(stored.roots, EXPANSION, "left_anti"))):
+        children = children.unionByName(Reach(fresh, vocabulary).children())
+    return materialize(children)
 
 
 class Reach:

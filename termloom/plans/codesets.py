@@ -10,8 +10,8 @@ from termloom.operators.requests import HIERARCHICAL, rejected_requests
 from termloom.plans.ingest import merge_release
 from termloom.plans.postings import keeping_postings
 from termloom.plans.store import ROOT_CHILDREN
-from termloom.schemas import VOCABULARY_KEYS
-from termloom.sources.catalog import Catalog
+from termloom.schemas import BUILD_TABLES, VOCABULARY_KEYS
+from termloom.sources.catalog import Catalog, Commit
 from termloom.sources.release import Release
 from termloom.vocabulary import Vocabulary
 
@@ -52,6 +52,7 @@ def build_code_sets(
 
     The vocabulary is read from ``vocabulary_dir`` if it is not in ``data_dir``. Sets, rejected
     requests and outcomes replace those of an earlier run together, so no set is stored twice.
+    The roots' expansions are stored too, so a run after further requests expands only new roots.
     """
     requested, source = Catalog(spark, data_dir), Catalog(spark, vocabulary_dir or data_dir)
     return _store_builds(requested, source, Catalog.for_output(spark, output_dir))
@@ -88,6 +89,7 @@ def refresh_code_sets(
         impact = refresh.impact_of(merge.update, old, new)
         redone = refresh.refresh(requests, tables[_EXPANSIONS], impact, new)
         commit.replace(_EXPANSIONS, redone.expansions)
+        commit.mark(_EXPANSIONS, "")
         untouched = stored.join(redone.requests, "set_id", "left_anti")
         code_sets = commit.replace(_CODE_SETS, untouched.union(redone.code_sets))
         commit.replace("build_outcomes", codesets.build_outcomes(requests, code_sets))
@@ -99,7 +101,7 @@ def refresh_code_sets(
         commit.mark("refreshed_by", delivery)
     # A run that stops short of these notes costs the next one a full build, and nothing else.
     with tables.commit() as commit:
-        commit.mark(_CODE_SETS, _edition(requested, tables))
+        _mark_builds(commit, requested, tables)
         if has_saved_roots:
             commit.mark(ROOT_CHILDREN, tables.edition(*VOCABULARY_KEYS))
     return changes
@@ -119,9 +121,7 @@ def code_set_all_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow each code set by its request's vocabularies, attribute and excluded codes."""
-    tables = Catalog(spark, data_dir)
-    requests = tables["build_requests"]
-    return refine.refine_code_sets(codesets.build_all(requests, tables.vocabulary()), requests)
+    return _refined_sets(Catalog(spark, data_dir))
 
 
 def code_set_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,9 +166,9 @@ def export_tsv(
     """
     if lines_per_file < 1:
         raise ValueError("a file needs room for at least one line")
-    tables = Catalog(spark, data_dir)
-    refined = codesets.build_all(tables["build_requests"], tables.vocabulary(), refined=True)
-    with Catalog.for_output(spark, output_dir).commit() as commit:
+    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
+    refined = codesets.build_all(tables["build_requests"], tables.vocabulary(output), refined=True)
+    with output.commit() as commit:
         lines = commit.replace("tsv_lines", exports.tsv_lines(refined, has_gaps=False))
         folder = commit.replace_files("tsv_files", exports.tsv_files(lines, lines_per_file))
         commit.replace("tsv_export", spark.sql("SELECT :folder AS folder", {"folder": folder}))
@@ -190,8 +190,9 @@ def write_sql_conditions(
 
     The result, stored as ``conditions``, has each file's ``path`` in that export.
     """
-    files = exports.Conditions(refine_code_sets(spark, data_dir)).files()
-    with Catalog.for_output(spark, output_dir).commit() as commit:
+    output = Catalog.for_output(spark, output_dir)
+    files = exports.Conditions(_refined_sets(Catalog(spark, data_dir), output)).files()
+    with output.commit() as commit:
         commit.replace_files("condition_files", files)
         return commit.replace("conditions", assembly.file_sizes(files, "set_id"))
 
@@ -203,18 +204,28 @@ def export_sql_clauses(
     return exports.sql_clauses(refine_code_sets(spark, data_dir), codes_per_clause)
 
 
+def _refined_sets(tables: Catalog, output: Catalog | None = None) -> DataFrame:
+    requests, vocabulary = tables["build_requests"], tables.vocabulary(output)
+    return refine.refine_code_sets(codesets.build_all(requests, vocabulary), requests)
+
+
 def _edition(requested: Catalog, source: Catalog) -> str:
     """A digest of all that the code sets are built from."""
-    vocabulary = source.edition(*VOCABULARY_KEYS, "concept_attribute")
-    return requested.edition("build_requests") + vocabulary
+    return requested.edition("build_requests") + source.edition(*BUILD_TABLES)
+
+
+def _mark_builds(commit: Commit, requested: Catalog, source: Catalog) -> None:
+    commit.mark(_CODE_SETS, _edition(requested, source))
+    commit.mark(_EXPANSIONS, source.edition(*BUILD_TABLES))
 
 
 def _store_builds(requested: Catalog, source: Catalog, output: Catalog) -> DataFrame:
-    """Store the sets, and for later refreshes their roots' expansions. Returns the outcomes."""
-    requests, vocabulary = requested["build_requests"], source.vocabulary()
+    """Store the sets, and for later builds their roots' expansions. Returns the outcomes."""
+    requests, vocabulary = requested["build_requests"], source.vocabulary(output)
     roots = expansion.known_roots(requests, vocabulary)
     with output.commit() as commit:
-        commit.mark(_CODE_SETS, _edition(requested, source))
+        _mark_builds(commit, requested, source)
+        commit.replace("expanded_roots", roots.select(*expansion.EXPANSION).distinct())
         commit.replace("rejected_requests", rejected_requests(requests))
         children = commit.replace(_EXPANSIONS, expansion.expand(roots, vocabulary))
         direct = codesets.build_direct(requests, vocabulary)

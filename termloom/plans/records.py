@@ -8,11 +8,10 @@ from termloom.sources.catalog import Catalog
 
 def apply_code_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Select the patient records that belong to each refined code set."""
-    tables = Catalog(spark, data_dir)
-    requests = tables["build_requests"]
-    members = refine.refine_code_sets(codesets.all_members(requests, tables.vocabulary()), requests)
+    tables, output = Catalog(spark, data_dir), Catalog.for_output(spark, output_dir)
+    requests, vocabulary = tables["build_requests"], tables.vocabulary(output)
+    members = refine.refine_code_sets(codesets.all_members(requests, vocabulary), requests)
     selected = records.tag_records(_told_apart(tables), records.set_codes(members))
-    output = Catalog.for_output(spark, output_dir)
     return output.publish("selected_records", selected.drop("row_index"))
 
 

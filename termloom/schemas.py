@@ -70,6 +70,9 @@ VOCABULARY_KEYS = {
     "concept_relationship": ("concept_id_1", "concept_id_2", "relationship_id"),
 }
 
+# All that the expansion of a root depends on.
+BUILD_TABLES = (*VOCABULARY_KEYS, "concept_attribute")
+
 # Longest allowed value of each text column, in characters.
 MAX_LENGTHS = {
     "concept_name": 255,

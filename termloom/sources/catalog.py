@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termloom.policy import Policy
-from termloom.schemas import APPENDED_SCHEMAS, LOGS, TABLE_SCHEMAS
+from termloom.schemas import APPENDED_SCHEMAS, BUILD_TABLES, LOGS, TABLE_SCHEMAS
 from termloom.sources.files import Location, OwnFolder, fingerprint
 from termloom.sources.layouts import MIRRORS, Bucketed, layout_of, table_splits
 from termloom.sources.measures import write_measured
 from termloom.sources.scratch import application_folder, run_all
 from termloom.sources.text_files import write_text_files
-from termloom.vocabulary import Postings, Vocabulary
+from termloom.vocabulary import Expansions, Postings, Vocabulary
 
 log = logging.getLogger(__name__)
 
@@ -149,17 +149,24 @@ class Catalog:
     def vocabulary(self, index: "Catalog | None" = None) -> Vocabulary:
         """The vocabulary tables, under the default policy as amended by a ``policy.json``.
 
-        Searches use the postings stored here or in ``index``, if they are of these very concepts.
+        Searches and builds use the postings and expansions stored here or in ``index``, if those
+        were worked out from these very tables.
         """
 
+        def holder(mark: str, *sources: str) -> Catalog | None:
+            marked = [one for one in (*self._folders(), index) if one and one.mark(mark)]
+            edition = self.edition(*sources) if marked else None
+            return next((one for one in marked if one.mark(mark) == edition), None)
+
         def stored_postings(name: str) -> Postings | None:
-            for catalog in [*self._folders(), *filter(None, [index])]:
-                edition = catalog.mark(f"{name}_postings")
-                if edition and edition == self.edition("concept"):
-                    return Postings(catalog[f"{name}_words"], catalog[f"{name}_pieces"])
-            return None
+            found = holder(f"{name}_postings", "concept")
+            return found and Postings(found[f"{name}_words"], found[f"{name}_pieces"])
+
+        def stored_expansions() -> Expansions | None:
+            found = holder("root_expansions", *BUILD_TABLES)
+            return found and Expansions(found["expanded_roots"], found["root_expansions"])
 
-        return Vocabulary(self, self._policy(), stored_postings)
+        return Vocabulary(self, self._policy(), stored_postings, stored_expansions)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in ``<name>.parquet``, as a stream with the declared schema."""

@@ -25,17 +25,28 @@ class Postings(NamedTuple):
     """Each ``piece`` with every ``word`` that holds it, and that word's number of ``rows``."""
 
 
+class Expansions(NamedTuple):
+    """What an earlier build found below its roots."""
+
+    roots: DataFrame
+    """Each root and combination filter that was expanded, whether or not it has children."""
+    children: DataFrame
+    """Their described children."""
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Vocabulary tables by name, from a :class:`Catalog` or a plain dict of DataFrames.
 
     A table is looked up only when an operator needs it, and ``concept_attribute`` is optional. So
-    are the second copies of the hierarchy and the edges, and each search's ``stored_postings``.
+    are the second copies of the hierarchy and the edges, each search's ``stored_postings`` and the
+    builds' ``stored_expansions``.
     """
 
     tables: Mapping[str, DataFrame]
     policy: Policy = field(default_factory=Policy)
     stored_postings: Callable[[str], Postings | None] = field(default_factory=lambda: {}.get)
+    stored_expansions: Callable[[], Expansions | None] = field(default=lambda: None)
 
     @property
     def concept(self) -> DataFrame:
