@@ -208,7 +208,7 @@ def compress_vectors(
     state, distances = use_all_cores(state), []
     for remaining in range(rounds, -1, -1):
         assigned = _assigned(state, np.stack(history), packing, is_last=not remaining)
-        state = materialize(assigned, distances=F.sum("distances"))
+        state = materialize(assigned, tight=True, distances=F.sum("distances"))
         distances.append(measures(state)["distances"] or 0)
         if remaining:
             history.append(_means(state, history[-1], packing))
