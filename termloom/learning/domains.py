@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import letter_runs, strip
 from termloom.operators.search import MIN_TERM_LENGTH
+from termloom.operators.skew import salted_join
 from termloom.sources.scratch import materialize
 
 _FRAGMENT_WIDTHS = (4, 6)
@@ -42,11 +43,21 @@ def learn_votes(concept: DataFrame) -> DataFrame:
 
 
 def predict_domains(terms: DataFrame, votes: DataFrame) -> DataFrame:
-    """For each distinct ``term``, the domain with the most votes and its share of them."""
+    """For each distinct ``term``, the domain with the most votes and its share of them.
+
+    Each distinct word is scored once. No side of a join is broadcast, since Spark would judge the
+    many fragments by the size of the few words that they are cut from.
+    """
     words = terms.select("term").distinct().withColumn("word", F.explode(_words(F.col("term"))))
+    words = materialize(words)
+    scores = materialize(
+        _features(words.select("word").distinct())
+        .join(materialize(votes).hint("merge"), "feature")
+        .groupBy("word", "domain_id")
+        .agg(F.sum("vote").alias("vote"))
+    )
     return (
-        _features(words)
-        .join(materialize(votes), "feature")
+        salted_join(words, scores.hint("merge"), ["word"])
         .groupBy("term", "domain_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("term")
@@ -65,7 +76,7 @@ def accuracy(predictions: DataFrame, searches: DataFrame, concept: DataFrame) ->
         .select("search_id", "term", "domain_type")
         .distinct()
         .join(materialize(domains), "domain_type", "left_semi")
-        .join(predictions, "term")
+        .join(predictions.hint("merge"), "term")
         .selectExpr("predicted_domain = domain_type AS hit")
         .selectExpr("count(*) AS searches", "count_if(hit) AS hits", "avg(int(hit)) AS accuracy")
     )
