@@ -3,6 +3,9 @@
 Sets fall into MinHash buckets, two sets the more often the more they overlap. Each bucket ranks
 the concepts of its sets by how many have them, and a set adds up the advice of its buckets. This
 weighs neighbours by their similarity without ever pairing sets or concepts.
+
+Tables with a row per set or member are joined by merging. Their ids compress so well, and unfold
+into so many rows, that Spark would broadcast them when they are far too large for that.
 """
 
 from functools import reduce
@@ -37,8 +40,11 @@ def recommend_members(sets: DataFrame, limit: int = 5) -> DataFrame:
     nothing further down could be among its best. The result is that of reading them whole.
     """
     placed, advice = bucket_votes(sets)
-    own = materialize(sets.selectExpr("id", "explode(visible) AS concept_id"))
-    reading, settled = placed.withColumn("depth", F.col("size") + limit), []
+    advice = advice.hint("merge")
+    own = materialize(sets.selectExpr("id", "explode(visible) AS concept_id")).hint("merge")
+    lengths = advice.groupBy("bucket").agg(F.max("position").alias("length"))
+    shared = materialize(placed.join(materialize(lengths).hint("merge"), "bucket"))
+    reading, settled = shared.withColumn("depth", F.col("size") + limit), []
     while not settled or not reading.isEmpty():
         best = materialize(_best_so_far(reading, advice, own, limit))
         unread = (
@@ -48,13 +54,16 @@ def recommend_members(sets: DataFrame, limit: int = 5) -> DataFrame:
             .agg(F.sum("vote").alias("most_votes"), F.max("concept_id").alias("least_tying_id"))
         )
         beaten = "votes < most_votes OR (votes = most_votes AND concept_id > least_tying_id)"
-        last = best.where(F.col("rank") == limit)
+        last = best.where(F.col("rank") == limit).hint("merge")
         unsure = materialize(unread.join(last, "id", "left").where(f"rank IS NULL OR {beaten}"))
+        unsure = unsure.hint("merge")
         settled.append(best.join(unsure, "id", "left_anti"))
         reading = reading.join(unsure, "id", "left_semi").withColumn("depth", 8 * F.col("depth"))
         reading = materialize(reading)
+        still_read = reading.select("bucket").distinct().hint("merge")
+        advice = materialize(advice.join(still_read, "bucket", "left_semi")).hint("merge")
     score = f"votes / {1e6 * len(_HASHES_PER_BUCKET)}D AS score"
-    proposals = reduce(DataFrame.union, settled).join(sets, "id")
+    proposals = reduce(DataFrame.union, settled).join(sets.hint("merge"), "id")
     return proposals.selectExpr("id", "rank", "concept_id", score, "hidden IS NOT NULL AS held_out")
 
 
@@ -76,7 +85,7 @@ def bucket_votes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     # Whole numbers add up to the same total in any order.
-    advice = ranking.join(materialize(crowds), "bucket").selectExpr(
+    advice = ranking.join(materialize(crowds).hint("merge"), "bucket").selectExpr(
         "bucket", "position", "concept_id", "count * 1000000 DIV crowd AS vote"
     )
     sizes = placed.selectExpr("id", "bucket", "bigint(size(visible)) AS size")
@@ -88,8 +97,8 @@ def hit_rate(proposals: DataFrame, sets: DataFrame) -> DataFrame:
     shown = sets.selectExpr("explode(visible) AS concept_id").distinct()
     return (
         sets.selectExpr("id", "hidden AS concept_id")
-        .join(materialize(shown), "concept_id", "left_semi")
-        .join(proposals, ["id", "concept_id"], "left")
+        .join(materialize(shown).hint("merge"), "concept_id", "left_semi")
+        .join(proposals.hint("merge"), ["id", "concept_id"], "left")
         .selectExpr("rank IS NOT NULL AS hit")
         .selectExpr("count(*) AS held_out", "count_if(hit) AS hits", "avg(int(hit)) AS hit_rate")
     )
@@ -98,13 +107,14 @@ def hit_rate(proposals: DataFrame, sets: DataFrame) -> DataFrame:
 def _best_so_far(reading: DataFrame, advice: DataFrame, own: DataFrame, limit: int) -> DataFrame:
     """The best concepts within ``depth`` of any of a set's buckets, by the votes of all of them."""
     found = (
-        reading.selectExpr("id", "bucket", "explode(sequence(1, depth)) AS position")
+        reading.selectExpr("id", "bucket", "explode(sequence(1, least(depth, length))) AS position")
         .join(advice, ["bucket", "position"])
         .select("id", "concept_id")
-        .subtract(own)
+        .distinct()
+        .join(own, ["id", "concept_id"], "left_anti")
     )
     totals = (
-        found.join(reading, "id")
+        found.join(reading.hint("merge"), "id")
         .join(advice, ["bucket", "concept_id"])
         .groupBy("id", "concept_id")
         .agg(F.sum("vote").alias("votes"))

@@ -21,3 +21,9 @@ def test_predicting_domains_broadcasts_no_terms_or_fragments(spark, tables, writ
     found = learning.predict_search_domain(spark, folder)
     assert rows_of(found.drop("confidence")) == [("aspirin gout", "Drug"), ("gouty", "Condition")]
     assert broadcast_keys(written) == {"domain_type"}
+
+
+def test_proposing_members_broadcasts_no_sets_or_members(spark, tables, written):
+    folder = tables(saved_code_sets=[b.saved_set(1, range(1, 9)), b.saved_set(2, range(1, 10))])
+    assert rows_of(learning.recommend_set_members(spark, folder), "id", "concept_id") == [(1, 9)]
+    assert not broadcast_keys(written)
