@@ -102,3 +102,10 @@ def likely_partners(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
     """All rows whose key is in a stored table and very few others, without a shuffle."""
     flagged = BloomFilter(table, keys, row_count(table)).flag(rows, "_likely")
     return flagged.where("_likely").drop("_likely")
+
+
+def narrowed_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`likely_partners`, or exactly the partners if the table can be broadcast."""
+    if not skew.fits_broadcast(table):
+        return likely_partners(rows, table, keys)
+    return rows.join(F.broadcast(table.select(*keys)), list(keys), "left_semi").select(rows.columns)

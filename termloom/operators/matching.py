@@ -7,6 +7,9 @@ hold them, and from words to concepts.
 Each stretch of a term gives a *clause*: its rarest piece, or, with brackets, one piece for every
 way to fill them in. A clause selects the union of its pieces' postings, and a term's candidates are
 the intersection of its best clauses. Only those are tested in full. No match is missed.
+
+The postings are many times the size of the concepts. They are narrowed to the pieces and words that
+the terms ask for where they are read, so only those are shuffled, however many terms there are.
 """
 
 from collections.abc import Sequence
@@ -23,6 +26,7 @@ from termloom.functions.wildcards import (
     spellings,
     term_pattern,
 )
+from termloom.operators.lookups import narrowed_to
 from termloom.operators.skew import group_sizes, look_up, salted_join, use_all_cores
 from termloom.sources.measures import measures
 from termloom.sources.scratch import materialize
@@ -32,6 +36,9 @@ from termloom.vocabulary import Postings
 # Only a term that names no character, such as "" or "[^a]_", is tested against all concepts.
 _PIECE_WIDTHS = "array(1, 2, 3, 5, 8, 11)"
 
+# Only the longest stretches of a term compete, since every piece travels with its whole term.
+_MAX_STRETCHES = 8
+
 # A further clause is read if the best one leaves more than a few concepts, and it has at most so
 # many times that one's postings. Beyond that, testing the concepts costs less than reading it.
 _MAX_CLAUSES = 3
@@ -113,7 +120,7 @@ def candidates(
     probes = materialize(_probes(terms, postings.pieces, scope, syntax), total=F.sum("rows"))
     listed = salted_join(
         probes.drop("rows"),
-        postings.words,
+        narrowed_to(postings.words, probes, word_key),
         word_key,
         right_sizes=probes.select(*word_key, "rows").distinct(),
         at_most=measures(probes)["total"] or 0,
@@ -139,7 +146,7 @@ def _probes(
     """Each term with every ``word`` that serves one of its best clauses, and its ``rows``."""
     piece_key = [*scope, "piece"]
     pieces = materialize(_pieces_of_terms(terms, syntax))
-    holders = materialize(word_pieces.join(pieces.select(*piece_key), piece_key, "left_semi"))
+    holders = materialize(narrowed_to(word_pieces, pieces, piece_key), tight=True)
     sizes = holders.groupBy(*piece_key).agg(F.expr("sum(rows) postings"), F.expr("count(*) words"))
     worth_reading = f"""(clause, place) -> place = 0 OR _best[0].postings > {_FEW_CONCEPTS}
         AND clause.postings <= {_MAX_POSTINGS_RATIO} * _best[0].postings"""
@@ -150,7 +157,7 @@ def _probes(
         .groupBy(*terms.columns, "_run", "_start")
         .agg(
             F.expr("coalesce(sum(postings), 0) AS postings"),
-            F.expr("collect_set(struct(piece, words)) AS pieces"),
+            F.expr("collect_set(struct(piece, words, _whole)) AS pieces"),
         )
         .groupBy(*terms.columns, "_run")
         .agg(F.expr("min(struct(postings, _start, pieces)) AS _best"))
@@ -162,8 +169,10 @@ def _probes(
         .selectExpr(*terms.columns, "_pattern", "_clauses", "_clause", "inline(pieces)")
     )
     chosen = materialize(chosen, total=F.sum("words"))
+    holders = narrowed_to(holders, chosen, piece_key)
     probes = salted_join(chosen, holders, piece_key, at_most=measures(chosen)["total"] or 0)
-    return probes.drop("piece", "words")
+    # The more words there are, the more of them hold a piece without the rest of its stretch.
+    return probes.where("contains(' ' || word || ' ', _whole)").drop("piece", "words", "_whole")
 
 
 def _words(concepts: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -180,8 +189,12 @@ def _pieces_of_words(dictionary: DataFrame) -> DataFrame:
 
 
 def _pieces_of_terms(terms: DataFrame, syntax: Syntax) -> DataFrame:
-    """Pieces with the same ``_run`` and ``_start`` are alternatives, of which a match has one."""
-    filled = "filter(_runs, run -> run != '')"
+    """Pieces with the same ``_run`` and ``_start`` are alternatives, of which a match has one.
+
+    ``_whole`` is the stretch that a piece is cut from, or empty if brackets may let that vary.
+    """
+    longest_first = "array_sort(_runs, (one, other) -> length(other) - length(one))"
+    filled = f"filter(slice({longest_first}, 1, {_MAX_STRETCHES}), run -> run != '')"
     runs = (
         terms.where(can_match(F.col("term"), syntax))
         .distinct()
@@ -192,7 +205,8 @@ def _pieces_of_terms(terms: DataFrame, syntax: Syntax) -> DataFrame:
         .selectExpr("*", f"filter({_PIECE_WIDTHS}, width -> width <= length(_text)) AS _widths")
         .selectExpr("*", "coalesce(array_max(_widths), 0) AS _width")
     )
-    return _cut(runs, "_text").select(*terms.columns, "_run", "_start", "piece").distinct()
+    pieces = _cut(runs, "_text").withColumn("_whole", F.expr("if(contains(term, '['), '', _text)"))
+    return pieces.select(*terms.columns, "_run", "_start", "piece", "_whole").distinct()
 
 
 def _cut(rows: DataFrame, text: str) -> DataFrame:

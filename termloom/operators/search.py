@@ -88,7 +88,7 @@ def leading_hits(hits: DataFrame, limit: int) -> DataFrame:
 
 def per_search(searches: DataFrame, answers: DataFrame) -> DataFrame:
     """Hand rows that were worked out per question to every search that asked it."""
-    return salted_join(searches, materialize(answers), QUESTION)
+    return salted_join(searches, materialize(answers, tight=True), QUESTION)
 
 
 def search_concepts(
@@ -152,13 +152,17 @@ def search_shortest_names(
     )
     questions = searches.select(*QUESTION, asked_domain.alias("asked_domain")).dropna()
     listed = sorted(set().union(*policy.domain_vocabularies.values()))
-    questions = questions.withColumn("vocabulary_id", F.explode(F.lit(listed))).where(
-        scope.is_listed(policy, domain="asked_domain")
+    concepts = vocabulary.concept.where(
+        F.col("vocabulary_id").isin(listed) & scope.has_drug_class(policy.search_drug_classes)
     )
-    concepts = vocabulary.concept.where(scope.has_drug_class(policy.search_drug_classes))
-    hits = match_terms(questions, concepts, ["vocabulary_id"], Syntax.SIMPLE).selectExpr(
-        "*", "explode(if(domain_id = asked_domain, array(1, 2), array(2))) AS version"
+    hits = (
+        match_terms(questions, concepts, syntax=Syntax.SIMPLE)
+        .where(scope.is_listed(policy, domain="asked_domain"))
+        .selectExpr("*", "explode(if(domain_id = asked_domain, array(1, 2), array(2))) AS version")
     )
+    # Every hit has at least one row, so those of a hit that ``limit`` others precede come too late.
+    by_length = [F.length("concept_name"), "concept_id"]
+    hits = top_rows(hits, [*QUESTION, "version"], by_length, limit).drop("position")
     mapped = map_to_standard(hits, vocabulary, *QUESTION, "version").withColumns(
         {column: F.expr(f"if(tier = 0, {column}, NULL)") for column in STANDARD_COLUMNS}
     )
@@ -212,6 +216,8 @@ def _order(tier: str, *ids: str) -> list[Column | str]:
 def _rank(leading: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
     """Give :func:`leading_hits` their texts and mappings, and number the rows that result."""
     described = leading.join(vocabulary.concept, "concept_id")
+    # Taken from the concept again, the key need not travel with each of its hits.
+    described = described.withColumn("name_key", F.lower("concept_name"))
     rows = map_to_standard(described, vocabulary, *QUESTION, *_FEATURES, "name_key", "domain_id")
     order = _order("tier", "searched_concept_id", "std_concept_id")
     return top_rows(rows, QUESTION, order, limit).drop("name_key")

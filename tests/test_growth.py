@@ -2,9 +2,13 @@
 
 import re
 
-from termloom.plans import learning
+import pytest
+
+from termloom.operators import search as searching
+from termloom.plans import learning, search
 from tests import builders as b
 from tests.builders import plan_of, rows_of
+from tests.oracle import defined_rows
 
 
 def broadcast_keys(tables):
@@ -27,3 +31,61 @@ def test_proposing_members_broadcasts_no_sets_or_members(spark, tables, written)
     folder = tables(saved_code_sets=[b.saved_set(1, range(1, 9)), b.saved_set(2, range(1, 10))])
     assert rows_of(learning.recommend_set_members(spark, folder), "id", "concept_id") == [(1, 9)]
     assert not broadcast_keys(written)
+
+
+@pytest.fixture(scope="module")
+def shuffling_spark(spark):
+    """A session that plans as it does for large tables, with no broadcast of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+def largest_shuffle(tables):
+    """The most rows that one shuffle writes when the tables are computed."""
+
+    def shuffles(plan):
+        if plan.nodeName() == "Exchange":
+            yield plan.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(plan.children().size()):
+            yield from shuffles(plan.children().apply(child))
+
+    plans = [table._jdf.queryExecution().executedPlan() for table in tables]
+    for plan in plans:
+        plan.execute().count()
+    return max(rows for plan in plans for rows in shuffles(plan))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        search.search_shortest_name,
+    ],
+)
+def test_pieces_that_no_term_asks_for_are_not_shuffled(shuffling_spark, tables, written, job):
+    """The fifty concepts have two words of their own each, and two in common."""
+    folder = tables(
+        concept=[b.concept(n, "gout") for n in range(1_000_000, 1_000_050)],
+        search_log=[b.search(1, "c1000007", cart_id=1)],
+    )
+    job(shuffling_spark, folder)
+    assert largest_shuffle(table for table in written if "_spaced" in plan_of(table)) <= 2 * 102
+
+
+def test_only_the_shortest_names_are_mapped(spark, tables, monkeypatch):
+    folder = tables(
+        concept=[b.concept(n, "gout" + "y" * (n % 7)) for n in range(1, 400)],
+        concept_relationship=[b.edge(n, to) for n in range(1, 400, 3) for to in (1, 2, 999)],
+        search_log=[b.search(1, "gout")],
+    )
+    mapped, map_to_standard = [], searching.map_to_standard
+
+    def recording_map(hits, *others):
+        mapped.append(hits.count())
+        return map_to_standard(hits, *others)
+
+    monkeypatch.setattr(searching, "map_to_standard", recording_map)
+    found = rows_of(search.search_shortest_name(spark, folder))
+    assert mapped == [2 * 75] and found == sorted(defined_rows("search_shortest_name", folder))
