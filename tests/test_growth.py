@@ -62,6 +62,7 @@ def largest_shuffle(tables):
     "job",
     [
         search.search_shortest_name,
+        search.search_facets,
     ],
 )
 def test_pieces_that_no_term_asks_for_are_not_shuffled(shuffling_spark, tables, written, job):
