@@ -63,6 +63,7 @@ def largest_shuffle(tables):
     [
         search.search_shortest_name,
         search.search_facets,
+        search.natural_sort_results,
     ],
 )
 def test_pieces_that_no_term_asks_for_are_not_shuffled(shuffling_spark, tables, written, job):
