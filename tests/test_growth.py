@@ -5,7 +5,7 @@ import re
 import pytest
 
 from termloom.operators import search as searching
-from termloom.plans import learning, search
+from termloom.plans import learning, search, workflows
 from tests import builders as b
 from tests.builders import plan_of, rows_of
 from tests.oracle import defined_rows
@@ -64,6 +64,7 @@ def largest_shuffle(tables):
         search.search_shortest_name,
         search.search_facets,
         search.natural_sort_results,
+        workflows.hierarchical_workflow,
     ],
 )
 def test_pieces_that_no_term_asks_for_are_not_shuffled(shuffling_spark, tables, written, job):
