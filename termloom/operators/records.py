@@ -4,13 +4,23 @@ A single code may hold much of that table. Summaries therefore reduce the record
 they meet the vocabulary, and jobs that return records look them up in a prepared table of codes.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.lookups import estimated_sizes, hybrid_join, likely_partners
 from termloom.operators.mapping import standard_concepts_by_code
 from termloom.operators.members import member_concepts
-from termloom.operators.skew import fits_broadcast, look_up, salted_join
+from termloom.operators.skew import (
+    broadcast_if_fits,
+    fits_broadcast,
+    look_up,
+    rows_per_task,
+    salted_join,
+    split_hot_groups,
+)
+from termloom.sources.measures import measures
 from termloom.sources.scratch import materialize
 from termloom.vocabulary import Vocabulary
 
@@ -20,6 +30,12 @@ RECORD_COLUMNS = ("record_id", "person_id", "vocabulary_id", "code", "service_da
 # 4096 registers per sketch, for a standard error of 1.6%.
 _SKETCH_PRECISION = 12
 
+# A history that is too long for one task is dealt to so many rows, by concept.
+_HISTORY_PARTS = 1024
+
+# So many entries of a list take the place of one row in a task that counts them.
+_ENTRIES_PER_ROW = 5
+
 
 def set_codes(code_sets: DataFrame) -> DataFrame:
     """The distinct codes of each built code set, prepared for :func:`tag_records`."""
@@ -164,35 +180,31 @@ def characterize(
     """Per set of :func:`cohorts`, period and standard concept: the persons with a record of it.
 
     The periods are the ``days`` before and after a person's first match. Sets that first match a
-    person on the same day share the work, and a day meets only the records of the stretches of the
-    calendar next to it. Rows with fewer than ``min_persons`` are left out.
+    person on the same day share the work. A person's concepts travel to their sets as one list per
+    period, and are counted there. Rows with fewer than ``min_persons`` are left out.
     """
     dated = materialize(cohort_rows.select("id", "person_id", "first_date").dropna())
     sizes = dated.groupBy("id").agg(F.count("*").alias("cohort_persons"))
     sizes = materialize(sizes.where(F.col("cohort_persons") >= min_persons))
-    members = materialize(dated.join(sizes, "id", "left_semi"))
+    starts = materialize(
+        dated.join(broadcast_if_fits(sizes), "id", "left_semi")
+        .groupBy("person_id", F.unix_date("first_date").alias("first_day"))
+        .agg(F.collect_list("id").alias("ids"))
+    )
 
-    def stretch(date: str) -> Column:
-        return F.floor(F.unix_date(date) / days)
+    def seen_between(first: int, last: int) -> str:
+        within = f"event -> event.day >= first_day + {first} AND event.day <= first_day + {last}"
+        return f"array_distinct(filter(events, {within}).std_concept_id)"
 
-    meanings = materialize(standard_concepts_by_code(vocabulary).select(*CODE, "std_concept_id"))
-    recorded = records.select("record_id", "person_id", "service_date", *CODE).dropna()
-    events = materialize(
-        hybrid_join(likely_partners(recorded, members, ["person_id"]), meanings, CODE)
-        .select("person_id", "service_date", "std_concept_id")
-        .distinct()
-        .withColumn("stretch", stretch("service_date"))
-    )
-    start, own = ["person_id", "first_date"], stretch("first_date")
-    nearby = F.explode(F.sequence(own - 1, own + 1)).alias("stretch")
+    seen = salted_join(starts, _histories(records, starts, vocabulary).hint("merge"), ["person_id"])
     seen = materialize(
-        salted_join(members.select(*start, nearby).distinct(), events, ["person_id", "stretch"])
-        .where(F.abs(F.datediff("service_date", "first_date")).between(1, days))
-        .withColumn("period", F.expr("if(service_date < first_date, 'before', 'after')"))
-        .select(*start, "period", "std_concept_id")
-        .distinct()
+        seen.selectExpr(
+            "ids", f"{seen_between(-days, -1)} AS before", f"{seen_between(1, days)} AS after"
+        ),
+        tight=True,
+        sightings=F.expr("sum(bigint(size(ids)) * (size(before) + size(after)))"),
     )
-    counts = salted_join(members, seen, start).groupBy("id", "period", "std_concept_id").count()
+    counts = _count_sightings(seen, sizes)
     return (
         counts.where(F.col("count") >= min_persons)
         .join(sizes, "id")
@@ -236,6 +248,49 @@ def coverage(records: DataFrame, codes: DataFrame, set_ids: DataFrame) -> DataFr
     return set_ids.join(usage, "id", "left").join(volumes, "id", "left").fillna(0)
 
 
+def _histories(records: DataFrame, persons: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``events`` of each of ``persons``. All days of one standard concept are in one row."""
+    meanings = materialize(standard_concepts_by_code(vocabulary).select(*CODE, "std_concept_id"))
+    recorded = records.select("record_id", "person_id", "service_date", *CODE).dropna()
+    events = hybrid_join(likely_partners(recorded, persons, ["person_id"]), meanings, CODE)
+    ordinary, long = split_hot_groups(
+        events.selectExpr("person_id", "unix_date(service_date) AS day", "std_concept_id"),
+        estimated_sizes(recorded, ["person_id"]),
+    )
+    parts = ordinary.withColumn("part", F.lit(0))
+    if long is not None:
+        part = F.pmod(F.hash("std_concept_id"), F.lit(_HISTORY_PARTS))
+        parts = parts.unionByName(long.distinct().withColumn("part", part))
+    histories = parts.repartition("person_id", "part").groupBy("person_id", "part")
+    listed = F.collect_list(F.struct("day", "std_concept_id")).alias("events")
+    return materialize(histories.agg(listed).drop("part"))
+
+
+def _count_sightings(seen: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per set, period and concept, the ``count`` of the lists in ``seen`` that have it.
+
+    Most concepts occur once in an ordinary cohort, so counting ahead of the shuffle would save
+    nothing. It does for a cohort too large for one task, whose lists stay where they are.
+    """
+
+    def counted(lists: DataFrame) -> DataFrame:
+        return (
+            lists.selectExpr("id", "stack(2, 'before', before, 'after', after) AS (period, seen)")
+            .selectExpr("id", "period", "explode(seen) AS std_concept_id")
+            .groupBy("id", "period", "std_concept_id")
+            .count()
+        )
+
+    ordinary, large = split_hot_groups(
+        seen.selectExpr("explode(ids) AS id", "before", "after"),
+        sizes.withColumnRenamed("cohort_persons", "rows"),
+    )
+    tasks = math.ceil((measures(seen)["sightings"] or 0) / _ENTRIES_PER_ROW / rows_per_task(seen))
+    cores = seen.sparkSession.sparkContext.defaultParallelism
+    counts = counted(ordinary.repartition(max(tasks, cores), "id"))
+    return counts if large is None else counts.union(counted(large))
+
+
 def _concept_codes(vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.concept.selectExpr("concept_id", "vocabulary_id", "concept_code AS code")
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from termloom import Catalog
 from termloom.operators import search as searching
-from termloom.plans import learning, search, workflows
+from termloom.operators.records import characterize
+from termloom.plans import learning, records, search, workflows
 from tests import builders as b
 from tests.builders import plan_of, rows_of
 from tests.oracle import defined_rows
@@ -93,3 +95,29 @@ def test_only_the_shortest_names_are_mapped(spark, tables, monkeypatch):
     monkeypatch.setattr(searching, "map_to_standard", recording_map)
     found = rows_of(search.search_shortest_name(spark, folder))
     assert mapped == [2 * 75] and found == sorted(defined_rows("search_shortest_name", folder))
+
+
+def test_large_cohorts_and_long_histories_are_described_in_full(splitting_spark, tables):
+    """Ten sets select thirteen persons, who all have forty further concepts."""
+    ids, persons = range(1, 42), range(13)
+    folder = tables(
+        concept=[b.concept(n) for n in ids],
+        saved_code_sets=[b.saved_set(n, [20]) for n in range(10)],
+        coded_records=[b.record(n, one, f"c{n}", "SNOMED", n) for n in ids for one in persons],
+    )
+    expected = sorted(defined_rows("characterize_cohorts", folder))
+    assert len(expected) == 400
+    assert rows_of(records.characterize_cohorts(splitting_spark, folder)) == expected
+
+
+def test_describing_cohorts_shuffles_no_row_per_set_person_and_concept(shuffling_spark, tables):
+    """Twenty sets select five persons, who have thirty concepts of their own each."""
+    rows = [b.record(n, n % 5, f"c{n}", "SNOMED", day=9) for n in range(1, 151)]
+    catalog = Catalog(
+        shuffling_spark, tables(concept=[b.concept(n) for n in range(1, 151)], coded_records=rows)
+    )
+    cohorts = shuffling_spark.range(100).selectExpr(
+        "id DIV 5 AS id", "id % 5 AS person_id", "DATE '2025-01-01' AS first_date"
+    )
+    described = characterize(catalog["coded_records"], cohorts, catalog.vocabulary(), 365, 2)
+    assert largest_shuffle([described]) <= 150
