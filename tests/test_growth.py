@@ -68,6 +68,7 @@ def largest_shuffle(tables):
         search.natural_sort_results,
         workflows.hierarchical_workflow,
         workflows.hierarchy_cart_items,
+        search.search_concepts,
     ],
 )
 def test_pieces_that_no_term_asks_for_are_not_shuffled(shuffling_spark, tables, written, job):
