@@ -69,6 +69,7 @@ def largest_shuffle(tables):
         workflows.hierarchical_workflow,
         workflows.hierarchy_cart_items,
         search.search_concepts,
+        workflows.cart_membership,
     ],
 )
 def test_pieces_that_no_term_asks_for_are_not_shuffled(shuffling_spark, tables, written, job):
