@@ -70,6 +70,7 @@ def largest_shuffle(tables):
         workflows.hierarchy_cart_items,
         search.search_concepts,
         workflows.cart_membership,
+        workflows.search_cart_items,
     ],
 )
 def test_pieces_that_no_term_asks_for_are_not_shuffled(shuffling_spark, tables, written, job):
