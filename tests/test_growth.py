@@ -72,6 +72,7 @@ def largest_shuffle(tables):
         workflows.cart_membership,
         workflows.search_cart_items,
         learning.learn_search_ranking,
+        workflows.direct_workflow,
     ],
 )
 def test_pieces_that_no_term_asks_for_are_not_shuffled(shuffling_spark, tables, written, job):
