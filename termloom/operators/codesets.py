@@ -13,6 +13,7 @@ from termloom.functions.checks import first_that_applies, has_entries
 from termloom.operators import expansion, paths, skew
 from termloom.operators.assembly import distinct_lists
 from termloom.operators.expansion import EXPANSION, Reach, expand, known_roots
+from termloom.operators.lookups import narrowed_to
 from termloom.operators.paths import CHILD_COLUMNS, DESCENDANT, ROOT
 from termloom.operators.refine import refine_code_sets
 from termloom.operators.requests import HIERARCHICAL, build_type, single_request
@@ -88,12 +89,15 @@ def assemble(
         first = _first_paths(found)
         return first if refined_by is None else refine_code_sets(first, refined_by)
 
+    def below(some_roots: DataFrame) -> DataFrame:
+        return children if large is None else narrowed_to(children, some_roots, EXPANSION)
+
     order = ["place", F.desc("vocabulary_key"), "steps", "child_concept_id"]
-    found = skew.salted_join(roots, children, EXPANSION, at_most=largest)
+    found = skew.salted_join(roots, below(roots), EXPANSION, at_most=largest)
     position = skew.row_number_in(["set_id"], order)
     code_sets = members(found.repartition("set_id")).withColumn("position", position)
     if large is not None:
-        spread = members(skew.salted_join(large, children, EXPANSION))
+        spread = members(skew.salted_join(large, below(large), EXPANSION))
         code_sets = code_sets.unionByName(skew.number_in_slices(spread, ["set_id"], order))
     return code_sets.select(*CODE_SET_COLUMNS)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from termloom.functions import parsing
 from termloom.functions.checks import first_that_applies, too_long
 from termloom.operators.skew import look_up, use_all_cores
+from termloom.operators.bloom import BloomFilter
 from termloom.schemas import MAX_LENGTHS, TABLE_SCHEMAS, VOCABULARY_KEYS
 from termloom.sources.scratch import materialize
 
@@ -84,8 +85,14 @@ def rejected_lines(
 
 
 def upsert(stored: DataFrame, update: DataFrame, table: str) -> DataFrame:
-    """The stored rows, with those of ``update`` replacing the ones that have their key."""
-    kept = stored.join(update, list(VOCABULARY_KEYS[table]), "left_anti")
+    """The stored rows, with those of ``update`` replacing the ones that have their key.
+
+    Only the stored rows that the update is likely to replace are shuffled to meet it.
+    """
+    keys = list(VOCABULARY_KEYS[table])
+    flagged = BloomFilter(update, keys, update.count()).flag(stored, "_likely")
+    spared = flagged.where("_likely").join(update, keys, "left_anti")
+    kept = flagged.where("NOT _likely").unionByName(spared).drop("_likely")
     return kept.unionByName(update).select(*stored.columns)
 
 

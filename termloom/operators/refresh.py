@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.checks import first_that_applies
 from termloom.operators import codesets, drugs, expansion
+from termloom.operators.lookups import narrowed_to
 from termloom.operators.paths import DESCENDANT, ROOT
 from termloom.operators.requests import HIERARCHICAL, build_type, list_entries
 from termloom.sources.scratch import materialize
@@ -95,7 +96,13 @@ def refresh(
 
 
 def differences(old_sets: DataFrame, new_sets: DataFrame) -> DataFrame:
-    """The codes that each set gains, loses or has with other values. Moving up is no change."""
+    """The codes that each set gains, loses or has with other values. Moving up is no change.
+
+    The members are compared by digests first, so that those that stay as they are shuffle no texts.
+    """
+    digests = _digests(old_sets, "old").join(_digests(new_sets, "new"), _MEMBER_KEY, "full")
+    unequal = materialize(digests.where("NOT old <=> new").select(*_MEMBER_KEY))
+    old_sets, new_sets = (narrowed_to(sets, unequal, _MEMBER_KEY) for sets in (old_sets, new_sets))
     old, new = (
         sets.select(*_MEMBER_KEY, F.struct(*sets.columns).alias(age))
         for sets, age in ((old_sets, "old"), (new_sets, "new"))
@@ -121,5 +128,11 @@ def differences(old_sets: DataFrame, new_sets: DataFrame) -> DataFrame:
     )
 
 
+def _digests(sets: DataFrame, name: str) -> DataFrame:
+    # The hash skips nulls, and so would not tell which of two columns is null.
+    digest = F.xxhash64(*codesets.MEMBER_COLUMNS, *map(F.isnull, codesets.MEMBER_COLUMNS))
+    return sets.select(*_MEMBER_KEY, digest.alias(name))
+
+
 def _lacking(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored, rows.columns, "left_anti")

@@ -96,8 +96,9 @@ def merge_release(stored: Catalog, commit: Commit, release: Release, quoting: st
     changes = commit.replace(
         "concept_changes", loading.merge_concepts(stored["concept"], update["concept"])
     )
-    rows = {table: loading.upsert(stored[table], update[table], table) for table in update}
-    rows["concept"] = changes.drop("change")
+    rows = {"concept": changes.drop("change")}
+    others = [table for table in update if table != "concept"]
+    rows |= {table: loading.upsert(stored[table], update[table], table) for table in others}
     written = run_all(stored.spark, *(partial(commit.replace, *pair) for pair in rows.items()))
     return Merge(update, dict(zip(rows, written, strict=True)), changes)
 

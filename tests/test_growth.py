@@ -5,6 +5,7 @@ import re
 import pytest
 
 from termloom import Catalog
+from termloom.operators import codesets, loading, refresh
 from termloom.operators import search as searching
 from termloom.operators.records import characterize
 from termloom.plans import learning, records, search, workflows
@@ -126,3 +127,27 @@ def test_describing_cohorts_shuffles_no_row_per_set_person_and_concept(shuffling
     )
     described = characterize(catalog["coded_records"], cohorts, catalog.vocabulary(), 365, 2)
     assert largest_shuffle([described]) <= 150
+
+
+def test_an_upsert_shuffles_only_the_rows_that_it_may_replace(shuffling_spark, tables):
+    name, edges = "concept_relationship", [b.edge(n, 1) for n in range(300)]
+    stored, update = (
+        Catalog(shuffling_spark, tables(concept_relationship=rows))[name]
+        for rows in (edges, [b.edge(7, 1, retired="D"), b.edge(300, 1)])
+    )
+    merged = loading.upsert(stored, update, name)
+    assert largest_shuffle([merged]) <= 2
+    expected = [(n, "D" if n == 7 else None) for n in range(301)]
+    assert rows_of(merged, "concept_id_1", "invalid_reason") == expected
+
+
+def test_only_members_that_differ_are_compared_in_full(shuffling_spark):
+    """In one member of three hundred, a text moves to the next column."""
+    blank = (f"string(NULL) AS {name}" for name in codesets.MEMBER_COLUMNS)
+    members = shuffling_spark.range(300).selectExpr("id AS set_id", "1 AS position", *blank)
+    members = members.withColumn("child_concept_id", members["set_id"])
+    old = members.fillna({"dose_form": "gel"})
+    new = old.where("set_id != 7").union(members.where("set_id = 7").fillna({"dfg_name": "gel"}))
+    changes = refresh.differences(old, new)
+    assert largest_shuffle([changes]) == 1
+    assert rows_of(changes, "set_id", "changed_columns") == [(7, ["dfg_name", "dose_form"])]
