@@ -44,6 +44,8 @@ _RUNS_PER_PASS = 2**18
 _RUN, _RUN_BITS = 7, 20
 # The band of the table of distances moves down after so many columns.
 _COLUMNS = 128
+# Texts are verified in blocks of so many characters, and travel once for each block they meet.
+_TILE_CHARACTERS = 2**23
 
 
 def fingerprint(text: Column | str, seed: int = 0) -> Column:
@@ -90,6 +92,10 @@ class FewEdits(Comparison):
         if not 0 <= self.percent < 100:
             raise ValueError("the share of edits must be between 0 and 99 percent")
 
+    @property
+    def size_percent(self) -> int:
+        return 100 - self.percent
+
     def sketch(self, text: Column) -> Column:
         size = F.length(texts.or_empty(text)).cast("bigint")
         bands = F.transform(_bands(fingerprint(text, self.seed)), lambda band, i: band * DIGITS + i)
@@ -129,20 +135,25 @@ class FewEdits(Comparison):
 
     def matcher(self, contents: pa.ChunkedArray) -> Matcher:
         strings = contents.to_pylist()
-        characters, sizes = texts.code_points(contents.combine_chunks())
-        starts, sizes = arrays.bounds(sizes), sizes.astype(np.int64)
-        runs = (_run_hashes(characters, _RUN) >> np.uint64(64 - _RUN_BITS)).astype(np.int32)
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        starts, runs = arrays.bounds(sizes), np.zeros(sizes.sum(), np.int32)
+        for rows in arrays.bounded_slices(sizes, _RUNS_PER_PASS):
+            characters, _ = texts.code_points(contents[rows].combine_chunks())
+            hashes = _run_hashes(characters, _RUN) >> np.uint64(64 - _RUN_BITS)
+            runs[starts[rows.start] :][: len(hashes)] = hashes
         counts, is_own = np.maximum(sizes - _RUN + 1, 0), np.zeros(2**_RUN_BITS, bool)
 
         def matches(one: int, others: np.ndarray) -> np.ndarray:
             allowed = self.percent * np.maximum(sizes[one], sizes[others]) // 100
             found = np.abs(sizes[one] - sizes[others]) <= allowed
             near, own = others[found], runs[starts[one] : starts[one] + counts[one]]
-            is_own[own] = True
-            is_new = ~is_own[runs[arrays.ranges(starts[near], counts[near])]]
+            is_own[own], new_runs = True, np.empty(len(near), np.int64)
+            for part in arrays.bounded_slices(counts[near], _RUNS_PER_PASS):
+                is_new = ~is_own[runs[arrays.ranges(starts[near[part]], counts[near[part]])]]
+                new_runs[part] = arrays.reduce_rows(is_new, counts[near[part]])
             is_own[own] = False
             # An edit makes no more new runs than a run has characters.
-            found[found] = arrays.reduce_rows(is_new, counts[near]) <= _RUN * allowed[found]
+            found[found] = new_runs <= _RUN * allowed[found]
             for i in np.flatnonzero(found):
                 found[i] = within_edits(strings[one], strings[others[i]], int(allowed[i]))
             return found
@@ -155,7 +166,7 @@ def edit_duplicates(docs: DataFrame, comparison: FewEdits = FewEdits()) -> DataF
 
     See :class:`FewEdits` for odd texts and :class:`DuplicateGroups` for odd rows.
     """
-    groups = DuplicateGroups(docs, comparison)
+    groups = DuplicateGroups(docs, comparison, tile_size=_TILE_CHARACTERS)
     return groups.members().withColumnRenamed("size", "n_chars")
 
 

@@ -9,7 +9,8 @@ on their full contents or found to be connected already:
 2. The others meet in their fullest buckets, which are cut into tiles of bounded size. That connects
    even a huge group of near copies in linear time.
 3. In all buckets that still hold different groups, the nodes are cut into bounded blocks, and each
-   node visits the blocks that have a candidate for it.
+   node visits the blocks that have a candidate for it. If only contents of like size can match,
+   blocks are cut by size, and a node visits none but those of its own and the neighbouring sizes.
 
 A tile returns only the links that join two of its groups, so links are never quadratic in number.
 """
@@ -19,12 +20,19 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm import arrays
 from termloom.operators.graph import connected_components
-from termloom.operators.skew import look_up, number_in_slices, salted_join, use_all_cores
+from termloom.operators.lookups import likely_partners, narrowed_to
+from termloom.operators.skew import (
+    fits_broadcast,
+    look_up,
+    number_in_slices,
+    salted_join,
+    use_all_cores,
+)
 from termloom.sources.scratch import materialize
 
 SKETCH_SCHEMA = "digest BINARY, size BIGINT, bands ARRAY<BIGINT>"
@@ -46,6 +54,11 @@ ExactFilter = Callable[[DataFrame, DataFrame], DataFrame]
 class Comparison(ABC):
     """How texts are sketched, and when two of them are near duplicates."""
 
+    @property
+    def size_percent(self) -> int:
+        """The least share of the larger size that the smaller has in a match, or 0 if unknown."""
+        return 0
+
     @abstractmethod
     def sketch(self, text: Column) -> Column:
         """A struct of :data:`SKETCH_SCHEMA`. Equal digests are copies, and null matches nothing."""
@@ -85,14 +98,18 @@ class DuplicateGroups:
             use_all_cores(self._docs.drop("row"))
             .withColumn("sketch", comparison.sketch(F.col("text")))
             .select("doc_id", *_ORIGIN, "sketch.*")
+            .withColumn("serial", F.monotonically_increasing_id())
         )
+        sketched = self._rows.where("digest IS NOT NULL")
         nodes = materialize(
-            self._rows.where("digest IS NOT NULL")
-            .groupBy("digest", "size", "bands")
-            .agg(F.min(F.struct(*_ORIGIN, "doc_id")).alias("first"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
+            sketched.groupBy("digest").agg(
+                F.min(F.struct(*_ORIGIN, "doc_id")).alias("first"),
+                F.count("*").alias("copies"),
+                F.min("serial").alias("node"),
+            )
         )
-        labelled = _label(nodes, self._docs, comparison, exact_filter, tile_size)
+        candidates = _keep_shared_bands(_own_groups(sketched, nodes))
+        labelled = _label(nodes, candidates, self._docs, comparison, exact_filter, tile_size)
         labelled = labelled.where("label IS NOT NULL OR copies > 1").withColumn(
             "label", F.coalesce("label", "node")
         )
@@ -120,34 +137,50 @@ class DuplicateGroups:
         return marked.where("stays IS NULL").unionByName(firsts).select("row.*")
 
 
+def _own_groups(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node as a group of its own, with the bands of the row that it is named after."""
+    copied = materialize(nodes.where("copies > 1").select("digest", "node"))
+    weight = f"greatest(size, {_MIN_WEIGHT}) AS weight"
+    groups = (
+        look_up(sketched, copied, ["digest"], "left")
+        .where("node IS NULL OR node = serial")
+        .selectExpr("serial AS node", "serial AS label", weight, "0D AS slack", "bands AS shared")
+    )
+    return groups if fits_broadcast(copied) else materialize(groups)
+
+
 def _label(
     nodes: DataFrame,
+    candidates: DataFrame,
     docs: DataFrame,
     comparison: Comparison,
     exact_filter: ExactFilter | None,
     tile_size: int,
 ) -> DataFrame:
     """``nodes`` with the ``label`` of their group, which is null for those without a candidate."""
-    weight = f"greatest(size, {_MIN_WEIGHT}) AS weight"
-    alone = nodes.selectExpr("node", "node AS label", weight, "0D AS slack", "bands AS shared")
-    candidates = _keep_shared_bands(alone)
     wanted = look_up(nodes, candidates.select("node"), ["node"])
     origins = materialize(wanted.select("node", *(f"first.{name}" for name in _ORIGIN)))
     contents = materialize(
         look_up(docs.select("text", *_ORIGIN), origins, _ORIGIN)
         .dropDuplicates(["node"])
-        .join(wanted.select("node", "bands"), "node")
+        .join(candidates.selectExpr("node", "shared AS bands"), "node")
         .select("node", "bands", comparison.content(F.col("text")).alias("content"))
     )
 
     unlabelled = candidates.drop("label")
-    links = materialize(_verify(_fullest_buckets(candidates, tile_size), contents, comparison))
+    # Larger tiles would save no visit here, and only leave a large group to fewer tasks.
+    visits = _fullest_buckets(candidates, min(tile_size, TILE_SIZE))
+    links = materialize(_verify(visits, contents, comparison))
     grouped = materialize(connected_components(unlabelled, links))
     unsettled = _keep_shared_bands(grouped)
     if exact_filter and not unsettled.isEmpty():
         unsettled = _keep_shared_bands(exact_filter(unsettled, contents))
     if not unsettled.isEmpty():
-        further = _verify(_all_buckets(unsettled, tile_size), contents, comparison)
+        if comparison.size_percent:
+            visits = _like_sizes(unsettled, comparison.size_percent, tile_size)
+        else:
+            visits = _all_buckets(unsettled, tile_size)
+        further = _verify(visits, contents, comparison)
         grouped = materialize(connected_components(unlabelled, links.union(further)))
     return look_up(nodes.drop("bands"), grouped.select("node", "label"), ["node"], "left")
 
@@ -168,6 +201,8 @@ def _keep_shared_bands(nodes: DataFrame) -> DataFrame:
         )
         .where("mixed")
     )
+    if not fits_broadcast(bands):
+        entries = likely_partners(entries, bands, ["band"])
     return materialize(
         look_up(entries, bands, ["band"])
         .where("slack + most_slack >= 0")
@@ -231,30 +266,67 @@ def _all_buckets(nodes: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _like_sizes(nodes: DataFrame, percent: int, tile_size: int) -> DataFrame:
+    """Send each node to every block in which other groups of like size have two of its bands.
+
+    A class of sizes is as wide as a match allows. While it fits one block, a node thus goes to
+    three tiles at most, however many candidates it has.
+    """
+    step = 100 / min(percent, 99)
+    scaled = nodes.drop("loads").withColumn("scale", F.ceil(F.log(step, "weight")))
+    order = [F.col("shared")[0], "label", "node"]
+    ranked = number_in_slices(scaled, ["scale"], order, "rank", "bigint")
+    block = f"xxhash64(scale, floor((rank - 1) * pow({step}D, scale) / {tile_size})) AS block"
+    blocked = ranked.selectExpr("node", "label", "weight", "shared", block)
+    entries = blocked.selectExpr("node", "label", "weight", "block", "explode(shared) AS band")
+    cells = materialize(
+        entries.groupBy("band", F.col("block").alias("other")).agg(
+            F.min("label").alias("low"),
+            F.max("label").alias("high"),
+            F.min("weight").alias("lightest"),
+            F.max("weight").alias("heaviest"),
+        )
+    )
+    return (
+        salted_join(entries, cells, ["band"])
+        .where("low != label OR high != label")
+        .where(f"100 * weight >= {percent} * lightest AND 100 * heaviest >= {percent} * weight")
+        .groupBy("node", "label", "block", "other")
+        .count()
+        .where("count >= 2")
+        .withColumn("tile", F.expr("xxhash64(least(block, other), greatest(block, other))"))
+    )
+
+
 def _verify(visits: DataFrame, contents: DataFrame, comparison: Comparison) -> DataFrame:
     """Verified links that connect whatever the candidates of each tile can connect."""
 
     def link(tile: pa.Table) -> pa.Table:
         nodes, blocks, labels = (tile[name].to_numpy() for name in ("node", "block", "label"))
-        bands = arrays.from_lists(tile["bands"])[0].reshape(len(tile), -1)
-        pairs = _spanning_links(bands, blocks, labels, comparison.matcher(tile["content"]))
+        pairs = _spanning_links(tile["bands"], blocks, labels, comparison.matcher(tile["content"]))
         source, target = nodes[np.array(pairs, int).reshape(-1, 2).T]
         return pa.table({"source": source, "target": target})
 
-    tiles = visits.select("node", "label", "tile", "block").join(contents, "node").groupBy("tile")
+    # A tile with a single group has nothing to link, so its contents stay where they are.
+    by_tile = Window.partitionBy("tile")
+    is_mixed = F.min("label").over(by_tile) != F.max("label").over(by_tile)
+    visits = visits.select("node", "label", "tile", "block", is_mixed.alias("mixed"))
+    visits = materialize(visits.where("mixed").drop("mixed"))
+    tiles = narrowed_to(contents, visits, ["node"]).join(visits, "node").groupBy("tile")
     return tiles.applyInArrow(link, "source BIGINT, target BIGINT")
 
 
 def _spanning_links(
-    bands: np.ndarray, blocks: np.ndarray, labels: np.ndarray, matches: Matcher
+    bands: pa.ChunkedArray, blocks: np.ndarray, labels: np.ndarray, matches: Matcher
 ) -> list[tuple[int, int]]:
     """Link each node of a tile to one match in every earlier group that has one."""
     labels, links = labels.copy(), []
     # The pairs within either of two blocks belong to other tiles.
     sides = blocks if (blocks != blocks[0]).any() else np.arange(len(blocks))
+    earlier_candidates = _index_bands(bands)
     for node in range(1, len(labels)):
-        others = np.flatnonzero((labels[:node] != labels[node]) & (sides[:node] != sides[node]))
-        others = others[(bands[others] == bands[node]).sum(axis=1) >= 2]
+        others = earlier_candidates(node)
+        others = others[(labels[others] != labels[node]) & (sides[others] != sides[node])]
         # One match settles a whole group, so candidates are tried in growing batches.
         batch = 1
         while len(others):
@@ -265,3 +337,18 @@ def _spanning_links(
             others, batch = others[batch:], 4 * batch
             others = others[labels[others] != labels[node]]
     return links
+
+
+def _index_bands(bands: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
+    """A function that lists the earlier nodes with which a node has two bands in common."""
+    values, lengths = arrays.from_lists(bands)
+    order, edges = np.argsort(values, kind="stable"), arrays.bounds(lengths)
+    holders = arrays.owners(lengths)[order]
+    # The holders of a band stand together in order, so the earlier ones end at a node's own place.
+    spans = np.column_stack([values[order].searchsorted(values), np.argsort(order)])
+
+    def earlier_candidates(node: int) -> np.ndarray:
+        met = [holders[start:end] for start, end in spans[edges[node] : edges[node + 1]].tolist()]
+        return np.flatnonzero(np.bincount(np.concatenate(met)) >= 2)
+
+    return earlier_candidates

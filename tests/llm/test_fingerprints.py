@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from termloom.llm import fingerprints
+from termloom.llm import fingerprints, linking
 from termloom.llm.fingerprints import SharedWalks, fingerprint, likeness, within_edits
 from termloom.llm.texts import code_points
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, table
@@ -128,3 +128,37 @@ def test_copies_with_an_edit_in_every_ten_characters_are_found(spark):
     assert all(group in (i, i - 200) for i, group in groups.items())
     for first in range(0, 200, 50):
         assert sum(groups[i + 200] == i for i in range(first, first + 50)) >= 45
+
+
+def test_texts_with_a_common_frame_travel_to_few_tiles_and_keep_their_links(spark, monkeypatch):
+    # The texts, their common header and footer and their typos are made up for the test.
+    chance = random.Random(19)
+
+    def letters(count):
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz ", k=count))
+
+    header, footer = letters(3500), letters(3500)
+    originals = [header + letters(chance.randint(24_000, 44_000)) + footer for _ in range(200)]
+    copies = [with_edits(chance, text, 3) for text in originals[:10]]
+    most_visits, verify = [], linking._verify
+
+    def recording_verify(visits, contents, *others):
+        assert contents.selectExpr("avg(size(bands))").first()[0] < 64
+        most_visits.append(max(bag(visits, "node").values()))
+        return verify(visits, contents, *others)
+
+    monkeypatch.setattr(linking, "_verify", recording_verify)
+    found = fingerprints.edit_duplicates(documents(spark, enumerate(originals + copies)))
+    assert bag(found, "doc_id", "component_id") == Counter((i, i % 200) for i in range(210))
+    assert len(most_visits) == 2 and max(most_visits) <= 3
+
+
+def test_copies_are_linked_across_blocks_and_classes_of_size(spark, monkeypatch):
+    # The texts and their shortened copies are made up for the test.
+    chance = random.Random(20)
+    originals = [prose(chance, words) for words in range(60, 300, 8)]
+    copies = [text[: -(len(text) // 10)] for text in originals]
+    docs, fullest = documents(spark, enumerate(originals + copies)), linking._fullest_buckets
+    monkeypatch.setattr(linking, "_fullest_buckets", lambda *given: fullest(*given).limit(1))
+    found = linking.DuplicateGroups(docs, fingerprints.FewEdits(), tile_size=2**12).members()
+    assert bag(found, "doc_id", "component_id") == Counter((i, i % 30) for i in range(60))
