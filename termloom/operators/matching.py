@@ -125,8 +125,11 @@ def candidates(
         right_sizes=probes.select(*word_key, "rows").distinct(),
         at_most=measures(probes)["total"] or 0,
     )
+    # One shuffle by concept serves both this intersection and the join to the concepts' texts.
     return (
-        listed.groupBy(*terms.columns, "_pattern", "_clauses", "concept_id")
+        listed.drop("word")
+        .repartition("concept_id")
+        .groupBy(*terms.columns, "_pattern", "_clauses", "concept_id")
         .agg(F.expr("bit_count(bit_or(shiftleft(1L, _clause))) AS _met"))
         .where("_met = _clauses")
         .drop("_met", "_clauses")

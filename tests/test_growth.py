@@ -151,3 +151,33 @@ def test_only_members_that_differ_are_compared_in_full(shuffling_spark):
     changes = refresh.differences(old, new)
     assert largest_shuffle([changes]) == 1
     assert rows_of(changes, "set_id", "changed_columns") == [(7, ["dfg_name", "dose_form"])]
+
+
+@pytest.fixture
+def shuffled_by(shuffling_spark, tables, written):
+    """Runs a job on a few searches, and gives the names of the columns in each of its shuffles."""
+    folder = tables(
+        concept=[b.concept(1, "gout"), b.concept(2, "Gout b"), b.source_code(3, "gout a")],
+        concept_relationship=[b.edge(1, 1), b.edge(2, 2), b.edge(3, 1), b.edge(3, 2)],
+        concept_ancestor=[b.above(1, 1, 0), b.above(2, 2, 0), b.above(1, 2)],
+        search_log=[
+            b.search(1, "gout", cart_id=1),
+            b.search(2, "g_ut", cart_id=2, filters={"text": "3 c3 gout"}),
+        ],
+        user_actions=[b.action(1, "cart_add", cart_id=1, concept_ids=[2])],
+    )
+
+    def run(job, is_defined=True):
+        result = job(shuffling_spark, folder)
+        rows = rows_of(result)
+        assert rows and (not is_defined or rows == sorted(defined_rows(job.__name__, folder)))
+        plans = "".join(map(plan_of, [*written, result]))
+        inputs = re.findall(r"\) Exchange\nInput.*", plans)
+        return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+    return run
+
+
+def test_candidates_are_shuffled_once(shuffled_by):
+    shuffles = shuffled_by(search.search_facets)
+    assert sum({"_pattern", "concept_id"} <= columns for columns in shuffles) == 1
