@@ -4,7 +4,7 @@ Searches with the same term and domain ask the same *question*. Each question is
 and only the final ranked rows are handed out to its searches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions import scope
@@ -72,7 +72,8 @@ def leading_hits(hits: DataFrame, limit: int) -> DataFrame:
     """The hits that can have a row among the first ``limit`` of their question, with sort keys.
 
     A hit has at least one row in its ``best_tier``. So the rows of a hit that ``limit`` others
-    precede in that order come too late, and it need not be mapped or even leave its task.
+    precede in that order come too late, and it need not be mapped or even leave its task. Among the
+    hits that remain, ``name_key`` is a number that sorts as their names do.
     """
     scored = hits.select(
         *QUESTION,
@@ -83,7 +84,9 @@ def leading_hits(hits: DataFrame, limit: int) -> DataFrame:
         F.expr("abs(term_length - length(rtrim(concept_name))) AS length_gap"),
         F.expr("lower(concept_name) AS name_key"),
     )
-    return top_rows(scored, QUESTION, _order("best_tier", "concept_id"), limit).drop("position")
+    leading = top_rows(scored, QUESTION, _order("best_tier", "concept_id"), limit).drop("position")
+    by_name = Window.partitionBy(*QUESTION).orderBy("name_key")
+    return leading.withColumn("name_key", F.dense_rank().over(by_name))
 
 
 def per_search(searches: DataFrame, answers: DataFrame) -> DataFrame:
@@ -216,8 +219,6 @@ def _order(tier: str, *ids: str) -> list[Column | str]:
 def _rank(leading: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
     """Give :func:`leading_hits` their texts and mappings, and number the rows that result."""
     described = leading.join(vocabulary.concept, "concept_id")
-    # Taken from the concept again, the key need not travel with each of its hits.
-    described = described.withColumn("name_key", F.lower("concept_name"))
     rows = map_to_standard(described, vocabulary, *QUESTION, *_FEATURES, "name_key", "domain_id")
     order = _order("tier", "searched_concept_id", "std_concept_id")
     return top_rows(rows, QUESTION, order, limit).drop("name_key")

@@ -181,3 +181,13 @@ def shuffled_by(shuffling_spark, tables, written):
 def test_candidates_are_shuffled_once(shuffled_by):
     shuffles = shuffled_by(search.search_facets)
     assert sum({"_pattern", "concept_id"} <= columns for columns in shuffles) == 1
+
+
+def test_leading_hits_carry_the_order_of_their_names_as_a_number(spark):
+    hits = spark.sql("""
+        SELECT 'drug' AS domain, 'gel' AS term, 3 AS term_length, 0 AS best_tier,
+            'c' AS concept_code, *
+        FROM VALUES (1L, 'gel b'), (2L, 'Gel B'), (3L, 'gel a') AS hits(concept_id, concept_name)
+    """)
+    leading = searching.leading_hits(hits, 3)
+    assert rows_of(leading, "concept_id", "name_key") == [(1, 2), (2, 2), (3, 1)]
