@@ -36,7 +36,7 @@ from termloom.vocabulary import Postings
 # Only a term that names no character, such as "" or "[^a]_", is tested against all concepts.
 _PIECE_WIDTHS = "array(1, 2, 3, 5, 8, 11)"
 
-# Only the longest stretches of a term compete, since every piece travels with its whole term.
+# Only the longest stretches of a term compete, since every piece is looked up.
 _MAX_STRETCHES = 8
 
 # A further clause is read if the best one leaves more than a few concepts, and it has at most so
@@ -148,7 +148,10 @@ def _probes(
 ) -> DataFrame:
     """Each term with every ``word`` that serves one of its best clauses, and its ``rows``."""
     piece_key = [*scope, "piece"]
-    pieces = materialize(_pieces_of_terms(terms, syntax))
+    # A term has many pieces, so these travel with its number in place of its text.
+    asked = terms.where(can_match(F.col("term"), syntax)).distinct()
+    asked = materialize(asked.withColumn("_number", F.monotonically_increasing_id()))
+    pieces = materialize(_pieces_of_terms(asked, scope, syntax))
     holders = materialize(narrowed_to(word_pieces, pieces, piece_key), tight=True)
     sizes = holders.groupBy(*piece_key).agg(F.expr("sum(rows) postings"), F.expr("count(*) words"))
     worth_reading = f"""(clause, place) -> place = 0 OR _best[0].postings > {_FEW_CONCEPTS}
@@ -156,17 +159,18 @@ def _probes(
     # A clause whose pieces occur nowhere is the best of all, and rightly leaves its term no words.
     chosen = (
         pieces.join(sizes, piece_key, "left")
-        .repartition(*terms.columns)
-        .groupBy(*terms.columns, "_run", "_start")
+        .repartition("_number")
+        .groupBy("_number", "_run", "_start")
         .agg(
             F.expr("coalesce(sum(postings), 0) AS postings"),
             F.expr("collect_set(struct(piece, words, _whole)) AS pieces"),
         )
-        .groupBy(*terms.columns, "_run")
+        .groupBy("_number", "_run")
         .agg(F.expr("min(struct(postings, _start, pieces)) AS _best"))
-        .groupBy(*terms.columns)
+        .groupBy("_number")
         .agg(F.expr(f"slice(sort_array(collect_list(_best)), 1, {_MAX_CLAUSES}) AS _best"))
         .withColumn("_best", F.expr(f"filter(_best, {worth_reading})"))
+        .join(asked, "_number")
         .withColumn("_pattern", term_pattern(F.col("term"), syntax))
         .selectExpr("*", "size(_best) AS _clauses", "posexplode(_best.pieces) AS (_clause, pieces)")
         .selectExpr(*terms.columns, "_pattern", "_clauses", "_clause", "inline(pieces)")
@@ -191,7 +195,7 @@ def _pieces_of_words(dictionary: DataFrame) -> DataFrame:
     return pieces.select(*dictionary.columns, "piece")
 
 
-def _pieces_of_terms(terms: DataFrame, syntax: Syntax) -> DataFrame:
+def _pieces_of_terms(terms: DataFrame, scope: Sequence[str], syntax: Syntax) -> DataFrame:
     """Pieces with the same ``_run`` and ``_start`` are alternatives, of which a match has one.
 
     ``_whole`` is the stretch that a piece is cut from, or empty if brackets may let that vary.
@@ -199,8 +203,7 @@ def _pieces_of_terms(terms: DataFrame, syntax: Syntax) -> DataFrame:
     longest_first = "array_sort(_runs, (one, other) -> length(other) - length(one))"
     filled = f"filter(slice({longest_first}, 1, {_MAX_STRETCHES}), run -> run != '')"
     runs = (
-        terms.where(can_match(F.col("term"), syntax))
-        .distinct()
+        terms.repartition("_number")
         .withColumn("_spelling", F.explode(spellings(F.col("term"), syntax)))
         .withColumn("_runs", literal_runs(F.col("_spelling"), syntax))
         .withColumn("_runs", F.expr(f"if(array_max(_runs) = '', array(''), {filled})"))
@@ -209,7 +212,7 @@ def _pieces_of_terms(terms: DataFrame, syntax: Syntax) -> DataFrame:
         .selectExpr("*", "coalesce(array_max(_widths), 0) AS _width")
     )
     pieces = _cut(runs, "_text").withColumn("_whole", F.expr("if(contains(term, '['), '', _text)"))
-    return pieces.select(*terms.columns, "_run", "_start", "piece", "_whole").distinct()
+    return pieces.select("_number", *scope, "_run", "_start", "piece", "_whole").distinct()
 
 
 def _cut(rows: DataFrame, text: str) -> DataFrame:

@@ -191,3 +191,8 @@ def test_leading_hits_carry_the_order_of_their_names_as_a_number(spark):
     """)
     leading = searching.leading_hits(hits, 3)
     assert rows_of(leading, "concept_id", "name_key") == [(1, 2), (2, 2), (3, 1)]
+
+
+def test_pieces_compete_without_the_text_of_their_term(shuffled_by):
+    pieces = [names for names in shuffled_by(workflows.hierarchical_workflow) if "_start" in names]
+    assert pieces and not any("term" in names for names in pieces)
