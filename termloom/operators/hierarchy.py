@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.scope import is_listed
+from termloom.operators.lookups import narrowed_to
 from termloom.operators.skew import group_sizes, look_up, number_rows
 from termloom.policy import Policy
 from termloom.sources.scratch import materialize
@@ -28,14 +29,18 @@ def find_anchors(ids: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return materialize(_as_anchors(known))
 
 
-def relatives(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def relatives(
+    anchors: DataFrame, vocabulary: Vocabulary, wanted: DataFrame | None = None
+) -> DataFrame:
     """The relatives of each anchor that its domain's policy shows, unordered.
 
     ``steps_away`` is positive for ancestors, zero for the anchor and negative for descendants.
+    With a stored table of ``wanted`` values of ``hierarchy_concept_id``, nearly all other relatives
+    are left out, before anything is shuffled.
     """
     policy = vocabulary.policy
     shown = is_listed(policy, domain="anchor_domain") & _drug_rule(policy, policy.atc_classes)
-    found = _all_relatives(anchors, vocabulary).where(shown)
+    found = _all_relatives(anchors, vocabulary, wanted).where(shown)
     return found.select("anchor_id", "anchor_domain", *HIERARCHY_COLUMNS)
 
 
@@ -122,11 +127,18 @@ def _links(vocabulary: Vocabulary) -> DataFrame:
     return upward.union(descendants.selectExpr(*pair, "-steps", "false"))
 
 
-def _all_relatives(anchors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _all_relatives(
+    anchors: DataFrame, vocabulary: Vocabulary, wanted: DataFrame | None = None
+) -> DataFrame:
     """Each distinct anchor, relative and distance, with the directions it was found in."""
     concepts = vocabulary.concept.withColumnRenamed("concept_id", "hierarchy_concept_id")
+    links = _links(vocabulary)
+    if wanted is not None:
+        concepts = narrowed_to(concepts, wanted, ["hierarchy_concept_id"])
+        links = narrowed_to(links, wanted, ["hierarchy_concept_id"])
+        links = narrowed_to(links, anchors, ["anchor_id"])
     return (
-        look_up(_links(vocabulary), anchors, ["anchor_id"])
+        look_up(links, anchors, ["anchor_id"])
         .groupBy(*anchors.columns, "hierarchy_concept_id", "steps_away")
         .agg(F.expr("bool_or(up) AS upward"), F.expr("bool_or(NOT up) AS downward"))
         .join(concepts, "hierarchy_concept_id")

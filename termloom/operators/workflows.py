@@ -63,7 +63,7 @@ def hierarchy_cart_items(
     anchors = hierarchy.find_anchors(opened.selectExpr("anchor_id AS concept_id"), vocabulary)
     adds = list_entries(edits.where("action = 'cart_add'"), "cart_id")
     added = materialize(adds.selectExpr("cart_id", "concept_id AS hierarchy_concept_id").distinct())
-    shown = hierarchy.relatives(anchors, vocabulary).drop("anchor_domain")
+    shown = hierarchy.relatives(anchors, vocabulary, added).drop("anchor_domain")
     wanted = materialize(shown.join(added, "hierarchy_concept_id", "left_semi"))
     offered = salted_join(opened, wanted, ["anchor_id"])
     origin = ("search_id", "anchor_id", "steps_away")

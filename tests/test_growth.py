@@ -196,3 +196,15 @@ def test_leading_hits_carry_the_order_of_their_names_as_a_number(spark):
 def test_pieces_compete_without_the_text_of_their_term(shuffled_by):
     pieces = [names for names in shuffled_by(workflows.hierarchical_workflow) if "_start" in names]
     assert pieces and not any("term" in names for names in pieces)
+
+
+def test_relatives_that_no_cart_has_are_not_shuffled(shuffling_spark, tables, written):
+    folder = tables(
+        concept=[b.concept(1, "gout"), *(b.concept(n, "rash") for n in range(2, 200))],
+        concept_ancestor=[b.above(1, n) for n in range(2, 200)],
+        search_log=[b.search(1, "gout", cart_id=1)],
+        user_actions=[b.action(1, "cart_add", cart_id=1, concept_ids=[7, 9])],
+    )
+    items = workflows.hierarchy_cart_items(shuffling_spark, folder)
+    assert rows_of(items, "hierarchy_concept_id", "steps_away") == [(7, -1), (9, -1)]
+    assert largest_shuffle(table for table in written if "min_levels" in plan_of(table)) <= 2
