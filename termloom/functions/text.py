@@ -35,9 +35,11 @@ def letter_runs(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
 
 
-def search_text() -> Column:
+def search_text(
+    concept_id: str = "concept_id", code: str = "concept_code", name: str = "concept_name"
+) -> Column:
     """What a search looks at: a concept's id, code and name, joined by spaces."""
-    return F.expr("concat_ws(' ', string(concept_id), concept_code, concept_name)")
+    return F.expr(f"concat_ws(' ', string({concept_id}), {code}, {name})")
 
 
 def sql_literal(text: Column | str) -> Column:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from termloom.functions import scope
 from termloom.functions.checks import among_chosen, equals_chosen, first_that_applies
 from termloom.functions.parsing import parse_integer
-from termloom.functions.text import WHITE_SPACE, contains_ignoring_case, is_filled, strip
+from termloom.functions.text import (
+    WHITE_SPACE,
+    contains_ignoring_case,
+    is_filled,
+    search_text,
+    strip,
+)
 from termloom.functions.wildcards import Syntax
 from termloom.operators.mapping import (
     SEARCH_COLUMNS,
@@ -37,6 +43,7 @@ POSTINGS = "search"
 SCOPE = ("domain",)
 
 _FEATURES = ("exact_id", "exact_code", "length_gap")
+_TERM_PARTS = ("searched_concept_id", "searched_code", "search_result")
 
 
 def concept_searches(search_log: DataFrame, *keep: str) -> DataFrame:
@@ -101,7 +108,10 @@ def search_concepts(
     syntax: Syntax = Syntax.FULL,
 ) -> DataFrame:
     """Every row of :func:`concept_searches` with each of its ranked results."""
-    return per_search(searches, answer_questions(searches, vocabulary, limit, syntax))
+    answers = answer_questions(searches, vocabulary, limit, syntax)
+    # The longest column only repeats three others, so it is put together after the last shuffle.
+    found = per_search(searches, answers.drop("searched_term"))
+    return found.withColumn("searched_term", search_text(*_TERM_PARTS))
 
 
 def search_one(

@@ -208,3 +208,8 @@ def test_relatives_that_no_cart_has_are_not_shuffled(shuffling_spark, tables, wr
     items = workflows.hierarchy_cart_items(shuffling_spark, folder)
     assert rows_of(items, "hierarchy_concept_id", "steps_away") == [(7, -1), (9, -1)]
     assert largest_shuffle(table for table in written if "min_levels" in plan_of(table)) <= 2
+
+
+def test_the_searched_term_is_not_shuffled_beside_its_parts(shuffled_by):
+    shuffled = set().union(*shuffled_by(search.search_concepts))
+    assert "search_result" in shuffled and "searched_term" not in shuffled
