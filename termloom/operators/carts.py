@@ -45,11 +45,16 @@ _ITEM_SOURCES = {
 SEARCH_WORKFLOWS = ("direct", "hierarchical")
 
 
-def to_cart_items(results: DataFrame, kind: str, *keep: str) -> DataFrame:
-    """Search hits, hierarchy relatives, lab tests or panels in the shape of cart items."""
+def item_sources(kind: str) -> tuple[str, ...]:
+    """What fills each of the :data:`ITEM_COLUMNS` for one kind of result."""
     if kind not in _ITEM_SOURCES:
         raise ValueError(f"the kind of result must be one of {', '.join(_ITEM_SOURCES)}")
-    return results.selectExpr(*keep, *_ITEM_SOURCES[kind]).toDF(*keep, *ITEM_COLUMNS)
+    return _ITEM_SOURCES[kind]
+
+
+def to_cart_items(results: DataFrame, kind: str, *keep: str) -> DataFrame:
+    """Search hits, hierarchy relatives, lab tests or panels in the shape of cart items."""
+    return results.selectExpr(*keep, *item_sources(kind)).toDF(*keep, *ITEM_COLUMNS)
 
 
 def logged_edits(actions: DataFrame, *keep: str) -> DataFrame:

@@ -4,6 +4,8 @@ Searches with the same term and domain ask the same *question*. Each question is
 and only the final ranked rows are handed out to its searches.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,11 +108,19 @@ def search_concepts(
     vocabulary: Vocabulary,
     limit: int = RESULT_LIMIT,
     syntax: Syntax = Syntax.FULL,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
-    """Every row of :func:`concept_searches` with each of its ranked results."""
+    """Every row of :func:`concept_searches` with each of its ranked results.
+
+    The results are stored on the way, so name the ``columns`` that are needed beside ``position``.
+    """
     answers = answer_questions(searches, vocabulary, limit, syntax)
+    wanted = answers.columns if columns is None else [*QUESTION, "position", *columns]
+    unused = set(answers.columns).difference(wanted)
+    if "searched_term" in unused:
+        return per_search(searches, answers.drop(*unused))
     # The longest column only repeats three others, so it is put together after the last shuffle.
-    found = per_search(searches, answers.drop("searched_term"))
+    found = per_search(searches, answers.drop("searched_term", *unused.difference(_TERM_PARTS)))
     return found.withColumn("searched_term", search_text(*_TERM_PARTS))
 
 

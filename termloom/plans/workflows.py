@@ -46,7 +46,9 @@ def cart_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Catalog(spark, data_dir)
     vocabulary = tables.vocabulary()
     log = tables["search_log"].where("kind = 'concept' AND cart_id IS NOT NULL")
-    results = search.search_concepts(search.concept_searches(log, "cart_id"), vocabulary)
+    searches = search.concept_searches(log, "cart_id")
+    ids = [carts.item_sources(workflow)[0] for workflow in carts.SEARCH_WORKFLOWS]
+    results = search.search_concepts(searches, vocabulary, columns=ids)
     items = carts.remaining_items(carts.cart_edits(tables["user_actions"]), vocabulary)
     return carts.cart_membership(log.select("search_id", "cart_id").distinct(), results, items)
 

@@ -213,3 +213,8 @@ def test_relatives_that_no_cart_has_are_not_shuffled(shuffling_spark, tables, wr
 def test_the_searched_term_is_not_shuffled_beside_its_parts(shuffled_by):
     shuffled = set().union(*shuffled_by(search.search_concepts))
     assert "search_result" in shuffled and "searched_term" not in shuffled
+
+
+def test_results_are_counted_in_carts_without_their_texts(shuffled_by):
+    shuffled = set().union(*shuffled_by(workflows.cart_membership))
+    assert "std_concept_id" in shuffled and not shuffled & {"search_result", "standard_name"}
