@@ -40,6 +40,10 @@ MIN_TERM_LENGTH = 2
 QUESTION = ("domain", "term", "term_length")
 RESULT_COLUMNS = ("search_id", "position", *SEARCH_COLUMNS)
 
+# What the filters of a search look at.
+_FILTERED_TEXTS = ("searched_term", "standard_name", "standard_code")
+FILTERED_COLUMNS = ("searched_vocabulary", "searched_concept_class_id", *_FILTERED_TEXTS)
+
 # The name under which the postings of the searchable concepts are stored, and what divides them.
 POSTINGS = "search"
 SCOPE = ("domain",)
@@ -150,10 +154,7 @@ def search_one(
 def refine_results(results: DataFrame) -> DataFrame:
     """Keep the results that pass the vocabulary, class and text in their ``filters`` column."""
     text = F.col("filters.text")
-    text_found = scope.any_of(
-        contains_ignoring_case(column, text)
-        for column in ("searched_term", "standard_name", "standard_code")
-    )
+    text_found = scope.any_of(contains_ignoring_case(column, text) for column in _FILTERED_TEXTS)
     return results.where(
         among_chosen("searched_vocabulary", "filters.vocabularies")
         & equals_chosen("searched_concept_class_id", "filters.concept_class")

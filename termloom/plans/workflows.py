@@ -21,8 +21,9 @@ def search_cart_items(
         raise ValueError(f"the workflow must be one of {', '.join(carts.SEARCH_WORKFLOWS)}")
     tables = Catalog(spark, data_dir)
     searches = search.concept_searches(tables["search_log"], "filters")
-    results = search.refine_results(search.search_concepts(searches, tables.vocabulary()))
-    return carts.to_cart_items(results, workflow, "search_id", "position")
+    needed = [*search.FILTERED_COLUMNS, *carts.item_sources(workflow)]
+    found = search.search_concepts(searches, tables.vocabulary(), columns=needed)
+    return carts.to_cart_items(search.refine_results(found), workflow, "search_id", "position")
 
 
 def hierarchy_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,3 +218,9 @@ def test_the_searched_term_is_not_shuffled_beside_its_parts(shuffled_by):
 def test_results_are_counted_in_carts_without_their_texts(shuffled_by):
     shuffled = set().union(*shuffled_by(workflows.cart_membership))
     assert "std_concept_id" in shuffled and not shuffled & {"search_result", "standard_name"}
+
+
+def test_results_become_cart_items_without_their_sort_keys(shuffled_by, written):
+    results = [names for names in shuffled_by(workflows.search_cart_items) if "position" in names]
+    assert results and not set().union(*results) & {"length_gap", "tier", "standard_domain"}
+    assert not any("length_gap" in table.columns for table in written)
