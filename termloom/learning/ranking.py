@@ -32,12 +32,18 @@ _NUMERIC_FEATURES = {
     "is_standard": "double(tier < 2 AND std_concept_id = searched_concept_id)",
     "unmapped": "double(tier = 2)",
     "log_length_gap": "ln(1 + length_gap)",
-    "leads_name": "double(startswith(lower(search_result), term))",
+    "leads_name": "double(term_leads)",
     "log_picks": "ln(1 + other_carts)",
 }
 _LABEL_FEATURES = ("searched_vocabulary", "searched_concept_class_id")
 _FEATURE_SLOTS = 1024
 
+_RANKED_BY = ("exact_id", "exact_code", "tier", "length_gap")
+_CARRIED = ("searched_concept_id", "std_concept_id", *_RANKED_BY, *_LABEL_FEATURES)
+
+# What the features need of a search result.
+RESULT_COLUMNS = (*_CARRIED, "search_result")
+
 
 def label_results(results: DataFrame, edits: DataFrame, picks: DataFrame | None) -> DataFrame:
     """Describe each ranked result by its features, and by whether it was ``picked``.
@@ -48,10 +54,19 @@ def label_results(results: DataFrame, edits: DataFrame, picks: DataFrame | None)
     ``searched_at``. A concept's popularity counts only training carts other than the search's own,
     so that no label leaks into a feature.
     """
+    row = ["search_id", "position"]
+    # Names and terms are compared here, so that neither travels through the joins below.
     results = materialize(
-        results.selectExpr("*", f"{_SESSION} AS session", "pmod(search_id, 5) AS fold")
+        results.selectExpr(
+            *row,
+            *_CARRIED,
+            "cart_id",
+            "searched_at",
+            "startswith(lower(search_result), term) AS term_leads",
+            f"{_SESSION} AS session",
+            "pmod(search_id, 5) AS fold",
+        )
     )
-    row = ["search_id", "position"]
     by_workflow = "stack(2, 'direct', searched_concept_id, 'hierarchical', std_concept_id)"
     offers = results.selectExpr(
         *row, "cart_id", "searched_at", f"{by_workflow} AS (workflow, concept_id)"
@@ -61,17 +76,19 @@ def label_results(results: DataFrame, edits: DataFrame, picks: DataFrame | None)
         chosen = _flag_picks(offers, adds, ["cart_id", "concept_id"]).where("picked")
     else:
         chosen = offers.join(picks, ["search_id", "workflow", "concept_id"], "left_semi")
-    chosen = materialize(chosen.select(*row).distinct().withColumn("picked", F.lit(True)))
+    chosen = materialize(chosen.select(*row).distinct())
 
     item = ["session", "searched_concept_id"]
     training_items = results.where(_IS_TRAINING).join(chosen, row).select(*item)
     training_items = materialize(training_items.distinct())
     popularity = materialize(training_items.groupBy("searched_concept_id").count())
+    # Joined by search, the picks share their shuffle with the windows.
+    places = chosen.groupBy("search_id").agg(F.collect_list("position").alias("places"))
     described = (
-        results.join(chosen, row, "left")
-        .fillna({"picked": False})
-        .join(popularity, "searched_concept_id", "left")
+        results.join(popularity, "searched_concept_id", "left")
         .join(training_items.withColumn("own", F.lit(1)), item, "left")
+        .join(places, "search_id", "left")
+        .withColumn("picked", F.expr("coalesce(array_contains(places, position), false)"))
         .selectExpr(
             "*",
             "coalesce(count, 0) - coalesce(own, 0) AS other_carts",

@@ -64,7 +64,7 @@ def learn_search_ranking(
     """
     tables = Catalog(spark, data_dir)
     searches = search.concept_searches(tables["search_log"], "cart_id", "searched_at")
-    results = search.search_concepts(searches, tables.vocabulary())
+    results = search.search_concepts(searches, tables.vocabulary(), columns=ranking.RESULT_COLUMNS)
     edits = carts.cart_edits(tables["user_actions"])
     labelled = ranking.label_results(results, edits, tables.get("search_picks"))
     return _publish(

@@ -224,3 +224,9 @@ def test_results_become_cart_items_without_their_sort_keys(shuffled_by, written)
     results = [names for names in shuffled_by(workflows.search_cart_items) if "position" in names]
     assert results and not set().union(*results) & {"length_gap", "tier", "standard_domain"}
     assert not any("length_gap" in table.columns for table in written)
+
+
+def test_results_are_labelled_without_their_names_and_terms(shuffled_by):
+    shuffles = shuffled_by(learning.learn_search_ranking, is_defined=False)
+    labelling = [names for names in shuffles if {"fold", "tier"} <= names]
+    assert len(labelling) == 3 and not set().union(*labelling) & {"search_result", "term"}
