@@ -30,8 +30,10 @@ def direct_workflow(searches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     firsts = searches.groupBy("cart_id", *search.QUESTION, "filters").agg(
         F.min("search_id").alias("search_id")
     )
+    needed = ["searched_concept_id", *search.FILTERED_COLUMNS]
+    found = search.search_concepts(materialize(firsts), vocabulary, columns=needed)
     picked = (
-        search.refine_results(search.search_concepts(materialize(firsts), vocabulary))
+        search.refine_results(found)
         .groupBy("cart_id", F.col("searched_concept_id").alias("child_concept_id"))
         .agg(F.min("search_id").alias("first_search_id"))
     )

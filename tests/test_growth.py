@@ -230,3 +230,8 @@ def test_results_are_labelled_without_their_names_and_terms(shuffled_by):
     shuffles = shuffled_by(learning.learn_search_ranking, is_defined=False)
     labelling = [names for names in shuffles if {"fold", "tier"} <= names]
     assert len(labelling) == 3 and not set().union(*labelling) & {"search_result", "term"}
+
+
+def test_direct_code_sets_take_only_what_the_filters_need_of_standard_concepts(shuffled_by):
+    shuffled = set().union(*shuffled_by(workflows.direct_workflow))
+    assert "standard_name" in shuffled and not shuffled & {"standard_vocabulary", "standard_domain"}
