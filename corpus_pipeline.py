@@ -4,6 +4,9 @@ Each stage takes the session, what the stage before it kept and the folder of ta
 last return the columns of the documents, further ones included, whatever their names. Every stage
 reads texts of any length whole, and gives no rows for none.
 
+The stages that hand texts to Python lower the session's limit on the bytes of an Arrow batch,
+unless the caller has set one. It stays for whoever computes their result, and :func:`run` lifts it.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -20,6 +23,10 @@ from termloom.llm.pii import bootstrap_span_model, redact_personal_data
 from termloom.llm.quality import fit_quality_model
 from termloom.sources.scratch import materialize
 
+# A batch is held several times outside the heap, in the executor and in its Python worker, and
+# Spark's default allows 64 MB of texts in each. A longer text still travels whole.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the ``labels`` table rejects.
@@ -27,6 +34,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is scored as an empty one. The score depends on the text alone, so repeated rows and
     rows without an id share the fate of their text. A score at the threshold stays.
     """
+    _limit_batches(spark)
     model = fit_quality_model(docs, Catalog(spark, sf_dir)["labels"])
     return model.keep_good(docs, jobs.QUALITY_THRESHOLD)
 
@@ -37,6 +45,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The one with the smallest id stays, and of repeated rows just one. A text that is null or has no
     words belongs to no group and stays.
     """
+    _limit_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
@@ -63,6 +72,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end id alone, and rows without an id are placed like any other.
     """
+    _limit_batches(spark)
     return pack_documents(docs, jobs.default_tokenizer(), jobs.SEQUENCE_TOKENS, jobs.END_ID)
 
 
@@ -78,11 +88,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = Catalog(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    own_limit = spark.conf.get(_BATCH_LIMIT, None)
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+    finally:
+        if own_limit is None:
+            spark.conf.unset(_BATCH_LIMIT)
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, _BATCH_BYTES))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from itertools import compress, pairwise
 from string import ascii_lowercase
 from types import SimpleNamespace
 
@@ -16,9 +17,11 @@ from termloom.llm import arrays, texts
 from termloom.operators.skew import use_all_cores
 
 _PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_BLOCK_BYTES = 6 * 1024 * 1024
-_CACHED_WORDS = 800_000
-_STRINGS_PER_CALL = 256
+
+# These bounds are in bytes, since a word is as long as a line in a script without spaces. The
+# tokenizer's own results take some hundred times the bytes of their text.
+_CACHE_BYTES = 24 * 1024 * 1024
+_BYTES_PER_CALL = 8 * 1024
 
 # A full stop or comma is tokenised apart from its word only after one of these letters. Others,
 # such as İ, are normalised to a letter and an accent, and that accent joins the mark.
@@ -51,7 +54,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for block in texts.blocks(batches, _BLOCK_BYTES):
+        for block in texts.blocks(batches):
             ids, lengths = encode(shared.value, block["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4", copy=False)
             yield _pieces(block["doc_id"], ids, lengths + 1, capacity)
@@ -84,7 +87,7 @@ def _no_ids() -> pa.ListArray:
 
 
 def _with_empty_cache(tokenizer: Tokenizer) -> SimpleNamespace:
-    return SimpleNamespace(tokenizer=tokenizer, words=pa.array([], pa.string()), ids=_no_ids())
+    return SimpleNamespace(tokenizer=tokenizer, cache=[])
 
 
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:
@@ -96,8 +99,8 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
 
 def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
     parts = [_no_ids()]
-    for start in range(0, len(strings), _STRINGS_PER_CALL):
-        some = strings[start : start + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+    for rows in arrays.bounded_slices(pc.binary_length(strings).to_numpy(), _BYTES_PER_CALL):
+        some = strings[rows].to_numpy(zero_copy_only=False).tolist()
         encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
     return pa.concat_arrays(parts)
@@ -129,16 +132,20 @@ def _simplify(words: pa.Array) -> pa.Array:
 
 
 def _cached_ids(state: SimpleNamespace, words: pa.Array) -> pa.ListArray:
-    """The ids of distinct words. Only those not among the most recently used are tokenised."""
-    places = pc.index_in(state.words, words)
-    cached, unused = places.drop_null().to_numpy(), places.is_null()
-    missing = np.delete(np.arange(len(words)), cached)
-    fresh = _encode(state.tokenizer, words.take(missing))
-    known = pa.concat_arrays([state.ids.filter(places.is_valid()), fresh])
-    known = known.take(np.argsort(np.concatenate([cached, missing])))
-    kept = pc.indices_nonzero(unused)[: max(_CACHED_WORDS - len(words), 0)]
-    state.words, state.ids = (
-        pa.concat_arrays([new, old.take(kept)])
-        for new, old in ((words, state.words), (known, state.ids))
-    )
+    """The ids of distinct words. Only those not among the most recently used are tokenised.
+
+    The cache has a part for each recent block, the latest first, with the words last used there.
+    Parts are renewed one by one, so the cache is never held twice.
+    """
+    cached = pa.chunked_array([part["word"] for part in state.cache], words.type)
+    places = pc.index_in(cached, words).fill_null(-1).to_numpy()
+    is_used, found = places >= 0, []
+    for number, (start, end) in enumerate(pairwise(arrays.bounds([*map(len, state.cache)]))):
+        found.append(state.cache[number]["ids"].filter(is_used[start:end]))
+        state.cache[number] = state.cache[number].filter(~is_used[start:end])
+    missing = np.delete(np.arange(len(words)), places[is_used])
+    known = pa.concat_arrays([*found, _encode(state.tokenizer, words.take(missing))])
+    known = known.take(np.argsort(np.concatenate([places[is_used], missing])))
+    parts = [*filter(len, [pa.record_batch({"word": words, "ids": known}), *state.cache])]
+    state.cache = [*compress(parts, np.cumsum([part.nbytes for part in parts]) <= _CACHE_BYTES)]
     return known

@@ -5,14 +5,16 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from termloom.llm.jobs import pack_sequences
 from termloom.llm.packing import assemble_sequences, pack_documents, pack_pieces
-from termloom.llm.tokenizing import _works_word_by_word
+from termloom.llm.tokenizing import _encode_by_word, _with_empty_cache, _works_word_by_word
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, table
 
 PIECES = "doc_id BIGINT, length BIGINT, piece INT, rank STRING, offset STRING"
@@ -111,3 +113,34 @@ def test_checksums_of_random_unicode_equal_those_of_the_tokenizers_ids(spark, tm
     assert bag(pack_sequences(spark, str(tmp_path)), "doc_id", "length", "ids_crc32") == Counter(
         (doc_id, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc_id, ids in enumerate(encoded)
     )
+
+
+class ChecksumTokenizer:
+    """Gives each string its checksum as the only id, and notes the bytes of every call."""
+
+    def __init__(self):
+        self.calls = []
+
+    def encode_batch_fast(self, strings, add_special_tokens):
+        self.calls.append(sum(map(len, strings)))
+        return [SimpleNamespace(ids=[zlib.crc32(one.encode())]) for one in strings]
+
+
+def test_long_words_fill_neither_the_cache_nor_a_call_of_the_tokenizer():
+    tokenizer, held_before = ChecksumTokenizer(), pa.total_allocated_bytes()
+    state = _with_empty_cache(tokenizer)
+
+    def tokenised_bytes(numbers):
+        words = [f"{number:04000}" for number in numbers]
+        tokenizer.calls.clear()
+        ids, _ = _encode_by_word(state, pa.array([" ".join(words)]))
+        assert ids.tolist() == [zlib.crc32(word.encode()) for word in words]
+        assert max(tokenizer.calls, default=0) < 2**16
+        return sum(tokenizer.calls)
+
+    for first in range(1, 16_000, 500):
+        tokenised_bytes([0, *range(first, first + 500)])
+    assert pa.total_allocated_bytes() - held_before < 2**25
+    assert tokenised_bytes([16_000, 0, 14_000, 15_000]) == 0
+    assert tokenised_bytes([13_000, 1, 0]) == 4000
+    assert tokenised_bytes([]) == 0

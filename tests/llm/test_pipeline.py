@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -11,6 +13,8 @@ from termloom.llm import jobs
 from termloom.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, smallest_reachable, table, words_of
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def write_corpus(spark, folder, rows, labels):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
@@ -72,3 +76,30 @@ def test_deduplication_keeps_what_comparing_all_pairs_would(spark, data_root):
     expected = set(smallest_reachable(rows, linked))
     assert bag(corpus_pipeline.deduplicate(spark, docs, ""), "doc_id") == Counter(zip(expected))
     assert len(expected) < len(rows)
+
+
+@pytest.mark.parametrize("name", ["quality", "near_dedup", "packing"])
+def test_a_stage_has_texts_reach_python_whole_and_in_small_batches(spark, tmp_path, name):
+    session, folder = spark.newSession(), write_corpus(spark, tmp_path, [], [])
+    docs = session.read.parquet(f"{folder}/documents.parquet")
+    dict(corpus_pipeline.STAGES)[name](session, docs, folder)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"sizes": [[*map(len, batch["text"].to_pylist())]]})
+
+    text = "repeat('a', if(id < 200, 100000, 5000000)) AS text"
+    texts = session.range(201, numPartitions=1).selectExpr(text)
+    batches = [row.sizes for row in texts.mapInArrow(sizes, "sizes ARRAY<BIGINT>").collect()]
+    assert sum(batches, []) == [100_000] * 200 + [5_000_000]
+    assert max(sum(batch[:-1]) for batch in batches) <= 2**21
+
+
+@pytest.mark.parametrize("own", [None, "16m"])
+def test_a_run_leaves_the_batch_limit_as_the_caller_had_it(spark, tmp_path, monkeypatch, own):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    session = spark.newSession()
+    if own:
+        session.conf.set(BATCH_LIMIT, own)
+    corpus_pipeline.run(session, write_corpus(spark, tmp_path, [], []))
+    assert session.conf.get(BATCH_LIMIT, None) == own
