@@ -11,6 +11,7 @@ unless the caller has set one. It stays for whoever computes their result, and :
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from termloom.llm.mixing import mix_documents
 from termloom.llm.packing import pack_documents
 from termloom.llm.pii import bootstrap_span_model, redact_personal_data
 from termloom.llm.quality import fit_quality_model
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import apply_in_turn
 
 # A batch is held several times outside the heap, in the executor and in its Python worker, and
 # Spark's default allows 64 MB of texts in each. A longer text still travels whole.
@@ -86,16 +87,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result stays on disk until the next is written."""
     docs = Catalog(spark, sf_dir)["documents"]
     own_limit = spark.conf.get(_BATCH_LIMIT, None)
     try:
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+        return apply_in_turn(docs, *(partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))
     finally:
         if own_limit is None:
             spark.conf.unset(_BATCH_LIMIT)
-    return docs
 
 
 def _limit_batches(spark: SparkSession) -> None:

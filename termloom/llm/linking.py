@@ -27,6 +27,7 @@ from termloom.llm import arrays
 from termloom.operators.graph import connected_components
 from termloom.operators.lookups import likely_partners, narrowed_to
 from termloom.operators.skew import (
+    broadcast_if_fits,
     fits_broadcast,
     look_up,
     number_in_slices,
@@ -312,8 +313,8 @@ def _verify(visits: DataFrame, contents: DataFrame, comparison: Comparison) -> D
     is_mixed = F.min("label").over(by_tile) != F.max("label").over(by_tile)
     visits = visits.select("node", "label", "tile", "block", is_mixed.alias("mixed"))
     visits = materialize(visits.where("mixed").drop("mixed"))
-    tiles = narrowed_to(contents, visits, ["node"]).join(visits, "node").groupBy("tile")
-    return tiles.applyInArrow(link, "source BIGINT, target BIGINT")
+    tiles = narrowed_to(contents, visits, ["node"]).join(broadcast_if_fits(visits), "node")
+    return tiles.groupBy("tile").applyInArrow(link, "source BIGINT, target BIGINT")
 
 
 def _spanning_links(

@@ -13,17 +13,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm import arrays, texts
 from termloom.llm.linking import SKETCH_SCHEMA, TILE_SIZE, Comparison, DuplicateGroups, Matcher
-from termloom.operators.skew import look_up
+from termloom.operators.skew import group_sizes, look_up, rows_per_task, split_hot_groups
+from termloom.sources.measures import row_count
 from termloom.sources.scratch import materialize
 
 # So many shingles stay in the processor's cache while all hash functions pass over them.
 _SHINGLES_PER_PASS = 65_536
 
+# A shingle that would just fill a task is about this often in the sample that finds the hot ones.
+_SIGHTINGS = 64
+
 
 @dataclass(frozen=True)
 class MinHash(Comparison):
@@ -148,13 +152,28 @@ def _rule_out(percent: int, nodes: DataFrame, contents: DataFrame) -> DataFrame:
     entries = sets.withColumn("size", F.size("content")).selectExpr(
         "node", "label", "size", "explode(content) AS shingle"
     )
-    mixed = (F.min("label") != F.max("label")).alias("mixed")
-    common = materialize(entries.groupBy("shingle").agg(mixed).where("mixed"))
     slacks = (
-        look_up(entries, common, ["shingle"])
+        _in_several_groups(entries, row_count(nodes))
         .groupBy("node", "size")
         .count()
         .where(f"100L * count >= {percent}L * size")
         .selectExpr("node", f"{100 - percent}D * size - {100 + percent}D * (size - count) AS slack")
     )
     return materialize(nodes.drop("slack").join(slacks, "node"))
+
+
+def _in_several_groups(entries: DataFrame, sets: int) -> DataFrame:
+    """The entries of so many ``sets`` whose ``shingle`` occurs under more than one ``label``.
+
+    Entries are shuffled once, and those of hot shingles not at all. A sample says which shingles
+    are hot, and the result is the same whatever it says.
+    """
+    share = min(_SIGHTINGS / rows_per_task(entries), 1.0)
+    sizes = group_sizes(entries.sample(share, seed=0), ["shingle"])
+    ordinary, hot = split_hot_groups(entries, sizes.withColumn("rows", F.col("rows") / share), sets)
+    low, high, by_shingle = F.min("label"), F.max("label"), Window.partitionBy("shingle")
+    marked = ordinary.withColumn("mixed", low.over(by_shingle) != high.over(by_shingle))
+    if hot is not None:
+        marks = materialize(hot.groupBy("shingle").agg((low != high).alias("mixed")))
+        marked = marked.unionByName(look_up(hot, marks, ["shingle"]))
+    return marked.where("mixed")

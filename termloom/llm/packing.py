@@ -11,6 +11,9 @@ make a hot key, and the size of a step depends on the capacity but not on the co
 
 Only the top range knows that no gap anywhere fits a piece, so only it opens new sequences. The
 number of ranges halves from step to step. In the end each piece looks up its place by its rank.
+
+Only the sort keys take part in all this. The rest of a piece, such as its token ids, is stored once
+and shuffled once, to meet its place.
 """
 
 import math
@@ -29,6 +32,9 @@ from termloom.sources.scratch import materialize
 
 _WAITING, _GAP, _PLACED = range(3)
 
+# So many neighbouring pieces go to one task, since they compress better side by side.
+_BUNDLE = 64
+
 
 class _Run(NamedTuple):
     """``amount`` pieces or gaps of one ``size``, with ranks or sequence ids from ``first`` on.
@@ -67,8 +73,9 @@ def pack_pieces(
         ),
         tight=True,
     )
-    order = [F.desc("length"), *(F.col("row")[name] for name in ties), "serial"]
-    ranked = number_in_slices(rows, [], order, "rank", "bigint")
+    keys = {f"tie{number}": F.col("row")[name] for number, name in enumerate(ties)}
+    order = [F.desc("length"), *keys, "serial"]
+    ranked = number_in_slices(rows.withColumns(keys).drop("row"), [], order, "rank", "bigint")
     placed = _place(ranked, capacity, ranges)
 
     # Cut into as many strides as there are runs, the ranks meet two runs each on average.
@@ -76,14 +83,26 @@ def pack_pieces(
     stride = math.ceil(total / runs) if runs else 1
     strides = f"explode(sequence(first DIV {stride}, (first + amount - 1) DIV {stride})) AS stride"
     places = materialize(placed.selectExpr("*", strides))
-    return (
+    bundle = f"serial DIV {_BUNDLE} AS bundle"
+    by_serial = "map_from_entries(collect_list(struct(serial, struct(sequence_id, offset))))"
+    bundles = (
         look_up(ranked.selectExpr("*", f"rank DIV {stride} AS stride"), places, ["stride"])
         .where("rank >= first AND rank < first + amount")
         .selectExpr(
-            "row.*",
+            bundle,
+            "serial",
             "sequence + (rank - first) DIV each AS sequence_id",
             "offset + (rank - first) % each * size AS offset",
         )
+        .repartition("bundle")
+        .groupBy("bundle")
+        .agg(F.expr(by_serial).alias("places"))
+    )
+    return (
+        rows.selectExpr("row", "serial", bundle)
+        .join(bundles.hint("merge"), "bundle")
+        .selectExpr("row", "places[serial] AS place")
+        .select("row.*", "place.*")
     )
 
 

@@ -68,7 +68,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def scratch_folder(spark: SparkSession, prefix: str) -> Location:
+def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
     """An unused path that is cleared along with the intermediate tables."""
     return OwnFolder(_scope.get() or application_folder(spark), prefix)
 
@@ -96,6 +96,25 @@ def materialize(
     return write_measured(df, write, metrics)
 
 
+def apply_in_turn(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give each step the stored result of the one before, and return that of the last.
+
+    Once a result is written, its step's intermediate tables and the result before it are removed.
+    """
+    spark, earlier = df.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "step")
+        with scratch_scope(spark):
+            result = step(df)
+            # The result has to outlive the scope whose tables it reads.
+            _scope.set(folder)
+            df = materialize(result)
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return df
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> Iterator:
     """Start independent steps at once, and give their results in order, each when it is ready.
 

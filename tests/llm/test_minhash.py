@@ -1,11 +1,15 @@
 """Near-duplicate groups against comparing all pairs."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from termloom.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from termloom.llm.minhash import MinHash, _rule_out, drop_near_duplicates, near_duplicates
+from termloom.operators.skew import ROWS_PER_TASK
+from termloom.sources.scratch import materialize
+from tests.builders import plan_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, smallest_reachable, words_of
 
 
@@ -56,6 +60,44 @@ def test_groups_equal_those_of_all_pairs(spark, tile_size):
     assert bag(found) == all_pairs(rows, 2)
 
 
+def shuffles_of(column, df):
+    return len(re.findall(rf"\) Exchange\nInput.*\b{column}#", plan_of(df)))
+
+
+def session_for_large_tables(spark, rows_per_task):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(ROWS_PER_TASK, str(rows_per_task))
+    return session
+
+
+def slacks_of(session, count, label, content):
+    sets = session.range(count).selectExpr("id AS node", f"{label} AS label", f"{content} content")
+    nodes = materialize(sets.selectExpr("node", "label", "0D AS slack"))
+    return dict(_rule_out(80, nodes, sets.drop("label")).select("node", "slack").collect())
+
+
+def test_shingles_are_shuffled_once_however_many_of_them_are_shared(spark, written):
+    content = "array_append(sequence(id DIV 2 * 100, id DIV 2 * 100 + 98), -1 - id)"
+    slacks = slacks_of(session_for_large_tables(spark, 12), 11, "id", content)
+    assert slacks == dict.fromkeys(range(10), 20 * 100 - 180)
+    assert sum(shuffles_of("shingle", df) for df in written) == 1
+
+
+def test_a_hot_shingle_is_shared_only_if_another_group_has_it(spark):
+    of_all, of_group, of_two_groups = "sequence(1, 8)", "100 + id DIV 30", "200 + id % 30"
+    content = f"concat({of_all}, array({of_group}, {of_two_groups}))"
+    slacks = slacks_of(session_for_large_tables(spark, 12), 50, "id DIV 30", content)
+    assert slacks == dict.fromkeys(range(50), 200 - 180) | dict.fromkeys(range(20, 30), 200 - 360)
+
+
+def test_contents_reach_their_tiles_in_one_shuffle(spark, written):
+    rows = [(1, LONG_TEXT), (2, LONG_TEXT + " more")]
+    found = near_duplicates(documents(session_for_large_tables(spark, 1000), rows))
+    assert bag(found) == all_pairs(rows, 5)
+    assert max(shuffles_of("content", df) for df in written) == 1
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rows = [
         (1, "a b c d e f g h i"),

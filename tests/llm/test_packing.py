@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from termloom.llm.jobs import pack_sequences
 from termloom.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from termloom.llm.tokenizing import _encode_by_word, _with_empty_cache, _works_word_by_word
+from tests.builders import plan_of
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, table
 
 PIECES = "doc_id BIGINT, length BIGINT, piece INT, rank STRING, offset STRING"
@@ -87,6 +89,15 @@ def test_the_packing_does_not_depend_on_the_order_of_the_rows(spark):
     assert bag(one) == bag(other)
 
 
+def test_token_ids_are_stored_once_and_shuffled_once(spark, written):
+    pieces = table(spark, [(i, 1 + i % 7, 0) for i in range(200)], PIECES)
+    packed = pack_pieces(pieces.selectExpr("*", "binary(string(doc_id)) AS ids"), 8, ranges=1)
+    assert bag(packed, "doc_id", "ids") == Counter((i, b"%d" % i) for i in range(200))
+    assert sum("ids:binary" in df.schema.simpleString() for df in written) == 1
+    assert not any("ids:binary" in plan_of(df) for df in written[1:])
+    assert len(re.findall(r"\) Exchange\nInput.*\b(?:row|ids)#", plan_of(packed))) == 1
+
+
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 8"):
         pack_pieces(table(spark, [(1, 9)], PIECES), 8)

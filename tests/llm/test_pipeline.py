@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from termloom.llm import jobs
-from termloom.sources.scratch import materialize
+from termloom.sources.scratch import application_folder, materialize
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, smallest_reachable, table, words_of
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -63,6 +64,22 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
 
+def test_a_run_keeps_only_the_tables_that_it_still_needs(spark, tmp_path, monkeypatch):
+    def stored():
+        return set(Path(application_folder(spark).path).rglob("table-*"))
+
+    def stage(spark, docs, sf_dir):
+        counts.append(len(stored() - others))
+        return materialize(docs).selectExpr("doc_id + 1 AS doc_id")
+
+    own, folder = materialize(spark.range(1)), write_corpus(spark, tmp_path, [(1, "one")], [])
+    others, counts = stored(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("next", stage)] * 3)
+    assert bag(corpus_pipeline.run(spark, folder)) == {(4,): 1}
+    assert counts == [0, 1, 1] and len(stored() - others) == 1
+    assert own.count() == spark.read.parquet(f"{folder}/documents.parquet").count() == 1
+
+
 def test_deduplication_keeps_what_comparing_all_pairs_would(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
     rows = docs.select("doc_id", "text").collect()
